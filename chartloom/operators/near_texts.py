@@ -45,6 +45,9 @@ SIGNATURES_BY_BLOCK_SIZE = {0: 16, 20_000: 64, 400_000: 256, 8_000_000: 1024}
 
 TEXTS_PER_TILE = 2_000
 
+# For longer texts the edit distance costs more than the exact measure's own first test.
+_LONG_TEXT = 100
+
 # Keeps floating-point error from tightening a bound.
 _SLACK = 1e-9
 
@@ -75,18 +78,6 @@ def kept_symbol_sets(budget: int, allowance: int) -> list[int]:
     return [sum(groups) for groups in combinations(_alphabet_groups(budget + kept), kept)]
 
 
-def needed_common(first_length: str, second_length: str, threshold: float) -> str:
-    """SQL for the fewest characters that two texts of these lengths share if they are similar."""
-    return f"ceil(({first_length} + {second_length}) * {(threshold - _SLACK) / 2}d)"
-
-
-def within_edit_distance(first: str, second: str, threshold: float) -> str:
-    """An SQL condition that all similar texts meet, in either order, and few others."""
-    lengths = f"length({first})", f"length({second})"
-    limit = f"int({' + '.join(lengths)} - 2 * {needed_common(*lengths, threshold)})"
-    return f"levenshtein({first}, {second}, greatest({limit}, 0)) >= 0"
-
-
 def _signatures(
     texts: DataFrame, shortest: str, longest: str, budget_rate: float, largest_block: int
 ) -> DataFrame:
@@ -108,7 +99,7 @@ def _signatures(
     buckets = f"""flatten(transform(sequence({first_step}, {last_step}), step -> transform(
         from_json('{json.dumps(symbol_sets)}', 'array<array<array<bigint>>>')[{level}][step],
         kept -> xxhash64(block, step, kept, filter(symbols, s -> getbit(kept, s) = 1Y)))))"""
-    return texts.selectExpr("item", "resident", "length", "profile", f"explode({buckets}) as bucket")
+    return texts.selectExpr("item", "text", "resident", "length", "profile", f"explode({buckets}) as bucket")
 
 
 def _split_crowded(
@@ -156,14 +147,16 @@ def near_texts(
     if largest_block > 10 * tile:
         probes, index = _split_crowded(probes, index, tile)
 
-    common = needed_common("p.length", "i.length", threshold)
+    common = f"ceil((p.length + i.length) * {low / 2}d)"
 
     def can_spare(side: str, other: str) -> str:
         unshared = (f"bit_count({side}.profile.{n} & ~{other}.profile.{n})" for n in ("once", "twice", "thrice"))
         return f"{' + '.join(unshared)} <= {side}.length - {common}"
 
     condition = f"""p.bucket = i.bucket and {can_spare("p", "i")} and {can_spare("i", "p")}
-        and (not p.resident or p.length > i.length or p.length = i.length and p.item > i.item)"""
+        and (not p.resident or p.length > i.length or p.length = i.length and p.item > i.item)
+        and (p.length > {_LONG_TEXT}
+             or levenshtein(p.text, i.text, int(p.length + i.length - 2 * {common})) >= 0)"""
     # Spark's size estimate does not see the signatures multiply the rows, so it must not broadcast.
     met = probes.alias("p").join(index.alias("i").hint("merge"), F.expr(condition))
     return met.selectExpr("p.item as one", "i.item as other").distinct()

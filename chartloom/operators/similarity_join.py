@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.similarity import similarity
 from chartloom.operators.keyed import lookup, union_all
-from chartloom.operators.near_texts import TEXTS_PER_TILE, near_texts, within_edit_distance
+from chartloom.operators.near_texts import TEXTS_PER_TILE, near_texts
 from chartloom.operators.staging import stage, stage_measured
 
 NAMES = ["track", "artist"]
 
-# For longer titles the edit distance costs more than the test inside `similarity`.
-_SHORT_TITLE = 100
-
 
 def _candidates(spellings: DataFrame, threshold: float, coverage: float, tile: int) -> DataFrame:
     """Unordered pairs (one, other) of spelling rows that include all matching ones."""
@@ -39,10 +36,8 @@ def _candidates(spellings: DataFrame, threshold: float, coverage: float, tile: i
         f"{sizes['artists']}L as block_size",
         "true as resident",
     )
-    visits = (
-        near_texts(artist_entries, threshold, sizes["artists"], coverage, tile)
-        .where(within_edit_distance("one.artist", "other.artist", threshold))
-        .selectExpr("least(one, other).artist as artist", "greatest(one, other) as host")
+    visits = near_texts(artist_entries, threshold, sizes["artists"], coverage, tile).selectExpr(
+        "least(one, other).artist as artist", "greatest(one, other) as host"
     )
     homes = artists.selectExpr("artist", "struct(titles, artist) as host")
     title_entries = union_all(
@@ -55,9 +50,7 @@ def _candidates(spellings: DataFrame, threshold: float, coverage: float, tile: i
         )
         for hosts, resident in ((homes, "true"), (visits, "false"))
     )
-    close = within_edit_distance("one.track", "other.track", threshold)
-    pairs = near_texts(title_entries, threshold, sizes["most_titles"], coverage, tile)
-    return pairs.where(f"length(one.track) > {_SHORT_TITLE} or {close}")
+    return near_texts(title_entries, threshold, sizes["most_titles"], coverage, tile)
 
 
 def similar_spellings(

@@ -10,6 +10,12 @@ against each other.
 from __future__ import annotations
 
 from datetime import date
+from importlib.resources import files
 
 # The day that the dated queries speak for unless they are given another.
 REPORT_DATE = date(2025, 6, 30)
+
+
+def stated_in_sql(name: str) -> str:
+    """The DuckDB statement of a query's result, over views named after the tables."""
+    return (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
