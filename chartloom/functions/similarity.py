@@ -6,6 +6,8 @@ The measure is not symmetric, so the order of the two texts matters.
 from __future__ import annotations
 
 from difflib import SequenceMatcher
+from functools import cache
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,28 +18,55 @@ from chartloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_STRIDE = 24
 
-def _common_subsequence(first: str, second: str) -> int:
-    """Length of the longest common subsequence, bit-parallel (Hyyrö, 2004)."""
+
+def _places(text: str) -> dict[str, int]:
+    """For each character, a bit set of the places where it stands."""
     places: dict[str, int] = {}
-    for place, character in enumerate(first):
+    for place, character in enumerate(text):
         places[character] = places.get(character, 0) | 1 << place
-    unmatched = everything = (1 << len(first)) - 1
-    for character in second:
-        hits = unmatched & places.get(character, 0)
-        unmatched = (unmatched + hits) | (unmatched - hits)
-    return len(first) - (unmatched & everything).bit_count()
+    return places
+
+
+def _may_reach(shorter: str, longer: str, places: dict[str, int], at_least: float) -> bool:
+    """Whether the texts have a long enough common subsequence, bit-parallel (Hyyrö, 2004).
+
+    It stops as soon as the part read so far leaves too many characters unmatched.
+    """
+    needed = ceil((at_least - 1e-9) * (len(shorter) + len(longer)) / 2)
+    unmatched = (1 << len(longer)) - 1
+    for start in range(0, len(shorter), _STRIDE):
+        for character in shorter[start : start + _STRIDE]:
+            hits = unmatched & places.get(character, 0)
+            unmatched = (unmatched + hits) | (unmatched - hits)
+        read = min(start + _STRIDE, len(shorter))
+        in_reach = min(read + len(longer) - needed, len(longer))
+        matched = (~unmatched & ((1 << in_reach) - 1)).bit_count()
+        if matched + len(shorter) - read < needed:
+            return False
+    return True
+
+
+def _ratios(firsts: list[str | None], seconds: list[str | None], at_least: float) -> list[float | None]:
+    places = cache(_places)
+
+    @cache
+    def hopeful(shorter: str, longer: str) -> bool:
+        return _may_reach(shorter, longer, places(longer), at_least)
 
+    @cache
+    def ratio(first: str | None, second: str | None) -> float | None:
+        if first is None or second is None:
+            return None
+        if first == second:
+            return 1.0
+        if not hopeful(*sorted((first, second), key=len)):
+            return None
+        value = SequenceMatcher(None, first, second).ratio()
+        return value if value >= at_least else None
 
-def _ratio(first: str | None, second: str | None, at_least: float) -> float | None:
-    if first is None or second is None:
-        return None
-    if first == second:
-        return 1.0
-    if 2 * _common_subsequence(first, second) / (len(first) + len(second)) < at_least:
-        return None
-    ratio = SequenceMatcher(None, first, second).ratio()
-    return ratio if ratio >= at_least else None
+    return list(map(ratio, firsts, seconds))
 
 
 def similarity(first: Column | str, second: Column | str, at_least: float = 0.0) -> Column:
@@ -48,9 +77,7 @@ def similarity(first: Column | str, second: Column | str, at_least: float = 0.0)
     """
 
     def ratios(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        pairs = list(zip(firsts.to_pylist(), seconds.to_pylist()))
-        known = {pair: _ratio(*pair, at_least) for pair in set(pairs)}
-        return pa.array([known[pair] for pair in pairs], pa.float64())
+        return pa.array(_ratios(firsts.to_pylist(), seconds.to_pylist(), at_least), pa.float64())
 
     # The flag keeps Catalyst from computing the value for a filter and again for the output.
     return F.arrow_udf(ratios, DoubleType()).asNondeterministic()(first, second)

@@ -34,7 +34,7 @@ def save_dataset(warehouse: Warehouse, settings: Settings = DEFAULTS) -> tuple[D
     else:
         final, dataset = warehouse.replace(CLEANED_MUSIC_DATA, run.dataset), warehouse.read(CLEANED_MUSIC_DATA)
 
-    steps = run.chart_counts() | run.video_counts()
+    steps = run.counts()
     original = {name: count for name, count in steps.items() if name.startswith("original")}
     removed = {name: count for name, count in steps.items() if name not in original}
     total = sum(original.values())

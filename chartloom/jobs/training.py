@@ -125,7 +125,7 @@ def score_new_releases(warehouse: Warehouse, as_of: date, settings: Settings = D
     table = schemas.PREDICTIONS
     releases = assembly.new_releases(profiles(warehouse), as_of, settings)
     earlier = _examples(warehouse, settings).where(f"not {assembly.is_new_release(as_of, settings)}")
-    save_model(warehouse, NEW_RELEASE_MODEL, LOGISTIC.fit(stage(earlier), settings.seed))
+    save_model(warehouse, NEW_RELEASE_MODEL, LOGISTIC.fit(earlier, settings.seed))
     model = load_model(warehouse, NEW_RELEASE_MODEL)
 
     scored = with_explanations(model, LOGISTIC.score(model, releases)).selectExpr(

@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.operators.staging import stage
 from chartloom.schemas import AUDIO_MEASURES
 
 # The models' inputs, as SQL over a track profile. No id or label column is among them.
@@ -56,7 +57,10 @@ class Learner:
         Inputs are standardised, and a missing one takes the mean. The examples are laid out
         by their ids and number alone, so the same examples always give the same model.
         """
-        examples = examples.where(f"{self.target} is not null").selectExpr("*", f"double({self.target}) as label")
+        labelled = examples.where(f"{self.target} is not null").selectExpr("*", f"double({self.target}) as label")
+        # A fitted model holds on to its session, and Spark 4.1 cannot send a session that has
+        # used `observe` to the executors. So the model is fitted in a session of its own.
+        examples = stage(labelled, examples.sparkSession.newSession())
         moments = (f"struct(avg({sql}), stddev_pop({sql})) as {name}" for name, sql in INPUTS.items())
         summary = examples.selectExpr("count(1) as n", "min(label) as low", "max(label) as high", *moments).first()
         if summary.low == summary.high:
@@ -95,10 +99,10 @@ LOGISTIC = Learner("logistic", LogisticRegression, {"regParam": 0.005, "maxIter"
 RANDOM_FOREST = Learner(
     "random_forest",
     RandomForestClassifier,
-    {"numTrees": 60, "maxDepth": 8, "minInstancesPerNode": 5, "impurity": "entropy"},
+    {"numTrees": 40, "maxDepth": 8, "minInstancesPerNode": 10, "impurity": "entropy", "featureSubsetStrategy": "onethird"},
 )
 BOOSTED_TREES = Learner(
-    "boosted_trees", GBTClassifier, {"maxIter": 25, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 5}
+    "boosted_trees", GBTClassifier, {"maxIter": 25, "maxDepth": 2, "stepSize": 0.5, "minInstancesPerNode": 20}
 )
 HIT_LEARNERS = (LOGISTIC, RANDOM_FOREST, BOOSTED_TREES)
 

@@ -18,21 +18,22 @@ EDGES_PER_TASK = 100_000
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
+    parent, node_type = {}, None
 
-    def root(node: int) -> int:
+    def root(node):
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
         return node
 
     for batch in batches:
+        node_type = batch.schema.types[0]
         for one, other in zip(*(column.to_pylist() for column in batch.columns)):
             low, high = sorted((root(one), root(other)))
             parent[high] = low
-    nodes = list(parent)
-    columns = [pa.array(values, pa.int64()) for values in (nodes, map(root, nodes))]
-    yield pa.record_batch(columns, names=["node", "component"])
+    if nodes := list(parent):
+        columns = [pa.array(values, node_type) for values in (nodes, map(root, nodes))]
+        yield pa.record_batch(columns, names=["node", "component"])
 
 
 def connected_components(
@@ -65,7 +66,8 @@ def connected_components(
         )
         steps.append(leaders)
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
+    node_type = edges.dtypes[0][1]
+    labels = edges.coalesce(1).mapInArrow(_union_find, f"node {node_type}, component {node_type}")
     for leaders in reversed(steps):
         labels = lookup(leaders, labels.toDF("leader", "component"), ["leader"])
         labels = labels.selectExpr("node", "coalesce(component, leader) as component")

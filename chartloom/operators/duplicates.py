@@ -11,8 +11,8 @@ one *claim* per spelling: "the ids from `start` up to `stop` go to `taker`".
 Three facts make that cheap:
 
 * Turns in different connected components of the spelling graph cannot affect each other.
-* After a spelling's first row with its component's top score, none of its rows can take or
-  end a turn. Only the rows up to there *contend*, which is usually one or two.
+* After a spelling's first row with the top score, none of its rows can take or end a turn.
+  Only the rows up to there *contend*, which is usually one or two.
 * A turn can be taken out of order if no earlier row reaches any spelling that it reaches.
 
 Components of a checked size are played through inside a task. Larger ones take their
@@ -26,6 +26,7 @@ from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartloom.operators.components import EDGES_PER_TASK, connected_components, follow_pointers
 from chartloom.operators.keyed import first_by_key, lookup, union_all
-from chartloom.operators.staging import stage, stage_counted, stage_measured
+from chartloom.operators.staging import stage, stage_counted
 from chartloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -65,6 +66,30 @@ class MatchGraph:
         return located.withColumn("component", F.coalesce("component", "spelling"))
 
 
+class Contenders(NamedTuple):
+    """The rows (spelling, id, score) that can take or end a turn, and a bound on their number."""
+
+    rows: DataFrame
+    at_most: int
+
+    @classmethod
+    def by_score(cls, rows: DataFrame, top: int, firsts: DataFrame | None = None) -> Contenders:
+        """Each spelling's rows up to its first with the highest score `top`; all if it has none.
+
+        `firsts` saves a pass: any subset of the rows with the lowest id of every spelling and score.
+        """
+        best = (rows if firsts is None else firsts).where(f"score = {top}")
+        lasts = best.groupBy("spelling", "score").agg(F.expr("min(id) as id"))
+        weaker = lookup(rows.where(f"score < {top}"), lasts.selectExpr("spelling", "id as last_id"), ["spelling"])
+        early = weaker.where("last_id is null or id < last_id").select(*lasts.columns)
+        return cls(*stage_counted(lasts.union(early)))
+
+    @classmethod
+    def by_order(cls, rows: DataFrame, spellings: int) -> Contenders:
+        """For rows without scores, of which the earlier always wins: each spelling's first."""
+        return cls(rows.groupBy("spelling").agg(F.expr("min(id) as id"), F.expr("0 as score")), spellings)
+
+
 @dataclass(frozen=True)
 class Outcome:
     """What `remove_duplicates` decided."""
@@ -90,24 +115,14 @@ class Outcome:
         return follow_pointers(next_takers.select("beaten", "taker")).toDF("taker", "heir")
 
 
-def remove_duplicates(rows: DataFrame, graph: MatchGraph, firsts: DataFrame | None = None) -> Outcome:
-    """Apply the rule to rows (id, spelling, score). Without `score`, the earlier row always wins.
-
-    `firsts` saves a pass over the rows: any subset of them that has the lowest id of every
-    spelling and score.
-    """
-    if "score" in rows.columns:
-        contenders = _contenders(rows, rows if firsts is None else firsts, graph)
-    else:
-        contenders = rows.groupBy("spelling").agg(F.expr("min(id) as id"), F.expr("0 as score"))
-    contenders, count = stage_counted(contenders)
-
-    claims, waiting = [], contenders
+def remove_duplicates(contenders: Contenders, graph: MatchGraph) -> Outcome:
+    """Apply the rule. The outcome covers all rows, not only the contenders."""
+    claims, (waiting, count) = [], contenders
     while True:
         small, large = _split_by_size(waiting, count, graph)
         claims.append(stage(_play_in_tasks(small)))
         if large is None:
-            return Outcome(union_all(claims), contenders)
+            return Outcome(union_all(claims), contenders.rows)
         waiting = large.where("partner is null").select("spelling", "id", "score")
         links = _between(large.select("spelling", "partner"), waiting)
         for _ in range(_TURNS_BETWEEN_SPLITS):
@@ -115,35 +130,11 @@ def remove_duplicates(rows: DataFrame, graph: MatchGraph, firsts: DataFrame | No
             untaken = lookup(waiting, claims[-1], ["spelling"]).where("taker is null or id >= stop")
             waiting, count = stage_counted(untaken.select("spelling", "id", "score"))
             if not count:
-                return Outcome(union_all(claims), contenders)
+                return Outcome(union_all(claims), contenders.rows)
             links = _between(links, waiting)
         graph = MatchGraph.of(links, graph.task_limit)
 
 
-def _contenders(rows: DataFrame, firsts: DataFrame, graph: MatchGraph) -> DataFrame:
-    """Each spelling's rows up to its first with the top score; all if it has no such row."""
-    spellings = graph.locate(
-        firsts.groupBy("spelling").agg(
-            F.expr("min(id) as first_id"),
-            F.expr("max(score) as best"),
-            F.expr("min_by(id, struct(-score, id)) as best_id"),
-        )
-    )
-    tops = spellings.groupBy("component").agg(F.expr("max(best) as top"))
-    undecided = "last_id is null or first_id < last_id"
-    bounds, measured = stage_measured(
-        lookup(spellings, tops, ["component"], "inner").selectExpr(
-            "spelling", "first_id", "if(best = top, best_id, null) as last_id", "top"
-        ),
-        top=f"max(if({undecided}, top, null))",
-    )
-    lasts = bounds.where("last_id is not null").selectExpr("spelling", "last_id as id", "top as score")
-    if measured["top"] is None:
-        return lasts
-    weaker = lookup(rows.where(f"score < {measured['top']}"), bounds.where(undecided), ["spelling"], "inner")
-    return lasts.union(weaker.where("last_id is null or id < last_id").select(*lasts.columns))
-
-
 def _split_by_size(
     waiting: DataFrame, count: int, graph: MatchGraph
 ) -> tuple[DataFrame, DataFrame | None]:

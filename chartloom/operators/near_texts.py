@@ -1,162 +1,169 @@
 """An equi-join that finds every pair of similar texts without comparing all pairs.
 
-Two texts with similarity t or more become equal when a few characters are deleted from each;
-for a text of n characters, at most 2n(1 - t)/t in all. Call that its *budget* d. Cut the
-alphabet into d + k groups. The deletions touch at most d of them, so there are k groups on
-which the two texts read exactly the same once all other characters are hidden. Each choice
-of k groups gives a *signature*, and similar texts are certain to share one. This is the
-pigeonhole argument of Arasu, Ganti and Kaushik ("Efficient Exact Set-Similarity Joins",
-2006), applied to subsequences.
-
-A higher k costs more signatures and makes chance collisions much rarer, so k rises with the
-number of texts in a block. A bucket that is crowded all the same is split over many tasks.
-No bucket is ever cut or skipped.
+Two texts with similarity t or more become equal when a few characters are dropped from each;
+for a text of n characters and any partner, at most 2n(1 - t)/t in all. Cut the text into one
+segment more than that. Then some segment i is untouched and has exactly i drops before it:
+x from this text and y = i - x from the partner, which therefore holds the segment y - x
+places further on. So each text is *indexed* by its length and its segments, and *probes* for
+every length and (x, y) that a partner could have. This is Pass-Join (Li, Deng, Wang and Feng,
+2011), narrowed to insertions and deletions.
+
+Texts that meet in a bucket are then tested with a few bit operations on the characters they
+hold. A crowded bucket is split over many tasks; none is ever cut or skipped.
 """
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
-from functools import cache
-from itertools import combinations
-from math import comb
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.keyed import lookup
-from chartloom.operators.staging import stage_counted
+from chartloom.operators.staging import spread, stage_counted, stage_measured
+from chartloom.session import task_count
 
-# Characters are folded onto 64 symbols, so that a set of them is one bigint. Folding only
-# makes texts more alike, so it loses no pair.
-_SYMBOLS = 64
+# A longer text could match in so many places that its segments tell nothing. It is indexed
+# by its length alone, and its edit distance would cost more than the exact measure.
+LONG_TEXT = 64
 
-# The commonest characters of names, commonest first. They only serve to balance the groups.
-_COMMON_CHARACTERS = " eaoinrtlsmdhucygbpkfwvjzxq"
+# Which of 64 classes of characters a text holds at least once, twice and three times.
+_PROFILE_LEVELS = ("once", "twice", "thrice")
+_PROFILE = """aggregate(
+    transform(split({text}, ''), char -> shiftleft(1L, ascii(char) % 64)),
+    struct(0L as once, 0L as twice, 0L as thrice),
+    (seen, bit) -> struct(seen.once | bit as once, seen.twice | (seen.once & bit) as twice,
+                          seen.thrice | (seen.twice & bit) as thrice))"""
 
-# Budgets go up to the next of these steps, so that few alphabets serve all text lengths.
-# Beyond the last there are more deletions than letters, and a signature can tell nothing.
-_BUDGET_STEPS = (0, 1, 2, 3, 4, 5, 7, 9, 12, 15, 20, 26, 32)
-_STEP_OF_BUDGET = [bisect_left(_BUDGET_STEPS, budget) for budget in range(_BUDGET_STEPS[-1] + 2)]
-_MOST_GROUPS_KEPT = 6
 
-# Signatures allowed per text and step in a block of at least so many texts.
-SIGNATURES_BY_BLOCK_SIZE = {0: 16, 20_000: 64, 400_000: 256, 8_000_000: 1024}
+@dataclass(frozen=True)
+class Search:
+    """What counts as similar, and the limits within which the join is run.
 
-TEXTS_PER_TILE = 2_000
+    With `max_drops`, only texts that differ in at most so many characters are sure to be
+    found, which is much cheaper for long ones. The other limits never change the result.
+    """
 
-# For longer texts the edit distance costs more than the exact measure's own first test.
-_LONG_TEXT = 100
+    threshold: float
+    max_drops: int | None = None
+    broadcast_bytes: int = 64 << 20
+    texts_per_tile: int = 2_000
 
-# Keeps floating-point error from tightening a bound.
-_SLACK = 1e-9
+    @property
+    def _low(self) -> float:
+        """The threshold with enough slack that floating-point error tightens no bound."""
+        return self.threshold - 1e-9
 
-# Which symbols a text holds at least once, twice and three times.
-_PROFILE = """aggregate(
-    transform(symbols, symbol -> shiftleft(1L, symbol)),
-    struct(0L as once, 0L as twice, 0L as thrice),
-    (seen, bit) -> struct(seen.once | bit as once, seen.twice | (seen.once & bit) as twice,
-                          seen.thrice | (seen.twice & bit) as thrice))"""
+    def _capped(self, drops: str) -> str:
+        return f"int({drops})" if self.max_drops is None else f"int(least({drops}, {self.max_drops}))"
+
+    def most_drops(self, length: str) -> str:
+        """SQL for the most drops between a text and any partner, and so how much longer that can be."""
+        return self._capped(f"{length} * {2 * (1 - self._low) / self._low}d")
+
+    def most_shorter(self, length: str) -> str:
+        """SQL for how much shorter a partner can be."""
+        return self._capped(f"{length} * {2 * (1 - self._low) / (2 - self._low)}d")
 
+    def fewest_common(self, total_length: str) -> str:
+        """SQL for the fewest characters that two similar texts of this total length share."""
+        return f"shiftright({total_length} - {self._capped(f'({total_length}) * {1 - self._low}d')} + 1, 1)"
 
-def _alphabet_groups(count: int) -> list[int]:
-    """The symbols dealt into `count` bit sets of about equal frequency."""
-    weights = dict.fromkeys(range(_SYMBOLS), 0.01)
-    weights |= {ord(char) % _SYMBOLS: 0.88**rank for rank, char in enumerate(_COMMON_CHARACTERS)}
-    groups, loads = [0] * count, [0.0] * count
-    for symbol in sorted(weights, key=weights.get, reverse=True):
-        lightest = loads.index(min(loads))
-        groups[lightest] |= 1 << symbol
-        loads[lightest] += weights[symbol]
-    return groups
-
-
-@cache
-def kept_symbol_sets(budget: int, allowance: int) -> list[int]:
-    """At most `allowance` symbol sets, one of which avoids any `budget` symbols."""
-    kept = max(k for k in range(_MOST_GROUPS_KEPT + 1) if comb(budget + k, k) <= allowance)
-    return [sum(groups) for groups in combinations(_alphabet_groups(budget + kept), kept)]
-
-
-def _signatures(
-    texts: DataFrame, shortest: str, longest: str, budget_rate: float, largest_block: int
-) -> DataFrame:
-    """One row per text and `bucket`, for the budgets of the lengths `shortest` to `longest`."""
-    allowances = {size: n for size, n in SIGNATURES_BY_BLOCK_SIZE.items() if size <= largest_block}
-    symbol_sets = [
-        [
-            [bits - (bits >> 63 << 64) for bits in kept_symbol_sets(budget, allowance)]
-            for budget in _BUDGET_STEPS
-        ]
-        + [[0]]
-        for allowance in allowances.values()
-    ]
-    level = " + ".join(f"int(block_size >= {size})" for size in allowances) + " - 1"
-    first_step, last_step = (
-        f"array{tuple(_STEP_OF_BUDGET)}[int(least({length} * {budget_rate}d, {_BUDGET_STEPS[-1] + 1}))]"
-        for length in (shortest, longest)
-    )
-    buckets = f"""flatten(transform(sequence({first_step}, {last_step}), step -> transform(
-        from_json('{json.dumps(symbol_sets)}', 'array<array<array<bigint>>>')[{level}][step],
-        kept -> xxhash64(block, step, kept, filter(symbols, s -> getbit(kept, s) = 1Y)))))"""
-    return texts.selectExpr("item", "text", "resident", "length", "profile", f"explode({buckets}) as bucket")
-
-
-def _split_crowded(
-    probes: DataFrame, index: DataFrame, tile: int
-) -> tuple[DataFrame, DataFrame]:
-    """Deal a crowded bucket's index rows into tiles, and send its probes to each of them."""
-    sizes = index.groupBy("bucket").agg(F.expr(f"ceil(count(1) / {tile}) as tiles"))
-    crowded, count = stage_counted(sizes.where("tiles > 1"))
-    if not count:
-        return probes, index
-    probes, index = (lookup(side, crowded, ["bucket"]).fillna({"tiles": 1}) for side in (probes, index))
-    probes = probes.selectExpr("*", "explode(sequence(0L, tiles - 1)) as tile")
-    index = index.selectExpr("*", "pmod(xxhash64(item), tiles) as tile")
-    return tuple(side.withColumn("bucket", F.xxhash64("bucket", "tile")) for side in (probes, index))
-
-
-def near_texts(
-    entries: DataFrame,
-    threshold: float,
-    largest_block: int,
-    coverage: float = 1.0,
-    tile: int = TEXTS_PER_TILE,
-) -> DataFrame:
-    """Pairs (one, other) of items in a block whose texts may be similar, each pair once.
-
-    `entries` has the columns item, text, block, block_size and resident. `block_size` counts
-    the block's residents and is at most `largest_block`. Entries that are not resident are
-    compared with the residents only. A `coverage` below 1 shrinks the budgets to that share,
-    which is cheaper and may miss pairs close to the threshold.
+
+class TextIndex:
+    """The staged index of the texts in `item.<field>`.
+
+    Entries have the columns item (a struct), block and small_block. Only texts of one block
+    are compared, and they must be distinct there. In a block that is flagged as small, length
+    alone is a good enough filter.
     """
-    low = threshold - _SLACK
-    budget_rate = coverage * 2 * (1 - low) / low
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = (
-        entries.repartition(partitions, "block", "text")
-        .selectExpr("*", f"transform(split(text, ''), char -> ascii(char) % {_SYMBOLS}) as symbols")
-        .selectExpr("*", "length(text) as length", f"{_PROFILE} as profile")
-    )
-
-    # A pair is found under the budget of its index text. Of two residents, that is the shorter.
-    shortest = f"ceil(length * {low / (2 - low)}d)"
-    longest = f"if(resident, length, floor(length * {(2 - low) / low}d))"
-    probes = _signatures(texts, shortest, longest, budget_rate, largest_block)
-    index = _signatures(texts.where("resident"), "length", "length", budget_rate, largest_block)
-    if largest_block > 10 * tile:
-        probes, index = _split_crowded(probes, index, tile)
-
-    common = f"ceil((p.length + i.length) * {low / 2}d)"
-
-    def can_spare(side: str, other: str) -> str:
-        unshared = (f"bit_count({side}.profile.{n} & ~{other}.profile.{n})" for n in ("once", "twice", "thrice"))
-        return f"{' + '.join(unshared)} <= {side}.length - {common}"
-
-    condition = f"""p.bucket = i.bucket and {can_spare("p", "i")} and {can_spare("i", "p")}
-        and (not p.resident or p.length > i.length or p.length = i.length and p.item > i.item)
-        and (p.length > {_LONG_TEXT}
-             or levenshtein(p.text, i.text, int(p.length + i.length - 2 * {common})) >= 0)"""
-    # Spark's size estimate does not see the signatures multiply the rows, so it must not broadcast.
-    met = probes.alias("p").join(index.alias("i").hint("merge"), F.expr(condition))
-    return met.selectExpr("p.item as one", "i.item as other").distinct()
+
+    def __init__(self, entries: DataFrame, field: str, search: Search):
+        self._text = f"item.{field}"
+        self._search = search
+        segments = self._profiled(spread(entries)).selectExpr(
+            "*", f"explode(sequence(0, {self._segments('length')} - 1)) as segment"
+        )
+        self._rows, measured = stage_measured(
+            segments.selectExpr("*", f"{self._bucket('length', 'segment', '0')} as bucket"),
+            size="coalesce(sum(100 + octet_length(string(item))), 0)",
+        )
+        self._fits_broadcast = measured["size"] <= search.broadcast_bytes
+
+    def pairs(self, guests: DataFrame | None = None) -> DataFrame:
+        """Pairs (one, other) of items that may be similar, each once, and all that are.
+
+        `guests` are further entries that are compared with the indexed ones, not with each other.
+        """
+        texts = self._rows.where("segment = 0").selectExpr("* except (segment, bucket)", "false as guest")
+        if guests is not None:
+            texts = texts.unionByName(self._profiled(guests).selectExpr("*", "true as guest"))
+        probes, index = self._probes(texts), self._rows
+        if self._fits_broadcast:
+            index = F.broadcast(index)
+        else:
+            probes, index = self._split_crowded(probes, index)
+
+        def unshared(side: str, other: str) -> str:
+            return " + ".join(f"bit_count({side}.{level} & ~{other}.{level})" for level in _PROFILE_LEVELS)
+
+        condition = f"""p.bucket = i.bucket
+            and {unshared("p", "i")} <= own_drops and {unshared("i", "p")} <= partner_drops
+            and (guest or p.length > i.length or p.{self._text} > i.{self._text})
+            and (i.length > {LONG_TEXT}
+                 or levenshtein(p.{self._text}, i.{self._text}, own_drops + partner_drops) >= 0)"""
+        met = probes.alias("p").join(index.alias("i"), F.expr(condition))
+        pairs = met.selectExpr("least(p.item, i.item) as one", "greatest(p.item, i.item) as other")
+        # Pairs are few bytes but much work, so their shuffle must not be coalesced by size.
+        return pairs.repartition(task_count(pairs.sparkSession), "one", "other").distinct()
+
+    def _profiled(self, entries: DataFrame) -> DataFrame:
+        profile = _PROFILE.format(text=self._text)
+        return entries.selectExpr(
+            "item",
+            "xxhash64(block) as block",
+            "small_block",
+            f"length({self._text}) as length",
+            f"inline(array({profile}))",
+        )
+
+    def _by_length_alone(self, length: str) -> str:
+        return "small_block" if self._search.max_drops is not None else f"(small_block or {length} > {LONG_TEXT})"
+
+    def _segments(self, length: str) -> str:
+        return f"if({self._by_length_alone(length)}, 1, {self._search.most_drops(length)} + 1)"
+
+    def _bucket(self, length: str, segment: str, shift: str) -> str:
+        """SQL for the bucket of this text's piece where a text of `length` has its `segment`."""
+        start, end = (f"int(({number}) * {length} div {self._segments(length)})" for number in (segment, f"{segment} + 1"))
+        piece = f"substring({self._text}, {start} + {shift} + 1, {end} - {start})"
+        return f"xxhash64(block, {length}, {segment}, if({self._by_length_alone(length)}, '', {piece}))"
+
+    def _probes(self, texts: DataFrame) -> DataFrame:
+        """A row for every bucket in which a text may meet a partner.
+
+        Of two indexed texts the longer finds the shorter, so only guests look for longer ones.
+        """
+        search = self._search
+        lengths = f"length - {search.most_shorter('length')}, length + if(guest, {search.most_drops('length')}, 0)"
+        common = search.fewest_common("length + partner")
+        alone = self._by_length_alone("partner")
+        return (
+            texts.selectExpr("*", f"explode(sequence({lengths})) as partner")
+            .selectExpr("*", f"length - {common} as own_drops", f"partner - {common} as partner_drops")
+            .selectExpr("*", f"explode(sequence(0, if({alone}, 0, partner_drops))) as x")
+            .selectExpr("*", f"explode(sequence(0, if({alone}, 0, own_drops))) as y")
+            .selectExpr("*", f"{self._bucket('partner', 'x + y', 'y - x')} as bucket")
+        )
+
+    def _split_crowded(self, probes: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Deal a crowded bucket's index rows into tiles, and send its probes to each of them."""
+        sizes = index.groupBy("bucket").agg(F.expr(f"ceil(count(1) / {self._search.texts_per_tile}) as tiles"))
+        crowded, count = stage_counted(sizes.where("tiles > 1"))
+        if count:
+            probes, index = (lookup(side, crowded, ["bucket"]).fillna({"tiles": 1}) for side in (probes, index))
+            probes = probes.selectExpr("*", "explode(sequence(0L, tiles - 1)) as tile")
+            index = index.selectExpr("*", "pmod(xxhash64(item), tiles) as tile")
+            probes, index = (side.withColumn("bucket", F.xxhash64("bucket", "tile")) for side in (probes, index))
+        # Spark's size estimate does not see the probes multiply, so it must not choose to broadcast them.
+        return probes, index.hint("merge")

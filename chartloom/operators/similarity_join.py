@@ -15,61 +15,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.similarity import similarity
-from chartloom.operators.keyed import lookup, union_all
-from chartloom.operators.near_texts import TEXTS_PER_TILE, near_texts
-from chartloom.operators.staging import stage, stage_measured
+from chartloom.operators.keyed import lookup
+from chartloom.operators.near_texts import Search, TextIndex
+from chartloom.operators.staging import stage
+from chartloom.session import concurrently
 
 NAMES = ["track", "artist"]
 
+# Among this few titles, cutting them into segments costs more than it saves.
+FEW_TITLES = 32
 
-def _candidates(spellings: DataFrame, threshold: float, coverage: float, tile: int) -> DataFrame:
+
+def _candidates(spellings: DataFrame, search: Search) -> DataFrame:
     """Unordered pairs (one, other) of spelling rows that include all matching ones."""
-    artists, sizes = stage_measured(
-        spellings.groupBy("artist").agg(F.expr("count(1) as titles")),
-        artists="count(1)",
-        most_titles="coalesce(max(titles), 0)",
-    )
-    artist_entries = artists.selectExpr(
-        "struct(titles, artist) as item",
-        "artist as text",
-        "0 as block",
-        f"{sizes['artists']}L as block_size",
-        "true as resident",
-    )
-    visits = near_texts(artist_entries, threshold, sizes["artists"], coverage, tile).selectExpr(
-        "least(one, other).artist as artist", "greatest(one, other) as host"
-    )
-    homes = artists.selectExpr("artist", "struct(titles, artist) as host")
-    title_entries = union_all(
-        lookup(spellings, hosts, ["artist"], "inner").selectExpr(
+    artists = spellings.groupBy("artist").agg(F.expr("struct(count(1) as titles, artist) as host"))
+
+    def titles_at(hosts: DataFrame) -> DataFrame:
+        return lookup(spellings, hosts, ["artist"], "inner").selectExpr(
             f"struct({', '.join(spellings.columns)}) as item",
-            "track as text",
             "host.artist as block",
-            "host.titles as block_size",
-            f"{resident} as resident",
+            f"host.titles <= {FEW_TITLES} as small_block",
         )
-        for hosts, resident in ((homes, "true"), (visits, "false"))
+
+    artist_index, title_index = concurrently(
+        spellings.sparkSession,
+        lambda: TextIndex(artists.selectExpr("host as item", "0 as block", "false as small_block"), "artist", search),
+        lambda: TextIndex(titles_at(artists), "track", search),
     )
-    return near_texts(title_entries, threshold, sizes["most_titles"], coverage, tile)
+    # Pairs come in the order of their structs, so `one` is the artist with fewer titles.
+    visits = artist_index.pairs().selectExpr("one.artist as artist", "other as host")
+    return title_index.pairs(guests=titles_at(visits))
 
 
-def similar_spellings(
-    spellings: DataFrame,
-    threshold: float,
-    wanted: str = "true",
-    coverage: float = 1.0,
-    tile: int = TEXTS_PER_TILE,
-) -> DataFrame:
-    """Every ordered pair of different spellings with both similarities at `threshold` or above.
+def similar_spellings(spellings: DataFrame, search: Search, wanted: str = "true") -> DataFrame:
+    """Every ordered pair of different spellings whose two similarities both reach the threshold.
 
     `spellings` has one row per (track, artist) and is read several times, so it should be
     staged. The result has the two rows as structs `first` and `second`, with
     track_similarity and artist_similarity. `wanted` is an SQL condition on the two structs
-    that selects the pairs worth measuring. For `coverage` and `tile`, see `near_texts`.
+    that selects the pairs worth measuring.
     """
     both_ways = "inline(array(struct(one as first, other as second), struct(other as first, one as second)))"
-    pairs = _candidates(spellings, threshold, coverage, tile).selectExpr(both_ways).where(wanted)
-    measures = {f"{name}_similarity": similarity(f"first.{name}", f"second.{name}", threshold) for name in NAMES}
+    pairs = _candidates(spellings, search).selectExpr(both_ways).where(wanted)
+    measures = {f"{name}_similarity": similarity(f"first.{name}", f"second.{name}", search.threshold) for name in NAMES}
     return pairs.withColumns(measures).dropna(subset=list(measures))
 
 
@@ -83,7 +71,7 @@ def similar_across(left: DataFrame, right: DataFrame, threshold: float) -> DataF
     spellings = stage(
         sides.groupBy(*NAMES).agg(F.expr("max(is_left) as in_left"), F.expr("not min(is_left) as in_right"))
     )
-    similar = similar_spellings(spellings, threshold, "first.in_left and second.in_right").selectExpr(
+    similar = similar_spellings(spellings, Search(threshold), "first.in_left and second.in_right").selectExpr(
         "first.track as left_track",
         "first.artist as left_artist",
         "second.track as track",

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.session import scratch_path
+from chartloom.session import scratch_path, task_count
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -17,10 +17,9 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     for Spark to choose joins by, and later steps read only the columns they need. It is read
     in `spark`, by default the session of `rows`.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_path(spark, "stage")
+    path = scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def stage_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -38,5 +37,5 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on an input of only a few files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    tasks = task_count(rows.sparkSession)
+    return rows.repartition(tasks) if 0 < len(rows.inputFiles()) < tasks else rows

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from chartloom.functions import parsing, text
 from chartloom.functions.titles import split_title
 
-HAS_CHART_NAMES = "clean_track_name != '' and clean_artist_name != ''"
-HAS_VIDEO_NAMES = "final_track != '' and final_artist != ''"
-
 VIDEO_RECORD = (
     "id",
     "video_id",
@@ -60,7 +57,7 @@ def with_title_parts(videos: DataFrame, repair: bool = False) -> DataFrame:
 
 
 def video_records(videos: DataFrame, repair: bool = False) -> DataFrame:
-    """Every video as a track record; those that fail `HAS_VIDEO_NAMES` are of no use.
+    """Every video as a track record; final_artist and final_track may be empty.
 
     Where the title names no artist, the channel stands in. `repair` corrects four quirks that
     existing datasets were built with: garbled quotes left as they are, "ft" rewritten inside

@@ -11,8 +11,9 @@ from chartloom.functions.parsing import parse_day
 from chartloom.functions.text import clean_artist_name, clean_track_title, match_key
 from chartloom.operators.components import connected_components
 from chartloom.operators.keyed import first_by_key, lookup
+from chartloom.operators.near_texts import Search
 from chartloom.operators.similarity_join import NAMES, similar_across, similar_spellings
-from chartloom.operators.staging import stage, stage_counted
+from chartloom.operators.staging import spread, stage, stage_counted
 from chartloom.plans.cleaning import with_chart_names
 
 _RAW_NAMES = ["track_name", "artist_name"]
@@ -22,7 +23,7 @@ _LEFT_NAMES = ["left_track", "left_artist"]
 def _spellings(rows: DataFrame, first_id: str) -> DataFrame:
     """Clean each distinct raw name pair once, and total the rows per lower-cased result."""
     raw = rows.groupBy(*_RAW_NAMES).agg(F.expr(f"min({first_id}) as id"), F.expr("count(1) as copies"))
-    totals = with_chart_names(raw).groupBy(*NAMES).agg(F.expr("min(id) as id"), F.expr("sum(copies) as copies"))
+    totals = with_chart_names(spread(raw)).groupBy(*NAMES).agg(F.expr("min(id) as id"), F.expr("sum(copies) as copies"))
     return stage(totals).where("track != '' and artist != ''")
 
 
@@ -31,12 +32,9 @@ def chart_spellings(charts: DataFrame) -> DataFrame:
     return _spellings(charts, "id")
 
 
-def spelling_pairs(spellings: DataFrame, threshold: float, coverage: float = 1.0) -> DataFrame:
-    """The matching pairs of `chart_spellings`, the lower id first.
-
-    All of them by default. A `coverage` below 1 searches less and may miss some.
-    """
-    pairs = similar_spellings(spellings, threshold, "first.id < second.id", coverage)
+def spelling_pairs(spellings: DataFrame, search: Search) -> DataFrame:
+    """The matching pairs of `chart_spellings`, the lower id first."""
+    pairs = similar_spellings(spellings, search, "first.id < second.id")
     return pairs.selectExpr(
         "first.id as id1",
         "second.id as id2",
@@ -53,7 +51,7 @@ def spelling_pairs(spellings: DataFrame, threshold: float, coverage: float = 1.0
 
 def spelling_clusters(spellings: DataFrame, threshold: float) -> DataFrame:
     """Each spelling with the cluster that chains of matches put it in, named by its lowest id."""
-    pairs, count = stage_counted(spelling_pairs(spellings, threshold).select("id1", "id2"))
+    pairs, count = stage_counted(spelling_pairs(spellings, Search(threshold)).select("id1", "id2"))
     components = connected_components(pairs, count).toDF("id", "component")
     members = spellings.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     clusters = members.groupBy("component").agg(
@@ -68,7 +66,7 @@ def spelling_clusters(spellings: DataFrame, threshold: float) -> DataFrame:
 
 def threshold_sweep(spellings: DataFrame, percents: Sequence[int] = (80, 85, 90, 95)) -> DataFrame:
     """How many pairs, spellings and rows each threshold would match, from a single search."""
-    ends = spelling_pairs(spellings, min(percents) / 100).selectExpr(
+    ends = spelling_pairs(spellings, Search(min(percents) / 100)).selectExpr(
         "least(track_similarity, artist_similarity) as similarity",
         "stack(2, id1, rows1, id2, rows2) as (id, copies)",
     )

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.parsing import filled_count
 from chartloom.operators.components import EDGES_PER_TASK
-from chartloom.operators.duplicates import MatchGraph, Outcome, remove_duplicates
+from chartloom.operators.duplicates import Contenders, MatchGraph, Outcome, remove_duplicates
 from chartloom.operators.keyed import lookup, union_all
+from chartloom.operators.near_texts import Search
 from chartloom.operators.similarity_join import NAMES, similar_spellings
-from chartloom.operators.staging import spread, stage, stage_counted, stage_measured
+from chartloom.operators.staging import spread, stage, stage_measured
 from chartloom.plans import cleaning
 from chartloom.schemas import CHART_DATA, CLEANED_MUSIC_DATA, YOUTUBE_VIDEOS, no_rows
 from chartloom.session import concurrently
@@ -33,35 +34,53 @@ VIEW_COUNT_BONUS = 10
 
 _VARIANT = ["track_name", "artist_name", "score"]
 
-# A record's place in the line-up: its id, with the videos moved beyond every bigint.
-_PLACE = f"cast(source_id + if(source = 'chart', 0, {2**64}) as decimal(21, 0))"
+# A record's place in the line-up is its id, with the videos moved beyond every bigint.
+_PLACE = "decimal(21, 0)"
+_VIDEO_SHIFT = 2**64
 
 
-class _Cleaned(NamedTuple):
+def _spelling(prefix: str = "") -> str:
+    """SQL for a spelling as one text. Cleaned names hold no line break."""
+    return rf"concat({prefix}track, '\n', {prefix}artist)"
+
+
+class Cleaned(NamedTuple):
+    """Staged rows that have both names, their number and highest score, and counts of the input."""
+
     rows: DataFrame
+    size: int
     total: int
     unnamed: int
+    top_score: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, copies: str) -> Cleaned:
+        """Stage rows with `track`, `artist` and `score`, each standing for `copies` input rows."""
+        named = "track != '' and artist != ''"
+        staged, measured = stage_measured(
+            rows,
+            size=f"count_if({named})",
+            total=f"coalesce(sum({copies}), 0)",
+            unnamed=f"coalesce(sum(if({named}, 0, {copies})), 0)",
+            top_score=f"coalesce(max(if({named}, score, 0)), 0)",
+        )
+        return cls(staged.where(named).selectExpr("*", f"{_spelling()} as spelling"), **measured)
 
 
-def _chart_variants(charts: DataFrame) -> _Cleaned:
+def _chart_variants(charts: DataFrame) -> Cleaned:
     """The first id and the cleaned names of each distinct raw name pair and score."""
     variants = charts.groupBy(*_VARIANT).agg(F.expr("min(id) as id"), F.expr("count(1) as copies"))
-    cleaned, counts = stage_measured(
-        cleaning.with_chart_names(variants),
-        total="coalesce(sum(copies), 0)",
-        unnamed=f"coalesce(sum(if({cleaning.HAS_CHART_NAMES}, 0, copies)), 0)",
-    )
-    return _Cleaned(cleaned.where(cleaning.HAS_CHART_NAMES), **counts)
+    return Cleaned.of(cleaning.with_chart_names(spread(variants)), "copies")
 
 
-def clean_videos(videos: DataFrame, repair: bool = False) -> _Cleaned:
-    """The usable rows of `cleaning.video_records`, staged, with their spelling and score.
+def clean_videos(videos: DataFrame, repair: bool = False) -> Cleaned:
+    """The usable rows of `cleaning.video_records`, with their spelling and score.
 
     The score is the number of filled columns in the stored row, plus a bonus for a view count.
     """
     bonus = F.expr(f"if(view_count is null, 0L, {VIEW_COUNT_BONUS}L)")
-    scored = spread(videos).withColumn("score", filled_count(YOUTUBE_VIDEOS.columns) + bonus)
-    records = cleaning.video_records(scored, repair).selectExpr(
+    scored = videos.withColumn("score", filled_count(YOUTUBE_VIDEOS.columns) + bonus)
+    records = cleaning.video_records(spread(scored), repair).selectExpr(
         *cleaning.VIDEO_RECORD,
         "title",
         "channel_title",
@@ -69,85 +88,97 @@ def clean_videos(videos: DataFrame, repair: bool = False) -> _Cleaned:
         "lower(final_track) as track",
         "lower(final_artist) as artist",
     )
-    cleaned, counts = stage_measured(
-        records, total="count(1)", unnamed=f"count_if(not ({cleaning.HAS_VIDEO_NAMES}))"
+    return Cleaned.of(records, "1")
+
+
+def _match_graph(spellings: DataFrame, threshold: float, task_limit: int) -> MatchGraph:
+    pairs = similar_spellings(stage(spellings.select(*NAMES).distinct()), Search(threshold))
+    links = pairs.selectExpr(
+        f"{_spelling('first.')} as spelling",
+        f"{_spelling('second.')} as partner",
+        "track_similarity",
+        "artist_similarity",
+    )
+    return MatchGraph.of(links, task_limit)
+
+
+def video_duplicates(videos: DataFrame, threshold: float, task_limit: int = EDGES_PER_TASK) -> DataFrame:
+    """Step 2 applied to the videos: which of them stay, and which row removed each of the others."""
+    records = clean_videos(videos)
+    contenders, graph = concurrently(
+        videos.sparkSession,
+        lambda: Contenders.by_score(records.rows, records.top_score),
+        lambda: _match_graph(records.rows, threshold, task_limit),
+    )
+    settled = remove_duplicates(contenders, graph).assign(records.rows)
+    return settled.selectExpr(
+        "id", "video_id", "final_track", "final_artist", "score", "removed_by is null as kept", "removed_by"
     )
-    return _Cleaned(cleaned.where(cleaning.HAS_VIDEO_NAMES), **counts)
 
 
 class Unification:
-    """One run of the cleaner over a chart table and a video table, either of which may be left out.
+    """One run of the cleaner. Steps 1 and 2 run at once, and step 3 when it is first needed.
 
-    Each step runs when it is first needed, and only once.
+    Without `videos`, only the charts are cleaned. `task_limit` bounds the rows and links of
+    one group of near-duplicates that a single task may hold.
     """
 
     def __init__(
         self,
-        charts: DataFrame | None = None,
+        charts: DataFrame,
         videos: DataFrame | None = None,
         threshold: float = DEFAULTS.similarity_threshold,
         task_limit: int = EDGES_PER_TASK,
     ):
-        spark = (videos if charts is None else charts).sparkSession
-        self.charts = no_rows(spark, CHART_DATA.columns) if charts is None else charts
+        spark = charts.sparkSession
+        self.charts = charts
         self.videos = no_rows(spark, YOUTUBE_VIDEOS.columns) if videos is None else videos
-        self.threshold = threshold
-        self.task_limit = task_limit
-        self._scored_charts = self.charts.withColumn("score", filled_count(CHART_DATA.columns))
+        self._scored = charts.withColumn("score", filled_count(CHART_DATA.columns))
         self._variants, self._videos = concurrently(
-            spark, lambda: _chart_variants(self._scored_charts), lambda: clean_videos(self.videos)
+            spark, lambda: _chart_variants(self._scored), lambda: clean_videos(self.videos)
         )
-
-    @cached_property
-    def _spellings(self) -> DataFrame:
         names = self._variants.rows.select(*NAMES).union(self._videos.rows.select(*NAMES))
-        return stage(names.distinct().selectExpr("*", "monotonically_increasing_id() as spelling"))
-
-    @cached_property
-    def _graph(self) -> MatchGraph:
-        pairs = similar_spellings(self._spellings, self.threshold)
-        return MatchGraph.of(
-            pairs.selectExpr(
-                "first.spelling as spelling",
-                "second.spelling as partner",
-                "track_similarity",
-                "artist_similarity",
-            ),
-            self.task_limit,
+        contenders, self._graph = concurrently(
+            spark,
+            lambda: Contenders.by_score(self._named(self._scored), self._variants.top_score, self._variants.rows),
+            lambda: _match_graph(names, threshold, task_limit),
         )
-
-    @cached_property
-    def _spelled_variants(self) -> DataFrame:
-        return lookup(self._variants.rows, self._spellings, NAMES, "inner")
-
-    @cached_property
-    def video_records(self) -> DataFrame:
-        """The cleaned videos that have both names, with their `spelling`."""
-        return lookup(self._videos.rows, self._spellings, NAMES, "inner")
+        self._deduplicated = remove_duplicates(contenders, self._graph)
 
     def _named(self, scored_charts: DataFrame, how: str = "inner") -> DataFrame:
-        return lookup(scored_charts, self._spelled_variants.drop("id", "copies"), _VARIANT, how)
+        return lookup(scored_charts, self._variants.rows.drop("id", "copies", *NAMES), _VARIANT, how)
 
     @cached_property
-    def _chart_outcome(self) -> Outcome:
-        return remove_duplicates(self._named(self._scored_charts), self._graph, self._spelled_variants)
+    def chart_records(self) -> DataFrame:
+        """The chart rows that survive step 2, with their cleaned names and `spelling`."""
+        return self._named(self._scored.join(self._deduplicated.survivors(), "id", "left_semi")).drop("score")
 
     @cached_property
-    def _chart_records(self) -> tuple[DataFrame, int]:
-        kept = self._scored_charts.join(self._chart_outcome.survivors(), "id", "left_semi")
-        return stage_counted(self._named(kept).drop("score", *NAMES))
+    def _places(self) -> DataFrame:
+        """The line-up without its values: source, source_id, spelling, and the place as `id`."""
+        return self._line_up(self._deduplicated.survivors(), self._videos.rows.select("id", "spelling"))
 
-    @property
-    def chart_records(self) -> DataFrame:
-        """The chart rows that survive step 2, with their cleaned names and `spelling`."""
-        return self._chart_records[0]
+    @staticmethod
+    def _line_up(charts: DataFrame, videos: DataFrame) -> DataFrame:
+        return union_all(
+            rows.selectExpr(
+                "* except (id)", f"'{source}' as source", "id as source_id", f"cast(id + {shift} as {_PLACE}) as id"
+            )
+            for rows, source, shift in ((charts, "chart", 0), (videos, "youtube", _VIDEO_SHIFT))
+        )
 
     @cached_property
-    def _line_up(self) -> DataFrame:
+    def _merged(self) -> Outcome:
+        """The outcome of step 3, in which every taker survives."""
+        at_most = self._variants.size + self._videos.size
+        return remove_duplicates(Contenders.by_order(self._places, at_most), self._graph)
+
+    @cached_property
+    def dataset(self) -> DataFrame:
+        """One row per surviving record, each column from its earliest member that has a value."""
         charts = self.chart_records.selectExpr(
+            "id",
             "spelling",
-            "'chart' as source",
-            "id as source_id",
             "clean_track_name as track_name",
             "clean_artist_name as artist_name",
             "chart_name",
@@ -156,10 +187,9 @@ class Unification:
             "track_name as original_title",
             "artist_name as original_artist",
         )
-        videos = self.video_records.selectExpr(
+        videos = self._videos.rows.selectExpr(
+            "id",
             "spelling",
-            "'youtube' as source",
-            "id as source_id",
             "final_track as track_name",
             "final_artist as artist_name",
             "view_count",
@@ -168,53 +198,38 @@ class Unification:
             "title as original_title",
             "channel_title as original_artist",
         )
-        return union_all([charts, videos]).selectExpr("*", f"{_PLACE} as id")
-
-    @cached_property
-    def _merged(self) -> DataFrame:
-        """The line-up with each record's `taker`, which in this step always survives."""
-        return remove_duplicates(self._line_up, self._graph).assign(self._line_up)
-
-    @cached_property
-    def dataset(self) -> DataFrame:
-        """One row per surviving record, each column from its earliest member that has a value."""
-        filled = [
+        filled = (
             F.expr(f"min_by({column}, if({column} is null, null, id)) as {column}")
             for column in CLEANED_MUSIC_DATA.columns
-        ]
-        return self._merged.groupBy("taker").agg(*filled).drop("taker")
+        )
+        return self._merged.assign(self._line_up(charts, videos)).groupBy("taker").agg(*filled).drop("taker")
 
     @property
     def is_empty(self) -> bool:
         """Whether no row of either table has both names."""
-        return all(cleaned.total == cleaned.unnamed for cleaned in (self._variants, self._videos))
+        return not (self._variants.size or self._videos.size)
 
-    def chart_counts(self) -> dict[str, int]:
-        """How many chart rows there were, and how many were removed for which reason."""
+    def counts(self) -> dict[str, int]:
+        """How many rows the two tables had, and how many steps 1 and 2 removed."""
         named = self._variants.total - self._variants.unnamed
         return {
             "original_chart_records": self._variants.total,
-            "chart_empty_removed": self._variants.unnamed,
-            "chart_duplicates_removed": named - self._chart_records[1],
-        }
-
-    def video_counts(self) -> dict[str, int]:
-        """How many videos there were, and how many were left without a name."""
-        return {
             "original_youtube_records": self._videos.total,
+            "chart_empty_removed": self._variants.unnamed,
+            "chart_duplicates_removed": named - self._deduplicated.survivors().count(),
             "video_invalid_removed": self._videos.unnamed,
         }
 
     def cross_source_pairs(self) -> DataFrame:
         """Every chart record with every video that it matches, before any merge."""
-        same = self._spellings.selectExpr("spelling", "spelling", "1d", "1d")
+        own = self._deduplicated.survivors().selectExpr("spelling", "spelling", "1d", "1d")
         charts = self.chart_records.selectExpr(
             "spelling", "id as chart_id", "clean_track_name as chart_track", "clean_artist_name as chart_artist"
         )
-        videos = self.video_records.selectExpr(
+        videos = self._videos.rows.selectExpr(
             "spelling as partner", "id as video_row_id", "final_track as video_track", "final_artist as video_artist"
         )
-        reach = lookup(self._graph.links.union(same), charts, ["spelling"], "inner")
+        reach = lookup(self._graph.links.union(own), charts, ["spelling"], "inner")
         return lookup(videos, reach, ["partner"], "inner").select(
             "chart_id",
             "video_row_id",
@@ -226,33 +241,24 @@ class Unification:
             "artist_similarity",
         )
 
-    def video_duplicates(self) -> DataFrame:
-        """Step 2 applied to the videos: which of them stay, and which row removed the others."""
-        settled = remove_duplicates(self.video_records, self._graph).assign(self.video_records)
-        return settled.selectExpr(
-            "id", "video_id", "final_track", "final_artist", "score", "removed_by is null as kept", "removed_by"
-        )
-
-    @cached_property
-    def _destinations(self) -> DataFrame:
-        """For each record of the line-up, the unified row that it is part of."""
-        return stage(
-            self._merged.selectExpr(
-                "source",
-                "source_id",
-                "if(removed_by is null, 'kept', 'merged') as fate",
-                f"if(taker < {2**63}, 'chart', 'youtube') as final_source",
-                f"bigint(taker - if(taker < {2**63}, 0, {2**64})) as final_id",
-            )
+    def _destinations(self, source: str) -> DataFrame:
+        """For each of a source's records in the line-up, the unified row that it is part of."""
+        from_chart = f"taker < {_VIDEO_SHIFT // 2}"
+        return self._merged.assign(self._places.where(f"source = '{source}'")).selectExpr(
+            "source_id",
+            "if(removed_by is null, 'kept', 'merged') as fate",
+            f"if({from_chart}, 'chart', 'youtube') as final_source",
+            f"bigint(taker - if({from_chart}, 0, {_VIDEO_SHIFT})) as final_id",
         )
 
     def traced_charts(self) -> DataFrame:
         """Every chart row with its fate and the final_source and final_id that stand for it."""
-        outcome = self._chart_outcome
-        settled = outcome.assign(self._named(self._scored_charts, "left"))
-        inherited = lookup(settled, outcome.heirs(), ["taker"]).selectExpr("*", "coalesce(heir, taker) as source_id")
-        traced = lookup(inherited, self._destinations.where("source = 'chart'"), ["source_id"])
-        return traced.selectExpr(
+        heirs, destinations = concurrently(
+            self.charts.sparkSession, self._deduplicated.heirs, lambda: self._destinations("chart")
+        )
+        settled = self._deduplicated.assign(self._named(self._scored, "left"))
+        inherited = lookup(settled, heirs, ["taker"]).selectExpr("*", "coalesce(heir, taker) as source_id")
+        return lookup(inherited, destinations, ["source_id"]).selectExpr(
             *self.charts.columns,
             "if(removed_by is null, coalesce(fate, 'dropped'), 'duplicate') as fate",
             "final_source",
@@ -261,9 +267,8 @@ class Unification:
 
     def traced_videos(self) -> DataFrame:
         """Every video with its fate and the final_source and final_id that stand for it."""
-        destinations = self._destinations.where("source = 'youtube'").drop("source")
-        traced = self.videos.join(destinations.withColumnRenamed("source_id", "id"), "id", "left")
-        return traced.fillna({"fate": "dropped"})
+        destinations = self._destinations("youtube").withColumnRenamed("source_id", "id")
+        return self.videos.join(destinations, "id", "left").fillna({"fate": "dropped"})
 
     def lineage(self) -> DataFrame:
         """(source, id, fate, final_source, final_id) for every row of both tables."""

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom import schemas
 from chartloom.jobs.cleaning_run import unify
 from chartloom.jobs.derived_tables import link_chart_entries
+from chartloom.operators.near_texts import Search
 from chartloom.plans import matching
 from chartloom.plans.chart_batches import chart_batch
-from chartloom.plans.unify import Unification, clean_videos
+from chartloom.plans.unify import clean_videos, video_duplicates
 from chartloom.session import concurrently
 from chartloom.settings import DEFAULTS
 from chartloom.sources.charts import chart_responses
@@ -17,8 +18,8 @@ from chartloom.sources.warehouse import Warehouse
 
 _THRESHOLD = DEFAULTS.similarity_threshold
 
-# The share of the differences between two names that the cheaper search is sure to bridge.
-APPROXIMATE_COVERAGE = 0.7
+# The cheaper search finds the names that differ in at most this many characters.
+APPROXIMATE_DROPS = 10
 
 
 def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +28,12 @@ def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of chart spellings whose track and artist are both at least 85% similar."""
-    return matching.spelling_pairs(_spellings(spark, data_dir), _THRESHOLD)
+    return matching.spelling_pairs(_spellings(spark, data_dir), Search(_THRESHOLD))
 
 
 def approx_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of `fuzzy_duplicate_pairs`, and no others, from fewer and sharper signatures."""
-    pairs = matching.spelling_pairs(_spellings(spark, data_dir), _THRESHOLD, APPROXIMATE_COVERAGE)
+    pairs = matching.spelling_pairs(_spellings(spark, data_dir), Search(_THRESHOLD, APPROXIMATE_DROPS))
     return pairs.drop("rows1", "rows2")
 
 
@@ -53,7 +54,7 @@ def cross_source_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which upload of each song is the most complete, and which row removes each of the others."""
-    return Unification(videos=Warehouse(spark, data_dir).read(schemas.YOUTUBE_VIDEOS)).video_duplicates()
+    return video_duplicates(Warehouse(spark, data_dir).read(schemas.YOUTUBE_VIDEOS), _THRESHOLD)
 
 
 def match_new_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -498,3 +498,22 @@ CATALOG_TABLES = (
     ENGINEERED_FEATURES,
     MODEL_EXPERIMENTS,
 )
+
+ALL_TABLES = (
+    *INPUT_TABLES,
+    *QUARANTINES.values(),
+    YOUTUBE_TRENDING,
+    YOUTUBE_SEARCH_RESULTS,
+    CLEANED_MUSIC_DATA,
+    SOCIAL_METRICS,
+    ENGINEERED_FEATURES,
+    MODEL_EXPERIMENTS,
+    LINKED_CHART_ENTRIES,
+    HIT_LABELS,
+    TRAINING_EXAMPLES,
+    COLLECTION_LOG,
+    CATALOG_RUNS,
+    LATEST_VIDEO_DETAILS,
+    SOCIAL_INTERVAL_TRACKS,
+    SOCIAL_INTERVALS,
+)

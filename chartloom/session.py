@@ -30,6 +30,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster may yet grow beyond the cores it has now."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that `spark.checkpoint.dir` names.
 
@@ -39,7 +49,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="chartloom-"))
         shared = context.getCheckpointDir()

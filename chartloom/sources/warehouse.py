@@ -64,7 +64,10 @@ class Warehouse:
 
     def loaded(self, table: Table) -> DataFrame:
         """The provenance of every row ever written, including rows since replaced or removed."""
-        return self._scan([change.path for change in self._changes(table)], table.provenance)
+        return union_all(
+            self._scan([change.path for change in changes], table.provenance)
+            for changes in (self._delivered(table), self._changes(table))
+        )
 
     def next_id(self, table: Table) -> int:
         """An id above all that the table holds and all that other tables point to in it."""
@@ -109,6 +112,20 @@ class Warehouse:
         """Write the current rows as one folder, so that reading them is a plain scan again."""
         return self.replace(table, self.read(table, provenance=True))
 
+    def superseded(self, table: Table) -> list[str]:
+        """The folders that are no longer read: older states, and what failed writes left behind.
+
+        The library never deletes them. Once they are gone, `loaded` knows only the responses
+        that still have a row in the table.
+        """
+        live = {change.number for change in self._live_changes(table)}
+        return [change.path for change in self._folders(table, "") if change.number not in live]
+
+    def export(self, folder: str, *tables: Table) -> None:
+        """Write the current rows of the tables as `<folder>/<table>.parquet`, which must be new."""
+        for table in tables:
+            self.read(table, provenance=True).write.parquet(f"{folder}/{table.name}.parquet")
+
     def write_report(self, name: str, report: dict[str, Any]) -> str:
         """Save a report as a time-stamped JSON file and return its path."""
         now = datetime.now(UTC)
@@ -138,11 +155,13 @@ class Warehouse:
     def _changes(self, table: Table) -> list[_Change]:
         return self._folders(table, "/_SUCCESS")
 
+    def _delivered(self, table: Table) -> list[_Change]:
+        path = self.source_path(table)
+        return [_Change(0, "replace", path)] if files.exists(self.spark, path) else []
+
     def _live_changes(self, table: Table) -> list[_Change]:
         """The last full state of the table, delivered or written, and the changes since."""
-        changes = self._changes(table)
-        if files.exists(self.spark, self.source_path(table)):
-            changes.insert(0, _Change(0, "replace", self.source_path(table)))
+        changes = self._delivered(table) + self._changes(table)
         start = max((change.number for change in changes if change.kind == "replace"), default=0)
         return [change for change in changes if change.number >= start]
 
