@@ -106,6 +106,11 @@ def clean_track_title(title: Column | str) -> Column:
     return strip_notes(clean_text(title))
 
 
+def _not_after(characters: str) -> str:
+    # Java looks back in UTF-16 units, and one character may take two.
+    return f"(?<![{characters}]{{1,2}})"
+
+
 def clean_artist_name(name: Column | str, whole_words: bool = False) -> Column:
     """An artist credit with standard "feat." and "and", and without a "- Topic" suffix.
 
@@ -114,13 +119,13 @@ def clean_artist_name(name: Column | str, whole_words: bool = False) -> Column:
     rewrites them only where a word begins.
     """
     name = clean_text(name)
-    word_start = rf"(?<![{_WORD}\p{{M}}])" if whole_words else ""
+    word_start = _not_after(_WORD + r"\p{M}") if whole_words else ""
     for spelling, standard in GUEST_CREDITS.items():
         name = F.regexp_replace(name, word_start + re.escape(spelling), standard)
     for spelling, standard in JOINT_CREDITS.items():
         name = F.replace(name, F.lit(spelling), F.lit(standard))
     name = F.regexp_replace(name, "(?iu) *- *topic$", "")
-    return F.trim(F.regexp_replace(name, rf"(?i:feat)(?<![{_WORD}]....)(?![{_WORD}])\.?", "feat."))
+    return F.trim(F.regexp_replace(name, rf"(?=[fF]){_not_after(_WORD)}(?i:feat)(?![{_WORD}])\.?", "feat."))
 
 
 def match_key(name: Column | str) -> Column:

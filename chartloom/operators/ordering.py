@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 from chartloom.operators.keyed import lookup
 from chartloom.operators.staging import stage, stage_measured
 
+ONE_SLICE = 20_000
+
 # monotonically_increasing_id() keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, at_most: int | None = None
 ) -> DataFrame:
-    """Add consecutive numbers that rise in the given order."""
+    """Add consecutive numbers that rise in the given order.
+
+    A known bound `at_most` on the rows saves two passes when they make only one slice.
+    """
+    if at_most is not None and at_most <= ONE_SLICE:
+        return rows.repartition(1).sortWithinPartitions(*order).withColumn(name, unique_id(start))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = stage(ordered.withColumn("_place", F.monotonically_increasing_id()))
     slice_no = f"int(shiftright(_place, {_ROW_BITS}))"
@@ -38,7 +45,8 @@ def fill_ids(rows: DataFrame, order: Sequence[Column | str], start: int) -> Data
     rows, measured = stage_measured(rows, lacking="count_if(id is null)")
     if not measured["lacking"]:
         return rows
-    return rows.where("id is not null").union(number_rows(rows.where("id is null"), order, "id", start))
+    numbered = number_rows(rows.where("id is null"), order, "id", start, measured["lacking"])
+    return rows.where("id is not null").union(numbered)
 
 
 def unique_id(start: int) -> Column:

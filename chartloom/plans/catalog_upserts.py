@@ -16,7 +16,7 @@ from chartloom.functions.parsing import parse_release_day
 from chartloom.functions.text import match_key
 from chartloom.operators.keyed import last_by_key, lookup, union_all
 from chartloom.operators.ordering import fill_ids, number_rows
-from chartloom.operators.staging import stage, stage_measured
+from chartloom.operators.staging import stage, stage_counted, stage_measured
 from chartloom.schemas import AUDIO_MEASURES
 
 _IDENTITY = ["spotify_id", "normalized_name"]
@@ -56,8 +56,7 @@ def _founders(unknown: DataFrame) -> DataFrame:
         founders.append(earliest)
         for column in _IDENTITY:
             unknown = lookup(unknown, earliest.select(column).dropna(), [column], "left_anti")
-        unknown, measured = stage_measured(unknown, undecided="count(1)")
-        undecided = measured["undecided"]
+        unknown, undecided = stage_counted(unknown)
     return union_all(founders)
 
 
@@ -90,7 +89,7 @@ def upsert_artists(records: DataFrame, artists: DataFrame, first_id: int) -> Art
     if measured["unknown"]:
         unknown = credits.where("artist_id is null")
         founders = _founders(unknown.select(*_IDENTITY, "first_seq", "created_at"))
-        added = number_rows(founders, ["first_seq"], "id", first_id).drop("first_seq")
+        added = number_rows(founders, ["first_seq"], "id", first_id, measured["unknown"]).drop("first_seq")
         credits = stage(credits.where("artist_id is not null").union(oldest_match(unknown, added)))
         fixed = fixed.unionByName(added)
 

@@ -65,12 +65,11 @@ def video_records(videos: DataFrame, repair: bool = False) -> DataFrame:
     """
     channel = text.repair_quotes("channel_title") if repair else "channel_title"
     seconds = parsing.full_duration_seconds if repair else parsing.short_duration_seconds
-    parsed = with_title_parts(videos, repair).withColumns(
-        {
-            "clean_channel": text.clean_artist_name(channel, whole_words=repair),
-            "duration_seconds": seconds("duration"),
-            "tags_list": parsing.parse_list("tags"),
-        }
+    # Spark merges all projections between two UDF calls, which would repeat the title's cleaning
+    # in every place that uses it. So the channel is cleaned right before the title.
+    credited = videos.withColumn("clean_channel", text.clean_artist_name(channel, whole_words=repair))
+    parsed = with_title_parts(credited, repair).withColumns(
+        {"duration_seconds": seconds("duration"), "tags_list": parsing.parse_list("tags")}
     )
     return parsed.fillna(0, ["view_count", "like_count", "comment_count"]).selectExpr(
         "*",

@@ -8,28 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from chartloom.jobs.intake import take_in
 from chartloom.operators.keyed import first_by_key
 from chartloom.operators.ordering import fill_ids
 from chartloom.plans.chart_batches import BATCH_ORDER, ENTRY_KEY, chart_batch
 from chartloom.schemas import CHART_DATA, CHART_PAYLOADS
-from chartloom.sources import charts
-from chartloom.sources.responses import FETCH_DAY, decode
+from chartloom.sources.charts import chart_responses
 from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.landing import Pace, follow, run_stream
 
 
 def stream_charts(warehouse: Warehouse, pace: Pace = Pace()) -> None:
     """Keep `chart_data` as one load of both collectors' responses so far would leave it."""
-    responses = decode(follow(warehouse, CHART_PAYLOADS, pace), charts.SHAPES).drop("body")
-    run_stream(warehouse, "charts", responses, lambda batch: apply_responses(warehouse, batch), pace)
+    landed = follow(warehouse, CHART_PAYLOADS, pace)
+    run_stream(warehouse, "charts", landed, lambda batch: apply_responses(warehouse, batch), pace)
 
 
-def apply_responses(warehouse: Warehouse, responses: DataFrame) -> None:
+def apply_responses(warehouse: Warehouse, payloads: DataFrame) -> None:
     """Add the absent entries, and correct those for which an earlier fetch has landed late.
 
     A row that came from no response was stored beforehand and is never touched.
     """
-    first_day, last_day = responses.selectExpr(f"min({FETCH_DAY})", f"max({FETCH_DAY})").first()
+    responses, _, first_day, last_day = take_in(chart_responses(payloads))
     place = f"struct({', '.join(BATCH_ORDER)})"
     stored = (
         warehouse.read(CHART_DATA, provenance=True)

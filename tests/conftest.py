@@ -43,18 +43,6 @@ def odd_dir(tmp_path_factory, odd_tables):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["odd", "sample"])
-def data_dir(request):
-    if request.param == "odd":
-        return request.getfixturevalue("odd_dir")
-    return str(request.getfixturevalue("samples") / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def tables(data_dir):
-    return Tables.read(data_dir)
-
-
 @pytest.fixture
 def warehouse(spark, odd_dir, tmp_path):
     """The odd tables with a fresh place for changes."""

@@ -15,12 +15,12 @@ SONGS = ["Paper Lantern Tide", "Paper Lanterns", "Q", "Up", "abab abba baab", "C
 CREDITS = ["Various Artists", "Loft Trio", "Mo & the Kites", "Ana ft. Béla x Cy", "İPEK ΟΔΟΣ", "DJ Feat featuring Z", "éfeat éft. Ft. A"]
 NOTES = [
     " (Official Video)", " [official  audio]", " (Club Remix)", " [Dub Version] - Topic", " (Remix 2020)", " (lyr(HD)ics)",
-    " ((hd)4K)", " - official - topic", " (credit) (live)", " [a (b mix] c)", "  –", "\x1c ", " â€œLiveâ€", "â€™s",
+    " ((hd)4K)", " - official - topic", " (credit) (live)", " [a (b mix] c)", "\u2028 –", "\x1c\u00a0", " â€œLiveâ€", "â€™s",
 ]
-NAMELESS = ["", "  ", "(Official Video)", " — ", " - Topic", "!!!"]
+NAMELESS = ["", "\xa0\u2028", " \u00a0", "(Official Video)", " — ", " - Topic", "!!!"]
 LAYOUTS = ["{a} - {t}", '{a} "{t}" clip', "{a}: {t} (Live)", "{t} BY {a}", "{t}", "Official {a} — {t}: x", "{a}–{t} (a) [b]", '{a} " " {t}']
 DURATIONS = ["PT3M5S", "PT45S", "PT3M", "PT1H2M9S", "P1DT2H", "P0D", "PT2M3.5S", "pt3m", "3:05", "PT", "PT5S\n", "", None]
-COUNTS = ["12", " +7\t", "-3", "0012", "12.7", "1,204", "1.2M", "", "9" * 19, "10000000000", " 5"]
+COUNTS = ["12", " +7\t", "-3", "0012", "12.7", "1,204", "1.2M", "", "9" * 19, "10000000000", "\u00a05"]
 DAYS = ["2025-06-01", "2025-06-02", "2025-06-30", "2025-02-30", "0000-01-01", "2025-6-1", "2025-06-01 ", "", None]
 RELEASES = ["2025-06-13", "2024-02", "1999", "0000", "2025-13", "2025-02-30", "soon", ""]
 LISTS = ['["pop", "rap", "pop"]', '["rap", null]', '["Pop"]', '["jazz", "pop"]', "[]", '["pop"', '["pop"] x', "{}", "a; b", "", None]

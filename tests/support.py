@@ -52,6 +52,16 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
+def tuples_of(result):
+    return sorted(map(tuple, result.collect()))
+
+
+def apply(spark, function, texts):
+    """A column function's results for a list of texts."""
+    rows = frame(spark, list(enumerate(texts)), "place bigint, text string")
+    return [row["value"] for row in sorted(rows.select("place", function("text").alias("value")).collect())]
+
+
 def run_sql(folder, statement):
     """The Arrow result of a DuckDB statement over the folder's tables."""
     with duckdb.connect() as connection:
@@ -82,14 +92,15 @@ def values(rows, column):
 
 
 def assert_same_rows(result, expected):
-    """The DataFrame holds the expected dicts, in any order; their other members are ignored."""
-    columns = result.columns
+    """A DataFrame or Arrow table holds the expected dicts, in any order; their other members are ignored."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    columns = table.column_names
 
     def in_order(rows):
         listed = [[row[column] for column in columns] for row in rows]
         return sorted(listed, key=lambda row: repr([f"{v:.6g}" if isinstance(v, float) else v for v in row]))
 
-    found, wanted = in_order(rows_of(result)), in_order(expected)
+    found, wanted = in_order(table.to_pylist()), in_order(expected)
     for row, other in zip(found, wanted):
         assert row == [pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in other], columns
     assert len(found) == len(wanted)

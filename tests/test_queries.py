@@ -1,5 +1,7 @@
 """Every query with an exact result, against its SQL statement or its version by hand."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib.resources import files
 
 import pytest
@@ -7,28 +9,49 @@ import pytest
 from chartloom.cli import available_queries
 from chartloom.queries import stated_in_sql
 from tests.by_hand import catalog, cleaning, loading, responses
-from tests.support import assert_same_rows, run_sql
+from tests.support import Tables, assert_same_rows, run_sql
 
 QUERIES = available_queries()
 IN_SQL = sorted(path.name.removesuffix(".sql") for path in (files("chartloom.queries") / "sql").iterdir())
 BY_HAND = {
     name: getattr(module, name)
-    for module in (responses, catalog, cleaning, loading)
+    for module in (cleaning, loading, catalog, responses)
     for name in QUERIES
     if hasattr(module, name)
 }
 
+read_tables = cache(Tables.read)
+pytestmark = pytest.mark.parametrize("data", ["odd", "sample"])
+
+
+@pytest.fixture(scope="module")
+def folders(odd_dir, samples):
+    return {"odd": odd_dir, "sample": str(samples / "sf0.001")}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected tests' queries, run several at a time since each leaves most cores idle."""
+
+    def run(name, data):
+        return QUERIES[name](spark, folders[data]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", IN_SQL)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, stated_in_sql(name))
-    assert result.columns == expected.column_names
+def test_query_equals_its_sql(results, folders, name, data):
+    result, expected = results[name, data].result(), run_sql(folders[data], stated_in_sql(name))
+    assert result.column_names == expected.column_names
     assert expected.num_rows
     assert_same_rows(result, expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", BY_HAND)
-def test_query_equals_its_version_by_hand(spark, data_dir, tables, name):
-    expected = list(BY_HAND[name](tables))
+def test_query_equals_its_version_by_hand(results, folders, name, data):
+    expected = list(BY_HAND[name](read_tables(folders[data])))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, data].result(), expected)
