@@ -29,6 +29,7 @@ from chartloom.jobs import (
     video_ingest,
 )
 from chartloom.models.learners import HIT_LEARNERS, POPULARITY_SCORE
+from chartloom.operators.staging import temporary_stages
 from chartloom.queries import catalog, cleaning, features, loading, matching, models, monitoring, responses
 from chartloom.session import build_session
 from chartloom.settings import DEFAULTS, Settings
@@ -266,7 +267,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chartloom").setLevel(logging.INFO)
     try:
-        args.job(Warehouse(SparkSession.getActiveSession() or build_session(), args.input, args.output), args)
+        spark = SparkSession.getActiveSession() or build_session()
+        with temporary_stages(spark):
+            args.job(Warehouse(spark, args.input, args.output), args)
     except (JobFailed, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1

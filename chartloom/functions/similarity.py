@@ -5,6 +5,7 @@ The measure is not symmetric, so the order of the two texts matters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from difflib import SequenceMatcher
 from functools import cache
 from math import ceil
@@ -69,15 +70,20 @@ def _ratios(firsts: list[str | None], seconds: list[str | None], at_least: float
     return list(map(ratio, firsts, seconds))
 
 
+def similarity_udf(at_least: float = 0.0) -> Callable[..., Column]:
+    """The Arrow UDF behind `similarity`."""
+
+    def ratios(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        return pa.array(_ratios(firsts.to_pylist(), seconds.to_pylist(), at_least), pa.float64())
+
+    return F.arrow_udf(ratios, DoubleType())
+
+
 def similarity(first: Column | str, second: Column | str, at_least: float = 0.0) -> Column:
     """The similarity of two texts, from 0 to 1; null if it is below `at_least`.
 
     The matched characters form a common subsequence, which is far cheaper to measure, so
     most pairs below `at_least` are turned away without being matched.
     """
-
-    def ratios(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array(_ratios(firsts.to_pylist(), seconds.to_pylist(), at_least), pa.float64())
-
     # The flag keeps Catalyst from computing the value for a filter and again for the output.
-    return F.arrow_udf(ratios, DoubleType()).asNondeterministic()(first, second)
+    return similarity_udf(at_least).asNondeterministic()(first, second)

@@ -41,8 +41,10 @@ def track_profiles(tracks: DataFrame, artists: DataFrame, audio: DataFrame) -> D
 
 def newest_inputs(profiles: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The `limit` most recently loaded rows of model input: a track once per label, or unlabelled."""
-    rows = profiles.join(labels.select("track_id", *_LABEL), "track_id", "left")
-    return rows.orderBy(F.desc_nulls_last("created_at"), "track_id", "label_date").limit(limit).select(*MODEL_INPUT)
+    newest_first = F.desc_nulls_last("created_at"), "track_id"
+    newest = profiles.orderBy(*newest_first).limit(limit)
+    rows = newest.join(labels.select("track_id", *_LABEL), "track_id", "left")
+    return rows.orderBy(*newest_first, "label_date").limit(limit).select(*MODEL_INPUT)
 
 
 def _young_on(day: str, settings: Settings) -> str:

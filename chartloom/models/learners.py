@@ -99,10 +99,10 @@ LOGISTIC = Learner("logistic", LogisticRegression, {"regParam": 0.005, "maxIter"
 RANDOM_FOREST = Learner(
     "random_forest",
     RandomForestClassifier,
-    {"numTrees": 40, "maxDepth": 8, "minInstancesPerNode": 10, "impurity": "entropy", "featureSubsetStrategy": "onethird"},
+    {"numTrees": 40, "maxDepth": 8, "minWeightFractionPerNode": 0.002, "impurity": "entropy", "featureSubsetStrategy": "onethird"},
 )
 BOOSTED_TREES = Learner(
-    "boosted_trees", GBTClassifier, {"maxIter": 25, "maxDepth": 2, "stepSize": 0.5, "minInstancesPerNode": 20}
+    "boosted_trees", GBTClassifier, {"maxIter": 25, "maxDepth": 2, "stepSize": 0.5, "minWeightFractionPerNode": 0.005}
 )
 HIT_LEARNERS = (LOGISTIC, RANDOM_FOREST, BOOSTED_TREES)
 

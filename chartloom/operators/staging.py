@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom import files
 from chartloom.session import scratch_path, task_count
 
+_staged_here: ContextVar[list[str]] = ContextVar("staged_here")
+
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into the shared checkpoint folder and read them back.
@@ -19,6 +25,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    _staged_here.get([]).append(path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
@@ -35,6 +42,23 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return staged, measured["rows_staged"]
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that `stage` itself created within it.
+
+    Outside such a block staged rows stay, since a DataFrame that was handed out may need them.
+    """
+    token = _staged_here.set([])
+    try:
+        yield
+    finally:
+        created = _staged_here.get()
+        _staged_here.reset(token)
+        for path in created:
+            file_system, folder = files.locate(spark, path)
+            file_system.delete(folder, True)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on an input of only a few files."""
     tasks = task_count(rows.sparkSession)

@@ -7,8 +7,10 @@ the table's layout and with `records`, the number of records applied to the row.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ from chartloom.operators.keyed import last_by_key, lookup, union_all
 from chartloom.operators.ordering import fill_ids, number_rows
 from chartloom.operators.staging import stage, stage_counted, stage_measured
 from chartloom.schemas import AUDIO_MEASURES
+from chartloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+CREDITS_PER_TASK = 20_000
 
 _IDENTITY = ["spotify_id", "normalized_name"]
 _CREDIT = ["spotify_id", "name"]
@@ -42,25 +49,41 @@ def oldest_match(credits: DataFrame, artists: DataFrame) -> DataFrame:
     return credits.withColumn("artist_id", F.least(*found)).drop(*found)
 
 
-def _founders(unknown: DataFrame) -> DataFrame:
+def _found_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    taken: set[tuple[str, str]] = set()
+
+    def is_founder(credit: dict) -> bool:
+        identity = {pair for pair in credit.items() if pair[1] is not None}
+        if free := taken.isdisjoint(identity):
+            taken.update(identity)
+        return free
+
+    for batch in batches:
+        founds = map(is_founder, batch.select(_IDENTITY).to_pylist())
+        yield batch.filter(pa.array(founds, pa.bool_()))
+
+
+def _founders(unknown: DataFrame, count: int, task_limit: int) -> DataFrame:
     """The unknown credits that become artists: those that share nothing with an earlier founder.
 
     A credit that is the earliest both of its service id and of its key must be one, and
-    whoever shares either with it cannot be. That is repeated on the undecided rest, which
-    is empty unless renames and namesakes form chains.
+    whoever shares either with it cannot be. Only chains of renames and namesakes leave any
+    undecided. Once these are known to fit a task, they are gone through in order.
     """
-    founders, undecided = [], True
-    while undecided:
+    founders = []
+    while count > task_limit:
         ranked = oldest_match(unknown, unknown.selectExpr(*_IDENTITY, "first_seq as id"))
-        earliest = stage(ranked.where("first_seq = artist_id").drop("artist_id"))
-        founders.append(earliest)
+        founders.append(stage(ranked.where("first_seq = artist_id").drop("artist_id")))
         for column in _IDENTITY:
-            unknown = lookup(unknown, earliest.select(column).dropna(), [column], "left_anti")
-        unknown, undecided = stage_counted(unknown)
-    return union_all(founders)
+            unknown = lookup(unknown, founders[-1].select(column).dropna(), [column], "left_anti")
+        unknown, count = stage_counted(unknown)
+    in_order = unknown.coalesce(1).sortWithinPartitions("first_seq")
+    return union_all([*founders, in_order.mapInArrow(_found_in_order, unknown.schema)])
 
 
-def upsert_artists(records: DataFrame, artists: DataFrame, first_id: int) -> ArtistUpsert:
+def upsert_artists(
+    records: DataFrame, artists: DataFrame, first_id: int, task_limit: int = CREDITS_PER_TASK
+) -> ArtistUpsert:
     """Apply artist records, which match a row by service id or by normalised name.
 
     A record updates its oldest match, stored or added earlier, and is added if it has none.
@@ -86,11 +109,11 @@ def upsert_artists(records: DataFrame, artists: DataFrame, first_id: int) -> Art
     )
 
     fixed = artists.select("id", *_IDENTITY, "created_at")
-    if measured["unknown"]:
+    if count := measured["unknown"]:
         unknown = credits.where("artist_id is null")
-        founders = _founders(unknown.select(*_IDENTITY, "first_seq", "created_at"))
-        added = number_rows(founders, ["first_seq"], "id", first_id, measured["unknown"]).drop("first_seq")
-        credits = stage(credits.where("artist_id is not null").union(oldest_match(unknown, added)))
+        founders = _founders(unknown.select(*_IDENTITY, "first_seq", "created_at"), count, task_limit)
+        added = stage(number_rows(founders, ["first_seq"], "id", first_id, count).drop("first_seq"))
+        credits = credits.where("artist_id is not null").union(oldest_match(unknown, added))
         fixed = fixed.unionByName(added)
 
     updates = credits.drop(*_IDENTITY, "created_at", "first_seq").withColumnRenamed("artist_id", "id")

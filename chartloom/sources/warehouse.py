@@ -23,7 +23,10 @@ from chartloom.session import concurrently, scratch_path
 
 log = logging.getLogger(__name__)
 
-UPSERTS_BEFORE_COMPACTION = 16
+# Every so many upserts, a table is compacted if they have come to this share of its bytes.
+# The share keeps a stream of small changes from rewriting a huge table again and again.
+UPSERTS_BETWEEN_CHECKS = 16
+SHARE_WORTH_COMPACTING = 0.1
 
 
 class _Change(NamedTuple):
@@ -103,8 +106,7 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Add rows, at most one per key, in place of any stored rows with those keys."""
         written = self._write(table, "upsert", rows)
-        upserts = sum(change.kind == "upsert" for change in self._live_changes(table))
-        if upserts > UPSERTS_BEFORE_COMPACTION:
+        if self._worth_compacting(table):
             self.compact(table)
         return written
 
@@ -147,6 +149,14 @@ class Warehouse:
         log.info("%s: %s of %d rows", table.name, kind, written)
         return written
 
+    def _worth_compacting(self, table: Table) -> bool:
+        changes = self._live_changes(table)
+        upserts = [change for change in changes if change.kind == "upsert"]
+        if len(upserts) % UPSERTS_BETWEEN_CHECKS:
+            return False
+        sizes = {change: files.size(self.spark, change.path) for change in changes}
+        return sum(map(sizes.get, upserts)) >= SHARE_WORTH_COMPACTING * sum(sizes.values())
+
     def _folders(self, table: Table, holding: str) -> list[_Change]:
         pattern = "[0-9]*-{replace,append,upsert}" + holding
         paths = files.matching(self.spark, f"{self.target}/{table.name}", pattern)

@@ -38,5 +38,9 @@ def apply_responses(warehouse: Warehouse, payloads: DataFrame) -> None:
     )
     offered = first_by_key(chart_batch(responses), ENTRY_KEY, BATCH_ORDER)
     compared = offered.join(first_by_key(stored, ENTRY_KEY, ["held", "id"]), list(ENTRY_KEY), "left")
-    changes = compared.where(f"id is null or {place} < held").drop("held")
-    warehouse.upsert(CHART_DATA, fill_ids(changes, BATCH_ORDER, warehouse.next_id(CHART_DATA)))
+    first_id = warehouse.next_id(CHART_DATA)
+    changes = fill_ids(compared.where(f"id is null or {place} < held"), BATCH_ORDER, first_id)
+    corrections = changes.where("held is not null")
+    if not corrections.isEmpty():
+        warehouse.upsert(CHART_DATA, corrections)
+    warehouse.append(CHART_DATA, changes.where("held is null"))

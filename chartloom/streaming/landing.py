@@ -1,7 +1,7 @@
 """Following the files of a landed table, and running a stream into the warehouse.
 
 No stream here has a watermark, because a reading or response must count however late it
-lands. On a cluster, keep their state in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
+lands. Their state therefore only grows, which is why `build_session` keeps it in RocksDB.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from chartloom import files
-from chartloom.operators.staging import stage
+from chartloom.operators.staging import stage, temporary_stages
 from chartloom.schemas import Table, ddl
 from chartloom.sources.warehouse import Warehouse
 
@@ -47,10 +47,15 @@ def run_stream(
     After a crash the last batch is handed over again, so `apply` must be idempotent. A batch
     is staged first, so that the state is advanced once however often `apply` reads it.
     """
+
+    def handle(batch: DataFrame, _: int) -> None:
+        with temporary_stages(warehouse.spark):
+            apply(stage(batch, warehouse.spark))
+
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.target}/streams/{name}")
-        .foreachBatch(lambda batch, _: apply(stage(batch, warehouse.spark)))
+        .foreachBatch(handle)
     )
     timing = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer.trigger(**timing).start().awaitTermination()

@@ -65,6 +65,13 @@ def test_experiments_record_saved_models_that_tell_unseen_hits(large):
         assert json.loads(record["features_used"]) == list(learners.INPUTS)
 
 
+@pytest.mark.parametrize("query", [models.hit_model_logistic, models.hit_model_forest, models.hit_model_boosted])
+def test_even_a_few_examples_teach_a_model_something(spark, samples, query):
+    scores = grouped(rows_of(query(spark, str(samples / "sf0.001"))), "split", "is_hit")
+    hits, others = (values(scores["train", hit], "predicted_probability") for hit in (True, False))
+    assert 1 >= fmean(hits) > fmean(others) >= 0
+
+
 def test_the_score_model_beats_the_mean_on_unseen_tracks(large):
     splits = grouped(rows_of(models.popularity_score_model(large.spark, large.source)), "split")
     mean = fmean(values(splits["train"], "popularity_score"))

@@ -7,12 +7,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from chartloom import files
 from chartloom.operators import keyed, ordering
 from chartloom.operators.as_of import values_as_of
-from chartloom.operators.staging import stage_measured
+from chartloom.operators.staging import stage, stage_measured, temporary_stages
+from chartloom.plans.catalog_upserts import upsert_artists
 from chartloom.plans.competition import release_competition
 from chartloom.queries import stated_in_sql
-from chartloom.schemas import ARTISTS, TRACKS
+from chartloom.schemas import ARTISTS, CATALOG_PAYLOADS, TRACKS
+from chartloom.session import concurrently
+from chartloom.sources.catalog import artist_rows, catalog_responses
 from tests.support import assert_same_rows, frame, rows_of, run_sql, tuples_of
 
 
@@ -90,3 +94,17 @@ def test_staging_uses_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert measured == {"total": 6} and len(rows_of(staged)) == 4
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
+
+
+def test_temporary_stages_are_removed_and_no_others(spark):
+    before = stage(spark.range(1))
+    with temporary_stages(spark):
+        (within,) = concurrently(spark, lambda: stage(before))
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (before, within)] == [True, False]
+
+
+def test_new_artists_are_the_same_by_joins_as_in_one_task(warehouse):
+    snapshots = artist_rows(catalog_responses(warehouse.read(CATALOG_PAYLOADS)))
+    records = snapshots.selectExpr("*", "struct(fetched_at, response_id) as seq")
+    by_joins, in_a_task = (upsert_artists(records, warehouse.read(ARTISTS), 100, limit).changes for limit in (0, 10_000))
+    assert_same_rows(by_joins, rows_of(in_a_task))

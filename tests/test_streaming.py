@@ -1,5 +1,6 @@
 """The streams give the batch result however the rows arrive, and across restarts."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -20,8 +21,8 @@ from tests.support import assert_same_rows, land, ordered, rows_of, run_sql, val
 def feed(blank, monkeypatch):
     """Deliver rows newest first and partly twice, with a crash just after the first write."""
 
-    def write_and_crash(table, rows):
-        Warehouse.upsert(blank, table, rows)
+    def write_and_crash(write, table, rows):
+        write(blank, table, rows)
         raise InterruptedError("crashed before the batch was acknowledged")
 
     def run(stream, table, rows, time):
@@ -29,7 +30,8 @@ def feed(blank, monkeypatch):
         third = len(rows) // 3
         land(blank.source, table, rows[:third])
         with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed before"):
-            patch.setattr(blank, "upsert", write_and_crash)
+            patch.setattr(blank, "append", partial(write_and_crash, Warehouse.append))
+            patch.setattr(blank, "upsert", partial(write_and_crash, Warehouse.upsert))
             stream(blank)
         land(blank.source, table, rows[third - 5 : 2 * third])
         land(blank.source, table, rows[2 * third :] + rows[:5])

@@ -29,7 +29,7 @@ def test_a_missing_folder_is_an_error_but_a_missing_table_is_empty(blank):
 
 
 def test_changes_add_up_and_leave_the_source_alone(blank, monkeypatch, tmp_path):
-    monkeypatch.setattr(warehouses, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(warehouses, "UPSERTS_BETWEEN_CHECKS", 3)
     land(blank.source, VIDEOS, [dict(id=1, video_id="a", title="old"), dict(id=2, video_id="b", title="old")])
     assert blank.append(VIDEOS, videos(blank, (3, "c", "added"))) == 1
     blank.upsert(VIDEOS, videos(blank, (4, "a", "first"), (5, "c", "first")))
