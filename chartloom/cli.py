@@ -30,7 +30,16 @@ from chartloom.jobs import (
 )
 from chartloom.models.learners import HIT_LEARNERS, POPULARITY_SCORE
 from chartloom.operators.staging import temporary_stages
-from chartloom.queries import catalog, cleaning, features, loading, matching, models, monitoring, responses
+from chartloom.queries import (
+    catalog,
+    cleaning,
+    features,
+    loading,
+    matching,
+    models,
+    monitoring,
+    responses,
+)
 from chartloom.session import build_session
 from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources.warehouse import Warehouse
@@ -46,7 +55,16 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of `chartloom.queries` by name."""
     return {
         name: function
-        for module in (responses, catalog, loading, cleaning, matching, monitoring, features, models)
+        for module in (
+            responses,
+            catalog,
+            loading,
+            cleaning,
+            matching,
+            monitoring,
+            features,
+            models,
+        )
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -89,12 +107,20 @@ def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _screen(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Judge every landed response and quarantine the failed ones."""
-    _show(intake.screen_responses(warehouse).groupBy("source_table", "verdict").count().orderBy("source_table", "verdict"))
+    _show(
+        intake.screen_responses(warehouse).groupBy(
+            "source_table", "verdict"
+        ).count().orderBy("source_table", "verdict")
+    )
 
 
 def _load_charts(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Append the basic collector's chart rows, or add the enhanced collector's absent ones."""
-    load = chart_ingest.append_charts if args.collector == "basic" else chart_ingest.insert_absent_charts
+    load = (
+        chart_ingest.append_charts
+        if args.collector == "basic"
+        else chart_ingest.insert_absent_charts
+    )
     load(warehouse)
 
 
@@ -158,7 +184,11 @@ def _dedup_charts(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _purge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Drop expired predictions and social rows."""
-    periods = {name: days for name in ("keep_predictions_days", "keep_social_days") if (days := vars(args)[name]) is not None}
+    periods = {
+        name: days
+        for name in ("keep_predictions_days", "keep_social_days")
+        if (days := vars(args)[name]) is not None
+    }
     maintenance.purge_expired(warehouse, args.as_of, replace(args.settings, **periods))
 
 
@@ -170,7 +200,9 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the current tables to a new folder, which can serve as an input folder."""
-    warehouse.export(args.folder, *(table for table in schemas.ALL_TABLES if warehouse.exists(table)))
+    warehouse.export(
+        args.folder, *(table for table in schemas.ALL_TABLES if warehouse.exists(table))
+    )
 
 
 def _link(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -229,13 +261,26 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Callable[[Warehouse, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        options = commands.add_parser(job.__name__.strip("_").replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        options = commands.add_parser(
+            job.__name__.strip("_").replace("_", "-"), help=job.__doc__, description=job.__doc__
+        )
         options.set_defaults(job=job)
-        options.add_argument("--input", required=True, help="folder with the delivered <table>.parquet")
-        options.add_argument("--output", required=job is not _query, help="folder for everything that is written")
+        options.add_argument(
+            "--input", required=True, help="folder with the delivered <table>.parquet"
+        )
+        options.add_argument(
+            "--output", required=job is not _query, help="folder for everything that is written"
+        )
         if job is not _query:
-            options.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of settings")
-            options.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+            options.add_argument(
+                "--settings", type=_settings_file, default=DEFAULTS, help="JSON file of settings"
+            )
+            options.add_argument(
+                "--as-of",
+                type=date.fromisoformat,
+                default=datetime.now(UTC).date(),
+                help="default: today",
+            )
         return options
 
     command(_run).add_argument("profile", choices=full_run.PROFILES)
@@ -248,8 +293,23 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream)
     stream.add_argument("stream", choices=("charts", "videos", "social"))
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--every", help='keep running with a batch every so often, such as "5 minutes"')
-    for job in (_load_social, _screen, _clean, _check, _link, _features, _labels, _score, _backfill, _setup, _migrate, _dedup_charts):
+    stream.add_argument(
+        "--every", help='keep running with a batch every so often, such as "5 minutes"'
+    )
+    for job in (
+        _load_social,
+        _screen,
+        _clean,
+        _check,
+        _link,
+        _features,
+        _labels,
+        _score,
+        _backfill,
+        _setup,
+        _migrate,
+        _dedup_charts,
+    ):
         command(job)
     command(_train).add_argument("model", nargs="?", choices=_LEARNERS)
     purge = command(_purge)

@@ -49,7 +49,9 @@ def _may_reach(shorter: str, longer: str, places: dict[str, int], at_least: floa
     return True
 
 
-def _ratios(firsts: list[str | None], seconds: list[str | None], at_least: float) -> list[float | None]:
+def _ratios(
+    firsts: list[str | None], seconds: list[str | None], at_least: float
+) -> list[float | None]:
     places = cache(_places)
 
     @cache

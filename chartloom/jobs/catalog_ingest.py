@@ -27,7 +27,9 @@ def _responses(warehouse: Warehouse) -> DataFrame:
 
 def load_artists(warehouse: Warehouse) -> upserts.ArtistUpsert:
     """Upsert every artist snapshot in fetch order."""
-    records = catalog.artist_rows(_responses(warehouse)).selectExpr("*", "struct(fetched_at, response_id) as seq")
+    records = catalog.artist_rows(_responses(warehouse)).selectExpr(
+        "*", "struct(fetched_at, response_id) as seq"
+    )
     result = upserts.upsert_artists(records, warehouse.read(ARTISTS), warehouse.next_id(ARTISTS))
     warehouse.upsert(ARTISTS, result.changes)
     return result
@@ -63,7 +65,7 @@ def _replace_features(warehouse: Warehouse, records: DataFrame, tracks: DataFram
 
 
 def ingest_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict:
-    """Load each run's chart tracks and new releases: first the artist, then the track, then its features.
+    """Load each run's chart tracks and new releases with their artists and audio features.
 
     The summary of every run goes to the table `catalog_runs`. Returns the report.
     """
@@ -74,10 +76,14 @@ def ingest_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict:
         lambda: warehouse.next_id(ARTISTS),
         lambda: warehouse.next_id(TRACKS),
     )
-    found = catalog.with_artist_details(catalog_runs.run_tracks(intake.responses, settings), intake.responses)
+    found = catalog.with_artist_details(
+        catalog_runs.run_tracks(intake.responses, settings), intake.responses
+    )
     starts = payloads.groupBy("run_id").agg(F.expr("min(fetched_at) as started_at"))
     found, counts = stage_measured(
-        lookup(found, starts, ["run_id"], "inner").selectExpr("*", "struct(started_at, run_id, visit) as seq"),
+        lookup(found, starts, ["run_id"], "inner").selectExpr(
+            "*", "struct(started_at, run_id, visit) as seq"
+        ),
         loaded_tracks="count(artist_name)",
         skipped_tracks="count_if(artist_name is null)",
     )
@@ -99,11 +105,15 @@ def ingest_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict:
         _, tracks = concurrently(
             spark,
             lambda: warehouse.upsert(ARTISTS, artists.changes),
-            lambda: upserts.upsert_tracks(records, artists.artist_ids, warehouse.read(TRACKS), first_track),
+            lambda: upserts.upsert_tracks(
+                records, artists.artist_ids, warehouse.read(TRACKS), first_track
+            ),
         )
         warehouse.upsert(TRACKS, tracks)
         in_run = ["run_id", "spotify_id"]
-        features = last_by_key(catalog.audio_feature_rows(intake.responses), in_run, catalog.ITEM_ORDER)
+        features = last_by_key(
+            catalog.audio_feature_rows(intake.responses), in_run, catalog.ITEM_ORDER
+        )
         _replace_features(warehouse, features.join(records.select(*in_run, "seq"), in_run), tracks)
 
     _, runs, _ = concurrently(
@@ -112,7 +122,10 @@ def ingest_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict:
         lambda: warehouse.upsert(CATALOG_RUNS, catalog_runs.run_summary(payloads, found)),
         lambda: quarantine(warehouse, CATALOG_PAYLOADS, intake.responses),
     )
-    sizes = (warehouse.read(table).selectExpr(f"count(1) as {table.name}") for table in (ARTISTS, TRACKS, AUDIO_FEATURES))
+    sizes = (
+        warehouse.read(table).selectExpr(f"count(1) as {table.name}")
+        for table in (ARTISTS, TRACKS, AUDIO_FEATURES)
+    )
     report = {
         "runs": runs,
         **counts,

@@ -47,10 +47,14 @@ def insert_absent_charts(
     """
     payloads = warehouse.read(CHART_PAYLOADS).where(f"collector = 'enhanced' and ({scope})")
     intake, first_id = concurrently(
-        warehouse.spark, lambda: take_in(chart_responses(payloads)), lambda: warehouse.next_id(CHART_DATA)
+        warehouse.spark,
+        lambda: take_in(chart_responses(payloads)),
+        lambda: warehouse.next_id(CHART_DATA),
     )
     batch = chart_batch(intake.responses, store_limit=store_limit)
-    stored = warehouse.read(CHART_DATA).where(f"chart_date between '{intake.first_day}' and '{intake.last_day}'")
+    stored = warehouse.read(CHART_DATA).where(
+        f"chart_date between '{intake.first_day}' and '{intake.last_day}'"
+    )
     absent = absent_rows(batch, stored, ENTRY_KEY, BATCH_ORDER)
     saved, offered, _ = concurrently(
         warehouse.spark,

@@ -20,10 +20,14 @@ SAMPLE_ROWS = 5
 
 def unify(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Unification:
     """The cleaner on the warehouse's chart and video tables."""
-    return Unification(warehouse.read(CHART_DATA), warehouse.read(YOUTUBE_VIDEOS), settings.similarity_threshold)
+    return Unification(
+        warehouse.read(CHART_DATA), warehouse.read(YOUTUBE_VIDEOS), settings.similarity_threshold
+    )
 
 
-def save_dataset(warehouse: Warehouse, settings: Settings = DEFAULTS) -> tuple[DataFrame, dict[str, int]]:
+def save_dataset(
+    warehouse: Warehouse, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, dict[str, int]]:
     """Replace `cleaned_music_data`; returns the dataset and what became of every input row.
 
     An empty dataset is not written, so an outage upstream cannot wipe the last good one.
@@ -32,7 +36,9 @@ def save_dataset(warehouse: Warehouse, settings: Settings = DEFAULTS) -> tuple[D
     if run.is_empty:
         final, dataset = 0, warehouse.read(CLEANED_MUSIC_DATA).where("false")
     else:
-        final, dataset = warehouse.replace(CLEANED_MUSIC_DATA, run.dataset), warehouse.read(CLEANED_MUSIC_DATA)
+        final, dataset = (
+            warehouse.replace(CLEANED_MUSIC_DATA, run.dataset), warehouse.read(CLEANED_MUSIC_DATA)
+        )
 
     steps = run.counts()
     original = {name: count for name, count in steps.items() if name.startswith("original")}
@@ -51,10 +57,13 @@ def save_dataset(warehouse: Warehouse, settings: Settings = DEFAULTS) -> tuple[D
 
 
 def run_cleaning(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict[str, Any]:
-    """Clean without loading. Saves the report with the dataset's first rows, and returns its figures."""
+    """Clean without loading. Saves a report with sample rows, and returns its figures."""
     dataset, counts = save_dataset(warehouse, settings)
     total = counts["total_original_records"]
-    figures = counts | {"retained_percent": 100 * counts["final_unified_records"] / total if total else None}
+    figures = (
+        counts
+        | {"retained_percent": 100 * counts["final_unified_records"] / total if total else None}
+    )
     sample = dataset.orderBy("source", "source_id").take(SAMPLE_ROWS)
     warehouse.write_report("cleaning", figures | {"sample": [row.asDict() for row in sample]})
     return figures
@@ -66,6 +75,8 @@ def check_dataset(warehouse: Warehouse) -> tuple[DataFrame, bool]:
     results = [row.asDict() for row in checks.collect()]
     for result in results:
         if not result["passed"]:
-            log.warning("check %(check_name)s failed on %(violations)d of %(rows_checked)d rows", result)
+            log.warning(
+                "check %(check_name)s failed on %(violations)d of %(rows_checked)d rows", result
+            )
     warehouse.write_report("dataset_checks", {"checks": results})
     return checks, all(result["passed"] for result in results)

@@ -14,6 +14,7 @@ from chartloom.jobs.video_ingest import ingest_videos
 from chartloom.operators.keyed import union_all
 from chartloom.schemas import CHART_PAYLOADS, COLLECTION_LOG, VIDEO_PAYLOADS
 from chartloom.session import concurrently
+from chartloom.sources.responses import fetched_on
 from chartloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,23 +30,23 @@ def collect_days(warehouse: Warehouse, first: date = date.min, last: date = date
     with their error, and the others are loaded.
     """
     fetched = union_all(
-        warehouse.read(table).where(f"collector = 'basic' and {_fetched_on(first, last)}").selectExpr("date(fetched_at)")
+        warehouse.read(table).where(
+            f"collector = 'basic' and {fetched_on(first, last)}"
+        ).selectExpr("date(fetched_at)")
         for table in (CHART_PAYLOADS, VIDEO_PAYLOADS)
     )
     days = sorted(day for (day,) in fetched.distinct().collect())
     if days:
         warehouse.upsert(COLLECTION_LOG, union_all(_load_or_halve(warehouse, days)))
-    logged = warehouse.read(COLLECTION_LOG).where(f"collection_date between date '{first}' and date '{last}'")
+    logged = warehouse.read(COLLECTION_LOG).where(
+        f"collection_date between date '{first}' and date '{last}'"
+    )
     if log.isEnabledFor(logging.INFO):
         for day in logged.where("failure is null").orderBy("collection_date").collect():
             log.info("%s: collected %d records", day.collection_date, day.total_records)
     return logged
 
 
-def _fetched_on(first: date, last: date) -> str:
-    return f"fetched_at between timestamp_ntz '{first}' and timestamp_ntz '{last} 23:59:59.999999'"
-
-
 def _calendar(spark: SparkSession, days: Sequence[date]) -> DataFrame:
     values = ", ".join(f"date '{day}'" for day in days)
     return spark.sql(f"select * from values {values} as days(collection_date)")
@@ -57,13 +58,17 @@ def _load_or_halve(warehouse: Warehouse, days: Sequence[date]) -> list[DataFrame
     except Exception as error:
         if len(days) == 1:
             log.exception("%s: collection failed", days[0])
-            return [_calendar(warehouse.spark, days).withColumn("failure", F.lit(f"{type(error).__name__}: {error}"))]
+            return [
+                _calendar(warehouse.spark, days).withColumn(
+                    "failure", F.lit(f"{type(error).__name__}: {error}")
+                )
+            ]
     half = len(days) // 2
     return _load_or_halve(warehouse, days[:half]) + _load_or_halve(warehouse, days[half:])
 
 
 def _load(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
-    scope = _fetched_on(days[0], days[-1])
+    scope = fetched_on(days[0], days[-1])
     (chart_rows, _), videos = concurrently(
         warehouse.spark,
         lambda: append_charts(warehouse, scope, DAILY_ENDPOINTS),

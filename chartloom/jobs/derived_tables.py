@@ -1,4 +1,4 @@
-"""Building the tables that are derived from others: features, hit labels and linked chart entries."""
+"""Building the derived tables: features, hit labels and linked chart entries."""
 
 from __future__ import annotations
 
@@ -15,14 +15,27 @@ from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources.warehouse import Warehouse
 
 
-def as_new_rows(warehouse: Warehouse, table: schemas.Table, rows: DataFrame, as_of: date) -> DataFrame:
+def as_new_rows(
+    warehouse: Warehouse, table: schemas.Table, rows: DataFrame, as_of: date
+) -> DataFrame:
     """`rows` with ids that the table has not used, created at the start of `as_of`."""
-    return rows.withColumns({"id": unique_id(warehouse.next_id(table)), "created_at": F.expr(f"timestamp_ntz '{as_of}'")})
+    return rows.withColumns(
+        {
+            "id": unique_id(warehouse.next_id(table)),
+            "created_at": F.expr(f"timestamp_ntz '{as_of}'"),
+        }
+    )
 
 
 def build_features(warehouse: Warehouse, as_of: date) -> int:
     """Write every track's features for its label dates and `as_of`, replacing earlier ones."""
-    inputs = (schemas.TRACKS, schemas.ARTISTS, schemas.AUDIO_FEATURES, schemas.POPULARITY_LABELS, schemas.SOCIAL_READINGS)
+    inputs = (
+        schemas.TRACKS,
+        schemas.ARTISTS,
+        schemas.AUDIO_FEATURES,
+        schemas.POPULARITY_LABELS,
+        schemas.SOCIAL_READINGS,
+    )
     rows = features.engineered_features(*map(warehouse.read, inputs), as_of)
     table = schemas.ENGINEERED_FEATURES
     return warehouse.upsert(table, as_new_rows(warehouse, table, rows, as_of))
@@ -30,14 +43,18 @@ def build_features(warehouse: Warehouse, as_of: date) -> int:
 
 def label_hits(warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Write hit labels dated `as_of` to `hit_labels`, apart from the labels given from outside."""
-    rows = labels.hit_labels(warehouse.read(schemas.TRACKS), warehouse.read(schemas.CHART_ENTRIES), settings)
-    dated = rows.withColumns({"label_date": F.lit(as_of), "label_criteria": F.lit(labels.hit_criteria(settings))})
+    rows = labels.hit_labels(
+        warehouse.read(schemas.TRACKS), warehouse.read(schemas.CHART_ENTRIES), settings
+    )
+    dated = rows.withColumns(
+        {"label_date": F.lit(as_of), "label_criteria": F.lit(labels.hit_criteria(settings))}
+    )
     warehouse.upsert(schemas.HIT_LABELS, as_new_rows(warehouse, schemas.HIT_LABELS, dated, as_of))
     return rows
 
 
 def link_chart_entries(warehouse: Warehouse) -> DataFrame:
-    """Rebuild `linked_chart_entries` from the chart table; an entry takes the id of its source row."""
+    """Rebuild `linked_chart_entries` from the chart table, under the source rows' ids."""
     inputs = map(warehouse.read, (schemas.CHART_DATA, schemas.TRACKS, schemas.ARTISTS))
     entries = stage(matching.link_charts(*inputs))
     warehouse.replace(schemas.LINKED_CHART_ENTRIES, entries.withColumnRenamed("source_id", "id"))

@@ -34,7 +34,10 @@ def take_in(parsed: DataFrame, scope: str = "true") -> Intake:
         parsed,
         first_day="min(date(fetched_at))",
         last_day="max(date(fetched_at))",
-        **{failure: f"count_if(({scope}) and verdict = '{failure}')" for failure in responses.FAILURES},
+        **{
+            failure: f"count_if(({scope}) and verdict = '{failure}')"
+            for failure in responses.FAILURES
+        },
     )
     skipped = {failure: measured[failure] for failure in responses.FAILURES}
     log.info("skipped responses: %s", skipped)
@@ -42,13 +45,15 @@ def take_in(parsed: DataFrame, scope: str = "true") -> Intake:
 
 
 def quarantine(warehouse: Warehouse, payloads: Table, screened: DataFrame) -> int:
-    """Add the failed responses, as they landed and with their verdict, to the table's quarantine."""
+    """Add the failed responses to the table's quarantine, as they landed, with their verdict."""
     table = QUARANTINES[payloads]
     failed = screened.where("verdict != 'usable'")
     return warehouse.append(table, failed.join(warehouse.read(table), "response_id", "left_anti"))
 
 
-def append_unloaded(warehouse: Warehouse, table: Table, rows: DataFrame, order: Sequence[str]) -> int:
+def append_unloaded(
+    warehouse: Warehouse, table: Table, rows: DataFrame, order: Sequence[str]
+) -> int:
     """Append the rows of responses that the table has never had, with ids rising in `order`.
 
     The rows carry their response_id into the table, so what counts as loaded is committed
@@ -61,10 +66,14 @@ def append_unloaded(warehouse: Warehouse, table: Table, rows: DataFrame, order:
 
 def screen_responses(warehouse: Warehouse) -> DataFrame:
     """Judge every landed response, quarantine the failed ones, and mark each request's answer."""
-    screened = stage(responses.screen({table.name: warehouse.read(table) for table in PAYLOAD_TABLES}))
+    screened = stage(
+        responses.screen({table.name: warehouse.read(table) for table in PAYLOAD_TABLES})
+    )
 
     def set_aside(table: Table):
-        return lambda: quarantine(warehouse, table, screened.where(f"source_table = '{table.name}'"))
+        return lambda: quarantine(
+            warehouse, table, screened.where(f"source_table = '{table.name}'")
+        )
 
     concurrently(warehouse.spark, *map(set_aside, PAYLOAD_TABLES))
     return responses.mark_answers(screened.drop("body"))

@@ -40,8 +40,10 @@ def deduplicate_chart_history(warehouse: Warehouse) -> DataFrame:
     return kept.select(*schemas.CHART_DATA.columns, "duplicates_removed")
 
 
-def purge_expired(warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS) -> dict[str, int]:
-    """Drop the predictions and social rows dated before their retention period; returns the rows kept."""
+def purge_expired(
+    warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS
+) -> dict[str, int]:
+    """Drop the predictions and social rows past their retention; returns the rows kept."""
     periods = {
         schemas.PREDICTIONS: ("prediction_date", settings.keep_predictions_days),
         schemas.SOCIAL_READINGS: ("collected_date", settings.keep_social_days),
@@ -51,10 +53,14 @@ def purge_expired(warehouse: Warehouse, as_of: date, settings: Settings = DEFAUL
 
     def purge(table: schemas.Table):
         column, days = periods[table]
-        kept = warehouse.read(table, provenance=True).where(f"{column} >= date '{as_of - timedelta(days=days)}'")
+        kept = warehouse.read(table, provenance=True).where(
+            f"{column} >= date '{as_of - timedelta(days=days)}'"
+        )
         return lambda: warehouse.replace(table, kept)
 
-    return dict(zip((table.name for table in tables), concurrently(warehouse.spark, *map(purge, tables))))
+    return dict(
+        zip((table.name for table in tables), concurrently(warehouse.spark, *map(purge, tables)))
+    )
 
 
 def upsert_social_metrics(warehouse: Warehouse) -> DataFrame:
@@ -66,18 +72,30 @@ def upsert_social_metrics(warehouse: Warehouse) -> DataFrame:
     table = schemas.SOCIAL_METRICS
     readings = warehouse.read(schemas.SOCIAL_READINGS).distinct()
     daily, span = stage_measured(
-        social.daily_metrics(readings, readings="count(1)"), first="min(collected_date)", last="max(collected_date)"
+        social.daily_metrics(readings, readings="count(1)"),
+        first="min(collected_date)",
+        last="max(collected_date)",
     )
     place = f"struct({', '.join(social.READING_ORDER)})"
-    stored = warehouse.read(table, provenance=True).where(F.col("collected_date").between(span["first"], span["last"]))
-    compared = daily.join(stored.selectExpr(*table.key, "id", f"{place} as stored"), list(table.key), "left")
+    stored = warehouse.read(table, provenance=True).where(
+        F.col("collected_date").between(span["first"], span["last"])
+    )
+    compared = daily.join(
+        stored.selectExpr(*table.key, "id", f"{place} as stored"), list(table.key), "left"
+    )
     later = compared.where(f"stored is null or {place} > stored")
-    warehouse.upsert(table, later.withColumn("id", F.coalesce("id", unique_id(warehouse.next_id(table)))))
+    warehouse.upsert(
+        table, later.withColumn("id", F.coalesce("id", unique_id(warehouse.next_id(table))))
+    )
     return daily
 
 
 def backfill_outcomes(warehouse: Warehouse) -> DataFrame:
     """Fill unknown prediction outcomes from the labels; returns the rows that changed."""
-    filled = stage(filled_outcomes(warehouse.read(schemas.PREDICTIONS), warehouse.read(schemas.POPULARITY_LABELS)))
+    filled = stage(
+        filled_outcomes(
+            warehouse.read(schemas.PREDICTIONS), warehouse.read(schemas.POPULARITY_LABELS)
+        )
+    )
     warehouse.upsert(schemas.PREDICTIONS, filled)
     return filled

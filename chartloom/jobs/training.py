@@ -35,11 +35,15 @@ class Trained(NamedTuple):
 
 def profiles(warehouse: Warehouse) -> DataFrame:
     """The warehouse's `track_profiles`."""
-    return assembly.track_profiles(*map(warehouse.read, (schemas.TRACKS, schemas.ARTISTS, schemas.AUDIO_FEATURES)))
+    return assembly.track_profiles(
+        *map(warehouse.read, (schemas.TRACKS, schemas.ARTISTS, schemas.AUDIO_FEATURES))
+    )
 
 
 def _examples(warehouse: Warehouse, settings: Settings) -> DataFrame:
-    return assembly.training_examples(profiles(warehouse), warehouse.read(schemas.POPULARITY_LABELS), settings)
+    return assembly.training_examples(
+        profiles(warehouse), warehouse.read(schemas.POPULARITY_LABELS), settings
+    )
 
 
 def write_examples(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,10 +68,14 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     return PipelineModel.load(markers[-1].removesuffix("/_SUCCESS"))
 
 
-def train(warehouse: Warehouse, learner: Learner, examples: DataFrame, settings: Settings = DEFAULTS) -> Trained:
-    """Fit a model on the "train" split, save it under the learner's name, and score every example."""
+def train(
+    warehouse: Warehouse, learner: Learner, examples: DataFrame, settings: Settings = DEFAULTS
+) -> Trained:
+    """Fit a model on the "train" split, save it under its name, and score every example."""
     model = learner.fit(examples.where("split = 'train'"), settings.seed)
-    return Trained(model, save_model(warehouse, learner.name, model), learner.score(model, examples))
+    return Trained(
+        model, save_model(warehouse, learner.name, model), learner.score(model, examples)
+    )
 
 
 def run_experiments(warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,14 +85,22 @@ def run_experiments(warehouse: Warehouse, as_of: date, settings: Settings = DEFA
     rows, so that choosing it does not flatter them.
     """
     examples = write_examples(warehouse, settings)
-    fits = (lambda learner=learner: train(warehouse, learner, examples, settings) for learner in HIT_LEARNERS)
-    trained = dict(zip((learner.name for learner in HIT_LEARNERS), concurrently(warehouse.spark, *fits)))
+    fits = (
+        lambda learner=learner: train(warehouse, learner, examples, settings)
+        for learner in HIT_LEARNERS
+    )
+    trained = dict(
+        zip((learner.name for learner in HIT_LEARNERS), concurrently(warehouse.spark, *fits))
+    )
 
     held_out = union_all(
-        result.scored.where("split != 'train'").selectExpr(f"'{name}' as model_type", "split", "is_hit", "predicted_probability")
+        result.scored.where("split != 'train'").selectExpr(
+            f"'{name}' as model_type", "split", "is_hit", "predicted_probability"
+        )
         for name, result in trained.items()
     )
-    metrics = classification_metrics(held_out, ["model_type", "split"], "is_hit").groupBy("model_type").agg(
+    by_split = classification_metrics(held_out, ["model_type", "split"], "is_hit")
+    metrics = by_split.groupBy("model_type").agg(
         *(F.expr(f"max(if(split = 'test', {metric}, null)) as {metric}") for metric in METRICS),
         F.expr("max(if(split = 'validation', auc_score, null)) as validation_auc"),
     )
@@ -95,17 +111,26 @@ def run_experiments(warehouse: Warehouse, as_of: date, settings: Settings = DEFA
         "min(if(split = 'train', label_date, null)) as train_start_date",
         "max(if(split = 'train', label_date, null)) as train_end_date",
     )
-    results = stage(sizes.select(F.explode(F.lit(list(trained))).alias("model_type"), "*").join(metrics, "model_type", "left"))
+    results = stage(
+        sizes.select(
+            F.explode(F.lit(list(trained))).alias("model_type"), "*"
+        ).join(metrics, "model_type", "left")
+    )
 
     def by_model(values: dict[str, str]):
-        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("model_type")]
+        return F.map_from_arrays(
+            F.lit(list(values)), F.lit(list(values.values()))
+        )[F.col("model_type")]
 
     recorded = results.withColumns(
         {
             "experiment_name": F.concat(F.lit("hit_"), "model_type"),
             "features_used": F.lit(json.dumps(list(INPUTS))),
             "hyperparameters": by_model(
-                {learner.name: json.dumps(learner.hyperparameters | {"seed": settings.seed}) for learner in HIT_LEARNERS}
+                {
+                    learner.name: json.dumps(learner.hyperparameters | {"seed": settings.seed})
+                    for learner in HIT_LEARNERS
+                }
             ),
             "model_file_path": by_model({name: result.path for name, result in trained.items()}),
         }
@@ -116,7 +141,9 @@ def run_experiments(warehouse: Warehouse, as_of: date, settings: Settings = DEFA
     return results.selectExpr("*", f"model_type = '{best}' as is_best")
 
 
-def score_new_releases(warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
+def score_new_releases(
+    warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rank the recent releases by their chance of a hit, and add the predictions to the log.
 
     The model learns from all examples but these tracks, and its version is `as_of`. Tracks
@@ -124,7 +151,9 @@ def score_new_releases(warehouse: Warehouse, as_of: date, settings: Settings = D
     """
     table = schemas.PREDICTIONS
     releases = assembly.new_releases(profiles(warehouse), as_of, settings)
-    earlier = _examples(warehouse, settings).where(f"not {assembly.is_new_release(as_of, settings)}")
+    earlier = _examples(warehouse, settings).where(
+        f"not {assembly.is_new_release(as_of, settings)}"
+    )
     save_model(warehouse, NEW_RELEASE_MODEL, LOGISTIC.fit(earlier, settings.seed))
     model = load_model(warehouse, NEW_RELEASE_MODEL)
 
@@ -139,6 +168,10 @@ def score_new_releases(warehouse: Warehouse, as_of: date, settings: Settings = D
         f"'{as_of}' as model_version",
     )
     ranked = number_rows(scored, [F.desc("predicted_probability"), "track_id"], "hit_rank")
-    logged = warehouse.read(table).where(f"model_name = '{NEW_RELEASE_MODEL}' and model_version = '{as_of}'")
-    warehouse.append(table, as_new_rows(warehouse, table, ranked.join(logged, "track_id", "left_anti"), as_of))
+    logged = warehouse.read(table).where(
+        f"model_name = '{NEW_RELEASE_MODEL}' and model_version = '{as_of}'"
+    )
+    warehouse.append(
+        table, as_new_rows(warehouse, table, ranked.join(logged, "track_id", "left_anti"), as_of)
+    )
     return ranked

@@ -11,7 +11,12 @@ from chartloom.jobs.intake import append_unloaded, quarantine, take_in
 from chartloom.operators.keyed import last_by_key, lookup, union_all
 from chartloom.operators.ordering import number_rows
 from chartloom.plans.video_activity import quota_by_endpoint
-from chartloom.schemas import VIDEO_PAYLOADS, YOUTUBE_SEARCH_RESULTS, YOUTUBE_TRENDING, YOUTUBE_VIDEOS
+from chartloom.schemas import (
+    VIDEO_PAYLOADS,
+    YOUTUBE_SEARCH_RESULTS,
+    YOUTUBE_TRENDING,
+    YOUTUBE_VIDEOS,
+)
 from chartloom.session import concurrently
 from chartloom.sources import videos
 from chartloom.sources.warehouse import Warehouse
@@ -31,7 +36,9 @@ class VideoLoad(NamedTuple):
     report: dict[str, Any]
 
 
-def ingest_videos(warehouse: Warehouse, collector: str, scope: str = "true", ignore: str = "false") -> VideoLoad:
+def ingest_videos(
+    warehouse: Warehouse, collector: str, scope: str = "true", ignore: str = "false"
+) -> VideoLoad:
     """Load one collector's lists, and the details of the videos that a list of the same run named.
 
     `scope` and `ignore` are SQL conditions on the landed rows. Only responses in `scope` are
@@ -41,13 +48,19 @@ def ingest_videos(warehouse: Warehouse, collector: str, scope: str = "true", ign
     own = f"collector = '{collector}' and ({scope})"
     payloads = warehouse.read(VIDEO_PAYLOADS).where(f"not ({ignore})")
     runs = payloads.where(own).select("run_id").distinct()
-    context = lookup(payloads.where(f"endpoint != 'videos' and not ({own})"), runs, ["run_id"], "left_semi")
+    context = lookup(
+        payloads.where(f"endpoint != 'videos' and not ({own})"), runs, ["run_id"], "left_semi"
+    )
     intake = take_in(videos.video_responses(payloads.where(own).union(context)), own)
     responses = intake.responses.where(own)
 
     lists = _LISTS[collector]
-    listed = union_all(flatten(intake.responses).select("run_id", "video_id") for flatten in lists.values())
-    details = lookup(videos.detail_rows(responses), listed.distinct(), ["run_id", "video_id"], "left_semi")
+    listed = union_all(
+        flatten(intake.responses).select("run_id", "video_id") for flatten in lists.values()
+    )
+    details = lookup(
+        videos.detail_rows(responses), listed.distinct(), ["run_id", "video_id"], "left_semi"
+    )
     if collector == "basic":
         accepted = details.drop("channel_id", "description")
     else:
@@ -55,14 +68,22 @@ def ingest_videos(warehouse: Warehouse, collector: str, scope: str = "true", ign
 
     def append_list(table):
         rows = lists[table](responses).withColumnRenamed("fetched_at", "created_at")
-        return lambda: append_unloaded(warehouse, table, rows, ("created_at", "response_id", "position"))
+        return lambda: append_unloaded(
+            warehouse, table, rows, ("created_at", "response_id", "position")
+        )
 
     steps = {table.name: append_list(table) for table in lists}
     steps[YOUTUBE_VIDEOS.name] = lambda: _replace_videos(warehouse, accepted)
     steps["quarantined"] = lambda: quarantine(warehouse, VIDEO_PAYLOADS, responses)
     if collector == "enhanced":
-        steps["quota_used"] = lambda: quota_by_endpoint(responses).selectExpr("coalesce(sum(units), 0)").first()[0]
-    report = dict(zip(steps, concurrently(warehouse.spark, *steps.values())), skipped_responses=intake.skipped)
+        steps["quota_used"] = (
+            lambda: quota_by_endpoint(responses)
+            .selectExpr("coalesce(sum(units), 0)")
+            .first()[0]
+        )
+    report = dict(
+        zip(steps, concurrently(warehouse.spark, *steps.values())), skipped_responses=intake.skipped
+    )
     warehouse.write_report("video_ingest", report)
     return VideoLoad(responses, accepted, report)
 

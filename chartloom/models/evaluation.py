@@ -20,7 +20,8 @@ def classification_metrics(scored: DataFrame, group: Sequence[str], outcome: str
     share of (hit, other) pairs that are ranked the right way, ties counting half. It comes
     from a running count over the distinct probabilities, so no pair is ever formed.
     """
-    levels = scored.groupBy(*group, F.expr(f"if({outcome} is null, null, predicted_probability) as p")).agg(
+    level = F.expr(f"if({outcome} is null, null, predicted_probability) as p")
+    levels = scored.groupBy(*group, level).agg(
         F.expr("count(1) as n"),
         F.expr(f"count_if(predicted_probability is not null and {outcome}) as yes"),
         F.expr(f"count_if(predicted_probability is not null and not {outcome}) as no"),

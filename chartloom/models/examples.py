@@ -35,12 +35,14 @@ def track_profiles(tracks: DataFrame, artists: DataFrame, audio: DataFrame) -> D
         "popularity as artist_popularity",
         "genres as artist_genres",
     )
-    measures = last_by_key(audio.select("track_id", "id", *AUDIO_MEASURES), ["track_id"], ["id"]).drop("id")
+    measures = last_by_key(
+        audio.select("track_id", "id", *AUDIO_MEASURES), ["track_id"], ["id"]
+    ).drop("id")
     return lookup(own, credits, ["artist_id"], "inner").drop("artist_id").join(measures, "track_id")
 
 
 def newest_inputs(profiles: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The `limit` most recently loaded rows of model input: a track once per label, or unlabelled."""
+    """The `limit` newest rows of model input: a track once per label, or unlabelled."""
     newest_first = F.desc_nulls_last("created_at"), "track_id"
     newest = profiles.orderBy(*newest_first).limit(limit)
     rows = newest.join(labels.select("track_id", *_LABEL), "track_id", "left")
@@ -67,13 +69,17 @@ def new_releases(profiles: DataFrame, as_of: date, settings: Settings = DEFAULTS
     return _young(profiles, f"date '{as_of}'", settings)
 
 
-def training_examples(profiles: DataFrame, labels: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def training_examples(
+    profiles: DataFrame, labels: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each track with its earliest label from shortly after its release, and its `split`.
 
     The draw is a seeded hash of the track id, so a track keeps its split whatever the row
     order or cluster size, and as more tracks arrive.
     """
-    labelled = _young(profiles.join(labels.select("track_id", "id", *_LABEL), "track_id"), "label_date", settings)
+    labelled = _young(
+        profiles.join(labels.select("track_id", "id", *_LABEL), "track_id"), "label_date", settings
+    )
     examples = first_by_key(labelled, ["track_id"], ["label_date", "id"])
     draw = f"pmod(xxhash64({settings.seed}L, track_id), {_DRAWS}) / {_DRAWS}"
     held_out = settings.test_share + (1 - settings.test_share) * settings.validation_share

@@ -57,24 +57,39 @@ class Learner:
         Inputs are standardised, and a missing one takes the mean. The examples are laid out
         by their ids and number alone, so the same examples always give the same model.
         """
-        labelled = examples.where(f"{self.target} is not null").selectExpr("*", f"double({self.target}) as label")
+        labelled = examples.where(f"{self.target} is not null").selectExpr(
+            "*", f"double({self.target}) as label"
+        )
         # A fitted model holds on to its session, and Spark 4.1 cannot send a session that has
         # used `observe` to the executors. So the model is fitted in a session of its own.
         examples = stage(labelled, examples.sparkSession.newSession())
-        moments = (f"struct(avg({sql}), stddev_pop({sql})) as {name}" for name, sql in INPUTS.items())
-        summary = examples.selectExpr("count(1) as n", "min(label) as low", "max(label) as high", *moments).first()
+        moments = (
+            f"struct(avg({sql}), stddev_pop({sql})) as {name}" for name, sql in INPUTS.items()
+        )
+        summary = examples.selectExpr(
+            "count(1) as n", "min(label) as low", "max(label) as high", *moments
+        ).first()
         if summary.low == summary.high:
             guess = summary.low if summary.n else self.blind_guess
-            return PipelineModel([SQLTransformer(statement=f"select *, {guess}d as prediction from __THIS__")])
+            return PipelineModel(
+                [SQLTransformer(statement=f"select *, {guess}d as prediction from __THIS__")]
+            )
 
-        scaled = ", ".join(f"{_standardised(sql, *summary[name])} as z_{name}" for name, sql in INPUTS.items())
+        scaled = ", ".join(
+            f"{_standardised(sql, *summary[name])} as z_{name}" for name, sql in INPUTS.items()
+        )
         preparation = [
             SQLTransformer(statement=f"select *, {scaled} from __THIS__"),
             VectorAssembler(inputCols=[f"z_{name}" for name in INPUTS], outputCol="features"),
         ]
         partitions = min(ceil(summary.n / _EXAMPLES_PER_PARTITION), _MOST_PARTITIONS)
         laid_out = examples.repartition(partitions, "track_id").sortWithinPartitions("track_id")
-        training = PipelineModel(preparation).transform(laid_out).select("features", "label").persist()
+        training = (
+            PipelineModel(preparation)
+            .transform(laid_out)
+            .select("features", "label")
+            .persist()
+        )
         estimator = self.estimator(**self.hyperparameters)
         if estimator.hasParam("seed"):
             estimator.setSeed(seed)
@@ -86,8 +101,14 @@ class Learner:
     def score(self, model: PipelineModel, profiles: DataFrame) -> DataFrame:
         """Add the model's prediction, never null, as the column `output`."""
         scored = model.transform(profiles)
-        value = vector_to_array(scored["probability"])[1] if "probability" in scored.columns else "prediction"
-        return scored.withColumn(self.output, F.least(F.greatest(value, F.lit(0.0)), F.lit(self.highest)))
+        value = (
+            vector_to_array(scored["probability"])[1]
+            if "probability" in scored.columns
+            else "prediction"
+        )
+        return scored.withColumn(
+            self.output, F.least(F.greatest(value, F.lit(0.0)), F.lit(self.highest))
+        )
 
 
 def _standardised(sql: str, mean: float | None, deviation: float | None) -> str:
@@ -99,10 +120,18 @@ LOGISTIC = Learner("logistic", LogisticRegression, {"regParam": 0.005, "maxIter"
 RANDOM_FOREST = Learner(
     "random_forest",
     RandomForestClassifier,
-    {"numTrees": 40, "maxDepth": 8, "minWeightFractionPerNode": 0.002, "impurity": "entropy", "featureSubsetStrategy": "onethird"},
+    {
+        "numTrees": 40,
+        "maxDepth": 8,
+        "minWeightFractionPerNode": 0.002,
+        "impurity": "entropy",
+        "featureSubsetStrategy": "onethird",
+    },
 )
 BOOSTED_TREES = Learner(
-    "boosted_trees", GBTClassifier, {"maxIter": 25, "maxDepth": 2, "stepSize": 0.5, "minWeightFractionPerNode": 0.005}
+    "boosted_trees",
+    GBTClassifier,
+    {"maxIter": 25, "maxDepth": 2, "stepSize": 0.5, "minWeightFractionPerNode": 0.005},
 )
 HIT_LEARNERS = (LOGISTIC, RANDOM_FOREST, BOOSTED_TREES)
 
@@ -125,20 +154,24 @@ def with_explanations(model: PipelineModel, scored: DataFrame) -> DataFrame:
     and `top_feature` has the largest. `confidence_score` runs from 0 at even odds to 1.
     """
     weights = getattr(model.stages[-1], "coefficients", [])
-    pushes = [f"struct('{name}' as name, {weight:.17e} * z_{name} as push)" for name, weight in zip(INPUTS, weights)]
+    terms = ", ".join(
+        f"struct('{name}', {weight:.17e} * z_{name})" for name, weight in zip(INPUTS, weights)
+    )
+    pushes = f"cast(array({terms}) as array<struct<name: string, push: double>>)"
+    by_strength = "transform(pushes, p -> struct(abs(p.push), p.name as name, p.push as push))"
+    shares = "transform(pushes, p -> struct(p.name, nvl(try_divide(abs(p.push), movement), 0d)))"
     return (
-        scored.selectExpr("*", f"cast(array({', '.join(pushes)}) as array<struct<name: string, push: double>>) as pushes")
+        scored.selectExpr("*", f"{pushes} as pushes")
         .selectExpr(
             "*",
             "aggregate(pushes, 0d, (total, p) -> total + abs(p.push)) as movement",
-            "array_max(transform(pushes, p -> struct(abs(p.push), p.name as name, p.push as push))) as top",
+            f"array_max({by_strength}) as top",
         )
         .selectExpr(
             "* except (pushes, movement, top)",
             "abs(2 * predicted_probability - 1) as confidence_score",
             "top.name as top_feature",
             "top.push as top_contribution",
-            """to_json(map_from_entries(transform(pushes,
-                p -> struct(p.name, coalesce(try_divide(abs(p.push), movement), 0d))))) as feature_importances""",
+            f"to_json(map_from_entries({shares})) as feature_importances",
         )
     )

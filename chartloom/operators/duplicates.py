@@ -76,18 +76,24 @@ class Contenders(NamedTuple):
     def by_score(cls, rows: DataFrame, top: int, firsts: DataFrame | None = None) -> Contenders:
         """Each spelling's rows up to its first with the highest score `top`; all if it has none.
 
-        `firsts` saves a pass: any subset of the rows with the lowest id of every spelling and score.
+        `firsts` saves a pass: any rows that include the first of each spelling and score.
         """
         best = (rows if firsts is None else firsts).where(f"score = {top}")
         lasts = best.groupBy("spelling", "score").agg(F.expr("min(id) as id"))
-        weaker = lookup(rows.where(f"score < {top}"), lasts.selectExpr("spelling", "id as last_id"), ["spelling"])
+        weaker = lookup(
+            rows.where(f"score < {top}"),
+            lasts.selectExpr("spelling", "id as last_id"),
+            ["spelling"],
+        )
         early = weaker.where("last_id is null or id < last_id").select(*lasts.columns)
         return cls(*stage_counted(lasts.union(early)))
 
     @classmethod
     def by_order(cls, rows: DataFrame, spellings: int) -> Contenders:
         """For rows without scores, of which the earlier always wins: each spelling's first."""
-        return cls(rows.groupBy("spelling").agg(F.expr("min(id) as id"), F.expr("0 as score")), spellings)
+        return cls(
+            rows.groupBy("spelling").agg(F.expr("min(id) as id"), F.expr("0 as score")), spellings
+        )
 
 
 @dataclass(frozen=True)
@@ -99,13 +105,17 @@ class Outcome:
 
     def survivors(self) -> DataFrame:
         """(id, spelling) of the rows that stay."""
-        return self.claims.where("start = taker and stop is null").selectExpr("taker as id", "spelling")
+        return self.claims.where(
+            "start = taker and stop is null"
+        ).selectExpr("taker as id", "spelling")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `taker`, the row in whose turn a row was settled, and `removed_by`, null if kept."""
         claimed = lookup(rows, self.claims, ["spelling"])
         claimed = claimed.where("taker is null or id >= start and (stop is null or id < stop)")
-        return claimed.selectExpr("*", "if(id = taker, stop, taker) as removed_by").drop("start", "stop")
+        return claimed.selectExpr(
+            "*", "if(id = taker, stop, taker) as removed_by"
+        ).drop("start", "stop")
 
     def heirs(self) -> DataFrame:
         """(taker, heir) for every taker that was removed: the survivor its removal leads to."""
@@ -143,7 +153,9 @@ def _split_by_size(
     if count + graph.link_count <= graph.task_limit:
         return board, None
     sizes = board.groupBy("component").count()
-    large, large_count = stage_counted(sizes.where(f"count > {graph.task_limit}").select("component"))
+    large, large_count = stage_counted(
+        sizes.where(f"count > {graph.task_limit}").select("component")
+    )
     if not large_count:
         return board, None
     return tuple(lookup(board, large, ["component"], how) for how in ("left_anti", "left_semi"))
@@ -163,7 +175,9 @@ def _play(component: Iterable[tuple]) -> Iterator[tuple]:
         if not queues[own] or queues[own][0][0] != taker:
             continue
         reach = {spelling: queues[spelling] for spelling in (own, *partners[own])}
-        stop = next((rival for rival, higher in heapq.merge(*reach.values()) if higher > score), None)
+        stop = next(
+            (rival for rival, higher in heapq.merge(*reach.values()) if higher > score), None
+        )
         for spelling, queue in reach.items():
             taken = []
             while queue and (stop is None or queue[0][0] < stop):
@@ -172,9 +186,15 @@ def _play(component: Iterable[tuple]) -> Iterator[tuple]:
                 yield spelling, taken[0], stop, taker
 
 
-def _play_partition(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    claims = (claim for _, component in groupby(rows, lambda row: row[0]) for claim in _play(component))
+def _play_partition(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    rows = (
+        row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))
+    )
+    claims = (
+        claim for _, component in groupby(rows, lambda row: row[0]) for claim in _play(component)
+    )
     while chunk := list(islice(claims, 10_000)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
@@ -213,5 +233,7 @@ def _independent_turns(waiting: DataFrame, links: DataFrame) -> DataFrame:
 
     stronger = lookup(waiting, turns, ["spelling"], "inner").where("score > taker_score")
     stops = stronger.groupBy("taker").agg(F.expr("min(id) as stop"))
-    claims = lookup(turns, stops, ["taker"]).join(heads.selectExpr("spelling", "id as start"), "spelling")
+    claims = lookup(turns, stops, ["taker"]).join(
+        heads.selectExpr("spelling", "id as start"), "spelling"
+    )
     return claims.where("stop is null or start < stop").select(*_CLAIM)

@@ -14,7 +14,9 @@ def _one_by_key(
 ) -> DataFrame:
     others = ", ".join(f"`{column}`" for column in rows.columns if column not in key)
     aggregates = {"_row": f"{pick}(struct({others}), struct({', '.join(order)}))"} | totals
-    chosen = rows.groupBy(*key).agg(*(F.expr(f"{sql} as `{name}`") for name, sql in aggregates.items()))
+    chosen = rows.groupBy(*key).agg(
+        *(F.expr(f"{sql} as `{name}`") for name, sql in aggregates.items())
+    )
     return chosen.select(*key, "_row.*", *totals)
 
 

@@ -55,10 +55,12 @@ class Search:
         return self.threshold - 1e-9
 
     def _capped(self, drops: str) -> str:
-        return f"int({drops})" if self.max_drops is None else f"int(least({drops}, {self.max_drops}))"
+        return (
+            f"int({drops})" if self.max_drops is None else f"int(least({drops}, {self.max_drops}))"
+        )
 
     def most_drops(self, length: str) -> str:
-        """SQL for the most drops between a text and any partner, and so how much longer that can be."""
+        """SQL for the most drops between a text and a partner, which can be so much longer."""
         return self._capped(f"{length} * {2 * (1 - self._low) / self._low}d")
 
     def most_shorter(self, length: str) -> str:
@@ -67,7 +69,8 @@ class Search:
 
     def fewest_common(self, total_length: str) -> str:
         """SQL for the fewest characters that two similar texts of this total length share."""
-        return f"shiftright({total_length} - {self._capped(f'({total_length}) * {1 - self._low}d')} + 1, 1)"
+        drops = self._capped(f"({total_length}) * {1 - self._low}d")
+        return f"int(({total_length} - {drops} + 1) div 2)"
 
 
 class TextIndex:
@@ -95,7 +98,9 @@ class TextIndex:
 
         `guests` are further entries that are compared with the indexed ones, not with each other.
         """
-        texts = self._rows.where("segment = 0").selectExpr("* except (segment, bucket)", "false as guest")
+        texts = self._rows.where("segment = 0").selectExpr(
+            "* except (segment, bucket)", "false as guest"
+        )
         if guests is not None:
             texts = texts.unionByName(self._profiled(guests).selectExpr("*", "true as guest"))
         probes, index = self._probes(texts), self._rows
@@ -105,7 +110,9 @@ class TextIndex:
             probes, index = self._split_crowded(probes, index)
 
         def unshared(side: str, other: str) -> str:
-            return " + ".join(f"bit_count({side}.{level} & ~{other}.{level})" for level in _PROFILE_LEVELS)
+            return " + ".join(
+                f"bit_count({side}.{level} & ~{other}.{level})" for level in _PROFILE_LEVELS
+            )
 
         condition = f"""p.bucket = i.bucket
             and {unshared("p", "i")} <= own_drops and {unshared("i", "p")} <= partner_drops
@@ -128,16 +135,24 @@ class TextIndex:
         )
 
     def _by_length_alone(self, length: str) -> str:
-        return "small_block" if self._search.max_drops is not None else f"(small_block or {length} > {LONG_TEXT})"
+        return (
+            "small_block"
+            if self._search.max_drops is not None
+            else f"(small_block or {length} > {LONG_TEXT})"
+        )
 
     def _segments(self, length: str) -> str:
         return f"if({self._by_length_alone(length)}, 1, {self._search.most_drops(length)} + 1)"
 
     def _bucket(self, length: str, segment: str, shift: str) -> str:
         """SQL for the bucket of this text's piece where a text of `length` has its `segment`."""
-        start, end = (f"int(({number}) * {length} div {self._segments(length)})" for number in (segment, f"{segment} + 1"))
+        start, end = (
+            f"int(({number}) * {length} div {self._segments(length)})"
+            for number in (segment, f"{segment} + 1")
+        )
         piece = f"substring({self._text}, {start} + {shift} + 1, {end} - {start})"
-        return f"xxhash64(block, {length}, {segment}, if({self._by_length_alone(length)}, '', {piece}))"
+        telling = f"if({self._by_length_alone(length)}, '', {piece})"
+        return f"xxhash64(block, {length}, {segment}, {telling})"
 
     def _probes(self, texts: DataFrame) -> DataFrame:
         """A row for every bucket in which a text may meet a partner.
@@ -145,12 +160,15 @@ class TextIndex:
         Of two indexed texts the longer finds the shorter, so only guests look for longer ones.
         """
         search = self._search
-        lengths = f"length - {search.most_shorter('length')}, length + if(guest, {search.most_drops('length')}, 0)"
+        shortest = f"length - {search.most_shorter('length')}"
+        longest = f"length + if(guest, {search.most_drops('length')}, 0)"
         common = search.fewest_common("length + partner")
         alone = self._by_length_alone("partner")
         return (
-            texts.selectExpr("*", f"explode(sequence({lengths})) as partner")
-            .selectExpr("*", f"length - {common} as own_drops", f"partner - {common} as partner_drops")
+            texts.selectExpr("*", f"explode(sequence({shortest}, {longest})) as partner")
+            .selectExpr(
+                "*", f"length - {common} as own_drops", f"partner - {common} as partner_drops"
+            )
             .selectExpr("*", f"explode(sequence(0, if({alone}, 0, partner_drops))) as x")
             .selectExpr("*", f"explode(sequence(0, if({alone}, 0, own_drops))) as y")
             .selectExpr("*", f"{self._bucket('partner', 'x + y', 'y - x')} as bucket")
@@ -158,12 +176,18 @@ class TextIndex:
 
     def _split_crowded(self, probes: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal a crowded bucket's index rows into tiles, and send its probes to each of them."""
-        sizes = index.groupBy("bucket").agg(F.expr(f"ceil(count(1) / {self._search.texts_per_tile}) as tiles"))
+        sizes = index.groupBy("bucket").agg(
+            F.expr(f"ceil(count(1) / {self._search.texts_per_tile}) as tiles")
+        )
         crowded, count = stage_counted(sizes.where("tiles > 1"))
         if count:
-            probes, index = (lookup(side, crowded, ["bucket"]).fillna({"tiles": 1}) for side in (probes, index))
+            probes, index = (
+                lookup(side, crowded, ["bucket"]).fillna({"tiles": 1}) for side in (probes, index)
+            )
             probes = probes.selectExpr("*", "explode(sequence(0L, tiles - 1)) as tile")
             index = index.selectExpr("*", "pmod(xxhash64(item), tiles) as tile")
-            probes, index = (side.withColumn("bucket", F.xxhash64("bucket", "tile")) for side in (probes, index))
-        # Spark's size estimate does not see the probes multiply, so it must not choose to broadcast them.
+            probes, index = (
+                side.withColumn("bucket", F.xxhash64("bucket", "tile")) for side in (probes, index)
+            )
+        # Spark's size estimate misses that the probes multiply, so it might broadcast them.
         return probes, index.hint("merge")

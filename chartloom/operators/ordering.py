@@ -22,7 +22,11 @@ _ROW_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, at_most: int | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add consecutive numbers that rise in the given order.
 
@@ -65,7 +69,11 @@ def running_total(
     sliced = stage(
         rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
     )
-    earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy(*within)
+        .orderBy("_slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     carried = (
         sliced.groupBy("_slice", *within)
         .agg(F.sum(amount).alias("_total"))
@@ -77,7 +85,11 @@ def running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     total = F.coalesce("_carried", F.lit(0)) + F.sum(amount).over(so_far)
-    return lookup(sliced, carried, ["_slice", *within]).withColumn(name, total).drop("_slice", "_carried")
+    return (
+        lookup(sliced, carried, ["_slice", *within])
+        .withColumn(name, total)
+        .drop("_slice", "_carried")
+    )
 
 
 def value_at_rank(rows: DataFrame, column: str, rank: int):

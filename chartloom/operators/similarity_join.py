@@ -39,7 +39,11 @@ def _candidates(spellings: DataFrame, search: Search) -> DataFrame:
 
     artist_index, title_index = concurrently(
         spellings.sparkSession,
-        lambda: TextIndex(artists.selectExpr("host as item", "0 as block", "false as small_block"), "artist", search),
+        lambda: TextIndex(
+            artists.selectExpr("host as item", "0 as block", "false as small_block"),
+            "artist",
+            search,
+        ),
         lambda: TextIndex(titles_at(artists), "track", search),
     )
     # Pairs come in the order of their structs, so `one` is the artist with fewer titles.
@@ -55,9 +59,12 @@ def similar_spellings(spellings: DataFrame, search: Search, wanted: str = "true"
     track_similarity and artist_similarity. `wanted` is an SQL condition on the two structs
     that selects the pairs worth measuring.
     """
-    both_ways = "inline(array(struct(one as first, other as second), struct(other as first, one as second)))"
+    both_ways = "stack(2, one, other, other, one) as (first, second)"
     pairs = _candidates(spellings, search).selectExpr(both_ways).where(wanted)
-    measures = {f"{name}_similarity": similarity(f"first.{name}", f"second.{name}", search.threshold) for name in NAMES}
+    measures = {
+        f"{name}_similarity": similarity(f"first.{name}", f"second.{name}", search.threshold)
+        for name in NAMES
+    }
     return pairs.withColumns(measures).dropna(subset=list(measures))
 
 
@@ -69,9 +76,12 @@ def similar_across(left: DataFrame, right: DataFrame, threshold: float) -> DataF
     """
     sides = left.selectExpr(*NAMES, "true as is_left").union(right.selectExpr(*NAMES, "false"))
     spellings = stage(
-        sides.groupBy(*NAMES).agg(F.expr("max(is_left) as in_left"), F.expr("not min(is_left) as in_right"))
+        sides.groupBy(*NAMES).agg(
+            F.expr("max(is_left) as in_left"), F.expr("not min(is_left) as in_right")
+        )
     )
-    similar = similar_spellings(spellings, Search(threshold), "first.in_left and second.in_right").selectExpr(
+    pairs = similar_spellings(spellings, Search(threshold), "first.in_left and second.in_right")
+    similar = pairs.selectExpr(
         "first.track as left_track",
         "first.artist as left_artist",
         "second.track as track",
@@ -79,4 +89,6 @@ def similar_across(left: DataFrame, right: DataFrame, threshold: float) -> DataF
         "track_similarity",
         "artist_similarity",
     )
-    return similar.union(spellings.where("in_left and in_right").selectExpr(*NAMES, *NAMES, "1d", "1d"))
+    return similar.union(
+        spellings.where("in_left and in_right").selectExpr(*NAMES, *NAMES, "1d", "1d")
+    )

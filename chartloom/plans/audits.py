@@ -21,7 +21,9 @@ def census(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
     def count_columns(table: Table, rows: DataFrame) -> DataFrame:
         counts = ", ".join(f"'{column}', count(`{column}`)" for column in rows.columns)
-        return rows.selectExpr(f"'{table.name}' as table_name", "count(1) as row_count", f"map({counts}) as counts")
+        return rows.selectExpr(
+            f"'{table.name}' as table_name", "count(1) as row_count", f"map({counts}) as counts"
+        )
 
     counted = union_all(count_columns(table, rows) for table, rows in tables.items())
     return counted.selectExpr("*", "explode(counts) as (column_name, filled_count)").selectExpr(
@@ -37,16 +39,24 @@ def required_columns(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """For every column declared as required: how many rows lack a value in it."""
     counted = census({table: rows.select(*table.required) for table, rows in tables.items()})
     return counted.selectExpr(
-        "table_name", "column_name", "row_count", "row_count - filled_count as null_rows", "row_count = filled_count as passed"
+        "table_name",
+        "column_name",
+        "row_count",
+        "row_count - filled_count as null_rows",
+        "row_count = filled_count as passed",
     )
 
 
 def unique_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For every declared unique key: how often it is broken. A key with a null clashes with none."""
+    """How often each declared unique key is broken. A key with a null clashes with none."""
 
     def audit(table: Table, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
         has_null = " or ".join(f"{column} is null" for column in key)
-        values = rows.groupBy(*key).agg(F.expr("count(1) as n")).selectExpr("n", f"{has_null} as has_null")
+        values = (
+            rows.groupBy(*key)
+            .agg(F.expr("count(1) as n"))
+            .selectExpr("n", f"{has_null} as has_null")
+        )
         return values.selectExpr(
             f"'{table.name}' as table_name",
             f"'{','.join(key)}' as key_columns",
@@ -56,7 +66,9 @@ def unique_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
             "coalesce(sum(if(has_null, 0, n - 1)), 0) as surplus_rows",
         )
 
-    audits = union_all(audit(table, rows, key) for table, rows in tables.items() for key in table.unique)
+    audits = union_all(
+        audit(table, rows, key) for table, rows in tables.items() for key in table.unique
+    )
     return audits.selectExpr("*", "duplicate_keys = 0 as passed")
 
 
@@ -66,7 +78,11 @@ def orphans(tables: Mapping[Table, DataFrame]) -> DataFrame:
     for table, rows in tables.items():
         for column, parent in table.foreign_keys.items():
             pointing_to[parent].append(
-                rows.selectExpr(f"'{table.name}' as table_name", f"'{column}' as column_name", f"{column} as missing_id")
+                rows.selectExpr(
+                    f"'{table.name}' as table_name",
+                    f"'{column}' as column_name",
+                    f"{column} as missing_id",
+                )
             )
     return union_all(
         union_all(children)
@@ -79,10 +95,16 @@ def orphans(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 def dataset_checks(dataset: DataFrame) -> DataFrame:
     """One row per check of the unified dataset, all from a single pass."""
-    tested = dataset.withColumns({"name": collapse_space("track_name"), "day": parse_day("chart_date")})
+    tested = dataset.withColumns(
+        {"name": collapse_space("track_name"), "day": parse_day("chart_date")}
+    )
     checks = {
         "empty_track_name": ("count(1)", "count_if(name = '')", "null"),
-        "view_count_too_high": ("count(view_count)", f"count_if(view_count >= {IMPLAUSIBLE_VIEWS})", "max(view_count)"),
+        "view_count_too_high": (
+            "count(view_count)",
+            f"count_if(view_count >= {IMPLAUSIBLE_VIEWS})",
+            "max(view_count)",
+        ),
         "bad_chart_date": ("count(chart_date)", "count(chart_date) - count(day)", "null"),
     }
     results = ", ".join(

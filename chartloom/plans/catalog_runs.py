@@ -16,7 +16,7 @@ from chartloom.operators.keyed import first_by_key, last_by_key, lookup, union_a
 from chartloom.operators.ordering import running_total
 from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources import catalog
-from chartloom.sources.responses import REQUEST, answers, usable
+from chartloom.sources.responses import REQUEST, answers, fetched_on, usable
 
 # A featured playlist with one of these words in its name counts as a chart.
 CHART_WORDS = ("top", "hits", "popular", "viral", "trending", "charts")
@@ -29,38 +29,40 @@ _MARKET = "partition by run_id, region"
 _SIGHTING = ("run_id", "region", "track_no", "chart_source", "response_id", "fetched_at", "track.*")
 
 
+def _lists_to_visit(responses: DataFrame) -> DataFrame:
+    """Per run and market, in order: the requests for its charts, then that for popular tracks."""
+    is_chart = f"lower(playlist.name) rlike '{'|'.join(CHART_WORDS)}'"
+    playlists = f"""transform(
+        filter(coalesce(items, array()), playlist -> {is_chart}),
+        playlist -> struct('playlist_tracks' as endpoint, playlist.id as request_arg,
+                           concat('Spotify Featured: ', playlist.name) as chart_source))"""
+    search = """struct('popular_search' as endpoint, request_arg,
+                       'Spotify Search Popular' as chart_source)"""
+    lists = answers(usable(responses, "featured"), "featured.playlists.items").selectExpr(
+        "run_id",
+        "request_arg as region",
+        f"posexplode(array_append({playlists}, {search})) as (list_no, list)",
+    )
+    return lists.select("run_id", "region", "list_no", "list.*")
+
+
 def chart_tracks(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each market's first tracks from its chart-like playlists, topped up with popular ones.
 
     A market gives no rows if a request that the run needed for it went unanswered.
     """
     limit = settings.chart_tracks_per_market
-    wanted = answers(usable(responses, "featured"), "featured.playlists.items").selectExpr(
-        "run_id",
-        "request_arg as region",
-        f"""posexplode(array_append(
-            transform(
-                filter(coalesce(items, array()), p -> lower(p.name) rlike '{"|".join(CHART_WORDS)}'),
-                p -> struct('playlist_tracks' as endpoint, p.id as request_arg,
-                            concat('Spotify Featured: ', p.name) as chart_source)),
-            struct('popular_search' as endpoint, request_arg, 'Spotify Search Popular' as chart_source)
-        )) as (list_no, list)""",
-    )
+    counts = f"endpoint = 'playlist_tracks' or track.popularity > {settings.high_popularity}"
     lists = answers(
         catalog.track_lists(responses, "playlist_tracks", "popular_search"),
-        F.expr(
-            f"""filter(tracks, t -> endpoint = 'playlist_tracks'
-                or t.popularity > {settings.high_popularity}) as tracks"""
-        ),
-    )
-    gathered = lookup(wanted.select("run_id", "region", "list_no", "list.*"), lists, REQUEST).selectExpr(
-        "*",
-        f"""coalesce(sum(array_size(tracks)) over (
-            {_MARKET} order by list_no rows between unbounded preceding and 1 preceding), 0) as before""",
+        F.expr(f"filter(tracks, track -> {counts}) as tracks"),
     )
-    needed = f"endpoint = 'popular_search' or before < {limit}"
+    earlier = f"{_MARKET} order by list_no rows between unbounded preceding and 1 preceding"
+    unanswered = f"tracks is null and (endpoint = 'popular_search' or before < {limit})"
     return (
-        gathered.selectExpr("*", f"bool_or(({needed}) and tracks is null) over ({_MARKET}) as failed")
+        lookup(_lists_to_visit(responses), lists, REQUEST)
+        .selectExpr("*", f"coalesce(sum(array_size(tracks)) over ({earlier}), 0) as before")
+        .selectExpr("*", f"bool_or({unanswered}) over ({_MARKET}) as failed")
         .where(f"not failed and before < {limit}")
         .selectExpr("*", f"posexplode(slice(tracks, 1, int({limit} - before))) as (place, track)")
         .selectExpr("*", "before + place + 1 as track_no")
@@ -83,13 +85,16 @@ def new_release_tracks(responses: DataFrame) -> DataFrame:
         "run_id", "request_arg as track_id", "response_id", "fetched_at", "get(tracks, 0) as track"
     )
     items = lookup(albums, contents, ["run_id", "album_id"]).selectExpr(
-        "* except (track_ids)", "track_ids is null as no_album", "posexplode_outer(track_ids) as (place, track_id)"
+        "* except (track_ids)",
+        "track_ids is null as no_album",
+        "posexplode_outer(track_ids) as (place, track_id)",
     )
+    unanswered = "no_album or (place is not null and response_id is null)"
     return (
         lookup(items, details, ["run_id", "track_id"])
         .selectExpr(
             "*",
-            f"bool_or(no_album or place is not null and response_id is null) over ({_MARKET}) as failed",
+            f"bool_or({unanswered}) over ({_MARKET}) as failed",
             f"count(track) over ({_MARKET} order by album_no, place) as track_no",
             "'Spotify New Releases' as chart_source",
         )
@@ -100,10 +105,16 @@ def new_release_tracks(responses: DataFrame) -> DataFrame:
 
 def run_tracks(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run's first sighting of every track; `visit` orders the sightings within the run."""
-    market_no = f"coalesce(nullif(array_position(array{MARKET_ORDER}, region), 0), {len(MARKET_ORDER) + 1})"
+    market_no = (
+        f"coalesce(nullif(array_position(array{MARKET_ORDER}, region), 0), {len(MARKET_ORDER) + 1})"
+    )
     sightings = union_all(
-        found.selectExpr("*", f"struct({market_no} as market_no, region, {step} as step, track_no) as visit")
-        for step, found in enumerate((chart_tracks(responses, settings), new_release_tracks(responses)))
+        found.selectExpr(
+            "*", f"struct({market_no} as market_no, region, {step} as step, track_no) as visit"
+        )
+        for step, found in enumerate(
+            (chart_tracks(responses, settings), new_release_tracks(responses))
+        )
     )
     return first_by_key(sightings, ["run_id", "spotify_id"], ["visit"])
 
@@ -115,9 +126,10 @@ def numbered(tracks: DataFrame) -> DataFrame:
 
 def run_summary(payloads: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per run: its start, the markets it tried, and the tracks and artists in its `run_tracks`."""
+    market = f"if(endpoint in {_MARKET_ENDPOINTS}, request_arg, null)"
     runs = payloads.groupBy("run_id").agg(
         F.expr("min(fetched_at) as collection_time"),
-        F.expr(f"count(distinct if(endpoint in {_MARKET_ENDPOINTS}, request_arg, null)) as regions_processed"),
+        F.expr(f"count(distinct {market}) as regions_processed"),
     )
     found = tracks.groupBy("run_id").agg(
         F.expr("count(artist_name) as tracks_collected"),
@@ -150,13 +162,14 @@ def search_results(responses: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def popularity_history(payloads: DataFrame, as_of: date, days: int = 30) -> DataFrame:
     """Each track's last popularity per day over the `days` up to `as_of`, and its change."""
-    end = as_of + timedelta(days=1)
-    recent = payloads.where(
-        f"fetched_at >= timestamp_ntz '{end - timedelta(days=days)}' and fetched_at < timestamp_ntz '{end}'"
-    )
-    sightings = catalog.track_rows(catalog.catalog_responses(recent)).where("popularity is not null")
+    recent = payloads.where(fetched_on(as_of - timedelta(days=days - 1), as_of))
+    sightings = catalog.track_rows(
+        catalog.catalog_responses(recent)
+    ).where("popularity is not null")
     daily = last_by_key(
-        sightings.selectExpr("spotify_id", "date(fetched_at) as snapshot_date", "popularity", *catalog.ITEM_ORDER),
+        sightings.selectExpr(
+            "spotify_id", "date(fetched_at) as snapshot_date", "popularity", *catalog.ITEM_ORDER
+        ),
         ["spotify_id", "snapshot_date"],
         catalog.ITEM_ORDER,
         sightings="count(1)",

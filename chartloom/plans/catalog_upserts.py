@@ -101,7 +101,12 @@ def upsert_artists(
         "fetched_at as updated_at",
     )
     credits = last_by_key(
-        values, _CREDIT, ["seq"], applied="count(1)", first_seq="min(seq)", created_at="min_by(updated_at, seq)"
+        values,
+        _CREDIT,
+        ["seq"],
+        applied="count(1)",
+        first_seq="min(seq)",
+        created_at="min_by(updated_at, seq)",
     )
     credits, measured = stage_measured(
         oldest_match(credits.withColumn("normalized_name", match_key("name")), artists),
@@ -111,12 +116,16 @@ def upsert_artists(
     fixed = artists.select("id", *_IDENTITY, "created_at")
     if count := measured["unknown"]:
         unknown = credits.where("artist_id is null")
-        founders = _founders(unknown.select(*_IDENTITY, "first_seq", "created_at"), count, task_limit)
+        founders = _founders(
+            unknown.select(*_IDENTITY, "first_seq", "created_at"), count, task_limit
+        )
         added = stage(number_rows(founders, ["first_seq"], "id", first_id, count).drop("first_seq"))
         credits = credits.where("artist_id is not null").union(oldest_match(unknown, added))
         fixed = fixed.unionByName(added)
 
-    updates = credits.drop(*_IDENTITY, "created_at", "first_seq").withColumnRenamed("artist_id", "id")
+    updates = credits.drop(
+        *_IDENTITY, "created_at", "first_seq"
+    ).withColumnRenamed("artist_id", "id")
     latest = last_by_key(updates, ["id"], ["seq"], records="sum(applied)").drop("seq", "applied")
     return ArtistUpsert(fixed.join(latest, "id"), credits.select(*_CREDIT, "artist_id"))
 
@@ -128,7 +137,9 @@ def known_artist_ids(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     return matched.where("artist_id is not null").drop("normalized_name")
 
 
-def upsert_tracks(records: DataFrame, artist_ids: DataFrame, tracks: DataFrame, first_id: int) -> DataFrame:
+def upsert_tracks(
+    records: DataFrame, artist_ids: DataFrame, tracks: DataFrame, first_id: int
+) -> DataFrame:
     """Apply flat track rows by service id, skipping those whose credit is not in `artist_ids`.
 
     The last record supplies the values. A track's artist and key are those of its stored row
@@ -150,9 +161,15 @@ def upsert_tracks(records: DataFrame, artist_ids: DataFrame, tracks: DataFrame,
         "fetched_at as updated_at",
     )
     latest = last_by_key(
-        values, ["spotify_id"], ["seq"], records="count(1)", opening="min_by(struct(artist_id, name, updated_at), seq)"
+        values,
+        ["spotify_id"],
+        ["seq"],
+        records="count(1)",
+        opening="min_by(struct(artist_id, name, updated_at), seq)",
+    )
+    stored = tracks.selectExpr(
+        "spotify_id", "id", "struct(artist_id, normalized_name, created_at) as stored"
     )
-    stored = tracks.selectExpr("spotify_id", "id", "struct(artist_id, normalized_name, created_at) as stored")
     changes = latest.join(stored, "spotify_id", "left").withColumns(
         {
             "artist_id": F.coalesce("stored.artist_id", "opening.artist_id"),
@@ -161,7 +178,9 @@ def upsert_tracks(records: DataFrame, artist_ids: DataFrame, tracks: DataFrame,
             "created_at": F.expr("if(id is null, opening.updated_at, stored.created_at)"),
         }
     )
-    return fill_ids(changes.drop("seq", "stored", "opening"), ["created_at", "spotify_id"], first_id)
+    return fill_ids(
+        changes.drop("seq", "stored", "opening"), ["created_at", "spotify_id"], first_id
+    )
 
 
 def replace_audio_features(records: DataFrame, features: DataFrame, first_id: int) -> DataFrame:
@@ -172,5 +191,7 @@ def replace_audio_features(records: DataFrame, features: DataFrame, first_id: in
     values = records.selectExpr("track_id", "seq", *AUDIO_MEASURES, "fetched_at as created_at")
     latest = last_by_key(values, ["track_id"], ["seq"], records="count(1)").drop("seq")
     stored = features.groupBy("track_id").agg(F.expr("min(id) as id"))
-    changes = latest.join(stored, "track_id", "left").selectExpr("*", "if(id is null, 'added', 'replaced') as action")
+    changes = latest.join(stored, "track_id", "left").selectExpr(
+        "*", "if(id is null, 'added', 'replaced') as action"
+    )
     return fill_ids(changes, ["track_id"], first_id)

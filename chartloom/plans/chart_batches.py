@@ -27,9 +27,9 @@ ENHANCED_EXTRAS = {
 
 
 def _additional_info(endpoint: str) -> str:
-    enhanced = ENHANCED_EXTRAS[endpoint]
-    basic = BASIC_EXTRAS.get(endpoint, enhanced)
-    return f"if(collector = 'basic', to_json(struct({', '.join(basic)})), to_json(struct({', '.join(enhanced)})))"
+    enhanced = ", ".join(ENHANCED_EXTRAS[endpoint])
+    basic = ", ".join(BASIC_EXTRAS.get(endpoint, ENHANCED_EXTRAS[endpoint]))
+    return f"if(collector = 'basic', to_json(struct({basic})), to_json(struct({enhanced})))"
 
 
 def chart_batch(

@@ -25,9 +25,9 @@ VIDEO_RECORD = (
 
 def raw_names(charts: DataFrame, videos: DataFrame) -> DataFrame:
     """(source, id, title, credit) of every chart row and video, as the sources spelled them."""
-    return charts.selectExpr("'chart' as source", "id", "track_name as title", "artist_name as credit").union(
-        videos.selectExpr("'youtube'", "id", "title", "channel_title")
-    )
+    charted = charts.selectExpr("'chart'", "id", "track_name", "artist_name")
+    uploaded = videos.selectExpr("'youtube'", "id", "title", "channel_title")
+    return charted.union(uploaded).toDF("source", "id", "title", "credit")
 
 
 def with_chart_names(charts: DataFrame) -> DataFrame:
@@ -38,7 +38,9 @@ def with_chart_names(charts: DataFrame) -> DataFrame:
             "clean_artist_name": text.clean_artist_name("artist_name"),
         }
     )
-    return cleaned.selectExpr("*", "lower(clean_track_name) as track", "lower(clean_artist_name) as artist")
+    return cleaned.selectExpr(
+        "*", "lower(clean_track_name) as track", "lower(clean_artist_name) as artist"
+    )
 
 
 def with_title_parts(videos: DataFrame, repair: bool = False) -> DataFrame:
@@ -67,7 +69,9 @@ def video_records(videos: DataFrame, repair: bool = False) -> DataFrame:
     seconds = parsing.full_duration_seconds if repair else parsing.short_duration_seconds
     # Spark merges all projections between two UDF calls, which would repeat the title's cleaning
     # in every place that uses it. So the channel is cleaned right before the title.
-    credited = videos.withColumn("clean_channel", text.clean_artist_name(channel, whole_words=repair))
+    credited = videos.withColumn(
+        "clean_channel", text.clean_artist_name(channel, whole_words=repair)
+    )
     parsed = with_title_parts(credited, repair).withColumns(
         {"duration_seconds": seconds("duration"), "tags_list": parsing.parse_list("tags")}
     )

@@ -36,7 +36,8 @@ def _rivals_by_subsets(cells: DataFrame) -> DataFrame:
         """explode(transform(sequence(1, shiftleft(1, size(genres)) - 1),
             chosen -> filter(genres, (genre, place) -> getbit(chosen, place) = 1))) as shared""",
     )
-    week = f"over (partition by shared order by unix_date(release_date) range {WEEK_DAYS - 1} preceding)"
+    by_day = "partition by shared order by unix_date(release_date)"
+    week = f"over ({by_day} range {WEEK_DAYS - 1} preceding)"
     sign = "if(size(shared) % 2 = 1, 1, -1)"
     weekly = (
         subsets.groupBy("shared", "release_date")
@@ -48,15 +49,23 @@ def _rivals_by_subsets(cells: DataFrame) -> DataFrame:
             f"{sign} * sum(strength) {week} as strength",
         )
     )
-    return lookup(subsets.select(*_CELL, "shared"), weekly, ["shared", "release_date"], "inner").drop("shared")
+    return lookup(
+        subsets.select(*_CELL, "shared"), weekly, ["shared", "release_date"], "inner"
+    ).drop("shared")
 
 
 def _rivals_by_genre(cells: DataFrame, rivals: DataFrame) -> DataFrame:
     """Each cell's rivals among `rivals`, met under the first genre that the two share."""
     days = f"transform(sequence(0, {WEEK_DAYS - 1}), back -> date_sub(release_date, back))"
-    asking = cells.selectExpr(*_CELL, "explode(genres) as genre").selectExpr("*", f"explode({days}) as day")
+    asking = cells.selectExpr(
+        *_CELL, "explode(genres) as genre"
+    ).selectExpr("*", f"explode({days}) as day")
     offered = rivals.selectExpr(
-        "genres as rival_genres", "release_date as day", "explode(genres) as genre", "releases", "strength"
+        "genres as rival_genres",
+        "release_date as day",
+        "explode(genres) as genre",
+        "releases",
+        "strength",
     )
     met = lookup(asking, offered.hint("merge"), ["genre", "day"], "inner")
     first_shared = met.where("genre = array_min(array_intersect(genres, rival_genres))")
@@ -74,7 +83,9 @@ def release_competition(
     credits = artist_genres(artists).selectExpr(
         "artist_id", "genres", "100 + least(greatest(popularity, 0), 100) as weight"
     )
-    releases = lookup(tracks.selectExpr("id as track_id", "artist_id", "release_date"), credits, ["artist_id"])
+    releases = lookup(
+        tracks.selectExpr("id as track_id", "artist_id", "release_date"), credits, ["artist_id"]
+    )
     cells, measured = stage_measured(
         releases.where("release_date is not null")
         .groupBy(*_CELL)
@@ -88,8 +99,9 @@ def release_competition(
         terms += [_rivals_by_genre(cells, wide), _rivals_by_genre(wide, narrow)]
     totals = union_all(terms).groupBy(*_CELL).agg(*map(F.expr, _SUMS))
 
+    no_rivals = "if(release_date is null, null, 0)"
     return lookup(releases, totals, _CELL).selectExpr(
         "track_id",
-        "if(release_date is null, null, coalesce(releases - 1, 0)) as same_genre_releases_week",
-        "if(release_date is null, null, coalesce(strength - weight, 0) / 100) as artist_competition_score",
+        f"coalesce(releases - 1, {no_rivals}) as same_genre_releases_week",
+        f"coalesce(strength - weight, {no_rivals}) / 100 as artist_competition_score",
     )

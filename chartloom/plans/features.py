@@ -23,7 +23,9 @@ FEATURE_KEY = ["track_id", "feature_date"]
 def feature_dates(tracks: DataFrame, labels: DataFrame, as_of: date) -> DataFrame:
     """Each track on `as_of` and on every day it was labelled, with its artist and release."""
     tracks = tracks.selectExpr("id as track_id", "artist_id", "release_date")
-    labelled = labels.where(f"label_date != date '{as_of}'").selectExpr("track_id", "label_date as feature_date")
+    labelled = labels.where(f"label_date != date '{as_of}'").selectExpr(
+        "track_id", "label_date as feature_date"
+    )
     today = tracks.selectExpr("*", f"date '{as_of}' as feature_date")
     return today.unionByName(tracks.join(labelled.distinct(), "track_id"))
 
@@ -38,22 +40,35 @@ def with_timing(dates: DataFrame) -> DataFrame:
     )
 
 
-def with_artist(dates: DataFrame, tracks: DataFrame, artists: DataFrame, labels: DataFrame) -> DataFrame:
+def with_artist(
+    dates: DataFrame, tracks: DataFrame, artists: DataFrame, labels: DataFrame
+) -> DataFrame:
     """Add the artist's followers, number of genres, and other tracks already known as hits."""
-    hits = labels.where("is_hit").groupBy("track_id").agg(F.expr("date_add(min(label_date), 1) as known_from"))
+    hits = (
+        labels.where("is_hit")
+        .groupBy("track_id")
+        .agg(F.expr("date_add(min(label_date), 1) as known_from"))
+    )
     hits_so_far = (
         tracks.selectExpr("id as track_id", "artist_id")
         .join(hits, "track_id")
         .groupBy("artist_id", F.expr("known_from as feature_date"))
         .count()
-        .selectExpr("artist_id", "feature_date", "sum(count) over (partition by artist_id order by feature_date) as hits")
+        .selectExpr(
+            "artist_id",
+            "feature_date",
+            "sum(count) over (partition by artist_id order by feature_date) as hits",
+        )
     )
     known = values_as_of(dates, hits_so_far, ["artist_id"], "feature_date")
     profiles = artist_genres(artists).selectExpr(
-        "artist_id", "followers as artist_follower_count", "double(size(genres)) as artist_genre_diversity"
+        "artist_id",
+        "followers as artist_follower_count",
+        "double(size(genres)) as artist_genre_diversity",
     )
     artist_days = known.join(profiles, "artist_id", "left")
-    return lookup(dates.join(hits, "track_id", "left"), artist_days, ["artist_id", "feature_date"]).selectExpr(
+    with_own_hit = dates.join(hits, "track_id", "left")
+    return lookup(with_own_hit, artist_days, ["artist_id", "feature_date"]).selectExpr(
         "* except (hits, known_from)",
         "coalesce(hits, 0) - if(known_from <= feature_date, 1, 0) as artist_past_hits",
     )
@@ -69,14 +84,19 @@ def social_features(dates: DataFrame, readings: DataFrame) -> DataFrame:
     )
     return values_as_of(dates, history, ["track_id"], "feature_date").selectExpr(
         *FEATURE_KEY,
-        *(f"{platform}_growth.rate as {platform}_growth_rate" for platform in social.GROWTH_PLATFORMS),
+        *(
+            f"{platform}_growth.rate as {platform}_growth_rate"
+            for platform in social.GROWTH_PLATFORMS
+        ),
         "buzz_score as social_buzz_score",
     )
 
 
 def audio_combinations(audio: DataFrame) -> DataFrame:
     """Per feature row: energy over valence, danceability times energy, and a tempo class."""
-    classes = " ".join(f"when tempo >= {lowest} then '{name}'" for name, lowest in TEMPO_CLASSES.items())
+    classes = " ".join(
+        f"when tempo >= {lowest} then '{name}'" for name, lowest in TEMPO_CLASSES.items()
+    )
     return audio.selectExpr(
         "track_id",
         "try_divide(energy, valence) as energy_valence_ratio",
@@ -86,7 +106,12 @@ def audio_combinations(audio: DataFrame) -> DataFrame:
 
 
 def engineered_features(
-    tracks: DataFrame, artists: DataFrame, audio: DataFrame, labels: DataFrame, readings: DataFrame, as_of: date
+    tracks: DataFrame,
+    artists: DataFrame,
+    audio: DataFrame,
+    labels: DataFrame,
+    readings: DataFrame,
+    as_of: date,
 ) -> DataFrame:
     """All feature groups for every row of `feature_dates`."""
     dates, competition = concurrently(
@@ -95,7 +120,9 @@ def engineered_features(
         lambda: release_competition(tracks, artists),
     )
     measured = audio.select("track_id", "id", "energy", "valence", "danceability", "tempo")
-    per_track = competition.join(audio_combinations(last_by_key(measured, ["track_id"], ["id"])), "track_id", "left")
+    per_track = competition.join(
+        audio_combinations(last_by_key(measured, ["track_id"], ["id"])), "track_id", "left"
+    )
     return (
         with_artist(with_timing(dates), tracks, artists, labels)
         .join(per_track, "track_id")

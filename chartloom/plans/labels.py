@@ -47,9 +47,12 @@ def hit_labels(tracks: DataFrame, entries: DataFrame, settings: Settings = DEFAU
             F.expr("count(distinct trunc(chart_date, 'week')) as chart_weeks"),
         )
     )
-    threshold = value_at_rank(records, "streams_first_week", (settings.hit_percentile * count + 99) // 100)
+    threshold = value_at_rank(
+        records, "streams_first_week", (settings.hit_percentile * count + 99) // 100
+    )
     return records.withColumn("hit_threshold", F.lit(threshold).cast("bigint")).selectExpr(
-        "*", f"streams_first_week >= greatest(hit_threshold, {settings.min_streams_for_hit}) as is_hit"
+        "*",
+        f"streams_first_week >= greatest(hit_threshold, {settings.min_streams_for_hit}) as is_hit",
     )
 
 
@@ -63,4 +66,9 @@ def filled_outcomes(predictions: DataFrame, labels: DataFrame) -> DataFrame:
         F.expr("min_by(is_hit, id) as actual_outcome"), F.expr("min(label_date) as filled_from")
     )
     following = values_as_of(unknown, verdicts, ["track_id"], "prediction_date", forward=True)
-    return lookup(unknown, following.where("filled_from is not null"), ["track_id", "prediction_date"], "inner")
+    return lookup(
+        unknown,
+        following.where("filled_from is not null"),
+        ["track_id", "prediction_date"],
+        "inner",
+    )

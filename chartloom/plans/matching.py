@@ -22,13 +22,19 @@ _LEFT_NAMES = ["left_track", "left_artist"]
 
 def _spellings(rows: DataFrame, first_id: str) -> DataFrame:
     """Clean each distinct raw name pair once, and total the rows per lower-cased result."""
-    raw = rows.groupBy(*_RAW_NAMES).agg(F.expr(f"min({first_id}) as id"), F.expr("count(1) as copies"))
-    totals = with_chart_names(spread(raw)).groupBy(*NAMES).agg(F.expr("min(id) as id"), F.expr("sum(copies) as copies"))
+    raw = rows.groupBy(*_RAW_NAMES).agg(
+        F.expr(f"min({first_id}) as id"), F.expr("count(1) as copies")
+    )
+    totals = (
+        with_chart_names(spread(raw))
+        .groupBy(*NAMES)
+        .agg(F.expr("min(id) as id"), F.expr("sum(copies) as copies"))
+    )
     return stage(totals).where("track != '' and artist != ''")
 
 
 def chart_spellings(charts: DataFrame) -> DataFrame:
-    """The distinct cleaned (track, artist) of a chart table, with its lowest `id` and its `copies`."""
+    """The distinct cleaned (track, artist) of a chart table, with lowest `id` and `copies`."""
     return _spellings(charts, "id")
 
 
@@ -53,7 +59,9 @@ def spelling_clusters(spellings: DataFrame, threshold: float) -> DataFrame:
     """Each spelling with the cluster that chains of matches put it in, named by its lowest id."""
     pairs, count = stage_counted(spelling_pairs(spellings, Search(threshold)).select("id1", "id2"))
     components = connected_components(pairs, count).toDF("id", "component")
-    members = spellings.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    members = spellings.join(components, "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
     clusters = members.groupBy("component").agg(
         F.expr("min(id) as cluster_id"),
         F.expr("count(1) as cluster_spellings"),
@@ -71,7 +79,10 @@ def threshold_sweep(spellings: DataFrame, percents: Sequence[int] = (80, 85, 90,
         "stack(2, id1, rows1, id2, rows2) as (id, copies)",
     )
     degrees = ends.groupBy("id", "copies").agg(
-        *(F.expr(f"count_if(similarity >= {percent} / 100) as at_{percent}") for percent in percents)
+        *(
+            F.expr(f"count_if(similarity >= {percent} / 100) as at_{percent}")
+            for percent in percents
+        )
     )
     totals = ", ".join(
         f"""struct({percent}L as threshold_percent,
@@ -91,7 +102,9 @@ def landed_songs(chart_rows: DataFrame) -> DataFrame:
 def match_to_dataset(songs: DataFrame, dataset: DataFrame, threshold: float) -> DataFrame:
     """For each of `landed_songs`, how many unified rows it matches, and the earliest of them."""
     known = stage(
-        dataset.selectExpr("lower(track_name) as track", "lower(artist_name) as artist", "source", "source_id")
+        dataset.selectExpr(
+            "lower(track_name) as track", "lower(artist_name) as artist", "source", "source_id"
+        )
     )
     matches = lookup(
         similar_across(known, songs, threshold),
@@ -99,7 +112,9 @@ def match_to_dataset(songs: DataFrame, dataset: DataFrame, threshold: float) ->
         _LEFT_NAMES,
         "inner",
     ).select(*NAMES, "match_source", "match_id")
-    earliest = first_by_key(matches, NAMES, ["match_source != 'chart'", "match_id"], matches="count(1)")
+    earliest = first_by_key(
+        matches, NAMES, ["match_source != 'chart'", "match_id"], matches="count(1)"
+    )
     return songs.join(earliest, NAMES, "left").selectExpr(
         *NAMES, "copies as entries", "coalesce(matches, 0) as matches", "match_source", "match_id"
     )
@@ -139,11 +154,15 @@ def link_charts(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> Dat
 
 
 def catalog_spellings(tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """The distinct cleaned (track, artist) of the catalogue, with its lowest `track_id` and `copies`."""
+    """The catalogue's distinct cleaned (track, artist), with lowest `track_id` and `copies`."""
     titles = tracks.select("id", "artist_id", F.lower(clean_track_title("name")).alias("track"))
-    credits = artists.select(F.expr("id as artist_id"), F.lower(clean_artist_name("name")).alias("artist"))
+    credits = artists.select(
+        F.expr("id as artist_id"), F.lower(clean_artist_name("name")).alias("artist")
+    )
     named = lookup(titles, credits, ["artist_id"], "inner")
-    return stage(named.groupBy(*NAMES).agg(F.expr("min(id) as track_id"), F.expr("count(1) as copies")))
+    return stage(
+        named.groupBy(*NAMES).agg(F.expr("min(id) as track_id"), F.expr("count(1) as copies"))
+    )
 
 
 def link_videos(videos: DataFrame, catalog: DataFrame, threshold: float) -> DataFrame:
@@ -157,5 +176,9 @@ def link_videos(videos: DataFrame, catalog: DataFrame, threshold: float) -> Data
     order = ["-track_similarity", "-artist_similarity", "track_id"]
     best = first_by_key(matches, NAMES, order, matches="sum(copies)")
     return lookup(videos, best, NAMES).selectExpr(
-        "video_id", "coalesce(matches, 0) as matches", "track_id", "track_similarity", "artist_similarity"
+        "video_id",
+        "coalesce(matches, 0) as matches",
+        "track_id",
+        "track_similarity",
+        "artist_similarity",
     )

@@ -10,7 +10,10 @@ from chartloom.operators.keyed import side_by_side
 from chartloom.schemas import CLEANED_MUSIC_DATA
 
 _DATA_COLUMNS = [column for column in CLEANED_MUSIC_DATA.columns if column != "source_id"]
-_PER_SOURCE = ("count_if(source = 'chart') as chart_records", "count_if(source = 'youtube') as youtube_records")
+_PER_SOURCE = (
+    "count_if(source = 'chart') as chart_records",
+    "count_if(source = 'youtube') as youtube_records",
+)
 
 
 def _most_records(artists: DataFrame, limit: int) -> DataFrame:
@@ -27,9 +30,13 @@ def top_artists(dataset: DataFrame, limit: int) -> DataFrame:
     )
     figures = artists.columns[1:]
     leaders = _most_records(artists, limit)
-    ranked = leaders.selectExpr(f"sort_array(collect_list(struct(-records, {', '.join(artists.columns)}))) as ranked")
+    ranked = leaders.selectExpr(
+        f"sort_array(collect_list(struct(-records, {', '.join(artists.columns)}))) as ranked"
+    )
     return ranked.selectExpr("posexplode(ranked) as (place, artist)").selectExpr(
-        "artist.artist_name", "place + 1L as artist_rank", *(f"artist.{figure}" for figure in figures)
+        "artist.artist_name",
+        "place + 1L as artist_rank",
+        *(f"artist.{figure}" for figure in figures),
     )
 
 
@@ -41,7 +48,9 @@ def chart_distribution(dataset: DataFrame) -> DataFrame:
 
 def _as_list(counts: DataFrame, name: str, alias: str) -> DataFrame:
     ordered = f"sort_array(collect_list(struct(-records as fewer, {name} as name)))"
-    return counts.selectExpr(f"transform({ordered}, e -> struct(e.name as name, -e.fewer as records)) as {alias}")
+    return counts.selectExpr(
+        f"transform({ordered}, e -> struct(e.name as name, -e.fewer as records)) as {alias}"
+    )
 
 
 def dataset_figures(dataset: DataFrame, top: int) -> DataFrame:
@@ -86,7 +95,9 @@ def with_status(figures: DataFrame) -> DataFrame:
     )
 
 
-def song_history(dataset: DataFrame, traced_charts: DataFrame, traced_videos: DataFrame) -> DataFrame:
+def song_history(
+    dataset: DataFrame, traced_charts: DataFrame, traced_videos: DataFrame
+) -> DataFrame:
     """Each unified song's whole record, over all the rows that were merged into it."""
     song = ["source", "source_id"]
     final = ("final_source as source", "final_id as source_id")

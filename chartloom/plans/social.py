@@ -17,7 +17,13 @@ READING_ORDER = ("created_at", "reading_id")
 GROWTH_PLATFORMS = ("tiktok", "youtube")
 
 # What each kind of engagement is worth in views: the more effort it takes, the more it says.
-BUZZ_WEIGHTS = {"view_count": 1, "like_count": 5, "comment_count": 10, "share_count": 20, "video_count": 50}
+BUZZ_WEIGHTS = {
+    "view_count": 1,
+    "like_count": 5,
+    "comment_count": 10,
+    "share_count": 20,
+    "video_count": 50,
+}
 
 _SERIES = "over (partition by track_id, platform order by collected_date)"
 
@@ -30,11 +36,12 @@ def daily_metrics(readings: DataFrame, /, **totals: str) -> DataFrame:
 
 def with_growth(daily: DataFrame) -> DataFrame:
     """Add the change in views since the previous collection day of the track and platform."""
+    before = f"lag(view_count) {_SERIES}"
     return daily.selectExpr(
         "*",
         f"lag(collected_date) {_SERIES} as previous_date",
-        f"view_count - lag(view_count) {_SERIES} as view_gain",
-        f"try_divide(view_count - lag(view_count) {_SERIES}, lag(view_count) {_SERIES}) as growth_rate",
+        f"view_count - {before} as view_gain",
+        f"try_divide(view_count - {before}, {before}) as growth_rate",
     )
 
 
@@ -46,7 +53,8 @@ def track_days(daily: DataFrame) -> DataFrame:
     "not read that day" and "no rate" can be told apart.
     """
     engagement = " + ".join(
-        f"cast(greatest({count}, 0) as decimal(24, 0)) * {weight}" for count, weight in BUZZ_WEIGHTS.items()
+        f"cast(greatest({count}, 0) as decimal(24, 0)) * {weight}"
+        for count, weight in BUZZ_WEIGHTS.items()
     )
     changes = with_growth(daily.selectExpr("*", f"{engagement} as engagement")).selectExpr(
         "*", f"engagement - coalesce(lag(engagement) {_SERIES}, 0) as change"
@@ -55,10 +63,15 @@ def track_days(daily: DataFrame) -> DataFrame:
         F.expr("sum(change) as change"),
         F.expr("count(1) as platforms_read"),
         *(
-            F.expr(f"struct(max(if(platform = '{platform}', growth_rate, null)) as rate) as {platform}")
+            F.expr(
+                f"struct(max(if(platform = '{platform}', growth_rate, null)) as rate) as {platform}"
+            )
+            for platform in GROWTH_PLATFORMS
+        ),
+        *(
+            F.expr(f"bool_or(platform = '{platform}') as read_{platform}")
             for platform in GROWTH_PLATFORMS
         ),
-        *(F.expr(f"bool_or(platform = '{platform}') as read_{platform}") for platform in GROWTH_PLATFORMS),
     )
     total = "sum(change) over (partition by track_id order by collected_date)"
     return days.selectExpr(
@@ -67,15 +80,30 @@ def track_days(daily: DataFrame) -> DataFrame:
         "platforms_read",
         f"log1p(double({total})) as buzz_score",
         f"log1p(double({total})) - log1p(double({total} - change)) as buzz_change",
-        *(f"if(read_{platform}, {platform}, null) as {platform}_growth" for platform in GROWTH_PLATFORMS),
+        *(
+            f"if(read_{platform}, {platform}, null) as {platform}_growth"
+            for platform in GROWTH_PLATFORMS
+        ),
     )
 
 
 def buzz_ranking(daily: DataFrame, tracks: DataFrame) -> DataFrame:
     """Every track read on a day, ranked within that day by its buzz, ties by track id."""
-    scored = track_days(daily).select("collected_date", "track_id", "platforms_read", "buzz_score", "buzz_change")
-    named = scored.join(tracks.selectExpr("id as track_id", "name as track_name"), "track_id", "left")
-    ranked = running_total(named, ["collected_date"], [F.desc("buzz_score"), "track_id"], F.lit(1), "buzz_rank")
+    scored = track_days(daily).select(
+        "collected_date", "track_id", "platforms_read", "buzz_score", "buzz_change"
+    )
+    named = scored.join(
+        tracks.selectExpr("id as track_id", "name as track_name"), "track_id", "left"
+    )
+    ranked = running_total(
+        named, ["collected_date"], [F.desc("buzz_score"), "track_id"], F.lit(1), "buzz_rank"
+    )
     return ranked.select(
-        "collected_date", "buzz_rank", "track_id", "track_name", "buzz_score", "buzz_change", "platforms_read"
+        "collected_date",
+        "buzz_rank",
+        "track_id",
+        "track_name",
+        "buzz_score",
+        "buzz_change",
+        "platforms_read",
     )

@@ -39,7 +39,9 @@ def chart_collection(charts: DataFrame) -> DataFrame:
 
 def chart_statistics(charts: DataFrame) -> DataFrame:
     """One row on the whole chart table: its size, span, and share per service."""
-    days = charts.groupBy("chart_name", "chart_date").agg(F.expr("count(1) as n"), F.expr("max(position) as depth"))
+    days = charts.groupBy("chart_name", "chart_date").agg(
+        F.expr("count(1) as n"), F.expr("max(position) as depth")
+    )
 
     def entries(prefix: str) -> str:
         return f"coalesce(sum(if(startswith(chart_name, '{prefix}'), n, 0)), 0)"
@@ -72,7 +74,9 @@ def video_statistics(videos: DataFrame) -> DataFrame:
     )
 
 
-def catalog_statistics(read: Callable[[schemas.Table], DataFrame], high_popularity: int) -> DataFrame:
+def catalog_statistics(
+    read: Callable[[schemas.Table], DataFrame], high_popularity: int
+) -> DataFrame:
     """One row with the sizes of the catalogue tables and their headline figures."""
     social_days = read(schemas.SOCIAL_READINGS).select(*schemas.SOCIAL_METRICS.key).distinct()
     figures = side_by_side(
@@ -106,27 +110,38 @@ def chart_uniques(charts: DataFrame) -> DataFrame:
         F.expr("count(1) as n"),
         *(F.hll_sketch_agg(F.xxhash64(f"{name}_name"), _SKETCH_BITS).alias(name) for name in names),
     )
-    scoped = sketches.selectExpr("stack(2, 'chart', chart_name, 'all', '') as (scope, chart_name)", "n", *names)
+    scoped = sketches.selectExpr(
+        "stack(2, 'chart', chart_name, 'all', '') as (scope, chart_name)", "n", *names
+    )
     even_if_empty = charts.sparkSession.sql("select 'all' as scope, '' as chart_name, 0L as n")
     return (
         union_all([scoped.where("chart_name is not null"), even_if_empty])
         .groupBy("scope", "chart_name")
         .agg(
             F.expr("sum(n) as entry_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(f"unique_{name}s") for name in names),
+            *(
+                F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(f"unique_{name}s")
+                for name in names
+            ),
         )
     )
 
 
 def stream_quantiles(entries: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Median and 95th percentile of streams per chart, region and month, to 1/`accuracy` in rank."""
+    """Median and 95th percentile of streams per chart, region and month.
+
+    Each is a value of its group, and off by at most 1/`accuracy` of the group in rank.
+    """
     months = entries.where("streams is not null").groupBy(
         "chart_name", "region_code", F.trunc("chart_date", "month").alias("chart_month")
     )
     estimated = months.agg(
-        F.expr("count(1) as entries"), F.percentile_approx("streams", [0.5, 0.95], accuracy).alias("marks")
+        F.expr("count(1) as entries"),
+        F.percentile_approx("streams", [0.5, 0.95], accuracy).alias("marks"),
+    )
+    return estimated.selectExpr(
+        "* except (marks)", "marks[0] as median_streams", "marks[1] as p95_streams"
     )
-    return estimated.selectExpr("* except (marks)", "marks[0] as median_streams", "marks[1] as p95_streams")
 
 
 def source_reliability(screened: DataFrame) -> DataFrame:
@@ -137,7 +152,9 @@ def source_reliability(screened: DataFrame) -> DataFrame:
         F.expr("count_if(verdict = 'usable') as good"),
         F.expr("max(landed_at - fetched_at) as delay"),
     )
-    judged = request_days.selectExpr("*", f"sum(good) over (partition by {', '.join(request)}) = 0 as unanswered")
+    judged = request_days.selectExpr(
+        "*", f"sum(good) over (partition by {', '.join(request)}) = 0 as unanswered"
+    )
     return judged.groupBy("source_table", "endpoint", "fetch_date").agg(
         F.expr("sum(n) as responses"),
         F.expr("sum(good) as usable"),

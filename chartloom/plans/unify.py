@@ -102,8 +102,10 @@ def _match_graph(spellings: DataFrame, threshold: float, task_limit: int) -> Mat
     return MatchGraph.of(links, task_limit)
 
 
-def video_duplicates(videos: DataFrame, threshold: float, task_limit: int = EDGES_PER_TASK) -> DataFrame:
-    """Step 2 applied to the videos: which of them stay, and which row removed each of the others."""
+def video_duplicates(
+    videos: DataFrame, threshold: float, task_limit: int = EDGES_PER_TASK
+) -> DataFrame:
+    """Step 2 applied to the videos: which stay, and which row removed each of the others."""
     records = clean_videos(videos)
     contenders, graph = concurrently(
         videos.sparkSession,
@@ -112,7 +114,13 @@ def video_duplicates(videos: DataFrame, threshold: float, task_limit: int = EDGE
     )
     settled = remove_duplicates(contenders, graph).assign(records.rows)
     return settled.selectExpr(
-        "id", "video_id", "final_track", "final_artist", "score", "removed_by is null as kept", "removed_by"
+        "id",
+        "video_id",
+        "final_track",
+        "final_artist",
+        "score",
+        "removed_by is null as kept",
+        "removed_by",
     )
 
 
@@ -140,29 +148,40 @@ class Unification:
         names = self._variants.rows.select(*NAMES).union(self._videos.rows.select(*NAMES))
         contenders, self._graph = concurrently(
             spark,
-            lambda: Contenders.by_score(self._named(self._scored), self._variants.top_score, self._variants.rows),
+            lambda: Contenders.by_score(
+                self._named(self._scored), self._variants.top_score, self._variants.rows
+            ),
             lambda: _match_graph(names, threshold, task_limit),
         )
         self._deduplicated = remove_duplicates(contenders, self._graph)
 
     def _named(self, scored_charts: DataFrame, how: str = "inner") -> DataFrame:
-        return lookup(scored_charts, self._variants.rows.drop("id", "copies", *NAMES), _VARIANT, how)
+        return lookup(
+            scored_charts, self._variants.rows.drop("id", "copies", *NAMES), _VARIANT, how
+        )
 
     @cached_property
     def chart_records(self) -> DataFrame:
         """The chart rows that survive step 2, with their cleaned names and `spelling`."""
-        return self._named(self._scored.join(self._deduplicated.survivors(), "id", "left_semi")).drop("score")
+        return self._named(
+            self._scored.join(self._deduplicated.survivors(), "id", "left_semi")
+        ).drop("score")
 
     @cached_property
     def _places(self) -> DataFrame:
         """The line-up without its values: source, source_id, spelling, and the place as `id`."""
-        return self._line_up(self._deduplicated.survivors(), self._videos.rows.select("id", "spelling"))
+        return self._line_up(
+            self._deduplicated.survivors(), self._videos.rows.select("id", "spelling")
+        )
 
     @staticmethod
     def _line_up(charts: DataFrame, videos: DataFrame) -> DataFrame:
         return union_all(
             rows.selectExpr(
-                "* except (id)", f"'{source}' as source", "id as source_id", f"cast(id + {shift} as {_PLACE}) as id"
+                "* except (id)",
+                f"'{source}' as source",
+                "id as source_id",
+                f"cast(id + {shift} as {_PLACE}) as id",
             )
             for rows, source, shift in ((charts, "chart", 0), (videos, "youtube", _VIDEO_SHIFT))
         )
@@ -202,7 +221,12 @@ class Unification:
             F.expr(f"min_by({column}, if({column} is null, null, id)) as {column}")
             for column in CLEANED_MUSIC_DATA.columns
         )
-        return self._merged.assign(self._line_up(charts, videos)).groupBy("taker").agg(*filled).drop("taker")
+        return (
+            self._merged.assign(self._line_up(charts, videos))
+            .groupBy("taker")
+            .agg(*filled)
+            .drop("taker")
+        )
 
     @property
     def is_empty(self) -> bool:
@@ -224,10 +248,16 @@ class Unification:
         """Every chart record with every video that it matches, before any merge."""
         own = self._deduplicated.survivors().selectExpr("spelling", "spelling", "1d", "1d")
         charts = self.chart_records.selectExpr(
-            "spelling", "id as chart_id", "clean_track_name as chart_track", "clean_artist_name as chart_artist"
+            "spelling",
+            "id as chart_id",
+            "clean_track_name as chart_track",
+            "clean_artist_name as chart_artist",
         )
         videos = self._videos.rows.selectExpr(
-            "spelling as partner", "id as video_row_id", "final_track as video_track", "final_artist as video_artist"
+            "spelling as partner",
+            "id as video_row_id",
+            "final_track as video_track",
+            "final_artist as video_artist",
         )
         reach = lookup(self._graph.links.union(own), charts, ["spelling"], "inner")
         return lookup(videos, reach, ["partner"], "inner").select(
@@ -257,7 +287,9 @@ class Unification:
             self.charts.sparkSession, self._deduplicated.heirs, lambda: self._destinations("chart")
         )
         settled = self._deduplicated.assign(self._named(self._scored, "left"))
-        inherited = lookup(settled, heirs, ["taker"]).selectExpr("*", "coalesce(heir, taker) as source_id")
+        inherited = lookup(settled, heirs, ["taker"]).selectExpr(
+            "*", "coalesce(heir, taker) as source_id"
+        )
         return lookup(inherited, destinations, ["source_id"]).selectExpr(
             *self.charts.columns,
             "if(removed_by is null, coalesce(fate, 'dropped'), 'duplicate') as fate",
@@ -274,5 +306,8 @@ class Unification:
         """(source, id, fate, final_source, final_id) for every row of both tables."""
         return union_all(
             traced.selectExpr(f"'{source}' as source", "id", "fate", "final_source", "final_id")
-            for source, traced in (("chart", self.traced_charts()), ("youtube", self.traced_videos()))
+            for source, traced in (
+                ("chart", self.traced_charts()),
+                ("youtube", self.traced_videos()),
+            )
         )

@@ -13,7 +13,7 @@ SEARCH_COST = 100
 # Quota units that a usable response of each endpoint costs; any other endpoint costs 1.
 QUOTA_UNITS = {
     "search": str(SEARCH_COST),
-    "trending": "if(forall(trending.items, item -> item.id is not null), array_size(trending.items), 0)",
+    "trending": "if(forall(trending.items.id, id -> id is not null), size(trending.items), 0)",
     "videos": "array_size(array_remove(split(request_arg, ','), ''))",
     "channels": "if(array_size(channels.items) > 0, 1, 0)",
 }
@@ -43,7 +43,9 @@ def trending_reach(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """How widely and how long each video trended, beside its latest known title and views."""
     trending = videos.trending_rows(responses)
     regions = trending.groupBy("video_id").agg(F.expr("count(distinct region_code) as regions"))
-    days = trending.groupBy("video_id", F.expr("date(trending_date) as day")).agg(F.expr("min(position) as best"))
+    days = trending.groupBy(
+        "video_id", F.expr("date(trending_date) as day")
+    ).agg(F.expr("min(position) as best"))
 
     # Within a streak, the day and its number among the video's days rise in step.
     streak = "date_sub(day, row_number() over (partition by video_id order by day)) as streak"
@@ -63,7 +65,12 @@ def trending_reach(responses: DataFrame, stored: DataFrame) -> DataFrame:
 
     # A stored row has no fetch time, so it sorts before every fetched one.
     shown = ["video_id", "title", "view_count"]
-    known = union_all([stored.select(*shown, "id"), videos.detail_rows(responses).select(*shown, *videos.DETAIL_ORDER)])
+    known = union_all(
+        [
+            stored.select(*shown, "id"),
+            videos.detail_rows(responses).select(*shown, *videos.DETAIL_ORDER),
+        ]
+    )
     latest = last_by_key(known, ["video_id"], [*videos.DETAIL_ORDER, "id"]).select(*shown)
     return regions.join(reach, "video_id").join(latest, "video_id", "left")
 
@@ -89,5 +96,5 @@ def quota_report(responses: DataFrame, daily_quota: int) -> DataFrame:
         f"{remaining} as remaining_quota",
         f"100 * used_quota / {daily_quota} as efficiency",
         f"{remaining} as estimated_videos_possible",
-        f"({remaining} - pmod({remaining}, {SEARCH_COST})) div {SEARCH_COST} as estimated_searches_possible",
+        f"floor({remaining} / {SEARCH_COST}) as estimated_searches_possible",
     )

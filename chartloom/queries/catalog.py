@@ -66,15 +66,21 @@ def playlist_chart_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_release_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks of the new albums that each run found in each market."""
     tracks = catalog_runs.new_release_tracks(_responses(spark, data_dir))
-    return tracks.select(*_PLACE, "spotify_id", "name", "artist_name", "popularity", *_ALBUM, "album_type")
+    return tracks.select(
+        *_PLACE, "spotify_id", "name", "artist_name", "popularity", *_ALBUM, "album_type"
+    )
 
 
 def track_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that searches returned, and whether each is stored already."""
-    return catalog_runs.search_results(_responses(spark, data_dir), Warehouse(spark, data_dir).read(TRACKS))
+    return catalog_runs.search_results(
+        _responses(spark, data_dir), Warehouse(spark, data_dir).read(TRACKS)
+    )
 
 
-def track_popularity_history(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def track_popularity_history(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Every track's popularity day by day over the last 30 days."""
     return catalog_runs.popularity_history(_payloads(spark, data_dir), as_of)
 
@@ -82,13 +88,27 @@ def track_popularity_history(spark: SparkSession, data_dir: str, as_of: date = R
 def catalog_run_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's distinct tracks over all markets, in the order in which it met them."""
     responses = _responses(spark, data_dir)
-    tracks = catalog.with_artist_details(catalog_runs.numbered(catalog_runs.run_tracks(responses)), responses)
-    return tracks.select("run_id", "spotify_id", "seq", "region", "chart_source", "name", "popularity", *_ALBUM, *_ARTIST)
+    tracks = catalog.with_artist_details(
+        catalog_runs.numbered(catalog_runs.run_tracks(responses)), responses
+    )
+    return tracks.select(
+        "run_id",
+        "spotify_id",
+        "seq",
+        "region",
+        "chart_source",
+        "name",
+        "popularity",
+        *_ALBUM,
+        *_ARTIST,
+    )
 
 
 def catalog_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets, tracks and artists of each run."""
-    return catalog_runs.run_summary(_payloads(spark, data_dir), catalog_runs.run_tracks(_responses(spark, data_dir)))
+    return catalog_runs.run_summary(
+        _payloads(spark, data_dir), catalog_runs.run_tracks(_responses(spark, data_dir))
+    )
 
 
 def artist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +118,15 @@ def artist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = loads.load_artists(warehouse).changes
     after = _with_records(_with_stored_id(warehouse.read(ARTISTS), before), changes)
     return after.withColumn("genres", parse_json("genres", "array<string>")).select(
-        "normalized_name", "stored_id", "spotify_id", "name", "followers", "popularity", "genres", "image_url", "records"
+        "normalized_name",
+        "stored_id",
+        "spotify_id",
+        "name",
+        "followers",
+        "popularity",
+        "genres",
+        "image_url",
+        "records",
     )
 
 
@@ -109,7 +137,14 @@ def track_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = loads.load_tracks(warehouse)
     after = _with_records(_with_stored_id(warehouse.read(TRACKS), before), changes)
     return after.select(
-        "spotify_id", "stored_id", "name", "normalized_name", "artist_id", *_STORED_TRACK, "preview_url", "records"
+        "spotify_id",
+        "stored_id",
+        "name",
+        "normalized_name",
+        "artist_id",
+        *_STORED_TRACK,
+        "preview_url",
+        "records",
     )
 
 
@@ -127,15 +162,30 @@ def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.read(TRACKS)
     loads.ingest_catalog(warehouse)
     artists = warehouse.read(ARTISTS).selectExpr(
-        "id as artist_id", "normalized_name as artist_key", "name as artist_name", "followers as artist_followers"
+        "id as artist_id",
+        "normalized_name as artist_key",
+        "name as artist_name",
+        "followers as artist_followers",
+    )
+    features = warehouse.read(AUDIO_FEATURES).selectExpr(
+        "track_id as id", "true as has_features", "danceability", "tempo"
+    )
+    tracks = (
+        _with_stored_id(warehouse.read(TRACKS), before)
+        .join(features, "id", "left")
+        .fillna({"has_features": False})
     )
-    features = warehouse.read(AUDIO_FEATURES).selectExpr("track_id as id", "true as has_features", "danceability", "tempo")
-    tracks = _with_stored_id(warehouse.read(TRACKS), before).join(features, "id", "left").fillna({"has_features": False})
     return lookup(tracks, artists, ["artist_id"]).select(
-        "spotify_id", "stored_id", "name", "normalized_name", *_STORED_TRACK, *artists.columns[1:], *features.columns[1:]
+        "spotify_id",
+        "stored_id",
+        "name",
+        "normalized_name",
+        *_STORED_TRACK,
+        *artists.columns[1:],
+        *features.columns[1:],
     )
 
 
 def catalog_setup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes and headline figures of the catalogue tables, after creating any that are missing."""
+    """The sizes and headline figures of the catalogue tables, after creating missing ones."""
     return set_up_catalog(Warehouse(spark, data_dir))

@@ -25,18 +25,25 @@ def _names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_track_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chart and video title, tidied and then without its notes."""
-    tidy = _names(spark, data_dir).select("source", "id", text.clean_text("title").alias("basic_text"))
+    tidy = _names(spark, data_dir).select(
+        "source", "id", text.clean_text("title").alias("basic_text")
+    )
     return tidy.withColumn("clean_title", text.strip_notes("basic_text"))
 
 
 def clean_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist credit and channel name in its standard form."""
-    return _names(spark, data_dir).select("source", "id", text.clean_artist_name("credit").alias("clean_artist"))
+    return _names(spark, data_dir).select(
+        "source", "id", text.clean_artist_name("credit").alias("clean_artist")
+    )
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's match keys for the names of every chart row and video."""
-    keys = text.match_key("title").alias("normalized_title"), text.match_key("credit").alias("normalized_artist")
+    keys = (
+        text.match_key("title").alias("normalized_title"),
+        text.match_key("credit").alias("normalized_artist"),
+    )
     return _names(spark, data_dir).select("source", "id", *keys)
 
 
@@ -84,7 +91,9 @@ def cleaning_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for every record that the cleaner removed."""
     figures = cleaning_run.run_cleaning(Warehouse(spark, data_dir))
     kinds = dict.fromkeys(figures, "bigint") | {"retained_percent": "double"}
-    return spark.range(0, 1, 1, 1).select(*(F.lit(figures[name]).cast(kind).alias(name) for name, kind in kinds.items()))
+    return spark.range(0, 1, 1, 1).select(
+        *(F.lit(figures[name]).cast(kind).alias(name) for name, kind in kinds.items())
+    )
 
 
 def cleaned_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:

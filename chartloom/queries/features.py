@@ -18,24 +18,36 @@ def _read(spark: SparkSession, data_dir: str, *tables: schemas.Table) -> list[Da
     return list(map(Warehouse(spark, data_dir).read, tables))
 
 
-def engineered_features_build(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def engineered_features_build(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The whole feature table, for every track's label dates and for `as_of`."""
     warehouse = Warehouse(spark, data_dir)
     derived_tables.build_features(warehouse, as_of)
     return warehouse.read(schemas.ENGINEERED_FEATURES).drop("id", "created_at")
 
 
-def release_timing_features(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def release_timing_features(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Each track's age and release calendar on its label dates and on `as_of`."""
-    dates = features.feature_dates(*_read(spark, data_dir, schemas.TRACKS, schemas.POPULARITY_LABELS), as_of)
+    dates = features.feature_dates(
+        *_read(spark, data_dir, schemas.TRACKS, schemas.POPULARITY_LABELS), as_of
+    )
     return features.with_timing(dates).drop("artist_id", "release_date")
 
 
 def artist_features(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The followers, genre breadth and earlier hits of each track's artist."""
-    tracks, artists, labels = _read(spark, data_dir, schemas.TRACKS, schemas.ARTISTS, schemas.POPULARITY_LABELS)
-    rows = features.with_artist(features.feature_dates(tracks, labels, as_of), tracks, artists, labels)
-    return rows.select(*features.FEATURE_KEY, "artist_follower_count", "artist_past_hits", "artist_genre_diversity")
+    tracks, artists, labels = _read(
+        spark, data_dir, schemas.TRACKS, schemas.ARTISTS, schemas.POPULARITY_LABELS
+    )
+    rows = features.with_artist(
+        features.feature_dates(tracks, labels, as_of), tracks, artists, labels
+    )
+    return rows.select(
+        *features.FEATURE_KEY, "artist_follower_count", "artist_past_hits", "artist_genre_diversity"
+    )
 
 
 def audio_combination_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +62,12 @@ def release_competition_features(spark: SparkSession, data_dir: str) -> DataFram
 
 def social_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's growth in views from one collection day to the next, per platform."""
-    growth = social.with_growth(social.daily_metrics(*_read(spark, data_dir, schemas.SOCIAL_READINGS)))
-    return growth.select(*schemas.SOCIAL_METRICS.key, "view_count", "previous_date", "view_gain", "growth_rate")
+    growth = social.with_growth(
+        social.daily_metrics(*_read(spark, data_dir, schemas.SOCIAL_READINGS))
+    )
+    return growth.select(
+        *schemas.SOCIAL_METRICS.key, "view_count", "previous_date", "view_gain", "growth_rate"
+    )
 
 
 def social_buzz_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def daily_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def _charts_after(load, warehouse: Warehouse) -> DataFrame:
     first_id = warehouse.next_id(schemas.CHART_DATA)
     load(warehouse)
-    return warehouse.read(schemas.CHART_DATA).selectExpr("* except (id)", f"id >= {first_id} as is_new")
+    return warehouse.read(schemas.CHART_DATA).selectExpr(
+        "* except (id)", f"id >= {first_id} as is_new"
+    )
 
 
 def chart_ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +63,12 @@ def _videos_after(collector: str, warehouse: Warehouse) -> DataFrame:
     table = schemas.YOUTUBE_VIDEOS
     before = warehouse.read(table).groupBy("video_id").agg(F.expr("max(id) as stored_id"))
     ingest_videos(warehouse, collector)
-    after = warehouse.read(table).withColumn("tags", parse_list("tags")).join(before, "video_id", "left")
-    action = "case when stored_id is null then 'added' when id > stored_id then 'replaced' else 'kept' end"
+    after = (
+        warehouse.read(table)
+        .withColumn("tags", parse_list("tags"))
+        .join(before, "video_id", "left")
+    )
+    action = "if(stored_id is null, 'added', if(id > stored_id, 'replaced', 'kept'))"
     return after.selectExpr("* except (id, stored_id)", f"{action} as action")
 
 
@@ -72,12 +78,12 @@ def video_ingest_trending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_ingest_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The video table after the enhanced collector's trending and searched videos have been loaded."""
+    """The video table after loading the enhanced collector's trending and searched videos."""
     return _videos_after("enhanced", Warehouse(spark, data_dir))
 
 
 def social_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily social metrics that the raw readings give, with the number of readings behind each."""
+    """The daily social metrics of the raw readings, with the number of readings in each."""
     return maintenance.upsert_social_metrics(Warehouse(spark, data_dir)).drop("reading_id")
 
 
@@ -92,9 +98,15 @@ def retention_purge(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
     maintenance.purge_expired(warehouse, as_of)
     kept = union_all(
         warehouse.read(table).selectExpr(
-            f"'{table.name}' as table_name", f"{table.key[0]} as row_id", "track_id", f"{day} as row_date"
+            f"'{table.name}' as table_name",
+            f"{table.key[0]} as row_id",
+            "track_id",
+            f"{day} as row_date",
+        )
+        for table, day in (
+            (schemas.PREDICTIONS, "prediction_date"),
+            (schemas.SOCIAL_READINGS, "collected_date"),
         )
-        for table, day in ((schemas.PREDICTIONS, "prediction_date"), (schemas.SOCIAL_READINGS, "collected_date"))
     )
     return kept.groupBy(*kept.columns).agg(F.expr("count(1) as copies"))
 
@@ -103,7 +115,9 @@ def prediction_outcome_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     """Every logged prediction's outcome after the unknown ones have been filled in from labels."""
     warehouse = Warehouse(spark, data_dir)
     filled = maintenance.backfill_outcomes(warehouse).select("id", "filled_from")
-    after = warehouse.read(schemas.PREDICTIONS).select("id", "track_id", "prediction_date", "actual_outcome")
+    after = warehouse.read(schemas.PREDICTIONS).select(
+        "id", "track_id", "prediction_date", "actual_outcome"
+    )
     return after.join(filled, "id", "left")
 
 

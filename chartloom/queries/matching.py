@@ -33,7 +33,9 @@ def fuzzy_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of `fuzzy_duplicate_pairs`, and no others, from fewer and sharper signatures."""
-    pairs = matching.spelling_pairs(_spellings(spark, data_dir), Search(_THRESHOLD, APPROXIMATE_DROPS))
+    pairs = matching.spelling_pairs(
+        _spellings(spark, data_dir), Search(_THRESHOLD, APPROXIMATE_DROPS)
+    )
     return pairs.drop("rows1", "rows2")
 
 
@@ -62,7 +64,9 @@ def match_new_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     songs, dataset = concurrently(
         spark,
-        lambda: matching.landed_songs(chart_batch(chart_responses(warehouse.read(schemas.CHART_PAYLOADS)))),
+        lambda: matching.landed_songs(
+            chart_batch(chart_responses(warehouse.read(schemas.CHART_PAYLOADS)))
+        ),
         lambda: unify(warehouse).dataset,
     )
     return matching.match_to_dataset(songs, dataset, _THRESHOLD)
@@ -79,6 +83,8 @@ def link_videos_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     videos, catalog = concurrently(
         spark,
         lambda: clean_videos(warehouse.read(schemas.YOUTUBE_VIDEOS)).rows,
-        lambda: matching.catalog_spellings(warehouse.read(schemas.TRACKS), warehouse.read(schemas.ARTISTS)),
+        lambda: matching.catalog_spellings(
+            warehouse.read(schemas.TRACKS), warehouse.read(schemas.ARTISTS)
+        ),
     )
     return matching.link_videos(videos, catalog, _THRESHOLD)

@@ -18,13 +18,17 @@ from chartloom.sources.warehouse import Warehouse
 def tracks_for_prediction(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Track, artist, audio and label columns of the most recently loaded tracks."""
     warehouse = Warehouse(spark, data_dir)
-    return newest_inputs(training.profiles(warehouse), warehouse.read(schemas.POPULARITY_LABELS), limit)
+    return newest_inputs(
+        training.profiles(warehouse), warehouse.read(schemas.POPULARITY_LABELS), limit
+    )
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled examples, each assigned to training, validation or test."""
     examples = training.write_examples(Warehouse(spark, data_dir))
-    return examples.select("track_id", "label_date", "days_since_release", "is_hit", "popularity_score", "split")
+    return examples.select(
+        "track_id", "label_date", "days_since_release", "is_hit", "popularity_score", "split"
+    )
 
 
 def _train(spark: SparkSession, data_dir: str, learner: learners.Learner) -> training.Trained:
@@ -34,7 +38,9 @@ def _train(spark: SparkSession, data_dir: str, learner: learners.Learner) -> tra
 
 def _scores(spark: SparkSession, data_dir: str, learner: learners.Learner) -> DataFrame:
     scored = _train(spark, data_dir, learner).scored
-    return scored.where(f"{learner.target} is not null").select("track_id", "split", learner.target, learner.output)
+    return scored.where(f"{learner.target} is not null").select(
+        "track_id", "split", learner.target, learner.output
+    )
 
 
 def hit_model_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +78,9 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_experiments_run(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def model_experiments_run(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The three hit models compared on one split."""
     return training.run_experiments(Warehouse(spark, data_dir), as_of)
 
@@ -80,7 +88,9 @@ def model_experiments_run(spark: SparkSession, data_dir: str, as_of: date = REPO
 def score_new_releases(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The releases of the last 30 days ranked by their chance of a hit."""
     ranked = training.score_new_releases(Warehouse(spark, data_dir), as_of)
-    return ranked.select("track_id", "prediction_date", "days_since_release", "predicted_probability", "hit_rank")
+    return ranked.select(
+        "track_id", "prediction_date", "days_since_release", "predicted_probability", "hit_rank"
+    )
 
 
 def prediction_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

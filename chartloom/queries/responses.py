@@ -18,19 +18,25 @@ def _charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _videos(spark: SparkSession, data_dir: str, scope: str = "true") -> DataFrame:
-    return videos.video_responses(Warehouse(spark, data_dir).read(schemas.VIDEO_PAYLOADS).where(scope))
+    return videos.video_responses(
+        Warehouse(spark, data_dir).read(schemas.VIDEO_PAYLOADS).where(scope)
+    )
 
 
 def response_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response's verdict, and whether it is the answer to its request."""
     screened = screen_responses(Warehouse(spark, data_dir))
-    return screened.select("source_table", "response_id", "run_id", "endpoint", "verdict", "is_answer")
+    return screened.select(
+        "source_table", "response_id", "run_id", "endpoint", "verdict", "is_answer"
+    )
 
 
 def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably and how promptly each endpoint answered on each day."""
     warehouse = Warehouse(spark, data_dir)
-    return summaries.source_reliability(screen({table.name: warehouse.read(table) for table in schemas.PAYLOAD_TABLES}))
+    return summaries.source_reliability(
+        screen({table.name: warehouse.read(table) for table in schemas.PAYLOAD_TABLES})
+    )
 
 
 def itunes_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +94,9 @@ def trending_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quota_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video service's quota as each run of the enhanced collector used it."""
-    return video_activity.quota_report(_videos(spark, data_dir, "collector = 'enhanced'"), DEFAULTS.daily_quota)
+    return video_activity.quota_report(
+        _videos(spark, data_dir, "collector = 'enhanced'"), DEFAULTS.daily_quota
+    )
 
 
 def quota_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:

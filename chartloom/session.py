@@ -43,7 +43,11 @@ def _is_local(spark: SparkSession) -> bool:
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the session busy. A cluster may yet grow beyond the cores it has now."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (
+        cores
+        if _is_local(spark)
+        else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    )
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

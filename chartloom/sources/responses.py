@@ -8,6 +8,7 @@ been repeated, and its *answer* is its first usable response in fetch order.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ REQUEST = ("run_id", "endpoint", "request_arg")
 FETCH_DAY = "cast(date(fetched_at) as string)"
 
 
+def fetched_on(first: date, last: date) -> str:
+    """An SQL condition for the days from `first` to `last`, in a form that reaches the scan."""
+    return f"fetched_at between timestamp_ntz '{first}' and timestamp_ntz '{last} 23:59:59.999999'"
+
+
 def verdict() -> Column:
     """The first of `FAILURES` that applies to a landed row, or "usable"."""
     of_body = evaluate_once(
@@ -30,7 +36,8 @@ def verdict() -> Column:
         .when(F.isnotnull(body["error"]), "api_error")
         .otherwise("usable"),
     )
-    of_status = "case when http_status is null then 'no_reply' when http_status >= 400 then 'http_error' end"
+    of_status = """case when http_status is null then 'no_reply'
+                        when http_status >= 400 then 'http_error' end"""
     return F.coalesce(F.expr(of_status), of_body)
 
 
@@ -64,13 +71,16 @@ def usable(responses: DataFrame, *endpoints: str) -> DataFrame:
 
 def answers(usable_responses: DataFrame, *values: Column | str) -> DataFrame:
     """One row per answered request, with the given values of its answer."""
-    return first_by_key(usable_responses.select(*REQUEST, *FETCH_ORDER, *values), REQUEST, FETCH_ORDER)
+    return first_by_key(
+        usable_responses.select(*REQUEST, *FETCH_ORDER, *values), REQUEST, FETCH_ORDER
+    )
 
 
 def screen(payload_tables: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct responses of several payload tables, with `source_table` and `verdict`."""
     landed = union_all(
-        payloads.withColumn("source_table", F.lit(name)) for name, payloads in payload_tables.items()
+        payloads.withColumn("source_table", F.lit(name))
+        for name, payloads in payload_tables.items()
     )
     return decode(landed, {}).dropDuplicates(["source_table", "response_id"])
 

@@ -37,7 +37,9 @@ def video_responses(payloads: DataFrame) -> DataFrame:
 
 
 def _items(responses: DataFrame, endpoint: str) -> DataFrame:
-    return usable(responses, endpoint).selectExpr("*", f"posexplode({endpoint}.items) as (place, item)")
+    return usable(responses, endpoint).selectExpr(
+        "*", f"posexplode({endpoint}.items) as (place, item)"
+    )
 
 
 def trending_rows(responses: DataFrame) -> DataFrame:

@@ -90,7 +90,9 @@ class Warehouse:
         """Give a table in an older layout the columns it lacks, filled with their defaults."""
         bases = [change.path for change in self._live_changes(table) if change.kind == "replace"]
         stored = self.spark.read.parquet(*bases).columns if bases else table.columns
-        missing = {name: table.defaults.get(name, "null") for name in table.columns if name not in stored}
+        missing = {
+            name: table.defaults.get(name, "null") for name in table.columns if name not in stored
+        }
         if missing:
             self.replace(table, self._assemble(table, table.layout(provenance=True), missing))
         return list(missing)
@@ -176,7 +178,11 @@ class Warehouse:
         return [change for change in changes if change.number >= start]
 
     def _scan(self, paths: list[str], layout: dict[str, str]) -> DataFrame:
-        return self.spark.read.schema(ddl(layout)).parquet(*paths) if paths else no_rows(self.spark, layout)
+        return (
+            self.spark.read.schema(ddl(layout)).parquet(*paths)
+            if paths
+            else no_rows(self.spark, layout)
+        )
 
     def _assemble(
         self, table: Table, layout: dict[str, str], base_values: dict[str, str] | None = None

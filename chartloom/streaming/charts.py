@@ -37,7 +37,9 @@ def apply_responses(warehouse: Warehouse, payloads: DataFrame) -> None:
         .selectExpr(*ENTRY_KEY, "id", f"if(response_id is null, null, {place}) as held")
     )
     offered = first_by_key(chart_batch(responses), ENTRY_KEY, BATCH_ORDER)
-    compared = offered.join(first_by_key(stored, ENTRY_KEY, ["held", "id"]), list(ENTRY_KEY), "left")
+    compared = offered.join(
+        first_by_key(stored, ENTRY_KEY, ["held", "id"]), list(ENTRY_KEY), "left"
+    )
     first_id = warehouse.next_id(CHART_DATA)
     changes = fill_ids(compared.where(f"id is null or {place} < held"), BATCH_ORDER, first_id)
     corrections = changes.where("held is not null")

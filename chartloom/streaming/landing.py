@@ -40,7 +40,11 @@ def follow(warehouse: Warehouse, table: Table, pace: Pace) -> DataFrame:
 
 
 def run_stream(
-    warehouse: Warehouse, name: str, updates: DataFrame, apply: Callable[[DataFrame], object], pace: Pace
+    warehouse: Warehouse,
+    name: str,
+    updates: DataFrame,
+    apply: Callable[[DataFrame], object],
+    pace: Pace,
 ) -> None:
     """Hand each batch of `updates` to `apply`, resuming where the stream of this name stopped.
 

@@ -13,7 +13,9 @@ from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.landing import Pace, follow, run_stream
 
 
-def stream_social_totals(warehouse: Warehouse, pace: Pace = Pace(), settings: Settings = DEFAULTS) -> None:
+def stream_social_totals(
+    warehouse: Warehouse, pace: Pace = Pace(), settings: Settings = DEFAULTS
+) -> None:
     """Keep `social_intervals` current.
 
     Counts are running totals, so only a track's last reading in an interval may be added up.
@@ -25,13 +27,17 @@ def stream_social_totals(warehouse: Warehouse, pace: Pace = Pace(), settings: Se
     start = F.window("created_at", f"{settings.social_interval_hours} hours")["start"]
     dated = readings.dropDuplicates(["reading_id"]).withColumn("window_start", start)
     per_track = last_by_key(dated, SOCIAL_INTERVAL_TRACKS.key, READING_ORDER, readings="count(1)")
-    run_stream(warehouse, "social_totals", per_track, lambda batch: apply_tracks(warehouse, batch), pace)
+    run_stream(
+        warehouse, "social_totals", per_track, lambda batch: apply_tracks(warehouse, batch), pace
+    )
 
 
 def apply_tracks(warehouse: Warehouse, changed: DataFrame) -> None:
     """Store the changed per-track rows, and total the span of intervals they fall in afresh."""
     warehouse.upsert(SOCIAL_INTERVAL_TRACKS, changed)
-    first, last = changed.selectExpr("string(min(window_start))", "string(max(window_start))").first()
+    first, last = changed.selectExpr(
+        "string(min(window_start))", "string(max(window_start))"
+    ).first()
     if first is None:
         return
     touched = warehouse.read(SOCIAL_INTERVAL_TRACKS).where(

@@ -17,7 +17,11 @@ def stream_video_details(warehouse: Warehouse, pace: Pace = Pace()) -> None:
     that it mentions.
     """
     landed = follow(warehouse, VIDEO_PAYLOADS, pace).where("endpoint = 'videos'")
-    responses = decode(landed, {"videos": videos.SHAPES["videos"]}).drop("body").dropDuplicates(["response_id"])
+    responses = (
+        decode(landed, {"videos": videos.SHAPES["videos"]})
+        .drop("body")
+        .dropDuplicates(["response_id"])
+    )
     details = videos.detail_rows(responses)
     shown = [column for column in LATEST_VIDEO_DETAILS.columns if column in details.columns]
     latest = last_by_key(
@@ -28,4 +32,10 @@ def stream_video_details(warehouse: Warehouse, pace: Pace = Pace()) -> None:
         last_seen="max(fetched_at)",
         sightings="count(1)",
     )
-    run_stream(warehouse, "video_details", latest, lambda batch: warehouse.upsert(LATEST_VIDEO_DETAILS, batch), pace)
+    run_stream(
+        warehouse,
+        "video_details",
+        latest,
+        lambda batch: warehouse.upsert(LATEST_VIDEO_DETAILS, batch),
+        pace,
+    )

@@ -15,15 +15,27 @@ def _tracks_of(t, response):
     if response["endpoint"] == "playlist_tracks":
         objects = [(place, member(item, "track")) for place, item in elements(response, "items")]
     else:
-        objects = [(1, response["doc"])] if response["endpoint"] == "track" else elements(response, "tracks", "items")
+        objects = (
+            [(1, response["doc"])]
+            if response["endpoint"] == "track"
+            else elements(response, "tracks", "items")
+        )
     for place, track in objects:
         if member(track, "id") and member(track, "name") is not None:
-            artist = member(answers(t, TABLE).get((response["run_id"], "artist", member(track, "artists", 0, "id"))), "doc")
+            artist = member(
+                answers(t, TABLE).get(
+                    (response["run_id"], "artist", member(track, "artists", 0, "id"))
+                ),
+                "doc",
+            )
             yield dict(
                 response,
                 item_no=place,
                 spotify_id=track["id"],
-                **{name: track.get(name) for name in ("name", "popularity", "duration_ms", "explicit", "preview_url")},
+                **{
+                    name: track.get(name)
+                    for name in ("name", "popularity", "duration_ms", "explicit", "preview_url")
+                },
                 **{name: member(track, "album", name) for name in ("release_date", "album_type")},
                 album_name=member(track, "album", "name"),
                 artist_spotify_id=member(track, "artists", 0, "id"),
@@ -43,13 +55,18 @@ def artist_detail_rows(t):
         doc = response["doc"]
         if doc.get("name") is not None:
             plain = {name: doc.get(name) for name in ("name", "popularity", "genres")}
-            nested = dict(followers=member(doc, "followers", "total"), image_url=member(doc, "images", 0, "url"))
+            nested = dict(
+                followers=member(doc, "followers", "total"),
+                image_url=member(doc, "images", 0, "url"),
+            )
             yield dict(response, spotify_id=doc.get("id"), **plain, **nested)
 
 
 def audio_feature_rows(t):
     return [
-        response | {name: item.get(name) for name in AUDIO_MEASURES} | dict(item_no=place, spotify_id=item["id"], key_signature=item.get("key"))
+        response
+        | {name: item.get(name) for name in AUDIO_MEASURES}
+        | dict(item_no=place, spotify_id=item["id"], key_signature=item.get("key"))
         for response in usable(t, TABLE, "audio_features")
         for place, item in elements(response, "audio_features")
         if member(item, "id") is not None
@@ -64,7 +81,9 @@ def _per_market(t, endpoint, walk):
             rows = walk(start, known) if kind == endpoint else []
         except KeyError:
             continue
-        yield from (dict(row, region=region, track_no=number) for number, row in enumerate(rows, start=1))
+        yield from (
+            dict(row, region=region, track_no=number) for number, row in enumerate(rows, start=1)
+        )
 
 
 def playlist_chart_tracks(t):
@@ -76,7 +95,11 @@ def playlist_chart_tracks(t):
                 tracks = _tracks_of(t, known[run, "playlist_tracks", playlist.get("id")])
                 rows += [dict(track, chart_source=f"Spotify Featured: {name}") for track in tracks]
         popular = _tracks_of(t, known[run, "popular_search", featured["request_arg"]])
-        rows += [dict(track, chart_source="Spotify Search Popular") for track in popular if (track["popularity"] or 0) > 70]
+        rows += [
+            dict(track, chart_source="Spotify Search Popular")
+            for track in popular
+            if (track["popularity"] or 0) > 70
+        ]
         return rows[:30]
 
     return _per_market(t, "featured", walk)
@@ -107,7 +130,11 @@ def catalog_run_tracks(t):
 def catalog_run_summary(t):
     found = grouped(catalog_run_tracks(t), "run_id")
     for run_id, rows in grouped(screened(t, TABLE), "run_id").items():
-        markets = {r["request_arg"] for r in rows if r["endpoint"] in ("featured", "popular_search", "new_releases")}
+        markets = {
+            r["request_arg"]
+            for r in rows
+            if r["endpoint"] in ("featured", "popular_search", "new_releases")
+        }
         yield dict(
             run_id=run_id,
             collection_time=rows[0]["fetched_at"],
@@ -124,33 +151,64 @@ def _track_ids(t):
 def track_search_results(t):
     ids = _track_ids(t)
     return [
-        dict(r, position=r["item_no"], search_query=r["request_arg"], search_date=r["day"], stored_track_id=ids.get(r["spotify_id"]))
+        dict(
+            r,
+            position=r["item_no"],
+            search_query=r["request_arg"],
+            search_date=r["day"],
+            stored_track_id=ids.get(r["spotify_id"]),
+        )
         for r in catalog_track_rows(t, ["search"])
     ]
 
 
 def track_popularity_history(t):
-    seen = [r for r in catalog_track_rows(t) if r["popularity"] is not None and date(2025, 6, 1) <= r["day"] <= date(2025, 6, 30)]
+    seen = [
+        r
+        for r in catalog_track_rows(t)
+        if r["popularity"] is not None and date(2025, 6, 1) <= r["day"] <= date(2025, 6, 30)
+    ]
     previous = {}
     for (spotify_id, day), rows in grouped(seen, "spotify_id", "day").items():
         before, previous[spotify_id] = previous.get(spotify_id), rows[-1]
         change = before and rows[-1]["popularity"] - before["popularity"]
-        yield dict(rows[-1], snapshot_date=day, sightings=len(rows), previous_date=before and before["day"], popularity_change=change)
+        yield dict(
+            rows[-1],
+            snapshot_date=day,
+            sightings=len(rows),
+            previous_date=before and before["day"],
+            popularity_change=change,
+        )
 
 
 def stored_artists(t):
-    return [dict(a, stored_id=a["id"], genres=text.json_value(a["genres"], list), records=0) for a in ordered(t.artists, "id")]
+    return [
+        dict(a, stored_id=a["id"], genres=text.json_value(a["genres"], list), records=0)
+        for a in ordered(t.artists, "id")
+    ]
 
 
 def _find_artist(artists, spotify_id, name):
     key = text.match_key(name)
-    return next((a for a in artists if a["normalized_name"] == key or a["spotify_id"] == spotify_id is not None), None)
+    return next(
+        (
+            a
+            for a in artists
+            if a["normalized_name"] == key or a["spotify_id"] == spotify_id is not None
+        ),
+        None,
+    )
 
 
 def apply_artist(artists, record):
     artist = _find_artist(artists, record["spotify_id"], record["name"])
     if artist is None:
-        artist = dict(stored_id=None, spotify_id=record["spotify_id"], normalized_name=text.match_key(record["name"]), records=0)
+        artist = dict(
+            stored_id=None,
+            spotify_id=record["spotify_id"],
+            normalized_name=text.match_key(record["name"]),
+            records=0,
+        )
         artists.append(artist)
     artist.update(
         name=record["name"],
@@ -171,15 +229,22 @@ def artist_upsert(t):
 
 
 def _stored_tracks(t):
-    return {track["spotify_id"]: dict(track, stored_id=track["id"], records=0) for track in t.tracks}
+    return {
+        track["spotify_id"]: dict(track, stored_id=track["id"], records=0) for track in t.tracks
+    }
 
 
 def _apply_track(tracks, record, **fixed):
     fresh = dict(fixed, stored_id=None, normalized_name=text.match_key(record["name"]), records=0)
     track, released = tracks.setdefault(record["spotify_id"], fresh), record["release_date"] or ""
     track.update(
-        {name: record[name] for name in ("spotify_id", "name", "album_name", "duration_ms", "preview_url")},
-        release_date=text.day(released) or text.day(released + "-01") or text.day(released + "-01-01"),
+        {
+            name: record[name]
+            for name in ("spotify_id", "name", "album_name", "duration_ms", "preview_url")
+        },
+        release_date=text.day(released)
+        or text.day(released + "-01")
+        or text.day(released + "-01-01"),
         explicit=bool(record["explicit"]),
         popularity=record["popularity"] or 0,
         records=track["records"] + 1,
@@ -190,29 +255,49 @@ def _apply_track(tracks, record, **fixed):
 def track_upsert(t):
     tracks, artists = _stored_tracks(t), stored_artists(t)
     for record in catalog_track_rows(t, ["track"]):
-        if record["artist_name"] is not None and (artist := _find_artist(artists, record["artist_spotify_id"], record["artist_name"])):
+        if record["artist_name"] is not None and (
+            artist := _find_artist(artists, record["artist_spotify_id"], record["artist_name"])
+        ):
             _apply_track(tracks, record, artist_id=artist["id"])
     return tracks.values()
 
 
 def audio_features_replace(t):
-    ids, stored = _track_ids(t), {row["track_id"]: dict(row, action="kept") for row in t.audio_features}
-    fetched = {ids[row["spotify_id"]]: row for row in audio_feature_rows(t) if row["spotify_id"] in ids}
-    changed = {key: dict(row, track_id=key, action="replaced" if key in stored else "added") for key, row in fetched.items()}
+    ids, stored = (
+        _track_ids(t), {row["track_id"]: dict(row, action="kept") for row in t.audio_features}
+    )
+    fetched = {
+        ids[row["spotify_id"]]: row for row in audio_feature_rows(t) if row["spotify_id"] in ids
+    }
+    changed = {
+        key: dict(row, track_id=key, action="replaced" if key in stored else "added")
+        for key, row in fetched.items()
+    }
     return (stored | changed).values()
 
 
 def catalog_ingest(t):
     artists, tracks = stored_artists(t), _stored_tracks(t)
-    by_id, stored_features = {a["id"]: a for a in artists}, {row["track_id"]: row for row in t.audio_features}
+    by_id, stored_features = (
+        {a["id"]: a for a in artists}, {row["track_id"]: row for row in t.audio_features}
+    )
     for track in tracks.values():
-        track.update(artist=by_id.get(track["artist_id"]), features=stored_features.get(track["id"]))
+        track.update(
+            artist=by_id.get(track["artist_id"]), features=stored_features.get(track["id"])
+        )
 
     fetched = {(row["run_id"], row["spotify_id"]): row for row in audio_feature_rows(t)}
-    found = grouped((row for row in catalog_run_tracks(t) if row["artist_name"] is not None), "run_id")
+    found = grouped(
+        (row for row in catalog_run_tracks(t) if row["artist_name"] is not None), "run_id"
+    )
     for run in ordered(catalog_run_summary(t), "collection_time", "run_id"):
         for row in found[run["run_id"]]:
-            credit = dict(row, spotify_id=row["artist_spotify_id"], name=row["artist_name"], popularity=row["artist_popularity"])
+            credit = dict(
+                row,
+                spotify_id=row["artist_spotify_id"],
+                name=row["artist_name"],
+                popularity=row["artist_popularity"],
+            )
             track = _apply_track(tracks, row, artist=apply_artist(artists, credit), features=None)
             track["features"] = fetched.get((row["run_id"], row["spotify_id"]), track["features"])
 

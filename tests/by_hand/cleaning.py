@@ -16,7 +16,10 @@ def _names(t):
 
 
 def clean_track_titles(t):
-    return [dict(source=s, id=i, basic_text=text.tidy(raw), clean_title=text.title(raw)) for s, i, raw, _ in _names(t)]
+    return [
+        dict(source=s, id=i, basic_text=text.tidy(raw), clean_title=text.title(raw))
+        for s, i, raw, _ in _names(t)
+    ]
 
 
 def clean_artist_names(t):
@@ -25,7 +28,12 @@ def clean_artist_names(t):
 
 def normalize_names(t):
     return [
-        dict(source=s, id=i, normalized_title=text.match_key(title), normalized_artist=text.match_key(credit))
+        dict(
+            source=s,
+            id=i,
+            normalized_title=text.match_key(title),
+            normalized_artist=text.match_key(credit),
+        )
         for s, i, title, credit in _names(t)
     ]
 
@@ -34,7 +42,9 @@ def split_video_titles(t):
     for video in t.youtube_videos:
         title = text.title(video["title"])
         form, artist, track = text.split(title)
-        yield dict(video, clean_title=title, form=form, extracted_artist=artist, extracted_track=track)
+        yield dict(
+            video, clean_title=title, form=form, extracted_artist=artist, extracted_track=track
+        )
 
 
 def chart_extra_info(t):
@@ -42,7 +52,10 @@ def chart_extra_info(t):
         info = text.json_value(row["additional_info"], dict)
         state = "missing" if not row["additional_info"] else "broken" if info is None else "ok"
         info = info or {}
-        counts = {k: text.integer(info[k]) if (info.get(k) or "").isdigit() else None for k in ("playcount", "listeners")}
+        counts = {
+            k: text.integer(info[k]) if (info.get(k) or "").isdigit() else None
+            for k in ("playcount", "listeners")
+        }
         texts = {k: info.get(k) for k in ("genre", "release_date", "region")}
         yield dict(id=row["id"], info_state=state, member_count=len(info), **texts, **counts)
 
@@ -56,13 +69,19 @@ def clean_video_records(t, repair=False):
     records = []
     for video in ordered(t.youtube_videos, "id"):
         prepare = text.ungarbled if repair else lambda raw: raw
-        title, channel = text.title(prepare(video["title"])), text.credit(prepare(video["channel_title"]), repair)
+        title, channel = (
+            text.title(prepare(video["title"])),
+            text.credit(prepare(video["channel_title"]), repair),
+        )
         _, artist, track = text.split(title, repair)
         artist, track = artist or channel, track or title
         if artist and track:
             records.append(
                 video
-                | {count: video[count] or 0 for count in ("view_count", "like_count", "comment_count")}
+                | {
+                    count: video[count] or 0
+                    for count in ("view_count", "like_count", "comment_count")
+                }
                 | dict(
                     clean_title=title,
                     clean_channel=channel,
@@ -84,11 +103,16 @@ def repaired_video_records(t):
 @cache
 def _cleaned(track_name, artist_name):
     track, artist = text.title(track_name), text.credit(artist_name)
-    return dict(clean_track_name=track, clean_artist_name=artist, spelling=(track.lower(), artist.lower()))
+    return dict(
+        clean_track_name=track, clean_artist_name=artist, spelling=(track.lower(), artist.lower())
+    )
 
 
 def _named(rows):
-    cleaned = (dict(row, score=_filled(row), **_cleaned(row["track_name"], row["artist_name"])) for row in rows)
+    cleaned = (
+        dict(row, score=_filled(row), **_cleaned(row["track_name"], row["artist_name"]))
+        for row in rows
+    )
     return [row for row in cleaned if all(row["spelling"])]
 
 
@@ -103,12 +127,17 @@ def _chart_removals(t):
 
 
 def clean_chart_records(t):
-    return [row for row in _named(ordered(t.chart_data, "id")) if row["id"] not in _chart_removals(t)]
+    return [
+        row for row in _named(ordered(t.chart_data, "id")) if row["id"] not in _chart_removals(t)
+    ]
 
 
 def video_duplicate_merge(t):
     removed = _removed_ids(clean_video_records(t))
-    return [dict(r, kept=r["id"] not in removed, removed_by=removed.get(r["id"])) for r in clean_video_records(t)]
+    return [
+        dict(r, kept=r["id"] not in removed, removed_by=removed.get(r["id"]))
+        for r in clean_video_records(t)
+    ]
 
 
 _FROM_CHART = dict(
@@ -119,7 +148,10 @@ _FROM_CHART = dict(
     original_artist="artist_name",
 )
 _FROM_VIDEO = dict(
-    track_name="final_track", artist_name="final_artist", original_title="title", original_artist="channel_title"
+    track_name="final_track",
+    artist_name="final_artist",
+    original_title="title",
+    original_artist="channel_title",
 )
 
 
@@ -131,12 +163,18 @@ def _merge(t):
         ("youtube", clean_video_records(t), _FROM_VIDEO),
     ):
         for row in rows:
-            record = {column: row.get(origin.get(column, column)) for column in CLEANED_MUSIC_DATA.columns}
+            record = {
+                column: row.get(origin.get(column, column)) for column in CLEANED_MUSIC_DATA.columns
+            }
             key = source, row["id"]
-            line_up[key] = dict(record, id=key, source=source, source_id=row["id"], spelling=row["spelling"])
+            line_up[key] = dict(
+                record, id=key, source=source, source_id=row["id"], spelling=row["spelling"]
+            )
     merged = _removed_ids(list(line_up.values()))
     for loser, winner in merged.items():
-        line_up[winner] = line_up.pop(loser) | {k: v for k, v in line_up[winner].items() if v is not None}
+        line_up[winner] = (
+            line_up.pop(loser) | {k: v for k, v in line_up[winner].items() if v is not None}
+        )
     return list(line_up.values()), merged
 
 
@@ -145,15 +183,27 @@ def unified_dataset(t):
 
 
 def merge_lineage(t):
-    duplicates = {("chart", loser): ("chart", winner) for loser, winner in _chart_removals(t).items()}
+    duplicates = {
+        ("chart", loser): ("chart", winner) for loser, winner in _chart_removals(t).items()
+    }
     dataset, merged = _merge(t)
-    fates = dict.fromkeys(duplicates, "duplicate") | dict.fromkeys(merged, "merged") | {r["id"]: "kept" for r in dataset}
+    fates = (
+        dict.fromkeys(duplicates, "duplicate")
+        | dict.fromkeys(merged, "merged")
+        | {r["id"]: "kept" for r in dataset}
+    )
     pointers = duplicates | merged
     for source, rows in (("chart", t.chart_data), ("youtube", t.youtube_videos)):
         for row in rows:
             key = source, row["id"]
             final = end_of(pointers, key) if key in fates else (None, None)
-            yield dict(row, source=source, fate=fates.get(key, "dropped"), final_source=final[0], final_id=final[1])
+            yield dict(
+                row,
+                source=source,
+                fate=fates.get(key, "dropped"),
+                final_source=final[0],
+                final_id=final[1],
+            )
 
 
 def cleaning_run_report(t):
@@ -182,7 +232,13 @@ def cleaned_data_checks(t):
         checked = values(unified_dataset(t), column)
         bad = sum(map(violates, checked))
         highest = max(checked, default=None) if column == "view_count" else None
-        yield dict(check_name=name, rows_checked=len(checked), violations=bad, passed=not bad, max_value=highest)
+        yield dict(
+            check_name=name,
+            rows_checked=len(checked),
+            violations=bad,
+            passed=not bad,
+            max_value=highest,
+        )
 
 
 def _best(positions):
@@ -190,7 +246,10 @@ def _best(positions):
 
 
 def top_artists(t):
-    artists = sorted(grouped(unified_dataset(t), "artist_name").items(), key=lambda item: (-len(item[1]), item[0]))
+    artists = sorted(
+        grouped(unified_dataset(t), "artist_name").items(),
+        key=lambda item: (-len(item[1]), item[0]),
+    )
     for rank, (name, rows) in enumerate(artists[:20], start=1):
         yield dict(
             artist_name=name,
@@ -204,7 +263,9 @@ def top_artists(t):
 
 
 def chart_distribution(t):
-    counts = Counter(values([row for row in unified_dataset(t) if row["source"] == "chart"], "chart_name"))
+    counts = Counter(
+        values([row for row in unified_dataset(t) if row["source"] == "chart"], "chart_name")
+    )
     return [dict(chart_name=name, records=records) for name, records in counts.items()]
 
 
@@ -228,25 +289,37 @@ def song_chart_history(t):
 
 def _spellings(t):
     by_spelling = grouped(_named(t.chart_data), "spelling")
-    return sorted((min(values(rows, "id")), spelling, len(rows)) for spelling, rows in by_spelling.items())
+    return sorted(
+        (min(values(rows, "id")), spelling, len(rows)) for spelling, rows in by_spelling.items()
+    )
 
 
 def _similarities(first, second):
-    return dict(track_similarity=similarity(first[0], second[0]), artist_similarity=similarity(first[1], second[1]))
+    return dict(
+        track_similarity=similarity(first[0], second[0]),
+        artist_similarity=similarity(first[1], second[1]),
+    )
 
 
 def fuzzy_duplicate_pairs(t, threshold=0.85):
     for (id1, one, rows1), (id2, other, rows2) in combinations(_spellings(t), 2):
         if matches(one, other, threshold):
             names = dict(track1=one[0], artist1=one[1], track2=other[0], artist2=other[1])
-            yield dict(id1=id1, id2=id2, rows1=rows1, rows2=rows2, **names, **_similarities(one, other))
+            yield dict(
+                id1=id1, id2=id2, rows1=rows1, rows2=rows2, **names, **_similarities(one, other)
+            )
 
 
 def similarity_threshold_sweep(t):
     for percent in (80, 85, 90, 95):
         pairs = list(fuzzy_duplicate_pairs(t, percent / 100))
         rows = {pair[f"id{side}"]: pair[f"rows{side}"] for pair in pairs for side in (1, 2)}
-        yield dict(threshold_percent=percent, pairs=len(pairs), spellings=len(rows), chart_rows=sum(rows.values()))
+        yield dict(
+            threshold_percent=percent,
+            pairs=len(pairs),
+            spellings=len(rows),
+            chart_rows=sum(rows.values()),
+        )
 
 
 def duplicate_clusters(t):
@@ -255,7 +328,9 @@ def duplicate_clusters(t):
     for spelling_id, (track, artist), _ in _spellings(t):
         group = group_of[spelling_id]
         sizes = dict(cluster_spellings=len(group), cluster_rows=sum(map(rows.get, group)))
-        yield dict(spelling_id=spelling_id, track=track, artist=artist, cluster_id=min(group), **sizes)
+        yield dict(
+            spelling_id=spelling_id, track=track, artist=artist, cluster_id=min(group), **sizes
+        )
 
 
 def cross_source_pairs(t):
@@ -278,27 +353,50 @@ def match_new_chart_rows(t):
         found = [row["id"] for row in unified_dataset(t) if matches(row["spelling"], spelling)]
         source, source_id = min(found, default=(None, None))
         yield dict(
-            track=spelling[0], artist=spelling[1], entries=len(rows), matches=len(found), match_source=source, match_id=source_id
+            track=spelling[0],
+            artist=spelling[1],
+            entries=len(rows),
+            matches=len(found),
+            match_source=source,
+            match_id=source_id,
         )
 
 
 def _tracks_with_artists(t):
     artists = {artist["id"]: artist for artist in t.artists}
-    return [(track, artists[track["artist_id"]]) for track in ordered(t.tracks, "id") if track["artist_id"] in artists]
+    return [
+        (track, artists[track["artist_id"]])
+        for track in ordered(t.tracks, "id")
+        if track["artist_id"] in artists
+    ]
 
 
 def link_charts_to_catalog(t):
-    ids = {(track["normalized_name"], artist["normalized_name"]): track["id"] for track, artist in _tracks_with_artists(t)[::-1]}
+    ids = {
+        (track["normalized_name"], artist["normalized_name"]): track["id"]
+        for track, artist in _tracks_with_artists(t)[::-1]
+    }
     linked = []
     for row in ordered(t.chart_data, "id"):
-        key, day = (text.match_key(row["track_name"]), text.match_key(row["artist_name"])), text.day(row["chart_date"])
-        if all(key) and key in ids and day and row["chart_name"] is not None and (row["position"] or 0) >= 1:
+        key, day = (
+            (text.match_key(row["track_name"]), text.match_key(row["artist_name"])),
+            text.day(row["chart_date"]),
+        )
+        if all(key) and key in ids and day and row["chart_name"] is not None and (
+            row["position"] or 0
+        ) >= 1:
             linked.append(dict(row, track_id=ids[key], chart_date=day, source_id=row["id"]))
-    return [dict(rows[0], source_rows=len(rows)) for rows in grouped(linked, "track_id", "chart_name", "chart_date").values()]
+    return [
+        dict(rows[0], source_rows=len(rows))
+        for rows in grouped(linked, "track_id", "chart_name", "chart_date").values()
+    ]
 
 
 def link_videos_to_catalog(t):
-    catalog = [(track["id"], _cleaned(track["name"], artist["name"])["spelling"]) for track, artist in _tracks_with_artists(t)]
+    catalog = [
+        (track["id"], _cleaned(track["name"], artist["name"])["spelling"])
+        for track, artist in _tracks_with_artists(t)
+    ]
     for video in clean_video_records(t):
         found = [
             dict(track_id=track_id, **_similarities(spelling, video["spelling"]))
@@ -306,5 +404,9 @@ def link_videos_to_catalog(t):
             if matches(spelling, video["spelling"])
         ]
         nothing = dict(track_id=None, track_similarity=None, artist_similarity=None)
-        best = max(found, key=lambda match: (match["track_similarity"], match["artist_similarity"]), default=nothing)
+        best = max(
+            found,
+            key=lambda match: (match["track_similarity"], match["artist_similarity"]),
+            default=nothing,
+        )
         yield dict(best, video_id=video["video_id"], matches=len(found))

@@ -11,19 +11,33 @@ from tests.support import Tables, grouped, values
 
 def _absent(t, rows):
     stored = grouped(t.chart_data, *ENTRY_KEY)
-    return [dict(same[0], created_at=same[0]["fetched_at"]) for key, same in grouped(rows, *ENTRY_KEY).items() if key not in stored]
+    return [
+        dict(same[0], created_at=same[0]["fetched_at"])
+        for key, same in grouped(rows, *ENTRY_KEY).items()
+        if key not in stored
+    ]
 
 
 def _charts_with(t, rows, extras):
     table = [dict(row, is_new=False) for row in t.chart_data]
     for row_id, row in enumerate(rows, start=max([0, *values(t.chart_data, "id")]) + 1):
-        info = json.dumps({name: row[name] for name in extras[row["endpoint"]]}, separators=",:", ensure_ascii=False)
-        table.append(dict(row, id=row_id, additional_info=info, created_at=row["fetched_at"], is_new=True))
+        info = json.dumps(
+            {name: row[name] for name in extras[row["endpoint"]]},
+            separators=",:",
+            ensure_ascii=False,
+        )
+        table.append(
+            dict(row, id=row_id, additional_info=info, created_at=row["fetched_at"], is_new=True)
+        )
     return table
 
 
 def _collected(t, collector, endpoints):
-    return [row for row in responses.chart_rows(t) if row["collector"] == collector and row["endpoint"] in endpoints]
+    return [
+        row
+        for row in responses.chart_rows(t)
+        if row["collector"] == collector and row["endpoint"] in endpoints
+    ]
 
 
 def chart_ingest_append(t):
@@ -39,22 +53,43 @@ def stream_chart_ingest(t):
 
 
 def _accepted(t, collector):
-    lists = responses.trending_rows(t) + (responses.search_result_rows(t) if collector == "enhanced" else [])
+    lists = (
+        responses.trending_rows(t)
+        + (responses.search_result_rows(t) if collector == "enhanced" else [])
+    )
     listed = grouped(lists, "run_id", "video_id")
-    return [r for r in responses.video_detail_rows(t) if r["collector"] == collector and (r["run_id"], r["video_id"]) in listed]
+    return [
+        r
+        for r in responses.video_detail_rows(t)
+        if r["collector"] == collector and (r["run_id"], r["video_id"]) in listed
+    ]
 
 
 def _videos_with(t, rows):
-    stored = {v["video_id"]: dict(v, tags=text.json_value(v["tags"], list) or [], action="kept") for v in t.youtube_videos}
+    stored = {
+        v["video_id"]: dict(v, tags=text.json_value(v["tags"], list) or [], action="kept")
+        for v in t.youtube_videos
+    }
     loaded = {
-        row["video_id"]: dict(row, id=row_id, collected_at=row["fetched_at"], action="replaced" if row["video_id"] in stored else "added")
+        row["video_id"]: dict(
+            row,
+            id=row_id,
+            collected_at=row["fetched_at"],
+            action="replaced" if row["video_id"] in stored else "added",
+        )
         for row_id, row in enumerate(rows, start=max([0, *values(t.youtube_videos, "id")]) + 1)
     }
     return list((stored | loaded).values())
 
 
 def video_ingest_trending(t):
-    return _videos_with(t, [dict(row, channel_id=None, description=None, subscriber_count=0) for row in _accepted(t, "basic")])
+    return _videos_with(
+        t,
+        [
+            dict(row, channel_id=None, description=None, subscriber_count=0)
+            for row in _accepted(t, "basic")
+        ],
+    )
 
 
 def video_ingest_full(t):
@@ -63,14 +98,28 @@ def video_ingest_full(t):
 
 def stream_video_upsert(t):
     for rows in grouped(responses.video_detail_rows(t), "video_id").values():
-        yield dict(rows[-1], first_seen=rows[0]["fetched_at"], last_seen=rows[-1]["fetched_at"], sightings=len(rows))
+        yield dict(
+            rows[-1],
+            first_seen=rows[0]["fetched_at"],
+            last_seen=rows[-1]["fetched_at"],
+            sightings=len(rows),
+        )
 
 
 def daily_collection(t):
     charts = Counter(values(_collected(t, "basic", ("itunes", "musicbrainz")), "day"))
     videos = Counter(values(_accepted(t, "basic"), "day"))
-    for day in {row["fetched_at"].date() for row in t.chart_payloads + t.video_payloads if row["collector"] == "basic"}:
-        yield dict(collection_date=day, chart_records=charts[day], video_records=videos[day], total_records=charts[day] + videos[day])
+    for day in {
+        row["fetched_at"].date()
+        for row in t.chart_payloads + t.video_payloads
+        if row["collector"] == "basic"
+    }:
+        yield dict(
+            collection_date=day,
+            chart_records=charts[day],
+            video_records=videos[day],
+            total_records=charts[day] + videos[day],
+        )
 
 
 def _ranking(names):
@@ -81,11 +130,15 @@ def _ranking(names):
 def _report(charts, videos, top):
     loaded = Tables(
         chart_data=[{column: row[column] for column in CHART_DATA.columns} for row in charts],
-        youtube_videos=[{column: row[column] for column in YOUTUBE_VIDEOS.columns} for row in videos],
+        youtube_videos=[
+            {column: row[column] for column in YOUTUBE_VIDEOS.columns} for row in videos
+        ],
     )
     dataset = cleaning.unified_dataset(loaded)
     sources, total = grouped(dataset, "source"), len(dataset)
-    tracks, charted = len(set(values(dataset, "track_name"))), _ranking(values(sources["chart"], "chart_name"))
+    tracks, charted = (
+        len(set(values(dataset, "track_name"))), _ranking(values(sources["chart"], "chart_name"))
+    )
     filled = sum(len(values(dataset, column)) for column in CLEANED_MUSIC_DATA.columns) - total
     yield dict(
         status="success",

@@ -28,7 +28,9 @@ def removals(spellings, scores, match=matches):
             if earlier in removed_by:
                 break
             if later not in removed_by and match(spellings[earlier], spellings[later]):
-                loser, winner = (earlier, later) if scores[earlier] < scores[later] else (later, earlier)
+                loser, winner = (
+                    (earlier, later) if scores[earlier] < scores[later] else (later, earlier)
+                )
                 removed_by[loser] = winner
     return removed_by
 

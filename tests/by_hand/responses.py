@@ -30,18 +30,32 @@ def _verdict(status, doc):
 def screened(t, table):
     """A table's distinct responses in fetch order."""
     rows, answered = [], set()
-    for row in ordered({row["response_id"]: row for row in getattr(t, table)}.values(), "fetched_at", "response_id"):
-        doc, request = text.json_value(row["body"], dict), (row["run_id"], row["endpoint"], row["request_arg"])
+    for row in ordered(
+        {row["response_id"]: row for row in getattr(t, table)}.values(), "fetched_at", "response_id"
+    ):
+        doc, request = (
+            text.json_value(row["body"], dict), (row["run_id"], row["endpoint"], row["request_arg"])
+        )
         verdict = _verdict(row["http_status"], doc)
         is_answer = verdict == "usable" and request not in answered
         answered |= {request} if is_answer else set()
-        found = dict(doc=doc, request=request, verdict=verdict, is_answer=is_answer, day=row["fetched_at"].date())
+        found = dict(
+            doc=doc,
+            request=request,
+            verdict=verdict,
+            is_answer=is_answer,
+            day=row["fetched_at"].date(),
+        )
         rows.append(dict(row, source_table=table, **found))
     return rows
 
 
 def usable(t, table, *endpoints):
-    return [row for row in screened(t, table) if row["verdict"] == "usable" and row["endpoint"] in endpoints]
+    return [
+        row
+        for row in screened(t, table)
+        if row["verdict"] == "usable" and row["endpoint"] in endpoints
+    ]
 
 
 @cache
@@ -50,11 +64,17 @@ def answers(t, table):
 
 
 def response_screening(t):
-    return [row for table in ("chart_payloads", "video_payloads", "catalog_payloads") for row in screened(t, table)]
+    return [
+        row
+        for table in ("chart_payloads", "video_payloads", "catalog_payloads")
+        for row in screened(t, table)
+    ]
 
 
 def source_reliability(t):
-    for (table, _, day), rows in grouped(response_screening(t), "source_table", "endpoint", "day").items():
+    for (table, _, day), rows in grouped(
+        response_screening(t), "source_table", "endpoint", "day"
+    ).items():
         good = values(rows, "verdict").count("usable")
         yield dict(
             rows[0],
@@ -62,35 +82,55 @@ def source_reliability(t):
             responses=len(rows),
             usable=good,
             usable_percent=100 * good / len(rows),
-            unanswered_requests=len({row["request"] for row in rows if row["request"] not in answers(t, table)}),
-            max_delay_seconds=max((row["landed_at"] - row["fetched_at"]) // timedelta(seconds=1) for row in rows),
+            unanswered_requests=len(
+                {row["request"] for row in rows if row["request"] not in answers(t, table)}
+            ),
+            max_delay_seconds=max(
+                (row["landed_at"] - row["fetched_at"]) // timedelta(seconds=1) for row in rows
+            ),
         )
 
 
 def _texts(entry, default="", **members):
-    return {column: member(entry, *path.split("."), default=default) for column, path in members.items()}
+    return {
+        column: member(entry, *path.split("."), default=default) for column, path in members.items()
+    }
 
 
 def _chart(t, endpoint, path, describe):
     for response in usable(t, "chart_payloads", endpoint):
         rows = [
-            dict(response, entry_no=place, position=place, chart_date=str(response["day"])) | described
+            dict(response, entry_no=place, position=place, chart_date=str(response["day"]))
+            | described
             for place, entry in elements(response, *path)
             if (described := describe(response, entry))
         ]
-        if all(row[column] is not None for row in rows for column in ("track_name", "artist_name", "position")):
+        if all(
+            row[column] is not None
+            for row in rows
+            for column in ("track_name", "artist_name", "position")
+        ):
             yield from rows
 
 
 def itunes_chart_rows(t):
     def describe(response, entry):
-        size = min(response["request_limit"], 100) if response["collector"] == "enhanced" else response["request_limit"]
+        size = (
+            min(response["request_limit"], 100)
+            if response["collector"] == "enhanced"
+            else response["request_limit"]
+        )
         return dict(
             chart_name=f"iTunes Top {size} {response['request_arg'].upper()}",
             genre=member(entry, "genres", 0, "name", default=""),
             country=response["request_arg"],
             **_texts(entry, None, track_name="name", artist_name="artistName"),
-            **_texts(entry, release_date="releaseDate", itunes_url="url", collection_price="collectionPrice"),
+            **_texts(
+                entry,
+                release_date="releaseDate",
+                itunes_url="url",
+                collection_price="collectionPrice",
+            ),
         )
 
     return _chart(t, "itunes", ("feed", "results"), describe)
@@ -103,10 +143,10 @@ def _listened(entry):
 
 def lastfm_global_rows(t):
     def describe(response, entry):
-        scope = "" if response["collector"] == "basic" else "Global "
+        title = "Last.fm" if response["collector"] == "basic" else "Last.fm Global"
         return dict(
             _listened(entry),
-            chart_name=f"Last.fm {scope}Top {response['request_limit']} ({response['request_arg']})",
+            chart_name=f"{title} Top {response['request_limit']} ({response['request_arg']})",
             position=text.integer(member(entry, "@attr", "rank", default="0")),
             lastfm_url=member(entry, "url", default=""),
             period=response["request_arg"],
@@ -119,7 +159,11 @@ def lastfm_global_rows(t):
 def lastfm_country_rows(t):
     def describe(response, entry):
         country = response["request_arg"]
-        return dict(_listened(entry), chart_name=f"Last.fm {country} Top 50", region="_".join(country.lower().split(" ")))
+        return dict(
+            _listened(entry),
+            chart_name=f"Last.fm {country} Top 50",
+            region="_".join(country.lower().split(" ")),
+        )
 
     return _chart(t, "lastfm_country", ("tracks", "track"), describe)
 
@@ -128,10 +172,13 @@ def release_chart_rows(t):
     def describe(response, entry):
         recent = f"Recent Releases ({2024 if '2024' in response['request_arg'] else 2023})"
         return member(entry, "artist-credit") and dict(
-            chart_name="MusicBrainz " + ("Popular Releases" if response["collector"] == "basic" else recent),
+            chart_name="MusicBrainz "
+            + ("Popular Releases" if response["collector"] == "basic" else recent),
             track_name=member(entry, "title"),
             artist_name=member(entry, "artist-credit", 0, "artist", "name"),
-            **_texts(entry, release_date="date", country="country", musicbrainz_id="id", status="status"),
+            **_texts(
+                entry, release_date="date", country="country", musicbrainz_id="id", status="status"
+            ),
         )
 
     return _chart(t, "musicbrainz", ("releases",), describe)
@@ -139,21 +186,41 @@ def release_chart_rows(t):
 
 def chart_rows(t):
     """The rows of all four chart endpoints in fetch order."""
-    rows = [*itunes_chart_rows(t), *lastfm_global_rows(t), *lastfm_country_rows(t), *release_chart_rows(t)]
+    rows = [
+        *itunes_chart_rows(t),
+        *lastfm_global_rows(t),
+        *lastfm_country_rows(t),
+        *release_chart_rows(t),
+    ]
     return ordered(rows, "fetched_at", "response_id", "entry_no")
 
 
 def trending_rows(t):
     return [
-        dict(r, position=place, video_id=item["id"], trending_date=str(r["day"]), region_code=r["request_arg"], category="music")
+        dict(
+            r,
+            position=place,
+            video_id=item["id"],
+            trending_date=str(r["day"]),
+            region_code=r["request_arg"],
+            category="music",
+        )
         for r in usable(t, "video_payloads", "trending")
-        for place, item in takewhile(lambda element: member(element[1], "id") is not None, elements(r, "items"))
+        for place, item in takewhile(
+            lambda element: member(element[1], "id") is not None, elements(r, "items")
+        )
     ]
 
 
 def search_result_rows(t):
     return [
-        dict(r, position=place, video_id=video_id, search_query=r["request_arg"], search_date=str(r["day"]))
+        dict(
+            r,
+            position=place,
+            video_id=video_id,
+            search_query=r["request_arg"],
+            search_date=str(r["day"]),
+        )
         | dict(published_after=r["day"] - timedelta(30) if r["collector"] == "enhanced" else None)
         for r in usable(t, "video_payloads", "search")
         for place, item in elements(r, "items")
@@ -170,7 +237,12 @@ def channel_subscribers(t):
     for run_id, endpoint, channel_id in set(values(screened(t, "video_payloads"), "request")):
         if endpoint == "channels":
             answered = (run_id, endpoint, channel_id) in answers(t, "video_payloads")
-            yield dict(run_id=run_id, channel_id=channel_id, answered=answered, subscriber_count=_subscribers(t, run_id, channel_id))
+            yield dict(
+                run_id=run_id,
+                channel_id=channel_id,
+                answered=answered,
+                subscriber_count=_subscribers(t, run_id, channel_id),
+            )
 
 
 def video_detail_rows(t):
@@ -201,9 +273,16 @@ def video_detail_rows(t):
 
 
 def discovered_video_ids(t):
-    detailed, stored = grouped(video_detail_rows(t), "run_id", "video_id"), grouped(t.youtube_videos, "video_id")
-    for key, rows in grouped(trending_rows(t) + search_result_rows(t), "run_id", "video_id").items():
-        hits = {f"{endpoint}_hits": values(rows, "endpoint").count(endpoint) for endpoint in ("trending", "search")}
+    detailed, stored = (
+        grouped(video_detail_rows(t), "run_id", "video_id"), grouped(t.youtube_videos, "video_id")
+    )
+    for key, rows in grouped(
+        trending_rows(t) + search_result_rows(t), "run_id", "video_id"
+    ).items():
+        hits = {
+            f"{endpoint}_hits": values(rows, "endpoint").count(endpoint)
+            for endpoint in ("trending", "search")
+        }
         yield dict(rows[0], has_details=key in detailed, is_stored=key[1] in stored, **hits)
 
 
@@ -229,14 +308,23 @@ def _units(response):
     if response["endpoint"] == "trending":
         return len(items) * all(member(item, "id") is not None for item in items)
     asked = sum(map(bool, response["request_arg"].split(",")))
-    return {"search": 100, "videos": asked, "channels": int(bool(items))}.get(response["endpoint"], 1)
+    return {
+        "search": 100,
+        "videos": asked,
+        "channels": int(bool(items)),
+    }.get(response["endpoint"], 1)
 
 
 def quota_by_endpoint(t):
     enhanced = [row for row in screened(t, "video_payloads") if row["collector"] == "enhanced"]
     for rows in grouped(enhanced, "run_id", "endpoint").values():
         charged = [row for row in rows if row["verdict"] == "usable"]
-        yield dict(rows[0], responses=len(rows), charged_responses=len(charged), units=sum(map(_units, charged)))
+        yield dict(
+            rows[0],
+            responses=len(rows),
+            charged_responses=len(charged),
+            units=sum(map(_units, charged)),
+        )
 
 
 def quota_report(t):

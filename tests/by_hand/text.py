@@ -25,7 +25,9 @@ def _without_variants(text, opening, closing):
     while opening in text and closing in text[text.index(opening) :]:
         before, _, rest = text.partition(opening)
         inside, _, text = rest.partition(closing)
-        kept += before if inside.lower().endswith(VARIANT_WORDS) else before + opening + inside + closing
+        kept += before if inside.lower().endswith(
+            VARIANT_WORDS
+        ) else before + opening + inside + closing
     return kept + text
 
 
@@ -54,7 +56,9 @@ def credit(text, whole_words=False):
 
 def match_key(text):
     decomposed = unicodedata.normalize("NFKD", (text or "").lower())
-    return " ".join("".join(c for c in decomposed if c.isalnum() or c.isspace() or c in "_-.&'").split())
+    return " ".join(
+        "".join(c for c in decomposed if c.isalnum() or c.isspace() or c in "_-.&'").split()
+    )
 
 
 def ungarbled(text):
@@ -76,7 +80,12 @@ def _two_parts(text, separator, tail):
 
 def split(text, artist_after_by=False):
     remark = r"( *\(.*\))?"
-    forms = [(" *[-–—] *", remark + r"( *\[.*\])?"), (' *" *', ' *".*'), (" *: *", remark), ("(?i) +by +", remark)]
+    forms = [
+        (" *[-–—] *", remark + r"( *\[.*\])?"),
+        (' *" *', ' *".*'),
+        (" *: *", remark),
+        ("(?i) +by +", remark),
+    ]
     for form, (separator, tail) in enumerate(forms, start=1):
         parts = re.search(separator, text) and _two_parts(text, separator, tail)
         if parts:
@@ -102,7 +111,11 @@ def integer(text):
 
 def day(text):
     try:
-        return date.fromisoformat(text) if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text or "") else None
+        return (
+            date.fromisoformat(text)
+            if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text or "")
+            else None
+        )
     except ValueError:
         return None
 
@@ -113,4 +126,8 @@ def seconds(text, whole):
     else:
         readable = re.match(r"PT(\d+M)?(\d+S)?", text or "")
     units = {"D": 86_400, "H": 3_600, "M": 60, "S": 1}
-    return sum(int(n) * units[unit] for n, unit in re.findall(r"(\d+)(\D)", readable[0])) if readable else 0
+    return (
+        sum(int(n) * units[unit] for n, unit in re.findall(r"(\d+)(\D)", readable[0]))
+        if readable
+        else 0
+    )

@@ -7,7 +7,7 @@ from chartloom.schemas import INPUT_TABLES
 from chartloom.session import build_session
 from chartloom.sources.warehouse import Warehouse
 from tests.odd_tables import OddTables
-from tests.support import Tables, land
+from tests.support import land
 
 
 @pytest.fixture(scope="session")

@@ -11,28 +11,143 @@ from random import Random
 from chartloom.schemas import AUDIO_MEASURES, SOCIAL_COUNTS
 from tests.support import Tables
 
-SONGS = ["Paper Lantern Tide", "Paper Lanterns", "Q", "Up", "abab abba baab", "Café Ümlaut™", "夜の電車 🎵", "Suite of Moths, " * 14]
-CREDITS = ["Various Artists", "Loft Trio", "Mo & the Kites", "Ana ft. Béla x Cy", "İPEK ΟΔΟΣ", "DJ Feat featuring Z", "éfeat éft. Ft. A"]
+SONGS = [
+    "Paper Lantern Tide",
+    "Paper Lanterns",
+    "Q",
+    "Up",
+    "abab abba baab",
+    "Café Ümlaut™",
+    "夜の電車 🎵",
+    "Suite of Moths, " * 14,
+]
+CREDITS = [
+    "Various Artists",
+    "Loft Trio",
+    "Mo & the Kites",
+    "Ana ft. Béla x Cy",
+    "İPEK ΟΔΟΣ",
+    "DJ Feat featuring Z",
+    "éfeat éft. Ft. A",
+]
 NOTES = [
-    " (Official Video)", " [official  audio]", " (Club Remix)", " [Dub Version] - Topic", " (Remix 2020)", " (lyr(HD)ics)",
-    " ((hd)4K)", " - official - topic", " (credit) (live)", " [a (b mix] c)", "\u2028 –", "\x1c\u00a0", " â€œLiveâ€", "â€™s",
+    " (Official Video)",
+    " [official  audio]",
+    " (Club Remix)",
+    " [Dub Version] - Topic",
+    " (Remix 2020)",
+    " (lyr(HD)ics)",
+    " ((hd)4K)",
+    " - official - topic",
+    " (credit) (live)",
+    " [a (b mix] c)",
+    "\u2028 –",
+    "\x1c\u00a0",
+    " â€œLiveâ€",
+    "â€™s",
 ]
 NAMELESS = ["", "\xa0\u2028", " \u00a0", "(Official Video)", " — ", " - Topic", "!!!"]
-LAYOUTS = ["{a} - {t}", '{a} "{t}" clip', "{a}: {t} (Live)", "{t} BY {a}", "{t}", "Official {a} — {t}: x", "{a}–{t} (a) [b]", '{a} " " {t}']
-DURATIONS = ["PT3M5S", "PT45S", "PT3M", "PT1H2M9S", "P1DT2H", "P0D", "PT2M3.5S", "pt3m", "3:05", "PT", "PT5S\n", "", None]
-COUNTS = ["12", " +7\t", "-3", "0012", "12.7", "1,204", "1.2M", "", "9" * 19, "10000000000", "\u00a05"]
-DAYS = ["2025-06-01", "2025-06-02", "2025-06-30", "2025-02-30", "0000-01-01", "2025-6-1", "2025-06-01 ", "", None]
+LAYOUTS = [
+    "{a} - {t}",
+    '{a} "{t}" clip',
+    "{a}: {t} (Live)",
+    "{t} BY {a}",
+    "{t}",
+    "Official {a} — {t}: x",
+    "{a}–{t} (a) [b]",
+    '{a} " " {t}',
+]
+DURATIONS = [
+    "PT3M5S",
+    "PT45S",
+    "PT3M",
+    "PT1H2M9S",
+    "P1DT2H",
+    "P0D",
+    "PT2M3.5S",
+    "pt3m",
+    "3:05",
+    "PT",
+    "PT5S\n",
+    "",
+    None,
+]
+COUNTS = [
+    "12",
+    " +7\t",
+    "-3",
+    "0012",
+    "12.7",
+    "1,204",
+    "1.2M",
+    "",
+    "9" * 19,
+    "10000000000",
+    "\u00a05",
+]
+DAYS = [
+    "2025-06-01",
+    "2025-06-02",
+    "2025-06-30",
+    "2025-02-30",
+    "0000-01-01",
+    "2025-6-1",
+    "2025-06-01 ",
+    "",
+    None,
+]
 RELEASES = ["2025-06-13", "2024-02", "1999", "0000", "2025-13", "2025-02-30", "soon", ""]
-LISTS = ['["pop", "rap", "pop"]', '["rap", null]', '["Pop"]', '["jazz", "pop"]', "[]", '["pop"', '["pop"] x', "{}", "a; b", "", None]
+LISTS = [
+    '["pop", "rap", "pop"]',
+    '["rap", null]',
+    '["Pop"]',
+    '["jazz", "pop"]',
+    "[]",
+    '["pop"',
+    '["pop"] x',
+    "{}",
+    "a; b",
+    "",
+    None,
+]
 INFOS = [
-    '{"genre": "Pop", "playcount": "12", "listeners": "-1"}', '{"region": null, "Genre": "x"}', '{"genre": "a", "genre": "b"}',
-    '{"playcount": "99999999999999999999"}', "{}", '{"genre": "Po', "{'genre': 'Pop'}", '{"a": "b"} x', "[]", "null", " ", "", None, None,
+    '{"genre": "Pop", "playcount": "12", "listeners": "-1"}',
+    '{"region": null, "Genre": "x"}',
+    '{"genre": "a", "genre": "b"}',
+    '{"playcount": "99999999999999999999"}',
+    "{}",
+    '{"genre": "Po',
+    "{'genre': 'Pop'}",
+    '{"a": "b"} x',
+    "[]",
+    "null",
+    " ",
+    "",
+    None,
+    None,
 ]
 BROKEN_BODIES = [
-    None, "", "[]", "null", "<html>", '{"items": [', "{} x", "{}{}", "{},{}", "{'items': []}", '{"a": NaN}', '{"a": 1,}',
+    None,
+    "",
+    "[]",
+    "null",
+    "<html>",
+    '{"items": [',
+    "{} x",
+    "{}{}",
+    "{},{}",
+    "{'items': []}",
+    '{"a": NaN}',
+    '{"a": 1,}',
     '{"a": "two\nlines"}', '{"error": 29}', '{"error": {}}', '{"error": ""}', '{"error": false}',
 ]
-FETCH_TIMES = [datetime(2025, 5, 31, 23, 59, 59), datetime(2025, 6, 1), datetime(2025, 6, 2, 6), datetime(2025, 6, 30, 23), datetime(2025, 7, 1)]
+FETCH_TIMES = [
+    datetime(2025, 5, 31, 23, 59, 59),
+    datetime(2025, 6, 1),
+    datetime(2025, 6, 2, 6),
+    datetime(2025, 6, 30, 23),
+    datetime(2025, 7, 1),
+]
 
 
 class OddTables(Random):
@@ -48,12 +163,16 @@ class OddTables(Random):
             artists=[self.artist_row(number) for number in range(1, 13)],
             tracks=[self.track_row(number) for number in range(1, 81)],
             audio_features=self.with_ids(
-                dict(self.holes(self.audio()), track_id=track_id, created_at=None) for track_id in range(8, 84)
+                dict(self.holes(self.audio()), track_id=track_id, created_at=None)
+                for track_id in range(8, 84)
             ),
             chart_entries=self.with_ids(self.chart_entry() for _ in range(400)),
             social_readings=self.with_copies([self.reading(number) for number in range(500)]),
             popularity_labels=self.with_ids(
-                {(row["track_id"], row["label_date"]): row for row in (self.label() for _ in range(300))}.values()
+                {
+                    (row["track_id"], row["label_date"]): row
+                    for row in (self.label() for _ in range(300))
+                }.values()
             ),
             predictions=self.with_ids(self.prediction() for _ in range(200)),
         )
@@ -66,7 +185,10 @@ class OddTables(Random):
 
     def with_ids(self, rows):
         rows = list(rows)
-        return [dict(row, id=row_id) for row, row_id in zip(rows, self.sample(range(-20, 3 * len(rows)), len(rows)))]
+        return [
+            dict(row, id=row_id)
+            for row, row_id in zip(rows, self.sample(range(-20, 3 * len(rows)), len(rows)))
+        ]
 
     def with_copies(self, rows):
         rows = rows + self.choices(rows, k=len(rows) // 8)
@@ -75,21 +197,31 @@ class OddTables(Random):
     def misspelled(self, name):
         while self.chance(0.4):
             place = self.randrange(len(name) + 1)
-            name = name[:place] + self.choice(["", "a", "b", "e "]) + name[place + self.randrange(2) :]
+            name = (
+                name[:place] + self.choice(["", "a", "b", "e "]) + name[place + self.randrange(2) :]
+            )
         return name.upper() if self.chance(0.1) else name
 
     def song(self):
         if self.chance(0.05):
             return self.choice(NAMELESS)
-        return self.misspelled(self.choice(SONGS)) + (self.choice(NOTES) if self.chance(0.3) else "")
+        return (
+            self.misspelled(self.choice(SONGS)) + (self.choice(NOTES) if self.chance(0.3) else "")
+        )
 
     def credit(self):
         if self.chance(0.05):
             return self.choice(NAMELESS)
-        return CREDITS[0] if self.chance(0.35) else self.misspelled(self.choice(CREDITS)) + self.choice(["", "", " -TOPIC"])
+        return (
+            CREDITS[0]
+            if self.chance(0.35)
+            else self.misspelled(self.choice(CREDITS)) + self.choice(["", "", " -TOPIC"])
+        )
 
     def day(self):
-        return date(2025, 6, 30) - timedelta(self.choice([0, 1, 6, 7, 12, 13, 14, 30, 31, 40, 44, 90, 91, 365, 366, -2]))
+        return date(2025, 6, 30) - timedelta(
+            self.choice([0, 1, 6, 7, 12, 13, 14, 30, 31, 40, 44, 90, 91, 365, 366, -2])
+        )
 
     def track_id(self):
         return 7 if self.chance(0.3) else self.randint(1, 84)
@@ -100,7 +232,9 @@ class OddTables(Random):
     def thinned(self, value):
         """A JSON value in which a few members are absent or null."""
         if isinstance(value, dict):
-            return {name: self.thinned(inner) for name, inner in value.items() if not self.chance(0.012)}
+            return {
+                name: self.thinned(inner) for name, inner in value.items() if not self.chance(0.012)
+            }
         if isinstance(value, list):
             return [None if self.chance(0.015) else self.thinned(inner) for inner in value]
         return None if self.chance(0.012) else value
@@ -108,16 +242,24 @@ class OddTables(Random):
     def landed(self, requests):
         attempts = [request for request in requests for _ in range(self.choice([1, 2, 2]))]
         rows = []
-        for response_id, (request, document) in zip(self.sample(range(10_000), len(attempts)), attempts):
-            body = json.dumps(self.thinned(document()) | self.choice([{}, {"error": None}]), indent=self.choice([None, 1]))
+        for response_id, (request, document) in zip(
+            self.sample(range(10_000), len(attempts)), attempts
+        ):
+            body = json.dumps(
+                self.thinned(document()) | self.choice([{}, {"error": None}]),
+                indent=self.choice([None, 1]),
+            )
             fetched_at = self.choice(FETCH_TIMES)
             rows.append(
                 dict(
                     request,
                     response_id=response_id,
                     fetched_at=fetched_at,
-                    landed_at=fetched_at + timedelta(seconds=self.choice([-0.5, 0, 1.999, 90_000.5])),
-                    http_status=self.choice([None, 400, 503]) if self.chance(0.04) else self.choice([200, 399]),
+                    landed_at=fetched_at
+                    + timedelta(seconds=self.choice([-0.5, 0, 1.999, 90_000.5])),
+                    http_status=self.choice([None, 400, 503])
+                    if self.chance(0.04)
+                    else self.choice([200, 399]),
                     body=self.choice(BROKEN_BODIES) if self.chance(0.07) else body,
                 )
             )
@@ -125,25 +267,53 @@ class OddTables(Random):
 
     def chart_requests(self):
         def names():
-            return (self.song(), self.credit()) if self.chance(0.5) else (self.choice(SONGS[:3]), CREDITS[0])
+            return (
+                (self.song(), self.credit())
+                if self.chance(0.5)
+                else (self.choice(SONGS[:3]), CREDITS[0])
+            )
 
         def store_entry():
             genres = self.several(lambda: {"name": "Pop"}, 2)
-            return dict(zip(("name", "artistName"), names()), genres=genres, releaseDate="2025", url="u", collectionPrice="1.29")
+            return dict(
+                zip(("name", "artistName"), names()),
+                genres=genres,
+                releaseDate="2025",
+                url="u",
+                collectionPrice="1.29",
+            )
 
         def listened():
             song, credit = names()
             rank = self.choice(COUNTS) if self.chance(0.1) else "4"
-            return {"name": song, "artist": {"name": credit}, "@attr": {"rank": rank}, "playcount": "5", "url": "ü"}
+            return {
+                "name": song,
+                "artist": {"name": credit},
+                "@attr": {"rank": rank},
+                "playcount": "5",
+                "url": "ü",
+            }
 
         def release():
             credits = self.several(lambda: {"artist": {"name": names()[1]}}, 2)
-            return {"id": "r", "title": names()[0], "date": "2024", "status": "Official", "artist-credit": credits}
+            return {
+                "id": "r",
+                "title": names()[0],
+                "date": "2024",
+                "status": "Official",
+                "artist-credit": credits,
+            }
 
         endpoints = {
-            "itunes": (["us", "se", "straße"], lambda: {"feed": {"results": self.several(store_entry)}}),
+            "itunes": (
+                ["us", "se", "straße"],
+                lambda: {"feed": {"results": self.several(store_entry)}},
+            ),
             "lastfm_global": (["7day", ""], lambda: {"tracks": {"track": self.several(listened)}}),
-            "lastfm_country": (["New  Zealand"], lambda: {"tracks": {"track": self.several(listened)}}),
+            "lastfm_country": (
+                ["New  Zealand"],
+                lambda: {"tracks": {"track": self.several(listened)}},
+            ),
             "musicbrainz": (["date:2024", "other"], lambda: {"releases": self.several(release)}),
             "unknown": (["x"], dict),
         }
@@ -151,7 +321,16 @@ class OddTables(Random):
             for endpoint, (arguments, document) in endpoints.items():
                 for argument in arguments:
                     limit = self.choice([50, 100, 200])
-                    yield dict(run_id=run_id, collector=collector, endpoint=endpoint, request_arg=argument, request_limit=limit), document
+                    yield (
+                        dict(
+                            run_id=run_id,
+                            collector=collector,
+                            endpoint=endpoint,
+                            request_arg=argument,
+                            request_limit=limit,
+                        ),
+                        document,
+                    )
 
     def video_title(self):
         return self.choice(LAYOUTS).format(a=self.credit(), t=self.song())
@@ -172,28 +351,51 @@ class OddTables(Random):
                 thumbnails={"high": {"url": "t"}},
             )
             counts = {f"{kind}Count": self.choice(COUNTS) for kind in ("view", "like", "comment")}
-            return dict(id=video_id(), snippet=snippet, statistics=counts, contentDetails={"duration": self.choice(DURATIONS)})
+            return dict(
+                id=video_id(),
+                snippet=snippet,
+                statistics=counts,
+                contentDetails={"duration": self.choice(DURATIONS)},
+            )
 
         endpoints = {
             "trending": (["US", "GB", "NO"], lambda: {"id": video_id()}),
             "search": (["pop", ""], lambda: {"id": {"videoId": video_id()}}),
-            "channels": (["c1", "c2", ""], lambda: {"statistics": {"subscriberCount": self.choice(COUNTS)}}),
+            "channels": (
+                ["c1", "c2", ""],
+                lambda: {"statistics": {"subscriberCount": self.choice(COUNTS)}},
+            ),
             "videos": (["v1,v2", ",v3,,", ""], details),
             "playlists": (["p"], dict),
         }
         for run_id, collector in enumerate(["basic", "enhanced"] * 2):
             for endpoint, (arguments, item) in endpoints.items():
                 for argument in arguments:
-                    request = dict(run_id=run_id, collector=collector, endpoint=endpoint, request_arg=argument)
+                    request = dict(
+                        run_id=run_id, collector=collector, endpoint=endpoint, request_arg=argument
+                    )
                     yield request, lambda item=item: {"items": self.several(item, 5)}
 
     def artist_identity(self):
         name = self.choice(["Band {}", "BÁND {}!"]).format(self.randint(9, 30))
-        return {"id": self.choice([None, ""]) if self.chance(0.1) else f"a{self.randint(9, 30)}", "name": name}
+        return {
+            "id": self.choice([None, ""]) if self.chance(0.1) else f"a{self.randint(9, 30)}",
+            "name": name,
+        }
 
     def audio(self):
-        audio = {name: self.choice([0.0, 0.25, self.random()]) for name, kind in AUDIO_MEASURES.items() if kind == "double"}
-        return dict(audio, tempo=self.choice([0.0, 60.0, 90.0, 120.0, 180.0]), key_signature=3, mode=1, time_signature=4)
+        audio = {
+            name: self.choice([0.0, 0.25, self.random()])
+            for name, kind in AUDIO_MEASURES.items()
+            if kind == "double"
+        }
+        return dict(
+            audio,
+            tempo=self.choice([0.0, 60.0, 90.0, 120.0, 180.0]),
+            key_signature=3,
+            mode=1,
+            time_signature=4,
+        )
 
     def catalog_requests(self):
         def track_key():
@@ -213,11 +415,25 @@ class OddTables(Random):
             )
 
         def artist():
-            details = dict(followers={"total": self.randrange(999)}, popularity=self.randrange(100), external_urls={"web": "w"})
-            return self.artist_identity() | details | dict(genres=self.several(lambda: "pop", 2), images=self.several(lambda: {"url": "i"}, 1))
+            details = dict(
+                followers={"total": self.randrange(999)},
+                popularity=self.randrange(100),
+                external_urls={"web": "w"},
+            )
+            return (
+                self.artist_identity()
+                | details
+                | dict(
+                    genres=self.several(lambda: "pop", 2),
+                    images=self.several(lambda: {"url": "i"}, 1),
+                )
+            )
 
         def playlist():
-            return {"id": f"p{self.randrange(4)}", "name": self.choice(["TOP 50", "Laptop Beats", "Viral", "Sleep"])}
+            return {
+                "id": f"p{self.randrange(4)}",
+                "name": self.choice(["TOP 50", "Laptop Beats", "Viral", "Sleep"]),
+            }
 
         def found():
             return {"tracks": {"items": self.several(track)}}
@@ -225,14 +441,32 @@ class OddTables(Random):
         markets = ["US", "JP", "GB", "BR", "AT"]
         endpoints = {
             "featured": (markets, lambda: {"playlists": {"items": self.several(playlist, 5)}}),
-            "playlist_tracks": ([f"p{n}" for n in range(4)], lambda: {"items": self.several(lambda: {"track": track()}, 24)}),
+            "playlist_tracks": (
+                [f"p{n}" for n in range(4)],
+                lambda: {"items": self.several(lambda: {"track": track()}, 24)},
+            ),
             "popular_search": (markets, found),
             "search": (["pop", ""], found),
-            "new_releases": (markets, lambda: {"albums": {"items": self.several(lambda: {"id": f"b{self.randrange(4)}"}, 3)}}),
-            "album_tracks": ([f"b{n}" for n in range(4)], lambda: {"items": self.several(lambda: {"id": f"t{self.randrange(8)}"}, 3)}),
+            "new_releases": (
+                markets,
+                lambda: {
+                    "albums": {"items": self.several(lambda: {"id": f"b{self.randrange(4)}"}, 3)}
+                },
+            ),
+            "album_tracks": (
+                [f"b{n}" for n in range(4)],
+                lambda: {"items": self.several(lambda: {"id": f"t{self.randrange(8)}"}, 3)},
+            ),
             "track": ([f"t{n}" for n in range(8)], track),
             "artist": ([f"a{n}" for n in range(9, 24)], artist),
-            "audio_features": (["x"], lambda: {"audio_features": self.several(lambda: dict(self.audio(), id=track_key(), key=5), 25)}),
+            "audio_features": (
+                ["x"],
+                lambda: {
+                    "audio_features": self.several(
+                        lambda: dict(self.audio(), id=track_key(), key=5), 25
+                    )
+                },
+            ),
         }
         for run_id in range(4):
             for endpoint, (arguments, document) in endpoints.items():
@@ -280,7 +514,12 @@ class OddTables(Random):
             updated_at=FETCH_TIMES[0],
         )
         key = {1: "various artists", 2: "loft trio", 3: ""}.get(number, f"band {number}")
-        return dict(self.holes(row), id=number, name=CREDITS[(number - 1) % len(CREDITS)], normalized_name=key)
+        return dict(
+            self.holes(row),
+            id=number,
+            name=CREDITS[(number - 1) % len(CREDITS)],
+            normalized_name=key,
+        )
 
     def track_row(self, number):
         row = dict(
@@ -294,13 +533,25 @@ class OddTables(Random):
             created_at=self.choice(FETCH_TIMES),
             updated_at=FETCH_TIMES[0],
         )
-        names = dict(name=self.song(), normalized_name=self.choice(["paper lanterns", "q", "up", "cafe umlautTM", ""]))
+        names = dict(
+            name=self.song(),
+            normalized_name=self.choice(["paper lanterns", "q", "up", "cafe umlautTM", ""]),
+        )
         artist_id = 1 if self.chance(0.3) else self.randint(1, 14)
-        return dict(self.holes(row), id=number, spotify_id=f"t{number}", artist_id=artist_id, **names)
+        return dict(
+            self.holes(row), id=number, spotify_id=f"t{number}", artist_id=artist_id, **names
+        )
 
     def chart_entry(self):
-        row = dict(region_code="US", chart_type="x", streams=self.choice([0, 400_000, 1_000_000]), created_at=None)
-        place = dict(chart_name=self.choice("AB"), position=self.randint(1, 9), chart_date=self.day())
+        row = dict(
+            region_code="US",
+            chart_type="x",
+            streams=self.choice([0, 400_000, 1_000_000]),
+            created_at=None,
+        )
+        place = dict(
+            chart_name=self.choice("AB"), position=self.randint(1, 9), chart_date=self.day()
+        )
         return dict(self.holes(row), track_id=self.track_id(), **place)
 
     def reading(self, number):
@@ -316,9 +567,17 @@ class OddTables(Random):
         )
 
     def label(self):
-        row = dict.fromkeys(("streams_first_week", "streams_first_month", "peak_chart_position", "chart_weeks"), self.randrange(99))
+        row = dict.fromkeys(
+            ("streams_first_week", "streams_first_month", "peak_chart_position", "chart_weeks"),
+            self.randrange(99),
+        )
         row.update(popularity_score=100 * self.random(), label_criteria="x", created_at=None)
-        return dict(self.holes(row), track_id=self.track_id(), label_date=self.day(), is_hit=self.chance(0.3))
+        return dict(
+            self.holes(row),
+            track_id=self.track_id(),
+            label_date=self.day(),
+            is_hit=self.chance(0.3),
+        )
 
     def prediction(self):
         row = dict(
@@ -329,5 +588,10 @@ class OddTables(Random):
             actual_outcome=self.choice([True, False, None]),
             created_at=None,
         )
-        model = dict(model_name="m", model_version=self.choice(["1.1", "1.10"]) if self.chance(0.9) else str(self.randrange(9)))
+        model = dict(
+            model_name="m",
+            model_version=self.choice(["1.1", "1.10"])
+            if self.chance(0.9)
+            else str(self.randrange(9)),
+        )
         return dict(self.holes(row), track_id=self.track_id(), prediction_date=self.day(), **model)

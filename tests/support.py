@@ -30,7 +30,12 @@ class Tables:
 
     @classmethod
     def read(cls, folder):
-        return cls(**{t.name: pq.read_table(f"{folder}/{t.name}.parquet").to_pylist() for t in INPUT_TABLES})
+        return cls(
+            **{
+                t.name: pq.read_table(f"{folder}/{t.name}.parquet").to_pylist()
+                for t in INPUT_TABLES
+            }
+        )
 
 
 def land(folder, table, rows):
@@ -38,7 +43,9 @@ def land(folder, table, rows):
     path = Path(folder) / f"{table.name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.columns.items()])
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / f"part-{len(list(path.iterdir()))}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(list(rows), schema), path / f"part-{len(list(path.iterdir()))}.parquet"
+    )
 
 
 def frame(spark, rows, schema):
@@ -59,7 +66,10 @@ def tuples_of(result):
 def apply(spark, function, texts):
     """A column function's results for a list of texts."""
     rows = frame(spark, list(enumerate(texts)), "place bigint, text string")
-    return [row["value"] for row in sorted(rows.select("place", function("text").alias("value")).collect())]
+    return [
+        row["value"]
+        for row in sorted(rows.select("place", function("text").alias("value")).collect())
+    ]
 
 
 def run_sql(folder, statement):
@@ -67,7 +77,8 @@ def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
             path = Path(folder) / f"{table.name}.parquet"
-            connection.execute(f"create view {table.name} as from '{path / '*.parquet' if path.is_dir() else path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"create view {table.name} as from '{files}'")
         return pa.table(connection.sql(statement))
 
 
@@ -92,15 +103,18 @@ def values(rows, column):
 
 
 def assert_same_rows(result, expected):
-    """A DataFrame or Arrow table holds the expected dicts, in any order; their other members are ignored."""
+    """A DataFrame or Arrow table holds the expected dicts, in any order, in its columns."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     columns = table.column_names
 
     def in_order(rows):
         listed = [[row[column] for column in columns] for row in rows]
-        return sorted(listed, key=lambda row: repr([f"{v:.6g}" if isinstance(v, float) else v for v in row]))
+        return sorted(
+            listed, key=lambda row: repr([f"{v:.6g}" if isinstance(v, float) else v for v in row])
+        )
 
     found, wanted = in_order(table.to_pylist()), in_order(expected)
     for row, other in zip(found, wanted):
-        assert row == [pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in other], columns
+        close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in other]
+        assert dict(zip(columns, row)) == dict(zip(columns, close))
     assert len(found) == len(wanted)

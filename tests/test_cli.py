@@ -17,7 +17,14 @@ def run(warehouse, *words):
 
 def test_cleaning_follows_the_settings_file_and_checks_set_the_exit_code(blank, tmp_path):
     names = ["Paper Lantern", "Paper Lanterns", "paper lantern (HD)"]
-    land(blank.source, schemas.CHART_DATA, [dict(id=n, track_name=name, artist_name="A", chart_date="x") for n, name in enumerate(names)])
+    land(
+        blank.source,
+        schemas.CHART_DATA,
+        [
+            dict(id=n, track_name=name, artist_name="A", chart_date="x")
+            for n, name in enumerate(names)
+        ],
+    )
     (tmp_path / "settings.json").write_text('{"similarity_threshold": 0.99}')
     assert run(blank, "check") == 1
     assert run(blank, "clean", "--settings", str(tmp_path / "settings.json")) == 0
@@ -32,9 +39,27 @@ def test_a_run_without_records_or_without_input_exits_with_1(blank):
 
 
 def test_purge_takes_the_date_and_both_periods(warehouse):
-    assert run(warehouse, "purge", "--as-of", "2025-06-30", "--keep-predictions-days", "6", "--keep-social-days", "0") == 0
-    assert min(values(rows_of(warehouse.read(schemas.PREDICTIONS)), "prediction_date")) == date(2025, 6, 24)
-    assert min(values(rows_of(warehouse.read(schemas.SOCIAL_READINGS)), "collected_date")) == date(2025, 6, 30)
+    assert (
+        run(
+            warehouse,
+            "purge",
+            "--as-of",
+            "2025-06-30",
+            "--keep-predictions-days",
+            "6",
+            "--keep-social-days",
+            "0",
+        )
+        == 0
+    )
+    assert (
+        min(values(rows_of(warehouse.read(schemas.PREDICTIONS)), "prediction_date"))
+        == date(2025, 6, 24)
+    )
+    assert (
+        min(values(rows_of(warehouse.read(schemas.SOCIAL_READINGS)), "collected_date"))
+        == date(2025, 6, 30)
+    )
 
 
 def test_a_query_is_written_to_a_new_folder_only(warehouse):
@@ -43,7 +68,9 @@ def test_a_query_is_written_to_a_new_folder_only(warehouse):
     assert pq.read_table(warehouse.target).num_rows == 8
 
 
-@pytest.mark.parametrize("text", ['{"similarity_threshold": 85}', '{"social_interval_hours": 7}', '{"treshold": 0.9}'])
+@pytest.mark.parametrize(
+    "text", ['{"similarity_threshold": 85}', '{"social_interval_hours": 7}', '{"treshold": 0.9}']
+)
 def test_bad_settings_are_refused(text):
     with pytest.raises((TypeError, ValueError)):
         Settings.from_json(text)

@@ -1,4 +1,4 @@
-"""Duplicate removal and connected components on random graphs, against the rule applied pair by pair."""
+"""Duplicate removal and connected components on random graphs, against plain loops."""
 
 from random import Random
 
@@ -16,10 +16,23 @@ LINKS = "spelling bigint, partner bigint"
 def random_case(seed, families, row_count):
     """Families of six spellings with links that need not be mutual or transitive."""
     random = Random(seed)
-    links = {(6 * family + one, 6 * family + other) for family in range(families) for one in range(6) for other in range(6)}
-    links = {(one, other) for one, other in sorted(links) if one != other and random.random() < 0.35}
+    links = {
+        (6 * family + one, 6 * family + other)
+        for family in range(families)
+        for one in range(6)
+        for other in range(6)
+    }
+    links = {
+        (one, other) for one, other in sorted(links) if one != other and random.random() < 0.35
+    }
     ids = sorted(random.sample(range(-50, 10 * row_count), row_count))
-    return [(row_id, random.randrange(6 * families), random.choice([1, 2, 2, 3, 3, 3, 4])) for row_id in ids], links
+    return (
+        [
+            (row_id, random.randrange(6 * families), random.choice([1, 2, 2, 3, 3, 3, 4]))
+            for row_id in ids
+        ],
+        links,
+    )
 
 
 def check(spark, rows, links, task_limit):
@@ -32,9 +45,17 @@ def check(spark, rows, links, task_limit):
     outcome = remove_duplicates(Contenders.by_score(scored, max(scores)), graph)
     settled, heirs = rows_of(outcome.assign(scored)), dict(tuples_of(outcome.heirs()))
 
-    assert sorted((row["id"], row["removed_by"]) for row in settled) == [(row_id, expected.get(row_id)) for row_id in ids]
-    assert sorted(values(rows_of(outcome.survivors()), "id")) == [row_id for row_id in ids if row_id not in expected]
-    assert all(heirs.get(row["taker"], row["taker"]) == end_of(expected, row["id"]) for row in settled)
+    assert (
+        sorted((row["id"], row["removed_by"]) for row in settled)
+        == [(row_id, expected.get(row_id)) for row_id in ids]
+    )
+    assert (
+        sorted(values(rows_of(outcome.survivors()), "id"))
+        == [row_id for row_id in ids if row_id not in expected]
+    )
+    assert all(
+        heirs.get(row["taker"], row["taker"]) == end_of(expected, row["id"]) for row in settled
+    )
 
 
 def test_components_played_in_tasks(spark):
@@ -46,7 +67,10 @@ def test_components_too_large_for_a_task(spark):
 
 
 def test_a_hot_spelling_without_a_complete_row(spark):
-    rows = [(row_id, 0, 1 + row_id // 900) for row_id in range(0, 2_000, 2)] + [(1_001, 1, 3), (1_501, 2, 4)]
+    rows = (
+        [(row_id, 0, 1 + row_id // 900) for row_id in range(0, 2_000, 2)]
+        + [(1_001, 1, 3), (1_501, 2, 4)]
+    )
     check(spark, sorted(rows), {(0, 1), (1, 0), (1, 2)}, task_limit=50)
 
 
@@ -62,11 +86,18 @@ def test_connected_components(spark, edges_per_task):
     random = Random(3)
     chain = [(node, node + 1) for node in range(200)]
     star = [(1_000, 1_000 + leaf) for leaf in range(100)]
-    edges = chain + star + [(random.randint(2_000, 2_200), random.randint(2_000, 2_200)) for _ in range(100)]
+    edges = (
+        chain
+        + star
+        + [(random.randint(2_000, 2_200), random.randint(2_000, 2_200)) for _ in range(100)]
+    )
     found = rows_of(connected_components(frame(spark, edges, LINKS), edges_per_task=edges_per_task))
     expected = groups({node for edge in edges for node in edge}, edges)
     assert len(found) == len(expected)
-    assert all(set(values(rows, "node")) == expected[name] for name, rows in grouped(found, "component").items())
+    assert all(
+        set(values(rows, "node")) == expected[name]
+        for name, rows in grouped(found, "component").items()
+    )
 
 
 def test_pointers_are_followed_to_their_end(spark):

@@ -33,23 +33,44 @@ def test_failed_responses_are_quarantined_once_as_they_landed(warehouse, odd_tab
     for _ in range(2):
         screen_responses(warehouse)
     for payloads, quarantine in schemas.QUARANTINES.items():
-        failed = [row for row in responses.screened(odd_tables, payloads.name) if row["verdict"] != "usable"]
+        failed = [
+            row
+            for row in responses.screened(odd_tables, payloads.name)
+            if row["verdict"] != "usable"
+        ]
         assert_same_rows(warehouse.read(quarantine), failed)
 
 
 @pytest.mark.parametrize(
-    "load, by_hand", [(append_charts, loading.chart_ingest_append), (insert_absent_charts, loading.chart_ingest_if_absent)]
+    "load, by_hand",
+    [
+        (append_charts, loading.chart_ingest_append),
+        (insert_absent_charts, loading.chart_ingest_if_absent),
+    ],
 )
-def test_chart_ids_rise_in_fetch_order_and_a_second_load_adds_nothing(warehouse, odd_tables, load, by_hand):
+def test_chart_ids_rise_in_fetch_order_and_a_second_load_adds_nothing(
+    warehouse, odd_tables, load, by_hand
+):
     expected = by_hand(odd_tables)
     load(warehouse)
     first = latest_report(warehouse, "chart_ingest")
     load(warehouse)
     second = latest_report(warehouse, "chart_ingest")
     assert (first["saved"], second["saved"]) == (sum(values(expected, "is_new")), 0)
-    collector, endpoints = ("basic", BASIC_EXTRAS) if load is append_charts else ("enhanced", [*ENHANCED_EXTRAS, "unknown"])
-    read = [r for r in responses.screened(odd_tables, "chart_payloads") if r["collector"] == collector and r["endpoint"] in endpoints]
-    assert first["skipped_responses"] == {failure: values(read, "verdict").count(failure) for failure in FAILURES}
+    collector, endpoints = (
+        ("basic", BASIC_EXTRAS)
+        if load is append_charts
+        else ("enhanced", [*ENHANCED_EXTRAS, "unknown"])
+    )
+    read = [
+        r
+        for r in responses.screened(odd_tables, "chart_payloads")
+        if r["collector"] == collector and r["endpoint"] in endpoints
+    ]
+    assert (
+        first["skipped_responses"]
+        == {failure: values(read, "verdict").count(failure) for failure in FAILURES}
+    )
     if load is insert_absent_charts:
         assert second["duplicates"] == first["saved"] + first["duplicates"]
     assert_same_rows(warehouse.read(schemas.CHART_DATA), expected)
@@ -59,23 +80,35 @@ def test_responses_stay_loaded_after_their_rows_were_removed_as_repeats(warehous
     append_charts(warehouse)
     maintenance.deduplicate_chart_history(warehouse)
     assert append_charts(warehouse)[1]["saved"] == 0
-    assert set(values(rows_of(maintenance.deduplicate_chart_history(warehouse)), "duplicates_removed")) == {0}
+    assert (
+        set(values(rows_of(maintenance.deduplicate_chart_history(warehouse)), "duplicates_removed"))
+        == {0}
+    )
 
 
 def test_a_second_video_load_changes_nothing(warehouse, odd_tables):
     report = ingest_videos(warehouse, "enhanced").report
     assert report["quota_used"] == sum(values(responses.quota_report(odd_tables), "used_quota"))
     ingest_videos(warehouse, "enhanced")
-    assert_same_rows(warehouse.read(schemas.YOUTUBE_VIDEOS).drop("tags"), loading.video_ingest_full(odd_tables))
-    for table, by_hand in zip(VIDEO_TABLES[1:], (responses.trending_rows, responses.search_result_rows)):
+    assert_same_rows(
+        warehouse.read(schemas.YOUTUBE_VIDEOS).drop("tags"), loading.video_ingest_full(odd_tables)
+    )
+    for table, by_hand in zip(
+        VIDEO_TABLES[1:], (responses.trending_rows, responses.search_result_rows)
+    ):
         rows = [row for row in by_hand(odd_tables) if row["collector"] == "enhanced"]
-        expected = [dict(row, id=n, created_at=row["fetched_at"], relevance_score=None) for n, row in enumerate(rows, 1)]
+        expected = [
+            dict(row, id=n, created_at=row["fetched_at"], relevance_score=None)
+            for n, row in enumerate(rows, 1)
+        ]
         assert_same_rows(warehouse.read(table), expected)
 
 
 def test_days_loaded_one_by_one_give_the_same_tables_as_all_together(warehouse):
     tables = (schemas.CHART_DATA, *VIDEO_TABLES[:2], schemas.COLLECTION_LOG)
-    days = sorted(values(rows_of(daily.collect_days(warehouse, last=date(2025, 6, 2))), "collection_date"))
+    days = sorted(
+        values(rows_of(daily.collect_days(warehouse, last=date(2025, 6, 2))), "collection_date")
+    )
     singly = another(warehouse)
     for day in [*days, days[0]]:
         daily.collect_days(singly, day, day)
@@ -96,22 +129,36 @@ def test_a_failed_day_does_not_block_later_days(warehouse, monkeypatch):
     ]
 
 
-def test_an_artist_keeps_its_id_and_values_when_the_records_are_applied_again(warehouse, odd_tables):
-    assigned = {(row["spotify_id"], row["name"]): row["artist_id"] for row in rows_of(load_artists(warehouse).artist_ids)}
+def test_an_artist_keeps_its_id_and_values_when_the_records_are_applied_again(
+    warehouse, odd_tables
+):
+    assigned = {
+        (row["spotify_id"], row["name"]): row["artist_id"]
+        for row in rows_of(load_artists(warehouse).artist_ids)
+    }
     once = snapshot(warehouse, schemas.ARTISTS)
     load_artists(warehouse)
     assert snapshot(warehouse, schemas.ARTISTS) == once
 
-    stored, by_hand, last_applied = {row["id"]: row for row in once["artists"]}, catalog.stored_artists(odd_tables), {}
+    stored, by_hand, last_applied = (
+        {row["id"]: row for row in once["artists"]}, catalog.stored_artists(odd_tables), {}
+    )
     for record in catalog.artist_detail_rows(odd_tables):
         artist_id = assigned[record["spotify_id"], record["name"]]
-        assert stored[artist_id]["normalized_name"] == catalog.apply_artist(by_hand, record)["normalized_name"]
+        assert (
+            stored[artist_id]["normalized_name"]
+            == catalog.apply_artist(by_hand, record)["normalized_name"]
+        )
         last_applied[artist_id] = record["fetched_at"]
     assert all(stored[artist_id]["updated_at"] == time for artist_id, time in last_applied.items())
-    assert min(set(stored) - set(values(odd_tables.artists, "id"))) > max(values(odd_tables.tracks, "artist_id"))
+    assert min(
+        set(stored) - set(values(odd_tables.artists, "id"))
+    ) > max(values(odd_tables.tracks, "artist_id"))
 
 
-def test_a_catalogue_load_stopped_between_two_tables_ends_the_same_after_a_restart(warehouse, monkeypatch):
+def test_a_catalogue_load_stopped_between_two_tables_ends_the_same_after_a_restart(
+    warehouse, monkeypatch
+):
     tables = (schemas.ARTISTS, schemas.TRACKS, schemas.AUDIO_FEATURES, schemas.CATALOG_RUNS)
     report = ingest_catalog(warehouse)
     stopped = another(warehouse)
@@ -130,27 +177,44 @@ def test_a_catalogue_load_stopped_between_two_tables_ends_the_same_after_a_resta
 
 def test_social_readings_are_merged_into_the_stored_days(blank):
     def reading(track_id, hour, views, **more):
-        day = dict(platform="tiktok", collected_date=REPORT_DATE, created_at=datetime(2025, 6, 30, hour))
+        day = dict(
+            platform="tiktok", collected_date=REPORT_DATE, created_at=datetime(2025, 6, 30, hour)
+        )
         return dict(day, track_id=track_id, view_count=views, **more)
 
-    land(blank.source, schemas.SOCIAL_METRICS, [reading(track, 12, 10, id=track) for track in (1, 2, 3)])
-    land(blank.source, schemas.SOCIAL_READINGS, [reading(track, hour, 99, reading_id=track) for track, hour in ((2, 18), (3, 6), (4, 6))])
+    land(
+        blank.source,
+        schemas.SOCIAL_METRICS,
+        [reading(track, 12, 10, id=track) for track in (1, 2, 3)],
+    )
+    land(
+        blank.source,
+        schemas.SOCIAL_READINGS,
+        [reading(track, hour, 99, reading_id=track) for track, hour in ((2, 18), (3, 6), (4, 6))],
+    )
     for _ in range(2):
         maintenance.upsert_social_metrics(blank)
-        stored = tuples_of(blank.read(schemas.SOCIAL_METRICS).selectExpr("track_id", "view_count", "least(id, 4)"))
+        stored = tuples_of(
+            blank.read(schemas.SOCIAL_METRICS).selectExpr("track_id", "view_count", "least(id, 4)")
+        )
         assert stored == [(1, 10, 1), (2, 99, 2), (3, 10, 3), (4, 99, 4)]
 
 
 def test_backfill_changes_no_other_column(warehouse, odd_tables):
     maintenance.backfill_outcomes(warehouse)
-    assert_same_rows(warehouse.read(schemas.PREDICTIONS).drop("actual_outcome"), odd_tables.predictions)
+    assert_same_rows(
+        warehouse.read(schemas.PREDICTIONS).drop("actual_outcome"), odd_tables.predictions
+    )
 
 
 def test_features_and_labels_are_replaced_by_a_second_run(warehouse):
     for _ in range(2):
         written = derived_tables.build_features(warehouse, REPORT_DATE)
         labelled = derived_tables.label_hits(warehouse, REPORT_DATE).count()
-    features, labels = (rows_of(warehouse.read(table)) for table in (schemas.ENGINEERED_FEATURES, schemas.HIT_LABELS))
+    features, labels = (
+        rows_of(warehouse.read(table))
+        for table in (schemas.ENGINEERED_FEATURES, schemas.HIT_LABELS)
+    )
     assert len(features) == len(set(values(features, "id"))) == written
     assert [(row["label_date"], row["label_criteria"]) for row in labels] == labelled * [
         (REPORT_DATE, "first-week streams in the top 5% and at least 1000000")
@@ -177,14 +241,22 @@ def test_an_unreadable_source_does_not_stop_the_run(blank, odd_tables):
     assert saved["failed_sources"] == ["charts"] and row.items() <= saved.items()
 
 
-def test_the_extended_run_keeps_to_its_markets_and_reports_on_the_chart_table(warehouse, odd_tables):
+def test_the_extended_run_keeps_to_its_markets_and_reports_on_the_chart_table(
+    warehouse, odd_tables
+):
     (row,) = rows_of(full_run.run_extended(warehouse))
     charts = rows_of(warehouse.read(schemas.CHART_DATA))
     names = set(values(charts, "chart_name"))
     assert {name.split()[-1] for name in names if name.startswith("iTunes")} == {"US"}
-    assert set(values(rows_of(warehouse.read(schemas.YOUTUBE_TRENDING)), "region_code")) == {"US", "GB"}
+    assert (
+        set(values(rows_of(warehouse.read(schemas.YOUTUBE_TRENDING)), "region_code"))
+        == {"US", "GB"}
+    )
     assert (row["chart_entries"], row["unique_charts"]) == (len(charts), len(names))
     assert row["total_records"] == warehouse.read(schemas.CLEANED_MUSIC_DATA).count()
     saved = latest_report(warehouse, "extended_run")
     assert sum(values(saved["chart_summary"], "entry_count")) == len(charts)
-    assert values(saved["quota_report"], "run_id") == sorted(values(responses.quota_report(odd_tables), "run_id"))
+    assert (
+        values(saved["quota_report"], "run_id")
+        == sorted(values(responses.quota_report(odd_tables), "run_id"))
+    )

@@ -17,19 +17,30 @@ from tests.support import Tables, assert_same_rows, grouped, ordered, rows_of, v
 
 
 def area_under_curve(rows):
-    scores = {hit: values(group, "predicted_probability") for hit, group in grouped(rows, "is_hit").items()}
-    return fmean((hit > other) + (hit == other) / 2 for hit in scores[True] for other in scores[False])
+    scores = {
+        hit: values(group, "predicted_probability")
+        for hit, group in grouped(rows, "is_hit").items()
+    }
+    return fmean(
+        (hit > other) + (hit == other) / 2 for hit in scores[True] for other in scores[False]
+    )
 
 
 def usable_tracks(t):
     artists, measured = set(values(t.artists, "id")), set(values(t.audio_features, "track_id"))
-    return {r["id"]: r for r in t.tracks if r["artist_id"] in artists and r["id"] in measured and r["release_date"]}
+    return {
+        r["id"]: r
+        for r in t.tracks
+        if r["artist_id"] in artists and r["id"] in measured and r["release_date"]
+    }
 
 
 def examples_by_hand(t):
     tracks, examples = usable_tracks(t), {}
     for label in ordered(t.popularity_labels, "label_date"):
-        if label["track_id"] in tracks and 1 <= (age := (label["label_date"] - tracks[label["track_id"]]["release_date"]).days) <= 30:
+        if label["track_id"] in tracks and 1 <= (
+            age := (label["label_date"] - tracks[label["track_id"]]["release_date"]).days
+        ) <= 30:
             examples.setdefault(label["track_id"], dict(label, days_since_release=age))
     return examples
 
@@ -47,8 +58,14 @@ def test_examples_take_the_earliest_label_after_release(warehouse, odd_tables):
 def test_the_split_has_its_shares_and_ignores_the_layout(large):
     examples = rows_of(training.write_examples(large).select("track_id", "split"))
     for split, share in {"train": 0.64, "validation": 0.16, "test": 0.2}.items():
-        assert values(examples, "split").count(split) / len(examples) == pytest.approx(share, abs=2 / sqrt(len(examples)))
-    shuffled = training_examples(training.profiles(large).repartition(5), large.read(schemas.POPULARITY_LABELS).repartition(3))
+        assert (
+            values(examples, "split").count(split) / len(examples)
+            == pytest.approx(share, abs=2 / sqrt(len(examples)))
+        )
+    shuffled = training_examples(
+        training.profiles(large).repartition(5),
+        large.read(schemas.POPULARITY_LABELS).repartition(3),
+    )
     assert_same_rows(shuffled.select("track_id", "split"), examples)
 
 
@@ -58,14 +75,18 @@ def test_experiments_record_saved_models_that_tell_unseen_hits(large):
     assert [row for row in results if row["is_best"]] == ordered(results, "validation_auc")[-1:]
     for learner in learners.HIT_LEARNERS:
         (result,), (record,) = grouped(results, "model_type")[learner.name], recorded[learner.name]
-        scored = learner.score(training.load_model(large, learner.name), large.read(schemas.TRAINING_EXAMPLES))
+        scored = learner.score(
+            training.load_model(large, learner.name), large.read(schemas.TRAINING_EXAMPLES)
+        )
         unseen = rows_of(scored.where("split = 'test'").select("is_hit", "predicted_probability"))
         assert record["auc_score"] == result["auc_score"] == pytest.approx(area_under_curve(unseen))
         assert result["auc_score"] >= 0.85 and result["test_rows"] == len(unseen)
         assert json.loads(record["features_used"]) == list(learners.INPUTS)
 
 
-@pytest.mark.parametrize("query", [models.hit_model_logistic, models.hit_model_forest, models.hit_model_boosted])
+@pytest.mark.parametrize(
+    "query", [models.hit_model_logistic, models.hit_model_forest, models.hit_model_boosted]
+)
 def test_even_a_few_examples_teach_a_model_something(spark, samples, query):
     scores = grouped(rows_of(query(spark, str(samples / "sf0.001"))), "split", "is_hit")
     hits, others = (values(scores["train", hit], "predicted_probability") for hit in (True, False))
@@ -75,15 +96,26 @@ def test_even_a_few_examples_teach_a_model_something(spark, samples, query):
 def test_the_score_model_beats_the_mean_on_unseen_tracks(large):
     splits = grouped(rows_of(models.popularity_score_model(large.spark, large.source)), "split")
     mean = fmean(values(splits["train"], "popularity_score"))
-    error = sqrt(fmean((row["predicted_value"] - row["popularity_score"]) ** 2 for row in splits["test"]))
-    assert error <= 0.85 * sqrt(fmean((mean - score) ** 2 for score in values(splits["test"], "popularity_score")))
+    error = sqrt(
+        fmean((row["predicted_value"] - row["popularity_score"]) ** 2 for row in splits["test"])
+    )
+    assert (
+        error
+        <= 0.85 * sqrt(
+            fmean((mean - score) ** 2 for score in values(splits["test"], "popularity_score"))
+        )
+    )
 
 
 def test_a_model_depends_neither_on_the_layout_nor_on_held_out_rows(warehouse):
     examples = training.write_examples(warehouse)
-    tampered = examples.selectExpr("* except (is_hit)", "if(split = 'train', is_hit, not is_hit) as is_hit").repartition(3)
+    tampered = examples.selectExpr(
+        "* except (is_hit)", "if(split = 'train', is_hit, not is_hit) as is_hit"
+    ).repartition(3)
     first, second = (
-        training.train(warehouse, learners.RANDOM_FOREST, rows).scored.select("track_id", "predicted_probability")
+        training.train(
+            warehouse, learners.RANDOM_FOREST, rows
+        ).scored.select("track_id", "predicted_probability")
         for rows in (examples, tampered)
     )
     assert len(set(values(rows_of(first), "predicted_probability"))) > 1
@@ -92,7 +124,11 @@ def test_a_model_depends_neither_on_the_layout_nor_on_held_out_rows(warehouse):
 
 @pytest.mark.parametrize(
     "learner, condition, guess",
-    [(learners.LOGISTIC, "is_hit", 1.0), (learners.BOOSTED_TREES, "false", 0.0), (learners.POPULARITY_SCORE, "false", 50.0)],
+    [
+        (learners.LOGISTIC, "is_hit", 1.0),
+        (learners.BOOSTED_TREES, "false", 0.0),
+        (learners.POPULARITY_SCORE, "false", 50.0),
+    ],
 )
 def test_with_nothing_to_tell_apart_the_model_is_a_constant(warehouse, learner, condition, guess):
     examples = training.write_examples(warehouse)
@@ -104,7 +140,10 @@ def test_with_nothing_to_tell_apart_the_model_is_a_constant(warehouse, learner,
 def test_explanations_name_the_input_with_the_largest_share(warehouse):
     for row in rows_of(models.prediction_explanations(warehouse.spark, warehouse.source)):
         shares = json.loads(row["feature_importances"])
-        assert sum(shares.values()) == pytest.approx(1) and shares[row["top_feature"]] == max(shares.values())
+        assert (
+            sum(shares.values()) == pytest.approx(1)
+            and shares[row["top_feature"]] == max(shares.values())
+        )
         assert row["confidence_score"] == pytest.approx(2 * abs(row["predicted_probability"] - 0.5))
 
 
@@ -112,10 +151,21 @@ def test_new_releases_are_ranked_well_and_logged_once(large):
     tables = Tables.read(large.source)
     for _ in range(2):
         ranked = ordered(rows_of(training.score_new_releases(large, REPORT_DATE)), "hit_rank")
-    recent = [key for key, track in usable_tracks(tables).items() if timedelta(1) <= REPORT_DATE - track["release_date"] <= timedelta(30)]
+    recent = [
+        key
+        for key, track in usable_tracks(tables).items()
+        if timedelta(1) <= REPORT_DATE - track["release_date"] <= timedelta(30)
+    ]
     assert sorted(values(ranked, "track_id")) == sorted(recent)
-    assert ranked == sorted(ranked, key=lambda row: (-row["predicted_probability"], row["track_id"]))
+    assert (
+        ranked == sorted(ranked, key=lambda row: (-row["predicted_probability"], row["track_id"]))
+    )
     labels = examples_by_hand(tables)
-    assert area_under_curve([labels[row["track_id"]] | row for row in ranked if row["track_id"] in labels]) >= 0.7
+    assert (
+        area_under_curve(
+            [labels[row["track_id"]] | row for row in ranked if row["track_id"] in labels]
+        )
+        >= 0.7
+    )
     ids = values(rows_of(large.read(schemas.PREDICTIONS)), "id")
     assert len(ids) == len(set(ids)) == len(tables.predictions) + len(recent)

@@ -14,37 +14,63 @@ def folder(request, odd_dir, samples):
 
 def test_estimated_uniques_are_within_five_percent(spark, folder):
     charts = Tables.read(folder).chart_data
-    scopes = {("chart", name): rows for name, rows in grouped(charts, "chart_name").items() if name is not None}
+    scopes = {
+        ("chart", name): rows
+        for name, rows in grouped(charts, "chart_name").items()
+        if name is not None
+    }
     scopes["all", ""] = charts
     for row in rows_of(monitoring.approx_chart_uniques(spark, folder)):
         entries = scopes.pop((row["scope"], row["chart_name"]))
         assert row["entry_count"] == len(entries)
         for kind in ("track", "artist"):
-            assert row[f"unique_{kind}s"] == pytest.approx(len(set(values(entries, f"{kind}_name"))), rel=0.05, abs=2)
+            assert (
+                row[f"unique_{kind}s"]
+                == pytest.approx(len(set(values(entries, f"{kind}_name"))), rel=0.05, abs=2)
+            )
     assert not scopes
 
 
 def test_estimated_quantiles_stand_near_their_rank(spark, folder):
-    entries = [dict(row, month=row["chart_date"].replace(day=1)) for row in Tables.read(folder).chart_entries]
-    months = grouped((row for row in entries if row["streams"] is not None), "chart_name", "region_code", "month")
+    entries = [
+        dict(row, month=row["chart_date"].replace(day=1))
+        for row in Tables.read(folder).chart_entries
+    ]
+    months = grouped(
+        (row for row in entries if row["streams"] is not None), "chart_name", "region_code", "month"
+    )
     for row in rows_of(monitoring.approx_stream_quantiles(spark, folder)):
-        streams = sorted(values(months.pop((row["chart_name"], row["region_code"], row["chart_month"])), "streams"))
+        streams = sorted(
+            values(
+                months.pop((row["chart_name"], row["region_code"], row["chart_month"])), "streams"
+            )
+        )
         count = len(streams)
         assert row["entries"] == count and row["median_streams"] <= row["p95_streams"]
         for share, column in ((0.5, "median_streams"), (0.95, "p95_streams")):
-            assert row[column] in [n for place, n in enumerate(streams, 1) if abs(place - share * count) <= 0.005 * count + 1]
+            assert row[column] in [
+                n
+                for place, n in enumerate(streams, 1)
+                if abs(place - share * count) <= 0.005 * count + 1
+            ]
     assert not months
 
 
 def test_summaries_come_in_their_order(spark, odd_dir):
-    latest = [row["last_collected"] for row in rows_of(monitoring.chart_day_summary(spark, odd_dir))]
+    latest = [
+        row["last_collected"] for row in rows_of(monitoring.chart_day_summary(spark, odd_dir))
+    ]
     assert latest == sorted(filter(None, latest), reverse=True) + [None] * latest.count(None)
     sizes = values(rows_of(monitoring.chart_collection_summary(spark, odd_dir)), "entry_count")
     assert sizes == sorted(sizes, reverse=True)
 
 
 def test_a_null_in_a_required_column_is_found(blank):
-    land(blank.source, schemas.CHART_DATA, [dict(id=1, track_name="a", artist_name="b"), dict(id=2, track_name="a")])
+    land(
+        blank.source,
+        schemas.CHART_DATA,
+        [dict(id=1, track_name="a", artist_name="b"), dict(id=2, track_name="a")],
+    )
     audit = monitoring.required_column_audit(blank.spark, blank.source)
     assert audit.count() == sum(len(table.required) for table in schemas.INPUT_TABLES)
     assert tuples_of(audit.where("not passed")) == [("chart_data", "artist_name", 2, 1, False)]
@@ -53,7 +79,16 @@ def test_a_null_in_a_required_column_is_found(blank):
 def test_empty_tables_are_still_reported(blank):
     spark, folder = blank.spark, blank.source
     columns = sum(len(table.columns) for table in schemas.INPUT_TABLES)
-    assert [row[2:] for row in tuples_of(monitoring.table_census(spark, folder))] == [(0, 0, None)] * columns
-    assert [row[2:] for row in tuples_of(monitoring.key_audit(spark, folder))] == [(0, 0, 0, 0, True)] * 8
-    assert tuples_of(monitoring.video_summary_stats(spark, folder)) == [(0, 0.0, 0, 0.0, 0, None, None)]
+    assert (
+        [row[2:] for row in tuples_of(monitoring.table_census(spark, folder))]
+        == [(0, 0, None)] * columns
+    )
+    assert (
+        [row[2:] for row in tuples_of(monitoring.key_audit(spark, folder))]
+        == [(0, 0, 0, 0, True)] * 8
+    )
+    assert (
+        tuples_of(monitoring.video_summary_stats(spark, folder))
+        == [(0, 0.0, 0, 0.0, 0, None, None)]
+    )
     assert tuples_of(monitoring.approx_chart_uniques(spark, folder)) == [("all", "", 0, 0, 0)]

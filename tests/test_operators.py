@@ -30,15 +30,27 @@ def sliced(spark):
 
 
 def test_first_and_last_rows_are_taken_whole(spark):
-    rows = frame(spark, [("a", 2, None), ("a", 1, "x"), ("b", 5, "y")], "key string, seq bigint, value string")
-    assert tuples_of(keyed.first_by_key(rows, ["key"], ["seq"], n="count(1)")) == [("a", 1, "x", 2), ("b", 5, "y", 1)]
+    rows = frame(
+        spark,
+        [("a", 2, None), ("a", 1, "x"), ("b", 5, "y")],
+        "key string, seq bigint, value string",
+    )
+    assert (
+        tuples_of(keyed.first_by_key(rows, ["key"], ["seq"], n="count(1)"))
+        == [("a", 1, "x", 2), ("b", 5, "y", 1)]
+    )
     assert tuples_of(keyed.last_by_key(rows, ["key"], ["seq"])) == [("a", 2, None), ("b", 5, "y")]
 
 
 def test_insert_if_absent_always_adds_null_keys(spark):
-    batch = frame(spark, [(1, "old"), (2, "new"), (3, "new"), (4, None), (5, None)], "seq bigint, key string")
+    batch = frame(
+        spark, [(1, "old"), (2, "new"), (3, "new"), (4, None), (5, None)], "seq bigint, key string"
+    )
     stored = frame(spark, [("old",), ("old",), (None,)], "key string")
-    assert tuples_of(keyed.absent_rows(batch, stored, ["key"], ["seq"]).select("seq")) == [(2,), (4,), (5,)]
+    assert (
+        tuples_of(keyed.absent_rows(batch, stored, ["key"], ["seq"]).select("seq"))
+        == [(2,), (4,), (5,)]
+    )
 
 
 def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(sliced):
@@ -49,7 +61,9 @@ def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(sliced):
         "adaptive.advisoryPartitionSizeInBytes": "1k",
     }.items():
         sliced.conf.set(f"spark.sql.{name}", value)
-    rows = sliced.range(0, 30_000, 1, 8).selectExpr("xxhash64(id) as load", "if(id < 25000, 0, id) as key")
+    rows = sliced.range(0, 30_000, 1, 8).selectExpr(
+        "xxhash64(id) as load", "if(id < 25000, 0, id) as key"
+    )
     found = keyed.lookup(rows, rows.groupBy("key").count(), ["key"])
     assert len(found.collect()) == 30_000
     assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
@@ -60,7 +74,10 @@ def test_rows_are_numbered_without_gaps(sliced, at_most):
     numbers = Random(1).sample(range(10_000), 500)
     rows = frame(sliced, [(n,) for n in numbers], "n bigint")
     numbered = ordering.number_rows(rows, [F.desc("n")], "place", start=10, at_most=at_most)
-    assert tuples_of(numbered.select("place", "n")) == list(enumerate(sorted(numbers, reverse=True), start=10))
+    assert (
+        tuples_of(numbered.select("place", "n"))
+        == list(enumerate(sorted(numbers, reverse=True), start=10))
+    )
     assert ordering.number_rows(rows.where("n < 0"), ["n"], "place").isEmpty()
 
 
@@ -71,22 +88,43 @@ def test_the_value_at_a_rank_is_exact(sliced):
 
 def test_running_totals_continue_across_slices(sliced):
     sizes = {"hot": 400, "cold": 3, None: 60}
-    rows = frame(sliced, [(group, n) for group, size in sizes.items() for n in range(size)], "name string, n bigint")
-    expected = [dict(name=name, n=n, total=total) for name, size in sizes.items() for n, total in enumerate(accumulate(range(size)))]
+    rows = frame(
+        sliced,
+        [(group, n) for group, size in sizes.items() for n in range(size)],
+        "name string, n bigint",
+    )
+    expected = [
+        dict(name=name, n=n, total=total)
+        for name, size in sizes.items()
+        for n, total in enumerate(accumulate(range(size)))
+    ]
     assert_same_rows(ordering.running_total(rows, ["name"], ["n"], "n", "total"), expected)
 
 
-@pytest.mark.parametrize("forward, expected", [(False, [None, "x", "x", "y"]), (True, ["x", "x", "y", None])])
+@pytest.mark.parametrize(
+    "forward, expected", [(False, [None, "x", "x", "y"]), (True, ["x", "x", "y", None])]
+)
 def test_values_as_of_a_day(spark, forward, expected):
-    history = frame(spark, [(1, date(2025, 1, 2), "x"), (1, date(2025, 1, 4), "y")], "key bigint, day date, value string")
-    wanted = frame(spark, [(1, date(2025, 1, day)) for day in (1, 2, 2, 3, 5)], "key bigint, day date")
-    assert [row[2] for row in tuples_of(values_as_of(wanted, history, ["key"], "day", forward))] == expected
+    history = frame(
+        spark,
+        [(1, date(2025, 1, 2), "x"), (1, date(2025, 1, 4), "y")],
+        "key bigint, day date, value string",
+    )
+    wanted = frame(
+        spark, [(1, date(2025, 1, day)) for day in (1, 2, 2, 3, 5)], "key bigint, day date"
+    )
+    assert (
+        [row[2] for row in tuples_of(values_as_of(wanted, history, ["key"], "day", forward))]
+        == expected
+    )
 
 
 @pytest.mark.parametrize("most_genres", [0, 1])
 def test_rivals_are_the_same_by_subsets_and_genre_by_genre(warehouse, most_genres):
     expected = run_sql(warehouse.source, stated_in_sql("release_competition_features")).to_pylist()
-    assert_same_rows(release_competition(warehouse.read(TRACKS), warehouse.read(ARTISTS), most_genres), expected)
+    assert_same_rows(
+        release_competition(warehouse.read(TRACKS), warehouse.read(ARTISTS), most_genres), expected
+    )
 
 
 def test_staging_uses_the_shared_checkpoint_folder(spark):
@@ -106,5 +144,8 @@ def test_temporary_stages_are_removed_and_no_others(spark):
 def test_new_artists_are_the_same_by_joins_as_in_one_task(warehouse):
     snapshots = artist_rows(catalog_responses(warehouse.read(CATALOG_PAYLOADS)))
     records = snapshots.selectExpr("*", "struct(fetched_at, response_id) as seq")
-    by_joins, in_a_task = (upsert_artists(records, warehouse.read(ARTISTS), 100, limit).changes for limit in (0, 10_000))
+    by_joins, in_a_task = (
+        upsert_artists(records, warehouse.read(ARTISTS), 100, limit).changes
+        for limit in (0, 10_000)
+    )
     assert_same_rows(by_joins, rows_of(in_a_task))

@@ -11,7 +11,9 @@ QUERIES = available_queries()
 
 
 def explained(rows):
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
 
 
 @pytest.fixture
@@ -31,11 +33,15 @@ def plans(spark, odd_dir, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("name", ["top_artists", "artist_upsert", "engineered_features_build", "catalog_setup_stats"])
+@pytest.mark.parametrize(
+    "name", ["top_artists", "artist_upsert", "engineered_features_build", "catalog_setup_stats"]
+)
 def test_every_join_is_an_equi_join_and_every_window_is_partitioned(plans, name):
     for plan in plans(name):
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-        assert not re.search(r"windowspecdefinition\(([^,]* (ASC|DESC) |specifiedwindowframe)", plan)
+        assert not re.search(
+            r"windowspecdefinition\(([^,]* (ASC|DESC) |specifiedwindowframe)", plan
+        )
 
 
 def test_a_flattener_reads_its_endpoint_only_and_parses_each_body_for_verdict_and_content(plans):
@@ -45,11 +51,14 @@ def test_a_flattener_reads_its_endpoint_only_and_parses_each_body_for_verdict_an
 
 
 def test_a_summary_reads_only_its_columns(plans):
-    assert "ReadSchema: struct<chart_name:string,chart_date:string,created_at:timestamp_ntz>" in plans("chart_day_summary")[0]
+    (plan,) = plans("chart_day_summary")
+    assert "struct<chart_name:string,chart_date:string,created_at:timestamp_ntz>" in plan
 
 
 def test_a_history_reads_only_its_days(plans):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fetched_at", plans("track_popularity_history")[0])
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(fetched_at", plans("track_popularity_history")[0]
+    )
 
 
 def test_a_video_title_is_cleaned_once(plans):

@@ -12,7 +12,9 @@ from tests.by_hand import catalog, cleaning, loading, responses
 from tests.support import Tables, assert_same_rows, run_sql
 
 QUERIES = available_queries()
-IN_SQL = sorted(path.name.removesuffix(".sql") for path in (files("chartloom.queries") / "sql").iterdir())
+IN_SQL = sorted(
+    path.name.removesuffix(".sql") for path in (files("chartloom.queries") / "sql").iterdir()
+)
 BY_HAND = {
     name: getattr(module, name)
     for module in (cleaning, loading, catalog, responses)
@@ -36,7 +38,9 @@ def results(request, spark, folders):
     def run(name, data):
         return QUERIES[name](spark, folders[data]).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    cases = [
+        test.callspec.params for test in request.session.items if test.module is request.module
+    ]
     with ThreadPoolExecutor(5) as pool:
         yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

@@ -25,14 +25,20 @@ def spellings(seed):
     def vary(text):
         for _ in range(random.randint(0, 1 + len(text) // 4)):
             place = random.randrange(len(text) + 1)
-            text = text[:place] + word(random.choice([0, 1, 1, 3])) + text[place + random.choice([0, 1, 1, 3]) :]
+            text = (
+                text[:place]
+                + word(random.choice([0, 1, 1, 3]))
+                + text[place + random.choice([0, 1, 1, 3]) :]
+            )
         return text or "a"
 
     found = set()
     for length in [*range(1, 24), 40, 55, 60, 64, 70, 205]:
         track, artist = word(length), word(random.choice([2, 9, 20, 63]))
         found |= {(vary(track), "various artists") for _ in range(6)}
-        found |= {(track + word(extra), "various artist") for extra in (0, length * 6 // 17, length // 2)}
+        found |= {
+            (track + word(extra), "various artist") for extra in (0, length * 6 // 17, length // 2)
+        }
         found |= {(random.choice([track, vary(track)]), vary(artist)) for _ in range(7)}
     return sorted(found)
 
@@ -50,9 +56,18 @@ def spellings(seed):
 )
 def test_no_pair_is_missed_or_invented(spark, seed, search):
     rows = spellings(seed)
-    expected = [(*one, *other) for one, other in permutations(rows, 2) if matches(one, other, search.threshold)]
+    expected = [
+        (*one, *other)
+        for one, other in permutations(rows, 2)
+        if matches(one, other, search.threshold)
+    ]
     assert len(expected) > 20
-    assert tuples_of(similar_spellings(frame(spark, rows, NAMES), search).select("first.*", "second.*")) == expected
+    assert (
+        tuples_of(
+            similar_spellings(frame(spark, rows, NAMES), search).select("first.*", "second.*")
+        )
+        == expected
+    )
 
 
 def test_different_spellings_never_reach_a_threshold_of_one(spark):
@@ -63,12 +78,20 @@ def test_across_two_sides_equal_spellings_match_too(spark):
     rows = spellings(7)
     left, right = rows[::2], rows[::3]
     found = similar_across(frame(spark, left * 2, NAMES), frame(spark, right, NAMES), 0.85)
-    assert [row[:4] for row in tuples_of(found)] == [(*one, *other) for one in left for other in right if matches(one, other)]
+    assert (
+        [row[:4] for row in tuples_of(found)]
+        == [(*one, *other) for one in left for other in right if matches(one, other)]
+    )
 
 
 def test_the_cheaper_search_finds_nearly_all_pairs_and_no_others(spark, samples, odd_dir):
     for folder in (odd_dir, str(samples / "sf0.01")):
         found = rows_of(approx_duplicate_pairs(spark, folder))
-        exact = {(pair["id1"], pair["id2"]): pair for pair in cleaning.fuzzy_duplicate_pairs(Tables.read(folder))}
+        exact = {
+            (pair["id1"], pair["id2"]): pair
+            for pair in cleaning.fuzzy_duplicate_pairs(Tables.read(folder))
+        }
         assert all(pair.items() <= exact[pair["id1"], pair["id2"]].items() for pair in found)
-        assert len(found) == len({(pair["id1"], pair["id2"]) for pair in found}) >= 0.95 * len(exact)
+        assert (
+            len(found) == len({(pair["id1"], pair["id2"]) for pair in found}) >= 0.95 * len(exact)
+        )

@@ -45,21 +45,31 @@ def test_chart_stream(blank, feed, odd_tables):
     land(blank.source, schemas.CHART_DATA, odd_tables.chart_data)
     feed(stream_charts, schemas.CHART_PAYLOADS, odd_tables.chart_payloads, "fetched_at")
     table = blank.read(schemas.CHART_DATA, provenance=True)
-    added = table.where("response_id is not null").select(*ENTRY_KEY, "position", "response_id", "created_at")
+    added = table.where("response_id is not null").select(
+        *ENTRY_KEY, "position", "response_id", "created_at"
+    )
     assert_same_rows(added, loading.stream_chart_ingest(odd_tables))
-    assert_same_rows(table.where("response_id is null").select(*schemas.CHART_DATA.columns), odd_tables.chart_data)
+    assert_same_rows(
+        table.where("response_id is null").select(*schemas.CHART_DATA.columns),
+        odd_tables.chart_data,
+    )
     ids = values(rows_of(table), "id")
     assert len(ids) == len(set(ids))
 
 
 def test_video_stream(blank, feed, odd_tables):
     feed(stream_video_details, schemas.VIDEO_PAYLOADS, odd_tables.video_payloads, "fetched_at")
-    assert_same_rows(blank.read(schemas.LATEST_VIDEO_DETAILS), loading.stream_video_upsert(odd_tables))
+    assert_same_rows(
+        blank.read(schemas.LATEST_VIDEO_DETAILS), loading.stream_video_upsert(odd_tables)
+    )
 
 
 def test_social_stream(blank, feed, odd_tables, odd_dir):
     feed(stream_social_totals, schemas.SOCIAL_READINGS, odd_tables.social_readings, "created_at")
-    assert_same_rows(blank.read(schemas.SOCIAL_INTERVALS), run_sql(odd_dir, stated_in_sql("stream_social_metrics")).to_pylist())
+    assert_same_rows(
+        blank.read(schemas.SOCIAL_INTERVALS),
+        run_sql(odd_dir, stated_in_sql("stream_social_metrics")).to_pylist(),
+    )
 
 
 def test_a_stream_may_start_before_anything_has_landed(blank):

@@ -30,7 +30,11 @@ def test_a_missing_folder_is_an_error_but_a_missing_table_is_empty(blank):
 
 def test_changes_add_up_and_leave_the_source_alone(blank, monkeypatch, tmp_path):
     monkeypatch.setattr(warehouses, "UPSERTS_BETWEEN_CHECKS", 3)
-    land(blank.source, VIDEOS, [dict(id=1, video_id="a", title="old"), dict(id=2, video_id="b", title="old")])
+    land(
+        blank.source,
+        VIDEOS,
+        [dict(id=1, video_id="a", title="old"), dict(id=2, video_id="b", title="old")],
+    )
     assert blank.append(VIDEOS, videos(blank, (3, "c", "added"))) == 1
     blank.upsert(VIDEOS, videos(blank, (4, "a", "first"), (5, "c", "first")))
     blank.upsert(VIDEOS, videos(blank, (6, "a", "second")))
@@ -69,11 +73,24 @@ def test_new_ids_avoid_those_that_other_tables_point_to(blank):
 
 
 def test_migration_adds_only_the_missing_columns_and_only_once(blank):
-    kept = {name: kind for name, kind in VIDEOS.columns.items() if name not in ("subscriber_count", "description")}
-    land(blank.source, replace(VIDEOS, columns=kept), [dict(id=1, video_id="a", title="t", channel_id="c")])
+    kept = {
+        name: kind
+        for name, kind in VIDEOS.columns.items()
+        if name not in ("subscriber_count", "description")
+    }
+    land(
+        blank.source,
+        replace(VIDEOS, columns=kept),
+        [dict(id=1, video_id="a", title="t", channel_id="c")],
+    )
     assert migrate_videos(blank) == ["subscriber_count", "description"]
     assert migrate_videos(blank) == []
-    assert tuples_of(blank.read(VIDEOS).select("channel_id", "subscriber_count", "description", "view_count")) == [("c", 0, None, None)]
+    assert (
+        tuples_of(
+            blank.read(VIDEOS).select("channel_id", "subscriber_count", "description", "view_count")
+        )
+        == [("c", 0, None, None)]
+    )
     assert blank.exists(schemas.YOUTUBE_SEARCH_RESULTS)
 
 
@@ -81,4 +98,7 @@ def test_set_up_creates_what_is_missing_and_touches_nothing_else(blank):
     land(blank.source, schemas.ARTISTS, [dict(id=1, name="A", normalized_name="a")])
     (figures,) = rows_of(set_up_catalog(blank))
     assert figures.pop("artists_count") == 1 and set(figures.values()) == {0}
-    assert {path.name for path in Path(blank.target).iterdir()} == {t.name for t in schemas.CATALOG_TABLES} - {"artists"}
+    assert (
+        {path.name for path in Path(blank.target).iterdir()}
+        == {t.name for t in schemas.CATALOG_TABLES} - {"artists"}
+    )
