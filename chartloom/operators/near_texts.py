@@ -20,21 +20,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.keyed import lookup
-from chartloom.operators.staging import spread, stage_counted, stage_measured
+from chartloom.operators.staging import stage_counted, stage_measured
 from chartloom.session import task_count
 
-# A longer text could match in so many places that its segments tell nothing. It is indexed
-# by its length alone, and its edit distance would cost more than the exact measure.
+# A longer text could match in so many places that its segments tell nothing. It stays uncut,
+# and its edit distance would cost more than the exact measure.
 LONG_TEXT = 64
 
+# Uncut texts are indexed by their length alone, in classes that are a fifth apart.
+_LENGTH_CLASS = "int(log(1.2, {length}))"
+
+# The bucket of `text` for an indexed text of length `sought` that is cut into `segments`:
+# what `text` holds `shift` places after the start of that text's `segment`.
+_BUCKET = f"""if(
+    uncut,
+    xxhash64(block, {_LENGTH_CLASS.format(length="sought")}),
+    xxhash64(block, sought, segment, substring(
+        text,
+        int(segment * sought div segments) + shift + 1,
+        int((segment + 1) * sought div segments - segment * sought div segments))))"""
+
 # Which of 64 classes of characters a text holds at least once, twice and three times.
-_PROFILE_LEVELS = ("once", "twice", "thrice")
 _PROFILE = """aggregate(
-    transform(split({text}, ''), char -> shiftleft(1L, ascii(char) % 64)),
+    transform(split(text, ''), char -> shiftleft(1L, ascii(char) % 64)),
     struct(0L as once, 0L as twice, 0L as thrice),
     (seen, bit) -> struct(seen.once | bit as once, seen.twice | (seen.once & bit) as twice,
                           seen.thrice | (seen.twice & bit) as thrice))"""
 
+# By their profiles, the most characters of text a that text b can have too.
+_MOST_COMMON = """{a}.length - bit_count({a}.once & ~{b}.once)
+    - bit_count({a}.twice & ~{b}.twice) - bit_count({a}.thrice & ~{b}.thrice)"""
+
+_TEXT_COLUMNS = ("item", "block", "small_block", "length", "once", "twice", "thrice")
+
 
 @dataclass(frozen=True)
 class Search:
@@ -49,28 +67,26 @@ class Search:
     broadcast_bytes: int = 64 << 20
     texts_per_tile: int = 2_000
 
-    @property
-    def _low(self) -> float:
-        """The threshold with enough slack that floating-point error tightens no bound."""
-        return self.threshold - 1e-9
-
-    def _capped(self, drops: str) -> str:
-        return (
-            f"int({drops})" if self.max_drops is None else f"int(least({drops}, {self.max_drops}))"
-        )
+    def _drops(self, length: str, share: float) -> str:
+        # The slack keeps floating-point error from tightening the bound.
+        drops = f"int(({length}) * {share + 1e-9}d)"
+        return drops if self.max_drops is None else f"least({drops}, {self.max_drops})"
 
     def most_drops(self, length: str) -> str:
         """SQL for the most drops between a text and a partner, which can be so much longer."""
-        return self._capped(f"{length} * {2 * (1 - self._low) / self._low}d")
+        return self._drops(length, 2 * (1 - self.threshold) / self.threshold)
 
     def most_shorter(self, length: str) -> str:
         """SQL for how much shorter a partner can be."""
-        return self._capped(f"{length} * {2 * (1 - self._low) / (2 - self._low)}d")
+        return self._drops(length, 2 * (1 - self.threshold) / (2 - self.threshold))
+
+    def drops_between(self, length: str, other: str) -> str:
+        """SQL for the most drops between similar texts of two lengths."""
+        return self._drops(f"{length} + {other}", 1 - self.threshold)
 
-    def fewest_common(self, total_length: str) -> str:
-        """SQL for the fewest characters that two similar texts of this total length share."""
-        drops = self._capped(f"({total_length}) * {1 - self._low}d")
-        return f"int(({total_length} - {drops} + 1) div 2)"
+    def fewest_common(self, length: str, other: str) -> str:
+        """SQL for the fewest characters that similar texts of two lengths have in common."""
+        return f"shiftright({length} + {other} - {self.drops_between(length, other)} + 1, 1)"
 
 
 class TextIndex:
@@ -78,81 +94,65 @@ class TextIndex:
 
     Entries have the columns item (a struct), block and small_block. Only texts of one block
     are compared, and they must be distinct there. In a block that is flagged as small, length
-    alone is a good enough filter.
+    alone is a good enough filter, so its texts stay uncut.
     """
 
     def __init__(self, entries: DataFrame, field: str, search: Search):
         self._text = f"item.{field}"
         self._search = search
-        segments = self._profiled(spread(entries)).selectExpr(
-            "*", f"explode(sequence(0, {self._segments('length')} - 1)) as segment"
+        texts = self._profiled(_dealt_out(entries)).selectExpr("*", "length as sought")
+        segments = self._with_cuts(texts).selectExpr(
+            "*", "explode(sequence(0, segments - 1)) as segment", "0 as shift"
         )
         self._rows, measured = stage_measured(
-            segments.selectExpr("*", f"{self._bucket('length', 'segment', '0')} as bucket"),
+            segments.selectExpr(*_TEXT_COLUMNS, "segment", f"{_BUCKET} as bucket"),
             size="coalesce(sum(100 + octet_length(string(item))), 0)",
         )
         self._fits_broadcast = measured["size"] <= search.broadcast_bytes
 
     def pairs(self, guests: DataFrame | None = None) -> DataFrame:
-        """Pairs (one, other) of items that may be similar, each once, and all that are.
+        """Pairs of items (one < other) that may be similar, each once, and all that are.
 
         `guests` are further entries that are compared with the indexed ones, not with each other.
         """
-        texts = self._rows.where("segment = 0").selectExpr(
-            "* except (segment, bucket)", "false as guest"
-        )
+        texts = self._rows.where("segment = 0").selectExpr(*_TEXT_COLUMNS, "false as guest")
         if guests is not None:
-            texts = texts.unionByName(self._profiled(guests).selectExpr("*", "true as guest"))
-        probes, index = self._probes(texts), self._rows
+            texts = texts.union(self._profiled(guests).selectExpr(*_TEXT_COLUMNS, "true"))
         if self._fits_broadcast:
-            index = F.broadcast(index)
+            probes, index = self._probes(texts), F.broadcast(self._rows)
         else:
-            probes, index = self._split_crowded(probes, index)
-
-        def unshared(side: str, other: str) -> str:
-            return " + ".join(
-                f"bit_count({side}.{level} & ~{other}.{level})" for level in _PROFILE_LEVELS
-            )
-
-        condition = f"""p.bucket = i.bucket
-            and {unshared("p", "i")} <= own_drops and {unshared("i", "p")} <= partner_drops
-            and (guest or p.length > i.length or p.{self._text} > i.{self._text})
-            and (i.length > {LONG_TEXT}
-                 or levenshtein(p.{self._text}, i.{self._text}, own_drops + partner_drops) >= 0)"""
-        met = probes.alias("p").join(index.alias("i"), F.expr(condition))
+            probes, index = self._split_crowded(self._probes(_dealt_out(texts)), self._rows)
+
+        own, found = f"p.{self._text}", f"i.{self._text}"
+        common = self._search.fewest_common("p.length", "i.length")
+        drops = self._search.drops_between("p.length", "i.length")
+        cheapest_first = (
+            "p.bucket = i.bucket",
+            f"{_MOST_COMMON.format(a='i', b='p')} >= {common}",
+            f"{_MOST_COMMON.format(a='p', b='i')} >= {common}",
+            f"(guest or p.length > i.length or p.length = i.length and {own} > {found})",
+            f"(i.length > {LONG_TEXT} or levenshtein({own}, {found}, {drops}) >= 0)",
+        )
+        met = probes.alias("p").join(index.alias("i"), F.expr(" and ".join(cheapest_first)))
         pairs = met.selectExpr("least(p.item, i.item) as one", "greatest(p.item, i.item) as other")
         # Pairs are few bytes but much work, so their shuffle must not be coalesced by size.
         return pairs.repartition(task_count(pairs.sparkSession), "one", "other").distinct()
 
     def _profiled(self, entries: DataFrame) -> DataFrame:
-        profile = _PROFILE.format(text=self._text)
-        return entries.selectExpr(
+        return entries.selectExpr("*", f"{self._text} as text").selectExpr(
             "item",
             "xxhash64(block) as block",
             "small_block",
-            f"length({self._text}) as length",
-            f"inline(array({profile}))",
+            "length(text) as length",
+            f"inline(array({_PROFILE}))",
         )
 
-    def _by_length_alone(self, length: str) -> str:
-        return (
-            "small_block"
-            if self._search.max_drops is not None
-            else f"(small_block or {length} > {LONG_TEXT})"
-        )
-
-    def _segments(self, length: str) -> str:
-        return f"if({self._by_length_alone(length)}, 1, {self._search.most_drops(length)} + 1)"
-
-    def _bucket(self, length: str, segment: str, shift: str) -> str:
-        """SQL for the bucket of this text's piece where a text of `length` has its `segment`."""
-        start, end = (
-            f"int(({number}) * {length} div {self._segments(length)})"
-            for number in (segment, f"{segment} + 1")
-        )
-        piece = f"substring({self._text}, {start} + {shift} + 1, {end} - {start})"
-        telling = f"if({self._by_length_alone(length)}, '', {piece})"
-        return f"xxhash64(block, {length}, {segment}, {telling})"
+    def _with_cuts(self, texts: DataFrame) -> DataFrame:
+        """Add `text`, and how an indexed text of length `sought` is cut."""
+        too_long = f"sought > {LONG_TEXT}" if self._search.max_drops is None else "false"
+        return texts.selectExpr(
+            "*", f"{self._text} as text", f"small_block or {too_long} as uncut"
+        ).selectExpr("*", f"if(uncut, 1, {self._search.most_drops('sought')} + 1) as segments")
 
     def _probes(self, texts: DataFrame) -> DataFrame:
         """A row for every bucket in which a text may meet a partner.
@@ -162,32 +162,36 @@ class TextIndex:
         search = self._search
         shortest = f"length - {search.most_shorter('length')}"
         longest = f"length + if(guest, {search.most_drops('length')}, 0)"
-        common = search.fewest_common("length + partner")
-        alone = self._by_length_alone("partner")
+        lengths = texts.selectExpr("*", f"explode(sequence({shortest}, {longest})) as sought")
+
+        this_class, next_class = (_LENGTH_CLASS.format(length=n) for n in ("sought", "sought + 1"))
+        common = search.fewest_common("length", "sought")
         return (
-            texts.selectExpr("*", f"explode(sequence({shortest}, {longest})) as partner")
-            .selectExpr(
-                "*", f"length - {common} as own_drops", f"partner - {common} as partner_drops"
-            )
-            .selectExpr("*", f"explode(sequence(0, if({alone}, 0, partner_drops))) as x")
-            .selectExpr("*", f"explode(sequence(0, if({alone}, 0, own_drops))) as y")
-            .selectExpr("*", f"{self._bucket('partner', 'x + y', 'y - x')} as bucket")
+            self._with_cuts(lengths)
+            .where(f"not uncut or sought = {longest} or {this_class} != {next_class}")
+            .selectExpr("*", f"explode(sequence(0, if(uncut, 0, sought - {common}))) as x")
+            .selectExpr("*", f"explode(sequence(0, if(uncut, 0, length - {common}))) as y")
+            .selectExpr("*", "x + y as segment", "y - x as shift")
+            .selectExpr(*_TEXT_COLUMNS, "guest", f"{_BUCKET} as bucket")
         )
 
     def _split_crowded(self, probes: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal a crowded bucket's index rows into tiles, and send its probes to each of them."""
-        sizes = index.groupBy("bucket").agg(
-            F.expr(f"ceil(count(1) / {self._search.texts_per_tile}) as tiles")
-        )
-        crowded, count = stage_counted(sizes.where("tiles > 1"))
+        tiles = F.expr(f"ceil(count(1) / {self._search.texts_per_tile}) as tiles")
+        crowded, count = stage_counted(index.groupBy("bucket").agg(tiles).where("tiles > 1"))
+
+        def tiled(rows: DataFrame, tile: str) -> DataFrame:
+            rows = lookup(rows, crowded, ["bucket"]).fillna({"tiles": 1})
+            rows = rows.selectExpr("*", f"{tile} as tile")
+            return rows.withColumn("bucket", F.xxhash64("bucket", "tile"))
+
         if count:
-            probes, index = (
-                lookup(side, crowded, ["bucket"]).fillna({"tiles": 1}) for side in (probes, index)
-            )
-            probes = probes.selectExpr("*", "explode(sequence(0L, tiles - 1)) as tile")
-            index = index.selectExpr("*", "pmod(xxhash64(item), tiles) as tile")
-            probes, index = (
-                side.withColumn("bucket", F.xxhash64("bucket", "tile")) for side in (probes, index)
-            )
+            probes = tiled(probes, "explode(sequence(0L, tiles - 1))")
+            index = tiled(index, "pmod(xxhash64(item), tiles)")
         # Spark's size estimate misses that the probes multiply, so it might broadcast them.
         return probes, index.hint("merge")
+
+
+def _dealt_out(texts: DataFrame) -> DataFrame:
+    """Spread texts evenly before they multiply, since a hot block arrives in few partitions."""
+    return texts.repartition(task_count(texts.sparkSession), "block", "item")

@@ -69,8 +69,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        in_session = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
+        # Each thread needs its own copy of the job properties, so the wrapper is made per action.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
 
 

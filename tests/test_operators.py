@@ -3,6 +3,7 @@
 from datetime import date
 from itertools import accumulate
 from random import Random
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,14 @@ def test_new_artists_are_the_same_by_joins_as_in_one_task(warehouse):
         for limit in (0, 10_000)
     )
     assert_same_rows(by_joins, rows_of(in_a_task))
+
+
+def test_concurrent_actions_do_not_share_job_properties(spark):
+    both_set = Barrier(2)
+
+    def describe(name):
+        spark.sparkContext.setJobDescription(name)
+        both_set.wait(timeout=30)
+        return spark.sparkContext.getLocalProperty("spark.job.description")
+
+    assert concurrently(spark, lambda: describe("a"), lambda: describe("b")) == ["a", "b"]
