@@ -42,6 +42,7 @@ from chartloom.queries import (
 )
 from chartloom.session import build_session
 from chartloom.settings import DEFAULTS, Settings
+from chartloom.sources.responses import fetched_on
 from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.charts import stream_charts
 from chartloom.streaming.landing import Pace
@@ -107,26 +108,19 @@ def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _screen(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Judge every landed response and quarantine the failed ones."""
-    _show(
-        intake.screen_responses(warehouse).groupBy(
-            "source_table", "verdict"
-        ).count().orderBy("source_table", "verdict")
-    )
+    by_verdict = ["source_table", "verdict"]
+    _show(intake.screen_responses(warehouse).groupBy(by_verdict).count().orderBy(by_verdict))
 
 
 def _load_charts(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Append the basic collector's chart rows, or add the enhanced collector's absent ones."""
-    load = (
-        chart_ingest.append_charts
-        if args.collector == "basic"
-        else chart_ingest.insert_absent_charts
-    )
-    load(warehouse)
+    loads = {"basic": chart_ingest.append_charts, "enhanced": chart_ingest.insert_absent_charts}
+    loads[args.collector](warehouse, fetched_on(args.since, date.max))
 
 
 def _load_videos(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load a collector's trending lists, searches and video details."""
-    video_ingest.ingest_videos(warehouse, args.collector)
+    video_ingest.ingest_videos(warehouse, args.collector, fetched_on(args.since, date.max))
 
 
 def _load_catalog(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -287,8 +281,11 @@ def _parser() -> argparse.ArgumentParser:
     days = command(_daily)
     days.add_argument("first", nargs="?", type=date.fromisoformat, help="default: --as-of")
     days.add_argument("last", nargs="?", type=date.fromisoformat, help="default: the first day")
-    for load in (_load_charts, _load_videos):
-        command(load).add_argument("collector", choices=("basic", "enhanced"))
+    for load in map(command, (_load_charts, _load_videos)):
+        load.add_argument("collector", choices=("basic", "enhanced"))
+        load.add_argument(
+            "--since", type=date.fromisoformat, default=date.min, help="first fetch day to read"
+        )
     command(_load_catalog).add_argument("--only", choices=_CATALOG_PARTS)
     stream = command(_stream)
     stream.add_argument("stream", choices=("charts", "videos", "social"))

@@ -6,131 +6,119 @@ repeated, or restarted between two tables, ends with the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.jobs.intake import quarantine, take_in
-from chartloom.operators.keyed import last_by_key, lookup, side_by_side
+from chartloom.operators.keyed import last_by_key, lookup
 from chartloom.operators.staging import stage, stage_measured
 from chartloom.plans import catalog_runs
 from chartloom.plans import catalog_upserts as upserts
 from chartloom.schemas import ARTISTS, AUDIO_FEATURES, CATALOG_PAYLOADS, CATALOG_RUNS, TRACKS
-from chartloom.session import concurrently
+from chartloom.session import concurrently, for_each
 from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources import catalog
+from chartloom.sources.responses import FETCH_ORDER
 from chartloom.sources.warehouse import Warehouse
 
+_TABLES = (ARTISTS, TRACKS, AUDIO_FEATURES)
+
 
 def _responses(warehouse: Warehouse) -> DataFrame:
     return catalog.catalog_responses(warehouse.read(CATALOG_PAYLOADS))
 
 
+def _in_order(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    return records.withColumn("seq", F.struct(*order))
+
+
 def load_artists(warehouse: Warehouse) -> upserts.ArtistUpsert:
     """Upsert every artist snapshot in fetch order."""
-    records = catalog.artist_rows(_responses(warehouse)).selectExpr(
-        "*", "struct(fetched_at, response_id) as seq"
-    )
-    result = upserts.upsert_artists(records, warehouse.read(ARTISTS), warehouse.next_id(ARTISTS))
-    warehouse.upsert(ARTISTS, result.changes)
-    return result
+    snapshots = catalog.artist_rows(_responses(warehouse))
+    return _save_artists(warehouse, _in_order(snapshots, FETCH_ORDER))
 
 
 def load_tracks(warehouse: Warehouse) -> DataFrame:
     """Upsert every singly fetched track of a stored artist in fetch order; returns the changes."""
     fetched = catalog.track_rows(_responses(warehouse), "track").where("artist_name is not null")
-    records, first_id = concurrently(
-        warehouse.spark,
-        lambda: stage(fetched.selectExpr("*", "struct(fetched_at, response_id) as seq")),
-        lambda: warehouse.next_id(TRACKS),
-    )
+    records = stage(_in_order(fetched, FETCH_ORDER))
     artist_ids = upserts.known_artist_ids(records, warehouse.read(ARTISTS))
-    changes = upserts.upsert_tracks(records, artist_ids, warehouse.read(TRACKS), first_id)
-    warehouse.upsert(TRACKS, changes)
-    return changes
+    return _save_tracks(warehouse, records, artist_ids)
 
 
 def load_audio_features(warehouse: Warehouse) -> DataFrame:
     """Give every stored track its last fetched features; returns the changes."""
-    fetched = catalog.audio_feature_rows(_responses(warehouse))
-    records = fetched.selectExpr("*", f"struct({', '.join(catalog.ITEM_ORDER)}) as seq")
-    return _replace_features(warehouse, records, warehouse.read(TRACKS))
+    records = _in_order(catalog.audio_feature_rows(_responses(warehouse)), catalog.ITEM_ORDER)
+    return _save_features(warehouse, records, warehouse.read(TRACKS))
 
 
-def _replace_features(warehouse: Warehouse, records: DataFrame, tracks: DataFrame) -> DataFrame:
-    records = lookup(records, catalog_runs.stored_track_ids(tracks), ["spotify_id"], "inner")
-    stored = warehouse.read(AUDIO_FEATURES)
-    changes = upserts.replace_audio_features(records, stored, warehouse.next_id(AUDIO_FEATURES))
-    warehouse.upsert(AUDIO_FEATURES, changes)
-    return changes
-
-
-def ingest_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict:
+def ingest_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict[str, Any]:
     """Load each run's chart tracks and new releases with their artists and audio features.
 
     The summary of every run goes to the table `catalog_runs`. Returns the report.
     """
-    spark, payloads = warehouse.spark, warehouse.read(CATALOG_PAYLOADS)
-    intake, first_artist, first_track = concurrently(
-        spark,
-        lambda: take_in(catalog.catalog_responses(payloads)),
-        lambda: warehouse.next_id(ARTISTS),
-        lambda: warehouse.next_id(TRACKS),
-    )
-    found = catalog.with_artist_details(
-        catalog_runs.run_tracks(intake.responses, settings), intake.responses
-    )
-    starts = payloads.groupBy("run_id").agg(F.expr("min(fetched_at) as started_at"))
+    intake = take_in(_responses(warehouse))
+    responses = intake.responses
     found, counts = stage_measured(
-        lookup(found, starts, ["run_id"], "inner").selectExpr(
-            "*", "struct(started_at, run_id, visit) as seq"
-        ),
+        catalog_runs.tracks_to_load(responses, settings),
         loaded_tracks="count(artist_name)",
         skipped_tracks="count_if(artist_name is null)",
     )
-    records = found.where("artist_name is not null")
-
-    def load_tables() -> None:
-        credits = records.selectExpr(
-            "seq",
-            "fetched_at",
-            "artist_spotify_id as spotify_id",
-            "artist_name as name",
-            "followers",
-            "artist_popularity as popularity",
-            "genres",
-            "image_url",
-            "artist_urls as external_urls",
-        )
-        artists = upserts.upsert_artists(credits, warehouse.read(ARTISTS), first_artist)
-        _, tracks = concurrently(
-            spark,
-            lambda: warehouse.upsert(ARTISTS, artists.changes),
-            lambda: upserts.upsert_tracks(
-                records, artists.artist_ids, warehouse.read(TRACKS), first_track
-            ),
-        )
-        warehouse.upsert(TRACKS, tracks)
-        in_run = ["run_id", "spotify_id"]
-        features = last_by_key(
-            catalog.audio_feature_rows(intake.responses), in_run, catalog.ITEM_ORDER
-        )
-        _replace_features(warehouse, features.join(records.select(*in_run, "seq"), in_run), tracks)
-
     _, runs, _ = concurrently(
-        spark,
-        load_tables,
-        lambda: warehouse.upsert(CATALOG_RUNS, catalog_runs.run_summary(payloads, found)),
-        lambda: quarantine(warehouse, CATALOG_PAYLOADS, intake.responses),
-    )
-    sizes = (
-        warehouse.read(table).selectExpr(f"count(1) as {table.name}")
-        for table in (ARTISTS, TRACKS, AUDIO_FEATURES)
+        warehouse.spark,
+        lambda: _save_run_tracks(warehouse, found.where("artist_name is not null"), responses),
+        lambda: warehouse.upsert(CATALOG_RUNS, catalog_runs.run_summary(responses, found)),
+        lambda: quarantine(warehouse, CATALOG_PAYLOADS, responses),
     )
+    sizes = for_each(warehouse.spark, _TABLES, lambda table: warehouse.read(table).count())
     report = {
         "runs": runs,
         **counts,
         "skipped_responses": intake.skipped,
-        "table_rows": side_by_side(*sizes).first().asDict(),
+        "table_rows": {table.name: size for table, size in sizes.items()},
     }
     warehouse.write_report("catalog_ingest", report)
     return report
+
+
+def _save_run_tracks(warehouse: Warehouse, records: DataFrame, responses: DataFrame) -> None:
+    """First the artists, then the tracks, then the features that each track's own run fetched."""
+    credits = records.selectExpr(
+        "seq",
+        "fetched_at",
+        "artist_spotify_id as spotify_id",
+        "artist_name as name",
+        "followers",
+        "artist_popularity as popularity",
+        "genres",
+        "image_url",
+        "artist_urls as external_urls",
+    )
+    tracks = _save_tracks(warehouse, records, _save_artists(warehouse, credits).artist_ids)
+    in_run = ["run_id", "spotify_id"]
+    features = last_by_key(catalog.audio_feature_rows(responses), in_run, catalog.ITEM_ORDER)
+    _save_features(warehouse, features.join(records.select(*in_run, "seq"), in_run), tracks)
+
+
+def _save_artists(warehouse: Warehouse, records: DataFrame) -> upserts.ArtistUpsert:
+    result = upserts.upsert_artists(records, warehouse.read(ARTISTS), warehouse.next_id(ARTISTS))
+    warehouse.upsert(ARTISTS, result.changes)
+    return result
+
+
+def _save_tracks(warehouse: Warehouse, records: DataFrame, artist_ids: DataFrame) -> DataFrame:
+    stored = warehouse.read(TRACKS)
+    changes = upserts.upsert_tracks(records, artist_ids, stored, warehouse.next_id(TRACKS))
+    warehouse.upsert(TRACKS, changes)
+    return changes
+
+
+def _save_features(warehouse: Warehouse, records: DataFrame, tracks: DataFrame) -> DataFrame:
+    records = lookup(records, catalog_runs.stored_track_ids(tracks), ["spotify_id"], "inner")
+    stored = warehouse.read(AUDIO_FEATURES)
+    changes = upserts.replace_audio_features(records, stored, warehouse.next_id(AUDIO_FEATURES))
+    warehouse.upsert(AUDIO_FEATURES, changes)
+    return changes

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from chartloom.jobs.intake import append_unloaded, quarantine, take_in
+from chartloom.jobs.intake import Intake, append_unloaded, quarantine, take_in
 from chartloom.operators.keyed import absent_rows
 from chartloom.operators.ordering import number_rows
 from chartloom.plans.chart_batches import BASIC_EXTRAS, BATCH_ORDER, ENTRY_KEY, chart_batch
@@ -17,15 +17,21 @@ from chartloom.sources.charts import ENHANCED_STORE_LIMIT, chart_responses
 from chartloom.sources.warehouse import Warehouse
 
 
+class ChartLoad(NamedTuple):
+    """All rows of the responses that a load read, whether or not it saved them, and its report."""
+
+    rows: DataFrame
+    report: dict[str, Any]
+
+
 def append_charts(
     warehouse: Warehouse, scope: str = "true", endpoints: Sequence[str] = tuple(BASIC_EXTRAS)
-) -> tuple[DataFrame, dict[str, Any]]:
+) -> ChartLoad:
     """Append every row of the basic collector's responses that meet the SQL condition `scope`.
 
-    A response that an earlier run loaded is passed over. Returns all rows of the responses,
-    loaded now or before, and a report.
+    A response that an earlier run loaded is passed over.
     """
-    payloads = warehouse.read(CHART_PAYLOADS).where(f"collector = 'basic' and ({scope})")
+    payloads = warehouse.read(CHART_PAYLOADS).where("collector = 'basic'").where(scope)
     intake = take_in(chart_responses(payloads.where(payloads["endpoint"].isin(*endpoints))))
     batch = chart_batch(intake.responses, endpoints)
     saved, _ = concurrently(
@@ -35,27 +41,29 @@ def append_charts(
     )
     report = {"saved": saved, "skipped_responses": intake.skipped}
     warehouse.write_report("chart_ingest", report)
-    return batch, report
+    return ChartLoad(batch, report)
+
+
+def stored_on_same_days(warehouse: Warehouse, intake: Intake) -> DataFrame:
+    """The only stored rows that an entry of these responses can equal, with their provenance."""
+    stored = warehouse.read(CHART_DATA, provenance=True)
+    if intake.first_day is None:
+        return stored.where("false")
+    return stored.where(f"chart_date between '{intake.first_day}' and '{intake.last_day}'")
 
 
 def insert_absent_charts(
     warehouse: Warehouse, scope: str = "true", store_limit: int = ENHANCED_STORE_LIMIT
-) -> dict[str, Any]:
-    """Add the enhanced collector's entries that `chart_data` lacks; of equal ones, the first.
-
-    Only the stored rows of the days that the responses span are compared.
-    """
-    payloads = warehouse.read(CHART_PAYLOADS).where(f"collector = 'enhanced' and ({scope})")
+) -> ChartLoad:
+    """Add the enhanced collector's entries that `chart_data` lacks; of equal ones, the first."""
+    payloads = warehouse.read(CHART_PAYLOADS).where("collector = 'enhanced'").where(scope)
     intake, first_id = concurrently(
         warehouse.spark,
         lambda: take_in(chart_responses(payloads)),
         lambda: warehouse.next_id(CHART_DATA),
     )
     batch = chart_batch(intake.responses, store_limit=store_limit)
-    stored = warehouse.read(CHART_DATA).where(
-        f"chart_date between '{intake.first_day}' and '{intake.last_day}'"
-    )
-    absent = absent_rows(batch, stored, ENTRY_KEY, BATCH_ORDER)
+    absent = absent_rows(batch, stored_on_same_days(warehouse, intake), ENTRY_KEY, BATCH_ORDER)
     saved, offered, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.append(CHART_DATA, number_rows(absent, BATCH_ORDER, "id", first_id)),
@@ -64,4 +72,4 @@ def insert_absent_charts(
     )
     report = {"saved": saved, "duplicates": offered - saved, "skipped_responses": intake.skipped}
     warehouse.write_report("chart_ingest", report)
-    return report
+    return ChartLoad(batch, report)

@@ -29,22 +29,15 @@ def collect_days(warehouse: Warehouse, first: date = date.min, last: date = date
     If the pass fails, the range is halved until the failing days are found. They are logged
     with their error, and the others are loaded.
     """
-    fetched = union_all(
-        warehouse.read(table).where(
-            f"collector = 'basic' and {fetched_on(first, last)}"
-        ).selectExpr("date(fetched_at)")
-        for table in (CHART_PAYLOADS, VIDEO_PAYLOADS)
-    )
-    days = sorted(day for (day,) in fetched.distinct().collect())
-    if days:
+    if days := _days_with_responses(warehouse, first, last):
         warehouse.upsert(COLLECTION_LOG, union_all(_load_or_halve(warehouse, days)))
-    logged = warehouse.read(COLLECTION_LOG).where(
-        f"collection_date between date '{first}' and date '{last}'"
-    )
-    if log.isEnabledFor(logging.INFO):
-        for day in logged.where("failure is null").orderBy("collection_date").collect():
-            log.info("%s: collected %d records", day.collection_date, day.total_records)
-    return logged
+    return warehouse.read(COLLECTION_LOG).where(f"collection_date between '{first}' and '{last}'")
+
+
+def _days_with_responses(warehouse: Warehouse, first: date, last: date) -> list[date]:
+    landed = union_all(map(warehouse.read, (CHART_PAYLOADS, VIDEO_PAYLOADS)))
+    fetched = landed.where("collector = 'basic'").where(fetched_on(first, last))
+    return sorted(day for (day,) in fetched.selectExpr("date(fetched_at)").distinct().collect())
 
 
 def _calendar(spark: SparkSession, days: Sequence[date]) -> DataFrame:
@@ -58,11 +51,8 @@ def _load_or_halve(warehouse: Warehouse, days: Sequence[date]) -> list[DataFrame
     except Exception as error:
         if len(days) == 1:
             log.exception("%s: collection failed", days[0])
-            return [
-                _calendar(warehouse.spark, days).withColumn(
-                    "failure", F.lit(f"{type(error).__name__}: {error}")
-                )
-            ]
+            failure = F.lit(f"{type(error).__name__}: {error}")
+            return [_calendar(warehouse.spark, days).withColumn("failure", failure)]
     half = len(days) // 2
     return _load_or_halve(warehouse, days[:half]) + _load_or_halve(warehouse, days[half:])
 

@@ -8,48 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom import schemas
-from chartloom.operators.ordering import unique_id
 from chartloom.operators.staging import stage
 from chartloom.plans import features, labels, matching
 from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources.warehouse import Warehouse
 
 
-def as_new_rows(
-    warehouse: Warehouse, table: schemas.Table, rows: DataFrame, as_of: date
-) -> DataFrame:
-    """`rows` with ids that the table has not used, created at the start of `as_of`."""
-    return rows.withColumns(
-        {
-            "id": unique_id(warehouse.next_id(table)),
-            "created_at": F.expr(f"timestamp_ntz '{as_of}'"),
-        }
-    )
+def upsert_dated(warehouse: Warehouse, table: schemas.Table, rows: DataFrame, as_of: date) -> int:
+    """Upsert rows under new ids, as created at the start of `as_of`."""
+    dated = rows.selectExpr("*", f"timestamp_ntz '{as_of}' as created_at")
+    return warehouse.upsert(table, warehouse.with_ids(table, dated))
 
 
 def build_features(warehouse: Warehouse, as_of: date) -> int:
     """Write every track's features for its label dates and `as_of`, replacing earlier ones."""
-    inputs = (
-        schemas.TRACKS,
-        schemas.ARTISTS,
-        schemas.AUDIO_FEATURES,
-        schemas.POPULARITY_LABELS,
-        schemas.SOCIAL_READINGS,
+    rows = features.engineered_features(
+        tracks=warehouse.read(schemas.TRACKS),
+        artists=warehouse.read(schemas.ARTISTS),
+        audio=warehouse.read(schemas.AUDIO_FEATURES),
+        labels=warehouse.read(schemas.POPULARITY_LABELS),
+        readings=warehouse.read(schemas.SOCIAL_READINGS),
+        as_of=as_of,
     )
-    rows = features.engineered_features(*map(warehouse.read, inputs), as_of)
-    table = schemas.ENGINEERED_FEATURES
-    return warehouse.upsert(table, as_new_rows(warehouse, table, rows, as_of))
+    return upsert_dated(warehouse, schemas.ENGINEERED_FEATURES, rows, as_of)
 
 
 def label_hits(warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Write hit labels dated `as_of` to `hit_labels`, apart from the labels given from outside."""
-    rows = labels.hit_labels(
-        warehouse.read(schemas.TRACKS), warehouse.read(schemas.CHART_ENTRIES), settings
-    )
-    dated = rows.withColumns(
-        {"label_date": F.lit(as_of), "label_criteria": F.lit(labels.hit_criteria(settings))}
-    )
-    warehouse.upsert(schemas.HIT_LABELS, as_new_rows(warehouse, schemas.HIT_LABELS, dated, as_of))
+    entries = warehouse.read(schemas.CHART_ENTRIES)
+    rows = labels.hit_labels(warehouse.read(schemas.TRACKS), entries, settings)
+    stamp = {"label_date": F.lit(as_of), "label_criteria": F.lit(labels.hit_criteria(settings))}
+    upsert_dated(warehouse, schemas.HIT_LABELS, rows.withColumns(stamp), as_of)
     return rows
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.staging import stage, stage_measured
 from chartloom.schemas import PAYLOAD_TABLES, QUARANTINES, Table
-from chartloom.session import concurrently
+from chartloom.session import for_each
 from chartloom.sources import responses
 from chartloom.sources.warehouse import Warehouse
 
@@ -66,14 +66,11 @@ def append_unloaded(
 
 def screen_responses(warehouse: Warehouse) -> DataFrame:
     """Judge every landed response, quarantine the failed ones, and mark each request's answer."""
-    screened = stage(
-        responses.screen({table.name: warehouse.read(table) for table in PAYLOAD_TABLES})
-    )
+    payloads = {table.name: warehouse.read(table) for table in PAYLOAD_TABLES}
+    screened = stage(responses.screen(payloads))
 
-    def set_aside(table: Table):
-        return lambda: quarantine(
-            warehouse, table, screened.where(f"source_table = '{table.name}'")
-        )
+    def set_aside(table: Table) -> int:
+        return quarantine(warehouse, table, screened.where(f"source_table = '{table.name}'"))
 
-    concurrently(warehouse.spark, *map(set_aside, PAYLOAD_TABLES))
+    for_each(warehouse.spark, PAYLOAD_TABLES, set_aside)
     return responses.mark_answers(screened.drop("body"))

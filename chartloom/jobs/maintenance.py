@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom import schemas
-from chartloom.operators.keyed import first_of_equals
-from chartloom.operators.ordering import unique_id
+from chartloom.operators.keyed import first_of_equals, later_rows
 from chartloom.operators.staging import stage, stage_measured
 from chartloom.plans import social, summaries
 from chartloom.plans.chart_batches import ENTRY_KEY
 from chartloom.plans.labels import filled_outcomes
-from chartloom.session import concurrently
+from chartloom.session import for_each
 from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources.warehouse import Warehouse
 
@@ -42,25 +41,21 @@ def deduplicate_chart_history(warehouse: Warehouse) -> DataFrame:
 
 def purge_expired(
     warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS
-) -> dict[str, int]:
+) -> dict[schemas.Table, int]:
     """Drop the predictions and social rows past their retention; returns the rows kept."""
     periods = {
         schemas.PREDICTIONS: ("prediction_date", settings.keep_predictions_days),
         schemas.SOCIAL_READINGS: ("collected_date", settings.keep_social_days),
         schemas.SOCIAL_METRICS: ("collected_date", settings.keep_social_days),
     }
-    tables = [table for table in periods if warehouse.exists(table)]
 
-    def purge(table: schemas.Table):
+    def purge(table: schemas.Table) -> int:
         column, days = periods[table]
-        kept = warehouse.read(table, provenance=True).where(
-            f"{column} >= date '{as_of - timedelta(days=days)}'"
-        )
-        return lambda: warehouse.replace(table, kept)
+        oldest_kept = as_of - timedelta(days=days)
+        stored = warehouse.read(table, provenance=True)
+        return warehouse.replace(table, stored.where(f"{column} >= date '{oldest_kept}'"))
 
-    return dict(
-        zip((table.name for table in tables), concurrently(warehouse.spark, *map(purge, tables)))
-    )
+    return for_each(warehouse.spark, filter(warehouse.exists, periods), purge)
 
 
 def upsert_social_metrics(warehouse: Warehouse) -> DataFrame:
@@ -76,26 +71,16 @@ def upsert_social_metrics(warehouse: Warehouse) -> DataFrame:
         first="min(collected_date)",
         last="max(collected_date)",
     )
-    place = f"struct({', '.join(social.READING_ORDER)})"
-    stored = warehouse.read(table, provenance=True).where(
-        F.col("collected_date").between(span["first"], span["last"])
-    )
-    compared = daily.join(
-        stored.selectExpr(*table.key, "id", f"{place} as stored"), list(table.key), "left"
-    )
-    later = compared.where(f"stored is null or {place} > stored")
-    warehouse.upsert(
-        table, later.withColumn("id", F.coalesce("id", unique_id(warehouse.next_id(table))))
-    )
+    same_days = F.col("collected_date").between(span["first"], span["last"])
+    stored = warehouse.read(table, provenance=True).where(same_days)
+    later = later_rows(daily, stored, table.key, social.READING_ORDER)
+    warehouse.upsert(table, warehouse.with_ids(table, later.withColumnRenamed("stored_id", "id")))
     return daily
 
 
 def backfill_outcomes(warehouse: Warehouse) -> DataFrame:
     """Fill unknown prediction outcomes from the labels; returns the rows that changed."""
-    filled = stage(
-        filled_outcomes(
-            warehouse.read(schemas.PREDICTIONS), warehouse.read(schemas.POPULARITY_LABELS)
-        )
-    )
+    labels = warehouse.read(schemas.POPULARITY_LABELS)
+    filled = stage(filled_outcomes(warehouse.read(schemas.PREDICTIONS), labels))
     warehouse.upsert(schemas.PREDICTIONS, filled)
     return filled

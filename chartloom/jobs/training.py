@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -11,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom import files, schemas
-from chartloom.jobs.derived_tables import as_new_rows
+from chartloom.jobs.derived_tables import upsert_dated
 from chartloom.models import examples as assembly
-from chartloom.models.evaluation import METRICS, classification_metrics
+from chartloom.models.evaluation import compare_models
 from chartloom.models.learners import HIT_LEARNERS, INPUTS, LOGISTIC, Learner, with_explanations
 from chartloom.operators.keyed import union_all
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.staging import stage
-from chartloom.session import concurrently
+from chartloom.session import for_each
 from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources.warehouse import Warehouse
 
@@ -35,15 +36,13 @@ class Trained(NamedTuple):
 
 def profiles(warehouse: Warehouse) -> DataFrame:
     """The warehouse's `track_profiles`."""
-    return assembly.track_profiles(
-        *map(warehouse.read, (schemas.TRACKS, schemas.ARTISTS, schemas.AUDIO_FEATURES))
-    )
+    tables = (schemas.TRACKS, schemas.ARTISTS, schemas.AUDIO_FEATURES)
+    return assembly.track_profiles(*map(warehouse.read, tables))
 
 
 def _examples(warehouse: Warehouse, settings: Settings) -> DataFrame:
-    return assembly.training_examples(
-        profiles(warehouse), warehouse.read(schemas.POPULARITY_LABELS), settings
-    )
+    labels = warehouse.read(schemas.POPULARITY_LABELS)
+    return assembly.training_examples(profiles(warehouse), labels, settings)
 
 
 def write_examples(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,9 +72,8 @@ def train(
 ) -> Trained:
     """Fit a model on the "train" split, save it under its name, and score every example."""
     model = learner.fit(examples.where("split = 'train'"), settings.seed)
-    return Trained(
-        model, save_model(warehouse, learner.name, model), learner.score(model, examples)
-    )
+    path = save_model(warehouse, learner.name, model)
+    return Trained(model, path, learner.score(model, examples))
 
 
 def run_experiments(warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
@@ -85,62 +83,32 @@ def run_experiments(warehouse: Warehouse, as_of: date, settings: Settings = DEFA
     rows, so that choosing it does not flatter them.
     """
     examples = write_examples(warehouse, settings)
-    fits = (
-        lambda learner=learner: train(warehouse, learner, examples, settings)
-        for learner in HIT_LEARNERS
-    )
-    trained = dict(
-        zip((learner.name for learner in HIT_LEARNERS), concurrently(warehouse.spark, *fits))
-    )
-
-    held_out = union_all(
-        result.scored.where("split != 'train'").selectExpr(
-            f"'{name}' as model_type", "split", "is_hit", "predicted_probability"
-        )
-        for name, result in trained.items()
-    )
-    by_split = classification_metrics(held_out, ["model_type", "split"], "is_hit")
-    metrics = by_split.groupBy("model_type").agg(
-        *(F.expr(f"max(if(split = 'test', {metric}, null)) as {metric}") for metric in METRICS),
-        F.expr("max(if(split = 'validation', auc_score, null)) as validation_auc"),
+    fit = partial(train, warehouse, examples=examples, settings=settings)
+    trained = for_each(warehouse.spark, HIT_LEARNERS, fit)
+    scores = {learner.name: result.scored for learner, result in trained.items()}
+    results = stage(compare_models(examples, scores))
+
+    records = union_all(
+        _experiment(results, learner, result.path, settings.seed)
+        for learner, result in trained.items()
     )
-    sizes = examples.selectExpr(
-        "count(1) as examples",
-        "count_if(split = 'train') as train_rows",
-        "count_if(split = 'test') as test_rows",
-        "min(if(split = 'train', label_date, null)) as train_start_date",
-        "max(if(split = 'train', label_date, null)) as train_end_date",
-    )
-    results = stage(
-        sizes.select(
-            F.explode(F.lit(list(trained))).alias("model_type"), "*"
-        ).join(metrics, "model_type", "left")
-    )
-
-    def by_model(values: dict[str, str]):
-        return F.map_from_arrays(
-            F.lit(list(values)), F.lit(list(values.values()))
-        )[F.col("model_type")]
-
-    recorded = results.withColumns(
-        {
-            "experiment_name": F.concat(F.lit("hit_"), "model_type"),
-            "features_used": F.lit(json.dumps(list(INPUTS))),
-            "hyperparameters": by_model(
-                {
-                    learner.name: json.dumps(learner.hyperparameters | {"seed": settings.seed})
-                    for learner in HIT_LEARNERS
-                }
-            ),
-            "model_file_path": by_model({name: result.path for name, result in trained.items()}),
-        }
-    )
-    table = schemas.MODEL_EXPERIMENTS
-    warehouse.upsert(table, as_new_rows(warehouse, table, recorded, as_of))
+    upsert_dated(warehouse, schemas.MODEL_EXPERIMENTS, records, as_of)
     best = results.orderBy(F.desc_nulls_last("validation_auc"), "model_type").first().model_type
     return results.selectExpr("*", f"model_type = '{best}' as is_best")
 
 
+def _experiment(results: DataFrame, learner: Learner, path: str, seed: int) -> DataFrame:
+    """A learner's row of the comparison, with what it takes to repeat the experiment."""
+    setup = {
+        "experiment_name": f"hit_{learner.name}",
+        "features_used": json.dumps(list(INPUTS)),
+        "hyperparameters": json.dumps(learner.hyperparameters | {"seed": seed}),
+        "model_file_path": path,
+    }
+    row = results.where(f"model_type = '{learner.name}'")
+    return row.withColumns({column: F.lit(value) for column, value in setup.items()})
+
+
 def score_new_releases(
     warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -149,14 +117,12 @@ def score_new_releases(
     The model learns from all examples but these tracks, and its version is `as_of`. Tracks
     already logged for that version are not logged again.
     """
-    table = schemas.PREDICTIONS
-    releases = assembly.new_releases(profiles(warehouse), as_of, settings)
-    earlier = _examples(warehouse, settings).where(
-        f"not {assembly.is_new_release(as_of, settings)}"
-    )
+    is_new = assembly.is_new_release(as_of, settings)
+    earlier = _examples(warehouse, settings).where(f"not {is_new}")
     save_model(warehouse, NEW_RELEASE_MODEL, LOGISTIC.fit(earlier, settings.seed))
-    model = load_model(warehouse, NEW_RELEASE_MODEL)
 
+    model = load_model(warehouse, NEW_RELEASE_MODEL)
+    releases = assembly.new_releases(profiles(warehouse), as_of, settings)
     scored = with_explanations(model, LOGISTIC.score(model, releases)).selectExpr(
         "track_id",
         f"date '{as_of}' as prediction_date",
@@ -164,14 +130,19 @@ def score_new_releases(
         "predicted_probability",
         "confidence_score",
         "feature_importances",
-        f"'{NEW_RELEASE_MODEL}' as model_name",
-        f"'{as_of}' as model_version",
     )
     ranked = number_rows(scored, [F.desc("predicted_probability"), "track_id"], "hit_rank")
-    logged = warehouse.read(table).where(
-        f"model_name = '{NEW_RELEASE_MODEL}' and model_version = '{as_of}'"
-    )
-    warehouse.append(
-        table, as_new_rows(warehouse, table, ranked.join(logged, "track_id", "left_anti"), as_of)
-    )
+    _log_predictions(warehouse, ranked, NEW_RELEASE_MODEL, version=str(as_of))
     return ranked
+
+
+def _log_predictions(warehouse: Warehouse, scored: DataFrame, name: str, version: str) -> int:
+    table = schemas.PREDICTIONS
+    logged = warehouse.read(table).where(f"model_name = '{name}' and model_version = '{version}'")
+    unlogged = scored.join(logged, "track_id", "left_anti").selectExpr(
+        "*",
+        f"'{name}' as model_name",
+        f"'{version}' as model_version",
+        "prediction_date as created_at",
+    )
+    return warehouse.append(table, warehouse.with_ids(table, unlogged))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.jobs.intake import append_unloaded, quarantine, take_in
-from chartloom.operators.keyed import last_by_key, lookup, union_all
+from chartloom.operators.keyed import last_by_key, later_rows, lookup, union_all
 from chartloom.operators.ordering import number_rows
 from chartloom.plans.video_activity import quota_by_endpoint
 from chartloom.schemas import (
@@ -16,6 +17,7 @@ from chartloom.schemas import (
     YOUTUBE_SEARCH_RESULTS,
     YOUTUBE_TRENDING,
     YOUTUBE_VIDEOS,
+    Table,
 )
 from chartloom.session import concurrently
 from chartloom.sources import videos
@@ -47,60 +49,60 @@ def ingest_videos(
     """
     own = f"collector = '{collector}' and ({scope})"
     payloads = warehouse.read(VIDEO_PAYLOADS).where(f"not ({ignore})")
-    runs = payloads.where(own).select("run_id").distinct()
-    context = lookup(
-        payloads.where(f"endpoint != 'videos' and not ({own})"), runs, ["run_id"], "left_semi"
-    )
-    intake = take_in(videos.video_responses(payloads.where(own).union(context)), own)
+    intake = take_in(videos.video_responses(_with_rest_of_runs(payloads, own)), own)
     responses = intake.responses.where(own)
-
-    lists = _LISTS[collector]
-    listed = union_all(
-        flatten(intake.responses).select("run_id", "video_id") for flatten in lists.values()
-    )
-    details = lookup(
-        videos.detail_rows(responses), listed.distinct(), ["run_id", "video_id"], "left_semi"
-    )
-    if collector == "basic":
-        accepted = details.drop("channel_id", "description")
-    else:
-        accepted = videos.with_subscribers(details, intake.responses)
-
-    def append_list(table):
-        rows = lists[table](responses).withColumnRenamed("fetched_at", "created_at")
-        return lambda: append_unloaded(
-            warehouse, table, rows, ("created_at", "response_id", "position")
-        )
-
-    steps = {table.name: append_list(table) for table in lists}
-    steps[YOUTUBE_VIDEOS.name] = lambda: _replace_videos(warehouse, accepted)
-    steps["quarantined"] = lambda: quarantine(warehouse, VIDEO_PAYLOADS, responses)
+    accepted = _accepted_details(collector, responses, intake.responses)
+
+    steps = {
+        table.name: partial(_append_list, warehouse, table, flatten(responses))
+        for table, flatten in _LISTS[collector].items()
+    }
+    steps[YOUTUBE_VIDEOS.name] = partial(_replace_videos, warehouse, accepted)
+    steps["quarantined"] = partial(quarantine, warehouse, VIDEO_PAYLOADS, responses)
     if collector == "enhanced":
-        steps["quota_used"] = (
-            lambda: quota_by_endpoint(responses)
-            .selectExpr("coalesce(sum(units), 0)")
-            .first()[0]
-        )
-    report = dict(
-        zip(steps, concurrently(warehouse.spark, *steps.values())), skipped_responses=intake.skipped
-    )
+        steps["quota_used"] = partial(_quota_used, responses)
+    counts = concurrently(warehouse.spark, *steps.values())
+
+    report = dict(zip(steps, counts), skipped_responses=intake.skipped)
     warehouse.write_report("video_ingest", report)
     return VideoLoad(responses, accepted, report)
 
 
+def _with_rest_of_runs(payloads: DataFrame, own: str) -> DataFrame:
+    """The rows that meet `own`, and the other lists and channels of their runs."""
+    runs = payloads.where(own).select("run_id").distinct()
+    others = payloads.where(f"endpoint != 'videos' and not ({own})")
+    return payloads.where(own).union(lookup(others, runs, ["run_id"], "left_semi"))
+
+
+def _accepted_details(collector: str, own: DataFrame, whole_runs: DataFrame) -> DataFrame:
+    """The detail rows of listed videos, with the columns that the collector stores."""
+    in_run = ["run_id", "video_id"]
+    listed = union_all(rows(whole_runs).select(*in_run) for rows in _LISTS[collector].values())
+    details = lookup(videos.detail_rows(own), listed.distinct(), in_run, "left_semi")
+    if collector == "basic":
+        return details.drop("channel_id", "description")
+    return videos.with_subscribers(details, whole_runs)
+
+
+def _append_list(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
+    rows = rows.withColumnRenamed("fetched_at", "created_at")
+    return append_unloaded(warehouse, table, rows, ("created_at", "response_id", "position"))
+
+
+def _quota_used(responses: DataFrame) -> int:
+    return quota_by_endpoint(responses).selectExpr("coalesce(sum(units), 0)").first()[0]
+
+
 def _replace_videos(warehouse: Warehouse, details: DataFrame) -> int:
     """Put each video's last detail row in place of its stored row, under a new id.
 
     A row that was itself loaded from the same or a later response stays. So loading again,
     or making up for a missed day, leaves the table as one load of everything would.
     """
-    rows = details.withColumn("tags", F.to_json("tags")).withColumnsRenamed(
-        {"fetched_at": "collected_at", "item_no": "entry_no"}
-    )
+    rows = details.withColumnsRenamed({"fetched_at": "collected_at", "item_no": "entry_no"})
+    rows = rows.withColumn("tags", F.to_json("tags"))
     numbered = number_rows(rows, _LOAD_ORDER, "id", warehouse.next_id(YOUTUBE_VIDEOS))
-    place = f"struct({', '.join(_LOAD_ORDER)})"
+    latest = last_by_key(numbered, ["video_id"], ["id"])
     loaded = warehouse.read(YOUTUBE_VIDEOS, provenance=True).where("response_id is not null")
-    compared = last_by_key(numbered, ["video_id"], ["id"]).join(
-        loaded.selectExpr("video_id", f"{place} as loaded"), "video_id", "left"
-    )
-    return warehouse.upsert(YOUTUBE_VIDEOS, compared.where(f"loaded is null or {place} > loaded"))
+    return warehouse.upsert(YOUTUBE_VIDEOS, later_rows(latest, loaded, ["video_id"], _LOAD_ORDER))

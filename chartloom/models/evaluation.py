@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.operators.keyed import union_all
 from chartloom.operators.ordering import running_total
 
 HIT_CUT_OFF = 0.5
@@ -46,3 +47,27 @@ def classification_metrics(scored: DataFrame, group: Sequence[str], outcome: str
         "try_divide(2 * true_alarms, alarms + hits) as f1_score",
         "sqrt(try_divide(squared_error, hits + others)) as rmse",
     )
+
+
+def compare_models(examples: DataFrame, scores: Mapping[str, DataFrame]) -> DataFrame:
+    """Per model: the split it shares with the others, its test metrics, and its validation AUC."""
+    held_out = union_all(
+        scored.where("split != 'train'").selectExpr(
+            f"'{name}' as model_type", "split", "is_hit", "predicted_probability"
+        )
+        for name, scored in scores.items()
+    )
+    by_split = classification_metrics(held_out, ["model_type", "split"], "is_hit")
+    metrics = by_split.groupBy("model_type").agg(
+        *(F.expr(f"max(if(split = 'test', {metric}, null)) as {metric}") for metric in METRICS),
+        F.expr("max(if(split = 'validation', auc_score, null)) as validation_auc"),
+    )
+    split = examples.selectExpr(
+        "count(1) as examples",
+        "count_if(split = 'train') as train_rows",
+        "count_if(split = 'test') as test_rows",
+        "min(if(split = 'train', label_date, null)) as train_start_date",
+        "max(if(split = 'train', label_date, null)) as train_end_date",
+    )
+    models = split.select(F.explode(F.lit(list(scores))).alias("model_type"), "*")
+    return models.join(metrics, "model_type", "left")

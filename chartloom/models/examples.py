@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.keyed import first_by_key, last_by_key, lookup
-from chartloom.schemas import AUDIO_MEASURES, MODEL_INPUT
+from chartloom.schemas import MODEL_INPUT
 from chartloom.settings import DEFAULTS, Settings
 
 _LABEL = ["label_date", "is_hit", "popularity_score", "streams_first_week"]
@@ -35,9 +35,7 @@ def track_profiles(tracks: DataFrame, artists: DataFrame, audio: DataFrame) -> D
         "popularity as artist_popularity",
         "genres as artist_genres",
     )
-    measures = last_by_key(
-        audio.select("track_id", "id", *AUDIO_MEASURES), ["track_id"], ["id"]
-    ).drop("id")
+    measures = last_by_key(audio.drop("created_at"), ["track_id"], ["id"]).drop("id")
     return lookup(own, credits, ["artist_id"], "inner").drop("artist_id").join(measures, "track_id")
 
 

@@ -39,7 +39,7 @@ _EXAMPLES_PER_PARTITION = 10_000
 _MOST_PARTITIONS = 4_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Learner:
     """A kind of model: its estimator and settings, what it predicts, and its guess without data."""
 
@@ -66,9 +66,8 @@ class Learner:
         moments = (
             f"struct(avg({sql}), stddev_pop({sql})) as {name}" for name, sql in INPUTS.items()
         )
-        summary = examples.selectExpr(
-            "count(1) as n", "min(label) as low", "max(label) as high", *moments
-        ).first()
+        labels = "count(1) as n", "min(label) as low", "max(label) as high"
+        summary = examples.selectExpr(*labels, *moments).first()
         if summary.low == summary.high:
             guess = summary.low if summary.n else self.blind_guess
             return PipelineModel(

@@ -41,7 +41,7 @@ from chartloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _CLAIM = ["spelling", "start", "stop", "taker"]
-_TURNS_BETWEEN_SPLITS = 4
+_WAVES_BETWEEN_SPLITS = 4
 
 
 @dataclass(frozen=True)
@@ -91,9 +91,8 @@ class Contenders(NamedTuple):
     @classmethod
     def by_order(cls, rows: DataFrame, spellings: int) -> Contenders:
         """For rows without scores, of which the earlier always wins: each spelling's first."""
-        return cls(
-            rows.groupBy("spelling").agg(F.expr("min(id) as id"), F.expr("0 as score")), spellings
-        )
+        firsts = rows.groupBy("spelling").agg(F.expr("min(id) as id"), F.expr("0 as score"))
+        return cls(firsts, spellings)
 
 
 @dataclass(frozen=True)
@@ -105,17 +104,15 @@ class Outcome:
 
     def survivors(self) -> DataFrame:
         """(id, spelling) of the rows that stay."""
-        return self.claims.where(
-            "start = taker and stop is null"
-        ).selectExpr("taker as id", "spelling")
+        unbeaten = self.claims.where("start = taker and stop is null")
+        return unbeaten.selectExpr("taker as id", "spelling")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `taker`, the row in whose turn a row was settled, and `removed_by`, null if kept."""
         claimed = lookup(rows, self.claims, ["spelling"])
         claimed = claimed.where("taker is null or id >= start and (stop is null or id < stop)")
-        return claimed.selectExpr(
-            "*", "if(id = taker, stop, taker) as removed_by"
-        ).drop("start", "stop")
+        removed_by = "if(id = taker, stop, taker) as removed_by"
+        return claimed.selectExpr("* except (start, stop)", removed_by)
 
     def heirs(self) -> DataFrame:
         """(taker, heir) for every taker that was removed: the survivor its removal leads to."""
@@ -127,35 +124,30 @@ class Outcome:
 
 def remove_duplicates(contenders: Contenders, graph: MatchGraph) -> Outcome:
     """Apply the rule. The outcome covers all rows, not only the contenders."""
-    claims, (waiting, count) = [], contenders
+    claims, waiting = [], contenders
     while True:
-        small, large = _split_by_size(waiting, count, graph)
+        small, large = _split_by_size(waiting, graph)
         claims.append(stage(_play_in_tasks(small)))
         if large is None:
-            return Outcome(union_all(claims), contenders.rows)
-        waiting = large.where("partner is null").select("spelling", "id", "score")
-        links = _between(large.select("spelling", "partner"), waiting)
-        for _ in range(_TURNS_BETWEEN_SPLITS):
-            claims.append(stage(_independent_turns(waiting, links)))
-            untaken = lookup(waiting, claims[-1], ["spelling"]).where("taker is null or id >= stop")
-            waiting, count = stage_counted(untaken.select("spelling", "id", "score"))
-            if not count:
-                return Outcome(union_all(claims), contenders.rows)
-            links = _between(links, waiting)
-        graph = MatchGraph.of(links, graph.task_limit)
-
-
-def _split_by_size(
-    waiting: DataFrame, count: int, graph: MatchGraph
-) -> tuple[DataFrame, DataFrame | None]:
-    """Rows and links of the components that fit a task, and those of the others, if any."""
-    board = graph.locate(union_all([waiting, graph.links.select("spelling", "partner")]))
-    if count + graph.link_count <= graph.task_limit:
+            break
+        turns, waiting, links = _play_by_joins(large)
+        claims += turns
+        if not waiting.at_most:
+            break
+        graph = MatchGraph.of(_between(links, waiting.rows), graph.task_limit)
+    return Outcome(union_all(claims), contenders.rows)
+
+
+def _split_by_size(waiting: Contenders, graph: MatchGraph) -> tuple[DataFrame, DataFrame | None]:
+    """The *board* of the components that fit a task, and that of the others, if there are any.
+
+    A board holds both contenders and links; only the links have a `partner`.
+    """
+    board = graph.locate(union_all([waiting.rows, graph.links.select("spelling", "partner")]))
+    if waiting.at_most + graph.link_count <= graph.task_limit:
         return board, None
-    sizes = board.groupBy("component").count()
-    large, large_count = stage_counted(
-        sizes.where(f"count > {graph.task_limit}").select("component")
-    )
+    too_large = board.groupBy("component").count().where(f"count > {graph.task_limit}")
+    large, large_count = stage_counted(too_large.select("component"))
     if not large_count:
         return board, None
     return tuple(lookup(board, large, ["component"], how) for how in ("left_anti", "left_semi"))
@@ -175,9 +167,8 @@ def _play(component: Iterable[tuple]) -> Iterator[tuple]:
         if not queues[own] or queues[own][0][0] != taker:
             continue
         reach = {spelling: queues[spelling] for spelling in (own, *partners[own])}
-        stop = next(
-            (rival for rival, higher in heapq.merge(*reach.values()) if higher > score), None
-        )
+        in_order = heapq.merge(*reach.values())
+        stop = next((rival for rival, rival_score in in_order if rival_score > score), None)
         for spelling, queue in reach.items():
             taken = []
             while queue and (stop is None or queue[0][0] < stop):
@@ -210,12 +201,26 @@ def _play_in_tasks(board: DataFrame) -> DataFrame:
     )
 
 
+def _play_by_joins(board: DataFrame) -> tuple[list[DataFrame], Contenders, DataFrame]:
+    """Take a few waves of turns; returns their claims, who is still waiting, and the links."""
+    waiting = board.where("partner is null").select("spelling", "id", "score")
+    links, claims = board.select("spelling", "partner"), []
+    for _ in range(_WAVES_BETWEEN_SPLITS):
+        links = stage(_between(links, waiting))
+        claims.append(stage(_independent_turns(waiting, links)))
+        untaken = lookup(waiting, claims[-1], ["spelling"]).where("taker is null or id >= stop")
+        waiting, count = stage_counted(untaken.select(*waiting.columns))
+        if not count:
+            break
+    return claims, Contenders(waiting, count), links
+
+
 def _between(links: DataFrame, waiting: DataFrame) -> DataFrame:
     """The links whose two spellings both have a row waiting."""
     alive = waiting.select("spelling").distinct()
     for end in ("spelling", "partner"):
         links = lookup(links, alive.toDF(end), [end], "left_semi")
-    return stage(links)
+    return links
 
 
 def _independent_turns(waiting: DataFrame, links: DataFrame) -> DataFrame:

@@ -57,6 +57,19 @@ def absent_rows(
     return firsts.join(stored.select(*key).distinct(), list(key), "left_anti")
 
 
+def later_rows(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The rows that a last-wins upsert writes: those later than their key's stored row, if any.
+
+    Both sides have one row per key. The stored row's `id` is added as `stored_id`.
+    """
+    place = f"struct({', '.join(order)})"
+    held = stored.selectExpr(*key, "id as stored_id", f"{place} as _held")
+    compared = batch.join(held, list(key), "left")
+    return compared.where(f"_held is null or {place} > _held").drop("_held")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a table with few rows per key.
 

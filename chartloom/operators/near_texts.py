@@ -117,7 +117,20 @@ class TextIndex:
         """
         texts = self._rows.where("segment = 0").selectExpr(*_TEXT_COLUMNS, "false as guest")
         if guests is not None:
-            texts = texts.union(self._profiled(guests).selectExpr(*_TEXT_COLUMNS, "true"))
+            texts = texts.union(self._as_guests(guests))
+        met = self._meet(texts)
+        return _distinct(
+            met.selectExpr("least(own, found) as one", "greatest(own, found) as other")
+        )
+
+    def partners(self, guests: DataFrame) -> DataFrame:
+        """Like `pairs`, but only each guest's item `own` with the indexed items `found`."""
+        return _distinct(self._meet(self._as_guests(_dealt_out(guests))))
+
+    def _as_guests(self, entries: DataFrame) -> DataFrame:
+        return self._profiled(entries).selectExpr(*_TEXT_COLUMNS, "true as guest")
+
+    def _meet(self, texts: DataFrame) -> DataFrame:
         if self._fits_broadcast:
             probes, index = self._probes(texts), F.broadcast(self._rows)
         else:
@@ -134,9 +147,7 @@ class TextIndex:
             f"(i.length > {LONG_TEXT} or levenshtein({own}, {found}, {drops}) >= 0)",
         )
         met = probes.alias("p").join(index.alias("i"), F.expr(" and ".join(cheapest_first)))
-        pairs = met.selectExpr("least(p.item, i.item) as one", "greatest(p.item, i.item) as other")
-        # Pairs are few bytes but much work, so their shuffle must not be coalesced by size.
-        return pairs.repartition(task_count(pairs.sparkSession), "one", "other").distinct()
+        return met.selectExpr("p.item as own", "i.item as found")
 
     def _profiled(self, entries: DataFrame) -> DataFrame:
         return entries.selectExpr("*", f"{self._text} as text").selectExpr(
@@ -150,9 +161,13 @@ class TextIndex:
     def _with_cuts(self, texts: DataFrame) -> DataFrame:
         """Add `text`, and how an indexed text of length `sought` is cut."""
         too_long = f"sought > {LONG_TEXT}" if self._search.max_drops is None else "false"
+        uncut = f"(small_block or {too_long})"
         return texts.selectExpr(
-            "*", f"{self._text} as text", f"small_block or {too_long} as uncut"
-        ).selectExpr("*", f"if(uncut, 1, {self._search.most_drops('sought')} + 1) as segments")
+            "*",
+            f"{self._text} as text",
+            f"{uncut} as uncut",
+            f"if({uncut}, 1, {self._search.most_drops('sought')} + 1) as segments",
+        )
 
     def _probes(self, texts: DataFrame) -> DataFrame:
         """A row for every bucket in which a text may meet a partner.
@@ -195,3 +210,8 @@ class TextIndex:
 def _dealt_out(texts: DataFrame) -> DataFrame:
     """Spread texts evenly before they multiply, since a hot block arrives in few partitions."""
     return texts.repartition(task_count(texts.sparkSession), "block", "item")
+
+
+def _distinct(pairs: DataFrame) -> DataFrame:
+    """Each pair once. Pairs are few bytes but much work, so they are not coalesced by size."""
+    return pairs.repartition(task_count(pairs.sparkSession), *pairs.columns).distinct()

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from chartloom.functions.similarity import similarity
 from chartloom.operators.keyed import lookup
 from chartloom.operators.near_texts import Search, TextIndex
-from chartloom.operators.staging import stage
 from chartloom.session import concurrently
 
 NAMES = ["track", "artist"]
@@ -26,29 +25,40 @@ NAMES = ["track", "artist"]
 FEW_TITLES = 32
 
 
-def _candidates(spellings: DataFrame, search: Search) -> DataFrame:
-    """Unordered pairs (one, other) of spelling rows that include all matching ones."""
-    artists = spellings.groupBy("artist").agg(F.expr("struct(count(1) as titles, artist) as host"))
+def _artists(spellings: DataFrame) -> DataFrame:
+    """The distinct artists as entries of one block; each item starts with its number of titles."""
+    counted = spellings.groupBy("artist").agg(F.expr("count(1) as titles"))
+    return counted.selectExpr(
+        "struct(titles, artist) as item", "0 as block", "false as small_block"
+    )
+
 
-    def titles_at(hosts: DataFrame) -> DataFrame:
-        return lookup(spellings, hosts, ["artist"], "inner").selectExpr(
-            f"struct({', '.join(spellings.columns)}) as item",
-            "host.artist as block",
-            f"host.titles <= {FEW_TITLES} as small_block",
-        )
+def _titles(spellings: DataFrame, visits: DataFrame) -> DataFrame:
+    """The spellings as entries in the blocks that `visits` (artist, host item) sends them to."""
+    return lookup(spellings, visits.toDF("artist", "host"), ["artist"], "inner").selectExpr(
+        f"struct({', '.join(spellings.columns)}) as item",
+        "host.artist as block",
+        f"host.titles <= {FEW_TITLES} as small_block",
+    )
 
-    artist_index, title_index = concurrently(
+
+def _indexes(spellings: DataFrame, search: Search) -> list[TextIndex]:
+    """The index of the artists, and that of the titles with one block per artist."""
+    artists = _artists(spellings)
+    titles = _titles(spellings, artists.select("item.artist", "item"))
+    return concurrently(
         spellings.sparkSession,
-        lambda: TextIndex(
-            artists.selectExpr("host as item", "0 as block", "false as small_block"),
-            "artist",
-            search,
-        ),
-        lambda: TextIndex(titles_at(artists), "track", search),
+        lambda: TextIndex(artists, "artist", search),
+        lambda: TextIndex(titles, "track", search),
     )
-    # Pairs come in the order of their structs, so `one` is the artist with fewer titles.
-    visits = artist_index.pairs().selectExpr("one.artist as artist", "other as host")
-    return title_index.pairs(guests=titles_at(visits))
+
+
+def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
+    measures = {
+        f"{name}_similarity": similarity(f"first.{name}", f"second.{name}", threshold)
+        for name in NAMES
+    }
+    return pairs.withColumns(measures).dropna(subset=list(measures))
 
 
 def similar_spellings(spellings: DataFrame, search: Search, wanted: str = "true") -> DataFrame:
@@ -59,36 +69,20 @@ def similar_spellings(spellings: DataFrame, search: Search, wanted: str = "true"
     track_similarity and artist_similarity. `wanted` is an SQL condition on the two structs
     that selects the pairs worth measuring.
     """
-    both_ways = "stack(2, one, other, other, one) as (first, second)"
-    pairs = _candidates(spellings, search).selectExpr(both_ways).where(wanted)
-    measures = {
-        f"{name}_similarity": similarity(f"first.{name}", f"second.{name}", search.threshold)
-        for name in NAMES
-    }
-    return pairs.withColumns(measures).dropna(subset=list(measures))
+    artist_index, title_index = _indexes(spellings, search)
+    smaller_to_larger = artist_index.pairs().select("one.artist", "other")
+    pairs = title_index.pairs(guests=_titles(spellings, smaller_to_larger))
+    both_ways = pairs.selectExpr("stack(2, one, other, other, one) as (first, second)")
+    return _verified(both_ways.where(wanted), search.threshold)
 
 
-def similar_across(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Every spelling of `left` with every spelling of `right` that it matches or equals.
+def similar_across(known: DataFrame, sought: DataFrame, search: Search) -> DataFrame:
+    """Like `similar_spellings`, with `first` from `known` and `second` from `sought`.
 
-    The columns are left_track, left_artist, track, artist and the two similarities, which
-    are measured with the left text first.
+    Equal spellings match too. Seeking a spelling costs more than indexing one, so `sought`
+    is best the smaller side.
     """
-    sides = left.selectExpr(*NAMES, "true as is_left").union(right.selectExpr(*NAMES, "false"))
-    spellings = stage(
-        sides.groupBy(*NAMES).agg(
-            F.expr("max(is_left) as in_left"), F.expr("not min(is_left) as in_right")
-        )
-    )
-    pairs = similar_spellings(spellings, Search(threshold), "first.in_left and second.in_right")
-    similar = pairs.selectExpr(
-        "first.track as left_track",
-        "first.artist as left_artist",
-        "second.track as track",
-        "second.artist as artist",
-        "track_similarity",
-        "artist_similarity",
-    )
-    return similar.union(
-        spellings.where("in_left and in_right").selectExpr(*NAMES, *NAMES, "1d", "1d")
-    )
+    artist_index, title_index = _indexes(known, search)
+    visits = artist_index.partners(_artists(sought)).select("own.artist", "found")
+    pairs = title_index.partners(_titles(sought, visits))
+    return _verified(pairs.selectExpr("found as first", "own as second"), search.threshold)

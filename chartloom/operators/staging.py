@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from chartloom import files
 from chartloom.session import scratch_path, task_count
 
+FEW_FILES = 16
+
 _staged_here: ContextVar[list[str]] = ContextVar("staged_here")
 
 
@@ -62,4 +64,6 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on an input of only a few files."""
     tasks = task_count(rows.sparkSession)
-    return rows.repartition(tasks) if 0 < len(rows.inputFiles()) < tasks else rows
+    # The public `inputFiles` would fetch a large table's paths from the JVM one by one.
+    file_count = len(rows._jdf.inputFiles())
+    return rows.repartition(tasks) if 0 < file_count < min(tasks, FEW_FILES) else rows

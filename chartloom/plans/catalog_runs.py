@@ -25,6 +25,8 @@ CHART_WORDS = ("top", "hits", "popular", "viral", "trending", "charts")
 MARKET_ORDER = ("US", "GB", "CA", "AU", "DE", "FR", "JP")
 
 _MARKET_ENDPOINTS = ("featured", "popular_search", "new_releases")
+WALKED_ENDPOINTS = (*_MARKET_ENDPOINTS, "playlist_tracks", "album_tracks", "track")
+
 _MARKET = "partition by run_id, region"
 _SIGHTING = ("run_id", "region", "track_no", "chart_source", "response_id", "fetched_at", "track.*")
 
@@ -124,6 +126,14 @@ def numbered(tracks: DataFrame) -> DataFrame:
     return running_total(tracks, ["run_id"], ["visit"], F.lit(1), "seq")
 
 
+def tracks_to_load(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`run_tracks` with their artists' details; `seq` orders them run by run, oldest first."""
+    found = catalog.with_artist_details(run_tracks(responses, settings), responses)
+    starts = responses.groupBy("run_id").agg(F.expr("min(fetched_at) as started_at"))
+    dated = lookup(found, starts, ["run_id"], "inner")
+    return dated.selectExpr("*", "struct(started_at, run_id, visit) as seq")
+
+
 def run_summary(payloads: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per run: its start, the markets it tried, and the tracks and artists in its `run_tracks`."""
     market = f"if(endpoint in {_MARKET_ENDPOINTS}, request_arg, null)"
@@ -163,9 +173,7 @@ def search_results(responses: DataFrame, tracks: DataFrame) -> DataFrame:
 def popularity_history(payloads: DataFrame, as_of: date, days: int = 30) -> DataFrame:
     """Each track's last popularity per day over the `days` up to `as_of`, and its change."""
     recent = payloads.where(fetched_on(as_of - timedelta(days=days - 1), as_of))
-    sightings = catalog.track_rows(
-        catalog.catalog_responses(recent)
-    ).where("popularity is not null")
+    sightings = catalog.track_rows(catalog.catalog_responses(recent)).dropna(subset="popularity")
     daily = last_by_key(
         sightings.selectExpr(
             "spotify_id", "date(fetched_at) as snapshot_date", "popularity", *catalog.ITEM_ORDER

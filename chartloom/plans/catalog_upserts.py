@@ -123,11 +123,10 @@ def upsert_artists(
         credits = credits.where("artist_id is not null").union(oldest_match(unknown, added))
         fixed = fixed.unionByName(added)
 
-    updates = credits.drop(
-        *_IDENTITY, "created_at", "first_seq"
-    ).withColumnRenamed("artist_id", "id")
-    latest = last_by_key(updates, ["id"], ["seq"], records="sum(applied)").drop("seq", "applied")
-    return ArtistUpsert(fixed.join(latest, "id"), credits.select(*_CREDIT, "artist_id"))
+    updates = credits.withColumnRenamed("artist_id", "id").drop(*_IDENTITY, "created_at")
+    latest = last_by_key(updates, ["id"], ["seq"], records="sum(applied)")
+    changes = fixed.join(latest, "id").drop("seq", "first_seq", "applied")
+    return ArtistUpsert(changes, credits.select(*_CREDIT, "artist_id"))
 
 
 def known_artist_ids(tracks: DataFrame, artists: DataFrame) -> DataFrame:

@@ -49,17 +49,15 @@ def _rivals_by_subsets(cells: DataFrame) -> DataFrame:
             f"{sign} * sum(strength) {week} as strength",
         )
     )
-    return lookup(
-        subsets.select(*_CELL, "shared"), weekly, ["shared", "release_date"], "inner"
-    ).drop("shared")
+    asking = subsets.select(*_CELL, "shared")
+    return lookup(asking, weekly, ["shared", "release_date"], "inner").drop("shared")
 
 
 def _rivals_by_genre(cells: DataFrame, rivals: DataFrame) -> DataFrame:
     """Each cell's rivals among `rivals`, met under the first genre that the two share."""
     days = f"transform(sequence(0, {WEEK_DAYS - 1}), back -> date_sub(release_date, back))"
-    asking = cells.selectExpr(
-        *_CELL, "explode(genres) as genre"
-    ).selectExpr("*", f"explode({days}) as day")
+    per_genre = cells.selectExpr(*_CELL, "explode(genres) as genre")
+    asking = per_genre.selectExpr("*", f"explode({days}) as day")
     offered = rivals.selectExpr(
         "genres as rival_genres",
         "release_date as day",

@@ -17,7 +17,6 @@ from chartloom.operators.staging import spread, stage, stage_counted
 from chartloom.plans.cleaning import with_chart_names
 
 _RAW_NAMES = ["track_name", "artist_name"]
-_LEFT_NAMES = ["left_track", "left_artist"]
 
 
 def _spellings(rows: DataFrame, first_id: str) -> DataFrame:
@@ -101,20 +100,14 @@ def landed_songs(chart_rows: DataFrame) -> DataFrame:
 
 def match_to_dataset(songs: DataFrame, dataset: DataFrame, threshold: float) -> DataFrame:
     """For each of `landed_songs`, how many unified rows it matches, and the earliest of them."""
-    known = stage(
-        dataset.selectExpr(
-            "lower(track_name) as track", "lower(artist_name) as artist", "source", "source_id"
-        )
+    spelled = dataset.selectExpr(
+        "lower(track_name) as track", "lower(artist_name) as artist", "source", "source_id"
     )
-    matches = lookup(
-        similar_across(known, songs, threshold),
-        known.toDF(*_LEFT_NAMES, "match_source", "match_id"),
-        _LEFT_NAMES,
-        "inner",
-    ).select(*NAMES, "match_source", "match_id")
-    earliest = first_by_key(
-        matches, NAMES, ["match_source != 'chart'", "match_id"], matches="count(1)"
+    matches = similar_across(stage(spelled), songs.select(*NAMES), Search(threshold)).selectExpr(
+        "second.*", "first.source as match_source", "first.source_id as match_id"
     )
+    charts_first = ["match_source != 'chart'", "match_id"]
+    earliest = first_by_key(matches, NAMES, charts_first, matches="count(1)")
     return songs.join(earliest, NAMES, "left").selectExpr(
         *NAMES, "copies as entries", "coalesce(matches, 0) as matches", "match_source", "match_id"
     )
@@ -155,24 +148,18 @@ def link_charts(charts: DataFrame, tracks: DataFrame, artists: DataFrame) -> Dat
 
 def catalog_spellings(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """The catalogue's distinct cleaned (track, artist), with lowest `track_id` and `copies`."""
-    titles = tracks.select("id", "artist_id", F.lower(clean_track_title("name")).alias("track"))
-    credits = artists.select(
-        F.expr("id as artist_id"), F.lower(clean_artist_name("name")).alias("artist")
-    )
-    named = lookup(titles, credits, ["artist_id"], "inner")
-    return stage(
-        named.groupBy(*NAMES).agg(F.expr("min(id) as track_id"), F.expr("count(1) as copies"))
-    )
+    titles = spread(tracks).withColumn("track", F.lower(clean_track_title("name")))
+    credit = F.lower(clean_artist_name("name")).alias("artist")
+    credits = artists.select(F.expr("id as artist_id"), credit)
+    named = lookup(titles, credits, ["artist_id"], "inner").groupBy(*NAMES)
+    return stage(named.agg(F.expr("min(id) as track_id"), F.expr("count(1) as copies")))
 
 
 def link_videos(videos: DataFrame, catalog: DataFrame, threshold: float) -> DataFrame:
     """For each cleaned video, how many of `catalog_spellings`' tracks it matches, and the best."""
-    matches = lookup(
-        similar_across(catalog, videos, threshold),
-        catalog.withColumnsRenamed(dict(zip(NAMES, _LEFT_NAMES))),
-        _LEFT_NAMES,
-        "inner",
-    ).drop(*_LEFT_NAMES)
+    matches = similar_across(catalog, videos.select(*NAMES).distinct(), Search(threshold)).select(
+        "second.*", "first.track_id", "first.copies", "track_similarity", "artist_similarity"
+    )
     order = ["-track_similarity", "-artist_similarity", "track_id"]
     best = first_by_key(matches, NAMES, order, matches="sum(copies)")
     return lookup(videos, best, NAMES).selectExpr(

@@ -59,51 +59,28 @@ def track_days(daily: DataFrame) -> DataFrame:
     changes = with_growth(daily.selectExpr("*", f"{engagement} as engagement")).selectExpr(
         "*", f"engagement - coalesce(lag(engagement) {_SERIES}, 0) as change"
     )
+    growth = {
+        f"{platform}_growth": f"if(platform = '{platform}', struct(growth_rate as rate), null)"
+        for platform in GROWTH_PLATFORMS
+    }
     days = changes.groupBy("track_id", "collected_date").agg(
         F.expr("sum(change) as change"),
         F.expr("count(1) as platforms_read"),
-        *(
-            F.expr(
-                f"struct(max(if(platform = '{platform}', growth_rate, null)) as rate) as {platform}"
-            )
-            for platform in GROWTH_PLATFORMS
-        ),
-        *(
-            F.expr(f"bool_or(platform = '{platform}') as read_{platform}")
-            for platform in GROWTH_PLATFORMS
-        ),
+        *(F.expr(f"max({rate}) as {name}") for name, rate in growth.items()),
     )
     total = "sum(change) over (partition by track_id order by collected_date)"
     return days.selectExpr(
-        "track_id",
-        "collected_date",
-        "platforms_read",
+        "* except (change)",
         f"log1p(double({total})) as buzz_score",
         f"log1p(double({total})) - log1p(double({total} - change)) as buzz_change",
-        *(
-            f"if(read_{platform}, {platform}, null) as {platform}_growth"
-            for platform in GROWTH_PLATFORMS
-        ),
     )
 
 
 def buzz_ranking(daily: DataFrame, tracks: DataFrame) -> DataFrame:
     """Every track read on a day, ranked within that day by its buzz, ties by track id."""
-    scored = track_days(daily).select(
-        "collected_date", "track_id", "platforms_read", "buzz_score", "buzz_change"
-    )
-    named = scored.join(
-        tracks.selectExpr("id as track_id", "name as track_name"), "track_id", "left"
-    )
-    ranked = running_total(
-        named, ["collected_date"], [F.desc("buzz_score"), "track_id"], F.lit(1), "buzz_rank"
-    )
-    return ranked.select(
-        "collected_date",
-        "buzz_rank",
-        "track_id",
-        "track_name",
-        "buzz_score",
-        "buzz_change",
-        "platforms_read",
-    )
+    shown = ["track_id", "track_name", "buzz_score", "buzz_change", "platforms_read"]
+    names = tracks.selectExpr("id as track_id", "name as track_name")
+    scored = track_days(daily).join(names, "track_id", "left").select("collected_date", *shown)
+    loudest_first = [F.desc("buzz_score"), "track_id"]
+    ranked = running_total(scored, ["collected_date"], loudest_first, F.lit(1), "buzz_rank")
+    return ranked.select("collected_date", "buzz_rank", *shown)

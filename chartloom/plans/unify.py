@@ -163,9 +163,8 @@ class Unification:
     @cached_property
     def chart_records(self) -> DataFrame:
         """The chart rows that survive step 2, with their cleaned names and `spelling`."""
-        return self._named(
-            self._scored.join(self._deduplicated.survivors(), "id", "left_semi")
-        ).drop("score")
+        kept = self._scored.join(self._deduplicated.survivors(), "id", "left_semi")
+        return self._named(kept).drop("score")
 
     @cached_property
     def _places(self) -> DataFrame:

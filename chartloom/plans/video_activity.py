@@ -43,9 +43,8 @@ def trending_reach(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """How widely and how long each video trended, beside its latest known title and views."""
     trending = videos.trending_rows(responses)
     regions = trending.groupBy("video_id").agg(F.expr("count(distinct region_code) as regions"))
-    days = trending.groupBy(
-        "video_id", F.expr("date(trending_date) as day")
-    ).agg(F.expr("min(position) as best"))
+    dated = trending.selectExpr("video_id", "position", "date(trending_date) as day")
+    days = dated.groupBy("video_id", "day").agg(F.expr("min(position) as best"))
 
     # Within a streak, the day and its number among the video's days rise in step.
     streak = "date_sub(day, row_number() over (partition by video_id order by day)) as streak"

@@ -10,6 +10,7 @@ from chartloom.functions.parsing import parse_json
 from chartloom.jobs import catalog_ingest as loads
 from chartloom.jobs.maintenance import set_up_catalog
 from chartloom.operators.keyed import lookup
+from chartloom.operators.staging import stage
 from chartloom.plans import catalog_runs
 from chartloom.queries import REPORT_DATE
 from chartloom.schemas import ARTISTS, AUDIO_FEATURES, AUDIO_MEASURES, CATALOG_PAYLOADS, TRACKS
@@ -30,6 +31,13 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_responses(_payloads(spark, data_dir))
 
 
+def _run_responses(spark: SparkSession, data_dir: str, *more_endpoints: str) -> DataFrame:
+    """The responses that a run's walk needs, staged so that the bodies are read only once."""
+    endpoints = (*catalog_runs.WALKED_ENDPOINTS, *more_endpoints)
+    payloads = _payloads(spark, data_dir).where(f"endpoint in {endpoints}")
+    return stage(catalog.catalog_responses(payloads))
+
+
 def _with_stored_id(after: DataFrame, before: DataFrame) -> DataFrame:
     return after.join(before.selectExpr("id", "id as stored_id"), "id", "left")
 
@@ -73,9 +81,8 @@ def new_release_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that searches returned, and whether each is stored already."""
-    return catalog_runs.search_results(
-        _responses(spark, data_dir), Warehouse(spark, data_dir).read(TRACKS)
-    )
+    stored = Warehouse(spark, data_dir).read(TRACKS)
+    return catalog_runs.search_results(_responses(spark, data_dir), stored)
 
 
 def track_popularity_history(
@@ -87,11 +94,9 @@ def track_popularity_history(
 
 def catalog_run_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's distinct tracks over all markets, in the order in which it met them."""
-    responses = _responses(spark, data_dir)
-    tracks = catalog.with_artist_details(
-        catalog_runs.numbered(catalog_runs.run_tracks(responses)), responses
-    )
-    return tracks.select(
+    responses = _run_responses(spark, data_dir, "artist")
+    tracks = catalog_runs.numbered(catalog_runs.run_tracks(responses))
+    return catalog.with_artist_details(tracks, responses).select(
         "run_id",
         "spotify_id",
         "seq",
@@ -106,9 +111,8 @@ def catalog_run_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets, tracks and artists of each run."""
-    return catalog_runs.run_summary(
-        _payloads(spark, data_dir), catalog_runs.run_tracks(_responses(spark, data_dir))
-    )
+    tracks = catalog_runs.run_tracks(_run_responses(spark, data_dir))
+    return catalog_runs.run_summary(_payloads(spark, data_dir), tracks)
 
 
 def artist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from chartloom import schemas
 from chartloom.jobs.cleaning_run import unify
 from chartloom.jobs.derived_tables import link_chart_entries
 from chartloom.operators.near_texts import Search
+from chartloom.operators.staging import stage
 from chartloom.plans import matching
 from chartloom.plans.chart_batches import chart_batch
 from chartloom.plans.unify import clean_videos, video_duplicates
@@ -62,11 +63,10 @@ def video_duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_new_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs in the landed charts, each with the unified record it matches if it is known."""
     warehouse = Warehouse(spark, data_dir)
+    responses = chart_responses(warehouse.read(schemas.CHART_PAYLOADS))
     songs, dataset = concurrently(
         spark,
-        lambda: matching.landed_songs(
-            chart_batch(chart_responses(warehouse.read(schemas.CHART_PAYLOADS)))
-        ),
+        lambda: matching.landed_songs(chart_batch(stage(responses))),
         lambda: unify(warehouse).dataset,
     )
     return matching.match_to_dataset(songs, dataset, _THRESHOLD)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -77,6 +78,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def for_each(spark: SparkSession, items: Iterable, action: Callable[[Any], Any]) -> dict:
+    """Run `action` on all items `concurrently`, and return the result of each."""
+    actions = {item: partial(action, item) for item in items}
+    return dict(zip(actions, concurrently(spark, *actions.values())))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's task functions along with the tasks, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

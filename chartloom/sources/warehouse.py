@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from chartloom import files
 from chartloom.operators.keyed import last_by_key, union_all
+from chartloom.operators.ordering import unique_id
 from chartloom.schemas import CATALOG_TABLES, Table, ddl, no_rows
-from chartloom.session import concurrently, scratch_path
+from chartloom.session import for_each, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -80,10 +81,15 @@ class Warehouse:
             ids += [self.read(other).selectExpr(f"{name} as id") for name in pointing]
         return union_all(ids).selectExpr("greatest(max(id), 0) + 1").first()[0]
 
+    def with_ids(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Give unused ids, in no order, to rows that are about to be written and have none."""
+        fresh = unique_id(self.next_id(table))
+        return rows.withColumn("id", F.coalesce("id", fresh) if "id" in rows.columns else fresh)
+
     def create_missing(self, *tables: Table) -> list[str]:
         """Create the tables that do not exist yet, empty, and return their names."""
         missing = [table for table in tables if not self.exists(table)]
-        concurrently(self.spark, *(lambda table=table: self.compact(table) for table in missing))
+        for_each(self.spark, missing, self.compact)
         return [table.name for table in missing]
 
     def add_missing_columns(self, table: Table) -> list[str]:

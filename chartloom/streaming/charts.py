@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from chartloom.jobs.chart_ingest import stored_on_same_days
 from chartloom.jobs.intake import take_in
 from chartloom.operators.keyed import first_by_key
 from chartloom.operators.ordering import fill_ids
@@ -29,17 +30,16 @@ def apply_responses(warehouse: Warehouse, payloads: DataFrame) -> None:
 
     A row that came from no response was stored beforehand and is never touched.
     """
-    responses, _, first_day, last_day = take_in(chart_responses(payloads))
+    intake = take_in(chart_responses(payloads))
+    offered = first_by_key(chart_batch(intake.responses), ENTRY_KEY, BATCH_ORDER)
+
     place = f"struct({', '.join(BATCH_ORDER)})"
-    stored = (
-        warehouse.read(CHART_DATA, provenance=True)
-        .where(f"chart_date between '{first_day}' and '{last_day}'")
-        .selectExpr(*ENTRY_KEY, "id", f"if(response_id is null, null, {place}) as held")
-    )
-    offered = first_by_key(chart_batch(responses), ENTRY_KEY, BATCH_ORDER)
-    compared = offered.join(
-        first_by_key(stored, ENTRY_KEY, ["held", "id"]), list(ENTRY_KEY), "left"
+    stored = stored_on_same_days(warehouse, intake).selectExpr(
+        *ENTRY_KEY, "id", f"if(response_id is null, null, {place}) as held"
     )
+    holders = first_by_key(stored, ENTRY_KEY, ["held", "id"])
+    compared = offered.join(holders, list(ENTRY_KEY), "left")
+
     first_id = warehouse.next_id(CHART_DATA)
     changes = fill_ids(compared.where(f"id is null or {place} < held"), BATCH_ORDER, first_id)
     corrections = changes.where("held is not null")

@@ -35,9 +35,8 @@ def stream_social_totals(
 def apply_tracks(warehouse: Warehouse, changed: DataFrame) -> None:
     """Store the changed per-track rows, and total the span of intervals they fall in afresh."""
     warehouse.upsert(SOCIAL_INTERVAL_TRACKS, changed)
-    first, last = changed.selectExpr(
-        "string(min(window_start))", "string(max(window_start))"
-    ).first()
+    span = changed.selectExpr("string(min(window_start))", "string(max(window_start))")
+    first, last = span.first()
     if first is None:
         return
     touched = warehouse.read(SOCIAL_INTERVAL_TRACKS).where(

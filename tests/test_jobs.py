@@ -79,7 +79,7 @@ def test_chart_ids_rise_in_fetch_order_and_a_second_load_adds_nothing(
 def test_responses_stay_loaded_after_their_rows_were_removed_as_repeats(warehouse):
     append_charts(warehouse)
     maintenance.deduplicate_chart_history(warehouse)
-    assert append_charts(warehouse)[1]["saved"] == 0
+    assert append_charts(warehouse).report["saved"] == 0
     assert (
         set(values(rows_of(maintenance.deduplicate_chart_history(warehouse)), "duplicates_removed"))
         == {0}

@@ -1,6 +1,6 @@
 """The similarity join against a comparison of all pairs."""
 
-from itertools import permutations
+from itertools import permutations, product
 from random import Random
 
 import pytest
@@ -74,14 +74,17 @@ def test_different_spellings_never_reach_a_threshold_of_one(spark):
     assert similar_spellings(frame(spark, spellings(1), NAMES), Search(1.0)).isEmpty()
 
 
-def test_across_two_sides_equal_spellings_match_too(spark):
+@pytest.mark.parametrize("search", [Search(0.85), Search(0.8, broadcast_bytes=0, texts_per_tile=2)])
+def test_across_two_sides_equal_spellings_match_too(spark, search):
     rows = spellings(7)
-    left, right = rows[::2], rows[::3]
-    found = similar_across(frame(spark, left * 2, NAMES), frame(spark, right, NAMES), 0.85)
-    assert (
-        [row[:4] for row in tuples_of(found)]
-        == [(*one, *other) for one in left for other in right if matches(one, other)]
-    )
+    known, sought = rows[::2], rows[::3]
+    expected = [
+        (*one, *other)
+        for one, other in product(known, sought)
+        if matches(one, other, search.threshold)
+    ]
+    found = similar_across(frame(spark, known, NAMES), frame(spark, sought, NAMES), search)
+    assert tuples_of(found.select("first.*", "second.*")) == expected
 
 
 def test_the_cheaper_search_finds_nearly_all_pairs_and_no_others(spark, samples, odd_dir):
