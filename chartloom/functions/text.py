@@ -86,16 +86,15 @@ def _phrase(note: str) -> str:
 
 def strip_notes(cleaned: Column | str) -> Column:
     """Remove video notes and variant brackets from the result of `clean_text`."""
-    variant = "|".join(VARIANT_WORDS)
-    patterns = [
-        *map(_phrase, VIDEO_NOTES),
-        *(_phrase(ending) + "$" for ending in VIDEO_ENDINGS),
-        rf"\[[^\]]*(?:{variant})\]",
-        rf"\([^)]*(?:{variant})\)",
-    ]
+    patterns = [*map(_phrase, VIDEO_NOTES), *(_phrase(ending) + "$" for ending in VIDEO_ENDINGS)]
     stripped = cleaned
     for pattern in patterns:
         stripped = F.regexp_replace(stripped, "(?iu)" + pattern, "")
+    for opening, closing in ("[]", "()"):
+        # Any other bracket is matched too and put back, so that no text is scanned twice over.
+        span = rf"\{opening}[^\{closing}]*+"
+        variant = rf"{span}(?<={'|'.join(VARIANT_WORDS)})\{closing}"
+        stripped = F.regexp_replace(stripped, f"(?iu){variant}|({span})", "$1")
     stripped = F.regexp_replace(stripped, "  +", " ")
     may_hold_note = F.regexp_like(cleaned, F.lit(r"[(\[-]"))
     return F.btrim(F.coalesce(F.when(may_hold_note, stripped), cleaned), F.lit(" -–—"))
