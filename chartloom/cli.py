@@ -107,7 +107,7 @@ def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _screen(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Judge every landed response and quarantine the failed ones."""
+    """Screen every landed response and quarantine the failed ones."""
     by_verdict = ["source_table", "verdict"]
     _show(intake.screen_responses(warehouse).groupBy(by_verdict).count().orderBy(by_verdict))
 

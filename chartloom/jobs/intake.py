@@ -65,7 +65,7 @@ def append_unloaded(
 
 
 def screen_responses(warehouse: Warehouse) -> DataFrame:
-    """Judge every landed response, quarantine the failed ones, and mark each request's answer."""
+    """Screen every landed response, quarantine the failed ones, and mark each request's answer."""
     payloads = {table.name: warehouse.read(table) for table in PAYLOAD_TABLES}
     screened = stage(responses.screen(payloads))
 

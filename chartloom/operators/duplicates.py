@@ -40,6 +40,8 @@ from chartloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+WITHIN_CLAIM = "(id >= start and (stop is null or id < stop))"
+
 _CLAIM = ["spelling", "start", "stop", "taker"]
 _WAVES_BETWEEN_SPLITS = 4
 
@@ -109,8 +111,7 @@ class Outcome:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `taker`, the row in whose turn a row was settled, and `removed_by`, null if kept."""
-        claimed = lookup(rows, self.claims, ["spelling"])
-        claimed = claimed.where("taker is null or id >= start and (stop is null or id < stop)")
+        claimed = lookup(rows, self.claims, ["spelling"], "inner").where(WITHIN_CLAIM)
         removed_by = "if(id = taker, stop, taker) as removed_by"
         return claimed.selectExpr("* except (start, stop)", removed_by)
 

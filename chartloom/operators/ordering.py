@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,7 +93,8 @@ def running_total(
     )
 
 
-def value_at_rank(rows: DataFrame, column: str, rank: int):
+def value_at_rank(rows: DataFrame, column: str, rank: int, at_most: int | None = None) -> Any:
     """The exact value at a 1-based place of a column in ascending order; None beyond its end."""
-    found = number_rows(rows.select(column), [column], "_rank").where(f"_rank = {rank}").collect()
+    ranked = number_rows(rows.select(column), [column], "_rank", at_most=at_most)
+    found = ranked.where(f"_rank = {rank}").collect()
     return found[0][column] if found else None

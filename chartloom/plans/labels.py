@@ -47,9 +47,8 @@ def hit_labels(tracks: DataFrame, entries: DataFrame, settings: Settings = DEFAU
             F.expr("count(distinct trunc(chart_date, 'week')) as chart_weeks"),
         )
     )
-    threshold = value_at_rank(
-        records, "streams_first_week", (settings.hit_percentile * count + 99) // 100
-    )
+    rank = (settings.hit_percentile * count + 99) // 100
+    threshold = value_at_rank(records, "streams_first_week", rank, at_most=count)
     return records.withColumn("hit_threshold", F.lit(threshold).cast("bigint")).selectExpr(
         "*",
         f"streams_first_week >= greatest(hit_threshold, {settings.min_streams_for_hit}) as is_hit",

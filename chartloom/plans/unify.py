@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.parsing import filled_count
 from chartloom.operators.components import EDGES_PER_TASK
-from chartloom.operators.duplicates import Contenders, MatchGraph, Outcome, remove_duplicates
-from chartloom.operators.keyed import lookup, union_all
+from chartloom.operators.duplicates import (
+    WITHIN_CLAIM,
+    Contenders,
+    MatchGraph,
+    Outcome,
+    remove_duplicates,
+)
+from chartloom.operators.keyed import first_by_key, lookup, union_all
 from chartloom.operators.near_texts import Search
 from chartloom.operators.similarity_join import NAMES, similar_spellings
 from chartloom.operators.staging import spread, stage, stage_measured
@@ -32,7 +38,11 @@ from chartloom.settings import DEFAULTS
 
 VIEW_COUNT_BONUS = 10
 
-_VARIANT = ["track_name", "artist_name", "score"]
+# The ids of this many surviving chart rows, about 100 MB as a hash table, may be broadcast.
+BROADCAST_IDS = 3_000_000
+
+_RAW_NAMES = ["track_name", "artist_name"]
+_VARIANT = [*_RAW_NAMES, "score"]
 
 # A record's place in the line-up is its id, with the videos moved beyond every bigint.
 _PLACE = "decimal(21, 0)"
@@ -155,16 +165,25 @@ class Unification:
         )
         self._deduplicated = remove_duplicates(contenders, self._graph)
 
-    def _named(self, scored_charts: DataFrame, how: str = "inner") -> DataFrame:
-        return lookup(
-            scored_charts, self._variants.rows.drop("id", "copies", *NAMES), _VARIANT, how
-        )
+    def _named(self, scored_charts: DataFrame) -> DataFrame:
+        names = self._variants.rows.drop("id", "copies", *NAMES)
+        return lookup(scored_charts, names, _VARIANT, "inner")
 
     @cached_property
     def chart_records(self) -> DataFrame:
-        """The chart rows that survive step 2, with their cleaned names and `spelling`."""
-        kept = self._scored.join(self._deduplicated.survivors(), "id", "left_semi")
-        return self._named(kept).drop("score")
+        """The chart rows that survive step 2, with their cleaned names and `spelling`.
+
+        The chart table is not shuffled to fetch them. If they are too many to broadcast, it is
+        first cut down: of equal names with the top score, only the first row can survive.
+        """
+        rows, ids = self._scored, self._deduplicated.survivors().select("id")
+        if self._variants.size <= BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        else:
+            top = self._variants.top_score
+            firsts = first_by_key(rows.where(f"score = {top}"), _RAW_NAMES, ["id"])
+            rows = rows.where(f"score < {top}").unionByName(firsts)
+        return self._named(rows.join(ids, "id", "left_semi")).drop("score")
 
     @cached_property
     def _places(self) -> DataFrame:
@@ -280,18 +299,24 @@ class Unification:
             f"bigint(taker - if({from_chart}, 0, {_VIDEO_SHIFT})) as final_id",
         )
 
-    def traced_charts(self) -> DataFrame:
-        """Every chart row with its fate and the final_source and final_id that stand for it."""
+    def _routes(self) -> DataFrame:
+        """The claims on each raw pair of chart names, with where their rows end up."""
         heirs, destinations = concurrently(
             self.charts.sparkSession, self._deduplicated.heirs, lambda: self._destinations("chart")
         )
-        settled = self._deduplicated.assign(self._named(self._scored, "left"))
-        inherited = lookup(settled, heirs, ["taker"]).selectExpr(
-            "*", "coalesce(heir, taker) as source_id"
-        )
-        return lookup(inherited, destinations, ["source_id"]).selectExpr(
+        claims = lookup(self._deduplicated.claims, heirs, ["taker"])
+        claims = claims.withColumn("source_id", F.coalesce("heir", "taker"))
+        claims = lookup(claims, destinations, ["source_id"], "inner").drop("heir", "source_id")
+        names = self._variants.rows.select(*_RAW_NAMES, "spelling").distinct()
+        return stage(lookup(names, claims, ["spelling"], "inner").drop("spelling"))
+
+    def traced_charts(self) -> DataFrame:
+        """Every chart row with its fate and the final_source and final_id that stand for it."""
+        routed = lookup(self.charts, self._routes(), _RAW_NAMES)
+        return routed.where(f"taker is null or {WITHIN_CLAIM}").selectExpr(
             *self.charts.columns,
-            "if(removed_by is null, coalesce(fate, 'dropped'), 'duplicate') as fate",
+            """case when taker is null then 'dropped'
+                    when id = taker and stop is null then fate else 'duplicate' end as fate""",
             "final_source",
             "final_id",
         )

@@ -6,8 +6,11 @@ import pytest
 
 from chartloom.operators.components import connected_components, follow_pointers
 from chartloom.operators.duplicates import Contenders, MatchGraph, remove_duplicates
+from chartloom.plans import unify
+from chartloom.schemas import CHART_DATA, YOUTUBE_VIDEOS
+from tests.by_hand import cleaning
 from tests.by_hand.merging import end_of, groups, removals
-from tests.support import frame, grouped, rows_of, tuples_of, values
+from tests.support import assert_same_rows, frame, grouped, rows_of, tuples_of, values
 
 ROWS = "id bigint, spelling bigint, score bigint"
 LINKS = "spelling bigint, partner bigint"
@@ -81,6 +84,16 @@ def test_matching_is_not_transitive(spark):
     assert tuples_of(settled.select("id", "removed_by")) == [(1, None), (2, 1), (3, None), (4, 1)]
 
 
+def test_the_dataset_is_the_same_without_the_shortcuts_for_small_sizes(
+    warehouse, odd_tables, monkeypatch
+):
+    monkeypatch.setattr(unify, "BROADCAST_IDS", 0)
+    charts, videos = warehouse.read(CHART_DATA), warehouse.read(YOUTUBE_VIDEOS)
+    run = unify.Unification(charts, videos, task_limit=60)
+    assert_same_rows(run.dataset, cleaning.unified_dataset(odd_tables))
+    assert_same_rows(run.lineage(), cleaning.merge_lineage(odd_tables))
+
+
 @pytest.mark.parametrize("edges_per_task", [10_000, 40])
 def test_connected_components(spark, edges_per_task):
     random = Random(3)
