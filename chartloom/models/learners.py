@@ -15,8 +15,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from chartloom.operators.staging import stage
 from chartloom.schemas import AUDIO_MEASURES
@@ -57,57 +56,54 @@ class Learner:
         Inputs are standardised, and a missing one takes the mean. The examples are laid out
         by their ids and number alone, so the same examples always give the same model.
         """
-        labelled = examples.where(f"{self.target} is not null").selectExpr(
+        labelled = examples.selectExpr(
             "*", f"double({self.target}) as label"
-        )
+        ).dropna(subset="label")
         # A fitted model holds on to its session, and Spark 4.1 cannot send a session that has
         # used `observe` to the executors. So the model is fitted in a session of its own.
         examples = stage(labelled, examples.sparkSession.newSession())
-        moments = (
-            f"struct(avg({sql}), stddev_pop({sql})) as {name}" for name, sql in INPUTS.items()
-        )
-        labels = "count(1) as n", "min(label) as low", "max(label) as high"
-        summary = examples.selectExpr(*labels, *moments).first()
+        summary = _summarise(examples)
         if summary.low == summary.high:
             guess = summary.low if summary.n else self.blind_guess
-            return PipelineModel(
-                [SQLTransformer(statement=f"select *, {guess}d as prediction from __THIS__")]
-            )
+            return PipelineModel([_adding(f"{guess}d as prediction")])
 
-        scaled = ", ".join(
-            f"{_standardised(sql, *summary[name])} as z_{name}" for name, sql in INPUTS.items()
-        )
-        preparation = [
-            SQLTransformer(statement=f"select *, {scaled} from __THIS__"),
-            VectorAssembler(inputCols=[f"z_{name}" for name in INPUTS], outputCol="features"),
-        ]
+        preparation = _preparation(summary)
         partitions = min(ceil(summary.n / _EXAMPLES_PER_PARTITION), _MOST_PARTITIONS)
         laid_out = examples.repartition(partitions, "track_id").sortWithinPartitions("track_id")
-        training = (
-            PipelineModel(preparation)
-            .transform(laid_out)
-            .select("features", "label")
-            .persist()
-        )
+        training = preparation.transform(laid_out).select("features", "label").persist()
         estimator = self.estimator(**self.hyperparameters)
         if estimator.hasParam("seed"):
             estimator.setSeed(seed)
         try:
-            return PipelineModel([*preparation, estimator.fit(training)])
+            return PipelineModel([*preparation.stages, estimator.fit(training)])
         finally:
             training.unpersist()
 
     def score(self, model: PipelineModel, profiles: DataFrame) -> DataFrame:
         """Add the model's prediction, never null, as the column `output`."""
         scored = model.transform(profiles)
-        value = (
-            vector_to_array(scored["probability"])[1]
-            if "probability" in scored.columns
-            else "prediction"
-        )
-        return scored.withColumn(
-            self.output, F.least(F.greatest(value, F.lit(0.0)), F.lit(self.highest))
-        )
+        if "probability" in scored.columns:
+            scored = scored.withColumn("prediction", vector_to_array(scored["probability"])[1])
+        in_range = f"least(greatest(prediction, 0), {self.highest}d)"
+        return scored.selectExpr("*", f"{in_range} as {self.output}")
+
+
+def _summarise(examples: DataFrame) -> Row:
+    """The number of examples, the range of their label, and each input's mean and deviation."""
+    moments = (f"struct(avg({sql}), stddev_pop({sql})) as {name}" for name, sql in INPUTS.items())
+    labels = "count(1) as n", "min(label) as low", "max(label) as high"
+    return examples.selectExpr(*labels, *moments).first()
+
+
+def _adding(*columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"select *, {', '.join(columns)} from __THIS__")
+
+
+def _preparation(summary: Row) -> PipelineModel:
+    """The stages that add each standardised input as z_<name>, and all of them as `features`."""
+    scaled = {f"z_{name}": _standardised(sql, *summary[name]) for name, sql in INPUTS.items()}
+    scaler = _adding(*(f"{sql} as {name}" for name, sql in scaled.items()))
+    return PipelineModel([scaler, VectorAssembler(inputCols=list(scaled), outputCol="features")])
 
 
 def _standardised(sql: str, mean: float | None, deviation: float | None) -> str:

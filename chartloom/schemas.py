@@ -13,7 +13,8 @@ class Table:
 
     `key` identifies a row in an upsert. `unique` and `foreign_keys` cannot be enforced on
     files, so the audits check them. `provenance` columns are stored beside the others and
-    say which input record a row came from; they make loading restartable.
+    say which input record a row came from; they make loading restartable. New files keep
+    arriving for a `landed` table; any other is delivered once and then changed by the jobs.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Table:
     foreign_keys: dict[str, Table] = field(default_factory=dict)
     provenance: dict[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    landed: bool = False
 
     def layout(self, provenance: bool = False) -> dict[str, str]:
         """Column names and types, with or without the provenance columns."""
@@ -65,7 +67,7 @@ _FROM_RESPONSE = {"response_id": INT, "entry_no": INT}
 
 def _payloads(name: str, columns: dict[str, str]) -> Table:
     required = tuple(column for column in columns if column not in ("http_status", "body"))
-    return Table(name, columns, required=required, key=("response_id",))
+    return Table(name, columns, required=required, key=("response_id",), landed=True)
 
 
 _RUN = {"response_id": INT, "run_id": INT}
@@ -285,6 +287,7 @@ SOCIAL_READINGS = Table(
     key=("reading_id",),
     unique=(_SOCIAL_DAY,),
     foreign_keys=_OF_TRACK,
+    landed=True,
 )
 
 SOCIAL_METRICS = Table(

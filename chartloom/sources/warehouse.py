@@ -104,7 +104,10 @@ class Warehouse:
         return list(missing)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the whole table. Like every write, returns the number of rows written."""
+        """Make `rows` the whole table. Like every write, returns the number of rows written.
+
+        Of a landed table, they replace only the files that they were read from.
+        """
         return self._write(table, "replace", rows)
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -149,6 +152,9 @@ class Warehouse:
         attempts = self._folders(table, "")
         number = max((change.number for change in attempts), default=0) + 1
         path = f"{self.target}/{table.name}/{number:08d}-{kind}"
+        if table.landed and kind == "replace":
+            covered = self._covered_files(table) | self._landed_files(table, rows)
+            files.write_text(self.spark, f"{path}.covers", json.dumps(sorted(covered)))
         observation = Observation()
         counted = table.conform(rows).observe(observation, F.expr("count(1) as written"))
         writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -184,11 +190,29 @@ class Warehouse:
         return [change for change in changes if change.number >= start]
 
     def _scan(self, paths: list[str], layout: dict[str, str]) -> DataFrame:
-        return (
-            self.spark.read.schema(ddl(layout)).parquet(*paths)
-            if paths
-            else no_rows(self.spark, layout)
-        )
+        if not paths:
+            return no_rows(self.spark, layout)
+        # Spark would move the columns that a folder is partitioned by to the end.
+        return self.spark.read.schema(ddl(layout)).parquet(*paths).select(*layout)
+
+    @staticmethod
+    def _landed_files(table: Table, rows: DataFrame) -> set[str]:
+        """The delivered files that `rows` reads, by their path within the table's folder."""
+        parts = (path.rpartition(f"/{table.name}.parquet") for path in rows.inputFiles())
+        return {within for _, folder, within in parts if folder}
+
+    def _covered_files(self, table: Table) -> set[str]:
+        """The landed files that the table's last replacement stands for."""
+        replaced = [change.path for change in self._changes(table) if change.kind == "replace"]
+        if not replaced:
+            return set()
+        return set(json.loads(files.read_text(self.spark, f"{replaced[-1]}.covers")))
+
+    def _landed_since_replace(self, table: Table, layout: dict[str, str]) -> DataFrame:
+        landed = self._scan([self.source_path(table)], layout)
+        later = self._landed_files(table, landed) - self._covered_files(table)
+        within = F.substring_index("_metadata.file_path", f"/{table.name}.parquet", -1)
+        return landed.where(within.isin(*later))
 
     def _assemble(
         self, table: Table, layout: dict[str, str], base_values: dict[str, str] | None = None
@@ -201,6 +225,8 @@ class Warehouse:
         rows = self._scan(base, layout)
         for name, value in (base_values or {}).items():
             rows = rows.withColumn(name, F.expr(f"cast({value} as {layout[name]})"))
+        if table.landed and self._delivered(table) and base != [self.source_path(table)]:
+            rows = rows.unionByName(self._landed_since_replace(table, layout))
         if appended:
             rows = rows.union(self._scan(appended, layout))
         if not upserted:

@@ -200,6 +200,24 @@ def test_social_readings_are_merged_into_the_stored_days(blank):
         assert stored == [(1, 10, 1), (2, 99, 2), (3, 10, 3), (4, 99, 4)]
 
 
+def test_readings_that_land_after_a_purge_are_still_read(blank):
+    def deliver(*days_by_id):
+        fixed = dict(track_id=1, platform="tiktok", created_at=datetime(2025, 6, 30))
+        rows = [dict(fixed, reading_id=key, collected_date=day) for key, day in days_by_id]
+        land(blank.source, schemas.SOCIAL_READINGS, rows)
+
+    def stored():
+        return sorted(values(rows_of(blank.read(schemas.SOCIAL_READINGS)), "reading_id"))
+
+    deliver((1, REPORT_DATE), (2, date(2020, 1, 1)))
+    maintenance.purge_expired(blank, REPORT_DATE)
+    deliver((3, REPORT_DATE), (4, date(2020, 1, 1)))
+    assert stored() == [1, 3, 4]
+    for _ in range(2):
+        maintenance.purge_expired(blank, REPORT_DATE)
+        assert stored() == [1, 3]
+
+
 def test_backfill_changes_no_other_column(warehouse, odd_tables):
     maintenance.backfill_outcomes(warehouse)
     assert_same_rows(

@@ -50,6 +50,12 @@ def test_changes_add_up_and_leave_the_source_alone(blank, monkeypatch, tmp_path)
     assert content(Warehouse(blank.spark, str(tmp_path / "copy"))) == content(blank)
 
 
+def test_a_table_may_be_delivered_in_partition_folders(blank):
+    videos(blank, (1, "a", "old")).write.partitionBy("video_id").parquet(blank.source_path(VIDEOS))
+    blank.append(VIDEOS, videos(blank, (2, "b", "added")))
+    assert content(blank) == [(1, "a", "old"), (2, "b", "added")]
+
+
 @pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.append, Warehouse.upsert])
 def test_a_failed_write_leaves_the_table_as_it_was(blank, write):
     blank.replace(VIDEOS, videos(blank, (1, "a", "kept")))
