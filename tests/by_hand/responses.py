@@ -72,9 +72,8 @@ def response_screening(t):
 
 
 def source_reliability(t):
-    for (table, _, day), rows in grouped(
-        response_screening(t), "source_table", "endpoint", "day"
-    ).items():
+    days = grouped(response_screening(t), "source_table", "endpoint", "day")
+    for (table, _, day), rows in days.items():
         good = values(rows, "verdict").count("usable")
         yield dict(
             rows[0],
@@ -276,9 +275,8 @@ def discovered_video_ids(t):
     detailed, stored = (
         grouped(video_detail_rows(t), "run_id", "video_id"), grouped(t.youtube_videos, "video_id")
     )
-    for key, rows in grouped(
-        trending_rows(t) + search_result_rows(t), "run_id", "video_id"
-    ).items():
+    sightings = grouped(trending_rows(t) + search_result_rows(t), "run_id", "video_id")
+    for key, rows in sightings.items():
         hits = {
             f"{endpoint}_hits": values(rows, "endpoint").count(endpoint)
             for endpoint in ("trending", "search")

@@ -109,15 +109,14 @@ def test_the_score_model_beats_the_mean_on_unseen_tracks(large):
 
 def test_a_model_depends_neither_on_the_layout_nor_on_held_out_rows(warehouse):
     examples = training.write_examples(warehouse)
-    tampered = examples.selectExpr(
-        "* except (is_hit)", "if(split = 'train', is_hit, not is_hit) as is_hit"
-    ).repartition(3)
-    first, second = (
-        training.train(
-            warehouse, learners.RANDOM_FOREST, rows
-        ).scored.select("track_id", "predicted_probability")
-        for rows in (examples, tampered)
-    )
+    flipped = "if(split = 'train', is_hit, not is_hit) as is_hit"
+    tampered = examples.selectExpr("* except (is_hit)", flipped).repartition(3)
+
+    def scores(rows):
+        trained = training.train(warehouse, learners.RANDOM_FOREST, rows)
+        return trained.scored.select("track_id", "predicted_probability")
+
+    first, second = scores(examples), scores(tampered)
     assert len(set(values(rows_of(first), "predicted_probability"))) > 1
     assert_same_rows(first, rows_of(second))
 
