@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from chartloom.plans.audits import dataset_checks
 from chartloom.plans.unify import Unification
-from chartloom.schemas import CHART_DATA, CLEANED_MUSIC_DATA, YOUTUBE_VIDEOS
+from chartloom.schemas import CHART_DATA, CLEANED_MUSIC_DATA, YOUTUBE_VIDEOS, no_rows
 from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources.warehouse import Warehouse
 
@@ -34,18 +34,15 @@ def save_dataset(
     """
     run = unify(warehouse, settings)
     if run.is_empty:
-        final, dataset = 0, warehouse.read(CLEANED_MUSIC_DATA).where("false")
+        dataset, final = no_rows(warehouse.spark, CLEANED_MUSIC_DATA.columns), 0
     else:
-        final, dataset = (
-            warehouse.replace(CLEANED_MUSIC_DATA, run.dataset), warehouse.read(CLEANED_MUSIC_DATA)
-        )
-
-    steps = run.counts()
-    original = {name: count for name, count in steps.items() if name.startswith("original")}
-    removed = {name: count for name, count in steps.items() if name not in original}
-    total = sum(original.values())
+        final = warehouse.replace(CLEANED_MUSIC_DATA, run.dataset)
+        dataset = warehouse.read(CLEANED_MUSIC_DATA)
+
+    read, removed = run.rows_read(), run.rows_removed()
+    total = sum(read.values())
     counts = {
-        **original,
+        **read,
         "total_original_records": total,
         "final_unified_records": final,
         "total_removed": total - final,

@@ -251,12 +251,17 @@ class Unification:
         """Whether no row of either table has both names."""
         return not (self._variants.size or self._videos.size)
 
-    def counts(self) -> dict[str, int]:
-        """How many rows the two tables had, and how many steps 1 and 2 removed."""
-        named = self._variants.total - self._variants.unnamed
+    def rows_read(self) -> dict[str, int]:
+        """How many rows the two tables had."""
         return {
             "original_chart_records": self._variants.total,
             "original_youtube_records": self._videos.total,
+        }
+
+    def rows_removed(self) -> dict[str, int]:
+        """How many rows steps 1 and 2 removed, by reason."""
+        named = self._variants.total - self._variants.unnamed
+        return {
             "chart_empty_removed": self._variants.unnamed,
             "chart_duplicates_removed": named - self._deduplicated.survivors().count(),
             "video_invalid_removed": self._videos.unnamed,

@@ -78,7 +78,7 @@ def repaired_video_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_chart_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most complete chart row among each set of near-duplicates, with its cleaned names."""
     run = Unification(charts=Warehouse(spark, data_dir).read(CHART_DATA))
-    log.info("chart cleaning: %s", run.counts())
+    log.info("chart cleaning: %s", run.rows_removed())
     return run.chart_records.select(*CHART_DATA.columns, "clean_track_name", "clean_artist_name")
 
 

@@ -14,6 +14,8 @@ from tests.support import land
 def spark():
     options = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "3",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests use an awkward one.
