@@ -13,7 +13,13 @@ from chartloom.operators.ordering import number_rows
 from chartloom.plans.chart_batches import BASIC_EXTRAS, BATCH_ORDER, ENTRY_KEY, chart_batch
 from chartloom.schemas import CHART_DATA, CHART_PAYLOADS
 from chartloom.session import concurrently
-from chartloom.sources.charts import ENHANCED_STORE_LIMIT, chart_responses
+from chartloom.sources.charts import (
+    ENHANCED_STORE_LIMIT,
+    INCOMPLETE_LIST,
+    chart_responses,
+    mark_incomplete,
+)
+from chartloom.sources.responses import FAILURES
 from chartloom.sources.warehouse import Warehouse
 
 
@@ -24,6 +30,11 @@ class ChartLoad(NamedTuple):
     report: dict[str, Any]
 
 
+def take_in_charts(payloads: DataFrame) -> Intake:
+    """`take_in` for chart responses, which are also skipped if their list is incomplete."""
+    return take_in(mark_incomplete(chart_responses(payloads)), reasons=(*FAILURES, INCOMPLETE_LIST))
+
+
 def append_charts(
     warehouse: Warehouse, scope: str = "true", endpoints: Sequence[str] = tuple(BASIC_EXTRAS)
 ) -> ChartLoad:
@@ -32,7 +43,7 @@ def append_charts(
     A response that an earlier run loaded is passed over.
     """
     payloads = warehouse.read(CHART_PAYLOADS).where("collector = 'basic'").where(scope)
-    intake = take_in(chart_responses(payloads.where(payloads["endpoint"].isin(*endpoints))))
+    intake = take_in_charts(payloads.where(payloads["endpoint"].isin(*endpoints)))
     batch = chart_batch(intake.responses, endpoints)
     saved, _ = concurrently(
         warehouse.spark,
@@ -59,7 +70,7 @@ def insert_absent_charts(
     payloads = warehouse.read(CHART_PAYLOADS).where("collector = 'enhanced'").where(scope)
     intake, first_id = concurrently(
         warehouse.spark,
-        lambda: take_in(chart_responses(payloads)),
+        lambda: take_in_charts(payloads),
         lambda: warehouse.next_id(CHART_DATA),
     )
     batch = chart_batch(intake.responses, store_limit=store_limit)

@@ -28,18 +28,17 @@ class Intake(NamedTuple):
     last_day: date | None
 
 
-def take_in(parsed: DataFrame, scope: str = "true") -> Intake:
-    """Stage parsed responses, and count the failures among those that meet `scope`."""
+def take_in(
+    parsed: DataFrame, scope: str = "true", reasons: Sequence[str] = responses.FAILURES
+) -> Intake:
+    """Stage parsed responses, and count by verdict the skipped ones that meet `scope`."""
     staged, measured = stage_measured(
         parsed,
         first_day="min(date(fetched_at))",
         last_day="max(date(fetched_at))",
-        **{
-            failure: f"count_if(({scope}) and verdict = '{failure}')"
-            for failure in responses.FAILURES
-        },
+        **{reason: f"count_if(({scope}) and verdict = '{reason}')" for reason in reasons},
     )
-    skipped = {failure: measured[failure] for failure in responses.FAILURES}
+    skipped = {reason: measured[reason] for reason in reasons}
     log.info("skipped responses: %s", skipped)
     return Intake(staged, skipped, measured["first_day"], measured["last_day"])
 

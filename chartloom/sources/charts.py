@@ -13,6 +13,7 @@ from chartloom.functions.parsing import parse_integer
 from chartloom.sources.responses import FETCH_DAY, parse, usable
 
 ENHANCED_STORE_LIMIT = 100
+INCOMPLETE_LIST = "incomplete_list"
 
 _LISTENING_CHART = """tracks struct<track: array<struct<
     name: string, artist: struct<name: string>, `@attr`: struct<rank: string>,
@@ -29,7 +30,21 @@ SHAPES = {
         `artist-credit`: array<struct<artist: struct<name: string>>>>>""",
 }
 
-_NAMES_ALL_TRACKS = "forall(entries, e -> e.name is not null and e.artist.name is not null)"
+# Where each endpoint's document holds its list, and what every entry `e` in it must have.
+_LISTS = {
+    "itunes": "itunes.feed.results",
+    "lastfm_global": "lastfm_global.tracks.track",
+    "lastfm_country": "lastfm_country.tracks.track",
+    "musicbrainz": "musicbrainz.releases",
+}
+_IS_NAMED = {
+    "itunes": "e.name is not null and e.artistName is not null",
+    "lastfm_global": "e.name is not null and e.artist.name is not null",
+    "lastfm_country": "e.name is not null and e.artist.name is not null",
+    "musicbrainz": """coalesce(array_size(e.`artist-credit`), 0) = 0
+        or (e.title is not null and get(e.`artist-credit`, 0).artist.name is not null)""",
+}
+
 _LISTENING_COUNTS = (
     "coalesce(entry.playcount, '0') as playcount",
     "coalesce(entry.listeners, '0') as listeners",
@@ -41,10 +56,29 @@ def chart_responses(payloads: DataFrame) -> DataFrame:
     return parse(payloads, SHAPES)
 
 
-def _entries(responses: DataFrame, endpoint: str, member: str, complete: Column | str) -> DataFrame:
+def _rank(entry: Column) -> Column:
+    return parse_integer(F.coalesce(entry["@attr"]["rank"], F.lit("0")))
+
+
+def _is_complete(endpoint: str) -> Column:
+    complete = F.expr(f"forall({_LISTS[endpoint]}, e -> {_IS_NAMED[endpoint]})")
+    if endpoint == "lastfm_global":
+        complete &= F.forall(_LISTS[endpoint], lambda entry: F.isnotnull(_rank(entry)))
+    return complete
+
+
+def mark_incomplete(responses: DataFrame) -> DataFrame:
+    """Give the usable responses whose list is not trusted the verdict `INCOMPLETE_LIST`."""
+    incomplete = F.expr("verdict = 'usable'") & ~F.coalesce(*map(_is_complete, _LISTS))
+    return responses.withColumn(
+        "verdict", F.coalesce(F.when(incomplete, INCOMPLETE_LIST), "verdict")
+    )
+
+
+def _entries(responses: DataFrame, endpoint: str) -> DataFrame:
     """One row per element of the endpoint's complete lists, as `entry` and `entry_no`."""
-    lists = usable(responses, endpoint).selectExpr("*", f"{endpoint}.{member} as entries")
-    elements = lists.where(complete).selectExpr("*", "posexplode(entries) as (place, entry)")
+    lists = usable(responses, endpoint).where(_is_complete(endpoint))
+    elements = lists.selectExpr("*", f"posexplode({_LISTS[endpoint]}) as (place, entry)")
     return elements.selectExpr("*", "place + 1L as entry_no", "place + 1L as position")
 
 
@@ -69,10 +103,9 @@ def itunes_rows(responses: DataFrame, enhanced_limit: int = ENHANCED_STORE_LIMIT
     `enhanced_limit` is the most entries that the enhanced collector asks for. It shows in
     the chart's name and never cuts the list.
     """
-    complete = "forall(entries, e -> e.name is not null and e.artistName is not null)"
     size = f"if(collector = 'enhanced', least(request_limit, {enhanced_limit}), request_limit)"
     return _chart_rows(
-        _entries(responses, "itunes", "feed.results", complete),
+        _entries(responses, "itunes"),
         "entry.name",
         "entry.artistName",
         f"concat('iTunes Top ', {size}, ' ', upper(request_arg))",
@@ -86,15 +119,10 @@ def itunes_rows(responses: DataFrame, enhanced_limit: int = ENHANCED_STORE_LIMIT
 
 def lastfm_global_rows(responses: DataFrame) -> DataFrame:
     """Worldwide listening charts with the rank that the service gave, 0 if it gave none."""
-
-    def rank(entry: Column) -> Column:
-        return parse_integer(F.coalesce(entry["@attr"]["rank"], F.lit("0")))
-
-    complete = F.expr(_NAMES_ALL_TRACKS) & F.forall("entries", lambda e: F.isnotnull(rank(e)))
-    entries = _entries(responses, "lastfm_global", "tracks.track", complete)
+    entries = _entries(responses, "lastfm_global")
     title = "if(collector = 'basic', 'Last.fm Top ', 'Last.fm Global Top ')"
     return _chart_rows(
-        entries.withColumn("position", rank(F.col("entry"))),
+        entries.withColumn("position", _rank(F.col("entry"))),
         "entry.name",
         "entry.artist.name",
         f"concat({title}, request_limit, ' (', request_arg, ')')",
@@ -108,7 +136,7 @@ def lastfm_global_rows(responses: DataFrame) -> DataFrame:
 def lastfm_country_rows(responses: DataFrame) -> DataFrame:
     """Per-country listening charts, ranked by list order."""
     return _chart_rows(
-        _entries(responses, "lastfm_country", "tracks.track", _NAMES_ALL_TRACKS),
+        _entries(responses, "lastfm_country"),
         "entry.name",
         "entry.artist.name",
         "concat('Last.fm ', request_arg, ' Top 50')",
@@ -119,9 +147,7 @@ def lastfm_country_rows(responses: DataFrame) -> DataFrame:
 
 def release_rows(responses: DataFrame) -> DataFrame:
     """Release listings. Releases without a credit are left out and leave a gap in the ranks."""
-    complete = """forall(entries, e -> coalesce(array_size(e.`artist-credit`), 0) = 0
-        or (e.title is not null and get(e.`artist-credit`, 0).artist.name is not null))"""
-    entries = _entries(responses, "musicbrainz", "releases", complete)
+    entries = _entries(responses, "musicbrainz")
     return _chart_rows(
         entries.where("array_size(entry.`artist-credit`) > 0"),
         "entry.title",

@@ -8,13 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chartloom.jobs.chart_ingest import stored_on_same_days
-from chartloom.jobs.intake import take_in
+from chartloom.jobs.chart_ingest import stored_on_same_days, take_in_charts
 from chartloom.operators.keyed import first_by_key
 from chartloom.operators.ordering import fill_ids
 from chartloom.plans.chart_batches import BATCH_ORDER, ENTRY_KEY, chart_batch
 from chartloom.schemas import CHART_DATA, CHART_PAYLOADS
-from chartloom.sources.charts import chart_responses
 from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.landing import Pace, follow, run_stream
 
@@ -30,7 +28,7 @@ def apply_responses(warehouse: Warehouse, payloads: DataFrame) -> None:
 
     A row that came from no response was stored beforehand and is never touched.
     """
-    intake = take_in(chart_responses(payloads))
+    intake = take_in_charts(payloads)
     offered = first_by_key(chart_batch(intake.responses), ENTRY_KEY, BATCH_ORDER)
 
     place = f"struct({', '.join(BATCH_ORDER)})"

@@ -1,12 +1,13 @@
 """The command line and the settings file."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from chartloom import schemas
-from chartloom.cli import main
+from chartloom.cli import available_queries, main
 from chartloom.settings import Settings
 from tests.support import land, latest_report, rows_of, values
 
@@ -62,6 +63,11 @@ def test_purge_takes_the_date_and_both_periods(warehouse):
     )
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in available_queries() if f"`{name}`" not in documented] == []
+
+
 def test_a_query_is_written_to_a_new_folder_only(warehouse):
     assert run(warehouse, "query", "key_audit") == 0
     assert run(warehouse, "query", "video_summary_stats") == 1

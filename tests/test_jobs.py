@@ -1,5 +1,6 @@
 """What the jobs write, and how they behave when repeated, interrupted or short of input."""
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,9 +12,7 @@ from chartloom.jobs.catalog_ingest import ingest_catalog, load_artists
 from chartloom.jobs.chart_ingest import append_charts, insert_absent_charts
 from chartloom.jobs.intake import screen_responses
 from chartloom.jobs.video_ingest import ingest_videos
-from chartloom.plans.chart_batches import BASIC_EXTRAS, ENHANCED_EXTRAS
 from chartloom.queries import REPORT_DATE
-from chartloom.sources.responses import FAILURES
 from chartloom.sources.warehouse import Warehouse
 from tests.by_hand import catalog, loading, responses
 from tests.support import assert_same_rows, frame, land, latest_report, rows_of, tuples_of, values
@@ -57,25 +56,39 @@ def test_chart_ids_rise_in_fetch_order_and_a_second_load_adds_nothing(
     load(warehouse)
     second = latest_report(warehouse, "chart_ingest")
     assert (first["saved"], second["saved"]) == (sum(values(expected, "is_new")), 0)
-    collector, endpoints = (
-        ("basic", BASIC_EXTRAS)
-        if load is append_charts
-        else ("enhanced", [*ENHANCED_EXTRAS, "unknown"])
-    )
-    read = [
-        r
-        for r in responses.screened(odd_tables, "chart_payloads")
-        if r["collector"] == collector and r["endpoint"] in endpoints
-    ]
-    assert (
-        first["skipped_responses"]
-        == {failure: values(read, "verdict").count(failure) for failure in FAILURES}
-    )
     if load is insert_absent_charts:
         assert second["duplicates"] == first["saved"] + first["duplicates"]
     assert_same_rows(warehouse.read(schemas.CHART_DATA), expected)
 
 
+def test_a_chart_load_says_why_it_skipped_each_response(blank):
+    # These bodies are made up for the test.
+    entry = '{"name": "Song", "artist": {"name": "Band"}, "@attr": {"rank": "%s"}}'
+    chart = '{"tracks": {"track": [%s]}}'
+    cases = [
+        (200, chart % (entry % "1"), None),
+        (200, "{}", None),
+        (None, None, "no_reply"),
+        (503, chart % "{}", "http_error"),
+        (200, chart[:9], "bad_json"),
+        (200, '{"error": 29}', "api_error"),
+        (200, chart % '{"name": "Song"}', "incomplete_list"),
+        (200, chart % (entry % "first"), "incomplete_list"),
+    ]
+    request = dict(collector="basic", endpoint="lastfm_global", fetched_at=datetime(2025, 6, 1))
+    rows = [
+        dict(request, response_id=number, http_status=status, body=body, verdict=verdict)
+        for number, (status, body, verdict) in enumerate(cases)
+    ]
+    land(blank.source, schemas.CHART_PAYLOADS, rows)
+
+    report = append_charts(blank).report
+    assert report == {"saved": 1, "skipped_responses": Counter(values(rows, "verdict"))}
+    quarantined = blank.read(schemas.QUARANTINES[schemas.CHART_PAYLOADS])
+    skipped = [row for row in rows if row["verdict"]]
+    assert_same_rows(quarantined.select("response_id", "verdict"), skipped)
+
+
 def test_responses_stay_loaded_after_their_rows_were_removed_as_repeats(warehouse):
     append_charts(warehouse)
     maintenance.deduplicate_chart_history(warehouse)
