@@ -124,9 +124,8 @@ def clean_artist_name(name: Column | str, whole_words: bool = False) -> Column:
     for spelling, standard in JOINT_CREDITS.items():
         name = F.replace(name, F.lit(spelling), F.lit(standard))
     name = F.regexp_replace(name, "(?iu) *- *topic$", "")
-    return F.trim(
-        F.regexp_replace(name, rf"(?=[fF]){_not_after(_WORD)}(?i:feat)(?![{_WORD}])\.?", "feat.")
-    )
+    whole_word_feat = rf"(?=[fF]){_not_after(_WORD)}(?i:feat)(?![{_WORD}])\.?"
+    return F.trim(F.regexp_replace(name, whole_word_feat, "feat."))
 
 
 def match_key(name: Column | str) -> Column:

@@ -63,6 +63,36 @@ def test_purge_takes_the_date_and_both_periods(warehouse):
     )
 
 
+@pytest.mark.parametrize(
+    "command, written",
+    [
+        ("daily 2025-06-01", "collection_log"),
+        ("screen", "quarantine/video_payloads"),
+        ("load-videos basic", "youtube_trending"),
+        ("load-catalog --only audio-features", "audio_features"),
+        ("load-social", "social_metrics"),
+        ("stream social --files-per-batch 1", "social_intervals"),
+        ("link", "linked_chart_entries"),
+        ("labels", "hit_labels"),
+        ("backfill", "predictions"),
+        ("train popularity_score", "models/popularity_score"),
+        ("setup", "model_experiments"),
+        ("migrate", "youtube_search_results"),
+        ("dedup-charts", "chart_data"),
+        ("compact tracks", "tracks"),
+    ],
+)
+def test_a_command_writes_its_table(warehouse, command, written):
+    assert run(warehouse, *command.split()) == 0
+    assert list(Path(warehouse.target, written).glob("*/_SUCCESS"))
+
+
+def test_a_load_reads_only_the_days_since_the_given_one(warehouse):
+    assert run(warehouse, "load-charts", "enhanced", "--since", "2025-06-30") == 0
+    added = warehouse.read(schemas.CHART_DATA, provenance=True).where("response_id is not null")
+    assert min(values(rows_of(added), "chart_date")) == "2025-06-30"
+
+
 def test_every_query_is_documented():
     documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert [name for name in available_queries() if f"`{name}`" not in documented] == []
