@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -15,6 +15,8 @@ from chartloom.session import scratch_path, task_count
 
 FEW_FILES = 16
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _staged_here: ContextVar[list[str]] = ContextVar("staged_here")
 
 
@@ -26,7 +28,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     in `spark`, by default the session of `rows`.
     """
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     _staged_here.get([]).append(path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
@@ -61,6 +63,22 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.delete(folder, True)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, then free the stages and shuffle files it needed on the way.
+
+    Spark would keep shuffle files until their plan happens to be garbage-collected.
+    """
+    outer, before = _staged_here.get([]), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with temporary_stages(spark):
+            result = stage(compute())
+            outer.append(_staged_here.get().pop())
+        return result
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on an input of only a few files."""
     tasks = task_count(rows.sparkSession)
