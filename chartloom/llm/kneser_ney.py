@@ -31,6 +31,7 @@ from chartloom.llm.words import (
     offsets_of,
     ranges,
     run_offsets,
+    run_starts,
     slices,
     split_words,
     to_binary,
@@ -38,7 +39,7 @@ from chartloom.llm.words import (
     totals,
 )
 from chartloom.operators.keyed import union_all
-from chartloom.operators.staging import stage_measured, stage_result
+from chartloom.operators.staging import stage, stage_measured, stage_result
 from chartloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -54,18 +55,21 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BEGIN, _END = 0, 1
 _REPEATED = np.uint32(0x9E3779B9)
 
+_OFFER = "shard int, keys binary, values binary, length long"
+
 
 @dataclass(frozen=True)
 class KneserNey:
     """A trained model.
 
-    `table` packs sorted n-gram `keys` with three `values` each: the discounted count, and as a
-    context the total count and the discounts taken from it. The empty context is `root`.
+    A row of `table` packs the sorted `keys` of n-grams of one `length` with their `values`: the
+    discounted count and, below the highest order, the total count of its followers and the
+    discounts taken from that. `root` has the latter two for the empty context.
     """
 
     order: int
     table: DataFrame
-    size: int
+    sizes: dict[int, int]
     vocabulary: int
     root: tuple[float, float]
     discounts: dict[int, tuple[float, ...]]
@@ -94,11 +98,14 @@ def _predicted(counts: np.ndarray, order: int) -> np.ndarray:
     return ranges(offsets_of(counts + order)[:-1] + order - 1, counts + 1)
 
 
-def _deal(ordered: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+def _deal(ordered: np.ndarray, shards: int, **columns: np.ndarray | int) -> pa.RecordBatch:
     """Cut columns that go with sorted keys into one row per shard; a shard is a range of keys."""
     shard = ((ordered >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
     offsets = run_offsets(shard)
-    packed = {name: to_binary(column, offsets) for name, column in columns.items()}
+    packed = {
+        name: to_binary(column, offsets) if np.ndim(column) else np.full(len(offsets) - 1, column)
+        for name, column in columns.items()
+    }
     return pa.record_batch({"shard": shard[offsets[:-1]]} | packed)
 
 
@@ -188,16 +195,15 @@ def _discounted(counted: DataFrame, length: int, discounts: dict) -> DataFrame:
     def discount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _single_rows(batches):
             grams, tallies = _unpack(row, length)
-            values = np.zeros((len(grams), 3), np.float32)
             count = tallies[:, 0]
-            values[:, 0] = count - np.take([0, *discounts[length]], count.clip(0, 3))
+            values = [count - np.take([0, *discounts[length]], count.clip(0, 3))]
             if length + 1 in discounts:
-                values[:, 1] = tallies[:, 1]
-                values[:, 2] = tallies[:, 2:] @ discounts[length + 1]
-            yield _deal(keys := hash_grams(grams.T), 1, keys=keys, values=values)
+                values += [tallies[:, 1], tallies[:, 2:] @ discounts[length + 1]]
+            keys, values = hash_grams(grams.T), np.stack(values, axis=1, dtype=np.float32)
+            yield _deal(keys, 1, keys=keys, values=values, length=length)
 
     packed = counted.select("grams", "tallies")
-    return packed.mapInArrow(discount, "shard int, keys binary, values binary").drop("shard")
+    return packed.mapInArrow(discount, _OFFER).drop("shard")
 
 
 def _text_bytes(texts: DataFrame) -> int:
@@ -237,7 +243,7 @@ def train_kneser_ney(
     return KneserNey(
         order=order,
         table=table,
-        size=sum(of_order["size"] for of_order in figures.values()),
+        sizes={length: of_length["size"] for length, of_length in figures.items()},
         vocabulary=words["seen"] + 1,
         root=(words["total"], float(np.dot(by_count, discounts[1]))),
         discounts=discounts,
@@ -265,71 +271,75 @@ def _blocks(documents: DataFrame, order: int) -> tuple[DataFrame, int]:
     return blocks, measured["size"]
 
 
-def _keys(block: pa.Table | pa.RecordBatch, order: int) -> np.ndarray:
-    """Row n - 1 has the key of the n-gram that ends at each token of a block."""
+def _keys(block: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
+    """The key of the n-gram that ends at each token of a block."""
     tokens = from_binary(block["tokens"], np.uint32)[0]
-    columns = [np.roll(tokens, back) for back in range(order - 1, -1, -1)]
-    return np.stack([hash_grams(columns[-length:]) for length in range(1, order + 1)])
+    return hash_grams([np.roll(tokens, back) for back in reversed(range(length))])
+
+
+def _values(rows: pa.Table | pa.RecordBatch, length: int, order: int) -> np.ndarray:
+    return from_binary(rows["values"], np.float32)[0].reshape(-1, 3 if length < order else 1)
 
 
-def _fetch_counts(blocks: DataFrame, model: KneserNey, shards: int) -> DataFrame:
-    """(block, shard, values): the model's values for each block's sorted distinct keys."""
+def _fetch_counts(blocks: DataFrame, model: KneserNey, shards: dict[int, int]) -> DataFrame:
+    """(shard, length, block, values): the model's values for each block's sorted distinct keys."""
     order = model.order
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _single_rows(batches):
-            keys = np.sort(_keys(block, order), axis=None)
-            keys = keys[run_offsets(keys)[:-1]]
-            requests = _deal(keys, shards, keys=keys)
-            yield requests.append_column("block", pa.repeat(block["block"][0], len(requests)))
+            for length, count in shards.items():
+                keys = np.sort(_keys(block, length))
+                keys = keys[run_starts(keys)]
+                yield _deal(keys, count, keys=keys, length=length, block=block["block"][0].as_py())
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _single_rows(batches):
-            keys = from_binary(row["keys"], np.uint64)[0]
-            yield _deal(keys, shards, keys=keys, values=_values(row))
+            keys, length = from_binary(row["keys"], np.uint64)[0], row["length"][0].as_py()
+            values = _values(row, length, order)
+            yield _deal(keys, shards[length], keys=keys, values=values, length=length)
 
-    def answer(requests: pa.Table, offers: pa.Table) -> pa.Table:
+    def answer(shard: tuple, requests: pa.Table, offers: pa.Table) -> pa.Table:
         sought, offsets = from_binary(requests["keys"], np.uint64)
-        values = np.zeros((len(sought), 3), np.float32)
-        if len(offers):
-            known = from_binary(offers["keys"], np.uint64)[0]
+        known = from_binary(offers["keys"], np.uint64)[0]
+        offered = _values(offers, shard[0].as_py(), order)
+        values = np.zeros((len(sought), offered.shape[1]), np.float32)
+        if len(known):
             by_key = np.argsort(known, kind="stable")
             nearest = by_key[np.searchsorted(known[by_key], sought).clip(max=len(known) - 1)]
             found = known[nearest] == sought
-            values[found] = _values(offers)[nearest[found]]
+            values[found] = offered[nearest[found]]
         return requests.drop_columns("keys").append_column("values", to_binary(values, offsets))
 
     tokens = blocks.select("block", "tokens")
-    requests = tokens.mapInArrow(ask, "shard int, keys binary, block long")
-    offers = model.table.mapInArrow(offer, "shard int, keys binary, values binary")
-    joined = requests.groupBy("shard").cogroup(offers.groupBy("shard"))
-    return joined.applyInArrow(answer, "shard int, block long, values binary")
-
-
-def _values(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return from_binary(rows["values"], np.float32)[0].reshape(-1, 3)
+    requests = tokens.mapInArrow(ask, "shard int, keys binary, length long, block long")
+    offers = model.table.mapInArrow(offer, _OFFER)
+    joined = requests.groupBy("length", "shard").cogroup(offers.groupBy("length", "shard"))
+    return stage(joined.applyInArrow(answer, "shard int, length long, block long, values binary"))
 
 
 def _score(documents: DataFrame, model: KneserNey, grams_per_shard: int) -> DataFrame:
     order, vocabulary, root = model.order, model.vocabulary, model.root
 
     def interpolate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        values = _values(answers.sort_by("shard"))
-        entries = np.unique(_keys(block, order), return_inverse=True)[1].reshape(order, -1)
         counts = from_binary(block["counts"], np.int64)[0]
         places = _predicted(counts, order)
         probability, (total, spared) = np.full(len(places), 1 / vocabulary), root
-        for of_order in entries:
-            mass = values[of_order[places], 0] + spared * probability
+        for length in range(1, order + 1):
+            answered = answers.filter(answers["length"].to_numpy() == length).sort_by("shard")
+            entries = np.unique(_keys(block, length), return_inverse=True)[1]
+            values = _values(answered, length, order)[entries]
+            mass = values[places, 0] + spared * probability
             np.divide(mass, total, out=probability, where=total > 0)
-            total, spared = values[of_order[places - 1], 1:].T
+            if length < order:
+                total, spared = values[places - 1, 1:].T
         surprise = totals(-np.log(probability), offsets_of(counts + 1), np.float64)
         perplexity = pa.array(np.exp(surprise / (counts + 1)), mask=counts == 0)
         rows = block["rows"].combine_chunks().flatten()
         return pa.table({"row": rows, "n_words": counts, "perplexity": perplexity})
 
-    blocks, tokens = _blocks(documents, order)
-    answers = _fetch_counts(blocks, model, (model.size + order * tokens) // grams_per_shard + 1)
+    blocks, tokens = _blocks(documents.withColumn("text", text_of("text")), order)
+    shards = {n: (size + tokens) // grams_per_shard + 1 for n, size in model.sizes.items()}
+    answers = _fetch_counts(blocks, model, shards)
     schema = documents.selectExpr("row", "0L as n_words", "0d as perplexity").schema
     joined = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return joined.applyInArrow(interpolate, schema.toNullable())
@@ -339,7 +349,7 @@ def perplexities(
     documents: DataFrame,
     model: KneserNey,
     text_column: str = "text",
-    max_passes: int = 10,
+    max_passes: int = 6,
     pass_bytes: int = PASS_BYTES,
     grams_per_shard: int = GRAMS_PER_SHARD,
 ) -> DataFrame:
@@ -355,7 +365,7 @@ def perplexities(
     others = [named(name) for name in documents.drop(text_column).columns]
     # The filler keeps the struct from being empty; the real word count replaces it.
     row = F.struct(*others or [F.lit(0).alias("n_words")])
-    wrapped = documents.select(row.alias("row"), text_of(text_column).alias("text"))
+    wrapped = documents.select(row.alias("row"), named(text_column).alias("text"))
     passes = min(max_passes, _text_bytes(wrapped) // pass_bytes + 1)
     shares = (wrapped.where(F.pmod(F.xxhash64("text"), passes) == share) for share in range(passes))
     scored = [

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.llm.frames import document_key, match_documents, named, text_of
+from chartloom.llm.frames import document_key, match_documents, named
 from chartloom.llm.kneser_ney import perplexities, train_kneser_ney
 from chartloom.operators.keyed import lookup, union_all
 from chartloom.operators.staging import stage, stage_result
@@ -72,7 +72,7 @@ def _judge(
     text_column: str,
     language_column: str,
 ) -> DataFrame:
-    content = [named(language_column).alias("language"), text_of(text_column).alias("text")]
+    content = [named(language_column).alias("language"), named(text_column).alias("text")]
     corpus = documents.select(*document_key(id_column, text_column), *content)
     # Chosen by the text, so that the model has not seen a copy of a held-out document.
     is_held_out = F.pmod(F.xxhash64(F.lit("held out"), "text"), bar.held_out_one_in) == 0
