@@ -78,8 +78,8 @@ class KneserNey:
 def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts as 32-bit word hashes between begin and end marks, and each one's word count.
 
-    Repeating a common word gives a text a low perplexity. So a word that repeats both words
-    before it counts as a different word, which is as rare as that is in the training text.
+    Repeating a common word would give a text a low perplexity. So the third, fourth and later
+    time in a row each count as another word, which is as rare as such runs are in training.
     """
     words = split_words(texts)
     counts = np.diff(words.offsets)
@@ -88,8 +88,11 @@ def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     tokens[offsets[1:] - 1] = _END
     places = ranges(offsets[:-1] + order - 1, counts)
     tokens[places] = hash_words(words.vocabulary).astype(np.uint32)[words.codes]
-    again = (tokens == np.roll(tokens, 1)) & (tokens != _BEGIN) & (tokens != _END)
-    tokens[again & np.roll(again, 1)] ^= _REPEATED
+    runs = run_offsets(tokens)
+    long = (np.diff(runs) > 2) & (tokens[runs[:-1]] > _END)
+    starts, repeats = runs[:-1][long] + 2, np.diff(runs)[long] - 2
+    numbers = ranges(np.ones_like(starts), repeats).astype(np.uint32)
+    tokens[ranges(starts, repeats)] += numbers * _REPEATED
     return tokens, counts
 
 
