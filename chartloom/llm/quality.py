@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.frames import document_key, match_documents, named
@@ -42,23 +42,20 @@ class QualityBar:
 
 
 def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
-    """(language, documents, quantile) of the perplexities, from a histogram per language."""
-    level = F.ceil(F.log("perplexity") / _STEP).alias("level")
-    histogram = scored.where("perplexity is not null").groupBy("language", level).count()
-    language = Window.partitionBy("language")
-    return (
-        histogram.withColumn("documents", F.sum("count").over(language))
-        .withColumn("so_far", F.sum("count").over(language.orderBy("level")))
-        .where(F.col("so_far") >= F.col("documents") * quantile)
-        .groupBy("language", "documents")
-        .agg(F.exp(F.min("level") * _STEP).alias("quantile"))
+    """(language, documents, quantile) of the perplexities.
+
+    The aggregate keeps a count per distinct value, so rounding bounds it at a few thousand.
+    """
+    level = f"percentile_disc({quantile}) within group (order by ceil(ln(perplexity) / {_STEP}d))"
+    return scored.groupBy("language").agg(
+        F.count("perplexity").alias("documents"), F.exp(F.expr(level) * _STEP).alias("quantile")
     )
 
 
 def _thresholds(corpus: DataFrame, held_out: DataFrame, bar: QualityBar) -> DataFrame:
     pooled = language_quantiles(held_out.withColumn("language", F.lit("")), bar.quantile).first()
     medians = language_quantiles(corpus, 0.5).selectExpr("language", "quantile as median")
-    lenient = F.greatest("quantile", "median", F.lit(pooled["quantile"] if pooled else 0.0))
+    lenient = F.greatest("quantile", "median", F.lit(pooled and pooled["quantile"]))
     chosen = F.when(F.col("documents") >= bar.min_held_out, F.col("quantile")).otherwise(lenient)
     known = lookup(medians, language_quantiles(held_out, bar.quantile), ["language"])
     return known.select("language", (chosen * bar.margin).alias("threshold"))
