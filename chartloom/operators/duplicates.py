@@ -25,6 +25,7 @@ import heapq
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, islice
 from typing import NamedTuple
 
@@ -52,15 +53,19 @@ class MatchGraph:
 
     links: DataFrame
     link_count: int
-    components: DataFrame
     task_limit: int
 
     @classmethod
     def of(cls, links: DataFrame, task_limit: int = EDGES_PER_TASK) -> MatchGraph:
-        """Stage the links and find their components; no task holds over `task_limit` of them."""
-        links, count = stage_counted(links)
-        components = connected_components(links.select("spelling", "partner"), count, task_limit)
-        return cls(links, count, components.toDF("spelling", "component"), task_limit)
+        """Stage the links; no task will hold over `task_limit` of them."""
+        return cls(*stage_counted(links), task_limit)
+
+    @cached_property
+    def components(self) -> DataFrame:
+        """(spelling, component) for the spellings that have links."""
+        ends = self.links.select("spelling", "partner")
+        found = connected_components(ends, self.link_count, self.task_limit)
+        return found.toDF("spelling", "component")
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each row's `component`; a spelling without links is its own."""
@@ -144,9 +149,10 @@ def _split_by_size(waiting: Contenders, graph: MatchGraph) -> tuple[DataFrame, D
 
     A board holds both contenders and links; only the links have a `partner`.
     """
-    board = graph.locate(union_all([waiting.rows, graph.links.select("spelling", "partner")]))
+    board = union_all([waiting.rows, graph.links.select("spelling", "partner")])
     if waiting.at_most + graph.link_count <= graph.task_limit:
-        return board, None
+        return board.withColumn("component", F.lit(0)), None
+    board = graph.locate(board)
     too_large = board.groupBy("component").count().where(f"count > {graph.task_limit}")
     large, large_count = stage_counted(too_large.select("component"))
     if not large_count:

@@ -13,9 +13,10 @@ spellings serves both step 2 and step 3.
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.parsing import filled_count
@@ -28,7 +29,7 @@ from chartloom.operators.duplicates import (
     remove_duplicates,
 )
 from chartloom.operators.keyed import first_by_key, lookup, union_all
-from chartloom.operators.near_texts import Search
+from chartloom.operators.search import Search
 from chartloom.operators.similarity_join import NAMES, similar_spellings
 from chartloom.operators.staging import spread, stage, stage_measured
 from chartloom.plans import cleaning
@@ -49,9 +50,27 @@ _PLACE = "decimal(21, 0)"
 _VIDEO_SHIFT = 2**64
 
 
-def _spelling(prefix: str = "") -> str:
-    """SQL for a spelling as one text. Cleaned names hold no line break."""
-    return rf"concat({prefix}track, '\n', {prefix}artist)"
+def _spelling_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "track", F.length("track"), "artist")
+
+
+def _keyed_spellings(*sources: DataFrame) -> tuple[DataFrame, Column]:
+    """The staged distinct (spelling, track, artist), and the expression for that numeric key.
+
+    The key is a hash, so any row gets it without a join. It is checked to tell all spellings
+    apart, and seeded anew until it does.
+    """
+    names = union_all(rows.select(*NAMES) for rows in sources)
+    for key in map(_spelling_key, count()):
+        ends = names.groupBy(key.alias("spelling")).agg(
+            F.min(F.struct(*NAMES)).alias("lowest"), F.max(F.struct(*NAMES)).alias("highest")
+        )
+        spellings, measured = stage_measured(
+            ends.selectExpr("spelling", "lowest.*", "lowest != highest as shared"),
+            collisions="count_if(shared)",
+        )
+        if not measured["collisions"]:
+            return spellings.drop("shared"), key
 
 
 class Cleaned(NamedTuple):
@@ -74,7 +93,11 @@ class Cleaned(NamedTuple):
             unnamed=f"coalesce(sum(if({named}, 0, {copies})), 0)",
             top_score=f"coalesce(max(if({named}, score, 0)), 0)",
         )
-        return cls(staged.where(named).selectExpr("*", f"{_spelling()} as spelling"), **measured)
+        return cls(staged.where(named), **measured)
+
+    def keyed(self, key: Column) -> Cleaned:
+        """The same rows with their `spelling`."""
+        return self._replace(rows=self.rows.withColumn("spelling", key))
 
 
 def _chart_variants(charts: DataFrame) -> Cleaned:
@@ -84,7 +107,7 @@ def _chart_variants(charts: DataFrame) -> Cleaned:
 
 
 def clean_videos(videos: DataFrame, repair: bool = False) -> Cleaned:
-    """The usable rows of `cleaning.video_records`, with their spelling and score.
+    """The usable rows of `cleaning.video_records`, with their lower-cased names and score.
 
     The score is the number of filled columns in the stored row, plus a bonus for a view count.
     """
@@ -102,12 +125,9 @@ def clean_videos(videos: DataFrame, repair: bool = False) -> Cleaned:
 
 
 def _match_graph(spellings: DataFrame, threshold: float, task_limit: int) -> MatchGraph:
-    pairs = similar_spellings(stage(spellings.select(*NAMES).distinct()), Search(threshold))
+    pairs = similar_spellings(spellings, Search(threshold))
     links = pairs.selectExpr(
-        f"{_spelling('first.')} as spelling",
-        f"{_spelling('second.')} as partner",
-        "track_similarity",
-        "artist_similarity",
+        "first.spelling", "second.spelling as partner", "track_similarity", "artist_similarity"
     )
     return MatchGraph.of(links, task_limit)
 
@@ -117,10 +137,12 @@ def video_duplicates(
 ) -> DataFrame:
     """Step 2 applied to the videos: which stay, and which row removed each of the others."""
     records = clean_videos(videos)
+    spellings, key = _keyed_spellings(records.rows)
+    records = records.keyed(key)
     contenders, graph = concurrently(
         videos.sparkSession,
         lambda: Contenders.by_score(records.rows, records.top_score),
-        lambda: _match_graph(records.rows, threshold, task_limit),
+        lambda: _match_graph(spellings, threshold, task_limit),
     )
     settled = remove_duplicates(contenders, graph).assign(records.rows)
     return settled.selectExpr(
@@ -152,16 +174,17 @@ class Unification:
         self.charts = charts
         self.videos = no_rows(spark, YOUTUBE_VIDEOS.columns) if videos is None else videos
         self._scored = charts.withColumn("score", filled_count(CHART_DATA.columns))
-        self._variants, self._videos = concurrently(
+        variants, records = concurrently(
             spark, lambda: _chart_variants(self._scored), lambda: clean_videos(self.videos)
         )
-        names = self._variants.rows.select(*NAMES).union(self._videos.rows.select(*NAMES))
+        spellings, key = _keyed_spellings(variants.rows, records.rows)
+        self._variants, self._videos = variants.keyed(key), records.keyed(key)
         contenders, self._graph = concurrently(
             spark,
             lambda: Contenders.by_score(
                 self._named(self._scored), self._variants.top_score, self._variants.rows
             ),
-            lambda: _match_graph(names, threshold, task_limit),
+            lambda: _match_graph(spellings, threshold, task_limit),
         )
         self._deduplicated = remove_duplicates(contenders, self._graph)
 
