@@ -1,4 +1,4 @@
-"""Building the derived tables: features, hit labels and linked chart entries."""
+"""Building the derived tables: features, hit labels, and links to the catalogue."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from chartloom import schemas
 from chartloom.operators.staging import stage
 from chartloom.plans import features, labels, matching
+from chartloom.plans.unify import clean_videos
+from chartloom.session import concurrently
 from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources.warehouse import Warehouse
 
@@ -48,3 +50,13 @@ def link_chart_entries(warehouse: Warehouse) -> DataFrame:
     entries = stage(matching.link_charts(*inputs))
     warehouse.replace(schemas.LINKED_CHART_ENTRIES, entries.withColumnRenamed("source_id", "id"))
     return entries.drop("created_at")
+
+
+def link_videos(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each stored video with its most similar catalogue track."""
+    videos, catalog = concurrently(
+        warehouse.spark,
+        lambda: clean_videos(warehouse.read(schemas.YOUTUBE_VIDEOS)).rows,
+        lambda: matching.catalog_spellings(*map(warehouse.read, (schemas.TRACKS, schemas.ARTISTS))),
+    )
+    return matching.link_videos(videos, catalog, settings.similarity_threshold)

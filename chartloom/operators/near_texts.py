@@ -8,37 +8,44 @@ places further on. So each text is *indexed* by its length and its segments, and
 every length and (x, y) that a partner could have. This is Pass-Join (Li, Deng, Wang and Feng,
 2011), narrowed to insertions and deletions.
 
+A short text is cut into one more segment still. Then a later segment j is untouched too, with
+j - 1 drops before it, and buckets are keyed on both, which makes chance meetings far rarer.
+A long text could match in so many places that its segments tell nothing; see `long_texts`.
+
 Texts that meet in a bucket are then tested with a few bit operations on the characters they
 hold. A crowded bucket is split over many tasks; none is ever cut or skipped.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.keyed import lookup
+from chartloom.operators.long_texts import band_count, meet_by_grams, minhash_bands
+from chartloom.operators.search import Search
 from chartloom.operators.staging import stage_counted, stage_measured
 from chartloom.session import task_count
 
-# A longer text could match in so many places that its segments tell nothing. It stays uncut,
-# and its edit distance would cost more than the exact measure.
+# Up to these lengths, probing for two segments and for one costs less than it saves.
+SHORT_TEXT = 24
 LONG_TEXT = 64
 
 # Uncut texts are indexed by their length alone, in classes that are a fifth apart.
 _LENGTH_CLASS = "int(log(1.2, {length}))"
 
-# The bucket of `text` for an indexed text of length `sought` that is cut into `segments`:
-# what `text` holds `shift` places after the start of that text's `segment`.
+# For an indexed text of length `sought` that is cut into `segments`: what `text` holds
+# `shift` places after the start of that text's `segment`.
+_SEGMENT = """{segment}, substring(
+    text,
+    int({segment} * sought div segments) + {shift} + 1,
+    int(({segment} + 1) * sought div segments - {segment} * sought div segments))"""
+
 _BUCKET = f"""if(
     uncut,
     xxhash64(block, {_LENGTH_CLASS.format(length="sought")}),
-    xxhash64(block, sought, segment, substring(
-        text,
-        int(segment * sought div segments) + shift + 1,
-        int((segment + 1) * sought div segments - segment * sought div segments))))"""
+    xxhash64(block, sought, {_SEGMENT.format(segment="segment", shift="shift")},
+             {_SEGMENT.format(segment="later_segment", shift="later_shift")}))"""
 
 # Which of 64 classes of characters a text holds at least once, twice and three times.
 _PROFILE = """aggregate(
@@ -53,40 +60,7 @@ _MOST_COMMON = """{a}.length - bit_count({a}.once & ~{b}.once)
 
 _TEXT_COLUMNS = ("item", "block", "small_block", "length", "once", "twice", "thrice")
 
-
-@dataclass(frozen=True)
-class Search:
-    """What counts as similar, and the limits within which the join is run.
-
-    With `max_drops`, only texts that differ in at most so many characters are sure to be
-    found, which is much cheaper for long ones. The other limits never change the result.
-    """
-
-    threshold: float
-    max_drops: int | None = None
-    broadcast_bytes: int = 64 << 20
-    texts_per_tile: int = 2_000
-
-    def _drops(self, length: str, share: float) -> str:
-        # The slack keeps floating-point error from tightening the bound.
-        drops = f"int(({length}) * {share + 1e-9}d)"
-        return drops if self.max_drops is None else f"least({drops}, {self.max_drops})"
-
-    def most_drops(self, length: str) -> str:
-        """SQL for the most drops between a text and a partner, which can be so much longer."""
-        return self._drops(length, 2 * (1 - self.threshold) / self.threshold)
-
-    def most_shorter(self, length: str) -> str:
-        """SQL for how much shorter a partner can be."""
-        return self._drops(length, 2 * (1 - self.threshold) / (2 - self.threshold))
-
-    def drops_between(self, length: str, other: str) -> str:
-        """SQL for the most drops between similar texts of two lengths."""
-        return self._drops(f"{length} + {other}", 1 - self.threshold)
-
-    def fewest_common(self, length: str, other: str) -> str:
-        """SQL for the fewest characters that similar texts of two lengths have in common."""
-        return f"shiftright({length} + {other} - {self.drops_between(length, other)} + 1, 1)"
+_IS_LONG = f"(length > {LONG_TEXT} and not small_block)"
 
 
 class TextIndex:
@@ -100,22 +74,32 @@ class TextIndex:
     def __init__(self, entries: DataFrame, field: str, search: Search):
         self._text = f"item.{field}"
         self._search = search
-        texts = self._profiled(_dealt_out(entries)).selectExpr("*", "length as sought")
-        segments = self._with_cuts(texts).selectExpr(
-            "*", "explode(sequence(0, segments - 1)) as segment", "0 as shift"
+        self._exact = search.recall >= 1
+        texts = self._profiled(_dealt_out(entries))
+        laters = "sequence(segment + int(paired), if(paired, segments - 1, segment))"
+        rows = (
+            self._with_cuts(texts.selectExpr("*", "length as sought"))
+            .selectExpr("*", "explode(sequence(0, segments - 1 - int(paired))) as segment")
+            .selectExpr("*", f"posexplode({laters}) as (step, later_segment)")
+            .selectExpr("*", "0 as shift", "0 as later_shift")
+            .selectExpr(*_TEXT_COLUMNS, "segment + step as signature", f"{_BUCKET} as bucket")
         )
         self._rows, measured = stage_measured(
-            segments.selectExpr(*_TEXT_COLUMNS, "segment", f"{_BUCKET} as bucket"),
+            rows if self._exact else rows.union(self._banded(texts, "length")),
             size="coalesce(sum(100 + octet_length(string(item))), 0)",
+            long_texts=f"count_if({_IS_LONG})",
+            long_size=f"sum(if({_IS_LONG}, length, 0))",
         )
         self._fits_broadcast = measured["size"] <= search.broadcast_bytes
+        self._by_grams = self._exact and measured["long_texts"] > search.few_long_texts
+        self._long_size = measured["long_size"]
 
     def pairs(self, guests: DataFrame | None = None) -> DataFrame:
         """Pairs of items (one < other) that may be similar, each once, and all that are.
 
         `guests` are further entries that are compared with the indexed ones, not with each other.
         """
-        texts = self._rows.where("segment = 0").selectExpr(*_TEXT_COLUMNS, "false as guest")
+        texts = self._indexed()
         if guests is not None:
             texts = texts.union(self._as_guests(guests))
         met = self._meet(texts)
@@ -127,27 +111,50 @@ class TextIndex:
         """Like `pairs`, but only each guest's item `own` with the indexed items `found`."""
         return _distinct(self._meet(self._as_guests(_dealt_out(guests))))
 
+    def chance_meetings(self) -> int:
+        """How often two different indexed texts share a bucket, which is what `pairs` costs."""
+        return self._meetings(self._indexed()).where("p.item != i.item").count()
+
+    def _indexed(self) -> DataFrame:
+        return self._rows.where("signature = 0").selectExpr(*_TEXT_COLUMNS, "false as guest")
+
     def _as_guests(self, entries: DataFrame) -> DataFrame:
         return self._profiled(entries).selectExpr(*_TEXT_COLUMNS, "true as guest")
 
-    def _meet(self, texts: DataFrame) -> DataFrame:
+    def _meetings(self, texts: DataFrame) -> DataFrame:
+        """Profiled `texts` as `p`, each time that they share a bucket with an indexed text `i`."""
+        index = self._rows.where(f"not {_IS_LONG}") if self._by_grams else self._rows
         if self._fits_broadcast:
-            probes, index = self._probes(texts), F.broadcast(self._rows)
+            probes, index = self._probes(texts), F.broadcast(index)
         else:
-            probes, index = self._split_crowded(self._probes(_dealt_out(texts)), self._rows)
+            probes, index = self._split_crowded(self._probes(_dealt_out(texts)), index)
+        return probes.alias("p").join(index.alias("i"), F.expr("p.bucket = i.bucket"))
 
+    def _meet(self, texts: DataFrame) -> DataFrame:
         own, found = f"p.{self._text}", f"i.{self._text}"
         common = self._search.fewest_common("p.length", "i.length")
         drops = self._search.drops_between("p.length", "i.length")
+        one_way = f"(p.guest or p.length > i.length or p.length = i.length and {own} > {found})"
         cheapest_first = (
-            "p.bucket = i.bucket",
             f"{_MOST_COMMON.format(a='i', b='p')} >= {common}",
             f"{_MOST_COMMON.format(a='p', b='i')} >= {common}",
-            f"(guest or p.length > i.length or p.length = i.length and {own} > {found})",
+            one_way,
             f"(i.length > {LONG_TEXT} or levenshtein({own}, {found}, {drops}) >= 0)",
         )
-        met = probes.alias("p").join(index.alias("i"), F.expr(" and ".join(cheapest_first)))
-        return met.selectExpr("p.item as own", "i.item as found")
+        items = ("p.item as own", "i.item as found")
+        met = self._meetings(texts).where(" and ".join(cheapest_first)).selectExpr(*items)
+        if not self._by_grams:
+            return met
+        columns = ("item", "block", "length", f"{self._text} as text")
+        seeking = texts.where(f"{self._longest_sought} > {LONG_TEXT} and not small_block")
+        long_met = meet_by_grams(
+            _dealt_out(seeking).selectExpr(*columns, "guest"),
+            _dealt_out(self._rows.where(_IS_LONG)).selectExpr(*columns, "false as guest"),
+            self._search,
+            self._long_size,
+            one_way,
+        )
+        return met.union(long_met.selectExpr(*items))
 
     def _profiled(self, entries: DataFrame) -> DataFrame:
         return entries.selectExpr("*", f"{self._text} as text").selectExpr(
@@ -158,37 +165,60 @@ class TextIndex:
             f"inline(array({_PROFILE}))",
         )
 
+    @property
+    def _longest_sought(self) -> str:
+        """Of two indexed texts the longer finds the shorter; only guests look for longer ones."""
+        return f"(length + if(guest, {self._search.most_drops('length')}, 0))"
+
     def _with_cuts(self, texts: DataFrame) -> DataFrame:
-        """Add `text`, and how an indexed text of length `sought` is cut."""
-        too_long = f"sought > {LONG_TEXT}" if self._search.max_drops is None else "false"
-        uncut = f"(small_block or {too_long})"
-        return texts.selectExpr(
+        """Add `text`, and how an indexed text of length `sought` is cut, unless it is banded."""
+        uncut = f"(small_block or sought > {LONG_TEXT})"
+        paired = f"(not small_block and sought <= {SHORT_TEXT})"
+        return texts.where(f"{self._exact} or small_block or {paired}").selectExpr(
             "*",
             f"{self._text} as text",
             f"{uncut} as uncut",
-            f"if({uncut}, 1, {self._search.most_drops('sought')} + 1) as segments",
+            f"{paired} as paired",
+            f"if({uncut}, 1, {self._search.most_drops('sought')} + 1 + int({paired})) as segments",
         )
 
-    def _probes(self, texts: DataFrame) -> DataFrame:
-        """A row for every bucket in which a text may meet a partner.
+    def _banded(self, texts: DataFrame, longest: str) -> DataFrame:
+        """A row per MinHash band for the texts that deal with lengths beyond the short ones."""
+        bands = minhash_bands(F.col(self._text), band_count(self._search))
+        return (
+            texts.where(f"{longest} > {SHORT_TEXT} and not small_block")
+            .select("*", F.posexplode(bands).alias("signature", "band"))
+            .selectExpr("* except (band)", "xxhash64(block, band) as bucket")
+        )
 
-        Of two indexed texts the longer finds the shorter, so only guests look for longer ones.
-        """
-        search = self._search
-        shortest = f"length - {search.most_shorter('length')}"
-        longest = f"length + if(guest, {search.most_drops('length')}, 0)"
+    def _probes(self, texts: DataFrame) -> DataFrame:
+        """A row for every bucket in which a text may meet a partner."""
+        shortest, longest = f"length - {self._search.most_shorter('length')}", self._longest_sought
         lengths = texts.selectExpr("*", f"explode(sequence({shortest}, {longest})) as sought")
 
         this_class, next_class = (_LENGTH_CLASS.format(length=n) for n in ("sought", "sought + 1"))
-        common = search.fewest_common("length", "sought")
-        return (
+        common = self._search.fewest_common("length", "sought")
+        probes = (
             self._with_cuts(lengths)
             .where(f"not uncut or sought = {longest} or {this_class} != {next_class}")
-            .selectExpr("*", f"explode(sequence(0, if(uncut, 0, sought - {common}))) as x")
-            .selectExpr("*", f"explode(sequence(0, if(uncut, 0, length - {common}))) as y")
-            .selectExpr("*", "x + y as segment", "y - x as shift")
+            .selectExpr("*", f"sought - {common} as most_x", f"length - {common} as most_y")
+            .where("uncut or least(most_x, most_y) >= 0")
+            .selectExpr("*", "explode(sequence(0, if(uncut, 0, most_x))) as x")
+            .selectExpr("*", "explode(sequence(0, if(uncut, 0, most_y))) as y")
+            .selectExpr("*", "explode(sequence(x, if(paired, most_x, x))) as later_x")
+            .selectExpr("*", "explode(sequence(y, if(paired, most_y, y))) as later_y")
+            .selectExpr(
+                "*",
+                "x + y as segment",
+                "y - x as shift",
+                "later_x + later_y + int(paired) as later_segment",
+                "later_y - later_x as later_shift",
+            )
             .selectExpr(*_TEXT_COLUMNS, "guest", f"{_BUCKET} as bucket")
         )
+        if self._exact:
+            return probes
+        return probes.unionByName(self._banded(texts, longest).drop("signature"))
 
     def _split_crowded(self, probes: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal a crowded bucket's index rows into tiles, and send its probes to each of them."""

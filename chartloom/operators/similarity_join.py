@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.similarity import similarity
 from chartloom.operators.keyed import lookup
-from chartloom.operators.near_texts import Search, TextIndex
+from chartloom.operators.near_texts import TextIndex
+from chartloom.operators.search import Search
 from chartloom.session import concurrently
 
 NAMES = ["track", "artist"]

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom import schemas
 from chartloom.jobs.cleaning_run import unify
-from chartloom.jobs.derived_tables import link_chart_entries
-from chartloom.operators.near_texts import Search
+from chartloom.jobs.derived_tables import link_chart_entries, link_videos
+from chartloom.operators.search import Search
 from chartloom.operators.staging import stage
 from chartloom.plans import matching
 from chartloom.plans.chart_batches import chart_batch
-from chartloom.plans.unify import clean_videos, video_duplicates
+from chartloom.plans.unify import video_duplicates
 from chartloom.session import concurrently
 from chartloom.settings import DEFAULTS
 from chartloom.sources.charts import chart_responses
@@ -19,8 +19,8 @@ from chartloom.sources.warehouse import Warehouse
 
 _THRESHOLD = DEFAULTS.similarity_threshold
 
-# The cheaper search finds the names that differ in at most this many characters.
-APPROXIMATE_DROPS = 10
+# Of the longer names that only just match, the cheaper search finds about this share.
+APPROXIMATE_RECALL = 0.95
 
 
 def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def fuzzy_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of `fuzzy_duplicate_pairs`, and no others, from fewer and sharper signatures."""
     pairs = matching.spelling_pairs(
-        _spellings(spark, data_dir), Search(_THRESHOLD, APPROXIMATE_DROPS)
+        _spellings(spark, data_dir), Search(_THRESHOLD, APPROXIMATE_RECALL)
     )
     return pairs.drop("rows1", "rows2")
 
@@ -79,12 +79,4 @@ def link_charts_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_videos_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video with its most similar catalogue track."""
-    warehouse = Warehouse(spark, data_dir)
-    videos, catalog = concurrently(
-        spark,
-        lambda: clean_videos(warehouse.read(schemas.YOUTUBE_VIDEOS)).rows,
-        lambda: matching.catalog_spellings(
-            warehouse.read(schemas.TRACKS), warehouse.read(schemas.ARTISTS)
-        ),
-    )
-    return matching.link_videos(videos, catalog, _THRESHOLD)
+    return link_videos(Warehouse(spark, data_dir))

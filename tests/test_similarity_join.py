@@ -1,19 +1,25 @@
 """The similarity join against a comparison of all pairs."""
 
+from difflib import SequenceMatcher
 from itertools import permutations, product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
-from chartloom.operators.near_texts import Search
+from chartloom.operators.near_texts import TextIndex
+from chartloom.operators.search import Search
 from chartloom.operators.similarity_join import similar_across, similar_spellings
-from chartloom.queries.matching import approx_duplicate_pairs
+from chartloom.queries.matching import APPROXIMATE_RECALL, approx_duplicate_pairs
 from tests.by_hand import cleaning
 from tests.by_hand.merging import matches
 from tests.support import Tables, frame, rows_of, tuples_of
 
 NAMES = "track string, artist string"
 
+# Characters (added, removed) at one place.
+EDITS = [(1, 0), (0, 1), (1, 1), (4, 0)]
+
 
 def spellings(seed):
     """Families of variants around every threshold. Half belong to one artist; some are long."""
@@ -51,7 +57,10 @@ def spellings(seed):
         (3, Search(0.6)),
         (4, Search(0.95)),
         (5, Search(0.85, broadcast_bytes=0)),
-        (6, Search(0.85, broadcast_bytes=0, texts_per_tile=2)),
+        (6, Search(0.85, broadcast_bytes=0, texts_per_tile=2, few_long_texts=0)),
+        (8, Search(0.85, few_long_texts=0)),
+        (9, Search(0.8, few_long_texts=0)),
+        (10, Search(0.6, few_long_texts=0)),
     ],
 )
 def test_no_pair_is_missed_or_invented(spark, seed, search):
@@ -74,7 +83,14 @@ def test_different_spellings_never_reach_a_threshold_of_one(spark):
     assert similar_spellings(frame(spark, spellings(1), NAMES), Search(1.0)).isEmpty()
 
 
-@pytest.mark.parametrize("search", [Search(0.85), Search(0.8, broadcast_bytes=0, texts_per_tile=2)])
+@pytest.mark.parametrize(
+    "search",
+    [
+        Search(0.85),
+        Search(0.85, few_long_texts=0),
+        Search(0.8, broadcast_bytes=0, texts_per_tile=2),
+    ],
+)
 def test_across_two_sides_equal_spellings_match_too(spark, search):
     rows = spellings(7)
     known, sought = rows[::2], rows[::3]
@@ -98,3 +114,44 @@ def test_the_cheaper_search_finds_nearly_all_pairs_and_no_others(spark, samples,
         assert (
             len(found) == len({(pair["id1"], pair["id2"]) for pair in found}) >= 0.95 * len(exact)
         )
+
+
+def titles(random, lengths):
+    """Unrelated titles made of words from one vocabulary."""
+    words = ["".join(random.choices(ascii_lowercase, k=random.randint(2, 8))) for _ in range(2000)]
+    return [" ".join(random.choices(words, k=length))[:length] for length in lengths]
+
+
+def index_of(spark, texts):
+    entries = frame(spark, [(text,) for text in set(texts)], "track string").selectExpr(
+        "struct(track) as item", "0 as block", "false as small_block"
+    )
+    return TextIndex(entries, "track", Search(0.85))
+
+
+@pytest.mark.parametrize("length", [100, 200])
+def test_unrelated_long_titles_are_hardly_ever_candidates(spark, length):
+    candidates = index_of(spark, titles(Random(length), [length] * 2000)).pairs()
+    assert candidates.count() < 0.01 * 2000 * 1999 / 2
+
+
+def test_unrelated_short_names_hardly_ever_share_a_bucket(spark):
+    random = Random(1)
+    names = titles(random, random.choices(range(8, 25), k=2000))
+    assert index_of(spark, names).chance_meetings() < 0.002 * 2000 * 1999 / 2
+
+
+@pytest.mark.parametrize("recall, least_found", [(1.0, 1.0), (APPROXIMATE_RECALL, 0.95)])
+def test_barely_similar_titles_are_found_at_every_length(spark, recall, least_found):
+    random, pairs = Random(2), set()
+    for title in titles(random, random.choices(range(40, 251), k=400)):
+        variant, aim = title, random.uniform(0.85, 0.92)
+        while (ratio := SequenceMatcher(None, title, variant).ratio()) > aim:
+            place, (added, removed) = random.randrange(len(variant)), random.choice(EDITS)
+            inserted = "".join(random.choices(ascii_lowercase, k=added))
+            variant = variant[:place] + inserted + variant[place + removed :]
+        if ratio >= 0.85:
+            pairs.add((title, variant))
+    rows = frame(spark, [(track, "various artists") for pair in pairs for track in pair], NAMES)
+    found = similar_spellings(rows, Search(0.85, recall)).select("first.track", "second.track")
+    assert len(pairs & set(tuples_of(found))) >= least_found * len(pairs) > 200
