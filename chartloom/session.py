@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -51,19 +51,23 @@ def task_count(spark: SparkSession) -> int:
     )
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder for this process, which is removed when it ends."""
+    return tempfile.TemporaryDirectory(prefix="chartloom-", ignore_cleanup_errors=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that `spark.checkpoint.dir` names.
 
     Only a local session may do without the setting. On a cluster, a temporary folder would
-    be visible to one machine and lost with it.
+    be visible to one machine and lost with it. The session's settings are never changed.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="chartloom-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{_local_scratch().name}"
     return f"{shared.rstrip('/')}/chartloom-{label}-{uuid.uuid4().hex}"
 
 

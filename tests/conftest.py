@@ -11,8 +11,9 @@ from tests.support import land
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "3",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartloom import files
 from chartloom.operators import keyed, ordering
 from chartloom.operators.as_of import values_as_of
-from chartloom.operators.staging import stage, stage_measured, temporary_stages
+from chartloom.operators.staging import stage, stage_measured, stage_result, temporary_stages
 from chartloom.plans.catalog_upserts import upsert_artists
 from chartloom.plans.competition import release_competition
 from chartloom.queries import stated_in_sql
@@ -130,7 +130,7 @@ def test_rivals_are_the_same_by_subsets_and_genre_by_genre(warehouse, most_genre
 
 def test_staging_uses_the_shared_checkpoint_folder(spark):
     staged, measured = stage_measured(spark.range(4), total="sum(id)")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert measured == {"total": 6} and len(rows_of(staged)) == 4
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
 
@@ -142,6 +142,19 @@ def test_temporary_stages_are_removed_and_no_others(spark):
     assert [files.exists(spark, rows.inputFiles()[0]) for rows in (before, within)] == [True, False]
 
 
+def test_a_staged_result_outlives_the_stages_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(stage(spark.range(3)))
+        return steps[0].selectExpr("sum(id)")
+
+    with temporary_stages(spark):
+        result = stage_result(spark, compute)
+        assert not files.exists(spark, steps[0].inputFiles()[0]) and result.first()[0] == 3
+    assert not files.exists(spark, result.inputFiles()[0])
+
+
 def test_new_artists_are_the_same_by_joins_as_in_one_task(warehouse):
     snapshots = artist_rows(catalog_responses(warehouse.read(CATALOG_PAYLOADS)))
     records = snapshots.selectExpr("*", "struct(fetched_at, response_id) as seq")

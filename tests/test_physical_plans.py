@@ -21,9 +21,9 @@ def plans(spark, odd_dir, monkeypatch):
     """The plans of everything that a query writes on its way, and last that of its result."""
     seen, write = [], DataFrameWriter.parquet
 
-    def record_and_write(writer, path):
+    def record_and_write(writer, path, **options):
         seen.append(explained(writer._df))
-        write(writer, path)
+        write(writer, path, **options)
 
     def run(name):
         result = QUERIES[name](spark, odd_dir)
