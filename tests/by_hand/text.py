@@ -5,15 +5,28 @@ import re
 import unicodedata
 from datetime import date
 
-from chartloom.functions.text import (
-    GARBLED_QUOTES,
-    GUEST_CREDITS,
-    JOINT_CREDITS,
-    VARIANT_WORDS,
-    VIDEO_ENDINGS,
-    VIDEO_NOTES,
+# The word lists of the rules, kept apart from the library's so that a change to either shows.
+VIDEO_NOTES = (
+    "(official music video)",
+    "(official video)",
+    "(official audio)",
+    "[official music video]",
+    "[official video]",
+    "[official audio]",
+    "(music video)",
+    "(audio only)",
+    "(lyric video)",
+    "(lyrics)",
+    "(hd)",
+    "(4k)",
+    "(remastered)",
 )
-from chartloom.functions.titles import NOT_AN_ARTIST
+VIDEO_ENDINGS = (" - topic", " - official")
+VARIANT_WORDS = ("version", "edit", "mix")
+GUEST_CREDITS = {"ft.": "feat.", "ft ": "feat. ", "featuring": "feat."}
+JOINT_CREDITS = {" & ": " and ", " vs ": " vs. ", " x ": " feat. "}
+GARBLED_QUOTES = {"â€™": "'", "â€œ": '"', "â€": '"'}
+NOT_AN_ARTIST = ("official", "music", "video", "audio", "lyrics", "hd", "4k")
 
 
 def tidy(text):
