@@ -25,6 +25,7 @@ from chartloom.jobs import (
     full_run,
     intake,
     maintenance,
+    social_ingest,
     training,
     video_ingest,
 )
@@ -103,7 +104,7 @@ def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
     days = daily.collect_days(warehouse, first, args.last or first)
     _show(days.drop("failure").orderBy("collection_date"))
     if failed := days.where("failure is not null").count():
-        raise JobFailed(f"{failed} of the days could not be loaded")
+        raise JobFailed(f"{failed} days or files could not be loaded")
 
 
 def _screen(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -124,16 +125,22 @@ def _load_videos(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _load_catalog(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load the catalogue runs, or only the singly fetched artists, tracks or audio features."""
+    """Load the new catalogue runs, or only the singly fetched artists, tracks or features."""
     if args.only:
         _CATALOG_PARTS[args.only](warehouse)
     else:
-        catalog_ingest.ingest_catalog(warehouse, args.settings)
+        catalog_ingest.ingest_catalog(warehouse, args.settings, args.since, args.until, args.replay)
 
 
 def _load_social(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the raw social readings into the daily metrics table."""
-    maintenance.upsert_social_metrics(warehouse)
+    account = social_ingest.load_readings(warehouse, args.since, args.until).account
+    _show(account.orderBy("collected_date", "platform", ascending=False))
+
+
+def _load_video_metrics(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Turn the fetched video counts into daily metrics of the catalogue's tracks."""
+    social_ingest.load_video_metrics(warehouse, args.settings)
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -286,7 +293,14 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument(
             "--since", type=date.fromisoformat, default=date.min, help="first fetch day to read"
         )
-    command(_load_catalog).add_argument("--only", choices=_CATALOG_PARTS)
+    catalog_load = command(_load_catalog)
+    catalog_load.add_argument("--only", choices=_CATALOG_PARTS)
+    catalog_load.add_argument("--replay", action="store_true", help="load known runs again")
+    for load, what in ((catalog_load, "runs began"), (command(_load_social), "readings came in")):
+        for option, end, default in (("--since", "first", date.min), ("--until", "last", date.max)):
+            load.add_argument(
+                option, type=date.fromisoformat, default=default, help=f"{end} day on which {what}"
+            )
     stream = command(_stream)
     stream.add_argument("stream", choices=("charts", "videos", "social"))
     stream.add_argument("--files-per-batch", type=int)
@@ -294,7 +308,7 @@ def _parser() -> argparse.ArgumentParser:
         "--every", help='keep running with a batch every so often, such as "5 minutes"'
     )
     for job in (
-        _load_social,
+        _load_video_metrics,
         _screen,
         _clean,
         _check,

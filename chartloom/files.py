@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
@@ -47,11 +50,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small text file; an existing one is never overwritten."""
+def write_text(spark: SparkSession, path: str, parts: Iterable[str]) -> None:
+    """Write a text file part by part. It appears under its name only when it is complete."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, False)
+    unfinished = location.suffix(f".{uuid.uuid4().hex}.unfinished")
+    stream = file_system.create(unfinished, False)
     try:
-        stream.write(text.encode("utf-8"))
+        for portion in batched(parts, 1_000):
+            stream.write("".join(portion).encode("utf-8"))
     finally:
         stream.close()
+    if not file_system.rename(unfinished, location) and not file_system.exists(location):
+        raise OSError(f"could not write {path}")

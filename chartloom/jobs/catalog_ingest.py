@@ -7,6 +7,7 @@ repeated, or restarted between two tables, ends with the same tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,19 @@ from chartloom.operators.keyed import last_by_key, lookup
 from chartloom.operators.staging import stage, stage_measured
 from chartloom.plans import catalog_runs
 from chartloom.plans import catalog_upserts as upserts
-from chartloom.schemas import ARTISTS, AUDIO_FEATURES, CATALOG_PAYLOADS, CATALOG_RUNS, TRACKS
+from chartloom.plans.catalog_changes import run_changes
+from chartloom.schemas import (
+    ARTISTS,
+    AUDIO_FEATURES,
+    CATALOG_PAYLOADS,
+    CATALOG_RUN_CHANGES,
+    CATALOG_RUNS,
+    TRACKS,
+)
 from chartloom.session import concurrently, for_each
 from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources import catalog
-from chartloom.sources.responses import FETCH_ORDER
+from chartloom.sources.responses import FETCH_ORDER, fetched_on
 from chartloom.sources.warehouse import Warehouse
 
 _TABLES = (ARTISTS, TRACKS, AUDIO_FEATURES)
@@ -38,7 +47,9 @@ def _in_order(records: DataFrame, order: Sequence[str]) -> DataFrame:
 def load_artists(warehouse: Warehouse) -> upserts.ArtistUpsert:
     """Upsert every artist snapshot in fetch order."""
     snapshots = catalog.artist_rows(_responses(warehouse))
-    return _save_artists(warehouse, _in_order(snapshots, FETCH_ORDER))
+    result = _artist_changes(warehouse, _in_order(snapshots, FETCH_ORDER))
+    warehouse.upsert(ARTISTS, result.changes)
+    return result
 
 
 def load_tracks(warehouse: Warehouse) -> DataFrame:
@@ -46,36 +57,55 @@ def load_tracks(warehouse: Warehouse) -> DataFrame:
     fetched = catalog.track_rows(_responses(warehouse), "track").where("artist_name is not null")
     records = stage(_in_order(fetched, FETCH_ORDER))
     artist_ids = upserts.known_artist_ids(records, warehouse.read(ARTISTS))
-    return _save_tracks(warehouse, records, artist_ids)
+    changes = _track_changes(warehouse, records, artist_ids)
+    warehouse.upsert(TRACKS, changes)
+    return changes
 
 
 def load_audio_features(warehouse: Warehouse) -> DataFrame:
     """Give every stored track its last fetched features; returns the changes."""
     records = _in_order(catalog.audio_feature_rows(_responses(warehouse)), catalog.ITEM_ORDER)
-    return _save_features(warehouse, records, warehouse.read(TRACKS))
+    changes = _feature_changes(warehouse, records, warehouse.read(TRACKS))
+    warehouse.upsert(AUDIO_FEATURES, changes)
+    return changes
 
 
-def ingest_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict[str, Any]:
-    """Load each run's chart tracks and new releases with their artists and audio features.
+def ingest_catalog(
+    warehouse: Warehouse,
+    settings: Settings = DEFAULTS,
+    first: date = date.min,
+    last: date = date.max,
+    replay: bool = False,
+) -> dict[str, Any]:
+    """Load each new run's chart tracks and new releases with their artists and audio features.
 
-    The summary of every run goes to the table `catalog_runs`. Returns the report.
+    A run is taken whole if it began from `first` to `last` and is not yet in `catalog_runs`,
+    which gets its summary once everything else is written. What it changed goes to
+    `catalog_run_changes`. `replay` takes the runs that were loaded before too, for responses
+    that landed after that. Returns the report.
     """
-    intake = take_in(_responses(warehouse))
+    payloads = warehouse.read(CATALOG_PAYLOADS)
+    runs = payloads.groupBy("run_id").agg(F.min("fetched_at").alias("collection_time"))
+    runs = runs.where(fetched_on(first, last, "collection_time"))
+    runs = stage(runs if replay else runs.join(warehouse.read(CATALOG_RUNS), "run_id", "left_anti"))
+    since = payloads.where(fetched_on(first, date.max))
+    intake = take_in(catalog.catalog_responses(lookup(since, runs, ["run_id"], "left_semi")))
     responses = intake.responses
     found, counts = stage_measured(
         catalog_runs.tracks_to_load(responses, settings),
         loaded_tracks="count(artist_name)",
         skipped_tracks="count_if(artist_name is null)",
     )
-    _, runs, _ = concurrently(
+    saved = found.where("artist_name is not null")
+    concurrently(
         warehouse.spark,
-        lambda: _save_run_tracks(warehouse, found.where("artist_name is not null"), responses),
-        lambda: warehouse.upsert(CATALOG_RUNS, catalog_runs.run_summary(responses, found)),
+        lambda: _save_runs(warehouse, runs, saved, responses, settings),
         lambda: quarantine(warehouse, CATALOG_PAYLOADS, responses),
     )
+    loaded = warehouse.upsert(CATALOG_RUNS, catalog_runs.run_summary(responses, found))
     sizes = for_each(warehouse.spark, _TABLES, lambda table: warehouse.read(table).count())
     report = {
-        "runs": runs,
+        "runs": loaded,
         **counts,
         "skipped_responses": intake.skipped,
         "table_rows": {table.name: size for table, size in sizes.items()},
@@ -84,8 +114,18 @@ def ingest_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict[
     return report
 
 
-def _save_run_tracks(warehouse: Warehouse, records: DataFrame, responses: DataFrame) -> None:
-    """First the artists, then the tracks, then the features that each track's own run fetched."""
+def _save_runs(
+    warehouse: Warehouse,
+    runs: DataFrame,
+    records: DataFrame,
+    responses: DataFrame,
+    settings: Settings,
+) -> None:
+    """The artists, the tracks, and the features that each track's own run fetched.
+
+    The account of the changes is written first and only once, since a restart would find some
+    of them made already.
+    """
     credits = records.selectExpr(
         "seq",
         "fetched_at",
@@ -97,28 +137,34 @@ def _save_run_tracks(warehouse: Warehouse, records: DataFrame, responses: DataFr
         "image_url",
         "artist_urls as external_urls",
     )
-    tracks = _save_tracks(warehouse, records, _save_artists(warehouse, credits).artist_ids)
     in_run = ["run_id", "spotify_id"]
-    features = last_by_key(catalog.audio_feature_rows(responses), in_run, catalog.ITEM_ORDER)
-    _save_features(warehouse, features.join(records.select(*in_run, "seq"), in_run), tracks)
+    fetched = last_by_key(catalog.audio_feature_rows(responses), in_run, catalog.ITEM_ORDER)
+    fetched = fetched.join(records.select(*in_run, "seq"), in_run)
+    artists = _artist_changes(warehouse, credits)
+    account = run_changes(
+        runs, records, artists.artist_ids, fetched, warehouse.read, settings.high_popularity
+    )
+    unrecorded = account.join(warehouse.read(CATALOG_RUN_CHANGES), "run_id", "left_anti")
+    tracks, _ = concurrently(
+        warehouse.spark,
+        lambda: _track_changes(warehouse, records, artists.artist_ids),
+        lambda: warehouse.append(CATALOG_RUN_CHANGES, unrecorded),
+    )
+    warehouse.upsert(ARTISTS, artists.changes)
+    warehouse.upsert(TRACKS, tracks)
+    warehouse.upsert(AUDIO_FEATURES, _feature_changes(warehouse, fetched, tracks))
 
 
-def _save_artists(warehouse: Warehouse, records: DataFrame) -> upserts.ArtistUpsert:
-    result = upserts.upsert_artists(records, warehouse.read(ARTISTS), warehouse.next_id(ARTISTS))
-    warehouse.upsert(ARTISTS, result.changes)
-    return result
+def _artist_changes(warehouse: Warehouse, records: DataFrame) -> upserts.ArtistUpsert:
+    return upserts.upsert_artists(records, warehouse.read(ARTISTS), warehouse.next_id(ARTISTS))
 
 
-def _save_tracks(warehouse: Warehouse, records: DataFrame, artist_ids: DataFrame) -> DataFrame:
+def _track_changes(warehouse: Warehouse, records: DataFrame, artist_ids: DataFrame) -> DataFrame:
     stored = warehouse.read(TRACKS)
-    changes = upserts.upsert_tracks(records, artist_ids, stored, warehouse.next_id(TRACKS))
-    warehouse.upsert(TRACKS, changes)
-    return changes
+    return upserts.upsert_tracks(records, artist_ids, stored, warehouse.next_id(TRACKS))
 
 
-def _save_features(warehouse: Warehouse, records: DataFrame, tracks: DataFrame) -> DataFrame:
+def _feature_changes(warehouse: Warehouse, records: DataFrame, tracks: DataFrame) -> DataFrame:
     records = lookup(records, catalog_runs.stored_track_ids(tracks), ["spotify_id"], "inner")
     stored = warehouse.read(AUDIO_FEATURES)
-    changes = upserts.replace_audio_features(records, stored, warehouse.next_id(AUDIO_FEATURES))
-    warehouse.upsert(AUDIO_FEATURES, changes)
-    return changes
+    return upserts.replace_audio_features(records, stored, warehouse.next_id(AUDIO_FEATURES))

@@ -13,12 +13,7 @@ from chartloom.operators.ordering import number_rows
 from chartloom.plans.chart_batches import BASIC_EXTRAS, BATCH_ORDER, ENTRY_KEY, chart_batch
 from chartloom.schemas import CHART_DATA, CHART_PAYLOADS
 from chartloom.session import concurrently
-from chartloom.sources.charts import (
-    ENHANCED_STORE_LIMIT,
-    INCOMPLETE_LIST,
-    chart_responses,
-    mark_incomplete,
-)
+from chartloom.sources.charts import INCOMPLETE_LIST, chart_responses, mark_incomplete
 from chartloom.sources.responses import FAILURES
 from chartloom.sources.warehouse import Warehouse
 
@@ -57,15 +52,10 @@ def append_charts(
 
 def stored_on_same_days(warehouse: Warehouse, intake: Intake) -> DataFrame:
     """The only stored rows that an entry of these responses can equal, with their provenance."""
-    stored = warehouse.read(CHART_DATA, provenance=True)
-    if intake.first_day is None:
-        return stored.where("false")
-    return stored.where(f"chart_date between '{intake.first_day}' and '{intake.last_day}'")
+    return warehouse.read(CHART_DATA, provenance=True, days=intake.days)
 
 
-def insert_absent_charts(
-    warehouse: Warehouse, scope: str = "true", store_limit: int = ENHANCED_STORE_LIMIT
-) -> ChartLoad:
+def insert_absent_charts(warehouse: Warehouse, scope: str = "true") -> ChartLoad:
     """Add the enhanced collector's entries that `chart_data` lacks; of equal ones, the first."""
     payloads = warehouse.read(CHART_PAYLOADS).where("collector = 'enhanced'").where(scope)
     intake, first_id = concurrently(
@@ -73,7 +63,7 @@ def insert_absent_charts(
         lambda: take_in_charts(payloads),
         lambda: warehouse.next_id(CHART_DATA),
     )
-    batch = chart_batch(intake.responses, store_limit=store_limit)
+    batch = chart_batch(intake.responses)
     absent = absent_rows(batch, stored_on_same_days(warehouse, intake), ENTRY_KEY, BATCH_ORDER)
     saved, offered, _ = concurrently(
         warehouse.spark,

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from chartloom.jobs.chart_ingest import append_charts
 from chartloom.jobs.video_ingest import ingest_videos
 from chartloom.operators.keyed import union_all
-from chartloom.schemas import CHART_PAYLOADS, COLLECTION_LOG, VIDEO_PAYLOADS
+from chartloom.operators.staging import stage
+from chartloom.schemas import CHART_PAYLOADS, COLLECTION_LOG, UNREADABLE_FILES, VIDEO_PAYLOADS
 from chartloom.session import concurrently
+from chartloom.sources.damage import unreadable_files, without_unreadable
 from chartloom.sources.responses import fetched_on
 from chartloom.sources.warehouse import Warehouse
 
@@ -21,21 +23,40 @@ log = logging.getLogger(__name__)
 
 DAILY_ENDPOINTS = ("itunes", "musicbrainz")
 
+_LANDED = (CHART_PAYLOADS, VIDEO_PAYLOADS)
+
 
 def collect_days(warehouse: Warehouse, first: date = date.min, last: date = date.max) -> DataFrame:
     """Load the responses fetched from `first` to `last`, and return those days' `collection_log`.
 
     All days are loaded in one pass, which gives the same tables as loading them one by one.
-    If the pass fails, the range is halved until the failing days are found. They are logged
-    with their error, and the others are loaded.
+    If the pass fails, the landed files are examined. The unreadable ones are left out, listed in
+    the table `unreadable_files`, and returned as failures without a date, since theirs is not
+    known. Then the range is halved until any days that still fail are found. They are logged
+    with their error, and the others are loaded. After a repair, simply run the days again.
     """
-    if days := _days_with_responses(warehouse, first, last):
-        warehouse.upsert(COLLECTION_LOG, union_all(_load_or_halve(warehouse, days)))
-    return warehouse.read(COLLECTION_LOG).where(f"collection_date between '{first}' and '{last}'")
+    try:
+        days = _days_with_responses(warehouse, first, last)
+        entries, unreadable = [_load(warehouse, days)] if days else [], None
+    except Exception:
+        log.exception("collection failed; looking for the cause")
+        unreadable = stage(union_all(unreadable_files(warehouse, table) for table in _LANDED))
+        readable = without_unreadable(warehouse, unreadable)
+        entries = _load_or_halve(readable, _days_with_responses(readable, first, last))
+    if entries:
+        warehouse.upsert(COLLECTION_LOG, union_all(entries))
+    if unreadable is not None:
+        warehouse.replace(UNREADABLE_FILES, unreadable)
+    elif warehouse.exists(UNREADABLE_FILES):
+        warehouse.rewrite(UNREADABLE_FILES, lambda listed: listed.where("false"))
+
+    logged = warehouse.read(COLLECTION_LOG).where(f"collection_date between '{first}' and '{last}'")
+    undated = warehouse.read(UNREADABLE_FILES).selectExpr("concat(failure, ': ', path) as failure")
+    return union_all([logged, undated])
 
 
 def _days_with_responses(warehouse: Warehouse, first: date, last: date) -> list[date]:
-    landed = union_all(map(warehouse.read, (CHART_PAYLOADS, VIDEO_PAYLOADS)))
+    landed = union_all(map(warehouse.read, _LANDED))
     fetched = landed.where("collector = 'basic'").where(fetched_on(first, last))
     return sorted(day for (day,) in fetched.selectExpr("date(fetched_at)").distinct().collect())
 
@@ -47,7 +68,7 @@ def _calendar(spark: SparkSession, days: Sequence[date]) -> DataFrame:
 
 def _load_or_halve(warehouse: Warehouse, days: Sequence[date]) -> list[DataFrame]:
     try:
-        return [_load(warehouse, days)]
+        return [_load(warehouse, days)] if days else []
     except Exception as error:
         if len(days) == 1:
             log.exception("%s: collection failed", days[0])

@@ -20,12 +20,11 @@ log = logging.getLogger(__name__)
 
 
 class Intake(NamedTuple):
-    """Staged responses, how many of them failed for each reason, and the days they span."""
+    """Staged responses, how many of them failed for each reason, and their fetch days."""
 
     responses: DataFrame
     skipped: dict[str, int]
-    first_day: date | None
-    last_day: date | None
+    days: list[date]
 
 
 def take_in(
@@ -34,13 +33,12 @@ def take_in(
     """Stage parsed responses, and count by verdict the skipped ones that meet `scope`."""
     staged, measured = stage_measured(
         parsed,
-        first_day="min(date(fetched_at))",
-        last_day="max(date(fetched_at))",
+        days="collect_set(date(fetched_at))",
         **{reason: f"count_if(({scope}) and verdict = '{reason}')" for reason in reasons},
     )
     skipped = {reason: measured[reason] for reason in reasons}
     log.info("skipped responses: %s", skipped)
-    return Intake(staged, skipped, measured["first_day"], measured["last_day"])
+    return Intake(staged, skipped, measured["days"])
 
 
 def quarantine(warehouse: Warehouse, payloads: Table, screened: DataFrame) -> int:
@@ -58,7 +56,7 @@ def append_unloaded(
     The rows carry their response_id into the table, so what counts as loaded is committed
     together with them, and a restart can neither lose nor repeat a response.
     """
-    loaded = warehouse.loaded(table).select("response_id").distinct()
+    loaded = warehouse.loaded(table).distinct()
     unloaded = rows.join(loaded, "response_id", "left_anti")
     return warehouse.append(table, number_rows(unloaded, order, "id", warehouse.next_id(table)))
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom import schemas
-from chartloom.operators.keyed import first_of_equals, later_rows
-from chartloom.operators.staging import stage, stage_measured
-from chartloom.plans import social, summaries
+from chartloom.operators.keyed import first_of_equals
+from chartloom.operators.staging import stage
+from chartloom.plans import summaries
 from chartloom.plans.chart_batches import ENTRY_KEY
 from chartloom.plans.labels import filled_outcomes
 from chartloom.session import for_each
@@ -52,32 +52,11 @@ def purge_expired(
     def purge(table: schemas.Table) -> int:
         column, days = periods[table]
         oldest_kept = as_of - timedelta(days=days)
-        stored = warehouse.read(table, provenance=True)
-        return warehouse.replace(table, stored.where(f"{column} >= date '{oldest_kept}'"))
+        return warehouse.rewrite(table, lambda rows: rows.where(F.col(column) >= oldest_kept))
 
     return for_each(warehouse.spark, filter(warehouse.exists, periods), purge)
 
 
-def upsert_social_metrics(warehouse: Warehouse) -> DataFrame:
-    """Merge the raw readings into the daily table, and return their daily rows with `readings`.
-
-    A stored row gives way only to a later reading, and passes its id on. Only the stored
-    days that the readings span are compared.
-    """
-    table = schemas.SOCIAL_METRICS
-    readings = warehouse.read(schemas.SOCIAL_READINGS).distinct()
-    daily, span = stage_measured(
-        social.daily_metrics(readings, readings="count(1)"),
-        first="min(collected_date)",
-        last="max(collected_date)",
-    )
-    same_days = F.col("collected_date").between(span["first"], span["last"])
-    stored = warehouse.read(table, provenance=True).where(same_days)
-    later = later_rows(daily, stored, table.key, social.READING_ORDER)
-    warehouse.upsert(table, warehouse.with_ids(table, later.withColumnRenamed("stored_id", "id")))
-    return daily
-
-
 def backfill_outcomes(warehouse: Warehouse) -> DataFrame:
     """Fill unknown prediction outcomes from the labels; returns the rows that changed."""
     labels = warehouse.read(schemas.POPULARITY_LABELS)

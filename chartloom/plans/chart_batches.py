@@ -33,13 +33,11 @@ def _additional_info(endpoint: str) -> str:
 
 
 def chart_batch(
-    responses: DataFrame,
-    endpoints: Sequence[str] = tuple(ENHANCED_EXTRAS),
-    store_limit: int = charts.ENHANCED_STORE_LIMIT,
+    responses: DataFrame, endpoints: Sequence[str] = tuple(ENHANCED_EXTRAS)
 ) -> DataFrame:
     """The rows of the given endpoints, with their provenance and without ids."""
     flatteners = {
-        "itunes": lambda parsed: charts.itunes_rows(parsed, store_limit),
+        "itunes": charts.itunes_rows,
         "lastfm_global": charts.lastfm_global_rows,
         "lastfm_country": charts.lastfm_country_rows,
         "musicbrainz": charts.release_rows,

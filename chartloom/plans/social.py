@@ -28,12 +28,43 @@ BUZZ_WEIGHTS = {
 _SERIES = "over (partition by track_id, platform order by collected_date)"
 
 
-def daily_metrics(readings: DataFrame, /, **totals: str) -> DataFrame:
+def daily_metrics(readings: DataFrame) -> DataFrame:
     """The last reading per track, platform and day, with its gaps filled by the defaults."""
-    last = last_by_key(readings, SOCIAL_METRICS.key, READING_ORDER, **totals)
+    last = last_by_key(readings, SOCIAL_METRICS.key, READING_ORDER)
     return last.fillna(0, SOCIAL_COUNTS).fillna({"additional_data": "{}"})
 
 
+def video_metrics(details: DataFrame, links: DataFrame) -> DataFrame:
+    """Daily metrics of tracks from the detail rows of the videos that `links` gives them.
+
+    On each day that one of a track's videos was fetched, all its videos count with their latest
+    row so far. That is a running sum of each video's changes, so no video is carried through the
+    days on which it was not fetched.
+    """
+    counts = ("view_count", "like_count", "comment_count")
+    order = ("fetched_at", "response_id", "item_no")
+    dated = details.selectExpr("video_id", "date(fetched_at) as collected_date", *order, *counts)
+    daily = last_by_key(dated, ["video_id", "collected_date"], order)
+    of_video = "over (partition by video_id order by collected_date)"
+    changes = daily.join(links.select("video_id", "track_id").dropna(), "video_id").selectExpr(
+        *("track_id", "collected_date", "video_id", "fetched_at"),
+        *(f"cast({n} as decimal(20)) - lag({n}, 1, 0) {of_video} as {n}" for n in counts),
+        f"int(row_number() {of_video} = 1) as video_count",
+    )
+    counts += ("video_count",)
+    days = changes.groupBy("track_id", "collected_date").agg(
+        F.min("video_id").alias("platform_track_id"),
+        F.max("fetched_at").alias("created_at"),
+        *(F.sum(name).alias(name) for name in counts),
+    )
+    so_far = "over (partition by track_id order by collected_date)"
+    return days.selectExpr(
+        *("track_id", "'youtube' as platform", "collected_date", "platform_track_id"),
+        *(f"try_cast(sum({name}) {so_far} as bigint) as {name}" for name in counts),
+        "created_at",
+    )
+
+
 def with_growth(daily: DataFrame) -> DataFrame:
     """Add the change in views since the previous collection day of the track and platform."""
     before = f"lag(view_count) {_SERIES}"

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom import schemas
 from chartloom.functions.parsing import parse_list
-from chartloom.jobs import chart_ingest, full_run, maintenance
+from chartloom.jobs import chart_ingest, full_run, maintenance, social_ingest
+from chartloom.jobs.catalog_ingest import ingest_catalog
 from chartloom.jobs.daily import collect_days
 from chartloom.jobs.video_ingest import ingest_videos
 from chartloom.operators.keyed import union_all
@@ -20,6 +21,13 @@ from chartloom.streaming.charts import stream_charts
 from chartloom.streaming.social import stream_social_totals
 from chartloom.streaming.videos import stream_video_details
 
+# The queries on incremental loads show two loads: of everything before this day, and of the rest.
+SECOND_LOAD_FROM = date(2025, 6, 11)
+
+
+def _two_periods(cut: date) -> dict[int, tuple[date, date]]:
+    return {1: (date.min, cut - timedelta(days=1)), 2: (cut, date.max)}
+
 
 def full_run_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report row of the basic end-to-end run."""
@@ -38,7 +46,8 @@ def full_run_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the daily job collects on each day; null on a day that failed."""
-    return collect_days(Warehouse(spark, data_dir)).drop("failure")
+    logged = collect_days(Warehouse(spark, data_dir))
+    return logged.where("collection_date is not null").drop("failure")
 
 
 def _charts_after(load, warehouse: Warehouse) -> DataFrame:
@@ -84,7 +93,37 @@ def video_ingest_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def social_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily social metrics of the raw readings, with the number of readings in each."""
-    return maintenance.upsert_social_metrics(Warehouse(spark, data_dir)).drop("reading_id")
+    return social_ingest.load_readings(Warehouse(spark, data_dir)).daily.drop("reading_id")
+
+
+def social_incremental_load(
+    spark: SparkSession, data_dir: str, cut: date = SECOND_LOAD_FROM
+) -> DataFrame:
+    """What two successive loads of the social readings change, per platform and day."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(schemas.SOCIAL_METRICS):
+        warehouse.rewrite(schemas.SOCIAL_METRICS, lambda rows: rows.where("false"))
+    return union_all(
+        social_ingest.load_readings(warehouse, *period).account.selectExpr(f"{no}L as load_no", "*")
+        for no, period in _two_periods(cut).items()
+    )
+
+
+def catalog_incremental_load(
+    spark: SparkSession, data_dir: str, cut: date = SECOND_LOAD_FROM
+) -> DataFrame:
+    """What each catalogue run changes in the tables, when the runs come in two loads."""
+    warehouse = Warehouse(spark, data_dir)
+    for first, last in _two_periods(cut).values():
+        ingest_catalog(warehouse, first=first, last=last)
+    load_no = f"if(collection_time < timestamp_ntz '{cut}', 1L, 2L) as load_no"
+    changes = warehouse.read(schemas.CATALOG_RUN_CHANGES)
+    return changes.selectExpr("run_id", load_no, "* except (run_id)")
+
+
+def video_track_metrics_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics that the fetched video counts give the catalogue's tracks."""
+    return social_ingest.load_video_metrics(Warehouse(spark, data_dir)).drop("created_at")
 
 
 def chart_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

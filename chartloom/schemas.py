@@ -15,6 +15,8 @@ class Table:
     files, so the audits check them. `provenance` columns are stored beside the others and
     say which input record a row came from; they make loading restartable. New files keep
     arriving for a `landed` table; any other is delivered once and then changed by the jobs.
+    A table that is `dated_by` a column is written in a folder per day; an upsert never changes
+    a row's day.
     """
 
     name: str
@@ -26,6 +28,7 @@ class Table:
     foreign_keys: dict[str, Table] = field(default_factory=dict)
     provenance: dict[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    dated_by: str | None = None
     landed: bool = False
 
     def layout(self, provenance: bool = False) -> dict[str, str]:
@@ -101,6 +104,7 @@ CHART_DATA = Table(
     },
     required=("id", "track_name", "artist_name"),
     provenance=_FROM_RESPONSE,
+    dated_by="chart_date",
 )
 
 YOUTUBE_VIDEOS = Table(
@@ -299,6 +303,7 @@ SOCIAL_METRICS = Table(
     unique=(_SOCIAL_DAY,),
     foreign_keys=_OF_TRACK,
     provenance={"reading_id": INT},
+    dated_by="collected_date",
 )
 
 POPULARITY_LABELS = Table(
@@ -433,6 +438,19 @@ COLLECTION_LOG = Table(
     key=("collection_date",),
 )
 
+UNREADABLE_FILES = Table(
+    "unreadable_files", {"source_table": TEXT, "path": TEXT, "failure": TEXT}, key=("path",)
+)
+
+RUN_CHANGES = ("tracks_added", "tracks_updated", "artists_added", "features_written")
+CATALOG_SIZES = ("artists_count", "tracks_count", "audio_features_count", "high_popularity_tracks")
+
+CATALOG_RUN_CHANGES = Table(
+    "catalog_run_changes",
+    {"run_id": INT, "collection_time": TIME, **dict.fromkeys(RUN_CHANGES + CATALOG_SIZES, INT)},
+    key=("run_id",),
+)
+
 CATALOG_RUNS = Table(
     "catalog_runs",
     {
@@ -468,6 +486,7 @@ SOCIAL_INTERVAL_TRACKS = Table(
     "social_interval_tracks",
     {**_INTERVAL, "track_id": INT, "readings": INT, "view_count": INT, "like_count": INT},
     key=(*_INTERVAL, "track_id"),
+    dated_by="window_start",
 )
 
 SOCIAL_INTERVALS = Table(
@@ -515,7 +534,9 @@ ALL_TABLES = (
     HIT_LABELS,
     TRAINING_EXAMPLES,
     COLLECTION_LOG,
+    UNREADABLE_FILES,
     CATALOG_RUNS,
+    CATALOG_RUN_CHANGES,
     LATEST_VIDEO_DETAILS,
     SOCIAL_INTERVAL_TRACKS,
     SOCIAL_INTERVALS,

@@ -97,13 +97,14 @@ def _chart_rows(entries: DataFrame, track: str, artist: str, chart: str, *extras
     )
 
 
-def itunes_rows(responses: DataFrame, enhanced_limit: int = ENHANCED_STORE_LIMIT) -> DataFrame:
+def itunes_rows(responses: DataFrame) -> DataFrame:
     """Store charts, ranked by list order.
 
-    `enhanced_limit` is the most entries that the enhanced collector asks for. It shows in
+    The enhanced collector asks for at most `ENHANCED_STORE_LIMIT` entries. That shows in
     the chart's name and never cuts the list.
     """
-    size = f"if(collector = 'enhanced', least(request_limit, {enhanced_limit}), request_limit)"
+    capped = f"least(request_limit, {ENHANCED_STORE_LIMIT})"
+    size = f"if(collector = 'enhanced', {capped}, request_limit)"
     return _chart_rows(
         _entries(responses, "itunes"),
         "entry.name",

@@ -23,9 +23,9 @@ REQUEST = ("run_id", "endpoint", "request_arg")
 FETCH_DAY = "cast(date(fetched_at) as string)"
 
 
-def fetched_on(first: date, last: date) -> str:
+def fetched_on(first: date, last: date, time: str = "fetched_at") -> str:
     """An SQL condition for the days from `first` to `last`, in a form that reaches the scan."""
-    return f"fetched_at between timestamp_ntz '{first}' and timestamp_ntz '{last} 23:59:59.999999'"
+    return f"{time} between timestamp_ntz '{first}' and timestamp_ntz '{last} 23:59:59.999999'"
 
 
 def verdict() -> Column:

@@ -4,23 +4,30 @@ The source folder holds `<table>.parquet` and is never written to. Every change
 numbered folder `<target>/<table>/<number>-<kind>`, which counts only once Spark has put its
 `_SUCCESS` marker there. So a failed write leaves the table as it was, and a load costs as
 much as its batch, not as much as the table. One job at a time may write to a table.
+
+Beside a folder lie small notes on it: its highest ids, and the responses that it loaded. A note
+only saves a scan; if one is missing, the folder itself is read.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from datetime import UTC, datetime
+from collections.abc import Callable, Collection, Iterator
+from copy import copy
+from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom import files
+from chartloom.functions.parsing import parse_day
 from chartloom.operators.keyed import last_by_key, union_all
 from chartloom.operators.ordering import unique_id
-from chartloom.schemas import CATALOG_TABLES, Table, ddl, no_rows
-from chartloom.session import for_each, scratch_path
+from chartloom.schemas import CATALOG_TABLES, INT, TEXT, Table, ddl, no_rows
+from chartloom.session import concurrently, for_each, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +36,10 @@ log = logging.getLogger(__name__)
 UPSERTS_BETWEEN_CHECKS = 16
 SHARE_WORTH_COMPACTING = 0.1
 
+_DAY = "stored_day"
+_RESPONSE = {"response_id": INT}
+_FILE = {"landed_file": TEXT}
+
 
 class _Change(NamedTuple):
     number: int
@@ -41,6 +52,31 @@ class _Change(NamedTuple):
         return cls(int(number), kind, path)
 
 
+def _day_of(table: Table) -> Column:
+    is_text = table.columns[table.dated_by] == TEXT
+    return parse_day(table.dated_by) if is_text else F.col(table.dated_by).cast("date")
+
+
+def _highest_ids(table: Table) -> list[Column]:
+    names = [name for name in ("id", *table.foreign_keys) if name in table.columns]
+    return [F.greatest(F.max(name), F.lit(0)).alias(name) for name in names]
+
+
+def _json_parts(report: dict[str, Any]) -> Iterator[str]:
+    """A report as JSON. A DataFrame in it becomes a list, fetched one partition at a time."""
+    encode = partial(json.dumps, default=str)
+    for place, (name, value) in enumerate(report.items()):
+        yield f"{',' if place else '{'}\n  {encode(name)}: "
+        if isinstance(value, DataFrame):
+            yield "["
+            for number, row in enumerate(value.toLocalIterator()):
+                yield f"{',' if number else ''}\n    {encode(row.asDict(recursive=True))}"
+            yield "\n  ]"
+        else:
+            yield encode(value, indent=2).replace("\n", "\n  ")
+    yield "\n}\n"
+
+
 class Warehouse:
     """The tables in `source` with the changes recorded in `target`.
 
@@ -53,6 +89,13 @@ class Warehouse:
         self.spark = spark
         self.source = source.rstrip("/")
         self.target = (target or scratch_path(spark, "tables")).rstrip("/")
+        self._left_out: Collection[str] = ()
+
+    def without_files(self, paths: Collection[str]) -> Warehouse:
+        """The same tables, read without ever opening these landed files."""
+        narrowed = copy(self)
+        narrowed._left_out = paths
+        return narrowed
 
     def source_path(self, table: Table) -> str:
         """The file or folder in which the table is delivered."""
@@ -62,24 +105,37 @@ class Warehouse:
         """Whether the table was delivered or has been written."""
         return bool(self._live_changes(table))
 
-    def read(self, table: Table, provenance: bool = False) -> DataFrame:
-        """The table's current rows in its declared layout; a missing table is empty."""
-        return self._assemble(table, table.layout(provenance))
+    def read(
+        self, table: Table, provenance: bool = False, days: Collection[date] | None = None
+    ) -> DataFrame:
+        """The table's current rows in its declared layout; a missing table is empty.
+
+        With `days`, only the rows of those days are read from a dated table.
+        """
+        return self._assemble(table, table.layout(provenance), days=days)
 
     def loaded(self, table: Table) -> DataFrame:
-        """The provenance of every row ever written, including rows since replaced or removed."""
-        return union_all(
-            self._scan([change.path for change in changes], table.provenance)
-            for changes in (self._delivered(table), self._changes(table))
-        )
+        """The `response_id` of every row delivered or appended, even if it was removed since."""
+        noted = self._folders(table, ".loaded/_SUCCESS")
+        unnoted = {change for change in self._changes(table) if change.kind == "append"} - {*noted}
+        paths = [f"{change.path}.loaded" for change in noted]
+        paths += [change.path for change in (*unnoted, *self._delivered(table))]
+        return self._scan(paths, _RESPONSE, recursiveFileLookup=True).dropna()
 
     def next_id(self, table: Table) -> int:
         """An id above all that the table holds and all that other tables point to in it."""
-        ids = [self.read(table).select("id")]
-        for other in CATALOG_TABLES:
-            pointing = [name for name, parent in other.foreign_keys.items() if parent is table]
-            ids += [self.read(other).selectExpr(f"{name} as id") for name in pointing]
-        return union_all(ids).selectExpr("greatest(max(id), 0) + 1").first()[0]
+        columns = [(table, "id")] + [
+            (other, name)
+            for other in CATALOG_TABLES
+            for name, parent in other.foreign_keys.items()
+            if parent is table
+        ]
+
+        def highest(holder: Table, name: str) -> int:
+            notes = (self._noted_ids(holder, change) for change in self._live_changes(holder))
+            return max((note[name] for note in notes), default=0)
+
+        return max(concurrently(self.spark, *(partial(highest, *pair) for pair in columns))) + 1
 
     def with_ids(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give unused ids, in no order, to rows that are about to be written and have none."""
@@ -104,11 +160,23 @@ class Warehouse:
         return list(missing)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the whole table. Like every write, returns the number of rows written.
+        """Make `rows` the whole table. Like every write, returns the number of rows written."""
+        if table.landed:
+            return self.rewrite(table, lambda _: rows)
+        return self._write(table, "replace", rows)
+
+    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the current rows by what `change` makes of them.
 
-        Of a landed table, they replace only the files that they were read from.
+        Of a landed table, they stand for the files seen so far; files that land later still count.
         """
-        return self._write(table, "replace", rows)
+        layout = table.layout(provenance=True)
+        if not (table.landed and self._delivered(table)):
+            return self._write(table, "replace", change(self._assemble(table, layout)))
+        landed = self._landed(table, layout)
+        covered = landed.select(*_FILE).union(self._covered_files(table)).distinct()
+        rows = change(self._assemble(table, layout, landed=landed))
+        return self._write(table, "replace", rows, covered)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows whose keys are new."""
@@ -123,13 +191,12 @@ class Warehouse:
 
     def compact(self, table: Table) -> int:
         """Write the current rows as one folder, so that reading them is a plain scan again."""
-        return self.replace(table, self.read(table, provenance=True))
+        return self.rewrite(table, lambda rows: rows)
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that are no longer read: older states, and what failed writes left behind.
 
-        The library never deletes them. Once they are gone, `loaded` knows only the responses
-        that still have a row in the table.
+        The library never deletes them. The notes beside them must stay.
         """
         live = {change.number for change in self._live_changes(table)}
         return [change.path for change in self._folders(table, "") if change.number not in live]
@@ -144,24 +211,44 @@ class Warehouse:
         now = datetime.now(UTC)
         path = f"{self.target}/reports/{name}_{now:%Y%m%d_%H%M%S_%f}.json"
         stamped = {"timestamp": now.isoformat(), **report}
-        files.write_text(self.spark, path, json.dumps(stamped, indent=2, default=str))
+        files.write_text(self.spark, path, _json_parts(stamped))
         log.info("wrote report %s", path)
         return path
 
-    def _write(self, table: Table, kind: str, rows: DataFrame) -> int:
-        attempts = self._folders(table, "")
+    def _write(
+        self, table: Table, kind: str, rows: DataFrame, covered: DataFrame | None = None
+    ) -> int:
+        attempts = self._folders(table, "") + self._folders(table, ".covers")
         number = max((change.number for change in attempts), default=0) + 1
         path = f"{self.target}/{table.name}/{number:08d}-{kind}"
-        if table.landed and kind == "replace":
-            covered = self._covered_files(table) | self._landed_files(table, rows)
-            files.write_text(self.spark, f"{path}.covers", json.dumps(sorted(covered)))
-        observation = Observation()
-        counted = table.conform(rows).observe(observation, F.expr("count(1) as written"))
-        writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*table.partition_by).parquet(path)
-        written = observation.get["written"]
-        log.info("%s: %s of %d rows", table.name, kind, written)
-        return written
+        if covered is not None:
+            covered.write.parquet(f"{path}.covers")
+
+        rows, partitions, observation = table.conform(rows), table.partition_by, Observation()
+        if table.dated_by:
+            rows, partitions = rows.withColumn(_DAY, _day_of(table)).hint("rebalance", _DAY), [_DAY]
+        rows = rows.observe(observation, F.expr("count(1) as written"), *_highest_ids(table))
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        rows.write.options(**marked).partitionBy(*partitions).parquet(path)
+
+        note = observation.get
+        files.write_text(self.spark, f"{path}.ids", [json.dumps(note)])
+        if kind == "append" and "response_id" in table.provenance:
+            responses = self._scan([path], _RESPONSE, recursiveFileLookup=True).distinct()
+            responses.write.options(**marked).parquet(f"{path}.loaded")
+        log.info("%s: %s of %d rows", table.name, kind, note["written"])
+        return note["written"]
+
+    def _noted_ids(self, table: Table, change: _Change) -> dict[str, int]:
+        """The highest ids in a folder. The note on a delivery holds only while its size does."""
+        path = f"{change.path}.ids"
+        if not change.number:
+            path = f"{self.target}/{table.name}/delivered-{files.size(self.spark, change.path)}.ids"
+        if files.exists(self.spark, path):
+            return json.loads(files.read_text(self.spark, path))
+        note = self._scan([change.path], table.columns).select(_highest_ids(table)).first().asDict()
+        files.write_text(self.spark, path, [json.dumps(note)])
+        return note
 
     def _worth_compacting(self, table: Table) -> bool:
         changes = self._live_changes(table)
@@ -189,49 +276,64 @@ class Warehouse:
         start = max((change.number for change in changes if change.kind == "replace"), default=0)
         return [change for change in changes if change.number >= start]
 
-    def _scan(self, paths: list[str], layout: dict[str, str]) -> DataFrame:
+    def _scan(self, paths: list[str], layout: dict[str, str], **options: bool) -> DataFrame:
         if not paths:
             return no_rows(self.spark, layout)
+        rows = self.spark.read.options(**options).schema(ddl(layout)).parquet(*paths)
+        if self._left_out:
+            rows = rows.where(~F.col("_metadata.file_path").isin(*self._left_out))
         # Spark would move the columns that a folder is partitioned by to the end.
-        return self.spark.read.schema(ddl(layout)).parquet(*paths).select(*layout)
+        return rows.select(*layout)
 
-    @staticmethod
-    def _landed_files(table: Table, rows: DataFrame) -> set[str]:
-        """The delivered files that `rows` reads, by their path within the table's folder."""
-        parts = (path.rpartition(f"/{table.name}.parquet") for path in rows.inputFiles())
-        return {within for _, folder, within in parts if folder}
+    def _scan_days(
+        self, table: Table, layout: dict[str, str], days: Collection[date] | None, paths: list[str]
+    ) -> DataFrame:
+        """Written folders are pruned to the days; a delivered table is filtered."""
+        if not table.dated_by:
+            return self._scan(paths, layout)
+        if paths == [self.source_path(table)]:
+            rows, day = self._scan(paths, layout), F.col(table.dated_by)
+            day = day if layout[table.dated_by] == TEXT else _day_of(table)
+        else:
+            rows = self._scan(paths, layout | {_DAY: "date"}, ignoreInvalidPartitionPaths=True)
+            day = F.col(_DAY)
+        return (rows if days is None else rows.where(day.isin(*map(str, days)))).select(*layout)
+
+    def _landed(self, table: Table, layout: dict[str, str]) -> DataFrame:
+        """The delivered rows, each with its file's path within the table's folder."""
+        within = F.substring_index("_metadata.file_path", f"/{table.name}.parquet", -1)
+        return self._scan([self.source_path(table)], layout).withColumn(*_FILE, within)
 
-    def _covered_files(self, table: Table) -> set[str]:
+    def _covered_files(self, table: Table) -> DataFrame:
         """The landed files that the table's last replacement stands for."""
-        replaced = [change.path for change in self._changes(table) if change.kind == "replace"]
-        if not replaced:
-            return set()
-        return set(json.loads(files.read_text(self.spark, f"{replaced[-1]}.covers")))
-
-    def _landed_since_replace(self, table: Table, layout: dict[str, str]) -> DataFrame:
-        landed = self._scan([self.source_path(table)], layout)
-        later = self._landed_files(table, landed) - self._covered_files(table)
-        within = F.substring_index("_metadata.file_path", f"/{table.name}.parquet", -1)
-        return landed.where(within.isin(*later))
+        replaced = {*self._live_changes(table)} & {*self._folders(table, ".covers")}
+        return self._scan([f"{change.path}.covers" for change in replaced], _FILE)
 
     def _assemble(
-        self, table: Table, layout: dict[str, str], base_values: dict[str, str] | None = None
+        self,
+        table: Table,
+        layout: dict[str, str],
+        base_values: dict[str, str] | None = None,
+        days: Collection[date] | None = None,
+        landed: DataFrame | None = None,
     ) -> DataFrame:
-        changes = self._live_changes(table)
+        changes, scan = self._live_changes(table), partial(self._scan_days, table, layout, days)
         base, appended, upserted = (
             [change.path for change in changes if change.kind == kind]
             for kind in ("replace", "append", "upsert")
         )
-        rows = self._scan(base, layout)
+        rows = scan(base)
         for name, value in (base_values or {}).items():
             rows = rows.withColumn(name, F.expr(f"cast({value} as {layout[name]})"))
         if table.landed and self._delivered(table) and base != [self.source_path(table)]:
-            rows = rows.unionByName(self._landed_since_replace(table, layout))
+            landed = self._landed(table, layout) if landed is None else landed
+            later = landed.join(self._covered_files(table), list(_FILE), "left_anti")
+            rows = rows.union(later.select(*layout))
         if appended:
-            rows = rows.union(self._scan(appended, layout))
+            rows = rows.union(scan(appended))
         if not upserted:
             return rows
-        newer = self._scan(upserted, layout)
+        newer = scan(upserted)
         if len(upserted) > 1:
             dated = newer.selectExpr("*", "_metadata.file_path as _written")
             newer = last_by_key(dated, table.key, ["_written"])

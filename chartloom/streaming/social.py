@@ -33,15 +33,10 @@ def stream_social_totals(
 
 
 def apply_tracks(warehouse: Warehouse, changed: DataFrame) -> None:
-    """Store the changed per-track rows, and total the span of intervals they fall in afresh."""
+    """Store the changed per-track rows, and total the intervals of their days afresh."""
     warehouse.upsert(SOCIAL_INTERVAL_TRACKS, changed)
-    span = changed.selectExpr("string(min(window_start))", "string(max(window_start))")
-    first, last = span.first()
-    if first is None:
-        return
-    touched = warehouse.read(SOCIAL_INTERVAL_TRACKS).where(
-        f"window_start between timestamp_ntz '{first}' and timestamp_ntz '{last}'"
-    )
+    days = changed.selectExpr("collect_set(date(window_start))").first()[0]
+    touched = warehouse.read(SOCIAL_INTERVAL_TRACKS, days=days)
     totals = touched.groupBy(*SOCIAL_INTERVALS.key).agg(
         F.expr("sum(readings) as readings"),
         F.expr("count(1) as tracks"),

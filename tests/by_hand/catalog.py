@@ -276,7 +276,8 @@ def audio_features_replace(t):
     return (stored | changed).values()
 
 
-def catalog_ingest(t):
+def _load_runs(t):
+    """The tracks after all runs, and what each run did."""
     artists, tracks = stored_artists(t), _stored_tracks(t)
     by_id, stored_features = (
         {a["id"]: a for a in artists}, {row["track_id"]: row for row in t.audio_features}
@@ -290,8 +291,15 @@ def catalog_ingest(t):
     found = grouped(
         (row for row in catalog_run_tracks(t) if row["artist_name"] is not None), "run_id"
     )
+
+    def sizes():
+        featured = sum(track["features"] is not None for track in tracks.values())
+        return len(artists), len(tracks), featured
+
+    accounts, stray_features = [], len(t.audio_features) - sizes()[2]
     for run in ordered(catalog_run_summary(t), "collection_time", "run_id"):
-        for row in found[run["run_id"]]:
+        before, saved = sizes(), found[run["run_id"]]
+        for row in saved:
             credit = dict(
                 row,
                 spotify_id=row["artist_spotify_id"],
@@ -300,7 +308,31 @@ def catalog_ingest(t):
             )
             track = _apply_track(tracks, row, artist=apply_artist(artists, credit), features=None)
             track["features"] = fetched.get((row["run_id"], row["spotify_id"]), track["features"])
+        accounts.append(
+            dict(
+                run,
+                tracks_added=len(tracks) - before[1],
+                tracks_updated=len(saved) - len(tracks) + before[1],
+                artists_added=len(artists) - before[0],
+                features_written=len(fetched.keys() & grouped(saved, "run_id", "spotify_id")),
+                artists_count=len(artists),
+                tracks_count=len(tracks),
+                audio_features_count=sizes()[2] + stray_features,
+                high_popularity_tracks=sum(n > 70 for n in values(tracks.values(), "popularity")),
+            )
+        )
+    return tracks, accounts
+
 
+def catalog_incremental_load(t):
+    return [
+        dict(run, load_no=1 + (run["collection_time"].date() >= date(2025, 6, 11)))
+        for run in _load_runs(t)[1]
+    ]
+
+
+def catalog_ingest(t):
+    tracks, _ = _load_runs(t)
     return [
         dict(
             track,

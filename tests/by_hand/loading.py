@@ -2,11 +2,12 @@
 
 import json
 from collections import Counter
+from datetime import datetime
 
 from chartloom.plans.chart_batches import BASIC_EXTRAS, ENHANCED_EXTRAS, ENTRY_KEY
 from chartloom.schemas import CHART_DATA, CLEANED_MUSIC_DATA, YOUTUBE_VIDEOS
 from tests.by_hand import cleaning, responses, text
-from tests.support import Tables, grouped, values
+from tests.support import Tables, grouped, ordered, values
 
 
 def _absent(t, rows):
@@ -166,3 +167,47 @@ def full_run_basic(t):
 
 def full_run_enhanced(t):
     return _report(chart_ingest_if_absent(t), video_ingest_full(t), top=20)
+
+
+def social_incremental_load(t):
+    views = {}
+    readings = ordered(t.social_readings, "created_at", "reading_id")
+    for load_no, is_late in ((1, False), (2, True)):
+        load = [row for row in readings if (row["created_at"] >= datetime(2025, 6, 11)) == is_late]
+        for (platform, day), rows in grouped(load, "platform", "collected_date").items():
+            stored, tracks = views.setdefault((platform, day), {}), set(values(rows, "track_id"))
+            replaced = len(tracks & stored.keys())
+            stored.update({row["track_id"]: row["view_count"] or 0 for row in rows})
+            yield dict(
+                load_no=load_no,
+                platform=platform,
+                collected_date=day,
+                readings=len(set(values(rows, "reading_id"))),
+                rows_added=len(tracks) - replaced,
+                rows_replaced=replaced,
+                stored_rows=len(stored),
+                stored_views=sum(stored.values()),
+            )
+
+
+def video_track_metrics_load(t):
+    tracks = {row["video_id"]: row["track_id"] for row in cleaning.link_videos_to_catalog(t)}
+    details = (
+        dict(row, track_id=tracks[row["video_id"]], day=row["fetched_at"].date())
+        for row in ordered(responses.video_detail_rows(t), "fetched_at", "response_id", "item_no")
+        if tracks.get(row["video_id"]) is not None
+    )
+    for track_id, rows in grouped(details, "track_id").items():
+        latest = {}
+        for day, fetched in grouped(rows, "day").items():
+            latest.update({row["video_id"]: row for row in fetched})
+            counts = ("view_count", "like_count", "comment_count")
+            totals = {name: sum(values(latest.values(), name)) for name in counts}
+            yield dict(
+                {name: total if abs(total) < 2**63 else None for name, total in totals.items()},
+                track_id=track_id,
+                platform="youtube",
+                collected_date=day,
+                platform_track_id=min(values(fetched, "video_id")),
+                video_count=len(latest),
+            )

@@ -70,7 +70,8 @@ def test_purge_takes_the_date_and_both_periods(warehouse):
         ("screen", "quarantine/video_payloads"),
         ("load-videos basic", "youtube_trending"),
         ("load-catalog --only audio-features", "audio_features"),
-        ("load-social", "social_metrics"),
+        ("load-social --since 2025-06-01", "social_metrics"),
+        ("load-video-metrics", "social_metrics"),
         ("stream social --files-per-batch 1", "social_intervals"),
         ("link", "linked_chart_entries"),
         ("labels", "hit_labels"),

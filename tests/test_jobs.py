@@ -11,19 +11,34 @@ from chartloom.jobs import cleaning_run, daily, derived_tables, full_run, mainte
 from chartloom.jobs.catalog_ingest import ingest_catalog, load_artists
 from chartloom.jobs.chart_ingest import append_charts, insert_absent_charts
 from chartloom.jobs.intake import screen_responses
+from chartloom.jobs.social_ingest import load_readings
 from chartloom.jobs.video_ingest import ingest_videos
 from chartloom.queries import REPORT_DATE
 from chartloom.sources.warehouse import Warehouse
 from tests.by_hand import catalog, loading, responses
-from tests.support import assert_same_rows, frame, land, latest_report, rows_of, tuples_of, values
+from tests.support import (
+    Tables,
+    assert_same_rows,
+    frame,
+    land,
+    latest_report,
+    rows_of,
+    tuples_of,
+    values,
+)
 
 VIDEO_TABLES = (schemas.YOUTUBE_VIDEOS, schemas.YOUTUBE_TRENDING, schemas.YOUTUBE_SEARCH_RESULTS)
+CATALOGUE = (schemas.ARTISTS, schemas.TRACKS, schemas.AUDIO_FEATURES)
 
 
 def snapshot(warehouse, *tables):
     return {table.name: sorted(rows_of(warehouse.read(table)), key=repr) for table in tables}
 
 
+def fetch_day(response):
+    return response["fetched_at"].date()
+
+
 def another(warehouse):
     return Warehouse(warehouse.spark, warehouse.source, f"{warehouse.target}-other")
 
@@ -131,17 +146,49 @@ def test_days_loaded_one_by_one_give_the_same_tables_as_all_together(warehouse):
 def test_a_failed_day_does_not_block_later_days(warehouse, monkeypatch):
     def failing_in_may(target, scope, endpoints):
         if "2025-05-31" in scope:
-            raise OSError("unreadable file")
+            raise OSError("store offline")
         return append_charts(target, scope, endpoints)
 
     monkeypatch.setattr(daily, "append_charts", failing_in_may)
     log = daily.collect_days(warehouse, last=date(2025, 6, 1))
     assert tuples_of(log.selectExpr("day(collection_date)", "total_records > 0", "failure")) == [
         (1, True, None),
-        (31, None, "OSError: unreadable file"),
+        (31, None, "OSError: store offline"),
     ]
 
 
+def test_unreadable_files_are_logged_and_the_other_days_are_loaded(blank, odd_tables):
+    table = schemas.CHART_PAYLOADS
+    expected = list(loading.daily_collection(odd_tables))
+    days = sorted(row["collection_date"] for row in expected if row["chart_records"])[:2]
+    for day in days:
+        land(blank.source, table, (r for r in odd_tables.chart_payloads if fetch_day(r) == day))
+    land(blank.source, table, (r for r in odd_tables.chart_payloads if fetch_day(r) not in days))
+    land(blank.source, table, [])
+    land(blank.source, schemas.VIDEO_PAYLOADS, odd_tables.video_payloads)
+
+    # On purpose, one file is cut off and another loses part of its rows but not its footer.
+    cut_off, damaged = paths = [Path(blank.source_path(table), f"part-{n}.parquet") for n in (0, 1)]
+    sound = {path: path.read_bytes() for path in paths}
+    cut_off.write_bytes(sound[cut_off][:500])
+    damaged.write_bytes(b"PAR1" + bytes(40) + sound[damaged][44:])
+
+    logged = daily.collect_days(blank)
+    assert_same_rows(
+        logged.where("failure is null").select("collection_date", "chart_records", "video_records"),
+        [dict(row, chart_records=0) if row["collection_date"] in days else row for row in expected],
+    )
+    assert sorted(values(rows_of(logged), "failure")) == [
+        f"damaged rows: file:{damaged}",
+        f"no complete Parquet file: file:{cut_off}",
+    ]
+
+    for path in paths:
+        path.write_bytes(sound[path])
+    assert_same_rows(daily.collect_days(blank), [dict(row, failure=None) for row in expected])
+    assert blank.read(schemas.CHART_DATA).count() == sum(values(expected, "chart_records"))
+
+
 def test_an_artist_keeps_its_id_and_values_when_the_records_are_applied_again(
     warehouse, odd_tables
 ):
@@ -172,7 +219,7 @@ def test_an_artist_keeps_its_id_and_values_when_the_records_are_applied_again(
 def test_a_catalogue_load_stopped_between_two_tables_ends_the_same_after_a_restart(
     warehouse, monkeypatch
 ):
-    tables = (schemas.ARTISTS, schemas.TRACKS, schemas.AUDIO_FEATURES, schemas.CATALOG_RUNS)
+    tables = (*CATALOGUE, schemas.CATALOG_RUNS, schemas.CATALOG_RUN_CHANGES)
     report = ingest_catalog(warehouse)
     stopped = another(warehouse)
 
@@ -188,6 +235,17 @@ def test_a_catalogue_load_stopped_between_two_tables_ends_the_same_after_a_resta
     assert snapshot(stopped, *tables) == snapshot(warehouse, *tables)
 
 
+def test_a_catalogue_load_takes_only_the_new_runs_of_its_period(spark, samples):
+    warehouse = Warehouse(spark, str(samples / "sf0.001"))
+    runs = catalog.catalog_run_summary(Tables.read(warehouse.source))
+    starts = sorted(values(runs, "collection_time"))
+    early = sum(start.date() == starts[0].date() for start in starts)
+    assert ingest_catalog(warehouse, last=starts[0].date())["runs"] == early < len(starts)
+    ids = tuples_of(warehouse.read(schemas.TRACKS).select("id", "spotify_id"))
+    assert ingest_catalog(warehouse)["runs"] == len(starts) - early
+    assert set(ids) <= set(tuples_of(warehouse.read(schemas.TRACKS).select("id", "spotify_id")))
+
+
 def test_social_readings_are_merged_into_the_stored_days(blank):
     def reading(track_id, hour, views, **more):
         day = dict(
@@ -206,7 +264,7 @@ def test_social_readings_are_merged_into_the_stored_days(blank):
         [reading(track, hour, 99, reading_id=track) for track, hour in ((2, 18), (3, 6), (4, 6))],
     )
     for _ in range(2):
-        maintenance.upsert_social_metrics(blank)
+        load_readings(blank)
         stored = tuples_of(
             blank.read(schemas.SOCIAL_METRICS).selectExpr("track_id", "view_count", "least(id, 4)")
         )
@@ -291,3 +349,22 @@ def test_the_extended_run_keeps_to_its_markets_and_reports_on_the_chart_table(
         values(saved["quota_report"], "run_id")
         == sorted(values(responses.quota_report(odd_tables), "run_id"))
     )
+    other_markets = {
+        row["response_id"]
+        for row in odd_tables.chart_payloads
+        if (row["collector"], row["endpoint"]) == ("enhanced", "itunes")
+        and row["request_arg"].lower() not in full_run.EXTENDED_MARKETS
+    }
+    left_out = [row for row in saved["left_out"] if row["endpoint"] == "itunes"]
+    assert sum(values(left_out, "responses")) == len(other_markets) > 0
+
+
+@pytest.mark.parametrize("profiles", [("enhanced", "extended"), ("extended", "enhanced")])
+def test_the_enhanced_and_the_extended_run_store_no_entry_twice(blank, odd_tables, profiles):
+    long_lists = [dict(row, request_limit=200) for row in odd_tables.chart_payloads]
+    land(blank.source, schemas.CHART_PAYLOADS, long_lists)
+    for profile in profiles:
+        full_run.PROFILES[profile](blank)
+    stored = blank.read(schemas.CHART_DATA, provenance=True).where("chart_name like 'iTunes%'")
+    entries = tuples_of(stored.select("response_id", "entry_no"))
+    assert len(entries) == len(set(entries)) > 0

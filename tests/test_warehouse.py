@@ -1,6 +1,8 @@
 """Reading, changing and migrating stored tables."""
 
+import re
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -68,7 +70,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(blank, write):
 
 def test_files_without_a_success_marker_are_not_part_of_the_table(blank):
     blank.append(VIDEOS, videos(blank, (1, "a", "half written")))
-    next(Path(blank.target).rglob("_SUCCESS")).unlink()
+    next(Path(blank.target).rglob("*-append/_SUCCESS")).unlink()
     assert content(blank) == []
 
 
@@ -78,6 +80,48 @@ def test_new_ids_avoid_those_that_other_tables_point_to(blank):
     assert (blank.next_id(schemas.ARTISTS), blank.next_id(schemas.TRACKS)) == (41, 91)
 
 
+def charts(warehouse, *rows):
+    rows = frame(warehouse.spark, rows, "id bigint, chart_date string, response_id bigint")
+    return rows.selectExpr("*", "'song' as track_name", "'band' as artist_name")
+
+
+def test_reading_some_days_opens_only_their_folders(blank):
+    table, days = schemas.CHART_DATA, ["2025-06-01", "2025-06-02", "2025-06-03", "", "soon", None]
+    land(blank.source, table, [dict(id=-1, chart_date=days[0]), dict(id=-2, chart_date=days[1])])
+    blank.append(table, charts(blank, *((n, day, n) for n, day in enumerate(days))))
+    blank.append(table, charts(blank, (6, days[2], 6)))
+    for response in (7, 8):
+        blank.upsert(table, charts(blank, (0, days[0], response), (1, days[1], response)))
+    assert tuples_of(blank.read(table).where("id between 0 and 5").select("id", "chart_date")) == (
+        list(enumerate(days))
+    )
+
+    # The files of all other days are corrupted on purpose.
+    for path in Path(blank.target).rglob("stored_day=*/*.parquet"):
+        if not path.parent.name.endswith((days[0], days[2])):
+            path.write_text("not a Parquet file")
+    touched = blank.read(table, provenance=True, days=[date(2025, 6, 1), date(2025, 6, 3)])
+    assert tuples_of(touched.select("id", "response_id")) == [(-1, None), (0, 8), (2, 2), (6, 6)]
+    assert re.search(r"PartitionFilters: \[stored_day", touched._jdf.queryExecution().toString())
+    assert blank.read(table, days=[]).isEmpty()
+
+
+@pytest.mark.parametrize("lost", ["*-append/*/*.parquet", "*.ids", "*.loaded/_SUCCESS"])
+def test_ids_and_loaded_responses_come_from_the_notes_or_else_from_the_rows(blank, lost):
+    table = schemas.CHART_DATA
+    blank.append(table, charts(blank, (9, "2025-06-01", 1), (4, "2025-06-02", 2)))
+    blank.append(table, charts(blank, (5, "2025-06-02", 3)))
+    for path in list(Path(blank.target, table.name).glob(lost)):
+        path.unlink()
+    assert blank.next_id(table) == 10 and tuples_of(blank.loaded(table)) == [(1,), (2,), (3,)]
+
+
+def test_a_changed_delivery_is_looked_at_again_for_its_ids(blank):
+    for highest in (3, 8):
+        land(blank.source, VIDEOS, [dict(id=highest)])
+        assert blank.next_id(VIDEOS) == highest + 1
+
+
 def test_migration_adds_only_the_missing_columns_and_only_once(blank):
     kept = {
         name: kind
