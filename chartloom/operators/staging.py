@@ -76,7 +76,9 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
             outer.append(_staged_here.get().pop())
         return result
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        # Of overlapping calls, only the one that switched it on switches it off.
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Every query with an exact result, against its SQL statement or its version by hand."""
+"""The columns of every query, and each exact result against its SQL or its version by hand."""
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
@@ -21,9 +22,15 @@ BY_HAND = {
     for name in QUERIES
     if hasattr(module, name)
 }
+COLUMNS = {
+    name: columns
+    for name, *columns in map(
+        str.split, Path(__file__).with_name("query_columns.txt").read_text().split("\n\n")
+    )
+}
 
 read_tables = cache(Tables.read)
-pytestmark = pytest.mark.parametrize("data", ["odd", "sample"])
+on_both_folders = pytest.mark.parametrize("data", ["odd", "sample"])
 
 
 @pytest.fixture(scope="module")
@@ -38,14 +45,17 @@ def results(request, spark, folders):
     def run(name, data):
         return QUERIES[name](spark, folders[data]).toArrow()
 
-    cases = [
-        test.callspec.params for test in request.session.items if test.module is request.module
-    ]
+    cases = dict.fromkeys(
+        (test.callspec.params["name"], test.callspec.params["data"])
+        for test in request.session.items
+        if test.module is request.module
+    )
     with ThreadPoolExecutor(5) as pool:
-        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+        yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
+@on_both_folders
 @pytest.mark.parametrize("name", IN_SQL)
 def test_query_equals_its_sql(results, folders, name, data):
     result, expected = results[name, data].result(), run_sql(folders[data], stated_in_sql(name))
@@ -54,8 +64,15 @@ def test_query_equals_its_sql(results, folders, name, data):
     assert_same_rows(result, expected.to_pylist())
 
 
+@on_both_folders
 @pytest.mark.parametrize("name", BY_HAND)
 def test_query_equals_its_version_by_hand(results, folders, name, data):
     expected = list(BY_HAND[name](read_tables(folders[data])))
     assert expected
     assert_same_rows(results[name, data].result(), expected)
+
+
+@pytest.mark.parametrize("data", ["sample"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_columns(results, name, data):
+    assert results[name, data].result().column_names == COLUMNS[name]
