@@ -8,8 +8,9 @@ places further on. So each text is *indexed* by its length and its segments, and
 every length and (x, y) that a partner could have. This is Pass-Join (Li, Deng, Wang and Feng,
 2011), narrowed to insertions and deletions.
 
-A short text is cut into one more segment still. Then a later segment j is untouched too, with
-j - 1 drops before it, and buckets are keyed on both, which makes chance meetings far rarer.
+Such segments are under three characters long, so buckets are keyed on two at once. For that, the
+segments are taken in groups, and each group gets a spare one. The first group up to whose end there
+are fewer drops than segments, spares aside, has two untouched ones at known numbers of drops.
 A long text could match in so many places that its segments tell nothing; see `long_texts`.
 
 Texts that meet in a bucket are then tested with a few bit operations on the characters they
@@ -27,26 +28,17 @@ from chartloom.operators.search import Search
 from chartloom.operators.staging import stage_counted, stage_measured
 from chartloom.session import task_count
 
-# Up to these lengths, probing for two segments and for one costs less than it saves.
+# Beyond these lengths, a text would need more probes than it has MinHash bands, or than its
+# segments are worth.
 SHORT_TEXT = 24
 LONG_TEXT = 64
 
+# Segments in a group, without the spare. Larger groups give sharper keys but more probes.
+_GROUP = 5
+
 # Uncut texts are indexed by their length alone, in classes that are a fifth apart.
 _LENGTH_CLASS = "int(log(1.2, {length}))"
 
-# For an indexed text of length `sought` that is cut into `segments`: what `text` holds
-# `shift` places after the start of that text's `segment`.
-_SEGMENT = """{segment}, substring(
-    text,
-    int({segment} * sought div segments) + {shift} + 1,
-    int(({segment} + 1) * sought div segments - {segment} * sought div segments))"""
-
-_BUCKET = f"""if(
-    uncut,
-    xxhash64(block, {_LENGTH_CLASS.format(length="sought")}),
-    xxhash64(block, sought, {_SEGMENT.format(segment="segment", shift="shift")},
-             {_SEGMENT.format(segment="later_segment", shift="later_shift")}))"""
-
 # Which of 64 classes of characters a text holds at least once, twice and three times.
 _PROFILE = """aggregate(
     transform(split(text, ''), char -> shiftleft(1L, ascii(char) % 64)),
@@ -63,6 +55,25 @@ _TEXT_COLUMNS = ("item", "block", "small_block", "length", "once", "twice", "thr
 _IS_LONG = f"(length > {LONG_TEXT} and not small_block)"
 
 
+def _room_after(drops: str) -> str:
+    """SQL for how many more drops the group takes in which a segment has so many before it."""
+    return f"({_GROUP - 1} - ({drops}) % {_GROUP})"
+
+
+def _bucket(*untouched: tuple[str, str]) -> str:
+    """SQL for the `bucket` of `text` for an indexed text of length `sought`, cut into `segments`.
+
+    Each untouched segment is given by the drops before it, and by how far it is shifted in `text`.
+    """
+    parts = []
+    for number, (drops, shift) in enumerate(untouched):
+        segment = f"({drops} + ({drops}) div {_GROUP} + {number})"
+        start, end = (f"int(({segment} + {step}) * sought div segments)" for step in (0, 1))
+        parts += [segment, f"substring(text, {start} + {shift} + 1, {end} - {start})"]
+    return f"""if(uncut, xxhash64(block, {_LENGTH_CLASS.format(length="sought")}),
+                  xxhash64(block, sought, {", ".join(parts)})) as bucket"""
+
+
 class TextIndex:
     """The staged index of the texts in `item.<field>`.
 
@@ -76,13 +87,12 @@ class TextIndex:
         self._search = search
         self._exact = search.recall >= 1
         texts = self._profiled(_dealt_out(entries))
-        laters = "sequence(segment + int(paired), if(paired, segments - 1, segment))"
         rows = (
             self._with_cuts(texts.selectExpr("*", "length as sought"))
-            .selectExpr("*", "explode(sequence(0, segments - 1 - int(paired))) as segment")
-            .selectExpr("*", f"posexplode({laters}) as (step, later_segment)")
-            .selectExpr("*", "0 as shift", "0 as later_shift")
-            .selectExpr(*_TEXT_COLUMNS, "segment + step as signature", f"{_BUCKET} as bucket")
+            .selectExpr("*", "explode(sequence(0, most_drops)) as drops")
+            .selectExpr("*", f"least(drops + {_room_after('drops')}, most_drops) as group_end")
+            .selectExpr("*", "explode(sequence(drops, group_end)) as signature")
+            .selectExpr(*_TEXT_COLUMNS, "signature", _bucket(("drops", "0"), ("signature", "0")))
         )
         self._rows, measured = stage_measured(
             rows if self._exact else rows.union(self._banded(texts, "length")),
@@ -173,13 +183,13 @@ class TextIndex:
     def _with_cuts(self, texts: DataFrame) -> DataFrame:
         """Add `text`, and how an indexed text of length `sought` is cut, unless it is banded."""
         uncut = f"(small_block or sought > {LONG_TEXT})"
-        paired = f"(not small_block and sought <= {SHORT_TEXT})"
-        return texts.where(f"{self._exact} or small_block or {paired}").selectExpr(
+        most_drops = self._search.most_drops("sought")
+        return texts.where(f"{self._exact} or small_block or sought <= {SHORT_TEXT}").selectExpr(
             "*",
             f"{self._text} as text",
             f"{uncut} as uncut",
-            f"{paired} as paired",
-            f"if({uncut}, 1, {self._search.most_drops('sought')} + 1 + int({paired})) as segments",
+            f"if({uncut}, 0, {most_drops}) as most_drops",
+            f"{most_drops} + 2 + {most_drops} div {_GROUP} as segments",
         )
 
     def _banded(self, texts: DataFrame, longest: str) -> DataFrame:
@@ -198,23 +208,18 @@ class TextIndex:
 
         this_class, next_class = (_LENGTH_CLASS.format(length=n) for n in ("sought", "sought + 1"))
         common = self._search.fewest_common("length", "sought")
+        room, bucket = _room_after("x + y"), _bucket(("x + y", "y - x"), ("x2 + y2", "y2 - x2"))
         probes = (
             self._with_cuts(lengths)
             .where(f"not uncut or sought = {longest} or {this_class} != {next_class}")
-            .selectExpr("*", f"sought - {common} as most_x", f"length - {common} as most_y")
-            .where("uncut or least(most_x, most_y) >= 0")
-            .selectExpr("*", "explode(sequence(0, if(uncut, 0, most_x))) as x")
-            .selectExpr("*", "explode(sequence(0, if(uncut, 0, most_y))) as y")
-            .selectExpr("*", "explode(sequence(x, if(paired, most_x, x))) as later_x")
-            .selectExpr("*", "explode(sequence(y, if(paired, most_y, y))) as later_y")
-            .selectExpr(
-                "*",
-                "x + y as segment",
-                "y - x as shift",
-                "later_x + later_y + int(paired) as later_segment",
-                "later_y - later_x as later_shift",
-            )
-            .selectExpr(*_TEXT_COLUMNS, "guest", f"{_BUCKET} as bucket")
+            .where(f"uncut or {common} <= least(length, sought)")
+            .selectExpr("*", f"if(uncut, 0, sought - {common}) as most_x")
+            .selectExpr("*", f"if(uncut, 0, length - {common}) as most_y")
+            .selectExpr("*", "explode(sequence(0, most_x)) as x")
+            .selectExpr("*", "explode(sequence(0, most_y)) as y")
+            .selectExpr("*", f"explode(sequence(x, least(most_x, x + {room}))) as x2")
+            .selectExpr("*", f"explode(sequence(y, least(most_y, y + {room} + x - x2))) as y2")
+            .selectExpr(*_TEXT_COLUMNS, "guest", bucket)
         )
         if self._exact:
             return probes

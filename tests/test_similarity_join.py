@@ -135,9 +135,9 @@ def test_unrelated_long_titles_are_hardly_ever_candidates(spark, length):
     assert candidates.count() < 0.01 * 2000 * 1999 / 2
 
 
-def test_unrelated_short_names_hardly_ever_share_a_bucket(spark):
+def test_unrelated_names_hardly_ever_share_a_bucket(spark):
     random = Random(1)
-    names = titles(random, random.choices(range(8, 25), k=2000))
+    names = titles(random, random.choices(range(8, 65), k=2000))
     assert index_of(spark, names).chance_meetings() < 0.002 * 2000 * 1999 / 2
 
 
