@@ -1,8 +1,8 @@
 """A toxicity classifier: logistic regression learnt by FTRL-Proximal (McMahan et al., 2013).
 
-A document is the set of its hashed words, word stems, word pairs and skip-grams. Every feature
-has its own learning rate, and the L1 term keeps all but a few thousand weights at exactly zero,
-so scoring needs only a small broadcast and no shuffle.
+A document is the set of its hashed words, word pairs and skip-grams, with the word stems that it
+has and those that it has more than once. Every feature has its own learning rate, and the L1 term
+keeps all but a few thousand weights at exactly zero, so scoring needs only a small broadcast.
 """
 
 from __future__ import annotations
@@ -58,7 +58,8 @@ class Features:
             feature = hash_grams(columns, kind) >> np.uint64(64 - self.bits)
             return text[: len(feature)] | feature
 
-        found = [tagged([hashes], 1), tagged([stems], 2)]
+        of_stems = np.sort(tagged([stems], 2))
+        found = [tagged([hashes], 1), of_stems, of_stems[~run_starts(of_stems)] ^ np.uint64(1)]
         for gap in range(1, self.skips + 2):
             pairs = tagged([hashes[:-gap], hashes[gap:]], 2 + gap)
             found.append(pairs[text[:-gap] == text[gap:]])
@@ -77,15 +78,19 @@ class Ftrl:
     """The learner. A feature's rate is alpha / (beta + the root of its squared gradients).
 
     A feature's value is its log-count ratio between the classes (Wang and Manning, 2012), smoothed
-    by `smoothing` neutral documents. That lets a few words stand out among thousands.
+    by `smoothing` neutral documents. That lets a few words stand out among thousands. Harmless words
+    do not make up for an insult, so a feature that speaks for the clean class has only
+    `clean_share` of that value. Toxic examples are rare, and each counts `toxic_weight` times.
     """
 
     alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 8.0
     l2: float = 0.1
     epochs: int = 6
     smoothing: float = 10.0
+    clean_share: float = 0.3
+    toxic_weight: float = 8.0
 
     def _weights(self, z: np.ndarray, n: np.ndarray, l1: float) -> np.ndarray:
         shrunk = np.clip(z, -l1, l1) - z
@@ -98,12 +103,14 @@ class Ftrl:
         sums = counts.sum(axis=1, keepdims=True) + 1
         counts *= sums.sum() / sums
         counts += self.smoothing
-        return np.abs(np.log(counts[1] / counts[0]))
+        ratios = np.log(counts[1] / counts[0])
+        return np.maximum(ratios, -self.clean_share * ratios)
 
     def fit(self, examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
         """What each of `size` features adds to the log-odds, followed by the intercept."""
         values = np.append(self._values(examples, labels, size), np.float32(1))
         z, n = np.zeros((2, size + 1), np.float32)
+        importance = 1 + (self.toxic_weight - 1) * labels
         shuffle = np.random.default_rng(0).permutation
         for _ in range(self.epochs):
             for example in shuffle(len(examples)):
@@ -111,7 +118,8 @@ class Ftrl:
                 x, z_before, n_before = values[features], z[features], n[features]
                 weights = self._weights(z_before, n_before, self.l1)
                 weights[-1] = self._weights(z_before[-1], n_before[-1], 0)
-                gradient = np.float32(_sigmoid(float(weights @ x)) - labels[example]) * x
+                error = _sigmoid(float(weights @ x)) - labels[example]
+                gradient = np.float32(importance[example] * error) * x
                 n[features] = n_after = n_before + gradient * gradient
                 slowdown = (np.sqrt(n_after) - np.sqrt(n_before)) / self.alpha
                 z[features] = z_before + gradient - slowdown * weights

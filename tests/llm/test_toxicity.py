@@ -29,7 +29,7 @@ def labelled_texts(seed, count):
 def test_features_are_words_stems_pairs_and_skip_grams_within_one_text():
     texts = ["a b c d", "", "A, b; C… d!", "a", "a a a a"]
     found, offsets = Features().of(pa.array(texts))
-    assert np.diff(offsets).tolist() == [4 + 4 + 3 + 2, 0, 13, 2, 4]
+    assert np.diff(offsets).tolist() == [4 + 4 + 3 + 2, 0, 13, 2, 5]
     assert found[:13].tolist() == found[13:26].tolist()
 
 
@@ -49,7 +49,7 @@ def test_the_learner_follows_the_per_coordinate_rule():
         weights = {i: weight(i) for i in [*examples[example], size]}
         error = 1 / (1 + exp(-sum(w * x[i] for i, w in weights.items()))) - labels[example]
         for i, w in weights.items():
-            gradient = error * x[i]
+            gradient = error * x[i] * (learner.toxic_weight if labels[example] else 1)
             z[i] += gradient - (sqrt(n[i] + gradient**2) - sqrt(n[i])) / learner.alpha * w
             n[i] += gradient**2
     expected = [weight(i) * x[i] for i in range(size + 1)]
