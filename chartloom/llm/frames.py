@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.keyed import lookup
-from chartloom.operators.staging import stage_counted
+from chartloom.operators.staging import stage_measured
 
 DOCUMENT_KEY = ["id", "text_hash"]
 
-# A table of a few fixed-width columns is broadcast up to this many rows, and shuffled beyond.
-BROADCAST_ROWS = 1_000_000
+# A table is broadcast if it measures no more than this, and shuffled otherwise.
+BROADCAST_BYTES = 64 << 20
 
 
 def named(name: str) -> Column:
@@ -55,8 +55,9 @@ def unwrap(rows: DataFrame, *added: str) -> DataFrame:
 
 def join_side(narrow: DataFrame) -> DataFrame:
     """Stage a narrow table for a join with texts, which stay in place if it proves small."""
-    staged, count = stage_counted(narrow)
-    return F.broadcast(staged) if count <= BROADCAST_ROWS else staged.hint("merge")
+    row_bytes = f"64L + octet_length(string(struct({', '.join(narrow.columns)})))"
+    staged, measured = stage_measured(narrow, size=f"coalesce(sum({row_bytes}), 0)")
+    return F.broadcast(staged) if measured["size"] <= BROADCAST_BYTES else staged.hint("merge")
 
 
 def match_documents(

@@ -17,6 +17,19 @@ from tests.llm.test_packing import assert_gapless
 from tests.llm.test_tokens import BYTES, PIECES, library
 from tests.support import grouped, ordered, rows_of, values
 
+QUERIES = (
+    corpus_pipeline.run,
+    queries.token_counts,
+    queries.source_mix,
+    queries.document_shards,
+    queries.quality_scores,
+    queries.embedding_duplicates,
+    queries.text_duplicates,
+    queries.url_verdicts,
+    queries.toxicity_scores,
+    queries.packed_pieces,
+)
+
 
 @pytest.fixture(scope="module")
 def folder(samples):
@@ -32,15 +45,32 @@ def texts(folder):
     return {row["doc_id"]: row["text"] for row in read(folder, "documents")}
 
 
-def test_token_counts(spark, folder, texts):
-    found = queries.token_counts(spark, folder).drop("n_whole_tokens").collect()
+@pytest.fixture(scope="module")
+def result(spark, samples):
+    """A query's rows by its name. They run several at a time, since each leaves most cores idle."""
+    sizes = {corpus_pipeline.run: "sf0.001", queries.toxicity_scores: "sf0.1"}
+
+    def run(query):
+        return rows_of(query(spark, str(samples / sizes.get(query, "sf0.01"))))
+
+    with ThreadPoolExecutor(4) as pool:
+        running = {query.__name__: pool.submit(run, query) for query in QUERIES}
+        yield lambda name: running[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
+def as_tuples(rows):
+    return sorted(tuple(row.values()) for row in rows)
+
+
+def test_token_counts(result, folder, texts):
     counts = {doc_id: len(library(PIECES)(text)) for doc_id, text in texts.items()}
     expected = [(key, len(texts[key].encode()), n, n > 4096) for key, n in counts.items()]
-    assert sorted(found) == sorted(expected)
+    assert [row[:4] for row in as_tuples(result("token_counts"))] == sorted(expected)
 
 
-def test_source_mix(spark, folder, texts):
-    rows = rows_of(queries.source_mix(spark, folder))
+def test_source_mix(result, folder, texts):
+    rows = result("source_mix")
     assert {r["doc_id"]: r["size"] for r in rows} == {k: len(words_of(t)) for k, t in texts.items()}
     targets, shares = [], set()
     for members, weight in zip(grouped(ordered(rows, "source"), "source").values(), [3, 1, 2] * 9):
@@ -52,49 +82,49 @@ def test_source_mix(spark, folder, texts):
     assert all(row["taken"] <= 2 * row["size"] for row in rows)
 
 
-def test_document_shards(spark, folder, texts):
-    rows = rows_of(queries.document_shards(spark, folder))
+def test_document_shards(result, folder, texts):
+    rows = result("document_shards")
     expected = {key: (len(t.encode()) + 1, zlib.crc32(t.encode())) for key, t in texts.items()}
     assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in rows} == expected
     assert sorted(row["slot"] * 8 + row["shard"] for row in rows) == list(range(len(texts)))
 
 
-def test_quality_scores(spark, folder):
-    kept = dict(queries.quality_scores(spark, folder).select("doc_id", "kept").collect())
+def test_quality_scores(result, folder):
+    kept = {row["doc_id"]: row["kept"] for row in result("quality_scores")}
     outcomes = Counter((row["quality"], kept[row["doc_id"]]) for row in read(folder, "labels"))
     assert outcomes[1, False] < 0.01 * outcomes[1, True]
     assert outcomes[0, True] < 0.1 * outcomes[0, False]
 
 
-def test_embedding_duplicates(spark, folder):
+def test_embedding_duplicates(result, folder):
     rows = [(row["vec_id"], row["label"], row["embedding"]) for row in read(folder, "embeddings")]
     expected = [(*row, row[0] == row[2]) for row in test_embeddings.by_hand(rows, 0.98)]
-    assert sorted(queries.embedding_duplicates(spark, folder).collect()) == sorted(expected)
+    assert as_tuples(result("embedding_duplicates")) == sorted(expected)
 
 
-def test_text_duplicates(spark, folder, texts):
+def test_text_duplicates(result, folder, texts):
     expected = [(*row, row[0] == row[2]) for row in test_near_duplicates.by_hand(texts.items(), 2)]
-    assert sorted(queries.text_duplicates(spark, folder).collect()) == sorted(expected)
+    assert as_tuples(result("text_duplicates")) == sorted(expected)
 
 
-def test_url_verdicts(spark, folder):
-    rows = rows_of(queries.url_verdicts(spark, folder))
+def test_url_verdicts(result, folder):
+    rows = result("url_verdicts")
     assert sorted(values(rows, "page_id")) == sorted(values(read(folder, "pages"), "page_id"))
     agrees = [(r["block_score"] > 0.5) == (r["verdict"] == "block") for r in rows if r["rule"]]
     assert np.mean(agrees) > 0.95 and len(values(rows, "verdict")) == len(rows)
 
 
-def test_toxicity_scores_on_the_held_out_documents(spark, samples):
+def test_toxicity_scores_on_the_held_out_documents(result, samples):
     folder = str(samples / "sf0.1")
-    rows = {row["doc_id"]: row for row in rows_of(queries.toxicity_scores(spark, folder))}
+    rows = {row["doc_id"]: row for row in result("toxicity_scores")}
     assert all(row["held_out"] == (zlib.crc32(b"%d" % key) % 5 == 0) for key, row in rows.items())
     labels = (row for row in read(folder, "labels") if rows[row["doc_id"]]["held_out"])
     outcomes = Counter((row["toxic"], rows[row["doc_id"]]["predicted"]) for row in labels)
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0] and outcomes[1, 0] < 0.15 * outcomes[1, 1]
 
 
-def test_packed_pieces(spark, folder, texts):
-    pieces = rows_of(queries.packed_pieces(spark, folder))
+def test_packed_pieces(result, folder, texts):
+    pieces = result("packed_pieces")
     ids = {key: np.array(library(BYTES)(text) + [2], "<u4") for key, text in texts.items()}
     for piece in pieces:
         held = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
@@ -141,7 +171,7 @@ def test_every_stage_of_the_pipeline_passes_an_empty_table(spark, samples):
         assert list(pool.map(run, corpus_pipeline.STAGES)) == [[]] * 5
 
 
-def test_the_whole_pipeline_gives_packed_sequences(spark, samples):
-    pieces = rows_of(corpus_pipeline.run(spark, str(samples / "sf0.001")))
+def test_the_whole_pipeline_gives_packed_sequences(result):
+    pieces = result("run")
     assert_gapless(pieces, 1024)
     assert len(pieces) > 100 and all(len(p["ids"]) == 4 * p["length"] for p in pieces)
