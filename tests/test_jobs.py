@@ -349,6 +349,7 @@ def test_the_extended_run_keeps_to_its_markets_and_reports_on_the_chart_table(
         values(saved["quota_report"], "run_id")
         == sorted(values(responses.quota_report(odd_tables), "run_id"))
     )
+    assert saved["baseline_comparison"].startswith(f"{row['total_records'] / 220:.1f}x")
     other_markets = {
         row["response_id"]
         for row in odd_tables.chart_payloads
