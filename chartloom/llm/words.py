@@ -96,7 +96,10 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive row ranges with about `size` bytes of text. No text is cut."""
     if len(texts):
         bounds = run_offsets(from_binary(texts)[1][:-1] // size).tolist()
-        yield from map(slice, bounds, bounds[1:])
+        for part in map(slice, bounds, bounds[1:]):
+            yield part
+            # Workers outlive their tasks, and would each keep Arrow's high-water mark.
+            pa.default_memory_pool().release_unused()
 
 
 def byte_class(data: np.ndarray, members: bytes) -> np.ndarray:
