@@ -181,10 +181,11 @@ def train_toxicity(
         examples, measured = stage_measured(
             distinct, size="coalesce(sum(octet_length(text) + 100L), 0)"
         )
-        shard = F.pmod("hash", measured["size"] // shard_bytes + 1)
+        shards = measured["size"] // shard_bytes + 1
         summed = (
-            examples.withColumn("shard", shard)
+            examples.withColumn("shard", F.pmod("hash", shards).cast("int"))
             .where(F.col("shard") < max_shards)
+            .repartitionById(min(shards, max_shards), "shard")
             .groupBy("shard")
             .applyInArrow(fit, "feature long, weight double")
             .groupBy("feature")
