@@ -76,7 +76,7 @@ class Likeness:
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 0.001
-    tile_weight: int = 1_000_000
+    tile_weight: int = 300_000
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
