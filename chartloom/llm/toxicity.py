@@ -78,8 +78,8 @@ class Ftrl:
     """The learner. A feature's rate is alpha / (beta + the root of its squared gradients).
 
     A feature's value is its log-count ratio between the classes (Wang and Manning, 2012), smoothed
-    by `smoothing` neutral documents. That lets a few words stand out among thousands. Harmless words
-    do not make up for an insult, so a feature that speaks for the clean class has only
+    by `smoothing` neutral documents. That lets a few words stand out among thousands. Harmless
+    words do not make up for an insult, so a feature that speaks for the clean class has only
     `clean_share` of that value. Toxic examples are rare, and each counts `toxic_weight` times.
     """
 
