@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom import files
-from chartloom.session import scratch_path, task_count
+from chartloom.session import is_local, scratch_path, task_count
 
 FEW_FILES = 16
 
@@ -87,3 +87,15 @@ def spread(rows: DataFrame) -> DataFrame:
     # The public `inputFiles` would fetch a large table's paths from the JVM one by one.
     file_count = len(rows._jdf.inputFiles())
     return rows.repartition(tasks) if 0 < file_count < min(tasks, FEW_FILES) else rows
+
+
+def gather_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each folder of a partitioned write together, so that it gets few files.
+
+    On a cluster, hot values are split and small ones merged by size. Locally, creating the folders
+    takes longer than filling them, so all cores share that.
+    """
+    spark = rows.sparkSession
+    if is_local(spark):
+        return rows.repartition(task_count(spark), column)
+    return rows.hint("rebalance", column)

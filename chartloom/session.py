@@ -37,7 +37,8 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
@@ -46,7 +47,7 @@ def task_count(spark: SparkSession) -> int:
     cores = spark.sparkContext.defaultParallelism
     return (
         cores
-        if _is_local(spark)
+        if is_local(spark)
         else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     )
 
@@ -65,7 +66,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file:{_local_scratch().name}"
     return f"{shared.rstrip('/')}/chartloom-{label}-{uuid.uuid4().hex}"

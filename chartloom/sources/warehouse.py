@@ -26,6 +26,7 @@ from chartloom import files
 from chartloom.functions.parsing import parse_day
 from chartloom.operators.keyed import last_by_key
 from chartloom.operators.ordering import unique_id
+from chartloom.operators.staging import gather_by
 from chartloom.schemas import CATALOG_TABLES, INT, TEXT, Table, ddl, no_rows
 from chartloom.session import concurrently, for_each, scratch_path
 
@@ -226,7 +227,7 @@ class Warehouse:
 
         rows, partitions, observation = table.conform(rows), table.partition_by, Observation()
         if table.dated_by:
-            rows, partitions = rows.withColumn(_DAY, _day_of(table)).hint("rebalance", _DAY), [_DAY]
+            rows, partitions = gather_by(rows.withColumn(_DAY, _day_of(table)), _DAY), [_DAY]
         rows = rows.observe(observation, F.expr("count(1) as written"), *_highest_ids(table))
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.options(**marked).partitionBy(*partitions).parquet(path)
