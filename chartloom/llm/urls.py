@@ -90,17 +90,14 @@ class UrlModel:
 
     def probability(self, features: Column) -> Column:
         """That a URL with these features is to be blocked."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-        margin = F.aggregate(
-            features,
-            F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("grams")),
-            lambda sums, feature: F.struct(
-                (sums["total"] + weights[feature]).alias("total"),
-                (sums["grams"] + 1).alias("grams"),
-            ),
-            lambda sums: sums["total"] / F.sqrt(sums["grams"]),
-        )
-        return 1 / (1 + F.exp(-(margin + self.intercept)))
+
+        def margin(weights: Column, grams: Column) -> Column:
+            total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + weights[gram])
+            return total / F.sqrt(F.size(grams)) + self.intercept
+
+        # As arguments of a lambda, neither array is ever computed again within the loop.
+        literal = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        return 1 / (1 + F.exp(-F.zip_with(F.array(literal), F.array(features), margin)[0]))
 
 
 def _gradient(examples: DataFrame, model: UrlModel) -> dict[int, float]:
