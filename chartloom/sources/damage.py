@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom import files
@@ -14,7 +16,22 @@ MOST_UNREADABLE_FILES = 10_000
 
 # A Parquet file without rows is only a footer between two marks.
 _EMPTY_FILE_BYTES = 1 << 16
-_MARK = "binary('PAR1')"
+
+
+def _properly_empty(content: str) -> Column:
+    """Whether a file's bytes are Parquet with a readable footer that promises no rows."""
+
+    def promises_no_rows(data: pa.Buffer) -> bool:
+        try:
+            return pq.read_metadata(pa.BufferReader(data)).num_rows == 0
+        except (OSError, pa.ArrowException):
+            return False
+
+    @F.arrow_udf("boolean")
+    def examine(contents: pa.Array) -> pa.Array:
+        return pa.array([promises_no_rows(one.as_buffer()) for one in contents], pa.bool_())
+
+    return examine(content)
 
 
 def unreadable_files(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -33,11 +50,8 @@ def unreadable_files(warehouse: Warehouse, table: Table) -> DataFrame:
 
     landed = spark.read.format("binaryFile").load(folder)
     rowless = landed.select(path).join(promised, "path", "left_anti")
-    marked = landed.where(
-        f"""length between 12 and {_EMPTY_FILE_BYTES}
-            and substring(content, 1, 4) = {_MARK} and substring(content, -4) = {_MARK}"""
-    )
-    cut_off = rowless.join(marked.select(path), "path", "left_anti")
+    empty = landed.where(F.col("length") <= _EMPTY_FILE_BYTES).where(_properly_empty("content"))
+    cut_off = rowless.join(empty.select(path), "path", "left_anti")
     damaged = promised.join(decoded, "path", "left").where("not decoded <=> promised")
     return (
         cut_off.selectExpr("path", "'no complete Parquet file' as failure")

@@ -189,6 +189,23 @@ def test_unreadable_files_are_logged_and_the_other_days_are_loaded(blank, odd_ta
     assert blank.read(schemas.CHART_DATA).count() == sum(values(expected, "chart_records"))
 
 
+def test_a_small_file_with_a_damaged_footer_is_not_taken_for_an_empty_one(blank, odd_tables):
+    table = schemas.CHART_PAYLOADS
+    for rows in (odd_tables.chart_payloads[:1], [], odd_tables.chart_payloads):
+        land(blank.source, table, rows)
+
+    # On purpose, the footer is wiped while its length and the marks at both ends stay.
+    damaged = Path(blank.source_path(table), "part-0.parquet")
+    sound = damaged.read_bytes()
+    footer = int.from_bytes(sound[-8:-4], "little")
+    damaged.write_bytes(sound[: -8 - footer] + bytes(footer) + sound[-8:])
+
+    logged = rows_of(daily.collect_days(blank))
+    assert values(logged, "failure") == [f"no complete Parquet file: file:{damaged}"]
+    expected = sum(values(loading.daily_collection(odd_tables), "chart_records"))
+    assert blank.read(schemas.CHART_DATA).count() == expected
+
+
 def test_an_artist_keeps_its_id_and_values_when_the_records_are_applied_again(
     warehouse, odd_tables
 ):
