@@ -22,10 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.keyed import lookup
 from chartloom.operators.long_texts import band_count, meet_by_grams, minhash_bands
 from chartloom.operators.search import Search
-from chartloom.operators.staging import stage_counted, stage_measured
+from chartloom.operators.staging import stage_measured
+from chartloom.operators.tiles import split_crowded
 from chartloom.session import task_count
 
 # Beyond these lengths, a text would need more probes than it has MinHash bands, or than its
@@ -227,17 +227,8 @@ class TextIndex:
 
     def _split_crowded(self, probes: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal a crowded bucket's index rows into tiles, and send its probes to each of them."""
-        tiles = F.expr(f"ceil(count(1) / {self._search.texts_per_tile}) as tiles")
-        crowded, count = stage_counted(index.groupBy("bucket").agg(tiles).where("tiles > 1"))
-
-        def tiled(rows: DataFrame, tile: str) -> DataFrame:
-            rows = lookup(rows, crowded, ["bucket"]).fillna({"tiles": 1})
-            rows = rows.selectExpr("*", f"{tile} as tile")
-            return rows.withColumn("bucket", F.xxhash64("bucket", "tile"))
-
-        if count:
-            probes = tiled(probes, "explode(sequence(0L, tiles - 1))")
-            index = tiled(index, "pmod(xxhash64(item), tiles)")
+        sides = split_crowded(probes, index, ["bucket"], "item", self._search.texts_per_tile)
+        probes, index = (side.withColumn("bucket", F.xxhash64("bucket", "tile")) for side in sides)
         # Spark's size estimate misses that the probes multiply, so it might broadcast them.
         return probes, index.hint("merge")
 

@@ -4,7 +4,8 @@ A rival counts once however many genres it shares, so counts per genre cannot si
 and pairing the tracks of a popular genre would be quadratic. Instead the releases are counted
 per day for every *subset* of their genres, and inclusion-exclusion gives the exact number of
 rivals. Only the rare artists with too many genres to list their subsets are joined genre by
-genre, and even they as totals per genre list and day rather than as tracks.
+genre, and even they as totals per genre list and day rather than as tracks. A crowded genre and
+day is split over many tasks.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from chartloom.functions.parsing import parse_list
 from chartloom.operators.keyed import lookup, union_all
 from chartloom.operators.staging import stage_measured
+from chartloom.operators.tiles import split_crowded
 
 WEEK_DAYS = 7
 MOST_GENRES_FOR_SUBSETS = 8
+RIVALS_PER_TILE = 500
 
 _CELL = ["genres", "release_date"]
+_MEETING = ["genre", "day"]
 _SUMS = ("sum(releases) as releases", "sum(strength) as strength")
 
 
@@ -53,7 +57,7 @@ def _rivals_by_subsets(cells: DataFrame) -> DataFrame:
     return lookup(asking, weekly, ["shared", "release_date"], "inner").drop("shared")
 
 
-def _rivals_by_genre(cells: DataFrame, rivals: DataFrame) -> DataFrame:
+def _rivals_by_genre(cells: DataFrame, rivals: DataFrame, rivals_per_tile: int) -> DataFrame:
     """Each cell's rivals among `rivals`, met under the first genre that the two share."""
     days = f"transform(sequence(0, {WEEK_DAYS - 1}), back -> date_sub(release_date, back))"
     per_genre = cells.selectExpr(*_CELL, "explode(genres) as genre")
@@ -65,13 +69,17 @@ def _rivals_by_genre(cells: DataFrame, rivals: DataFrame) -> DataFrame:
         "releases",
         "strength",
     )
-    met = lookup(asking, offered.hint("merge"), ["genre", "day"], "inner")
+    asking, offered = split_crowded(asking, offered, _MEETING, "rival_genres", rivals_per_tile)
+    met = lookup(asking, offered.hint("merge"), [*_MEETING, "tile"], "inner")
     first_shared = met.where("genre = array_min(array_intersect(genres, rival_genres))")
     return first_shared.select(*_CELL, "releases", "strength")
 
 
 def release_competition(
-    tracks: DataFrame, artists: DataFrame, most_genres: int = MOST_GENRES_FOR_SUBSETS
+    tracks: DataFrame,
+    artists: DataFrame,
+    most_genres: int = MOST_GENRES_FOR_SUBSETS,
+    rivals_per_tile: int = RIVALS_PER_TILE,
 ) -> DataFrame:
     """Per track: its rivals, released on its day or in the six before with a shared genre.
 
@@ -94,7 +102,8 @@ def release_competition(
     terms = [_rivals_by_subsets(narrow)]
     if measured["wide"]:
         wide = cells.where(f"array_size(genres) > {most_genres}")
-        terms += [_rivals_by_genre(cells, wide), _rivals_by_genre(wide, narrow)]
+        terms.append(_rivals_by_genre(cells, wide, rivals_per_tile))
+        terms.append(_rivals_by_genre(wide, narrow, rivals_per_tile))
     totals = union_all(terms).groupBy(*_CELL).agg(*map(F.expr, _SUMS))
 
     no_rivals = "if(release_date is null, null, 0)"

@@ -12,6 +12,7 @@ from chartloom import files
 from chartloom.operators import keyed, ordering
 from chartloom.operators.as_of import values_as_of
 from chartloom.operators.staging import stage, stage_measured, stage_result, temporary_stages
+from chartloom.operators.tiles import split_crowded
 from chartloom.plans.catalog_upserts import upsert_artists
 from chartloom.plans.competition import release_competition
 from chartloom.queries import stated_in_sql
@@ -120,12 +121,22 @@ def test_values_as_of_a_day(spark, forward, expected):
     )
 
 
-@pytest.mark.parametrize("most_genres", [0, 1])
-def test_rivals_are_the_same_by_subsets_and_genre_by_genre(warehouse, most_genres):
+@pytest.mark.parametrize("most_genres, per_tile", [(0, 500), (1, 500), (0, 1)])
+def test_rivals_are_the_same_by_subsets_and_genre_by_genre(warehouse, most_genres, per_tile):
     expected = run_sql(warehouse.source, stated_in_sql("release_competition_features")).to_pylist()
+    tracks, artists = warehouse.read(TRACKS), warehouse.read(ARTISTS)
+    assert_same_rows(release_competition(tracks, artists, most_genres, per_tile), expected)
+
+
+def test_a_crowded_key_is_dealt_into_tiles_and_keeps_all_its_pairs(spark):
+    seeking = spark.range(30).selectExpr("id % 3 as key", "id as seeker")
+    offered = spark.range(403).selectExpr("if(id < 400, 0L, 1L) as key", "id as offer")
+    left, right = split_crowded(seeking, offered, ["key"], "offer", rows_per_tile=50)
     assert_same_rows(
-        release_competition(warehouse.read(TRACKS), warehouse.read(ARTISTS), most_genres), expected
+        left.join(right, ["key", "tile"]).drop("tile"), rows_of(seeking.join(offered, "key"))
     )
+    tiles = rows_of(right.groupBy("key", "tile").count())
+    assert len(tiles) == 9 and max(tile["count"] for tile in tiles) < 75
 
 
 def test_staging_uses_the_shared_checkpoint_folder(spark):
