@@ -29,21 +29,25 @@ from chartloom.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
-TILE_SIZE = 2_048
+# A vector is sent to every tile within its reach, so tiles are as large as a task can well hold:
+# so many vectors, or fewer if they have more than so many values in all.
+TILE_SIZE = 8_192
+TILE_VALUES = 1 << 22
 
 # Longer vectors keep their own axes, which bounds the rotation matrix at 128 MiB.
 MAX_ROTATED_DIMENSIONS = 4_096
 
 _AXES = ("x", "y", "z")
 _STEP = 16
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 64
+_PAIRS_AT_ONCE = 2_048
 
 # Bounds are loosened by this much, so that rounding in the rotation never loses a link.
 _SLACK = 1e-9
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = np.divide(vectors, np.abs(vectors).max(axis=1, keepdims=True), dtype=np.float64)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
@@ -106,7 +110,7 @@ def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Row by row, straight from the definition. Scaling by powers of two changes no digit."""
     one, other = (
         np.ldexp(side, -np.frexp(np.abs(side).max(axis=1, keepdims=True))[1])
-        for side in (one, other)
+        for side in (one.astype(np.float64), other.astype(np.float64))
     )
     return (one * other).sum(axis=1) / np.sqrt((one**2).sum(axis=1) * (other**2).sum(axis=1))
 
@@ -132,7 +136,7 @@ def _compare(meeting: pa.Table, basis: np.ndarray, threshold: float) -> pa.Table
     for rows, columns, cosines in close_pairs(units[left], units[right], threshold - _SLACK):
         one, other = left[rows], right[columns]
         doubtful = np.flatnonzero(cosines < threshold + _SLACK)
-        for part in np.array_split(doubtful, len(doubtful) // TILE_SIZE + 1):
+        for part in np.array_split(doubtful, len(doubtful) // _PAIRS_AT_ONCE + 1):
             cosines[part] = _cosines(vectors[one[part]], vectors[other[part]])
         linked = (cosines >= threshold) & ((one < other) | ~on_right[one])
         one, other = one[linked], other[linked]
@@ -158,7 +162,8 @@ def _tiled(nodes: DataFrame, count: int, basis, reach: float, tile_size: int) ->
     placed = nodes.withColumn("at", coordinates("vector")).select(*nodes.columns, "at.*")
     order = ["label", "length", F.floor(F.col("x") / reach), F.floor(F.col("y") / reach), "z"]
     numbered = number_rows(placed, [*order, F.xxhash64("vector")], "node", 0, at_most=count)
-    return stage(numbered.withColumn("tile", F.expr(f"node div {tile_size}")))
+    per_tile = f"greatest(least({tile_size}, {TILE_VALUES} div length), 1)"
+    return stage(numbered.withColumn("tile", F.expr(f"node div {per_tile}")))
 
 
 def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
@@ -238,10 +243,12 @@ def embedding_groups(
         raise ValueError("a cosine threshold lies between -1 and 1")
     usable = """label is not null and exists(vector, value -> value != 0)
         and forall(vector, value -> abs(value) < double('inf'))"""
+    # Single-precision vectors travel as they are, at half the bytes, and are widened in the tasks.
+    is_single = embeddings.select(named(vector_column)).dtypes[0][1] == "array<float>"
     rows = embeddings.select(
         named(id_column).alias("id"),
         (named(label_column) if label_column else F.lit(0)).alias("label"),
-        named(vector_column).cast("array<double>").alias("vector"),
+        named(vector_column).cast("array<float>" if is_single else "array<double>").alias("vector"),
     ).selectExpr(
         "*",
         "size(vector) as length",

@@ -55,6 +55,26 @@ def test_links_and_components_equal_those_of_all_pairs(spark, threshold, tile_si
     assert Counter(map(tuple, found.collect())) == by_hand(rows, threshold)
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # The cosines differ from the threshold by less than a single-precision number can tell.
+    starts = np.random.default_rng(3).uniform(0, 6, 200)
+    rows = [
+        (2 * label + end, label, np.float32([np.cos(angle), np.sin(angle)]).tolist())
+        for label, start in enumerate(starts)
+        for end, angle in enumerate([start, start + np.arccos(0.98)])
+    ]
+    single = EMBEDDING.set(2, pa.field("embedding", pa.list_(pa.float32())))
+    found = embedding_groups(table(spark, rows, single)).collect()
+    assert Counter(map(tuple, found)) == by_hand(rows, 0.98)
+    assert 100 < sum(row["n_links"] for row in found) < 300
+
+
+def test_long_vectors_get_smaller_tiles_and_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr("chartloom.llm.embeddings.TILE_VALUES", 800)
+    found = embedding_groups(table(spark, vectors(), EMBEDDING))
+    assert Counter(map(tuple, found.collect())) == by_hand(vectors(), 0.98)
+
+
 @pytest.mark.parametrize("dimensions", [1, 16, 17, 100])
 def test_giving_up_early_loses_no_pair(dimensions):
     sample = np.random.default_rng(2).normal(size=(600, dimensions)) * 0.7 ** np.arange(dimensions)
