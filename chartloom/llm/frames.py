@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.keyed import lookup
-from chartloom.operators.staging import stage_measured
+from chartloom.operators.staging import stage, stage_measured
 
 DOCUMENT_KEY = ["id", "text_hash"]
 
@@ -53,11 +53,23 @@ def unwrap(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
-def join_side(narrow: DataFrame) -> DataFrame:
-    """Stage a narrow table for a join with texts, which stay in place if it proves small."""
+def _hinted(narrow: DataFrame) -> tuple[DataFrame, bool]:
     row_bytes = f"64L + octet_length(string(struct({', '.join(narrow.columns)})))"
     staged, measured = stage_measured(narrow, size=f"coalesce(sum({row_bytes}), 0)")
-    return F.broadcast(staged) if measured["size"] <= BROADCAST_BYTES else staged.hint("merge")
+    is_small = measured["size"] <= BROADCAST_BYTES
+    return (F.broadcast(staged) if is_small else staged.hint("merge")), is_small
+
+
+def join_side(narrow: DataFrame) -> DataFrame:
+    """Stage a narrow table for a join with texts, which stay in place if it proves small."""
+    return _hinted(narrow)[0]
+
+
+def join_for_rereading(texts: DataFrame, narrow: DataFrame, key: str) -> DataFrame:
+    """An inner join that shuffles the texts at most once, however often its result is read."""
+    side, is_small = _hinted(narrow)
+    joined = texts.join(side, key)
+    return joined if is_small else stage(joined)
 
 
 def match_documents(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm.embeddings import embedding_groups
-from chartloom.llm.frames import join_side
+from chartloom.llm.frames import join_for_rereading, join_side
 from chartloom.llm.mixing import mix_sources, text_measures
 from chartloom.llm.near_duplicates import Likeness, near_duplicate_groups
 from chartloom.llm.packing import cut_pieces, pack_pieces
@@ -31,6 +31,9 @@ SEQUENCE_LENGTH = 1_024
 END_TOKEN = 2
 TOXIC_FROM = 0.5
 
+# So many labelled ids can be broadcast, so learning toxicity never shuffles the corpus.
+MAX_TOXICITY_LABELS = 500_000
+
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
@@ -57,22 +60,33 @@ def _utf8() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def _labelled(spark: SparkSession, data_dir: str, labels: DataFrame) -> DataFrame:
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return documents.join(join_side(labels), "doc_id")
-
-
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents whose labels call them good, and none bad."""
+    """All documents whose labels call them good, and none bad."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
     good = labels.agg(F.min("quality").alias("quality")).where("quality = 1")
-    return _labelled(spark, data_dir, good.select("doc_id"))
+    return join_for_rereading(documents, good.select("doc_id"), "doc_id")
+
 
+def toxicity_examples(
+    spark: SparkSession, data_dir: str, usable: Column, max_labels: int = MAX_TOXICITY_LABELS
+) -> DataFrame:
+    """(doc_id, text, toxic) of the documents whose rows in `labels` are `usable`.
 
-def toxicity_model(spark: SparkSession, data_dir: str, usable: Column) -> ToxicityModel:
-    """A model learnt from the documents whose rows in `labels` are `usable`."""
-    labels = read_table(spark, data_dir, "labels").where(usable).groupBy("doc_id")
-    return train_toxicity(_labelled(spark, data_dir, labels.agg(F.avg("toxic").alias("toxic"))))
+    Of more than `max_labels` labelled ids, about so many are drawn by their hash.
+    """
+    labels = read_table(spark, data_dir, "labels").where(usable).dropna(subset=["doc_id", "toxic"])
+    labels = labels.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), max(labels.count(), 1)) < max_labels)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return documents.join(join_side(drawn), "doc_id")
+
+
+def toxicity_model(
+    spark: SparkSession, data_dir: str, usable: Column, max_labels: int = MAX_TOXICITY_LABELS
+) -> ToxicityModel:
+    """A model learnt from the folder's `toxicity_examples`."""
+    return train_toxicity(toxicity_examples(spark, data_dir, usable, max_labels))
 
 
 def rotating_weights(documents: DataFrame) -> DataFrame:

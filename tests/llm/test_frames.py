@@ -3,6 +3,7 @@
 import pytest
 
 from chartloom.llm import frames
+from chartloom.operators.staging import stage
 from tests.llm.support import table, with_clashes
 
 
@@ -16,3 +17,12 @@ def test_documents_are_matched_alike_on_both_sides_of_the_bound(spark, monkeypat
     assert sorted((row[:2] for row in rest.collect()), key=repr) == others
     assert join in rest._jdf.queryExecution().executedPlan().toString()
     assert rest.columns == documents.columns
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_rereading_a_join_shuffles_nothing_on_either_side_of_the_bound(spark, monkeypatch, limit):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
+    documents = stage(table(spark, [(1, "a"), (1, "b"), (7, "c"), (None, "d")]))
+    joined = frames.join_for_rereading(documents, spark.range(3).toDF("doc_id"), "doc_id")
+    assert sorted(row[:2] for row in joined.collect()) == [(1, "a"), (1, "b")]
+    assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()

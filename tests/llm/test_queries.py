@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chartloom.llm import queries
@@ -163,6 +164,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder, texts):
     assert Counter(piece["doc_id"] for piece in pieces if not piece["piece"]) == seen["mixing"]
 
 
+def test_toxicity_is_learnt_from_all_labels_up_to_the_bound(spark, folder):
+    labelled = {row["doc_id"] for row in read(folder, "labels") if row["toxic"] is not None}
+    every, some = (
+        set(values(rows_of(queries.toxicity_examples(spark, folder, F.lit(True), most)), "doc_id"))
+        for most in (len(labelled), 100)
+    )
+    assert every == labelled and some < labelled and 70 < len(some) < 130
+
+
 def test_every_stage_of_the_pipeline_passes_an_empty_table(spark, samples):
     def run(named_stage):
         return named_stage[1](spark, table(spark, []), str(samples / "sf0.001")).collect()
