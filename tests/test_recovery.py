@@ -1,5 +1,9 @@
 """Results stay the same when shuffle files are lost and their tasks run again."""
 
+import time
+
+from pyspark import TaskContext
+
 from chartloom.operators.ordering import number_rows, running_total
 from chartloom.operators.staging import stage_counted
 from chartloom.queries import cleaning
@@ -8,6 +12,21 @@ from tests.faults import losing_shuffle_files
 from tests.support import assert_same_rows, rows_of
 
 
+def test_the_lost_work_is_really_done_again(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            time.sleep(TaskContext.get().partitionId() / 2)
+            yield batch
+
+    rows = spark.range(0, 300, numPartitions=3).mapInArrow(tally, "id long").repartition(2)
+    with losing_shuffle_files(spark):
+        assert stage_counted(rows)[1] == 300
+    assert seen.value > 300
+
+
 def test_counts_numbers_and_running_totals_take_no_row_twice(spark):
     with losing_shuffle_files(spark) as hit:
         rows, count = stage_counted(spark.range(30_000).repartition(5))
