@@ -3,10 +3,15 @@
 Each stage is `stage(spark, docs, sf_dir)`. It works on all rows of `docs`; the folder `sf_dir`
 supplies the labelled documents that the two classifiers learn from. All stages but the last return
 rows of `docs` unchanged, with any extra columns. An empty input gives an empty output.
+
+    spark-submit corpus_pipeline.py --input FOLDER --output FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +23,10 @@ from chartloom.llm.mixing import mix_sources, repeat_rows, text_measures
 from chartloom.llm.near_duplicates import Likeness, drop_near_duplicates
 from chartloom.llm.packing import pack_pieces
 from chartloom.llm.quality import drop_low_quality
+from chartloom.llm.runs import write_stages
 from chartloom.llm.toxicity import score_toxicity
 from chartloom.operators.staging import spread, stage_result
+from chartloom.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +87,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return stage_result(spark, all_stages)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Keep every stage under --output, and print the last one's folder. A rerun resumes."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to resume")
+    arguments = parser.parse_args(argv)
+    spark = spark or build_session(name="corpus pipeline")
+    print(write_stages(spark, STAGES, arguments.input, arguments.output))
+
+
+if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("chartloom").setLevel(logging.INFO)
+    main()
