@@ -1,6 +1,6 @@
 """The corpus operators on a folder of tables: every query is `query(spark, data_dir)`.
 
-The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic),
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic),
 `embeddings` (vec_id, embedding, label) and `pages` (page_id, url) as Parquet. Tokenizer files are
 taken from the folder that the environment variable TOKENIZER_DIR names, unless another is given.
 """
@@ -13,18 +13,22 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.llm.divergence import SourceAudit
 from chartloom.llm.embeddings import embedding_groups
 from chartloom.llm.frames import join_for_rereading, join_side
+from chartloom.llm.manifest import Layout, Manifest, build_manifest
 from chartloom.llm.mixing import mix_sources, text_measures
 from chartloom.llm.near_duplicates import Likeness, near_duplicate_groups
 from chartloom.llm.packing import cut_pieces, pack_pieces
 from chartloom.llm.quality import classify_quality
 from chartloom.llm.sharding import Ring, assign_shards
+from chartloom.llm.token_files import read_token_files, write_token_files
 from chartloom.llm.tokens import count_tokens
 from chartloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from chartloom.llm.urls import ALLOW, BLOCK, Rule, apply_rules, judge_urls, train_url_model
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.staging import spread, stage, stage_counted
+from chartloom.session import scratch_path
 
 CONTEXT_LIMIT = 4_096
 SEQUENCE_LENGTH = 1_024
@@ -46,6 +50,47 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+DOCUMENT_LAYOUT = Layout(("doc_id", "source", "lang", "n_chars", "text"), "doc_id", "lang")
+
+# `source_divergence` stated a second time, in DuckDB's SQL.
+SOURCE_DIVERGENCE_SQL = r"""
+with texts as (
+    select row_number() over () as place, coalesce(lang, '') as lang, coalesce(source, '') as source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                     'abcdefghijklmnopqrstuvwxyz') as text
+    from documents),
+words as (
+    select place, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) as term
+    from texts),
+sources as (select distinct lang, source from texts),
+kept as (
+    select lang, term, count(*) as n from words group by all having count(distinct place) >= 30),
+counts as (select lang, source, term, count(*) as n from words group by all),
+shares as (
+    select lang, source, term, counts.n,
+           1 + 1000000000::hugeint * (coalesce(counts.n, 0) + 5)
+               // sum(coalesce(counts.n, 0) + 5) over own as p,
+           1 + 1000000000::hugeint * (kept.n + 5) // sum(kept.n + 5) over own as q
+    from sources join kept using (lang) left join counts using (lang, source, term)
+    window own as (partition by lang, source)),
+distances as (
+    select lang, a.source, b.source as item, sum(abs(a.p - b.p)) as value
+    from shares a join shares b using (lang, term) group by all),
+pairs as (
+    select lang, a.source, b.source as item
+    from sources a join sources b using (lang) where a.source != b.source),
+parts as (
+    select lang, source, 'pair' as part, item, coalesce(value, 0) as value
+    from pairs left join distances using (lang, source, item)
+    union all
+    select lang, source, 'term', term, p - q from shares where n > 0 and p > q)
+select lang, source, part, item, value::bigint as value,
+       (row_number() over (partition by lang, source, part order by value desc, item))::int as rank
+from parts
+qualify part = 'pair' or rank <= 50
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -194,3 +239,25 @@ def packed_pieces(
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance to each other source, and its 50 most typical terms."""
+    audit = SourceAudit(spread(read_table(spark, data_dir, "documents")))
+    pairs = audit.distances().selectExpr("lang", "source", "'pair'", "other", "distance", "rank")
+    terms = audit.typical_terms().selectExpr("lang", "source", "'term'", "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, and tell from those where each lies, with a checksum."""
+    folder, tokenizer = scratch_path(spark, "tokens"), _tokenizer("word_bpe_49k.json", tokenizer_dir)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, END_TOKEN)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> Manifest:
+    """The Merkle manifest of the folder's documents, with a subtree per language."""
+    return build_manifest(read_table(spark, data_dir, "documents"), DOCUMENT_LAYOUT)

@@ -8,10 +8,12 @@ any merging. Only the rest go through the library's merges, each distinct one on
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import string
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -148,7 +150,62 @@ class _JsonModel:
         ]
 
 
-_MODELS = {".model": _PieceModel, ".json": _JsonModel}
+class _WordModel(_JsonModel):
+    """A `tokenizers` file that lower-cases texts, drops white space, and marks the ends of words."""
+
+    # The steps before the merges for which the cuts below hold.
+    _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    _NORMALIZERS = [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ]
+    _SPLITTERS = [
+        {"type": "Split", "pattern": {"Regex": _PATTERN}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]
+
+    @classmethod
+    def describes(cls, content: bytes) -> bool:
+        file = json.loads(content)
+        flags = ("lstrip", "rstrip", "single_word", "normalized")
+        return (
+            (file.get("normalizer") or {}).get("normalizers") == cls._NORMALIZERS
+            and (file.get("pre_tokenizer") or {}).get("pretokenizers") == cls._SPLITTERS
+            and not any(token[flag] for token in file["added_tokens"] for flag in flags)
+        )
+
+    def strings(self) -> list[str]:
+        end = self._library.model.end_of_word_suffix or ""
+        tokens = sorted(self._library.get_vocab())
+        return [f" {token.removesuffix(end)}" for token in tokens if token.endswith(end)]
+
+    def cuts(self) -> np.ndarray:
+        """No match holds white space or goes from a letter to a sign, and neither composes."""
+        cuts = np.zeros((256, 256), bool)
+        cuts[:, list(b" \n")] = True
+        cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+        return _forbid_cuts_inside(cuts, (token.content for token in self._added))
+
+    def confirm_cuts(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return places
+
+    def merge(self, pre_tokens: list[str]) -> list[list[int]]:
+        merge_word, is_plain = self._library.model.tokenize, self._PLAIN_WORD.fullmatch
+        return [
+            [token.id for token in merge_word(text.lstrip().lower().translate(self._spellings))]
+            if is_plain(text) and not self._adds_words
+            else self._library.encode(text, add_special_tokens=False).ids
+            for text in pre_tokens
+        ]
+
+    @cached_property
+    def _adds_words(self) -> bool:
+        return any(self._PLAIN_WORD.fullmatch(f"{token.content}a") for token in self._added)
+
+
+_SUFFIXES = (".model", ".json")
+_MODELS = {".model": _PieceModel, ".json": _JsonModel, "words": _WordModel}
 
 
 def prove_shortcut(path: str | os.PathLike) -> dict:
@@ -158,8 +215,10 @@ def prove_shortcut(path: str | os.PathLike) -> dict:
     the results are still the library's, only slower.
     """
     kind, content = Path(path).suffix, Path(path).read_bytes()
-    if kind not in _MODELS:
-        raise ValueError(f"a tokenizer file ends in {' or '.join(_MODELS)}: {path}")
+    if kind not in _SUFFIXES:
+        raise ValueError(f"a tokenizer file ends in {' or '.join(_SUFFIXES)}: {path}")
+    if kind == ".json" and _WordModel.describes(content):
+        kind = "words"
     model = _MODELS[kind](content)
     strings = list(dict.fromkeys(model.strings()))
     whole = {text: ids[0] for text, ids in zip(strings, model.merge(strings)) if len(ids) == 1}

@@ -2,7 +2,10 @@
 
 import os
 import re
-from itertools import product
+import struct
+import zlib
+from hashlib import sha256
+from itertools import batched, groupby, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -68,3 +71,40 @@ def lowest_reachable(ids, links):
             for row in groups[other]:
                 groups[row] = groups[one]
     return [min({ids[row] for row in group} - {None}, default=None) for group in groups]
+
+
+def crc_of_ids(ids):
+    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+
+
+def manifest_by_hand(rows, fanout):
+    """(id, leaf, subroot, root, proof digest, folded root) for (part, id, values, values now)."""
+
+    def digest(texts):
+        return sha256("".join(texts).encode()).hexdigest()
+
+    def leaf(values):
+        return digest("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values)
+
+    def tree(nodes):
+        paths, places = [[] for _ in nodes], range(len(nodes))
+        while len(nodes) > 1:
+            runs = list(batched(nodes, fanout))
+            for path, (run, slot) in zip(paths, (divmod(place, fanout) for place in places)):
+                path.append((runs[run][:slot], runs[run][slot + 1 :]))
+            nodes, places = list(map(digest, runs)), [place // fanout for place in places]
+        return nodes[0], paths
+
+    def order(row):
+        return row[0] is not None, (row[0] or "").encode(), row[1] is not None, row[1], leaf(row[2])
+
+    parts = [list(part) for _, part in groupby(sorted(rows, key=order), lambda row: row[0])]
+    trees = [tree([leaf(row[2]) for row in part]) for part in parts]
+    root, upper_paths = tree([subroot for subroot, _ in trees])
+    for part, (subroot, paths), upper in zip(parts, trees, upper_paths):
+        for (_, row_id, values, now), path in zip(part, paths):
+            folded, siblings = leaf(now), []
+            for before, after in path + upper:
+                folded = digest([*before, folded, *after])
+                siblings += [*before, *after]
+            yield row_id, leaf(values), subroot, root, digest(siblings), folded

@@ -19,6 +19,7 @@ from tests.support import rows_of
 PIECES, BYTES, WORDS = "piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"
 
 FRAGMENTS = [*"  \n\n\r\t\xa0\u2003▁.,;')é0ß漢", "the", "s", "'ll", "<|endoftext|>", "<s>", "ing"]
+FRAGMENTS += [*"SÉΣİ<\u0301\u0338\x1c", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 
 
