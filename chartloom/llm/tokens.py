@@ -151,7 +151,7 @@ class _JsonModel:
 
 
 class _WordModel(_JsonModel):
-    """A `tokenizers` file that lower-cases texts, drops white space, and marks the ends of words."""
+    """A `tokenizers` file that lower-cases texts, drops white space, and marks word ends."""
 
     # The steps before the merges for which the cuts below hold.
     _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -165,6 +165,11 @@ class _WordModel(_JsonModel):
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
     ]
 
+    # The small letters of Latin-1, which all begin with the same byte.
+    _ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ".encode()
+
+    _FOLDING = bytes(range(256)).lower().replace(b"\n", b" ")
+
     @classmethod
     def describes(cls, content: bytes) -> bool:
         file = json.loads(content)
@@ -184,11 +189,30 @@ class _WordModel(_JsonModel):
         """No match holds white space or goes from a letter to a sign, and neither composes."""
         cuts = np.zeros((256, 256), bool)
         cuts[:, list(b" \n")] = True
-        cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+        letter_ends = [*string.ascii_letters.encode(), *self._ACCENTED[1::2]]
+        cuts[np.ix_(letter_ends, list(string.punctuation.encode()))] = True
         return _forbid_cuts_inside(cuts, (token.content for token in self._added))
 
+    def prepare(self, texts: pa.Array) -> pa.Array:
+        """Fold A-Z and line feeds early, so that a word is merged once however it is written.
+
+        Added tokens are sought before any folding, so a text that may hold one is left as it is.
+        """
+        data, offsets = from_binary(texts)
+        folded = data.tobytes().translate(self._FOLDING)
+        untouched = np.zeros(len(texts), bool)
+        for token in self._added:
+            sought = token.content.encode().translate(self._FOLDING)
+            place = folded.find(sought)
+            while place >= 0:
+                untouched[np.searchsorted(offsets, place, "right") - 1] = True
+                place = folded.find(sought, place + 1)
+        folded = to_binary(np.frombuffer(folded, np.uint8), offsets)
+        return pc.if_else(untouched, texts.cast(pa.binary()), folded) if untouched.any() else folded
+
     def confirm_cuts(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return places
+        accented = data[places - 2] == self._ACCENTED[0]
+        return places[(data[places] <= ord(" ")) | (data[places - 1] < 128) | accented]
 
     def merge(self, pre_tokens: list[str]) -> list[list[int]]:
         merge_word, is_plain = self._library.model.tokenize, self._PLAIN_WORD.fullmatch
