@@ -3,12 +3,16 @@
 Documents with equal shingle sets become one *node* first. Nodes that share a band meet in
 a bucket. Only the groups matter, so a pair is looked at only while it could still join two groups:
 
-1. Every member of a bucket is compared with the bucket's first. That is linear, and it joins
-   nearly all of even a huge group of near copies.
-2. Where a bucket still holds several groups, the members outside its largest group are compared
-   with all members, in tiles of bounded size. Nothing is capped, so no pair that shares a band
-   is passed over.
-
+1. Every node is compared with its *home*, the lowest node that shares a bucket with it.
+2. The buckets that still hold several groups are pooled into *circles* around such homes, so that
+   a node is handled once and not once per band. A circle's *outsiders* are the members outside its
+   largest group. If they fit one tile, they are compared with all members.
+3. More outsiders are a *crowd*. It meets only two tiles of members, drawn afresh for as long as
+   that halves it. That is linear, and joins nearly all of even a huge group of near copies.
+4. What remains of a crowd is split by its rarest shingles, which loses no link and sheds the nodes
+   that cannot have any. After step 3 again, the last outsiders are compared with all members.
+
+Nothing is capped, so no pair that shares a band and reaches the threshold is passed over.
 A tile's pairs never leave its task; only the links of a spanning forest do.
 """
 
@@ -17,6 +21,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +58,7 @@ from chartloom.llm.words import (
 )
 from chartloom.operators.components import connected_components
 from chartloom.operators.keyed import lookup
-from chartloom.operators.staging import stage, stage_counted, stage_result
+from chartloom.operators.staging import stage, stage_counted, stage_measured, stage_result
 from chartloom.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
@@ -63,6 +69,8 @@ STANDARD_ERRORS = 4.5
 # In a tile, a node weighs as much as its shingles and this many more.
 NODE_WEIGHT = 1_000
 
+_MEMBER = ["circle", "node", "weight"]
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -136,20 +144,19 @@ def _described(likeness: Likeness, *fields: str) -> Column:
 def _screen(tile: pa.Table, threshold: float) -> pa.Table:
     """The nodes of a tile that are in a hopeful pair, each seeker with its partners.
 
-    A seeker is paired with the targets of other groups. With a `band`, a pair is left to the
-    first band that it shares.
+    A seeker is paired with the targets of other groups that share a band with it.
     """
     nodes, groups, sizes, seeker, target = (
         tile[name].to_numpy() for name in ("node", "group", "size", "seeker", "target")
     )
     registers = from_binary(tile["sketch"], np.uint16)[0].reshape(len(tile), -1)
-    bands, band = from_lists(tile["bands"])[0].reshape(len(tile), -1), tile["band"][0].as_py()
+    bands = from_lists(tile["bands"])[0].reshape(len(tile), -1)
     partners, involved = [nodes[:0]] * len(tile), np.zeros(len(tile), bool)
     for one in np.flatnonzero(seeker):
         alike = np.minimum(sizes, sizes[one]) >= (threshold - 1e-9) * np.maximum(sizes, sizes[one])
         mirrored = seeker & target[one] & (nodes < nodes[one])
         others = np.flatnonzero(target & alike & ~mirrored & (groups != groups[one]))
-        others = others[(bands[others, :band] != bands[one, :band]).all(axis=1)]
+        others = others[(bands[others] == bands[one]).any(axis=1)]
         estimate, buckets = estimate_jaccard(
             registers[one], registers[others], sizes[one], sizes[others]
         )
@@ -207,9 +214,9 @@ def _join_groups(tiles: DataFrame, sets: DataFrame, likeness: Likeness) -> DataF
     return connected_components(*stage_counted(links)).toDF("group", "joined")
 
 
-def _star_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles in which the first node of a bucket seeks among the others."""
-    pairs = stage(members.where("node != first").select("first", "node", "weight").distinct())
+def _star_tiles(homes: DataFrame, tile_weight: int) -> DataFrame:
+    """Tiles in which a home seeks among the nodes whose home it is."""
+    pairs = homes.where("node != first")
     parts = pairs.groupBy("first").agg(F.ceil(F.sum("weight") / tile_weight).alias("parts"))
     seekers = parts.selectExpr("first", "explode(sequence(0L, parts - 1)) as part", "first as node")
     targets = lookup(pairs, parts, ["first"], "inner").selectExpr(
@@ -217,7 +224,6 @@ def _star_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     )
     return seekers.union(targets).selectExpr(
         "concat_ws(' ', first, part) as tile",
-        "0 as band",
         "node",
         "node as group",
         "node = first as seeker",
@@ -225,31 +231,87 @@ def _star_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles that pair the members outside a bucket's largest group with all its members.
+def _open_circles(members: DataFrame, homes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(circle, node, weight) for the members of the buckets that still hold several groups.
 
-    The outsiders are dealt into parts 0 to outer - 1, the largest group into the parts after them.
-    There is a tile for every outer part and every part from it on.
+    A bucket's circle is the home of its first member.
     """
-    by_group = members.groupBy("band", "bucket", "group").agg(F.sum("weight").alias("weight"))
-    mixed = stage(
-        by_group.groupBy("band", "bucket")
-        .agg(
-            F.max_by("group", "weight").alias("largest"),
-            F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("outer_parts"),
-            F.ceil(F.max("weight") / tile_weight).alias("inner_parts"),
-        )
-        .where("outer_parts > 0")
+    buckets = members.join(groups, "node").groupBy("bucket", "first")
+    mixed = buckets.agg(F.expr("min(group) < max(group) as mixed")).where("mixed")
+    homes = homes.selectExpr("node as first", "first as circle")
+    circles = lookup(mixed, homes, ["first"], "inner").select("bucket", "circle")
+    return lookup(members, stage(circles), ["bucket"], "inner").select(*_MEMBER).distinct()
+
+
+def _rare_shingle_circles(crowds: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Smaller circles within `crowds`, such that any two linked members of a crowd share one.
+
+    Shingles are ordered by how many of these nodes hold them. From the rarest that two linked nodes
+    share, both have their whole overlap still to come (Xiao, Wang, Lin and Yu, 2008). So a node is
+    filed only under the shingles that enough others follow.
+    """
+
+    @F.arrow_udf("array<long>")
+    def listed(shingles: pa.Array) -> pa.Array:
+        return to_lists(*from_binary(shingles, np.int64))
+
+    crowded = sets.join(crowds.select("node").distinct(), "node")
+    held = crowded.select("node", "size", F.explode(listed("shingles")).alias("shingle"))
+    shared = join_side(held.groupBy("shingle").count().where("count > 1"))
+    to_come = "row_number() over (partition by node order by count desc, shingle) as to_come"
+    rarest = lookup(held, shared, ["shingle"], "inner").selectExpr("* except (count)", to_come)
+    least = threshold - 1e-9
+    filed = stage(rarest.where(f"to_come >= {least}d * size").join(crowds, "node"))
+
+    key = ["circle", "shingle"]
+    smallest = filed.groupBy(*key).agg(F.min("size").alias("smallest"))
+    overlap = f"{least / (1 + least)}d * (size + smallest)"
+    filed = stage(lookup(filed, smallest, key, "inner").where(f"to_come >= {overlap}"))
+    mixed = filed.groupBy(*key).agg(
+        F.expr("min(node) as first"), F.expr("min(group) < max(group) as mixed")
+    )
+    around_firsts = lookup(filed, mixed.where("mixed"), key, "inner")
+    return around_firsts.selectExpr("first as circle", "node", "weight").distinct()
+
+
+def _deal(
+    circles: DataFrame, groups: DataFrame, tile_weight: int, seed: int
+) -> tuple[DataFrame, dict[str, int]]:
+    """The members of the circles with several groups, each in a `part` of about `tile_weight`.
+
+    The outsiders are dealt into parts 0 to outer_parts - 1, the largest group into the parts after
+    them. Counted are all `members`, and the `crowd`: the outsiders that need several parts.
+    """
+    members = stage(circles.select(*_MEMBER).join(groups, "node"))
+    by_group = members.groupBy("circle", "group").agg(F.sum("weight").alias("weight"))
+    mixed = by_group.groupBy("circle").agg(
+        F.expr("max_by(group, struct(weight, group)) as largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("outer_parts"),
+        F.ceil(F.max("weight") / tile_weight).alias("inner_parts"),
     )
-    dealt = lookup(members, mixed, ["band", "bucket"], "inner").selectExpr(
-        "*",
-        """if(group = largest, outer_parts + pmod(xxhash64(node), inner_parts),
-              pmod(xxhash64(node), outer_parts)) as part""",
-        "explode(sequence(0L, outer_parts + if(group = largest, 0, inner_parts) - 1)) as met",
+    drawn = f"xxhash64(node, {seed})"
+    dealt = lookup(members, mixed.where("outer_parts > 0"), ["circle"], "inner").selectExpr(
+        "* except (largest)",
+        f"""if(group = largest, outer_parts + pmod({drawn}, inner_parts),
+               pmod({drawn}, outer_parts)) as part""",
     )
-    return dealt.selectExpr(
-        "concat_ws(' ', band, bucket, least(part, met), greatest(part, met)) as tile",
-        "band",
+    crowd = "count_if(outer_parts > 1 and part < outer_parts)"
+    return stage_measured(dealt, members="count(1)", crowd=crowd)
+
+
+def _circle_tiles(dealt: DataFrame, on_trial: str = "false") -> DataFrame:
+    """A tile for every outer part and every part from it on.
+
+    In the circles that meet the SQL condition `on_trial`, an outer part meets only the first outer
+    and the first inner part.
+    """
+    met = f"""case when part >= outer_parts then sequence(0L, outer_parts - 1)
+                   when not ({on_trial}) then sequence(0L, outer_parts + inner_parts - 1)
+                   when part = 0 then sequence(0L, outer_parts)
+                   else array(0L, outer_parts) end"""
+    taking_part = dealt.where(f"part <= outer_parts or not ({on_trial})")
+    return taking_part.selectExpr("*", f"explode({met}) as met").selectExpr(
+        "concat_ws(' ', circle, least(part, met), greatest(part, met)) as tile",
         "node",
         "group",
         "part <= met as seeker",
@@ -259,9 +321,7 @@ def _remaining_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """A row for each node in each bucket of two or more, with the bucket's size and first node."""
-    banded = nodes.selectExpr(
-        "node", f"size + {NODE_WEIGHT} as weight", "posexplode(bands) as (band, bucket)"
-    )
+    banded = nodes.selectExpr("node", f"size + {NODE_WEIGHT} as weight", "explode(bands) as bucket")
     shared = (
         banded.groupBy("bucket")
         .agg(F.count("node").alias("members"), F.min("node").alias("first"))
@@ -288,11 +348,23 @@ def _node_groups(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> Data
         joined = lookup(groups, _join_groups(tiles, sets, likeness), ["group"])
         return stage(joined.selectExpr("node", "coalesce(joined, group) as group"))
 
+    homes = stage(members.groupBy("node", "weight").agg(F.min("first").alias("first")))
     groups = sets.selectExpr("node", "node as group")
-    groups = regroup(groups, _star_tiles(members, likeness.tile_weight))
-    crowded = members.where("members > 2").join(groups, "node")
-    tiles, count = stage_counted(_remaining_tiles(crowded, likeness.tile_weight))
-    return regroup(groups, tiles) if count else groups
+    groups = regroup(groups, _star_tiles(homes, likeness.tile_weight))
+    circles, crowd_before, is_split = _open_circles(members, homes, groups), inf, False
+    for seed in count():
+        dealt, counted = _deal(circles, groups, likeness.tile_weight, seed)
+        crowds = dealt.where("outer_parts > 1").select(*_MEMBER, "group")
+        if 0 < counted["crowd"] <= crowd_before / 2:
+            groups = regroup(groups, _circle_tiles(dealt, on_trial="outer_parts > 1"))
+            circles, crowd_before = crowds, counted["crowd"]
+        elif counted["crowd"] and not is_split:
+            smaller = _rare_shingle_circles(crowds, sets, likeness.threshold)
+            circles = smaller.union(dealt.where("outer_parts = 1").select(*_MEMBER)).distinct()
+            crowd_before, is_split = inf, True
+        else:
+            break
+    return regroup(groups, _circle_tiles(dealt)) if counted["members"] else groups
 
 
 def _classify(
@@ -334,7 +406,8 @@ def near_duplicate_groups(
     """For every row its id, `n_shingles`, and `component_id`: the lowest id that links reach.
 
     A text that is null or has no words is linked with nothing. Rows that repeat an id are each
-    judged by their own text. A null id names a component only if no member has another.
+    judged by their own text. A null id names a component only if no member has another. Texts of
+    any length are compared whole, other columns play no part, and an empty table gives no rows.
     """
     return _classify(documents, likeness, id_column, text_column).select(
         F.col("id").alias(id_column),
@@ -351,7 +424,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of `near_duplicate_groups`, one with its lowest id.
 
-    All rows without words stay, since they are in no group.
+    All rows without words stay, since they are in no group. The rows keep all their columns,
+    whatever those are called, and an empty table stays empty.
     """
     classified = _classify(documents, likeness, id_column, text_column).where("size > 0")
     is_first = F.expr("id <=> first.id and text_hash = first.text_hash").alias("is_first")

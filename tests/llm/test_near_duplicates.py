@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from chartloom.llm import hyperminhash
+from chartloom.llm import frames, hyperminhash, near_duplicates
 from chartloom.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, lowest_reachable, prose, table, with_clashes, words_of
 
@@ -55,6 +55,39 @@ def test_groups_equal_those_of_all_pairs(spark, likeness):
     assert Counter(map(tuple, found.collect())) == by_hand(rows, likeness.shingle_words)
 
 
+def near_copies(size, most_edits):
+    """Copies of one text of sixty words, each with some of them replaced."""
+    random, words = Random(size), [f"w{place}" for place in range(60)]
+    for doc_id in range(size):
+        places = random.sample(range(60), random.randint(1, most_edits))
+        changed = {place: f"x{random.randrange(2_000)}" for place in places}
+        yield doc_id, " ".join(changed.get(place, word) for place, word in enumerate(words))
+
+
+def test_a_crowd_of_near_copies_gives_the_groups_of_all_pairs_without_any_broadcast(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    rows = list(near_copies(500, 7))
+    rows += [(-1 - doc_id, f"{text} and more") for doc_id, text in rows[:150]]
+    found = near_duplicate_groups(table(spark, rows), Likeness(2, tile_weight=20_000))
+    assert Counter(map(tuple, found.collect())) == by_hand(rows, 2)
+
+
+@pytest.mark.parametrize("most_edits", [3, 6])
+def test_the_work_on_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch, most_edits):
+    joined, join_groups = Counter(), near_duplicates._join_groups
+
+    def count_and_join(tiles, *arguments):
+        joined[size] += tiles.count()
+        return join_groups(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_join_groups", count_and_join)
+    for size in (4_000, 16_000):
+        near_duplicate_groups(table(spark, near_copies(size, most_edits)), Likeness(2))
+    assert joined[16_000] < 2.2**2 * joined[4_000]
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(Random(1), 200), prose(Random(2), 200)
     staying = [(1, text), (None, other), (5, None), (5, None), (6, " "), (2, "short")]
