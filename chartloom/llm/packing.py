@@ -21,6 +21,7 @@ from chartloom.llm.bin_completion import complete_bins
 from chartloom.llm.frames import join_side, named, row_hash, text_of, unwrap, wrap
 from chartloom.llm.tokens import Encoder, share_tokenizer
 from chartloom.llm.words import offsets_of, owners, slices, to_binary
+from chartloom.operators.keyed import lookup
 from chartloom.operators.ordering import number_rows
 from chartloom.operators.staging import stage_measured
 from chartloom.session import ship_with_tasks, task_count
@@ -87,18 +88,33 @@ def _pack_group(group: pa.Table, capacity: int, steps_per_piece: int) -> pa.Tabl
     )
 
 
+def _number_repeats(ranked: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """(handle, epoch) of the repeated pieces, and the most copies of one that leaves room."""
+    equal = ["length", "content"]
+    copies = ranked.groupBy(*equal).agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
+    repeated, measured = stage_measured(
+        copies.where("copies > 1"), most=f"coalesce(max(if(length < {capacity}, copies, 1)), 1)"
+    )
+    repeats = lookup(ranked, repeated, equal, "inner")
+    return repeats.selectExpr("handle", "rank - first as epoch"), measured["most"]
+
+
 def pack_pieces(
     pieces: DataFrame,
     capacity: int,
     length_column: str = "length",
     pieces_per_group: int = PIECES_PER_GROUP,
     steps_per_piece: int = STEPS_PER_PIECE,
+    epochs: bool = False,
 ) -> DataFrame:
     """Add each piece's `sequence_id`, and its `offset` there, gapless from 0.
 
     Every row is a piece of its own, repeated or not, and reruns agree. A row whose length is null
     or not positive takes no room and gets nulls. A length over `capacity` is an error.
     `steps_per_piece` bounds the search for a better packing, never the pieces that are packed.
+
+    With `epochs`, rows that are equal in all columns are numbered from 0 as `epoch`, and no two of
+    them share a sequence. Other columns stay, whatever they are called, and no rows give no rows.
     """
     rows, measured = stage_measured(
         wrap(
@@ -116,10 +132,15 @@ def pack_pieces(
 
     lengths = rows.where("length > 0").select("handle", "length", "content")
     order = ["length", "content", "handle"]
-    ranked = number_rows(lengths, order, "rank", 0, at_most=measured["pieces"]).drop("content")
-    groups = measured["partial"] // pieces_per_group + 1
+    ranked = number_rows(lengths, order, "rank", 0, at_most=measured["pieces"])
+    groups, added = measured["partial"] // pieces_per_group + 1, ["sequence_id", "offset"]
+    if epochs:
+        # Equal rows have consecutive ranks, so with enough groups each goes to another one.
+        repeats, most_copies = _number_repeats(ranked, capacity)
+        groups = max(groups, most_copies)
     shared = (
         ranked.where(F.col("length") < capacity)
+        .drop("content")
         .withColumn("group", F.col("rank") % groups)
         .repartition(task_count(pieces.sparkSession), "group")
         .groupBy("group")
@@ -129,15 +150,21 @@ def pack_pieces(
         )
     )
     alone = ranked.where(F.col("length") == capacity).selectExpr("handle", "rank", "0L")
-    placed = rows.join(join_side(shared.union(alone)), "handle", "left")
-    return unwrap(placed, "sequence_id", "offset")
+    places = shared.union(alone)
+    if epochs:
+        places = places.join(repeats, "handle", "left").fillna({"epoch": 0})
+        added.append("epoch")
+    return unwrap(rows.join(join_side(places), "handle", "left"), *added)
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One row per sequence of packed `cut_pieces`: its `ids`, and its `documents` and `lengths`."""
+    """One row per sequence of packed `cut_pieces`: its `ids`, and its `documents` and `lengths`.
+
+    A piece without a `sequence_id` took no room and is in no sequence. No pieces give no rows.
+    """
     piece = F.struct("offset", "length", "ids", named(id_column).alias("id"))
     in_order = F.sort_array(F.collect_list(piece)).alias("pieces")
-    gathered = packed.groupBy("sequence_id").agg(in_order)
+    gathered = packed.where("sequence_id is not null").groupBy("sequence_id").agg(in_order)
     return gathered.selectExpr(
         "sequence_id",
         "aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids)) as ids",

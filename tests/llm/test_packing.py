@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from chartloom.llm import frames
 from chartloom.llm.bin_completion import Stock, best_fit_decreasing, complete_bins
 from chartloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tests.llm.support import ODD_TEXTS, prose, table, tokenizer_file, with_clashes
@@ -98,3 +99,18 @@ def test_tied_and_unusable_lengths_are_packed_alike_in_any_partitioning(spark):
 def test_an_empty_table_gives_no_rows(spark):
     pieces = cut_pieces(table(spark, []), tokenizer_file("byte_bpe_50k.json"), 64, 2)
     assert pack_pieces(pieces, 64).collect() == []
+
+
+def test_epochs_number_the_repeats_and_keep_them_apart(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    pieces = spark.range(40).selectExpr(
+        "id as doc_id", "id % 11 as length", "X'' as ids", "explode(sequence(0, id % 4)) as copy"
+    )
+    packed = pack_pieces(pieces.drop("copy"), 10, epochs=True)
+    placed = rows_of(packed.where("length > 0"))
+    assert_gapless(placed, 10)
+    for doc_id, copies in grouped(placed, "doc_id").items():
+        assert sorted(copy["epoch"] for copy in copies) == list(range(doc_id % 4 + 1))
+        assert len(grouped(copies, "sequence_id")) == len(copies)
+    assert assemble_sequences(packed).count() == len(grouped(placed, "sequence_id"))
+    assert assemble_sequences(packed.where("false")).isEmpty()

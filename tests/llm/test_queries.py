@@ -185,3 +185,6 @@ def test_the_whole_pipeline_gives_packed_sequences(result):
     pieces = result("run")
     assert_gapless(pieces, 1024)
     assert len(pieces) > 100 and all(len(p["ids"]) == 4 * p["length"] for p in pieces)
+    assert len(grouped(pieces, "doc_id", "piece")) < len(pieces)
+    for apart in ("sequence_id", "epoch"):
+        assert len(grouped(pieces, "doc_id", "piece", apart)) == len(pieces)
