@@ -61,11 +61,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece with its token ids, sequence and offset. Every repeat is packed anew.
+    """A row per piece with its token ids, sequence and offset.
 
+    Every repeat of a document is packed anew under its own `epoch`, never beside another repeat.
     `chartloom.llm.packing.assemble_sequences` turns the result into a row per sequence.
     """
-    return pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_LENGTH)
+    return pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_LENGTH, epochs=True)
 
 
 STAGES = [
