@@ -1,155 +1,163 @@
-"""Finding similar long texts by the q-grams that they must share.
+"""Finding similar long texts by two q-grams that they must share.
 
 Two texts with M characters in common and D others match in at most D + 1 stretches, so at least
-M - (q - 1)(D + 1) of their q-grams line up (Ukkonen, 1992). The rarest of those is among the rarest
-few of each text (Chaudhuri, Ganti and Kaushik, 2006), so only these are joined on, and only at
-places that can line up. The count of shared q-grams then turns away nearly all chance meetings.
+M - (q - 1)(D + 1) of their q-grams line up (Ukkonen, 1992). Nearly any two long texts share one
+q-gram, so buckets are keyed on two. The q-grams are hashed into fewer classes than must line up;
+then two that line up are in one class, and in the same order in both texts. As more line up than
+that takes, each text leaves out its commonest q-grams (Chaudhuri, Ganti and Kaushik, 2006).
 
-Where a few misses are acceptable, MinHash bands of the trigrams do with far fewer meetings.
+Texts that meet go on only if both q-grams stand at places that can line up, and the count of all
+their shared q-grams then turns away nearly every chance meeting.
 """
 
 from __future__ import annotations
 
-from math import ceil, log
+from math import log
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.operators.buckets import LONG_TEXT, meet_in_buckets
 from chartloom.operators.keyed import lookup
 from chartloom.operators.search import Search
-from chartloom.session import ship_with_tasks
+from chartloom.operators.staging import stage_counted, stage_measured
+from chartloom.session import task_count
 
-ship_with_tasks(__name__)
+# Q-grams are ranked by the frequency of their hash modulo this, which keeps the ranking small.
+_RARITY_SLOTS = 8_192
 
-# Q-grams are ranked by the frequency of their hash class, which keeps the ranking small.
-_RARITY_CLASSES = 8_192
+# Indexed texts whose lengths are within this factor form a level, with one number of classes.
+_LEVEL = 1.5
 
-# What a character of an indexed text comes to in signatures and tokens.
-_BYTES_PER_CHARACTER = 50
+# The classes, as a share of the q-grams that line up. The rest is what a text may leave out.
+_CLASS_SHARE = 0.75
 
-_BAND_SIZE = 3
-
-# 2 ** 64 over the golden ratio; its powers serve as multiplicative hash functions.
-_ODD = 0x9E3779B97F4A7C15
-
-
-def _gram_length(search: Search) -> int:
-    """The longest q-grams, up to four, of which all similar long texts share some."""
-    return max(q for q in range(1, 5) if q == 1 or _shared_per_character(search, q) >= 0.1)
+_BYTES_PER_KEY = 100
 
 
 def _shared_per_character(search: Search, q: int) -> float:
-    """But for q - 1, the q-grams that line up per character of the longer text, at the least."""
+    """But for q - 1, the q-grams that line up per character of either text, at the least."""
     threshold = search.threshold - 1e-9
     return (threshold - 2 * (q - 1) * (1 - threshold)) / (2 - threshold)
 
 
-def _with_grams(texts: DataFrame, q: int) -> DataFrame:
-    """Add the hashed `grams` in text order, and `tokens`: the same with their repeats numbered."""
-    grams = f"transform(sequence(1, length - {q - 1}), at -> xxhash64(substring(text, at, {q})))"
-    numbered = "transform(sorted, (gram, at) -> xxhash64(gram, at - array_position(sorted, gram)))"
-    return texts.selectExpr("*", f"{grams} as grams").selectExpr(
-        "*", f"transform(array(sort_array(grams)), sorted -> {numbered})[0] as tokens"
-    )
+def gram_length(search: Search) -> int:
+    """The longest q-grams, up to four, of which all similar long texts share several; else 0."""
+    return max((q for q in range(1, 5) if _shared_per_character(search, q) >= 0.1), default=0)
 
 
-def _rarity(texts: DataFrame) -> str:
-    """SQL for the rank of `gram`: rare classes first, and within a class by the hash."""
-    of_class = f"int(pmod(gram, {_RARITY_CLASSES}))"
-    grams = texts.selectExpr("explode(grams) as gram")
-    counts = dict(grams.groupBy(F.expr(of_class)).count().collect())
-    ranks = np.argsort(np.argsort([counts.get(kind, 0) for kind in range(_RARITY_CLASSES)]))
-    table = f"from_json('{ranks.tolist()}', 'array<long>')"
-    return f"shiftleft({table}[{of_class}], 48) | shiftrightunsigned(gram, 16)"
+def _level(length: str) -> str:
+    return f"int(ln(greatest({length}, {LONG_TEXT + 1})) / {log(_LEVEL)}d)"
 
 
-def _rarest(texts: DataFrame, rarity: str, search: Search, q: int) -> DataFrame:
-    """A row with `bucket` and `place` for each q-gram that can be the rarest to line up."""
-    lined_up = f"greatest(int(ceil(length * {_shared_per_character(search, q)}d)) - {q - 1}, 1)"
-    return (
-        texts.selectExpr("*", f"transform(grams, gram -> {rarity}) as ranks")
-        .selectExpr("*", f"explode(array(element_at(sort_array(ranks), -{lined_up}))) as last")
-        .selectExpr("*", "posexplode(ranks) as (place, rank)")
-        .where("rank <= last")
-        .selectExpr("*", "xxhash64(block, rank) as bucket")
-    )
+def _rarity(texts: DataFrame) -> str:
+    """SQL for the rank of `gram`: rare slots first, and within a slot by the hash."""
+    slot = f"int(pmod(gram, {_RARITY_SLOTS}))"
+    counts = dict(texts.selectExpr("explode(grams) as gram").groupBy(F.expr(slot)).count().collect())
+    ranks = np.argsort(np.argsort([counts.get(kind, 0) for kind in range(_RARITY_SLOTS)]))
+    table = f"from_json('{ranks.tolist()}', 'array<long>')"
+    return f"shiftleft({table}[{slot}], 48) | shiftrightunsigned(gram, 16)"
 
 
-def meet_by_grams(
-    seeking: DataFrame, indexed: DataFrame, search: Search, size: int, wanted: str
-) -> DataFrame:
-    """The `wanted` pairs of structs `p` (seeking) and `i` (indexed) that pass the count, repeated.
+class GramIndex:
+    """The staged index of texts over `LONG_TEXT` characters.
 
-    Both sides have the columns item, block, text and length. `indexed` has `size` characters
-    in all. While that allows a broadcast, nothing is shuffled before the count.
+    Texts have the columns item, block, text, length and guest. With `family`, SQL on those, the
+    texts with one value of it do not meet.
     """
-    q, columns = _gram_length(search), ", ".join(seeking.columns)
-    seeking, indexed = _with_grams(seeking, q), _with_grams(indexed, q)
-    rarity = _rarity(indexed)
 
-    def key(side: str) -> str:
-        return f"xxhash64(block, item) as {side}_key"
-
-    def contents(side: str) -> list[str]:
-        return [f"struct({columns}) as {side}", f"tokens as {side}_tokens"]
-
-    def signatures(texts: DataFrame, side: str, *more: str) -> DataFrame:
-        return _rarest(texts, rarity, search, q).selectExpr(
-            "bucket", key(side), f"length as {side}_length", f"place as {side}_at", *more
+    def __init__(self, texts: DataFrame, search: Search, family: str | None = None):
+        self._search, self._family, self._q = search, family, gram_length(search)
+        self._texts, measured = stage_measured(
+            self._with_grams(texts), size="sum(100 + 8 * length + octet_length(string(entry)))"
+        )
+        self._texts_fit = measured["size"] <= search.broadcast_bytes
+        self._rank = _rarity(self._texts)
+        self._keys, self._key_count = stage_counted(self._keys_of(self._texts, "length", "length"))
+
+    def meetings(self, seeking: DataFrame) -> DataFrame:
+        """A row for each time that a text `p` shares a bucket with another, indexed one `i`."""
+        shortest = f"length - {self._search.most_shorter('length')}"
+        longest = f"length + if(guest, {self._search.most_drops('length')}, 0)"
+        probes = self._keys_of(self._with_grams(seeking), shortest, longest)
+        size, family = _BYTES_PER_KEY * self._key_count, self._family and "family"
+        met = meet_in_buckets(probes, self._keys, size, self._search, "handle", family)
+        return met.where("p.guest or p.handle != i.handle")
+
+    def candidates(self, seeking: DataFrame, wanted: str) -> DataFrame:
+        """The `wanted` pairs that pass the count, as structs `p` (seeking) and `i` (indexed).
+
+        Only guests find texts that are longer than they are.
+        """
+        common = self._search.fewest_common("p.length", "i.length")
+        can_line_up = [f"{common} <= least(p.length, i.length)", "(p.guest or p.length >= i.length)"]
+        for gram in ("one", "two"):
+            can_line_up.append(f"p.{gram}_last - i.{gram}_first >= {common} - i.length")
+            can_line_up.append(f"p.{gram}_first - i.{gram}_last <= p.length - {common}")
+        met = self.meetings(seeking).where(" and ".join(can_line_up))
+        met = met.selectExpr("p.handle as p_handle", "i.handle as i_handle").distinct()
+
+        sides = {"p": self._with_grams(seeking).hint("merge"), "i": self._texts.hint("merge")}
+        if self._texts_fit:
+            sides["i"] = F.broadcast(self._texts)
+        for side, texts in sides.items():
+            contents = texts.select("handle", "entry", "tokens")
+            contents = contents.toDF(f"{side}_handle", side, f"{side}_tokens")
+            met = lookup(met, contents, [f"{side}_handle"], "inner")
+        lined_up = f"{common} - {self._q - 1} * (p.length + i.length - 2 * {common} + 1)"
+        shared = "size(array_intersect(p_tokens, i_tokens))"
+        return met.where(f"{wanted} and {shared} >= {lined_up}").select("p", "i")
+
+    def _with_grams(self, texts: DataFrame) -> DataFrame:
+        """The hashed `grams` in text order, and `tokens`: the same with their repeats numbered."""
+        q = self._q
+        grams = f"transform(sequence(1, length - {q - 1}), at -> xxhash64(substring(text, at, {q})))"
+        numbered = "(gram, at) -> xxhash64(gram, at - array_position(sorted, gram))"
+        return texts.selectExpr(
+            f"struct({', '.join(texts.columns)}) as entry",
+            "xxhash64(block, item) as handle",
+            f"{self._family or 'false'} as family",
+            "block",
+            "length",
+            "guest",
+            f"{grams} as grams",
+        ).selectExpr(
+            "*",
+            f"transform(array(sort_array(grams)), sorted -> transform(sorted, {numbered}))[0] tokens",
         )
 
-    common = search.fewest_common("p_length", "i_length")
-    can_line_up = f"""{common} <= least(p_length, i_length)
-        and p_at - i_at between {common} - i_length and p_length - {common}"""
-    index = signatures(indexed, "i")
-    if _BYTES_PER_CHARACTER * size <= search.broadcast_bytes:
-        met = signatures(seeking, "p", *contents("p")).join(F.broadcast(index), "bucket")
-        found = indexed.selectExpr(key("i"), *contents("i"))
-        met = met.where(can_line_up).join(F.broadcast(found), "i_key")
-    else:
-        met = lookup(signatures(seeking, "p"), index.hint("merge"), ["bucket"], "inner")
-        met = met.where(can_line_up).select("p_key", "i_key").distinct()
-        for side, texts in (("p", seeking), ("i", indexed)):
-            found = texts.selectExpr(key(side), *contents(side))
-            met = lookup(met, found.hint("merge"), [f"{side}_key"], "inner")
-
-    common = search.fewest_common("p.length", "i.length")
-    lined_up = f"{common} - {q - 1} * (p.length + i.length - 2 * {common} + 1)"
-    shared = "size(array_intersect(p_tokens, i_tokens))"
-    return met.where(f"{wanted} and {shared} >= {lined_up}").select("p", "i")
-
-
-def band_count(search: Search) -> int:
-    """The bands it takes to reach `search.recall` on texts right at the threshold.
-
-    The worst ordinary case is that both texts have their other characters scattered at random.
-    Then a trigram survives with probability t ** 5, whatever the length.
-    """
-    surviving = min(search.threshold, 0.99) ** 5
-    per_band = (surviving / (2 - surviving)) ** _BAND_SIZE
-    return ceil(log(1 - search.recall) / log(1 - per_band))
-
-
-def minhash_bands(text: Column, bands: int) -> Column:
-    """The keys of seeded MinHash bands over a text's character trigrams; none for a null."""
-
-    @F.arrow_udf("array<long>")
-    def keys_of(texts: pa.Array) -> pa.Array:
-        padded = [f"\n{text}\n\n" for text in texts.drop_null().to_pylist()]
-        codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        ends = np.cumsum(list(map(len, padded)), dtype=np.int64)
-        grams = codes << 42 | np.roll(codes, -1) << 21 | np.roll(codes, -2)
-        grams = np.delete(grams, np.concatenate([ends - 2, ends - 1])) * np.uint64(_ODD)
-        grams ^= grams >> 29
-        starts = np.append(0, ends)[:-1] - 2 * np.arange(len(ends))
-
-        keys = np.zeros((len(padded), bands), np.uint64)
-        for number in range(bands * _BAND_SIZE):
-            smallest = np.minimum.reduceat(grams * np.uint64(pow(_ODD, number + 1, 2**64)), starts)
-            keys[:, number % bands] += smallest
-        offsets = bands * np.append(0, np.cumsum(texts.is_valid().to_numpy(zero_copy_only=False)))
-        return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
-
-    return keys_of(text)
+    def _keys_of(self, texts: DataFrame, shortest: str, longest: str) -> DataFrame:
+        """A row per `bucket` of each text, for the levels of indexed texts of these lengths.
+
+        For each of its two q-grams, a row has the first and the last place where it stands.
+        """
+
+        def lined_up(length: str) -> str:
+            share = _shared_per_character(self._search, self._q)
+            return f"(int(ceil({length} * {share}d)) - {self._q - 1})"
+
+        text = ["handle", "family", "block", "length", "guest", "level"]
+        commonest = f"element_at(sort_array(ranks), -greatest({lined_up('length')} - classes, 1))"
+        grams = (
+            texts.repartition(task_count(texts.sparkSession), "handle")
+            .selectExpr("*", f"transform(grams, gram -> {self._rank}) as ranks")
+            .selectExpr("*", f"explode(sequence({_level(shortest)}, {_level(longest)})) as level")
+            .selectExpr("*", f"int({_CLASS_SHARE} * {lined_up(f'pow({_LEVEL}, level)')}) as classes")
+            .selectExpr("*", f"explode(array({commonest})) as commonest")
+            .selectExpr("*", "posexplode(ranks) as (place, rank)")
+            .where("rank <= commonest")
+            .groupBy(*text, "rank", F.expr("pmod(rank, classes) as class"))
+            .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        )
+        return (
+            grams.groupBy(*text, "class")
+            .agg(F.expr("collect_list(struct(rank, first, last)) as grams"))
+            .selectExpr("*", "inline(grams) as (one, one_first, one_last)")
+            .selectExpr("*", "inline(grams) as (two, two_first, two_last)")
+            .where("one_first < two_last")
+            .selectExpr(
+                "* except (block, level, class, grams, one, two)",
+                "xxhash64(block, level, one, two) as bucket",
+            )
+        )

@@ -12,26 +12,23 @@ Such segments are under three characters long, so buckets are keyed on two at on
 segments are taken in groups, and each group gets a spare one. The first group up to whose end there
 are fewer drops than segments, spares aside, has two untouched ones at known numbers of drops.
 A long text could match in so many places that its segments tell nothing; see `long_texts`.
-
-Texts that meet in a bucket are then tested with a few bit operations on the characters they
-hold. A crowded bucket is split over many tasks; none is ever cut or skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chartloom.operators.long_texts import band_count, meet_by_grams, minhash_bands
+from chartloom.operators.buckets import (
+    LONG_TEXT,
+    PROFILE,
+    dealt_out,
+    each_once,
+    may_match,
+    meet_in_buckets,
+)
+from chartloom.operators.long_texts import GramIndex, gram_length
 from chartloom.operators.search import Search
 from chartloom.operators.staging import stage_measured
-from chartloom.operators.tiles import split_crowded
-from chartloom.session import task_count
-
-# Beyond these lengths, a text would need more probes than it has MinHash bands, or than its
-# segments are worth.
-SHORT_TEXT = 24
-LONG_TEXT = 64
 
 # Segments in a group, without the spare. Larger groups give sharper keys but more probes.
 _GROUP = 5
@@ -39,17 +36,6 @@ _GROUP = 5
 # Uncut texts are indexed by their length alone, in classes that are a fifth apart.
 _LENGTH_CLASS = "int(log(1.2, {length}))"
 
-# Which of 64 classes of characters a text holds at least once, twice and three times.
-_PROFILE = """aggregate(
-    transform(split(text, ''), char -> shiftleft(1L, ascii(char) % 64)),
-    struct(0L as once, 0L as twice, 0L as thrice),
-    (seen, bit) -> struct(seen.once | bit as once, seen.twice | (seen.once & bit) as twice,
-                          seen.thrice | (seen.twice & bit) as thrice))"""
-
-# By their profiles, the most characters of text a that text b can have too.
-_MOST_COMMON = """{a}.length - bit_count({a}.once & ~{b}.once)
-    - bit_count({a}.twice & ~{b}.twice) - bit_count({a}.thrice & ~{b}.thrice)"""
-
 _TEXT_COLUMNS = ("item", "block", "small_block", "length", "once", "twice", "thrice")
 
 _IS_LONG = f"(length > {LONG_TEXT} and not small_block)"
@@ -79,14 +65,15 @@ class TextIndex:
 
     Entries have the columns item (a struct), block and small_block. Only texts of one block
     are compared, and they must be distinct there. In a block that is flagged as small, length
-    alone is a good enough filter, so its texts stay uncut.
+    alone is a good enough filter, so its texts stay uncut. Items with the same `family`, if they
+    have such a field, are not compared.
     """
 
     def __init__(self, entries: DataFrame, field: str, search: Search):
         self._text = f"item.{field}"
         self._search = search
-        self._exact = search.recall >= 1
-        texts = self._profiled(_dealt_out(entries))
+        self._family = "item.family" if "family" in entries.schema["item"].dataType.names else None
+        texts = self._profiled(dealt_out(entries))
         rows = (
             self._with_cuts(texts.selectExpr("*", "length as sought"))
             .selectExpr("*", "explode(sequence(0, most_drops)) as drops")
@@ -95,14 +82,14 @@ class TextIndex:
             .selectExpr(*_TEXT_COLUMNS, "signature", _bucket(("drops", "0"), ("signature", "0")))
         )
         self._rows, measured = stage_measured(
-            rows if self._exact else rows.union(self._banded(texts, "length")),
+            rows,
             size="coalesce(sum(100 + octet_length(string(item))), 0)",
             long_texts=f"count_if({_IS_LONG})",
-            long_size=f"sum(if({_IS_LONG}, length, 0))",
         )
-        self._fits_broadcast = measured["size"] <= search.broadcast_bytes
-        self._by_grams = self._exact and measured["long_texts"] > search.few_long_texts
-        self._long_size = measured["long_size"]
+        self._size, self._long = measured["size"], None
+        if measured["long_texts"] > search.few_long_texts and gram_length(search):
+            long_texts = self._as_long(self._indexed().where(_IS_LONG))
+            self._long = GramIndex(long_texts, search, self._family)
 
     def pairs(self, guests: DataFrame | None = None) -> DataFrame:
         """Pairs of items (one < other) that may be similar, each once, and all that are.
@@ -113,17 +100,20 @@ class TextIndex:
         if guests is not None:
             texts = texts.union(self._as_guests(guests))
         met = self._meet(texts)
-        return _distinct(
+        return each_once(
             met.selectExpr("least(own, found) as one", "greatest(own, found) as other")
         )
 
     def partners(self, guests: DataFrame) -> DataFrame:
         """Like `pairs`, but only each guest's item `own` with the indexed items `found`."""
-        return _distinct(self._meet(self._as_guests(_dealt_out(guests))))
+        return each_once(self._meet(self._as_guests(dealt_out(guests))))
 
     def chance_meetings(self) -> int:
         """How often two different indexed texts share a bucket, which is what `pairs` costs."""
-        return self._meetings(self._indexed()).where("p.item != i.item").count()
+        count = self._meetings(self._indexed()).where("p.item != i.item").count()
+        if self._long:
+            count += self._long.meetings(self._as_long(self._indexed())).count()
+        return count
 
     def _indexed(self) -> DataFrame:
         return self._rows.where("signature = 0").selectExpr(*_TEXT_COLUMNS, "false as guest")
@@ -131,40 +121,28 @@ class TextIndex:
     def _as_guests(self, entries: DataFrame) -> DataFrame:
         return self._profiled(entries).selectExpr(*_TEXT_COLUMNS, "true as guest")
 
+    def _as_long(self, texts: DataFrame) -> DataFrame:
+        """Those of the profiled texts that may be similar to a long one, for the `GramIndex`."""
+        seeking = dealt_out(texts.where(f"{self._longest_sought} > {LONG_TEXT} and not small_block"))
+        return seeking.selectExpr("item", "block", f"{self._text} as text", "length", "guest")
+
     def _meetings(self, texts: DataFrame) -> DataFrame:
         """Profiled `texts` as `p`, each time that they share a bucket with an indexed text `i`."""
-        index = self._rows.where(f"not {_IS_LONG}") if self._by_grams else self._rows
-        if self._fits_broadcast:
-            probes, index = self._probes(texts), F.broadcast(index)
-        else:
-            probes, index = self._split_crowded(self._probes(_dealt_out(texts)), index)
-        return probes.alias("p").join(index.alias("i"), F.expr("p.bucket = i.bucket"))
+        index = self._rows.where(f"not {_IS_LONG}") if self._long else self._rows
+        if self._size > self._search.broadcast_bytes:
+            texts = dealt_out(texts)
+        probes = self._probes(texts)
+        return meet_in_buckets(probes, index, self._size, self._search, family=self._family)
 
     def _meet(self, texts: DataFrame) -> DataFrame:
         own, found = f"p.{self._text}", f"i.{self._text}"
-        common = self._search.fewest_common("p.length", "i.length")
-        drops = self._search.drops_between("p.length", "i.length")
         one_way = f"(p.guest or p.length > i.length or p.length = i.length and {own} > {found})"
-        cheapest_first = (
-            f"{_MOST_COMMON.format(a='i', b='p')} >= {common}",
-            f"{_MOST_COMMON.format(a='p', b='i')} >= {common}",
-            one_way,
-            f"(i.length > {LONG_TEXT} or levenshtein({own}, {found}, {drops}) >= 0)",
-        )
         items = ("p.item as own", "i.item as found")
-        met = self._meetings(texts).where(" and ".join(cheapest_first)).selectExpr(*items)
-        if not self._by_grams:
-            return met
-        columns = ("item", "block", "length", f"{self._text} as text")
-        seeking = texts.where(f"{self._longest_sought} > {LONG_TEXT} and not small_block")
-        long_met = meet_by_grams(
-            _dealt_out(seeking).selectExpr(*columns, "guest"),
-            _dealt_out(self._rows.where(_IS_LONG)).selectExpr(*columns, "false as guest"),
-            self._search,
-            self._long_size,
-            one_way,
-        )
-        return met.union(long_met.selectExpr(*items))
+        met = self._meetings(texts).where(may_match(self._text, one_way, self._search))
+        if not self._long:
+            return met.selectExpr(*items)
+        long_met = self._long.candidates(self._as_long(texts), one_way)
+        return met.selectExpr(*items).union(long_met.selectExpr(*items))
 
     def _profiled(self, entries: DataFrame) -> DataFrame:
         return entries.selectExpr("*", f"{self._text} as text").selectExpr(
@@ -172,7 +150,7 @@ class TextIndex:
             "xxhash64(block) as block",
             "small_block",
             "length(text) as length",
-            f"inline(array({_PROFILE}))",
+            PROFILE,
         )
 
     @property
@@ -181,10 +159,10 @@ class TextIndex:
         return f"(length + if(guest, {self._search.most_drops('length')}, 0))"
 
     def _with_cuts(self, texts: DataFrame) -> DataFrame:
-        """Add `text`, and how an indexed text of length `sought` is cut, unless it is banded."""
+        """Add `text`, and how an indexed text of length `sought` is cut."""
         uncut = f"(small_block or sought > {LONG_TEXT})"
         most_drops = self._search.most_drops("sought")
-        return texts.where(f"{self._exact} or small_block or sought <= {SHORT_TEXT}").selectExpr(
+        return texts.selectExpr(
             "*",
             f"{self._text} as text",
             f"{uncut} as uncut",
@@ -192,15 +170,6 @@ class TextIndex:
             f"{most_drops} + 2 + {most_drops} div {_GROUP} as segments",
         )
 
-    def _banded(self, texts: DataFrame, longest: str) -> DataFrame:
-        """A row per MinHash band for the texts that deal with lengths beyond the short ones."""
-        bands = minhash_bands(F.col(self._text), band_count(self._search))
-        return (
-            texts.where(f"{longest} > {SHORT_TEXT} and not small_block")
-            .select("*", F.posexplode(bands).alias("signature", "band"))
-            .selectExpr("* except (band)", "xxhash64(block, band) as bucket")
-        )
-
     def _probes(self, texts: DataFrame) -> DataFrame:
         """A row for every bucket in which a text may meet a partner."""
         shortest, longest = f"length - {self._search.most_shorter('length')}", self._longest_sought
@@ -209,7 +178,7 @@ class TextIndex:
         this_class, next_class = (_LENGTH_CLASS.format(length=n) for n in ("sought", "sought + 1"))
         common = self._search.fewest_common("length", "sought")
         room, bucket = _room_after("x + y"), _bucket(("x + y", "y - x"), ("x2 + y2", "y2 - x2"))
-        probes = (
+        return (
             self._with_cuts(lengths)
             .where(f"not uncut or sought = {longest} or {this_class} != {next_class}")
             .where(f"uncut or {common} <= least(length, sought)")
@@ -221,23 +190,3 @@ class TextIndex:
             .selectExpr("*", f"explode(sequence(y, least(most_y, y + {room} + x - x2))) as y2")
             .selectExpr(*_TEXT_COLUMNS, "guest", bucket)
         )
-        if self._exact:
-            return probes
-        return probes.unionByName(self._banded(texts, longest).drop("signature"))
-
-    def _split_crowded(self, probes: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Deal a crowded bucket's index rows into tiles, and send its probes to each of them."""
-        sides = split_crowded(probes, index, ["bucket"], "item", self._search.texts_per_tile)
-        probes, index = (side.withColumn("bucket", F.xxhash64("bucket", "tile")) for side in sides)
-        # Spark's size estimate misses that the probes multiply, so it might broadcast them.
-        return probes, index.hint("merge")
-
-
-def _dealt_out(texts: DataFrame) -> DataFrame:
-    """Spread texts evenly before they multiply, since a hot block arrives in few partitions."""
-    return texts.repartition(task_count(texts.sparkSession), "block", "item")
-
-
-def _distinct(pairs: DataFrame) -> DataFrame:
-    """Each pair once. Pairs are few bytes but much work, so they are not coalesced by size."""
-    return pairs.repartition(task_count(pairs.sparkSession), *pairs.columns).distinct()

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 class Search:
     """What counts as similar, and the limits within which the join is run.
 
-    With a `recall` below 1, longer texts are sought by MinHash, which is much cheaper and finds
-    about that share of the pairs right at the threshold, and more of the closer ones, at any
-    length. The other limits never change the result.
+    With a `recall` below 1, `similar_spellings` goes by sketches, which is cheaper and finds about
+    that share of the names right at the threshold, and more of the closer ones, at any length.
+    The other limits never change the result.
     """
 
     threshold: float

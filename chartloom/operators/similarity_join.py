@@ -18,6 +18,8 @@ from chartloom.functions.similarity import similarity
 from chartloom.operators.keyed import lookup
 from chartloom.operators.near_texts import TextIndex
 from chartloom.operators.search import Search
+from chartloom.operators.sketch_join import sketched_pairs
+from chartloom.operators.staging import stage
 from chartloom.session import concurrently
 
 NAMES = ["track", "artist"]
@@ -62,17 +64,45 @@ def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.withColumns(measures).dropna(subset=list(measures))
 
 
-def similar_spellings(spellings: DataFrame, search: Search, wanted: str = "true") -> DataFrame:
+def _pairs_among(spellings: DataFrame, search: Search) -> DataFrame:
+    """The candidates (one, other) within `spellings`."""
+    if search.recall < 1:
+        return sketched_pairs(spellings, _artists(spellings), search)
+    artist_index, title_index = _indexes(spellings, search)
+    smaller_to_larger = artist_index.pairs().select("one.artist", "other")
+    return title_index.pairs(guests=_titles(spellings, smaller_to_larger))
+
+
+def _pairs_with(known: DataFrame, new: DataFrame, search: Search) -> DataFrame:
+    """The candidates between few spellings and many; only the visited artists' titles are indexed."""
+    artist_index = TextIndex(_artists(known), "artist", search)
+    visits = stage(artist_index.partners(_artists(new)).select("own.artist", "found"))
+    hosts = visits.select("found.artist", "found").distinct()
+    return TextIndex(_titles(known, hosts), "track", search).partners(_titles(new, visits))
+
+
+def similar_spellings(
+    spellings: DataFrame, search: Search, wanted: str = "true", known: DataFrame | None = None
+) -> DataFrame:
     """Every ordered pair of different spellings whose two similarities both reach the threshold.
 
     `spellings` has one row per (track, artist) and is read several times, so it should be
     staged. The result has the two rows as structs `first` and `second`, with
     track_similarity and artist_similarity. `wanted` is an SQL condition on the two structs
     that selects the pairs worth measuring.
+
+    Two kinds of pairs are not sought: those with one value in a column `family`, and those within
+    `known`, which are further spellings that have been compared with each other before.
     """
-    artist_index, title_index = _indexes(spellings, search)
-    smaller_to_larger = artist_index.pairs().select("one.artist", "other")
-    pairs = title_index.pairs(guests=_titles(spellings, smaller_to_larger))
+    if known is None:
+        pairs = _pairs_among(spellings, search)
+    else:
+        among, across = concurrently(
+            spellings.sparkSession,
+            lambda: _pairs_among(spellings, search),
+            lambda: _pairs_with(known, spellings, search),
+        )
+        pairs = among.union(across)
     both_ways = pairs.selectExpr("stack(2, one, other, other, one) as (first, second)")
     return _verified(both_ways.where(wanted), search.threshold)
 

@@ -19,8 +19,8 @@ from chartloom.sources.warehouse import Warehouse
 
 _THRESHOLD = DEFAULTS.similarity_threshold
 
-# Of the longer names that only just match, the cheaper search finds about this share.
-APPROXIMATE_RECALL = 0.95
+# Of the names that only just match, the cheaper search finds about this share.
+APPROXIMATE_RECALL = 0.98
 
 
 def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def fuzzy_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of `fuzzy_duplicate_pairs`, and no others, from fewer and sharper signatures."""
+    """Nearly all of `fuzzy_duplicate_pairs`, and no others, from a few dozen keys per name."""
     pairs = matching.spelling_pairs(
         _spellings(spark, data_dir), Search(_THRESHOLD, APPROXIMATE_RECALL)
     )

@@ -1,5 +1,6 @@
 """The similarity join against a comparison of all pairs."""
 
+from collections import Counter
 from difflib import SequenceMatcher
 from itertools import permutations, product
 from random import Random
@@ -7,6 +8,7 @@ from string import ascii_lowercase
 
 import pytest
 
+from chartloom.functions.sketches import sketches_of
 from chartloom.operators.near_texts import TextIndex
 from chartloom.operators.search import Search
 from chartloom.operators.similarity_join import similar_across, similar_spellings
@@ -155,3 +157,61 @@ def test_barely_similar_titles_are_found_at_every_length(spark, recall, least_fo
     rows = frame(spark, [(track, "various artists") for pair in pairs for track in pair], NAMES)
     found = similar_spellings(rows, Search(0.85, recall)).select("first.track", "second.track")
     assert len(pairs & set(tuples_of(found))) >= least_found * len(pairs) > 200
+
+
+def every_third(text, inserted):
+    return "".join(letter + inserted(letter) * (place % 3 == 2) for place, letter in enumerate(text))
+
+
+@pytest.mark.parametrize("recall", [1.0, APPROXIMATE_RECALL])
+def test_titles_with_a_blank_after_every_third_letter_are_found(spark, recall):
+    random = Random(3)
+    plain = ["".join(random.choices(ascii_lowercase, k=length)) for length in [48, 96] * 100]
+    pairs = {(title, every_third(title, lambda _: " ")) for title in plain}
+    rows = frame(spark, [(track, "various artists") for pair in pairs for track in pair], NAMES)
+    found = similar_spellings(rows, Search(0.85, recall)).select("first.track", "second.track")
+    assert pairs <= set(tuples_of(found))
+
+
+@pytest.mark.parametrize("length", [3, 7, 9, 12, 24, 48, 147])
+def test_sketches_survive_edits_in_any_pattern(length):
+    random = Random(length)
+
+    def letters(count):
+        return "".join(random.choices(ascii_lowercase, k=count))
+
+    patterns = (
+        lambda text: every_third(text, lambda _: letters(1)),
+        lambda text: every_third(text, lambda letter: letter),
+        lambda text: "".join(letters(1) if at % 7 == 6 else kept for at, kept in enumerate(text)),
+        lambda text: letters(length // 6) + text + letters(length // 6),
+    )
+    for edit in patterns:
+        texts = [letters(length) for _ in range(500)]
+        sides = texts, list(map(edit, texts))
+        sketches = (sketches_of(side, 0.85, APPROXIMATE_RECALL) for side in sides)
+        assert sum(bool({*one} & {*other}) for one, other in zip(*sketches)) >= 0.95 * len(texts)
+
+
+def test_a_sketch_depends_on_its_text_alone_and_unrelated_ones_hardly_meet():
+    random = Random(4)
+    texts = titles(random, random.choices(range(15, 200), k=2000))
+    sketches = sketches_of(texts + [""], 0.85, APPROXIMATE_RECALL)
+    assert sketches[7:9] == sketches_of(texts[7:9], 0.85, APPROXIMATE_RECALL)
+    buckets = Counter(key for keys in sketches for key in keys)
+    assert sum(size * (size - 1) for size in buckets.values()) < 0.005 * 2000 * 1999
+
+
+def test_unrelated_long_titles_seldom_share_a_bucket(spark):
+    random = Random(5)
+    texts = ["".join(random.choices(ascii_lowercase, k=100)) for _ in range(1000)]
+    assert index_of(spark, texts).chance_meetings() < 0.01 * 1000 * 999
+
+
+def test_long_titles_that_repeat_themselves_are_found(spark):
+    motifs = product(("a", "la ", "nana hey "), (66, 80, 90))
+    tracks = [motif * (length // len(motif)) for motif, length in motifs]
+    rows = [(track, "band") for track in tracks + titles(Random(6), [20] * 40)]
+    found = similar_spellings(frame(spark, rows, NAMES), Search(0.85, few_long_texts=0))
+    expected = [(*one, *other) for one, other in permutations(rows, 2) if matches(one, other)]
+    assert tuples_of(found.select("first.*", "second.*")) == sorted(expected) != []
