@@ -7,7 +7,9 @@
 
 The chart table is by far the largest input, and repeats each song many times. It is reduced
 to its distinct names before any text is cleaned or compared, and one search for similar
-spellings serves both step 2 and step 3.
+spellings serves both step 2 and step 3. After that search, a row's `spelling` is its class.
+
+A run can leave a `Memory`, from which the next one goes on with only the rows that are new.
 """
 
 from __future__ import annotations
@@ -20,17 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.parsing import filled_count
+from chartloom.functions.similarity import similarity
+from chartloom.operators.classes import Known, Matches, match_spellings
 from chartloom.operators.components import EDGES_PER_TASK
-from chartloom.operators.duplicates import (
-    WITHIN_CLAIM,
-    Contenders,
-    MatchGraph,
-    Outcome,
-    remove_duplicates,
-)
+from chartloom.operators.duplicates import WITHIN_CLAIM, Contenders, Outcome, remove_duplicates
 from chartloom.operators.keyed import first_by_key, lookup, union_all
-from chartloom.operators.search import Search
-from chartloom.operators.similarity_join import NAMES, similar_spellings
+from chartloom.operators.similarity_join import NAMES
 from chartloom.operators.staging import spread, stage, stage_measured
 from chartloom.plans import cleaning
 from chartloom.schemas import CHART_DATA, CLEANED_MUSIC_DATA, YOUTUBE_VIDEOS, no_rows
@@ -73,10 +70,27 @@ def _keyed_spellings(*sources: DataFrame) -> tuple[DataFrame, Column]:
             return spellings.drop("shared"), key
 
 
+class Memory(NamedTuple):
+    """What a run keeps of its input and its search. Each of these three parts may be missing.
+
+    * `variants` and `charts`: the distinct chart names, cleaned and counted, and the few rows of
+      each spelling that can ever survive or remove another. Later chart rows must have higher ids.
+    * `videos`: the cleaned videos. A later row replaces those with its video_id.
+    * `spellings` and `links`: the `Known` matches. They hold for any rows at the same threshold.
+    """
+
+    variants: DataFrame | None = None
+    charts: DataFrame | None = None
+    videos: DataFrame | None = None
+    spellings: DataFrame | None = None
+    links: DataFrame | None = None
+
+
 class Cleaned(NamedTuple):
     """Staged rows that have both names, their number and highest score, and counts of the input."""
 
     rows: DataFrame
+    with_unnamed: DataFrame
     size: int
     total: int
     unnamed: int
@@ -93,23 +107,34 @@ class Cleaned(NamedTuple):
             unnamed=f"coalesce(sum(if({named}, 0, {copies})), 0)",
             top_score=f"coalesce(max(if({named}, score, 0)), 0)",
         )
-        return cls(staged.where(named), **measured)
+        return cls(staged.where(named), staged, **measured)
 
     def keyed(self, key: Column) -> Cleaned:
         """The same rows with their `spelling`."""
         return self._replace(rows=self.rows.withColumn("spelling", key))
 
+    def classed(self, matches: Matches) -> Cleaned:
+        """The same rows with their class as `spelling`."""
+        return self._replace(rows=matches.classed(self.rows))
+
 
-def _chart_variants(charts: DataFrame) -> Cleaned:
+def _chart_variants(charts: DataFrame, earlier: DataFrame | None) -> Cleaned:
     """The first id and the cleaned names of each distinct raw name pair and score."""
     variants = charts.groupBy(*_VARIANT).agg(F.expr("min(id) as id"), F.expr("count(1) as copies"))
-    return Cleaned.of(cleaning.with_chart_names(spread(variants)), "copies")
+    variants = cleaning.with_chart_names(spread(variants))
+    if earlier is not None:
+        same = variants.unionByName(earlier).groupBy(variants.drop("id", "copies").columns)
+        variants = same.agg(F.expr("min(id) as id"), F.expr("sum(copies) as copies"))
+    return Cleaned.of(variants, "copies")
 
 
-def clean_videos(videos: DataFrame, repair: bool = False) -> Cleaned:
+def clean_videos(
+    videos: DataFrame, repair: bool = False, earlier: DataFrame | None = None
+) -> Cleaned:
     """The usable rows of `cleaning.video_records`, with their lower-cased names and score.
 
     The score is the number of filled columns in the stored row, plus a bonus for a view count.
+    `earlier` are videos that were cleaned before; they stay unless `videos` has their video_id.
     """
     bonus = F.expr(f"if(view_count is null, 0L, {VIEW_COUNT_BONUS}L)")
     scored = videos.withColumn("score", filled_count(YOUTUBE_VIDEOS.columns) + bonus)
@@ -121,15 +146,16 @@ def clean_videos(videos: DataFrame, repair: bool = False) -> Cleaned:
         "lower(final_track) as track",
         "lower(final_artist) as artist",
     )
+    if earlier is not None:
+        records = records.unionByName(earlier.join(videos, "video_id", "left_anti"))
     return Cleaned.of(records, "1")
 
 
-def _match_graph(spellings: DataFrame, threshold: float, task_limit: int) -> MatchGraph:
-    pairs = similar_spellings(spellings, Search(threshold))
-    links = pairs.selectExpr(
-        "first.spelling", "second.spelling as partner", "track_similarity", "artist_similarity"
-    )
-    return MatchGraph.of(links, task_limit)
+def _deduplicate(contenders: Contenders, top_score: int, matches: Matches) -> Outcome:
+    """Step 2. Of the rows that contend within their spelling, far fewer do within their class."""
+    if matches.classes is not None:
+        contenders = Contenders.by_score(matches.classed(contenders.rows), top_score)
+    return remove_duplicates(contenders, matches.graph)
 
 
 def video_duplicates(
@@ -139,12 +165,13 @@ def video_duplicates(
     records = clean_videos(videos)
     spellings, key = _keyed_spellings(records.rows)
     records = records.keyed(key)
-    contenders, graph = concurrently(
+    contenders, matches = concurrently(
         videos.sparkSession,
         lambda: Contenders.by_score(records.rows, records.top_score),
-        lambda: _match_graph(spellings, threshold, task_limit),
+        lambda: match_spellings(spellings, threshold, task_limit),
     )
-    settled = remove_duplicates(contenders, graph).assign(records.rows)
+    outcome = _deduplicate(contenders, records.top_score, matches)
+    settled = outcome.assign(records.classed(matches).rows)
     return settled.selectExpr(
         "id",
         "video_id",
@@ -161,6 +188,9 @@ class Unification:
 
     Without `videos`, only the charts are cleaned. `task_limit` bounds the rows and links of
     one group of near-duplicates that a single task may hold.
+
+    Where `memory` has a table's earlier rows, `charts` or `videos` are only its new ones. The
+    dataset and the counts then cover both, while only the new rows can be traced.
     """
 
     def __init__(
@@ -169,44 +199,67 @@ class Unification:
         videos: DataFrame | None = None,
         threshold: float = DEFAULTS.similarity_threshold,
         task_limit: int = EDGES_PER_TASK,
+        memory: Memory = Memory(),
     ):
         spark = charts.sparkSession
         self.charts = charts
         self.videos = no_rows(spark, YOUTUBE_VIDEOS.columns) if videos is None else videos
-        self._scored = charts.withColumn("score", filled_count(CHART_DATA.columns))
+        scored = charts.withColumn("score", filled_count(CHART_DATA.columns))
+        self._scored = scored if memory.charts is None else scored.unionByName(memory.charts)
         variants, records = concurrently(
-            spark, lambda: _chart_variants(self._scored), lambda: clean_videos(self.videos)
+            spark,
+            lambda: _chart_variants(scored, memory.variants),
+            lambda: clean_videos(self.videos, earlier=memory.videos),
         )
-        spellings, key = _keyed_spellings(variants.rows, records.rows)
+        self._spellings, key = _keyed_spellings(variants.rows, records.rows)
         self._variants, self._videos = variants.keyed(key), records.keyed(key)
-        contenders, self._graph = concurrently(
+        known = None if memory.spellings is None else Known(memory.spellings, memory.links)
+        self._contenders, self.matches = concurrently(
             spark,
             lambda: Contenders.by_score(
-                self._named(self._scored), self._variants.top_score, self._variants.rows
+                self._named(self._scored), variants.top_score, self._variants.rows
             ),
-            lambda: _match_graph(spellings, threshold, task_limit),
+            lambda: match_spellings(self._spellings, threshold, task_limit, known),
+        )
+        self._variants = self._variants.classed(self.matches)
+        self._videos = self._videos.classed(self.matches)
+        self._deduplicated = _deduplicate(self._contenders, variants.top_score, self.matches)
+
+    def memory(self) -> Memory:
+        """All that a later run needs. Its size follows the distinct names, not the chart history."""
+        contenders = self._contenders
+        return Memory(
+            self._variants.with_unnamed,
+            self._fetch(contenders.rows, contenders.at_most),
+            self._videos.with_unnamed,
+            self.matches.classed(self._spellings).withColumnRenamed("spelling", "class"),
+            self.matches.graph.links,
         )
-        self._deduplicated = remove_duplicates(contenders, self._graph)
 
     def _named(self, scored_charts: DataFrame) -> DataFrame:
         names = self._variants.rows.drop("id", "copies", *NAMES)
         return lookup(scored_charts, names, _VARIANT, "inner")
 
-    @cached_property
-    def chart_records(self) -> DataFrame:
-        """The chart rows that survive step 2, with their cleaned names and `spelling`.
+    def _fetch(self, contenders: DataFrame, at_most: int) -> DataFrame:
+        """The scored chart rows of some contenders, without shuffling the chart table.
 
-        The chart table is not shuffled to fetch them. If they are too many to broadcast, it is
-        first cut down: of equal names with the top score, only the first row can survive.
+        If their ids are too many to broadcast, the table is first cut down: of equal names with the
+        top score, only the first row contends.
         """
-        rows, ids = self._scored, self._deduplicated.survivors().select("id")
-        if self._variants.size <= BROADCAST_IDS:
+        rows, ids = self._scored, contenders.select("id")
+        if at_most <= BROADCAST_IDS:
             ids = F.broadcast(ids)
         else:
             top = self._variants.top_score
             firsts = first_by_key(rows.where(f"score = {top}"), _RAW_NAMES, ["id"])
             rows = rows.where(f"score < {top}").unionByName(firsts)
-        return self._named(rows.join(ids, "id", "left_semi")).drop("score")
+        return rows.join(ids, "id", "left_semi")
+
+    @cached_property
+    def chart_records(self) -> DataFrame:
+        """The chart rows that survive step 2, with their cleaned names and `spelling`."""
+        survivors = self._fetch(self._deduplicated.survivors(), self._variants.size)
+        return self._named(survivors).drop("score")
 
     @cached_property
     def _places(self) -> DataFrame:
@@ -231,7 +284,7 @@ class Unification:
     def _merged(self) -> Outcome:
         """The outcome of step 3, in which every taker survives."""
         at_most = self._variants.size + self._videos.size
-        return remove_duplicates(Contenders.by_order(self._places, at_most), self._graph)
+        return remove_duplicates(Contenders.by_order(self._places, at_most), self.matches.graph)
 
     @cached_property
     def dataset(self) -> DataFrame:
@@ -292,7 +345,7 @@ class Unification:
 
     def cross_source_pairs(self) -> DataFrame:
         """Every chart record with every video that it matches, before any merge."""
-        own = self._deduplicated.survivors().selectExpr("spelling", "spelling", "1d", "1d")
+        own = self._deduplicated.survivors().select("spelling", "spelling")
         charts = self.chart_records.selectExpr(
             "spelling",
             "id as chart_id",
@@ -305,7 +358,7 @@ class Unification:
             "final_track as video_track",
             "final_artist as video_artist",
         )
-        reach = lookup(self._graph.links.union(own), charts, ["spelling"], "inner")
+        reach = lookup(self.matches.graph.links.union(own), charts, ["spelling"], "inner")
         return lookup(videos, reach, ["partner"], "inner").select(
             "chart_id",
             "video_row_id",
@@ -313,8 +366,12 @@ class Unification:
             "video_track",
             "chart_artist",
             "video_artist",
-            "track_similarity",
-            "artist_similarity",
+            *(
+                similarity(F.lower(f"chart_{name}"), F.lower(f"video_{name}")).alias(
+                    f"{name}_similarity"
+                )
+                for name in NAMES
+            ),
         )
 
     def _destinations(self, source: str) -> DataFrame:
