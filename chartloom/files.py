@@ -40,6 +40,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A file's or folder's size and time of change, to tell later whether it is still the same."""
+    file_system, location = locate(spark, path)
+    return f"{size(spark, path)}@{file_system.getFileStatus(location).getModificationTime()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = locate(spark, path)

@@ -42,17 +42,19 @@ def deduplicate_chart_history(warehouse: Warehouse) -> DataFrame:
 def purge_expired(
     warehouse: Warehouse, as_of: date, settings: Settings = DEFAULTS
 ) -> dict[schemas.Table, int]:
-    """Drop the predictions and social rows past their retention; returns the rows kept."""
+    """Drop the predictions and social rows past their retention; returns the rows copied for that.
+
+    Delivered rows are moved into day folders by the first purge that meets them. From then on
+    their days expire whole, and no kept row is copied again.
+    """
     periods = {
-        schemas.PREDICTIONS: ("prediction_date", settings.keep_predictions_days),
-        schemas.SOCIAL_READINGS: ("collected_date", settings.keep_social_days),
-        schemas.SOCIAL_METRICS: ("collected_date", settings.keep_social_days),
+        schemas.PREDICTIONS: settings.keep_predictions_days,
+        schemas.SOCIAL_READINGS: settings.keep_social_days,
+        schemas.SOCIAL_METRICS: settings.keep_social_days,
     }
 
     def purge(table: schemas.Table) -> int:
-        column, days = periods[table]
-        oldest_kept = as_of - timedelta(days=days)
-        return warehouse.rewrite(table, lambda rows: rows.where(F.col(column) >= oldest_kept))
+        return warehouse.expire(table, as_of - timedelta(days=periods[table]))
 
     return for_each(warehouse.spark, filter(warehouse.exists, periods), purge)
 

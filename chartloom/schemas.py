@@ -183,6 +183,10 @@ CLEANED_MUSIC_DATA = Table(
     key=("source", "source_id"),
 )
 
+DATASET_CHANGES = Table(
+    "dataset_changes", {"change": TEXT, **CLEANED_MUSIC_DATA.columns}, key=CLEANED_MUSIC_DATA.key
+)
+
 ARTISTS = Table(
     "artists",
     {
@@ -291,6 +295,7 @@ SOCIAL_READINGS = Table(
     key=("reading_id",),
     unique=(_SOCIAL_DAY,),
     foreign_keys=_OF_TRACK,
+    dated_by="collected_date",
     landed=True,
 )
 
@@ -344,6 +349,7 @@ PREDICTIONS = Table(
     },
     required=("id", "track_id", "model_name", "model_version", "prediction_date"),
     foreign_keys=_OF_TRACK,
+    dated_by="prediction_date",
 )
 
 ENGINEERED_FEATURES = Table(
@@ -451,6 +457,13 @@ CATALOG_RUN_CHANGES = Table(
     key=("run_id",),
 )
 
+# How much of a run has landed: its latest landed_at, and its rows with their repeats.
+LANDING_MARK = {"landed_until": TIME, "landed_rows": INT}
+
+CATALOG_LANDINGS = Table(
+    "catalog_landings", {"run_id": INT, "collection_time": TIME, **LANDING_MARK}, key=("run_id",)
+)
+
 CATALOG_RUNS = Table(
     "catalog_runs",
     {
@@ -461,6 +474,23 @@ CATALOG_RUNS = Table(
         "artists_collected": INT,
     },
     key=("run_id",),
+    provenance={**LANDING_MARK, "responses": INT},
+)
+
+CATALOG_LATE_RESPONSES = Table(
+    "catalog_late_responses", {**_RUN, "endpoint": TEXT, "landed_at": TIME}, key=("response_id",)
+)
+
+LATE_EFFECTS = ("tracks_gained", "tracks_lost", "tracks_changed")
+
+CATALOG_LATE_RUNS = Table(
+    "catalog_late_runs",
+    {
+        **dict.fromkeys(("run_id", "responses", "late_responses", *LATE_EFFECTS), INT),
+        "needs_reload": FLAG,
+    },
+    key=("run_id",),
+    provenance={"landed_rows": INT},
 )
 
 LATEST_VIDEO_DETAILS = Table(
@@ -527,6 +557,7 @@ ALL_TABLES = (
     YOUTUBE_TRENDING,
     YOUTUBE_SEARCH_RESULTS,
     CLEANED_MUSIC_DATA,
+    DATASET_CHANGES,
     SOCIAL_METRICS,
     ENGINEERED_FEATURES,
     MODEL_EXPERIMENTS,
@@ -535,8 +566,11 @@ ALL_TABLES = (
     TRAINING_EXAMPLES,
     COLLECTION_LOG,
     UNREADABLE_FILES,
+    CATALOG_LANDINGS,
     CATALOG_RUNS,
     CATALOG_RUN_CHANGES,
+    CATALOG_LATE_RESPONSES,
+    CATALOG_LATE_RUNS,
     LATEST_VIDEO_DETAILS,
     SOCIAL_INTERVAL_TRACKS,
     SOCIAL_INTERVALS,

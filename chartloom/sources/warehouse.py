@@ -5,6 +5,10 @@ numbered folder `<target>/<table>/<number>-<kind>`, which counts only once Spark
 `_SUCCESS` marker there. So a failed write leaves the table as it was, and a load costs as
 much as its batch, not as much as the table. One job at a time may write to a table.
 
+In a dated table each change has a folder per day, and two more kinds of change act on whole days:
+`days` stands for all earlier rows of the days that it holds, and `from<date>` expires all earlier
+days before that date. Neither copies a day that it does not change.
+
 Beside a folder lie small notes on it: its highest ids, and the responses that it loaded. A note
 only saves a scan; if one is missing, the folder itself is read.
 """
@@ -13,6 +17,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from copy import copy
 from datetime import UTC, date, datetime
@@ -27,19 +32,20 @@ from chartloom.functions.parsing import parse_day
 from chartloom.operators.keyed import last_by_key
 from chartloom.operators.ordering import unique_id
 from chartloom.operators.staging import gather_by
-from chartloom.schemas import CATALOG_TABLES, INT, TEXT, Table, ddl, no_rows
+from chartloom.schemas import CATALOG_TABLES, DATE, INT, TEXT, Table, ddl, no_rows
 from chartloom.session import concurrently, for_each, scratch_path
 
 log = logging.getLogger(__name__)
 
-# Every so many upserts, a table is compacted if they have come to this share of its bytes.
-# The share keeps a stream of small changes from rewriting a huge table again and again.
+# Every so many upserts, their days are compacted. A table without days is written whole, and so
+# only if the upserts have come to this share of its bytes.
 UPSERTS_BETWEEN_CHECKS = 16
 SHARE_WORTH_COMPACTING = 0.1
 
 _DAY = "stored_day"
 _RESPONSE = {"response_id": INT}
 _FILE = {"landed_file": TEXT}
+_EXPIRY = "from"
 
 
 class _Change(NamedTuple):
@@ -52,12 +58,56 @@ class _Change(NamedTuple):
         number, kind = path.rpartition("/")[2].split("-")
         return cls(int(number), kind, path)
 
+    @property
+    def oldest_kept(self) -> date | None:
+        is_expiry = self.kind.startswith(_EXPIRY)
+        return date.fromisoformat(self.kind.removeprefix(_EXPIRY)) if is_expiry else None
+
+
+class _DayFolder(NamedTuple):
+    change: _Change
+    day: date | None
+    path: str
+
+
+class News(NamedTuple):
+    """A table's `rows` since some version, or all if it `starts_over`, and its `version` now."""
+
+    rows: DataFrame
+    version: list[str]
+    starts_over: bool
+
 
 def _day_of(table: Table) -> Column:
     is_text = table.columns[table.dated_by] == TEXT
     return parse_day(table.dated_by) if is_text else F.col(table.dated_by).cast("date")
 
 
+def _on_days(days: Collection[date | None]) -> Column:
+    """Whether a row is stored under one of these days; None stands for the rows without any."""
+    return F.coalesce(F.col(_DAY).isin(*(str(day) for day in days if day)), F.lit(None in days))
+
+
+def _outdated(folders: list[_DayFolder], changes: list[_Change]) -> list[_DayFolder]:
+    """The day folders that a later change has rewritten or expired."""
+    rewritten = {day: change.number for change, day, _ in folders if change.kind == "days"}
+    oldest_kept, cut = {}, date.min
+    for change in reversed(changes):
+        oldest_kept[change], cut = cut, max(cut, change.oldest_kept or cut)
+    return [
+        folder
+        for folder in folders
+        if folder.change.number < rewritten.get(folder.day, 0)
+        or (folder.day or date.min) < oldest_kept[folder.change]
+    ]
+
+
+def _open_upserts(changes: list[_Change]) -> list[_Change]:
+    """The upserts that no compaction has folded into their days yet."""
+    folded = max((change.number for change in changes if change.kind == "days"), default=0)
+    return [change for change in changes if change.kind == "upsert" and change.number > folded]
+
+
 def _highest_ids(table: Table) -> list[Column]:
     names = [name for name in ("id", *table.foreign_keys) if name in table.columns]
     return [F.greatest(F.max(name), F.lit(0)).alias(name) for name in names]
@@ -81,7 +131,8 @@ def _json_parts(report: dict[str, Any]) -> Iterator[str]:
 class Warehouse:
     """The tables in `source` with the changes recorded in `target`.
 
-    Without a target, changes go to a fresh folder under `spark.checkpoint.dir`.
+    Without a target, changes go to a fresh folder under `spark.checkpoint.dir`. Such a warehouse
+    is not `lasting`, so the jobs keep nothing in it that only a later run would use.
     """
 
     def __init__(self, spark: SparkSession, source: str, target: str | None = None):
@@ -90,6 +141,7 @@ class Warehouse:
         self.spark = spark
         self.source = source.rstrip("/")
         self.target = (target or scratch_path(spark, "tables")).rstrip("/")
+        self.lasting = target is not None
         self._left_out: Collection[str] = ()
 
     def without_files(self, paths: Collection[str]) -> Warehouse:
@@ -115,6 +167,21 @@ class Warehouse:
         """
         return self._assemble(table, table.layout(provenance), days=days)
 
+    def read_since(self, table: Table, version: list[str], kinds: Collection[str]) -> News:
+        """The rows written since an earlier call returned `version`, from their folders alone.
+
+        If anything but writes of these `kinds` has happened to the table, it is read whole.
+        """
+        changes = self._live_changes(table)
+        now = [
+            f"{number}-{kind if number else files.stamp(self.spark, path)}"
+            for number, kind, path in changes
+        ]
+        later = changes[len(version) :]
+        goes_on = now[: len(version)] == version and all(change.kind in kinds for change in later)
+        rows = self._assemble(table, table.columns, changes=later if goes_on else changes)
+        return News(rows, now, not goes_on)
+
     def loaded(self, table: Table) -> DataFrame:
         """The `response_id` of every row delivered or appended, even if it was removed since."""
         noted = self._folders(table, ".loaded/_SUCCESS")
@@ -191,16 +258,47 @@ class Warehouse:
         return written
 
     def compact(self, table: Table) -> int:
-        """Write the current rows as one folder, so that reading them is a plain scan again."""
-        return self.rewrite(table, lambda rows: rows)
+        """Fold the changes together, so that reading the table is a plain scan again.
+
+        Of a dated table, only the days that have an upsert or several folders are written.
+        """
+        changes = self._live_changes(table)
+        if table.landed or not (table.dated_by and changes):
+            return self.rewrite(table, lambda rows: rows)
+        folders = self._day_folders(table, changes)
+        live = {*folders} - {*_outdated(folders, changes)}
+        days = {day for day, count in Counter(folder.day for folder in live).items() if count > 1}
+        days |= {folder.day for folder in live if folder.change.kind == "upsert"}
+        if not days:
+            return 0
+        rows = self._assemble(table, table.layout(provenance=True) | {_DAY: DATE})
+        return self._write(table, "days", rows.where(_on_days(days)))
+
+    def expire(self, table: Table, oldest_kept: date) -> int:
+        """Drop a dated table's days before `oldest_kept`; returns the rows that had to be copied.
+
+        Those are only the delivered rows that are not in day folders yet.
+        """
+        changes, is_kept = self._live_changes(table), _day_of(table) >= oldest_kept
+        if any(not change.number for change in changes):
+            return self.rewrite(table, lambda rows: rows.where(is_kept))
+        kind, layout = f"{_EXPIRY}{oldest_kept}".replace("-", ""), table.layout(provenance=True)
+        if not (table.landed and self._delivered(table)):
+            return self._write(table, kind, no_rows(self.spark, layout))
+        later = self._uncovered(table, self._landed(table, layout))
+        return self._write(table, kind, later.where(is_kept), later.select(*_FILE).distinct())
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders that are no longer read: older states, and what failed writes left behind.
+        """The folders that are no longer read: older states, rewritten and expired days, and what
+        failed writes left behind.
 
         The library never deletes them. The notes beside them must stay.
         """
-        live = {change.number for change in self._live_changes(table)}
-        return [change.path for change in self._folders(table, "") if change.number not in live]
+        changes = self._live_changes(table)
+        live = {change.number for change in changes}
+        whole = [change for change in self._folders(table, "") if change.number not in live]
+        days = _outdated(self._day_folders(table, changes), changes)
+        return [folder.path for folder in (*whole, *days)]
 
     def export(self, folder: str, *tables: Table) -> None:
         """Write the current rows of the tables as `<folder>/<table>.parquet`, which must be new."""
@@ -253,17 +351,31 @@ class Warehouse:
 
     def _worth_compacting(self, table: Table) -> bool:
         changes = self._live_changes(table)
-        upserts = [change for change in changes if change.kind == "upsert"]
+        upserts = _open_upserts(changes)
         if len(upserts) % UPSERTS_BETWEEN_CHECKS:
             return False
+        if table.dated_by:
+            return True
         sizes = {change: files.size(self.spark, change.path) for change in changes}
         return sum(map(sizes.get, upserts)) >= SHARE_WORTH_COMPACTING * sum(sizes.values())
 
     def _folders(self, table: Table, holding: str) -> list[_Change]:
-        pattern = "[0-9]*-{replace,append,upsert}" + holding
+        pattern = "[0-9]*-{replace,append,upsert,days," + _EXPIRY + 8 * "?" + "}" + holding
         paths = files.matching(self.spark, f"{self.target}/{table.name}", pattern)
         return [_Change.at(path.removesuffix(holding)) for path in paths]
 
+    def _day_folders(self, table: Table, changes: list[_Change]) -> list[_DayFolder]:
+        """The day folders of some changes, in the order in which they were written."""
+        if not (table.dated_by and changes):
+            return []
+        found, by_path = [], {change.path: change for change in changes}
+        for path in files.matching(self.spark, f"{self.target}/{table.name}", f"*/{_DAY}=*"):
+            parent, _, day = path.rpartition(f"/{_DAY}=")
+            if parent in by_path:
+                day = date.fromisoformat(day) if day[0].isdigit() else None
+                found.append(_DayFolder(by_path[parent], day, path))
+        return found
+
     def _changes(self, table: Table) -> list[_Change]:
         return self._folders(table, "/_SUCCESS")
 
@@ -293,12 +405,11 @@ class Warehouse:
         if not table.dated_by:
             return self._scan(paths, layout)
         if paths == [self.source_path(table)]:
-            rows, day = self._scan(paths, layout), F.col(table.dated_by)
-            day = day if layout[table.dated_by] == TEXT else _day_of(table)
+            rows = self._scan(paths, layout).withColumn(_DAY, _day_of(table))
+            day = F.col(table.dated_by if layout[table.dated_by] == TEXT else _DAY)
         else:
-            rows = self._scan(paths, layout | {_DAY: "date"}, ignoreInvalidPartitionPaths=True)
-            day = F.col(_DAY)
-        return (rows if days is None else rows.where(day.isin(*map(str, days)))).select(*layout)
+            rows, day = self._scan(paths, layout, ignoreInvalidPartitionPaths=True), F.col(_DAY)
+        return rows if days is None else rows.where(day.isin(*map(str, days)))
 
     def _landed(self, table: Table, layout: dict[str, str]) -> DataFrame:
         """The delivered rows, each with its file's path within the table's folder."""
@@ -306,37 +417,62 @@ class Warehouse:
         return self._scan([self.source_path(table)], layout).withColumn(*_FILE, within)
 
     def _covered_files(self, table: Table) -> DataFrame:
-        """The landed files that the table's last replacement stands for."""
+        """The landed files that the table's last replacement and the expiries since stand for."""
         replaced = {*self._live_changes(table)} & {*self._folders(table, ".covers")}
         return self._scan([f"{change.path}.covers" for change in replaced], _FILE)
 
+    def _uncovered(self, table: Table, landed: DataFrame) -> DataFrame:
+        return landed.join(self._covered_files(table), list(_FILE), "left_anti")
+
     def _assemble(
         self,
         table: Table,
-        layout: dict[str, str],
+        columns: dict[str, str],
         base_values: dict[str, str] | None = None,
         days: Collection[date] | None = None,
         landed: DataFrame | None = None,
+        changes: list[_Change] | None = None,
     ) -> DataFrame:
-        changes, scan = self._live_changes(table), partial(self._scan_days, table, layout, days)
-        base, appended, upserted = (
-            [change.path for change in changes if change.kind == kind]
-            for kind in ("replace", "append", "upsert")
-        )
+        changes = self._live_changes(table) if changes is None else changes
+        layout = columns | {_DAY: DATE} if table.dated_by else columns
+        is_plain = all(change.kind in ("replace", "append") for change in changes)
+        folders = [] if is_plain else self._day_folders(table, changes)
+        outdated = ["/".join(old.path.split("/")[-2:]) for old in _outdated(folders, changes)]
+
+        def scan(parts: list[_Change]) -> DataFrame:
+            rows = self._scan_days(table, layout, days, [change.path for change in parts])
+            if parts and not parts[0].number:
+                rewritten = {folder.day for folder in folders if folder.change.kind == "days"}
+                return rows.where(~_on_days(rewritten)) if rewritten else rows
+            within = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+            return rows.where(~within.isin(*outdated)) if parts and outdated else rows
+
+        base = [change for change in changes if change.kind == "replace"]
         rows = scan(base)
         for name, value in (base_values or {}).items():
             rows = rows.withColumn(name, F.expr(f"cast({value} as {layout[name]})"))
-        if table.landed and self._delivered(table) and base != [self.source_path(table)]:
-            landed = self._landed(table, layout) if landed is None else landed
-            later = landed.join(self._covered_files(table), list(_FILE), "left_anti")
+        if table.landed and self._delivered(table) not in ([], base):
+            landed = self._landed(table, columns) if landed is None else landed
+            later = self._uncovered(table, landed)
+            if table.dated_by:
+                later = later.withColumn(_DAY, _day_of(table))
+                later = later if days is None else later.where(_on_days(days))
             rows = rows.union(later.select(*layout))
-        if appended:
-            rows = rows.union(scan(appended))
-        if not upserted:
-            return rows
-        newer = scan(upserted)
-        if len(upserted) > 1:
+        if added := [change for change in changes if change.kind not in ("replace", "upsert")]:
+            rows = rows.union(scan(added))
+        if upserts := _open_upserts(changes):
+            touched = {folder.day for folder in folders if folder.change in upserts}
+            rows = self._overlaid(table, rows, scan(upserts), len(upserts), touched)
+        return rows.select(*columns)
+
+    @staticmethod
+    def _overlaid(
+        table: Table, rows: DataFrame, newer: DataFrame, upserts: int, days: set[date | None]
+    ) -> DataFrame:
+        """`rows` under the `newer` rows of some upserts. Only their `days` take part in the join."""
+        if upserts > 1:
             dated = newer.selectExpr("*", "_metadata.file_path as _written")
-            newer = last_by_key(dated, table.key, ["_written"])
-        kept = rows.join(newer.select(*table.key), list(table.key), "left_anti")
-        return kept.select(*layout).union(newer.select(*layout))
+            newer = last_by_key(dated, table.key, ["_written"]).drop("_written")
+        is_touched = _on_days(days) if table.dated_by else F.lit(True)
+        kept = rows.where(is_touched).join(newer.select(*table.key), list(table.key), "left_anti")
+        return rows.where(~is_touched).unionByName(kept).unionByName(newer)
