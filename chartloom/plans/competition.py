@@ -3,9 +3,11 @@
 A rival counts once however many genres it shares, so counts per genre cannot simply be added,
 and pairing the tracks of a popular genre would be quadratic. Instead the releases are counted
 per day for every *subset* of their genres, and inclusion-exclusion gives the exact number of
-rivals. Only the rare artists with too many genres to list their subsets are joined genre by
-genre, and even they as totals per genre list and day rather than as tracks. A crowded genre and
-day is split over many tasks.
+rivals.
+
+Some artists have too many genres to list their subsets. For them, each day's genre lists are
+numbered, and every genre gets a bitmap of the lists that have it. The union of a list's bitmaps
+holds each rival once, so no list is ever paired with another.
 """
 
 from __future__ import annotations
@@ -14,16 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.parsing import parse_list
+from chartloom.operators import bitmaps
 from chartloom.operators.keyed import lookup, union_all
-from chartloom.operators.staging import stage_measured
-from chartloom.operators.tiles import split_crowded
+from chartloom.operators.ordering import running_total
+from chartloom.operators.staging import stage, stage_measured
+from chartloom.session import task_count
 
 WEEK_DAYS = 7
 MOST_GENRES_FOR_SUBSETS = 8
-RIVALS_PER_TILE = 500
+
+# A day with more genre lists than this has several blocks of bitmaps, which bounds each of them.
+LISTS_PER_BLOCK = 32_768
 
 _CELL = ["genres", "release_date"]
-_MEETING = ["genre", "day"]
+_BLOCK = ["day", "block"]
 _SUMS = ("sum(releases) as releases", "sum(strength) as strength")
 
 
@@ -57,29 +63,43 @@ def _rivals_by_subsets(cells: DataFrame) -> DataFrame:
     return lookup(asking, weekly, ["shared", "release_date"], "inner").drop("shared")
 
 
-def _rivals_by_genre(cells: DataFrame, rivals: DataFrame, rivals_per_tile: int) -> DataFrame:
-    """Each cell's rivals among `rivals`, met under the first genre that the two share."""
-    days = f"transform(sequence(0, {WEEK_DAYS - 1}), back -> date_sub(release_date, back))"
-    per_genre = cells.selectExpr(*_CELL, "explode(genres) as genre")
-    asking = per_genre.selectExpr("*", f"explode({days}) as day")
-    offered = rivals.selectExpr(
-        "genres as rival_genres",
-        "release_date as day",
-        "explode(genres) as genre",
-        "releases",
-        "strength",
+def _numbered(rivals: DataFrame, lists_per_block: int) -> DataFrame:
+    """The rival cells, each with a `position` of its own in a `block` of its `day`."""
+    numbered = running_total(rivals, ["release_date"], ["genres"], F.lit(1), "number")
+    return stage(
+        numbered.selectExpr(
+            "* except (release_date, number)",
+            "release_date as day",
+            f"(number - 1) div {lists_per_block} as block",
+            f"(number - 1) % {lists_per_block} as position",
+        )
     )
-    asking, offered = split_crowded(asking, offered, _MEETING, "rival_genres", rivals_per_tile)
-    met = lookup(asking, offered.hint("merge"), [*_MEETING, "tile"], "inner")
-    first_shared = met.where("genre = array_min(array_intersect(genres, rival_genres))")
-    return first_shared.select(*_CELL, "releases", "strength")
+
+
+def _bitmaps_met(cells: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Each cell with the `bitmap` of rivals for every genre of it and every block of its week."""
+    by_genre = numbered.withColumn("genre", F.explode("genres"))
+    days = f"transform(sequence(0, {WEEK_DAYS - 1}), back -> date_sub(release_date, back))"
+    asking = cells.repartition(task_count(cells.sparkSession), *_CELL)
+    asking = asking.selectExpr(*_CELL, "explode(genres) as genre")
+    asking = asking.selectExpr("*", f"explode({days}) as day")
+    return lookup(asking, bitmaps.collect(by_genre, ["genre", *_BLOCK]), ["genre", "day"], "inner")
+
+
+def _rivals_by_bitmaps(cells: DataFrame, rivals: DataFrame, lists_per_block: int) -> DataFrame:
+    """Each cell's rivals among `rivals`, as one term per day and block."""
+    numbered, amounts = _numbered(rivals, lists_per_block), ["releases", "strength"]
+    met = _bitmaps_met(cells, numbered).groupBy(*_CELL, *_BLOCK)
+    met = met.agg(bitmaps.union("bitmap").alias("bitmap"))
+    weighed = lookup(met, bitmaps.slices(numbered, _BLOCK, amounts), _BLOCK, "inner")
+    return weighed.select(*_CELL, *(bitmaps.total("bitmap", name).alias(name) for name in amounts))
 
 
 def release_competition(
     tracks: DataFrame,
     artists: DataFrame,
     most_genres: int = MOST_GENRES_FOR_SUBSETS,
-    rivals_per_tile: int = RIVALS_PER_TILE,
+    lists_per_block: int = LISTS_PER_BLOCK,
 ) -> DataFrame:
     """Per track: its rivals, released on its day or in the six before with a shared genre.
 
@@ -102,8 +122,8 @@ def release_competition(
     terms = [_rivals_by_subsets(narrow)]
     if measured["wide"]:
         wide = cells.where(f"array_size(genres) > {most_genres}")
-        terms.append(_rivals_by_genre(cells, wide, rivals_per_tile))
-        terms.append(_rivals_by_genre(wide, narrow, rivals_per_tile))
+        terms.append(_rivals_by_bitmaps(cells, wide, lists_per_block))
+        terms.append(_rivals_by_bitmaps(wide, narrow, lists_per_block))
     totals = union_all(terms).groupBy(*_CELL).agg(*map(F.expr, _SUMS))
 
     no_rivals = "if(release_date is null, null, 0)"

@@ -1,5 +1,6 @@
 """The keyed, ordering, as-of and staging operators."""
 
+import json
 from datetime import date
 from itertools import accumulate
 from random import Random
@@ -13,6 +14,7 @@ from chartloom.operators import keyed, ordering
 from chartloom.operators.as_of import values_as_of
 from chartloom.operators.staging import stage, stage_measured, stage_result, temporary_stages
 from chartloom.operators.tiles import split_crowded
+from chartloom.plans import competition
 from chartloom.plans.catalog_upserts import upsert_artists
 from chartloom.plans.competition import release_competition
 from chartloom.queries import stated_in_sql
@@ -128,6 +130,29 @@ def test_rivals_are_the_same_by_subsets_and_genre_by_genre(warehouse, most_genre
     assert_same_rows(release_competition(tracks, artists, most_genres, per_tile), expected)
 
 
+def test_artists_with_many_genres_meet_bitmaps_and_not_each_other(spark, monkeypatch):
+    joined, bitmaps_met = {}, competition._bitmaps_met
+
+    def count_and_meet(*arguments):
+        met = bitmaps_met(*arguments)
+        joined[size] = joined.get(size, 0) + met.count()
+        return met
+
+    monkeypatch.setattr(competition, "_bitmaps_met", count_and_meet)
+    for size in (300, 1_200):
+        random = Random(size)
+        genres = [{*map(str, random.sample(range(150), 10))} for _ in range(size)]
+        rows = [(number, json.dumps([*own]), number % 101) for number, own in enumerate(genres)]
+        artists = frame(spark, rows, "id bigint, genres string, popularity bigint")
+        day = "date '2025-06-01' + int(id % 2) as release_date"
+        found = release_competition(artists.selectExpr("id", "id as artist_id", day), artists)
+        for track, count, score in tuples_of(found):
+            others = (other for other in range(size) if other != track and other % 2 <= track % 2)
+            weights = [100 + other % 101 for other in others if genres[track] & genres[other]]
+            assert (count, score) == (len(weights), sum(weights) / 100)
+    assert joined[1_200] < 4.1 * joined[300]
+
+
 def test_a_crowded_key_is_dealt_into_tiles_and_keeps_all_its_pairs(spark):
     seeking = spark.range(30).selectExpr("id % 3 as key", "id as seeker")
     offered = spark.range(403).selectExpr("if(id < 400, 0L, 1L) as key", "id as offer")
