@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import logging
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from chartloom.jobs.cleaning_index import unify_from_index
+from chartloom.operators.keyed import CHANGES, compare_versions
+from chartloom.operators.staging import stage_measured
 from chartloom.plans.audits import dataset_checks
 from chartloom.plans.unify import Unification
-from chartloom.schemas import CHART_DATA, CLEANED_MUSIC_DATA, YOUTUBE_VIDEOS, no_rows
+from chartloom.schemas import (
+    CHART_DATA,
+    CLEANED_MUSIC_DATA,
+    DATASET_CHANGES,
+    YOUTUBE_VIDEOS,
+    no_rows,
+)
 from chartloom.settings import DEFAULTS, Settings
 from chartloom.sources.warehouse import Warehouse
 
@@ -30,9 +39,10 @@ def save_dataset(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Replace `cleaned_music_data`; returns the dataset and what became of every input row.
 
-    An empty dataset is not written, so an outage upstream cannot wipe the last good one.
+    An empty dataset is not written, so an outage upstream cannot wipe the last good one. A lasting
+    warehouse keeps an index, so that only its first run cleans and matches all history.
     """
-    run = unify(warehouse, settings)
+    run = (unify_from_index if warehouse.lasting else unify)(warehouse, settings)
     if run.is_empty:
         dataset, final = no_rows(warehouse.spark, CLEANED_MUSIC_DATA.columns), 0
     else:
@@ -53,6 +63,34 @@ def save_dataset(
     return dataset, counts
 
 
+class Refresh(NamedTuple):
+    """Every record of the old or the new dataset with its `change`, and the refresh's report."""
+
+    records: DataFrame
+    report: dict[str, Any]
+
+
+def refresh_dataset(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Refresh:
+    """Bring `cleaned_music_data` up to date with the loads since the cleaner last ran.
+
+    The result equals a build from all rows, so a record can also vanish or return. What differs
+    replaces `dataset_changes`, for consumers that apply changes. The dataset is written last, so a
+    failure leaves it as it was. Nothing is written if nothing differs, or if no record is left.
+    """
+    run, table = unify_from_index(warehouse, settings), CLEANED_MUSIC_DATA
+    records, counts = stage_measured(
+        compare_versions(warehouse.read(table), table.conform(run.dataset), table.key),
+        **{change: f"count_if(change = '{change}')" for change in CHANGES},
+    )
+    replaced = not run.is_empty and sum(counts.values()) > counts["kept"]
+    if replaced:
+        warehouse.replace(DATASET_CHANGES, records.where("change != 'kept'"))
+        warehouse.replace(table, records.where("change != 'removed'"))
+    report = counts | {"spellings_searched": run.matches.searched, "replaced": replaced}
+    warehouse.write_report("refresh", report)
+    return Refresh(records, report)
+
+
 def run_cleaning(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict[str, Any]:
     """Clean without loading. Saves a report with sample rows, and returns its figures."""
     dataset, counts = save_dataset(warehouse, settings)

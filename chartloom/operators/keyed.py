@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CHANGES = ("added", "removed", "changed", "kept")
+
 
 def _one_by_key(
     pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: dict[str, str]
@@ -70,6 +72,22 @@ def later_rows(
     return compared.where(f"_held is null or {place} > _held").drop("_held")
 
 
+def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every key of either version with its `change`, and its new values unless it was removed.
+
+    Both sides have the same columns and one row per key. Nulls equal each other.
+    """
+    values = F.struct(*(f"`{column}`" for column in new.columns if column not in key))
+    both = old.select(*key, values.alias("_old")).join(
+        new.select(*key, values.alias("_new")), list(key), "full"
+    )
+    change = """case when _old is null then 'added' when _new is null then 'removed'
+                     when _old = _new then 'kept' else 'changed' end as change"""
+    return both.selectExpr(change, *key, "coalesce(_new, _old) as _row").select(
+        "change", *key, "_row.*"
+    )
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a table with few rows per key.
 
