@@ -13,8 +13,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.jobs.catalog_landings import landed_runs, rows_of_runs, stale_runs
 from chartloom.jobs.intake import quarantine, take_in
-from chartloom.operators.keyed import last_by_key, lookup
+from chartloom.operators.keyed import lookup
 from chartloom.operators.staging import stage, stage_measured
 from chartloom.plans import catalog_runs
 from chartloom.plans import catalog_upserts as upserts
@@ -25,6 +26,7 @@ from chartloom.schemas import (
     CATALOG_PAYLOADS,
     CATALOG_RUN_CHANGES,
     CATALOG_RUNS,
+    LANDING_MARK,
     TRACKS,
 )
 from chartloom.session import concurrently, for_each
@@ -76,20 +78,28 @@ def ingest_catalog(
     first: date = date.min,
     last: date = date.max,
     replay: bool = False,
+    catch_up: bool = False,
 ) -> dict[str, Any]:
     """Load each new run's chart tracks and new releases with their artists and audio features.
 
     A run is taken whole if it began from `first` to `last` and is not yet in `catalog_runs`,
     which gets its summary once everything else is written. What it changed goes to
-    `catalog_run_changes`. `replay` takes the runs that were loaded before too, for responses
-    that landed after that. Returns the report.
+    `catalog_run_changes`. Returns the report.
+
+    Responses that land after their run was loaded are always reported (see `catalog_landings`).
+    With `catch_up` they are applied too: the earliest run that they change is loaded again, and
+    so is every loaded run after it, whose values must stay on top. `replay` loads the period's
+    runs again in any case.
     """
     payloads = warehouse.read(CATALOG_PAYLOADS)
-    runs = payloads.groupBy("run_id").agg(F.min("fetched_at").alias("collection_time"))
-    runs = runs.where(fetched_on(first, last, "collection_time"))
-    runs = stage(runs if replay else runs.join(warehouse.read(CATALOG_RUNS), "run_id", "left_anti"))
-    since = payloads.where(fetched_on(first, date.max))
-    intake = take_in(catalog.catalog_responses(lookup(since, runs, ["run_id"], "left_semi")))
+    landed = landed_runs(warehouse, payloads)
+    stale = stale_runs(warehouse, payloads, landed, settings)
+    wanted = f"({replay} or known is null) and {fetched_on(first, last, 'collection_time')}"
+    if catch_up and stale.to_reload:
+        wanted += f" or known and collection_time >= timestamp_ntz '{stale.reload_from}'"
+    known = warehouse.read(CATALOG_RUNS).selectExpr("run_id", "true as known")
+    runs, rows = rows_of_runs(payloads, landed.join(known, "run_id", "left").where(wanted))
+    intake = take_in(catalog.catalog_responses(rows))
     responses = intake.responses
     found, counts = stage_measured(
         catalog_runs.tracks_to_load(responses, settings),
@@ -102,12 +112,18 @@ def ingest_catalog(
         lambda: _save_runs(warehouse, runs, saved, responses, settings),
         lambda: quarantine(warehouse, CATALOG_PAYLOADS, responses),
     )
-    loaded = warehouse.upsert(CATALOG_RUNS, catalog_runs.run_summary(responses, found))
+    marks = responses.groupBy("run_id").agg(F.count("*").alias("responses"))
+    marks = marks.join(runs.select("run_id", *LANDING_MARK), "run_id")
+    summary = catalog_runs.run_summary(responses, found)
+    loaded = warehouse.upsert(CATALOG_RUNS, summary.join(marks, "run_id"))
     sizes = for_each(warehouse.spark, _TABLES, lambda table: warehouse.read(table).count())
     report = {
         "runs": loaded,
         **counts,
         "skipped_responses": intake.skipped,
+        "runs_with_late_responses": stale.with_late_responses,
+        "runs_to_reload": stale.to_reload,
+        "caught_up": catch_up,
         "table_rows": {table.name: size for table, size in sizes.items()},
     }
     warehouse.write_report("catalog_ingest", report)
@@ -138,8 +154,7 @@ def _save_runs(
         "artist_urls as external_urls",
     )
     in_run = ["run_id", "spotify_id"]
-    fetched = last_by_key(catalog.audio_feature_rows(responses), in_run, catalog.ITEM_ORDER)
-    fetched = fetched.join(records.select(*in_run, "seq"), in_run)
+    fetched = catalog_runs.run_features(responses).join(records.select(*in_run, "seq"), in_run)
     artists = _artist_changes(warehouse, credits)
     account = run_changes(
         runs, records, artists.artist_ids, fetched, warehouse.read, settings.high_popularity

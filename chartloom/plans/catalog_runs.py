@@ -134,6 +134,12 @@ def tracks_to_load(responses: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return dated.selectExpr("*", "struct(started_at, run_id, visit) as seq")
 
 
+def run_features(responses: DataFrame) -> DataFrame:
+    """The last audio features that each run fetched for a track."""
+    fetched = catalog.audio_feature_rows(responses)
+    return last_by_key(fetched, ["run_id", "spotify_id"], catalog.ITEM_ORDER)
+
+
 def run_summary(payloads: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per run: its start, the markets it tried, and the tracks and artists in its `run_tracks`."""
     market = f"if(endpoint in {_MARKET_ENDPOINTS}, request_arg, null)"
