@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom import schemas
 from chartloom.jobs import (
     catalog_ingest,
+    catalog_landings,
     chart_ingest,
     cleaning_run,
     daily,
@@ -129,7 +130,15 @@ def _load_catalog(warehouse: Warehouse, args: argparse.Namespace) -> None:
     if args.only:
         _CATALOG_PARTS[args.only](warehouse)
     else:
-        catalog_ingest.ingest_catalog(warehouse, args.settings, args.since, args.until, args.replay)
+        catalog_ingest.ingest_catalog(
+            warehouse, args.settings, args.since, args.until, args.replay, args.catch_up
+        )
+
+
+def _late_responses(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the catalogue responses that miss a daily load, and show the runs that they change."""
+    runs = catalog_landings.report_daily_latecomers(warehouse, args.settings)
+    _show(runs.where("needs_reload").orderBy("loaded_at", "run_id"))
 
 
 def _load_social(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -158,6 +167,11 @@ def _clean(warehouse: Warehouse, args: argparse.Namespace) -> None:
         raise JobFailed("there are no records to clean")
 
 
+def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring the unified dataset up to date with the loads since, and record what changed."""
+    log.info("refresh: %s", cleaning_run.refresh_dataset(warehouse, args.settings).report)
+
+
 def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run the quality checks on the saved unified dataset."""
     if not warehouse.exists(schemas.CLEANED_MUSIC_DATA):
@@ -194,7 +208,7 @@ def _purge(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rewrite a table as one folder, and list the folders that it no longer needs."""
+    """Fold a table's changes together, and list the folders that it no longer needs."""
     warehouse.compact(_TABLES[args.table])
     print(*warehouse.superseded(_TABLES[args.table]), sep="\n")
 
@@ -296,6 +310,7 @@ def _parser() -> argparse.ArgumentParser:
     catalog_load = command(_load_catalog)
     catalog_load.add_argument("--only", choices=_CATALOG_PARTS)
     catalog_load.add_argument("--replay", action="store_true", help="load known runs again")
+    catalog_load.add_argument("--catch-up", action="store_true", help="apply late responses too")
     for load, what in ((catalog_load, "runs began"), (command(_load_social), "readings came in")):
         for option, end, default in (("--since", "first", date.min), ("--until", "last", date.max)):
             load.add_argument(
@@ -310,7 +325,9 @@ def _parser() -> argparse.ArgumentParser:
     for job in (
         _load_video_metrics,
         _screen,
+        _late_responses,
         _clean,
+        _refresh,
         _check,
         _link,
         _features,

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from chartloom import schemas
 from chartloom.functions.parsing import parse_list
-from chartloom.jobs import chart_ingest, full_run, maintenance, social_ingest
+from chartloom.jobs import chart_ingest, cleaning_run, full_run, maintenance, social_ingest
 from chartloom.jobs.catalog_ingest import ingest_catalog
+from chartloom.jobs.catalog_landings import report_daily_latecomers
 from chartloom.jobs.daily import collect_days
 from chartloom.jobs.video_ingest import ingest_videos
 from chartloom.operators.keyed import union_all
 from chartloom.plans.chart_batches import ENTRY_KEY
 from chartloom.queries import REPORT_DATE
+from chartloom.session import concurrently, scratch_path
 from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.charts import stream_charts
 from chartloom.streaming.social import stream_social_totals
@@ -121,6 +123,37 @@ def catalog_incremental_load(
     return changes.selectExpr("run_id", load_no, "* except (run_id)")
 
 
+def catalog_late_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue run, what the responses that missed its daily load change in what it saves."""
+    return report_daily_latecomers(Warehouse(spark, data_dir))
+
+
+def unified_dataset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the enhanced collector's responses does to each record of the unified dataset.
+
+    `stored_id` is the id of the record's row, unless the load added or replaced that row.
+    """
+    warehouse = Warehouse(spark, data_dir, scratch_path(spark, "tables"))
+    _, new_charts, new_videos = concurrently(
+        spark,
+        lambda: cleaning_run.save_dataset(warehouse),
+        lambda: warehouse.next_id(schemas.CHART_DATA),
+        lambda: warehouse.next_id(schemas.YOUTUBE_VIDEOS),
+    )
+    concurrently(
+        spark,
+        lambda: chart_ingest.insert_absent_charts(warehouse),
+        lambda: ingest_videos(warehouse, "enhanced"),
+    )
+    was_stored = f"source_id < if(source = 'chart', {new_charts}, {new_videos})"
+    return cleaning_run.refresh_dataset(warehouse).records.selectExpr(
+        "change",
+        "source",
+        f"if({was_stored}, source_id, null) as stored_id",
+        "* except (change, source, source_id)",
+    )
+
+
 def video_track_metrics_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics that the fetched video counts give the catalogue's tracks."""
     return social_ingest.load_video_metrics(Warehouse(spark, data_dir)).drop("created_at")

@@ -1,12 +1,12 @@
 """Walking through the catalogue responses, and upserting one record at a time."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from chartloom.plans.catalog_runs import CHART_WORDS, MARKET_ORDER
 from chartloom.schemas import AUDIO_MEASURES
 from tests.by_hand import text
 from tests.by_hand.responses import answers, elements, member, screened, usable
-from tests.support import grouped, ordered, values
+from tests.support import Tables, grouped, ordered, values
 
 TABLE = "catalog_payloads"
 
@@ -345,3 +345,40 @@ def catalog_ingest(t):
         )
         for track in tracks.values()
     ]
+
+
+def _saved(t):
+    compared = """name popularity duration_ms explicit preview_url album_name release_date album_type
+        artist_spotify_id artist_name followers artist_popularity genres""".split()
+    features = {
+        (row["run_id"], row["spotify_id"]): [row[name] for name in AUDIO_MEASURES]
+        for row in audio_feature_rows(t)
+    }
+    return {
+        key: ([row[name] for name in compared], features.get(key))
+        for key, (row,) in grouped(catalog_run_tracks(t), "run_id", "spotify_id").items()
+        if row["artist_name"] is not None
+    }
+
+
+def catalog_late_responses(t):
+    runs = grouped(screened(t, TABLE), "run_id")
+    cuts = {
+        run_id: datetime.combine(min(values(rows, "fetched_at")), time()) + timedelta(days=1)
+        for run_id, rows in runs.items()
+    }
+    in_time = [row for row in t.catalog_payloads if row["landed_at"] < cuts[row["run_id"]]]
+    whole, punctual = _saved(t), _saved(Tables(catalog_payloads=in_time))
+    for run_id, rows in runs.items():
+        new, old = ({key for key in saved if key[0] == run_id} for saved in (whole, punctual))
+        changed = sum(whole[key] != punctual[key] for key in new & old)
+        yield dict(
+            run_id=run_id,
+            loaded_at=cuts[run_id],
+            responses=len(rows),
+            late_responses=sum(row["landed_at"] >= cuts[run_id] for row in rows),
+            tracks_gained=len(new - old),
+            tracks_lost=len(old - new),
+            tracks_changed=changed,
+            needs_reload=bool(new != old or changed),
+        )

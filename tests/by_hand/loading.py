@@ -128,14 +128,35 @@ def _ranking(names):
     return [dict(name=name, records=records) for name, records in counts]
 
 
-def _report(charts, videos, top):
+def _dataset_of(charts, videos):
     loaded = Tables(
         chart_data=[{column: row[column] for column in CHART_DATA.columns} for row in charts],
         youtube_videos=[
             {column: row[column] for column in YOUTUBE_VIDEOS.columns} for row in videos
         ],
     )
-    dataset = cleaning.unified_dataset(loaded)
+    return cleaning.unified_dataset(loaded)
+
+
+def unified_dataset_refresh(t):
+    versions = (
+        cleaning.unified_dataset(t),
+        _dataset_of(chart_ingest_if_absent(t), video_ingest_full(t)),
+    )
+    old, new = ({(row["source"], row["source_id"]): row for row in rows} for rows in versions)
+    stored = {"chart": {*values(t.chart_data, "id")}, "youtube": {*values(t.youtube_videos, "id")}}
+    for (source, row_id), row in (old | new).items():
+        before, after = old.get((source, row_id)), new.get((source, row_id))
+        if before and after:
+            same = all(before[name] == after[name] for name in CLEANED_MUSIC_DATA.columns)
+            change = "kept" if same else "changed"
+        else:
+            change = "added" if after else "removed"
+        yield dict(row, change=change, stored_id=row_id if row_id in stored[source] else None)
+
+
+def _report(charts, videos, top):
+    dataset = _dataset_of(charts, videos)
     sources, total = grouped(dataset, "source"), len(dataset)
     tracks, charted = (
         len(set(values(dataset, "track_name"))), _ranking(values(sources["chart"], "chart_name"))

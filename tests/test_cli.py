@@ -81,6 +81,8 @@ def test_purge_takes_the_date_and_both_periods(warehouse):
         ("migrate", "youtube_search_results"),
         ("dedup-charts", "chart_data"),
         ("compact tracks", "tracks"),
+        ("refresh", "dataset_changes"),
+        ("late-responses", "catalog_late_responses"),
     ],
 )
 def test_a_command_writes_its_table(warehouse, command, written):
