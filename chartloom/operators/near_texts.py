@@ -8,9 +8,10 @@ places further on. So each text is *indexed* by its length and its segments, and
 every length and (x, y) that a partner could have. This is Pass-Join (Li, Deng, Wang and Feng,
 2011), narrowed to insertions and deletions.
 
-Such segments are under three characters long, so buckets are keyed on two at once. For that, the
-segments are taken in groups, and each group gets a spare one. The first group up to whose end there
-are fewer drops than segments, spares aside, has two untouched ones at known numbers of drops.
+Such segments are under three characters long, so among many texts buckets are keyed on two at once,
+which takes several times the probes. For that, the segments are taken in groups, and each group gets
+a spare one. The first group up to whose end there are fewer drops than segments, spares aside, has
+two untouched ones at known numbers of drops.
 A long text could match in so many places that its segments tell nothing; see `long_texts`.
 """
 
@@ -36,14 +37,14 @@ _GROUP = 5
 # Uncut texts are indexed by their length alone, in classes that are a fifth apart.
 _LENGTH_CLASS = "int(log(1.2, {length}))"
 
-_TEXT_COLUMNS = ("item", "block", "small_block", "length", "once", "twice", "thrice")
+_TEXT_COLUMNS = ("item", "block", "small_block", "crowded", "length", "once", "twice", "thrice")
 
 _IS_LONG = f"(length > {LONG_TEXT} and not small_block)"
 
 
 def _room_after(drops: str) -> str:
     """SQL for how many more drops the group takes in which a segment has so many before it."""
-    return f"({_GROUP - 1} - ({drops}) % {_GROUP})"
+    return f"if(crowded, {_GROUP - 1} - ({drops}) % {_GROUP}, 0)"
 
 
 def _bucket(*untouched: tuple[str, str]) -> str:
@@ -53,20 +54,21 @@ def _bucket(*untouched: tuple[str, str]) -> str:
     """
     parts = []
     for number, (drops, shift) in enumerate(untouched):
-        segment = f"({drops} + ({drops}) div {_GROUP} + {number})"
+        segment = f"({drops} + if(crowded, ({drops}) div {_GROUP} + {number}, 0))"
         start, end = (f"int(({segment} + {step}) * sought div segments)" for step in (0, 1))
         parts += [segment, f"substring(text, {start} + {shift} + 1, {end} - {start})"]
-    return f"""if(uncut, xxhash64(block, {_LENGTH_CLASS.format(length="sought")}),
-                  xxhash64(block, sought, {", ".join(parts)})) as bucket"""
+    return f"""case when uncut then xxhash64(block, {_LENGTH_CLASS.format(length="sought")})
+                    when crowded then xxhash64(block, sought, {", ".join(parts)})
+                    else xxhash64(block, sought, {", ".join(parts[:2])}) end as bucket"""
 
 
 class TextIndex:
     """The staged index of the texts in `item.<field>`.
 
-    Entries have the columns item (a struct), block and small_block. Only texts of one block
-    are compared, and they must be distinct there. In a block that is flagged as small, length
-    alone is a good enough filter, so its texts stay uncut. Items with the same `family`, if they
-    have such a field, are not compared.
+    Entries have the columns item (a struct), block, and two flags on the block. Only texts of one
+    block are compared, and they must be distinct there. In a `small_block`, length alone is a good
+    enough filter, so its texts stay uncut; only a `crowded` one needs two segments. Items with the
+    same `family`, if they have such a field, are not compared.
     """
 
     def __init__(self, entries: DataFrame, field: str, search: Search):
@@ -149,6 +151,7 @@ class TextIndex:
             "item",
             "xxhash64(block) as block",
             "small_block",
+            "crowded",
             "length(text) as length",
             PROFILE,
         )

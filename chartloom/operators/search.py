@@ -22,6 +22,7 @@ class Search:
     broadcast_bytes: int = 64 << 20
     texts_per_tile: int = 2_000
     few_long_texts: int = 64
+    crowded_block: int = 10_000
 
     @staticmethod
     def _drops(length: str, share: float) -> str:

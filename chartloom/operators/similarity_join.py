@@ -19,7 +19,7 @@ from chartloom.operators.keyed import lookup
 from chartloom.operators.near_texts import TextIndex
 from chartloom.operators.search import Search
 from chartloom.operators.sketch_join import sketched_pairs
-from chartloom.operators.staging import stage
+from chartloom.operators.staging import stage, stage_counted
 from chartloom.session import concurrently
 
 NAMES = ["track", "artist"]
@@ -28,32 +28,46 @@ NAMES = ["track", "artist"]
 FEW_TITLES = 32
 
 
-def _artists(spellings: DataFrame) -> DataFrame:
-    """The distinct artists as entries of one block; each item starts with its number of titles."""
+def _artist_items(spellings: DataFrame) -> DataFrame:
+    """An `item` per distinct artist, which starts with its number of titles."""
     counted = spellings.groupBy("artist").agg(F.expr("count(1) as titles"))
-    return counted.selectExpr(
-        "struct(titles, artist) as item", "0 as block", "false as small_block"
-    )
+    return counted.selectExpr("struct(titles, artist) as item")
 
 
-def _titles(spellings: DataFrame, visits: DataFrame) -> DataFrame:
-    """The spellings as entries in the blocks that `visits` (artist, host item) sends them to."""
-    return lookup(spellings, visits.toDF("artist", "host"), ["artist"], "inner").selectExpr(
-        f"struct({', '.join(spellings.columns)}) as item",
-        "host.artist as block",
-        f"host.titles <= {FEW_TITLES} as small_block",
-    )
+class _Artists:
+    """The artists of some spellings, which all form one block, and the blocks of their titles."""
 
+    def __init__(self, spellings: DataFrame, search: Search):
+        self._spellings, self._search = spellings, search
+        self._items, self._count = stage_counted(_artist_items(spellings))
 
-def _indexes(spellings: DataFrame, search: Search) -> list[TextIndex]:
-    """The index of the artists, and that of the titles with one block per artist."""
-    artists = _artists(spellings)
-    titles = _titles(spellings, artists.select("item.artist", "item"))
-    return concurrently(
-        spellings.sparkSession,
-        lambda: TextIndex(artists, "artist", search),
-        lambda: TextIndex(titles, "track", search),
-    )
+    def index(self) -> TextIndex:
+        return TextIndex(self._entries(self._items), "artist", self._search)
+
+    def title_index(self, hosts: DataFrame | None = None) -> TextIndex:
+        """The titles of all these artists, or of the items `hosts`, with one block per artist."""
+        own = (self._items if hosts is None else hosts).select("item.artist", "item")
+        return TextIndex(self.titles(self._spellings, own), "track", self._search)
+
+    def indexes(self) -> list[TextIndex]:
+        return concurrently(self._items.sparkSession, self.index, self.title_index)
+
+    def visits(self, index: TextIndex, spellings: DataFrame) -> DataFrame:
+        """(artist, host item) for the artists of other `spellings` and those that they resemble."""
+        return index.partners(self._entries(_artist_items(spellings))).select("own.artist", "found")
+
+    def titles(self, spellings: DataFrame, visits: DataFrame) -> DataFrame:
+        """The spellings as entries in the blocks that `visits` sends them to."""
+        return lookup(spellings, visits.toDF("artist", "host"), ["artist"], "inner").selectExpr(
+            f"struct({', '.join(spellings.columns)}) as item",
+            "host.artist as block",
+            f"host.titles <= {FEW_TITLES} as small_block",
+            f"host.titles > {self._search.crowded_block} as crowded",
+        )
+
+    def _entries(self, items: DataFrame) -> DataFrame:
+        crowded = self._count > self._search.crowded_block
+        return items.selectExpr("item", "0 as block", "false as small_block", f"{crowded} as crowded")
 
 
 def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -67,18 +81,19 @@ def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
 def _pairs_among(spellings: DataFrame, search: Search) -> DataFrame:
     """The candidates (one, other) within `spellings`."""
     if search.recall < 1:
-        return sketched_pairs(spellings, _artists(spellings), search)
-    artist_index, title_index = _indexes(spellings, search)
+        return sketched_pairs(spellings, _artist_items(spellings), search)
+    artists = _Artists(spellings, search)
+    artist_index, title_index = artists.indexes()
     smaller_to_larger = artist_index.pairs().select("one.artist", "other")
-    return title_index.pairs(guests=_titles(spellings, smaller_to_larger))
+    return title_index.pairs(guests=artists.titles(spellings, smaller_to_larger))
 
 
 def _pairs_with(known: DataFrame, new: DataFrame, search: Search) -> DataFrame:
-    """The candidates between few spellings and many; only the visited artists' titles are indexed."""
-    artist_index = TextIndex(_artists(known), "artist", search)
-    visits = stage(artist_index.partners(_artists(new)).select("own.artist", "found"))
-    hosts = visits.select("found.artist", "found").distinct()
-    return TextIndex(_titles(known, hosts), "track", search).partners(_titles(new, visits))
+    """The candidates between few spellings and many; only visited artists' titles are indexed."""
+    artists = _Artists(known, search)
+    visits = stage(artists.visits(artists.index(), new))
+    hosts = visits.selectExpr("found as item").distinct()
+    return artists.title_index(hosts).partners(artists.titles(new, visits))
 
 
 def similar_spellings(
@@ -113,7 +128,7 @@ def similar_across(known: DataFrame, sought: DataFrame, search: Search) -> DataF
     Equal spellings match too. Seeking a spelling costs more than indexing one, so `sought`
     is best the smaller side.
     """
-    artist_index, title_index = _indexes(known, search)
-    visits = artist_index.partners(_artists(sought)).select("own.artist", "found")
-    pairs = title_index.partners(_titles(sought, visits))
+    artists = _Artists(known, search)
+    artist_index, title_index = artists.indexes()
+    pairs = title_index.partners(artists.titles(sought, artists.visits(artist_index, sought)))
     return _verified(pairs.selectExpr("found as first", "own as second"), search.threshold)

@@ -56,9 +56,12 @@ def spellings(seed):
     [
         (1, Search(0.85)),
         (2, Search(0.8)),
-        (3, Search(0.6)),
+        (3, Search(0.6, crowded_block=0)),
         (4, Search(0.95)),
-        (5, Search(0.85, broadcast_bytes=0)),
+        (1, Search(0.85, crowded_block=0)),
+        (2, Search(0.8, crowded_block=0)),
+        (4, Search(0.95, crowded_block=0)),
+        (5, Search(0.85, broadcast_bytes=0, crowded_block=0)),
         (6, Search(0.85, broadcast_bytes=0, texts_per_tile=2, few_long_texts=0)),
         (8, Search(0.85, few_long_texts=0)),
         (9, Search(0.8, few_long_texts=0)),
@@ -89,7 +92,7 @@ def test_different_spellings_never_reach_a_threshold_of_one(spark):
     "search",
     [
         Search(0.85),
-        Search(0.85, few_long_texts=0),
+        Search(0.85, few_long_texts=0, crowded_block=0),
         Search(0.8, broadcast_bytes=0, texts_per_tile=2),
     ],
 )
@@ -126,7 +129,7 @@ def titles(random, lengths):
 
 def index_of(spark, texts):
     entries = frame(spark, [(text,) for text in set(texts)], "track string").selectExpr(
-        "struct(track) as item", "0 as block", "false as small_block"
+        "struct(track) as item", "0 as block", "false as small_block", "true as crowded"
     )
     return TextIndex(entries, "track", Search(0.85))
 
