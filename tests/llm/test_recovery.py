@@ -12,6 +12,9 @@ QUERIES = (
     queries.document_shards,
     queries.embedding_duplicates,
     queries.url_verdicts,
+    queries.source_divergence,
+    queries.stored_tokens,
+    lambda spark, folder: queries.document_manifest(spark, folder).proofs(),
 )
 
 
