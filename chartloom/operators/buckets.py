@@ -17,6 +17,9 @@ from chartloom.session import task_count
 # Beyond this length, an edit distance costs more than it saves, and segments tell too little.
 LONG_TEXT = 64
 
+# Among this few titles of an artist, telling them apart by keys costs more than it saves.
+FEW_TITLES = 32
+
 # The columns that say which of 64 classes of characters `text` holds once, twice and three times.
 PROFILE = """inline(array(aggregate(
     transform(split(text, ''), char -> shiftleft(1L, ascii(char) % 64)),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.similarity import similarity
+from chartloom.operators.buckets import FEW_TITLES
 from chartloom.operators.keyed import lookup
 from chartloom.operators.near_texts import TextIndex
 from chartloom.operators.search import Search
@@ -24,9 +25,6 @@ from chartloom.session import concurrently
 
 NAMES = ["track", "artist"]
 
-# Among this few titles, cutting them into segments costs more than it saves.
-FEW_TITLES = 32
-
 
 def _artist_items(spellings: DataFrame) -> DataFrame:
     """An `item` per distinct artist, which starts with its number of titles."""
@@ -66,8 +64,8 @@ class _Artists:
         )
 
     def _entries(self, items: DataFrame) -> DataFrame:
-        crowded = self._count > self._search.crowded_block
-        return items.selectExpr("item", "0 as block", "false as small_block", f"{crowded} as crowded")
+        crowded = f"{self._count > self._search.crowded_block} as crowded"
+        return items.selectExpr("item", "0 as block", "false as small_block", crowded)
 
 
 def _verified(pairs: DataFrame, threshold: float) -> DataFrame:

@@ -10,25 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.sketches import sketch_keys
-from chartloom.operators.buckets import PROFILE, each_once, may_match, meet_in_buckets
+from chartloom.operators.buckets import (
+    FEW_TITLES,
+    PROFILE,
+    dealt_out,
+    each_once,
+    may_match,
+    meet_in_buckets,
+)
 from chartloom.operators.keyed import lookup
 from chartloom.operators.search import Search
 from chartloom.operators.staging import stage_measured
-from chartloom.session import concurrently, task_count
+from chartloom.session import concurrently
+
+_KEYS = "if(small_block, array(0L), keys)"
 
 
 class _Sketched:
-    """Staged items with the profile and the keys of their `field`, to be compared within blocks."""
+    """Staged entries (item, block, small_block) with the profile and the keys of the item's `field`.
+
+    Texts are compared within their block. In a small one they need no keys to meet.
+    """
 
-    def __init__(self, items: DataFrame, field: str, block: str, search: Search):
+    def __init__(self, entries: DataFrame, field: str, search: Search):
         self._text, self._search = f"item.{field}", search
-        texts = items.repartition(task_count(items.sparkSession), "item").selectExpr(
-            "item", f"{self._text} as text", f"{block} as block"
-        )
+        texts = dealt_out(entries).withColumn("text", F.col(self._text))
         keyed = texts.withColumn("keys", sketch_keys("text", search.threshold, search.recall))
         self.rows, measured = stage_measured(
-            keyed.selectExpr("item", "block", "keys", "length(text) as length", PROFILE),
-            size="coalesce(sum(size(keys) * (60L + octet_length(string(item)))), 0)",
+            keyed.selectExpr("* except (text)", "length(text) as length", PROFILE),
+            size=f"coalesce(sum(size({_KEYS}) * (60L + octet_length(string(item)))), 0)",
         )
         self._size = measured["size"]
 
@@ -39,7 +49,7 @@ class _Sketched:
         """
 
         def in_buckets(rows: DataFrame) -> DataFrame:
-            keyed = rows.selectExpr("* except (keys)", "explode(keys) as key")
+            keyed = rows.selectExpr("* except (keys)", f"explode({_KEYS}) as key")
             return keyed.selectExpr("* except (block, key)", "xxhash64(block, key) as bucket")
 
         seeking = self.rows.withColumn("guest", F.lit(False))
@@ -60,13 +70,19 @@ def sketched_pairs(spellings: DataFrame, artists: DataFrame, search: Search) ->
     artists visit those of the larger.
     """
 
+    def block_of(host: str) -> tuple[str, str]:
+        return f"{host}.artist as block", f"{host}.titles <= {FEW_TITLES} as small_block"
+
     def visits() -> DataFrame:
-        pairs = _Sketched(artists, "artist", "0", search).pairs()
-        return pairs.selectExpr("one.artist as block", "other.artist as host")
+        entries = artists.selectExpr("item", "0 as block", "false as small_block")
+        pairs = _Sketched(entries, "artist", search).pairs()
+        return pairs.selectExpr("one.artist as block", "other as host")
+
+    def sketch_titles() -> _Sketched:
+        counted = lookup(spellings, artists.selectExpr("item.artist", "item as own"), ["artist"])
+        item = f"struct({', '.join(spellings.columns)}) as item"
+        return _Sketched(counted.selectExpr(item, *block_of("own")), "track", search)
 
-    items = spellings.select(F.struct(*spellings.columns).alias("item"))
-    hosts, titles = concurrently(
-        spellings.sparkSession, visits, lambda: _Sketched(items, "track", "item.artist", search)
-    )
+    hosts, titles = concurrently(spellings.sparkSession, visits, sketch_titles)
     guests = lookup(titles.rows, hosts, ["block"], "inner")
-    return titles.pairs(guests.selectExpr("* except (block, host)", "host as block"))
+    return titles.pairs(guests.selectExpr("* except (block, small_block, host)", *block_of("host")))
