@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +21,10 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staged_here: ContextVar[list[str]] = ContextVar("staged_here")
 
+# For each session, how many running calls have switched `_FREE_SHUFFLES` on.
+_freeing: Counter[SparkSession] = Counter()
+_freeing_lock = Lock()
+
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into the shared checkpoint folder and read them back.
@@ -63,22 +69,35 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.delete(folder, True)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of overlapping blocks the last one switches the setting off, unless it was on before them."""
+    with _freeing_lock:
+        is_ours = spark in _freeing or spark.conf.get(_FREE_SHUFFLES) != "true"
+        if is_ours:
+            _freeing[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _freeing_lock:
+                _freeing[spark] -= 1
+                if not _freeing[spark]:
+                    del _freeing[spark]
+                    spark.conf.set(_FREE_SHUFFLES, "false")
+
+
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what `compute` returns, then free the stages and shuffle files it needed on the way.
 
     Spark would keep shuffle files until their plan happens to be garbage-collected.
     """
-    outer, before = _staged_here.get([]), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        with temporary_stages(spark):
-            result = stage(compute())
-            outer.append(_staged_here.get().pop())
-        return result
-    finally:
-        # Of overlapping calls, only the one that switched it on switches it off.
-        if before != "true":
-            spark.conf.set(_FREE_SHUFFLES, before)
+    outer = _staged_here.get([])
+    with _freeing_shuffles(spark), temporary_stages(spark):
+        result = stage(compute())
+        outer.append(_staged_here.get().pop())
+    return result
 
 
 def spread(rows: DataFrame) -> DataFrame:
