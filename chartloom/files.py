@@ -41,9 +41,15 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def stamp(spark: SparkSession, path: str) -> str:
-    """A file's or folder's size and time of change, to tell later whether it is still the same."""
+    """A mark by which to tell later whether a file or folder is still the same.
+
+    It has the size, and a file's time of change or a folder's number of files, since object stores
+    keep no times for folders.
+    """
     file_system, location = locate(spark, path)
-    return f"{size(spark, path)}@{file_system.getFileStatus(location).getModificationTime()}"
+    status, summary = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    detail = status.getModificationTime() if status.isFile() else summary.getFileCount()
+    return f"{summary.getLength()}-{detail}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from chartloom.plans.chart_batches import ENTRY_KEY
 from chartloom.plans.labels import filled_outcomes
 from chartloom.session import for_each
 from chartloom.settings import DEFAULTS, Settings
-from chartloom.sources.warehouse import Warehouse
+from chartloom.sources.warehouse import Warehouse, day_of
 
 
 def set_up_catalog(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,6 +60,30 @@ def purge_expired(
     return for_each(warehouse.spark, filter(warehouse.exists, periods), purge)
 
 
+def storage_by_day(warehouse: Warehouse, table: schemas.Table) -> DataFrame:
+    """For each day that a dated table holds or has held in a folder: its rows, and where they lie.
+
+    `folders` are read for the day, and `superseded` ones are not and may be deleted. The `state` is
+    "expired" without rows, "untidy" if compaction would write the day, "compacted" if it has done
+    so, and "as written" otherwise.
+    """
+    stored = warehouse.day_folders(table)
+    live, old = (Counter(folder.day for folder in of) for of in (stored.live, stored.outdated))
+    states = dict.fromkeys(stored.rewritten, "compacted") | dict.fromkeys(stored.untidy(), "untidy")
+    listed = [(day, live[day], old[day], states.get(day)) for day in live | old]
+    folders = warehouse.spark.createDataFrame(
+        listed, "listed date, folders bigint, superseded bigint, state string"
+    )
+    rows = warehouse.read(table).groupBy(day_of(table).alias("day")).count()
+    return rows.join(folders, F.expr("day <=> listed"), "full").fillna(0).selectExpr(
+        "coalesce(day, listed) as day",
+        "count as stored_rows",
+        "folders",
+        "superseded",
+        "if(count = 0, 'expired', coalesce(state, 'as written')) as state",
+    )
+
+
 def backfill_outcomes(warehouse: Warehouse) -> DataFrame:
     """Fill unknown prediction outcomes from the labels; returns the rows that changed."""
     labels = warehouse.read(schemas.POPULARITY_LABELS)

@@ -3,11 +3,8 @@
 The source folder holds `<table>.parquet` and is never written to. Every change is a new
 numbered folder `<target>/<table>/<number>-<kind>`, which counts only once Spark has put its
 `_SUCCESS` marker there. So a failed write leaves the table as it was, and a load costs as
-much as its batch, not as much as the table. One job at a time may write to a table.
-
-In a dated table each change has a folder per day, and two more kinds of change act on whole days:
-`days` stands for all earlier rows of the days that it holds, and `from<date>` expires all earlier
-days before that date. Neither copies a day that it does not change.
+much as its batch, not as much as the table. One job at a time may write to a table. `changes`
+says what each kind does to the earlier ones.
 
 Beside a folder lie small notes on it: its highest ids, and the responses that it loaded. A note
 only saves a scan; if one is missing, the folder itself is read.
@@ -17,7 +14,6 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from copy import copy
 from datetime import UTC, date, datetime
@@ -34,6 +30,7 @@ from chartloom.operators.ordering import unique_id
 from chartloom.operators.staging import gather_by
 from chartloom.schemas import CATALOG_TABLES, DATE, INT, TEXT, Table, ddl, no_rows
 from chartloom.session import concurrently, for_each, scratch_path
+from chartloom.sources.changes import DAY, KINDS, Change, DayFolders, expiry_kind, open_upserts
 
 log = logging.getLogger(__name__)
 
@@ -42,32 +39,8 @@ log = logging.getLogger(__name__)
 UPSERTS_BETWEEN_CHECKS = 16
 SHARE_WORTH_COMPACTING = 0.1
 
-_DAY = "stored_day"
 _RESPONSE = {"response_id": INT}
 _FILE = {"landed_file": TEXT}
-_EXPIRY = "from"
-
-
-class _Change(NamedTuple):
-    number: int
-    kind: str
-    path: str
-
-    @classmethod
-    def at(cls, path: str) -> _Change:
-        number, kind = path.rpartition("/")[2].split("-")
-        return cls(int(number), kind, path)
-
-    @property
-    def oldest_kept(self) -> date | None:
-        is_expiry = self.kind.startswith(_EXPIRY)
-        return date.fromisoformat(self.kind.removeprefix(_EXPIRY)) if is_expiry else None
-
-
-class _DayFolder(NamedTuple):
-    change: _Change
-    day: date | None
-    path: str
 
 
 class News(NamedTuple):
@@ -78,34 +51,15 @@ class News(NamedTuple):
     starts_over: bool
 
 
-def _day_of(table: Table) -> Column:
+def day_of(table: Table) -> Column:
+    """The day under which a row of a dated table is stored; null if it names none."""
     is_text = table.columns[table.dated_by] == TEXT
     return parse_day(table.dated_by) if is_text else F.col(table.dated_by).cast("date")
 
 
 def _on_days(days: Collection[date | None]) -> Column:
     """Whether a row is stored under one of these days; None stands for the rows without any."""
-    return F.coalesce(F.col(_DAY).isin(*(str(day) for day in days if day)), F.lit(None in days))
-
-
-def _outdated(folders: list[_DayFolder], changes: list[_Change]) -> list[_DayFolder]:
-    """The day folders that a later change has rewritten or expired."""
-    rewritten = {day: change.number for change, day, _ in folders if change.kind == "days"}
-    oldest_kept, cut = {}, date.min
-    for change in reversed(changes):
-        oldest_kept[change], cut = cut, max(cut, change.oldest_kept or cut)
-    return [
-        folder
-        for folder in folders
-        if folder.change.number < rewritten.get(folder.day, 0)
-        or (folder.day or date.min) < oldest_kept[folder.change]
-    ]
-
-
-def _open_upserts(changes: list[_Change]) -> list[_Change]:
-    """The upserts that no compaction has folded into their days yet."""
-    folded = max((change.number for change in changes if change.kind == "days"), default=0)
-    return [change for change in changes if change.kind == "upsert" and change.number > folded]
+    return F.coalesce(F.col(DAY).isin(*(str(day) for day in days if day)), F.lit(None in days))
 
 
 def _highest_ids(table: Table) -> list[Column]:
@@ -260,18 +214,15 @@ class Warehouse:
     def compact(self, table: Table) -> int:
         """Fold the changes together, so that reading the table is a plain scan again.
 
-        Of a dated table, only the days that have an upsert or several folders are written.
+        Of a dated table, only the days that lie in several places are written.
         """
         changes = self._live_changes(table)
         if table.landed or not (table.dated_by and changes):
             return self.rewrite(table, lambda rows: rows)
-        folders = self._day_folders(table, changes)
-        live = {*folders} - {*_outdated(folders, changes)}
-        days = {day for day, count in Counter(folder.day for folder in live).items() if count > 1}
-        days |= {folder.day for folder in live if folder.change.kind == "upsert"}
-        if not days:
+        days = self.day_folders(table, changes).untidy()
+        if not (days or open_upserts(changes)):
             return 0
-        rows = self._assemble(table, table.layout(provenance=True) | {_DAY: DATE})
+        rows = self._assemble(table, table.layout(provenance=True) | {DAY: DATE})
         return self._write(table, "days", rows.where(_on_days(days)))
 
     def expire(self, table: Table, oldest_kept: date) -> int:
@@ -279,25 +230,30 @@ class Warehouse:
 
         Those are only the delivered rows that are not in day folders yet.
         """
-        changes, is_kept = self._live_changes(table), _day_of(table) >= oldest_kept
+        changes, is_kept = self._live_changes(table), day_of(table) >= oldest_kept
         if any(not change.number for change in changes):
             return self.rewrite(table, lambda rows: rows.where(is_kept))
-        kind, layout = f"{_EXPIRY}{oldest_kept}".replace("-", ""), table.layout(provenance=True)
+        kind, layout = expiry_kind(oldest_kept), table.layout(provenance=True)
         if not (table.landed and self._delivered(table)):
             return self._write(table, kind, no_rows(self.spark, layout))
         later = self._uncovered(table, self._landed(table, layout))
         return self._write(table, kind, later.where(is_kept), later.select(*_FILE).distinct())
 
+    def day_folders(self, table: Table, changes: list[Change] | None = None) -> DayFolders:
+        """Where the days of a dated table lie; any other table has none."""
+        folder = f"{self.target}/{table.name}"
+        paths = files.matching(self.spark, folder, f"*/{DAY}=*") if table.dated_by else []
+        return DayFolders(self._live_changes(table) if changes is None else changes, paths)
+
     def superseded(self, table: Table) -> list[str]:
-        """The folders that are no longer read: older states, rewritten and expired days, and what
-        failed writes left behind.
+        """The folders that are no longer read: older states and days, and those of failed writes.
 
         The library never deletes them. The notes beside them must stay.
         """
         changes = self._live_changes(table)
         live = {change.number for change in changes}
         whole = [change for change in self._folders(table, "") if change.number not in live]
-        days = _outdated(self._day_folders(table, changes), changes)
+        days = self.day_folders(table, changes).outdated
         return [folder.path for folder in (*whole, *days)]
 
     def export(self, folder: str, *tables: Table) -> None:
@@ -325,7 +281,7 @@ class Warehouse:
 
         rows, partitions, observation = table.conform(rows), table.partition_by, Observation()
         if table.dated_by:
-            rows, partitions = gather_by(rows.withColumn(_DAY, _day_of(table)), _DAY), [_DAY]
+            rows, partitions = gather_by(rows.withColumn(DAY, day_of(table)), DAY), [DAY]
         rows = rows.observe(observation, F.expr("count(1) as written"), *_highest_ids(table))
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.options(**marked).partitionBy(*partitions).parquet(path)
@@ -338,7 +294,7 @@ class Warehouse:
         log.info("%s: %s of %d rows", table.name, kind, note["written"])
         return note["written"]
 
-    def _noted_ids(self, table: Table, change: _Change) -> dict[str, int]:
+    def _noted_ids(self, table: Table, change: Change) -> dict[str, int]:
         """The highest ids in a folder. The note on a delivery holds only while its size does."""
         path = f"{change.path}.ids"
         if not change.number:
@@ -351,7 +307,7 @@ class Warehouse:
 
     def _worth_compacting(self, table: Table) -> bool:
         changes = self._live_changes(table)
-        upserts = _open_upserts(changes)
+        upserts = open_upserts(changes)
         if len(upserts) % UPSERTS_BETWEEN_CHECKS:
             return False
         if table.dated_by:
@@ -359,31 +315,19 @@ class Warehouse:
         sizes = {change: files.size(self.spark, change.path) for change in changes}
         return sum(map(sizes.get, upserts)) >= SHARE_WORTH_COMPACTING * sum(sizes.values())
 
-    def _folders(self, table: Table, holding: str) -> list[_Change]:
-        pattern = "[0-9]*-{replace,append,upsert,days," + _EXPIRY + 8 * "?" + "}" + holding
+    def _folders(self, table: Table, holding: str) -> list[Change]:
+        pattern = f"[0-9]*-{KINDS}{holding}"
         paths = files.matching(self.spark, f"{self.target}/{table.name}", pattern)
-        return [_Change.at(path.removesuffix(holding)) for path in paths]
-
-    def _day_folders(self, table: Table, changes: list[_Change]) -> list[_DayFolder]:
-        """The day folders of some changes, in the order in which they were written."""
-        if not (table.dated_by and changes):
-            return []
-        found, by_path = [], {change.path: change for change in changes}
-        for path in files.matching(self.spark, f"{self.target}/{table.name}", f"*/{_DAY}=*"):
-            parent, _, day = path.rpartition(f"/{_DAY}=")
-            if parent in by_path:
-                day = date.fromisoformat(day) if day[0].isdigit() else None
-                found.append(_DayFolder(by_path[parent], day, path))
-        return found
-
-    def _changes(self, table: Table) -> list[_Change]:
+        return [Change.at(path.removesuffix(holding)) for path in paths]
+
+    def _changes(self, table: Table) -> list[Change]:
         return self._folders(table, "/_SUCCESS")
 
-    def _delivered(self, table: Table) -> list[_Change]:
+    def _delivered(self, table: Table) -> list[Change]:
         path = self.source_path(table)
-        return [_Change(0, "replace", path)] if files.exists(self.spark, path) else []
+        return [Change(0, "replace", path)] if files.exists(self.spark, path) else []
 
-    def _live_changes(self, table: Table) -> list[_Change]:
+    def _live_changes(self, table: Table) -> list[Change]:
         """The last full state of the table, delivered or written, and the changes since."""
         changes = self._delivered(table) + self._changes(table)
         start = max((change.number for change in changes if change.kind == "replace"), default=0)
@@ -405,10 +349,10 @@ class Warehouse:
         if not table.dated_by:
             return self._scan(paths, layout)
         if paths == [self.source_path(table)]:
-            rows = self._scan(paths, layout).withColumn(_DAY, _day_of(table))
-            day = F.col(table.dated_by if layout[table.dated_by] == TEXT else _DAY)
+            rows = self._scan(paths, layout).withColumn(DAY, day_of(table))
+            day = F.col(table.dated_by if layout[table.dated_by] == TEXT else DAY)
         else:
-            rows, day = self._scan(paths, layout, ignoreInvalidPartitionPaths=True), F.col(_DAY)
+            rows, day = self._scan(paths, layout, ignoreInvalidPartitionPaths=True), F.col(DAY)
         return rows if days is None else rows.where(day.isin(*map(str, days)))
 
     def _landed(self, table: Table, layout: dict[str, str]) -> DataFrame:
@@ -431,19 +375,18 @@ class Warehouse:
         base_values: dict[str, str] | None = None,
         days: Collection[date] | None = None,
         landed: DataFrame | None = None,
-        changes: list[_Change] | None = None,
+        changes: list[Change] | None = None,
     ) -> DataFrame:
         changes = self._live_changes(table) if changes is None else changes
-        layout = columns | {_DAY: DATE} if table.dated_by else columns
+        layout = columns | {DAY: DATE} if table.dated_by else columns
         is_plain = all(change.kind in ("replace", "append") for change in changes)
-        folders = [] if is_plain else self._day_folders(table, changes)
-        outdated = ["/".join(old.path.split("/")[-2:]) for old in _outdated(folders, changes)]
+        folders = DayFolders(changes, []) if is_plain else self.day_folders(table, changes)
+        outdated = ["/".join(folder.path.split("/")[-2:]) for folder in folders.outdated]
 
-        def scan(parts: list[_Change]) -> DataFrame:
+        def scan(parts: list[Change]) -> DataFrame:
             rows = self._scan_days(table, layout, days, [change.path for change in parts])
             if parts and not parts[0].number:
-                rewritten = {folder.day for folder in folders if folder.change.kind == "days"}
-                return rows.where(~_on_days(rewritten)) if rewritten else rows
+                return rows.where(~_on_days(folders.rewritten)) if folders.rewritten else rows
             within = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
             return rows.where(~within.isin(*outdated)) if parts and outdated else rows
 
@@ -455,14 +398,16 @@ class Warehouse:
             landed = self._landed(table, columns) if landed is None else landed
             later = self._uncovered(table, landed)
             if table.dated_by:
-                later = later.withColumn(_DAY, _day_of(table))
+                later = later.withColumn(DAY, day_of(table))
                 later = later if days is None else later.where(_on_days(days))
             rows = rows.union(later.select(*layout))
-        if added := [change for change in changes if change.kind not in ("replace", "upsert")]:
+        upserts, contested = open_upserts(changes), folders.contested()
+        if table.dated_by and not contested:
+            upserts = []
+        if added := [change for change in changes if change not in (*base, *upserts)]:
             rows = rows.union(scan(added))
-        if upserts := _open_upserts(changes):
-            touched = {folder.day for folder in folders if folder.change in upserts}
-            rows = self._overlaid(table, rows, scan(upserts), len(upserts), touched)
+        if upserts:
+            rows = self._overlaid(table, rows, scan(upserts), len(upserts), contested)
         return rows.select(*columns)
 
     @staticmethod
