@@ -213,6 +213,12 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(*warehouse.superseded(_TABLES[args.table]), sep="\n")
 
 
+def _storage(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show a dated table's latest days: their rows and folders, and which need compacting."""
+    days = maintenance.storage_by_day(warehouse, _TABLES[args.table])
+    _show(days.orderBy("day", ascending=False))
+
+
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the current tables to a new folder, which can serve as an input folder."""
     warehouse.export(
@@ -344,6 +350,8 @@ def _parser() -> argparse.ArgumentParser:
     purge.add_argument("--keep-predictions-days", type=int)
     purge.add_argument("--keep-social-days", type=int)
     command(_compact).add_argument("table", choices=_TABLES, metavar="TABLE")
+    dated = [name for name, table in _TABLES.items() if table.dated_by]
+    command(_storage).add_argument("table", choices=dated)
     command(_export).add_argument("folder")
     command(_query).add_argument("name", choices=available_queries(), metavar="NAME")
     return parser

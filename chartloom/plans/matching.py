@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.parsing import parse_day
 from chartloom.functions.text import clean_artist_name, clean_track_title, match_key
+from chartloom.operators.classes import match_spellings, merge_twins
 from chartloom.operators.components import connected_components
 from chartloom.operators.keyed import first_by_key, lookup
 from chartloom.operators.search import Search
@@ -71,6 +72,25 @@ def spelling_clusters(spellings: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def spelling_classes(spellings: DataFrame, threshold: float) -> DataFrame:
+    """Each spelling with its class: those that match it and just what it matches, in both orders.
+
+    A class is named by its lowest id. `partner_classes` counts the other classes that it matches as
+    the first of a pair. The merge treats all spellings of a class alike.
+    """
+    keyed = spellings.selectExpr("id as spelling", *NAMES)
+    matches = merge_twins(match_spellings(keyed, threshold))
+    members = matches.classed(spellings.withColumn("spelling", F.col("id")))
+    sizes = members.groupBy("spelling").agg(
+        F.expr("count(1) as class_spellings"), F.expr("sum(copies) as class_rows")
+    )
+    partners = matches.graph.links.groupBy("spelling").agg(F.expr("count(1) as partner_classes"))
+    classes = sizes.join(partners, "spelling", "left").fillna({"partner_classes": 0})
+    return lookup(members, classes, ["spelling"], "inner").selectExpr(
+        "id as spelling_id", *NAMES, "spelling as class_id", *classes.columns[1:]
+    )
+
+
 def threshold_sweep(spellings: DataFrame, percents: Sequence[int] = (80, 85, 90, 95)) -> DataFrame:
     """How many pairs, spellings and rows each threshold would match, from a single search."""
     ends = spelling_pairs(spellings, Search(min(percents) / 100)).selectExpr(

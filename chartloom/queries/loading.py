@@ -18,6 +18,7 @@ from chartloom.operators.keyed import union_all
 from chartloom.plans.chart_batches import ENTRY_KEY
 from chartloom.queries import REPORT_DATE
 from chartloom.session import concurrently, scratch_path
+from chartloom.settings import DEFAULTS
 from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.charts import stream_charts
 from chartloom.streaming.social import stream_social_totals
@@ -98,19 +99,35 @@ def social_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return social_ingest.load_readings(Warehouse(spark, data_dir)).daily.drop("reading_id")
 
 
+def _without_social_metrics(warehouse: Warehouse) -> Warehouse:
+    if warehouse.exists(schemas.SOCIAL_METRICS):
+        warehouse.rewrite(schemas.SOCIAL_METRICS, lambda rows: rows.where("false"))
+    return warehouse
+
+
 def social_incremental_load(
     spark: SparkSession, data_dir: str, cut: date = SECOND_LOAD_FROM
 ) -> DataFrame:
     """What two successive loads of the social readings change, per platform and day."""
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.exists(schemas.SOCIAL_METRICS):
-        warehouse.rewrite(schemas.SOCIAL_METRICS, lambda rows: rows.where("false"))
+    warehouse = _without_social_metrics(Warehouse(spark, data_dir))
     return union_all(
         social_ingest.load_readings(warehouse, *period).account.selectExpr(f"{no}L as load_no", "*")
         for no, period in _two_periods(cut).items()
     )
 
 
+def social_table_upkeep(
+    spark: SparkSession, data_dir: str, cut: date = SECOND_LOAD_FROM, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Each day of the social metrics after two loads, a compaction and a purge: what was touched."""
+    warehouse, table = _without_social_metrics(Warehouse(spark, data_dir)), schemas.SOCIAL_METRICS
+    for period in _two_periods(cut).values():
+        social_ingest.load_readings(warehouse, *period)
+    warehouse.compact(table)
+    warehouse.expire(table, as_of - timedelta(days=DEFAULTS.keep_social_days))
+    return maintenance.storage_by_day(warehouse, table)
+
+
 def catalog_incremental_load(
     spark: SparkSession, data_dir: str, cut: date = SECOND_LOAD_FROM
 ) -> DataFrame:

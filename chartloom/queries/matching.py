@@ -45,6 +45,11 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.spelling_clusters(_spellings(spark, data_dir), _THRESHOLD)
 
 
+def spelling_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart spellings grouped so that any of a group can stand for the others in every match."""
+    return matching.spelling_classes(_spellings(spark, data_dir), _THRESHOLD)
+
+
 def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many duplicates the thresholds 80, 85, 90 and 95% would find."""
     return matching.threshold_sweep(_spellings(spark, data_dir))

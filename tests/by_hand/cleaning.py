@@ -333,6 +333,30 @@ def duplicate_clusters(t):
         )
 
 
+def spelling_classes(t):
+    spellings = _spellings(t)
+    partners = {
+        own: (
+            frozenset(other for other, second, _ in spellings if matches(first, second)),
+            frozenset(other for other, second, _ in spellings if matches(second, first)),
+        )
+        for own, first, _ in spellings
+    }
+    classes = {
+        own: [row for row in spellings if partners[row[0]] == partners[own]] for own in partners
+    }
+    for own, (track, artist), _ in spellings:
+        yield dict(
+            spelling_id=own,
+            track=track,
+            artist=artist,
+            class_id=classes[own][0][0],
+            class_spellings=len(classes[own]),
+            class_rows=sum(rows for *_, rows in classes[own]),
+            partner_classes=len({classes[other][0] for other in partners[own][0]}) - 1,
+        )
+
+
 def cross_source_pairs(t):
     for chart in clean_chart_records(t):
         for video in clean_video_records(t):
