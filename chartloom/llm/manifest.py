@@ -1,8 +1,8 @@
 """A Merkle manifest of a dataset: one root digest, and for every row a proof that it belongs.
 
-Every row is a leaf. The leaves of each *part*, such as a language, follow their ids and make a tree,
-and the parts' *subroots* make one more. A parent is the digest of its children's digests. Digests
-are SHA-256 in lower-case hexadecimal, and are joined as text.
+Every row is a leaf. The leaves of each *part*, such as a language, follow their ids and make a
+tree, and the parts' *subroots* make one more. A parent is the digest of its children's digests.
+Digests are SHA-256 in lower-case hexadecimal, and are joined as text.
 
 A level is one pivot: conditional aggregates spread each parent's children into a column per slot.
 All those columns together give the parent, and all but a child's own give that child's siblings. No

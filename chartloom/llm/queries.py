@@ -1,8 +1,9 @@
 """The corpus operators on a folder of tables: every query is `query(spark, data_dir)`.
 
-The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic),
-`embeddings` (vec_id, embedding, label) and `pages` (page_id, url) as Parquet. Tokenizer files are
-taken from the folder that the environment variable TOKENIZER_DIR names, unless another is given.
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality,
+toxic), `embeddings` (vec_id, embedding, label) and `pages` (page_id, url) as Parquet. Tokenizer
+files are taken from the folder that the environment variable TOKENIZER_DIR names, unless another is
+given.
 """
 
 from __future__ import annotations
@@ -55,7 +56,8 @@ DOCUMENT_LAYOUT = Layout(("doc_id", "source", "lang", "n_chars", "text"), "doc_i
 # `source_divergence` stated a second time, in DuckDB's SQL.
 SOURCE_DIVERGENCE_SQL = r"""
 with texts as (
-    select row_number() over () as place, coalesce(lang, '') as lang, coalesce(source, '') as source,
+    select row_number() over () as place,
+           coalesce(lang, '') as lang, coalesce(source, '') as source,
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
                      'abcdefghijklmnopqrstuvwxyz') as text
     from documents),
@@ -253,7 +255,8 @@ def stored_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as token files, and tell from those where each lies, with a checksum."""
-    folder, tokenizer = scratch_path(spark, "tokens"), _tokenizer("word_bpe_49k.json", tokenizer_dir)
+    tokenizer = _tokenizer("word_bpe_49k.json", tokenizer_dir)
+    folder = scratch_path(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, END_TOKEN)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

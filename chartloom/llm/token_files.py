@@ -15,8 +15,9 @@ A file is a row of blocks, each with whole documents. All numbers are little-end
     data      the data bytes
     end       a line feed, which the CRC leaves out
 
-The blocks go through Spark's line writer, which copies bytes as they are. So the files are committed
-like any of Spark's output, on any file system, and a task that is run again leaves no trace.
+The blocks go through Spark's line writer, which copies bytes as they are. So the files are
+committed like any of Spark's output, on any file system, and a task that is run again leaves no
+trace.
 """
 
 from __future__ import annotations
@@ -153,8 +154,9 @@ def write_token_files(
     """Write every whole text's ids and `end_token` into a new folder; returns the tokens written.
 
     Documents follow their integer ids, null ones first. Rows that repeat an id are all written,
-    ordered by a hash of their texts, and many of them are spread over tasks. A null or empty text is
-    the end token alone. An empty table gives a folder without documents. Other columns play no part.
+    ordered by a hash of their texts, and many of them are spread over tasks. A null or empty text
+    is the end token alone. An empty table gives a folder without documents. Other columns play no
+    part.
 
     The texts are shuffled once and tokenized once. The Spark driver gets only a count per token
     of the vocabulary and one per task.

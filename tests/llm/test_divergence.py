@@ -36,8 +36,9 @@ def by_hand(rows, min_documents, top):
         of = {source: shares_of(counted, kept) for source, counted in sources.items()}
         overall = shares_of(sum(sources.values(), Counter()), kept)
         for source, own in of.items():
-            gaps = {other: sum(abs(own[t] - of[other][t]) for t in kept) for other in {*of} - {source}}
-            excess = {t: own[t] - overall[t] for t in kept if sources[source][t] and own[t] > overall[t]}
+            others, held = of.keys() - {source}, sources[source].keys() & kept
+            gaps = {other: sum(abs(own[t] - of[other][t]) for t in kept) for other in others}
+            excess = {t: own[t] - overall[t] for t in held if own[t] > overall[t]}
             pairs += ranked((lang, source), gaps)
             typical += ranked((lang, source), excess)[:top]
     return sorted(pairs), sorted(typical)

@@ -18,7 +18,7 @@ def corpus():
     sizes = {"en": 130, "de": 64, "é": 9, "Z": 8, "": 2, None: 65, "one": 1, "🎵": 1, "￿": 3}
     langs = [lang for lang, size in sizes.items() for _ in range(size)]
     ids = random.sample(range(-500, 500), len(langs))
-    rows = [(id_, prose(random, 5), lang, random.choice(["a", None])) for id_, lang in zip(ids, langs)]
+    rows = [(n, prose(random, 5), lang, random.choice(["a", None])) for n, lang in zip(ids, langs)]
     rows += [(1_000 + place, text, "en", "-") for place, text in enumerate(ODD_TEXTS)]
     rows += [(2_000, prose(random, 200_000), "en", ""), (None, None, "en", None)]
     return rows + [(3_000, text, "en", "a") for text in ("same", "same", "other")]
