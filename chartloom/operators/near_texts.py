@@ -9,10 +9,10 @@ every length and (x, y) that a partner could have. This is Pass-Join (Li, Deng,
 2011), narrowed to insertions and deletions.
 
 Such segments are under three characters long, so among many texts buckets are keyed on two at once,
-which takes several times the probes. For that, the segments are taken in groups, and each group gets
-a spare one. The first group up to whose end there are fewer drops than segments, spares aside, has
-two untouched ones at known numbers of drops.
-A long text could match in so many places that its segments tell nothing; see `long_texts`.
+which takes several times the probes. For that, the segments are taken in groups, and each group
+gets a spare one. The first group up to whose end there are fewer drops than segments, spares aside,
+has two untouched ones at known numbers of drops. A long text could match in so many places that its
+segments tell nothing; see `long_texts`.
 """
 
 from __future__ import annotations
@@ -125,8 +125,9 @@ class TextIndex:
 
     def _as_long(self, texts: DataFrame) -> DataFrame:
         """Those of the profiled texts that may be similar to a long one, for the `GramIndex`."""
-        seeking = dealt_out(texts.where(f"{self._longest_sought} > {LONG_TEXT} and not small_block"))
-        return seeking.selectExpr("item", "block", f"{self._text} as text", "length", "guest")
+        seeking = texts.where(f"{self._longest_sought} > {LONG_TEXT} and not small_block")
+        columns = ("item", "block", f"{self._text} as text", "length", "guest")
+        return dealt_out(seeking).selectExpr(*columns)
 
     def _meetings(self, texts: DataFrame) -> DataFrame:
         """Profiled `texts` as `p`, each time that they share a bucket with an indexed text `i`."""
@@ -170,7 +171,7 @@ class TextIndex:
             f"{self._text} as text",
             f"{uncut} as uncut",
             f"if({uncut}, 0, {most_drops}) as most_drops",
-            f"{most_drops} + 2 + {most_drops} div {_GROUP} as segments",
+            f"{most_drops} + if(crowded, 2 + {most_drops} div {_GROUP}, 1) as segments",
         )
 
     def _probes(self, texts: DataFrame) -> DataFrame:
