@@ -2,9 +2,9 @@
 
 Plain q-grams fail when edits are spread evenly: a blank after every third letter leaves no 4-gram
 whole. So each *band* reads a text through its own random part of the alphabet. That turns any
-pattern of edits into a random one, and hides the edits of the other characters altogether. The band's
-key is the lowest hash among the q-grams of what it reads, which are gapped q-grams of the text.
-They span two or three words, so texts that only share a word seldom share a key.
+pattern of edits into a random one, and hides the edits of the other characters altogether. The
+band's key is the lowest hash among the q-grams of what it reads, which are gapped q-grams of the
+text. They span two or three words, so texts that only share a word seldom share a key.
 
 The shortest texts have too few characters to draw from. They are keyed by all that can be left of
 them, which misses nothing.

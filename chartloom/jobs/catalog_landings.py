@@ -1,9 +1,9 @@
 """Keeping track of how much of each catalogue run has landed, and of what landed too late.
 
-`catalog_landings` has a mark per run, and `catalog_runs` the mark at which the run was loaded. Where
-the two differ, the late responses are listed in `catalog_late_responses`, and `catalog_late_runs`
-says what they would change. A load reads only the responses beyond the highest mark, and those of
-the runs that it loads or looks at again.
+`catalog_landings` has a mark per run, and `catalog_runs` the mark at which the run was loaded.
+Where the two differ, the late responses are listed in `catalog_late_responses`, and
+`catalog_late_runs` says what they would change. A load reads only the responses beyond the highest
+mark, and those of the runs that it loads or looks at again.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 
 class Stale(NamedTuple):
-    """How many loaded runs have late responses, how many those change, and the first one's start."""
+    """The loaded runs with late responses, those that they change, and the first one's start."""
 
     with_late_responses: int = 0
     to_reload: int = 0
@@ -81,7 +81,7 @@ def _added_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def rows_of_runs(payloads: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The staged `runs` and their landed rows, which are sought only from the first run's day on."""
+    """The staged `runs` and their landed rows, sought only from the first run's day on."""
     runs, measured = stage_measured(runs, first="date(min(collection_time))")
     since = payloads.where(fetched_on(measured["first"] or date.max, date.max))
     return runs, lookup(since, runs.select("run_id"), ["run_id"], "left_semi")
@@ -102,8 +102,8 @@ def stale_runs(
 ) -> Stale:
     """Report the loaded runs of which more has landed since. Each state of a run is judged once.
 
-    If a run has gained responses that claim to have landed before it was loaded, they cannot be told
-    from the loaded ones, so it needs a reload whatever they hold.
+    If a run has gained responses that claim to have landed before it was loaded, they cannot be
+    told from the loaded ones, so it needs a reload whatever they hold.
     """
     if not warehouse.exists(CATALOG_RUNS):
         return Stale()
@@ -143,8 +143,8 @@ def stale_runs(
 def report_daily_latecomers(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """For every run, what a load at the midnight after its start misses; lists those responses.
 
-    This needs no earlier load, so it tells what a daily schedule would cost. Only the runs that have
-    late responses are parsed.
+    This needs no earlier load, so it tells what a daily schedule would cost. Only the runs that
+    have late responses are parsed.
     """
     payloads = warehouse.read(CATALOG_PAYLOADS)
     midnight = "cast(date(collection_time) + 1 as timestamp_ntz) as loaded_at"

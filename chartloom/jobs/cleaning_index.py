@@ -6,8 +6,9 @@
 An index counts once its `index.json` exists, and only the highest one is read. It describes the
 input tables, not the dataset, so it stays right whether or not the run that wrote it finished.
 
-If a table has been changed in any other way than by loads, its rows are cleaned again, but the known
-matches still serve. Another threshold starts the search afresh, but the cleaned rows still serve.
+If a table has been changed in any other way than by loads, its rows are cleaned again, but the
+known matches still serve. Another threshold starts the search afresh, but the cleaned rows still
+serve.
 """
 
 from __future__ import annotations

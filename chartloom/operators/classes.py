@@ -33,7 +33,7 @@ SMALLEST_FAMILY = 64
 _PLAIN_LENGTH = 200
 
 _ENDS = ("spelling", "partner")
-_SEEDS = (1, 2)
+_MARKS = ("low_mark", "high_mark")
 
 
 class Known(NamedTuple):
@@ -122,7 +122,7 @@ def _grouped(spellings: DataFrame, kind: str) -> DataFrame:
 
 
 def _traits(links: DataFrame) -> DataFrame:
-    """Each link as a `group` that either end is in: the spellings that lead to or from the other."""
+    """Each end of a link in the `group` of the spellings that lead to or from the other end."""
     return links.selectExpr(
         f"""stack(2, spelling, {_group("to", "partner")}, partner, {_group("from", "spelling")})
             as (spelling, group)"""
@@ -131,10 +131,10 @@ def _traits(links: DataFrame) -> DataFrame:
 
 def _alike(memberships: DataFrame) -> DataFrame:
     """(spelling, class) for each spelling that is in just the same groups as a lower one."""
-    marks = {f"mark_{seed}": F.expr(f"bit_xor(xxhash64({seed}, group))") for seed in _SEEDS}
-    marked = memberships.groupBy("spelling").agg(*(mark.alias(name) for name, mark in marks.items()))
-    lowest = marked.groupBy(*marks).agg(F.min("spelling").alias("class"))
-    found = lookup(marked, lowest, list(marks), "inner")
+    marks = (F.expr(f"bit_xor(xxhash64('{mark}', group)) as {mark}") for mark in _MARKS)
+    marked = memberships.groupBy("spelling").agg(*marks)
+    lowest = marked.groupBy(*_MARKS).agg(F.min("spelling").alias("class"))
+    found = lookup(marked, lowest, _MARKS, "inner")
     return found.where("spelling != class").select("spelling", "class")
 
 

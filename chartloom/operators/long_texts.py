@@ -54,7 +54,8 @@ def _level(length: str) -> str:
 def _rarity(texts: DataFrame) -> str:
     """SQL for the rank of `gram`: rare slots first, and within a slot by the hash."""
     slot = f"int(pmod(gram, {_RARITY_SLOTS}))"
-    counts = dict(texts.selectExpr("explode(grams) as gram").groupBy(F.expr(slot)).count().collect())
+    grams = texts.selectExpr("explode(grams) as gram")
+    counts = dict(grams.groupBy(F.expr(slot)).count().collect())
     ranks = np.argsort(np.argsort([counts.get(kind, 0) for kind in range(_RARITY_SLOTS)]))
     table = f"from_json('{ranks.tolist()}', 'array<long>')"
     return f"shiftleft({table}[{slot}], 48) | shiftrightunsigned(gram, 16)"
@@ -91,7 +92,10 @@ class GramIndex:
         Only guests find texts that are longer than they are.
         """
         common = self._search.fewest_common("p.length", "i.length")
-        can_line_up = [f"{common} <= least(p.length, i.length)", "(p.guest or p.length >= i.length)"]
+        can_line_up = [
+            f"{common} <= least(p.length, i.length)",
+            "(p.guest or p.length >= i.length)",
+        ]
         for gram in ("one", "two"):
             can_line_up.append(f"p.{gram}_last - i.{gram}_first >= {common} - i.length")
             can_line_up.append(f"p.{gram}_first - i.{gram}_last <= p.length - {common}")
@@ -111,9 +115,10 @@ class GramIndex:
 
     def _with_grams(self, texts: DataFrame) -> DataFrame:
         """The hashed `grams` in text order, and `tokens`: the same with their repeats numbered."""
-        q = self._q
-        grams = f"transform(sequence(1, length - {q - 1}), at -> xxhash64(substring(text, at, {q})))"
-        numbered = "(gram, at) -> xxhash64(gram, at - array_position(sorted, gram))"
+        places = f"sequence(1, length - {self._q - 1})"
+        grams = f"transform({places}, at -> xxhash64(substring(text, at, {self._q})))"
+        token = "(gram, at) -> xxhash64(gram, at - array_position(sorted, gram))"
+        tokens = f"transform(array(sort_array(grams)), sorted -> transform(sorted, {token}))[0]"
         return texts.selectExpr(
             f"struct({', '.join(texts.columns)}) as entry",
             "xxhash64(block, item) as handle",
@@ -122,10 +127,7 @@ class GramIndex:
             "length",
             "guest",
             f"{grams} as grams",
-        ).selectExpr(
-            "*",
-            f"transform(array(sort_array(grams)), sorted -> transform(sorted, {numbered}))[0] tokens",
-        )
+        ).selectExpr("*", f"{tokens} as tokens")
 
     def _keys_of(self, texts: DataFrame, shortest: str, longest: str) -> DataFrame:
         """A row per `bucket` of each text, for the levels of indexed texts of these lengths.
@@ -138,12 +140,13 @@ class GramIndex:
             return f"(int(ceil({length} * {share}d)) - {self._q - 1})"
 
         text = ["handle", "family", "block", "length", "guest", "level"]
+        at_level = lined_up(f"pow({_LEVEL}, level)")
         commonest = f"element_at(sort_array(ranks), -greatest({lined_up('length')} - classes, 1))"
         grams = (
             texts.repartition(task_count(texts.sparkSession), "handle")
             .selectExpr("*", f"transform(grams, gram -> {self._rank}) as ranks")
             .selectExpr("*", f"explode(sequence({_level(shortest)}, {_level(longest)})) as level")
-            .selectExpr("*", f"int({_CLASS_SHARE} * {lined_up(f'pow({_LEVEL}, level)')}) as classes")
+            .selectExpr("*", f"int({_CLASS_SHARE} * {at_level}) as classes")
             .selectExpr("*", f"explode(array({commonest})) as commonest")
             .selectExpr("*", "posexplode(ranks) as (place, rank)")
             .where("rank <= commonest")

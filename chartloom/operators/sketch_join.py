@@ -27,7 +27,7 @@ _KEYS = "if(small_block, array(0L), keys)"
 
 
 class _Sketched:
-    """Staged entries (item, block, small_block) with the profile and the keys of the item's `field`.
+    """Staged entries (item, block, small_block) with the profile and keys of the item's `field`.
 
     Texts are compared within their block. In a small one they need no keys to meet.
     """

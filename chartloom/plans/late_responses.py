@@ -1,8 +1,8 @@
 """What late responses change in the tracks that their catalogue run saves.
 
-A late response can do more than add a track. It may complete a market whose tracks were all missing,
-push others off the end of a list, or be an earlier answer than the one that was used. So each run
-that has any is walked twice, with and without them, and the two outcomes are compared.
+A late response can do more than add a track. It may complete a market whose tracks were all
+missing, push others off the end of a list, or be an earlier answer than the one that was used. So
+each run that has any is walked twice, with and without them, and the two outcomes are compared.
 """
 
 from __future__ import annotations

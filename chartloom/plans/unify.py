@@ -226,7 +226,7 @@ class Unification:
         self._deduplicated = _deduplicate(self._contenders, variants.top_score, self.matches)
 
     def memory(self) -> Memory:
-        """All that a later run needs. Its size follows the distinct names, not the chart history."""
+        """All that a later run needs. It grows with the distinct names, not the chart history."""
         contenders = self._contenders
         return Memory(
             self._variants.with_unnamed,

@@ -119,7 +119,7 @@ def social_incremental_load(
 def social_table_upkeep(
     spark: SparkSession, data_dir: str, cut: date = SECOND_LOAD_FROM, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Each day of the social metrics after two loads, a compaction and a purge: what was touched."""
+    """Each day of the social metrics after two loads, a compaction and a purge."""
     warehouse, table = _without_social_metrics(Warehouse(spark, data_dir)), schemas.SOCIAL_METRICS
     for period in _two_periods(cut).values():
         social_ingest.load_readings(warehouse, *period)

@@ -46,7 +46,7 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spelling_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart spellings grouped so that any of a group can stand for the others in every match."""
+    """The chart spellings in classes whose members can stand for each other in every match."""
     return matching.spelling_classes(_spellings(spark, data_dir), _THRESHOLD)
 
 

@@ -1,4 +1,4 @@
-"""The kinds of change to a stored table, and which of a dated table's day folders they leave in use.
+"""The kinds of change to a stored table, and which day folders they leave in use.
 
     replace      the whole table
     append       more rows

@@ -414,7 +414,7 @@ class Warehouse:
     def _overlaid(
         table: Table, rows: DataFrame, newer: DataFrame, upserts: int, days: set[date | None]
     ) -> DataFrame:
-        """`rows` under the `newer` rows of some upserts. Only their `days` take part in the join."""
+        """`rows` under the `newer` rows of some upserts. Only their `days` are joined."""
         if upserts > 1:
             dated = newer.selectExpr("*", "_metadata.file_path as _written")
             newer = last_by_key(dated, table.key, ["_written"]).drop("_written")

@@ -348,8 +348,8 @@ def catalog_ingest(t):
 
 
 def _saved(t):
-    compared = """name popularity duration_ms explicit preview_url album_name release_date album_type
-        artist_spotify_id artist_name followers artist_popularity genres""".split()
+    compared = """name popularity duration_ms explicit preview_url album_name release_date
+        album_type artist_spotify_id artist_name followers artist_popularity genres""".split()
     features = {
         (row["run_id"], row["spotify_id"]): [row[name] for name in AUDIO_MEASURES]
         for row in audio_feature_rows(t)

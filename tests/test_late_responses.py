@@ -13,13 +13,14 @@ from tests.support import land, tuples_of
 def response(response_id, run_id, endpoint, body, landed_on):
     """A response, made up for the test, of the run that began on that day of June."""
     request = dict(response_id=response_id, run_id=run_id, endpoint=endpoint, request_arg="US")
-    times = dict(fetched_at=datetime(2025, 6, run_id, 9), landed_at=datetime(2025, 6, landed_on, 10))
+    fetched, landed = datetime(2025, 6, run_id, 9), datetime(2025, 6, landed_on, 10)
+    times = dict(fetched_at=fetched, landed_at=landed)
     return dict(request, **times, http_status=200, body=json.dumps(body))
 
 
-def search(response_id, run_id, landed_on, **popularities):
+def search(response_id, run_id, landed_on, **tracks):
     artists = [dict(id="a", name="Band")]
-    items = [dict(id=key, name=key, popularity=n, artists=artists) for key, n in popularities.items()]
+    items = [dict(id=key, name=key, popularity=n, artists=artists) for key, n in tracks.items()]
     return response(response_id, run_id, "popular_search", {"tracks": {"items": items}}, landed_on)
 
 

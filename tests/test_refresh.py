@@ -62,7 +62,8 @@ def test_records_come_go_and_return_and_only_new_spellings_are_sought(blank, mon
         return Warehouse.replace(blank, table, rows)
 
     report = refresh_dataset(blank).report
-    assert report == dict(added=3, removed=2, changed=1, kept=0, spellings_searched=1, replaced=True)
+    counts = dict(added=3, removed=2, changed=1, kept=0)
+    assert report == dict(counts, spellings_searched=1, replaced=True)
     assert songs(blank.read(DATASET_CHANGES), "change") == [
         ("Blue Morning", 20, "removed"),
         ("Blue Mornings", 30, "added"),
@@ -91,7 +92,7 @@ def test_a_rewritten_table_earlier_ids_and_another_threshold_are_noticed(blank):
 
     def refreshed(settings=Settings()):
         searched = refresh_dataset(blank, settings).report["spellings_searched"]
-        return searched, [row for (row,) in tuples_of(blank.read(CLEANED_MUSIC_DATA)[["source_id"]])]
+        return searched, sorted(row.source_id for row in blank.read(CLEANED_MUSIC_DATA).collect())
 
     assert refreshed() == (None, [5])
     blank.rewrite(CHART_DATA, lambda stored: stored.where("id > 5"))

@@ -163,7 +163,7 @@ def test_barely_similar_titles_are_found_at_every_length(spark, recall, least_fo
 
 
 def every_third(text, inserted):
-    return "".join(letter + inserted(letter) * (place % 3 == 2) for place, letter in enumerate(text))
+    return "".join(letter + inserted(letter) * (at % 3 == 2) for at, letter in enumerate(text))
 
 
 @pytest.mark.parametrize("recall", [1.0, APPROXIMATE_RECALL])
