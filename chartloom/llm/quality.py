@@ -1,18 +1,21 @@
 """A quality filter: how surprising a document is to a language model of trusted text.
 
-The model is trained on most of the trusted documents. The others are held out and show which
-perplexities good text has in each language; a high quantile of those sets the language's threshold.
-So the share that is rejected follows the junk in the corpus, and is not fixed beforehand.
+A model finds its own training text far less surprising than other good text. So all texts are dealt
+into two folds by their hash, and each fold is scored by a model of the other fold's trusted texts.
+The perplexities of all trusted texts then show what good text has in each language; a high quantile
+of those sets the language's threshold. The share that is rejected follows the junk in the corpus,
+and is not fixed beforehand.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.frames import document_key, match_documents, named
+from chartloom.llm.frames import document_key, join_side, match_documents, named
 from chartloom.llm.kneser_ney import perplexities, train_kneser_ney
 from chartloom.operators.keyed import lookup, union_all
 from chartloom.operators.staging import stage, stage_result
@@ -20,14 +23,15 @@ from chartloom.operators.staging import stage, stage_result
 # Quantiles are taken over all documents, on log perplexities rounded up to this step.
 _STEP = 0.01
 
+_PASSES_PER_FOLD = 3
+
 
 @dataclass(frozen=True)
 class QualityBar:
-    """A language's threshold is `margin` times the `quantile` of its held-out trusted documents.
+    """A language's threshold is `margin` times the `quantile` of its distinct trusted texts.
 
-    One trusted text in `held_out_one_in` is held out. A language with fewer than `min_held_out` of
-    them gets the benefit of the doubt: the highest of its own quantile, that of all languages, and
-    its median in the corpus.
+    A language with fewer than `min_trusted` of them gets the benefit of the doubt: the highest of
+    its own quantile, that of all languages, and its median in the corpus.
 
     A short document's perplexity is a noisy average, so with n words its logarithm may exceed the
     threshold's by `noise` / sqrt(n + 1). The default is about two standard errors.
@@ -37,8 +41,7 @@ class QualityBar:
     quantile: float = 0.9
     margin: float = 1.25
     noise: float = 8.0
-    held_out_one_in: int = 8
-    min_held_out: int = 20
+    min_trusted: int = 20
 
 
 def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
@@ -52,13 +55,23 @@ def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     )
 
 
-def _thresholds(corpus: DataFrame, held_out: DataFrame, bar: QualityBar) -> DataFrame:
-    pooled = language_quantiles(held_out.withColumn("language", F.lit("")), bar.quantile).first()
+def _thresholds(corpus: DataFrame, trusted: DataFrame, bar: QualityBar) -> DataFrame:
+    pooled = language_quantiles(trusted.withColumn("language", F.lit("")), bar.quantile).first()
     medians = language_quantiles(corpus, 0.5).selectExpr("language", "quantile as median")
     lenient = F.greatest("quantile", "median", F.lit(pooled and pooled["quantile"]))
-    chosen = F.when(F.col("documents") >= bar.min_held_out, F.col("quantile")).otherwise(lenient)
-    known = lookup(medians, language_quantiles(held_out, bar.quantile), ["language"])
-    return known.select("language", (chosen * bar.margin).alias("threshold"))
+    chosen = F.when(F.col("documents") >= bar.min_trusted, F.col("quantile")).otherwise(lenient)
+    known = lookup(medians, language_quantiles(trusted, bar.quantile), ["language"])
+    return known.select("language", (chosen * bar.margin).alias("language_threshold"))
+
+
+def fold_of(text: Column | str) -> Column:
+    """The fold of a text, 0 or 1. Copies share it, so no model scores a text that it has seen."""
+    return F.pmod(F.xxhash64(F.lit("fold"), text), 2)
+
+
+def _score_fold(rows: DataFrame, trusted: DataFrame, order: int, fold: int) -> DataFrame:
+    model = train_kneser_ney(trusted.where(fold_of("text") != fold), order)
+    return perplexities(rows.where(fold_of("text") == fold), model, max_passes=_PASSES_PER_FOLD)
 
 
 def _judge(
@@ -71,20 +84,28 @@ def _judge(
 ) -> DataFrame:
     content = [named(language_column).alias("language"), named(text_column).alias("text")]
     corpus = documents.select(*document_key(id_column, text_column), *content)
-    # Chosen by the text, so that the model has not seen a copy of a held-out document.
-    is_held_out = F.pmod(F.xxhash64(F.lit("held out"), "text"), bar.held_out_one_in) == 0
-    trusted = trusted.select(*content).withColumn("held_out", is_held_out)
+    trusted = trusted.select(*content).withColumn("text_hash", F.xxhash64("text"))
+    spark = documents.sparkSession
 
     def judge() -> DataFrame:
-        model = train_kneser_ney(trusted.where("not held_out"), bar.order)
-        scored = perplexities(union_all([corpus, stage(trusted.where("held_out"))]), model)
-        of_corpus = scored.where("held_out is null").drop("held_out")
-        thresholds = stage(_thresholds(of_corpus, scored.where("held_out"), bar))
-        limit = F.col("threshold") * F.exp(bar.noise / F.sqrt(F.col("n_words") + 1))
-        judged = lookup(of_corpus, thresholds, ["language"])
-        return judged.withColumn("kept", F.coalesce(F.col("perplexity") <= limit, F.lit(False)))
-
-    return stage_result(documents.sparkSession, judge)
+        known = stage(trusted.select("language", "text_hash").distinct())
+        absent = known.select("text_hash").subtract(corpus.select("text_hash").distinct())
+        outside = stage(trusted.join(join_side(absent), "text_hash", "left_semi"))
+        rows = union_all([corpus, outside.withColumn("outside", F.lit(True))])
+        folds = (partial(_score_fold, rows, trusted, bar.order, fold) for fold in (0, 1))
+        scored = union_all([stage_result(spark, fold) for fold in folds])
+
+        of_corpus = scored.where("outside is null").drop("outside")
+        by_text = scored.groupBy("text_hash").agg(F.min("perplexity").alias("perplexity"))
+        thresholds = stage(_thresholds(of_corpus, stage(known.join(by_text, "text_hash")), bar))
+        allowance = F.exp(bar.noise / F.sqrt(F.col("n_words") + 1))
+        return (
+            lookup(of_corpus, thresholds, ["language"])
+            .withColumn("threshold", F.col("language_threshold") * allowance)
+            .withColumn("kept", F.expr("(perplexity <= threshold) is true"))
+        )
+
+    return stage_result(spark, judge)
 
 
 def classify_quality(
@@ -97,14 +118,18 @@ def classify_quality(
 ) -> DataFrame:
     """For every row its id and language, `n_words`, `perplexity`, `threshold` and `kept`.
 
+    `threshold` is the row's own limit: its `language_threshold`, eased for short texts. A row is
+    kept if its perplexity is at most that, so a tie is kept.
+
     `trusted` has the text and language columns, and may overlap with `documents`. A null language
     is a language like any other. A text that is null or has no words has no perplexity and is not
-    kept. Repeated rows are each judged. Without trusted text, every text with words is kept.
+    kept; a very long one is scored whole. Repeated rows are each judged, other columns are ignored,
+    and an empty table gives no rows. Without trusted text, every text with words is kept.
     """
     return _judge(documents, trusted, bar, id_column, text_column, language_column).select(
         F.col("id").alias(id_column),
         F.col("language").alias(language_column),
-        *("n_words", "perplexity", "threshold", "kept"),
+        *("n_words", "perplexity", "threshold", "kept", "language_threshold"),
     )
 
 

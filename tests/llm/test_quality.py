@@ -2,13 +2,20 @@
 
 from collections import Counter, defaultdict
 from itertools import groupby
-from math import ceil, exp, log
+from math import ceil, exp, log, sqrt
 from random import Random
+from statistics import median
 
 import pytest
 
 from chartloom.llm.kneser_ney import estimate_discounts, perplexities, train_kneser_ney
-from chartloom.llm.quality import classify_quality, drop_low_quality, language_quantiles
+from chartloom.llm.quality import (
+    QualityBar,
+    classify_quality,
+    drop_low_quality,
+    fold_of,
+    language_quantiles,
+)
 from tests.llm.support import ODD_TEXTS, prose, table, with_clashes, words_of
 from tests.support import frame, rows_of, values
 
@@ -106,3 +113,35 @@ def test_empty_tables(spark):
     verdicts = classify_quality(some, none).select("doc_id", "kept").collect()
     assert dict(verdicts) == {1: True, 2: False}
     assert classify_quality(none, none).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0])
+def test_verdicts_follow_from_models_that_never_saw_the_text(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("chartloom.llm.frames.BROADCAST_BYTES", broadcast_bytes)
+    random, bar = Random(3), QualityBar()
+    rows = [(n, prose(random, random.randint(30, 90)), "xy"[n % 2]) for n in range(150)]
+    trusted, corpus = rows[:100] + rows[:3], rows[30:] + [(150, "?? !! " * 200, "x"), rows[30]]
+    folds = dict(table(spark, rows + corpus).select("text", fold_of("text")).collect())
+    models = [ByHand([t for _, t, _ in trusted if folds[t] != fold], bar.order) for fold in (0, 1)]
+    surprise = {text: models[fold].perplexity(text) for text, fold in folds.items()}
+
+    def verdict(doc_id, text, lang):
+        good = sorted({surprise[t] for _, t, of in trusted if of == lang})
+        level = exp(ceil(100 * log(good[ceil(bar.quantile * len(good)) - 1])) / 100) * bar.margin
+        limit = level * exp(bar.noise / sqrt(len(words_of(text)) + 1))
+        measures = (pytest.approx(value, rel=1e-5) for value in (surprise[text], limit, level))
+        return doc_id, *measures, surprise[text] <= limit
+
+    judged = classify_quality(table(spark, corpus), table(spark, trusted), bar)
+    columns = ("doc_id", "perplexity", "threshold", "language_threshold", "kept")
+    found = sorted(map(tuple, judged.select(*columns).collect()))
+    assert found == [verdict(*row) for row in sorted(corpus)]
+    assert [row[0] for row in found if not row[-1]] == [150]
+    learnt, unseen = (median(r[1] for r in found if (r[0] < 100) == side) for side in (True, False))
+    assert learnt == pytest.approx(unseen, rel=0.15)
+
+
+def test_a_perplexity_that_ties_with_its_threshold_is_kept(spark):
+    bar = QualityBar(margin=1.0, noise=0.0)
+    row = classify_quality(table(spark, [(1, "a b")]), table(spark, []), bar).first()
+    assert row["perplexity"] == row["threshold"] == 1 and row["kept"]
