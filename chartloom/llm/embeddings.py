@@ -7,6 +7,10 @@ dimensions on. By Cauchy-Schwarz the rest adds at most the product of the two su
 pair is given up as soon as that cannot lift it to the threshold.
 
 No link is missed. A meeting of two tiles returns counts and a spanning forest, never its pairs.
+
+Where vectors spread evenly in all directions, every tile is within reach of every other. For such
+data, a `recall` below 1 first deals the vectors into the cells of an index (see `cells`), and runs
+the same search within each cell, however crowded. A pair counts in the first cell that it shares.
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.llm.cells import Cells
 from chartloom.llm.frames import named
-from chartloom.llm.words import from_lists, ranges
+from chartloom.llm.words import from_lists, ranges, to_lists
 from chartloom.operators.components import connected_components
 from chartloom.operators.keyed import lookup
 from chartloom.operators.ordering import number_rows
@@ -37,6 +42,12 @@ TILE_VALUES = 1 << 22
 # Longer vectors keep their own axes, which bounds the rotation matrix at 128 MiB.
 MAX_ROTATED_DIMENSIONS = 4_096
 
+# Cells are so much smaller than tiles that few of them lie across the border of two.
+_CELLS_PER_TILE = 8
+
+# Only vectors that agree in these columns are compared.
+_BLOCK = ("label", "length", "cell")
+
 _AXES = ("x", "y", "z")
 _STEP = 16
 _ROWS_AT_ONCE = 64
@@ -55,6 +66,15 @@ def _rotated(vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return _unit(vectors) @ basis if len(basis) == vectors.shape[1] else _unit(vectors)
 
 
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the numbers of the rows that have it, and their vectors as a matrix."""
+    values, offsets = from_lists(vectors)
+    lengths = np.diff(offsets)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, values[ranges(offsets[rows], lengths[rows])].reshape(-1, length)
+
+
 def _principal_axes(nodes: DataFrame) -> np.ndarray:
     """As columns, the axes of all unit vectors of the most common length, by falling variance."""
     lengths = nodes.where(F.col("length") <= MAX_ROTATED_DIMENSIONS).groupBy("length").count()
@@ -131,6 +151,7 @@ def _compare(meeting: pa.Table, basis: np.ndarray, threshold: float) -> pa.Table
         meeting[name].to_numpy() for name in ("node", "copies", "on_left", "on_right")
     )
     vectors = from_lists(meeting["vector"])[0].reshape(len(nodes), -1)
+    earlier_cells = from_lists(meeting["earlier_cells"])[0].reshape(len(nodes), -1)
     units, left, right = _rotated(vectors, basis), np.flatnonzero(on_left), np.flatnonzero(on_right)
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for rows, columns, cosines in close_pairs(units[left], units[right], threshold - _SLACK):
@@ -139,6 +160,8 @@ def _compare(meeting: pa.Table, basis: np.ndarray, threshold: float) -> pa.Table
         for part in np.array_split(doubtful, len(doubtful) // _PAIRS_AT_ONCE + 1):
             cosines[part] = _cosines(vectors[one[part]], vectors[other[part]])
         linked = (cosines >= threshold) & ((one < other) | ~on_right[one])
+        for cells in earlier_cells.T:
+            linked &= cells[one] != cells[other]
         one, other = one[linked], other[linked]
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])
@@ -146,30 +169,44 @@ def _compare(meeting: pa.Table, basis: np.ndarray, threshold: float) -> pa.Table
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
+def _in_cells(nodes: DataFrame, index: Cells) -> DataFrame:
+    """A row for each node and table, with its `cell` there and its `earlier_cells`."""
+
+    @F.arrow_udf("array<long>")
+    def cells_of(vectors: pa.Array) -> pa.Array:
+        cells = np.zeros((len(vectors), index.tables), np.int64)
+        for rows, matrix in _by_length(vectors):
+            cells[rows] = index.of(_unit(matrix))
+        return to_lists(cells.ravel(), np.arange(len(vectors) + 1) * index.tables)
+
+    return (
+        nodes.withColumn("cells", cells_of("vector") if index.bits else F.expr("array(0L)"))
+        .selectExpr("*", "posexplode(cells) as (number, cell)")
+        .selectExpr(*_BLOCK, "node", "copies", "vector", "slice(cells, 1, number) as earlier_cells")
+    )
+
+
 def _tiled(nodes: DataFrame, count: int, basis, reach: float, tile_size: int) -> DataFrame:
-    """Staged nodes with a number `node`, their leading coordinates and their `tile`."""
+    """Staged nodes with their leading coordinates and their `tile`."""
 
     @F.arrow_udf(", ".join(f"{axis} double" for axis in _AXES))
     def coordinates(vectors: pa.Array) -> pa.Array:
-        values, offsets = from_lists(vectors)
-        lengths, leading = np.diff(offsets), np.zeros((len(_AXES), len(vectors)))
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            matrix = values[ranges(offsets[rows], lengths[rows])].reshape(-1, length)
-            leading[:length, rows] = _rotated(matrix, basis.value)[:, : len(_AXES)].T
+        leading = np.zeros((len(_AXES), len(vectors)))
+        for rows, matrix in _by_length(vectors):
+            leading[: matrix.shape[1], rows] = _rotated(matrix, basis.value)[:, : len(_AXES)].T
         return pa.StructArray.from_arrays(list(leading), _AXES)
 
     placed = nodes.withColumn("at", coordinates("vector")).select(*nodes.columns, "at.*")
-    order = ["label", "length", F.floor(F.col("x") / reach), F.floor(F.col("y") / reach), "z"]
-    numbered = number_rows(placed, [*order, F.xxhash64("vector")], "node", 0, at_most=count)
+    order = [*_BLOCK, F.floor(F.col("x") / reach), F.floor(F.col("y") / reach), "z"]
+    numbered = number_rows(placed, [*order, F.xxhash64("vector")], "place", 0, at_most=count)
     per_tile = f"greatest(least({tile_size}, {TILE_VALUES} div length), 1)"
-    return stage(numbered.withColumn("tile", F.expr(f"node div {per_tile}")))
+    return stage(numbered.withColumn("tile", F.expr(f"place div {per_tile}")).drop("place"))
 
 
 def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
-    """(label, length, tile, met) for each tile and each tile within its reach, itself included."""
+    """The block, `tile` and `met` for each tile and each tile within its reach, itself included."""
     bounds = [F.expr(f"{end}({axis}) as {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    boxes = stage(tiled.groupBy("label", "length", "tile").agg(*bounds))
+    boxes = stage(tiled.groupBy(*_BLOCK, "tile").agg(*bounds))
 
     def in_slabs(margin: float) -> DataFrame:
         low, high = ((F.col("min_x") - margin) / reach, (F.col("max_x") + margin) / reach)
@@ -179,26 +216,35 @@ def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
     return (
         in_slabs(0)
         .alias("a")
-        .join(in_slabs(reach).alias("b"), ["label", "length", "slab"])
+        .join(in_slabs(reach).alias("b"), [*_BLOCK, "slab"])
         .where(F.expr(" + ".join(gaps)) <= reach**2)
-        .selectExpr("label", "length", "a.tile", "b.tile as met")
+        .selectExpr(*_BLOCK, "a.tile", "b.tile as met")
         .distinct()
     )
 
 
-def _linked_nodes(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _index_for(nodes: DataFrame, threshold: float, recall: float, tile_size: int) -> Cells:
+    """Cells that suit the largest label; one cell if no link may be missed."""
+    if recall == 1:
+        return Cells()
+    largest = nodes.groupBy("label", "length").count().agg(F.max("count")).first()[0] or 0
+    return Cells.planned(largest, max(tile_size // _CELLS_PER_TILE, 1), threshold, recall)
+
+
+def _linked_nodes(nodes: DataFrame, threshold: float, recall: float, tile_size: int) -> DataFrame:
     """For each distinct vector's `digest`, its `n_links` and its `component_id`."""
-    nodes, count = stage_counted(nodes)
+    nodes, count = stage_counted(nodes.withColumn("node", F.monotonically_increasing_id()))
+    index = _index_for(nodes, threshold, recall, tile_size)
     basis = nodes.sparkSession.sparkContext.broadcast(_principal_axes(nodes))
     # Linked unit vectors are at most this far apart. Much finer slabs would only be more rows.
     reach = max(sqrt(2 - 2 * (threshold - _SLACK)), 0.01)
-    tiled = _tiled(nodes, count, basis, reach, tile_size)
+    tiled = _tiled(_in_cells(nodes, index), count * index.tables, basis, reach, tile_size)
 
-    meeting = ["label", "length", "low", "high"]
+    meeting = [*_BLOCK, "low", "high"]
     found = stage(
-        tiled.join(_meetings(tiled, reach), ["label", "length", "tile"])
+        tiled.join(_meetings(tiled, reach), [*_BLOCK, "tile"])
         .selectExpr(
-            *("label", "length", "least(tile, met) as low", "greatest(tile, met) as high"),
+            *(*_BLOCK, "least(tile, met) as low", "greatest(tile, met) as high", "earlier_cells"),
             *("node", "copies", "vector", "tile <= met as on_left", "tile >= met as on_right"),
         )
         .repartition(task_count(nodes.sparkSession), *meeting)
@@ -209,7 +255,7 @@ def _linked_nodes(nodes: DataFrame, threshold: float, tile_size: int) -> DataFra
     )
     forest = found.where("node != root").select("node", "root").distinct()
     linked = stage(
-        tiled.join(connected_components(*stage_counted(forest)), "node", "left")
+        nodes.join(connected_components(*stage_counted(forest)), "node", "left")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr(
             "digest",
@@ -229,16 +275,22 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     tile_size: int = TILE_SIZE,
+    recall: float = 1.0,
 ) -> DataFrame:
     """For every row its id, `n_links`, and `component_id`: the lowest id that links reach.
 
     Two rows are linked if their labels and lengths are equal and their cosine, in double
     precision, is `threshold` or more. Without a `label_column` all rows are compared.
+    With a `recall` below 1, each link is found with at least that probability, at a cost that is
+    nearly linear in a label's vectors; no link is ever invented.
 
     A null label links with nothing; nor does a vector that is null, empty or zero, or that holds
     a null or non-finite value. A repeated row is a vector of its own, linked with its copies.
-    A null id names a component only if no member has another.
+    A null id names a component only if no member has another. Other columns are ignored, and an
+    empty table gives no rows.
     """
+    if not 0 < recall <= 1:
+        raise ValueError("a recall lies above 0 and is at most 1")
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")
     usable = """label is not null and exists(vector, value -> value != 0)
@@ -260,7 +312,9 @@ def embedding_groups(
         .groupBy("digest", "label", "length", "vector")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    linked = stage_result(rows.sparkSession, lambda: _linked_nodes(nodes, threshold, tile_size))
+    linked = stage_result(
+        rows.sparkSession, lambda: _linked_nodes(nodes, threshold, recall, tile_size)
+    )
     return lookup(rows.select("id", "digest"), linked, ["digest"]).select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

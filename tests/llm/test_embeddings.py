@@ -6,9 +6,11 @@ from math import fsum, hypot, inf, isfinite, nan
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from chartloom.llm.embeddings import close_pairs, embedding_groups
+from chartloom.llm.cells import Cells
+from chartloom.llm.embeddings import _meetings, close_pairs, embedding_groups
 from tests.llm.support import lowest_reachable, table, with_clashes
 
 EMBEDDING = pa.schema(
@@ -89,5 +91,60 @@ def test_a_cosine_right_at_the_threshold_links_and_labels_can_be_ignored(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert embedding_groups(table(spark, [], EMBEDDING)).collect() == []
+@pytest.mark.parametrize("recall", [1.0, 0.9])
+def test_an_empty_table_gives_no_rows(spark, recall):
+    assert embedding_groups(table(spark, [], EMBEDDING), recall=recall).collect() == []
+
+
+def test_vectors_too_long_to_be_rotated_get_the_same_links(spark):
+    random = np.random.default_rng(4)
+    cloud = random.normal(random.normal(size=(3, 4_100)).repeat(6, axis=0), 0.143)
+    rows = [(n, 0, vector) for n, vector in enumerate(cloud.tolist())]
+    found = embedding_groups(table(spark, rows, EMBEDDING)).collect()
+    assert Counter(map(tuple, found)) == by_hand(rows, 0.98)
+    assert 0 < sum(row["n_links"] for row in found) < 18 * 5
+
+
+def test_a_pair_that_shares_many_cells_is_linked_once(spark):
+    assert Cells.planned(120, 2, 0.98, 1 - 1e-7).tables > 10
+    found = embedding_groups(table(spark, vectors(), EMBEDDING), tile_size=16, recall=1 - 1e-7)
+    assert Counter(map(tuple, found.collect())) == by_hand(vectors(), 0.98)
+
+
+@pytest.mark.parametrize("count, threshold", [(0, 0.98), (100, 0.98), (10**6, 0.0), (10**6, -1.0)])
+def test_cells_that_would_save_nothing_are_not_cut(count, threshold):
+    assert Cells.planned(count, 1_024, threshold, 0.99) == Cells()
+
+
+def barely_linked_pairs(count):
+    """Vectors in all directions, of which 2n and 2n + 1 have a cosine just above 0.98."""
+    one, aside = np.random.default_rng(count).normal(size=(2, count // 2, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= one * (one * aside).sum(axis=1, keepdims=True)
+    aside *= np.sqrt(1 - 0.9801**2) / np.linalg.norm(aside, axis=1, keepdims=True)
+    flat = np.hstack([one, 0.9801 * one + aside]).astype(np.float32).ravel()
+    lists = pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * 64, flat)
+    return pa.table({"vec_id": np.arange(count), "embedding": lists})
+
+
+def test_the_index_finds_nearly_all_links_and_sends_few_rows(
+    spark, tmp_path, monkeypatch, record_property
+):
+    sent = []
+
+    def counting(tiled, reach):
+        met = _meetings(tiled, reach)
+        sent.append(tiled.join(met, met.columns[:-1]).count())
+        return met
+
+    monkeypatch.setattr("chartloom.llm.embeddings._meetings", counting)
+    for count in (32_768, 131_072):
+        path = str(tmp_path / f"{count}.parquet")
+        pq.write_table(barely_linked_pairs(count), path, row_group_size=8_192)
+        planted = spark.read.parquet(path)
+        found = embedding_groups(planted, label_column=None, recall=0.99).toPandas()
+        partner = np.where(found["n_links"], found["vec_id"] // 2 * 2, found["vec_id"])
+        assert found["n_links"].max() == 1 and (found["component_id"] == partner).all()
+        record_property(f"recall and rows sent of {count}", (found["n_links"].mean(), sent[-1]))
+        assert len(found) == count and found["n_links"].mean() >= 0.985
+    assert sent[1] < 2.4**2 * sent[0]
