@@ -3,12 +3,17 @@
 A document is the set of its hashed words, word pairs and skip-grams, with the word stems that it
 has and those that it has more than once. Every feature has its own learning rate, and the L1 term
 keeps all but a few thousand weights at exactly zero, so scoring needs only a small broadcast.
+
+There is one learner however many shards the examples fill. Features are counted over all shards,
+which gives their values and the candidates for a weight. In each epoch, all shards start from the
+same state, and their changes to it are added up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +23,18 @@ from pyspark.sql import functions as F
 
 from chartloom.llm.frames import named, text_of
 from chartloom.llm.words import (
+    from_binary,
     hash_grams,
     hash_words,
+    offsets_of,
     owners,
     run_starts,
     slices,
     split_words,
+    to_binary,
     totals,
 )
-from chartloom.operators.staging import stage_measured, temporary_stages
+from chartloom.operators.staging import stage_measured, stage_result, temporary_stages
 from chartloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,6 +45,11 @@ STEM_LENGTH = 5
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SLICE_BYTES = 1 << 20
 
+# The hashed features are counted in so many ranges. Each names its share of the candidates, which
+# are many times more than L1 leaves, and few enough to be numbered in 16 bits.
+_RANGES = 64
+_CANDIDATES = 1 << 16
+
 
 @dataclass(frozen=True)
 class Features:
@@ -96,38 +109,34 @@ class Ftrl:
         shrunk = np.clip(z, -l1, l1) - z
         return shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def _values(self, examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-        counts = np.zeros((2, size), np.float32)
-        for features, label in zip(examples, labels):
-            counts[int(label >= 0.5), features] += 1
-        sums = counts.sum(axis=1, keepdims=True) + 1
-        counts *= sums.sum() / sums
-        counts += self.smoothing
-        ratios = np.log(counts[1] / counts[0])
+    def values(self, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The values of features, from their counts and all features' `sums` in each class."""
+        clean, toxic = counts * (sums.sum() / sums[:, None]) + self.smoothing
+        ratios = np.log(toxic / clean)
         return np.maximum(ratios, -self.clean_share * ratios)
 
-    def fit(self, examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-        """What each of `size` features adds to the log-odds, followed by the intercept."""
-        values = np.append(self._values(examples, labels, size), np.float32(1))
-        z, n = np.zeros((2, size + 1), np.float32)
-        importance = 1 + (self.toxic_weight - 1) * labels
-        shuffle = np.random.default_rng(0).permutation
-        for _ in range(self.epochs):
-            for example in shuffle(len(examples)):
-                features = np.append(examples[example], size)
-                x, z_before, n_before = values[features], z[features], n[features]
-                weights = self._weights(z_before, n_before, self.l1)
-                weights[-1] = self._weights(z_before[-1], n_before[-1], 0)
-                error = _sigmoid(float(weights @ x)) - labels[example]
-                gradient = np.float32(importance[example] * error) * x
-                n[features] = n_after = n_before + gradient * gradient
-                slowdown = (np.sqrt(n_after) - np.sqrt(n_before)) / self.alpha
-                z[features] = z_before + gradient - slowdown * weights
-        active = np.abs(z) > self.l1
-        values[~active] = 0
-        values[active] *= self._weights(z[active], n[active], self.l1)
-        values[-1] = self._weights(z[-1], n[-1], 0)
-        return values
+    def epoch(
+        self, examples: Iterable[tuple[np.ndarray, float]], values: np.ndarray, state: np.ndarray
+    ) -> np.ndarray:
+        """The `state` after some (features, label). Its rows are z and n; the intercept is last."""
+        z, n = state = state.copy()
+        for found, label in examples:
+            features = np.append(found, len(values) - 1)
+            x, z_before, n_before = values[features], z[features], n[features]
+            weights = self._weights(z_before, n_before, self.l1)
+            weights[-1] = self._weights(z_before[-1], n_before[-1], 0)
+            error = _sigmoid((weights * x).sum()) - label
+            gradient = (1 + (self.toxic_weight - 1) * label) * error * x
+            n[features] = n_after = n_before + gradient * gradient
+            slowdown = (np.sqrt(n_after) - np.sqrt(n_before)) / self.alpha
+            z[features] = z_before + gradient - slowdown * weights
+        return state
+
+    def log_odds(self, values: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """What each feature adds to the log-odds in this state, followed by the intercept."""
+        weights = self._weights(*state, self.l1)
+        weights[-1] = self._weights(*state[:, -1], 0)
+        return weights * values
 
 
 @dataclass(frozen=True)
@@ -140,6 +149,91 @@ class ToxicityModel:
     intercept: float
 
 
+def _candidates(examples: DataFrame, features: Features, learner: Ftrl) -> pa.Table:
+    """The sorted (feature, value) of the features whose first gradient is the steepest.
+
+    As in the strong rules (Tibshirani et al., 2012), the others are taken to stay at zero.
+    """
+    ranges = min(_RANGES, 1 << features.bits)
+    width = (1 << features.bits) // ranges
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((ranges, width, 2), np.int32)
+        for batch in batches:
+            is_toxic = batch["label"].to_numpy() >= 0.5
+            for part in slices(batch["text"], _SLICE_BYTES):
+                found, offsets = features.of(batch["text"][part])
+                np.add.at(counts.ravel(), 2 * found + is_toxic[part][owners(offsets)], np.int32(1))
+        sums = np.array([counts[..., label].sum() for label in (0, 1)], np.int64).tobytes()
+        for number, part in enumerate(counts):
+            yield pa.record_batch({"range": [number], "counts": [part.tobytes()], "sums": [sums]})
+
+    def choose(rows: pa.Table) -> pa.Table:
+        counts = from_binary(rows["counts"], np.int32)[0].reshape(-1, width, 2).sum(axis=0).T
+        sums = from_binary(rows["sums"], np.int64)[0].reshape(-1, 2).sum(axis=0) + 1
+        seen = np.flatnonzero(counts.any(axis=0))
+        values = learner.values(counts[:, seen], sums)
+        slopes = values * np.abs(counts[1, seen] / sums[1] - counts[0, seen] / sums[0])
+        best = np.argsort(-slopes, kind="stable")[: _CANDIDATES // ranges]
+        first = rows["range"][0].as_py() * width
+        return pa.table({"feature": first + seen[best], "value": values[best]})
+
+    counted = examples.mapInArrow(count, "range long, counts binary, sums binary")
+    chosen = counted.groupBy("range").applyInArrow(choose, "feature long, value double")
+    return chosen.toArrow().sort_by("feature")
+
+
+def _packed(examples: DataFrame, features: Features, chosen: np.ndarray, shards: int) -> DataFrame:
+    """A row per shard, with its examples' `codes` (places in `chosen`), `offsets` and `labels`."""
+
+    @F.arrow_udf("binary")
+    def codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        places = np.full(1 << features.bits, -1, np.int32)
+        places[chosen] = np.arange(len(chosen))
+        for texts in batches:
+            for part in slices(texts, _SLICE_BYTES):
+                found, offsets = features.of(texts[part])
+                coded = places[found]
+                kept = coded >= 0
+                yield to_binary(coded[kept].astype(np.uint16), offsets_of(totals(kept, offsets)))
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("hash")
+        arrays = (*from_binary(shard["codes"], np.uint16), shard["label"].to_numpy())
+        return pa.table([[array.tobytes()] for array in arrays], ["codes", "offsets", "labels"])
+
+    return (
+        examples.select("shard", "hash", "label", codes("text").alias("codes"))
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(pack, "codes binary, offsets binary, labels binary")
+    )
+
+
+def _changes(
+    packed: DataFrame, learner: Ftrl, values: np.ndarray, state: np.ndarray, epoch: int
+) -> np.ndarray:
+    """What one epoch adds to `state`, summed over the shards."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        change = np.zeros(state.size)
+        for shard in (row for batch in batches for row in batch.to_pylist()):
+            labels = np.frombuffer(shard["labels"], np.float64)
+            offsets = np.frombuffer(shard["offsets"], np.int64)
+            found = np.split(np.frombuffer(shard["codes"], np.uint16), offsets[1:-1])
+            order = np.random.default_rng(epoch).permutation(len(labels))
+            after = learner.epoch(((found[at], labels[at]) for at in order), values, state)
+            change += (after - state).ravel()
+        cells = np.flatnonzero(change)
+        yield pa.record_batch({"cell": cells, "change": change[cells]})
+
+    changes = packed.mapInArrow(learn, "cell long, change double")
+    cells, sums = changes.groupBy("cell").sum("change").toArrow().columns
+    # Rounding hides the order in which the shards were added, so that reruns agree.
+    rounded = sums.to_numpy().astype(np.float32)
+    return np.bincount(cells.to_numpy(), rounded, state.size).reshape(state.shape)
+
+
 def train_toxicity(
     labelled: DataFrame,
     label_column: str = "toxic",
@@ -151,25 +245,13 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0. Only the text is an input.
 
-    The distinct texts are dealt by hash into shards of about `shard_bytes`. Each shard is learnt
-    by one task, and the models are averaged. `max_shards` bounds the training sample (8 GiB of
-    text by default); the texts of further shards are left out.
+    The distinct texts are dealt by hash into shards of about `shard_bytes`, each a task's work in
+    an epoch. `max_shards` bounds the training sample (8 GiB of text by default); the texts of
+    further shards are left out.
 
-    Rows without a label are ignored, and copies of a text count once, with their mean label.
-    If there is nothing to learn from, the model finds nothing toxic.
+    Rows without a label and other columns are ignored, a null text is an empty one, and copies of a
+    text count once, with their mean label. With nothing to learn from, nothing is found toxic.
     """
-    size = 1 << features.bits
-
-    def fit(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("hash")
-        texts, examples = shard["text"].combine_chunks(), []
-        for part in slices(texts, _SLICE_BYTES):
-            found, offsets = features.of(texts[part])
-            examples += np.split(found, offsets[1:-1])
-        weights = learner.fit(examples, shard["label"].to_numpy(), size)
-        active = np.append(np.flatnonzero(weights[:-1]), size)
-        return pa.table({"feature": active, "weight": weights[active].astype(np.float64)})
-
     label = named(label_column).cast("double")
     distinct = (
         labelled.where(label.isNotNull())
@@ -181,22 +263,22 @@ def train_toxicity(
         examples, measured = stage_measured(
             distinct, size="coalesce(sum(octet_length(text) + 100L), 0)"
         )
-        shards = measured["size"] // shard_bytes + 1
-        summed = (
-            examples.withColumn("shard", F.pmod("hash", shards).cast("int"))
-            .where(F.col("shard") < max_shards)
-            .repartitionById(min(shards, max_shards), "shard")
-            .groupBy("shard")
-            .applyInArrow(fit, "feature long, weight double")
-            .groupBy("feature")
-            .agg(F.sum("weight").alias("weight"), F.count("weight").alias("shards"))
-            .toArrow()
-            .sort_by("feature")
-        )
-    if not len(summed):
-        return ToxicityModel(features, np.zeros(0, np.int64), np.zeros(0), -np.inf)
-    weights = summed["weight"].to_numpy() / summed["shards"][-1].as_py()
-    return ToxicityModel(features, summed["feature"].to_numpy()[:-1], weights[:-1], weights[-1])
+        if not measured["size"]:
+            return ToxicityModel(features, np.zeros(0, np.int64), np.zeros(0), -np.inf)
+        filled = measured["size"] // shard_bytes + 1
+        shards = min(filled, max_shards)
+        examples = examples.withColumn("shard", F.pmod("hash", filled).cast("int"))
+        examples = examples.where(F.col("shard") < shards)
+
+        candidates = _candidates(examples.coalesce(shards), features, learner)
+        chosen, values = candidates["feature"].to_numpy(), np.append(candidates["value"], 1.0)
+        pack = partial(_packed, examples, features, chosen, shards)
+        packed, state = stage_result(labelled.sparkSession, pack), np.zeros((2, len(values)))
+        for epoch in range(learner.epochs):
+            state = state + _changes(packed, learner, values, state, epoch)
+    weights = learner.log_odds(values, state)
+    active = np.flatnonzero(weights[:-1])
+    return ToxicityModel(features, chosen[active], weights[active], weights[-1])
 
 
 def score_toxicity(
@@ -204,7 +286,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `toxicity`, the probability that the whole text is toxic.
 
-    A null or empty text gets the intercept's probability. Every row stays, repeated or not.
+    A null or empty text gets the intercept's probability. Every row stays, repeated or not,
+    with all its columns but an earlier `toxicity`. An empty table gives no rows.
     """
     features, intercept = model.features, model.intercept
     shared = documents.sparkSession.sparkContext.broadcast((model.active, model.weights))

@@ -1,13 +1,16 @@
 """The learner against the published update rule, and the classifier on unseen texts."""
 
-from math import copysign, exp, sqrt
+import re
+from collections import Counter
+from math import copysign, exp, log, sqrt
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from chartloom.llm.toxicity import Features, Ftrl, score_toxicity, train_toxicity
+from chartloom.llm.toxicity import Features, Ftrl, ToxicityModel, score_toxicity, train_toxicity
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
 from tests.support import frame, rows_of, values
 
@@ -34,10 +37,14 @@ def test_features_are_words_stems_pairs_and_skip_grams_within_one_text():
 
 
 def test_the_learner_follows_the_per_coordinate_rule():
-    random, size, learner = Random(1), 30, Ftrl(l1=0.4, epochs=2)
+    random, size, learner = Random(1), 30, Ftrl(l1=0.4)
     examples = [np.array(random.sample(range(size), 5)) for _ in range(200)]
     labels = np.array([float(min(features) < 2) for features in examples])
-    x, z, n = [*learner._values(examples, labels, size), 1], [0] * (size + 1), [0] * (size + 1)
+    counts = np.zeros((2, size))
+    for features, label in zip(examples, labels):
+        counts[int(label), features] += 1
+    x = np.append(learner.values(counts, counts.sum(axis=1)), 1)
+    z, n = [0] * (size + 1), [0] * (size + 1)
 
     def weight(i):
         l1 = learner.l1 if i < size else 0
@@ -45,7 +52,8 @@ def test_the_learner_follows_the_per_coordinate_rule():
         return 0 if abs(z[i]) <= l1 else (copysign(l1, z[i]) - z[i]) / inertia
 
     shuffle = np.random.default_rng(0).permutation
-    for example in [*shuffle(200), *shuffle(200)]:
+    epochs = shuffle(200), shuffle(200)
+    for example in np.concatenate(epochs):
         weights = {i: weight(i) for i in [*examples[example], size]}
         error = 1 / (1 + exp(-sum(w * x[i] for i, w in weights.items()))) - labels[example]
         for i, w in weights.items():
@@ -53,11 +61,16 @@ def test_the_learner_follows_the_per_coordinate_rule():
             z[i] += gradient - (sqrt(n[i] + gradient**2) - sqrt(n[i])) / learner.alpha * w
             n[i] += gradient**2
     expected = [weight(i) * x[i] for i in range(size + 1)]
-    assert learner.fit(examples, labels, size) == pytest.approx(expected, abs=1e-3)
+    state = np.zeros((2, size + 1))
+    for order in epochs:
+        state = learner.epoch([(examples[at], labels[at]) for at in order], x, state)
+    assert learner.log_odds(x, state) == pytest.approx(expected, abs=1e-9)
     assert 0 in expected
 
 
-@pytest.mark.parametrize("options", [{}, {"shard_bytes": 300_000, "max_shards": 2}])
+@pytest.mark.parametrize(
+    "options", [{}, {"shard_bytes": 100_000}, {"shard_bytes": 300_000, "max_shards": 2}]
+)
 def test_unseen_texts_are_classified_by_a_sparse_model(spark, options):
     known = [*labelled_texts(1, 2000), *[("copy", 0)] * 900, (None, 0), ("grumbler", None)]
     model = train_toxicity(with_clashes(frame(spark, known, LABELLED)), **options)
@@ -77,3 +90,37 @@ def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(nothing)
     assert score_toxicity(frame(spark, [("a", 1)], LABELLED), model).first()["toxicity"] < 1e-9
     assert score_toxicity(nothing, model).collect() == []
+
+
+def test_a_value_is_the_smoothed_log_count_ratio():
+    found = Ftrl().values(np.array([[0, 30, 9], [5, 0, 3]]), np.array([300, 100]))
+    assert found == pytest.approx([log(30 / 10), 0.3 * log(50 / 10), 0])
+
+
+def test_texts_without_words_teach_only_the_intercept(spark):
+    model = train_toxicity(frame(spark, [(None, 1), (" ", 1)], LABELLED), learner=Ftrl(epochs=1))
+    assert len(model.active) == 0 and model.intercept > 0
+
+
+def features_by_hand(text, bits):
+    def feature(value, *words):
+        for word in words:
+            value = (value + xxhash.xxh3_64_intdigest(word.encode())) % 2**64
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                value = (value ^ value >> shift) * factor % 2**64
+        return value >> 64 - bits
+
+    words = re.findall("[a-z0-9é]+", (text or "").lower())
+    stems = Counter(feature(2, word[:5]) for word in words)
+    pairs = {feature(2 + gap, *pair) for gap in (1, 2) for pair in zip(words, words[gap:])}
+    repeated = {stem ^ 1 for stem, count in stems.items() if count > 1}
+    return {feature(1, word) for word in words} | {*stems} | repeated | pairs
+
+
+def test_scores_are_the_logistic_of_the_features_weights(spark):
+    weights = np.random.default_rng(4).normal(0, 0.1, 1 << 12)
+    model = ToxicityModel(Features(bits=12), np.arange(len(weights)), weights, -0.5)
+    rows = [*labelled_texts(4, 30), (None, 0), ("ÉCOLE, école; écoles!", 0)]
+    for row in rows_of(score_toxicity(frame(spark, rows, LABELLED), model)):
+        margin = sum(weights[feature] for feature in features_by_hand(row["text"], 12)) - 0.5
+        assert row["toxicity"] == pytest.approx(1 / (1 + exp(-margin)), abs=1e-6)
