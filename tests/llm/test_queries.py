@@ -188,3 +188,13 @@ def test_the_whole_pipeline_gives_packed_sequences(result):
     assert len(grouped(pieces, "doc_id", "piece")) < len(pieces)
     for apart in ("sequence_id", "epoch"):
         assert len(grouped(pieces, "doc_id", "piece", apart)) == len(pieces)
+
+
+def test_a_very_long_text_is_mixed_and_sharded_whole(spark, tmp_path):
+    texts = ["wört " * 1_000_000, *ODD_TEXTS]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = ordered(rows_of(queries.source_mix(spark, str(tmp_path))), "doc_id")
+    assert values(mixed, "size") == [len(words_of(text)) for text in texts]
+    assert mixed[0]["taken"] in (1_000_000, 2_000_000)
+    sharded = ordered(rows_of(queries.document_shards(spark, str(tmp_path))), "doc_id")
+    assert values(sharded, "text_crc32") == [zlib.crc32((text or "").encode()) for text in texts]
