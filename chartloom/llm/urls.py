@@ -10,12 +10,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import sqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.llm.descent import minimise
 from chartloom.llm.frames import named, text_of, unwrap, wrap
 from chartloom.operators.staging import stage_counted, temporary_stages
 
@@ -90,6 +90,10 @@ class UrlModel:
 
     def probability(self, features: Column) -> Column:
         """That a URL with these features is to be blocked."""
+        return 1 / (1 + F.exp(-self.log_odds(features)))
+
+    def log_odds(self, features: Column) -> Column:
+        """Of `probability`."""
 
         def margin(weights: Column, grams: Column) -> Column:
             total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + weights[gram])
@@ -97,19 +101,25 @@ class UrlModel:
 
         # As arguments of a lambda, neither array is ever computed again within the loop.
         literal = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-        return 1 / (1 + F.exp(-F.zip_with(F.array(literal), F.array(features), margin)[0]))
+        return F.zip_with(F.array(literal), F.array(features), margin)[0]
 
 
-def _gradient(examples: DataFrame, model: UrlModel) -> dict[int, float]:
-    """Of the summed log loss, by feature; the intercept comes after the last feature."""
-    error = (model.probability(F.col("features")) - F.col("blocked")).alias("error")
-    intercept = len(model.weights)
+def _loss_and_gradient(examples: DataFrame, model: UrlModel) -> tuple[float, list[float]]:
+    """The summed log loss, and its gradient, in which the intercept comes after the features."""
+    intercept, loss = len(model.weights), -1
     terms = (
-        examples.select("features", error, F.sqrt(F.size("features")).alias("root"))
-        .selectExpr("error", "root", f"explode(array_append(features, {intercept})) as feature")
-        .selectExpr("feature", f"if(feature = {intercept}, error, error / root) as slope")
+        examples.select("*", model.log_odds(F.col("features")).alias("odds"))
+        .selectExpr(
+            "1 / (1 + exp(-odds)) - blocked as error",
+            "greatest(odds, 0) + log1p(exp(-abs(odds))) - blocked * odds as loss",
+            "sqrt(size(features)) as root",
+            f"concat(features, array({intercept}, {loss})) as cells",
+        )
+        .selectExpr("error", "loss", "root", "explode(cells) as cell")
     )
-    return dict(terms.groupBy("feature").sum("slope").collect())
+    term = f"case cell when {loss} then loss when {intercept} then error else error / root end"
+    sums = dict(terms.groupBy("cell").agg(F.sum(F.expr(term))).collect())
+    return sums[loss], [sums.get(cell, 0.0) for cell in range(intercept + 1)]
 
 
 def train_url_model(
@@ -119,14 +129,14 @@ def train_url_model(
     max_examples: int = 5_000,
     features: int = 1 << 14,
     steps: int = 25,
-    rate: float = 0.5,
     l2: float = 1e-4,
 ) -> UrlModel:
     """Learn from URLs labelled `allow` or `block`; rows with any other label are ignored.
 
     At most `max_examples` distinct (host, path) are used, chosen by hash; one that is labelled
-    both ways counts by its share of blocks. Each AdaGrad step is one aggregate, which returns at
-    most `features` + 1 rows. Without examples, every URL scores 0.5 and is allowed.
+    both ways counts by its share of blocks. Each L-BFGS step is one aggregate, which returns at
+    most `features` + 2 rows. A null URL has an empty host and path, and other columns are ignored.
+    Without examples, every URL scores 0.5 and is allowed.
     """
     verdict = named(verdict_column)
     sample = (
@@ -138,22 +148,26 @@ def train_url_model(
         .limit(max_examples)
         .select(_features(features).alias("features"), "blocked")
     )
-    weights, squares = [0.0] * (features + 1), [1e-8] * (features + 1)
+
+    def evaluate(weights):
+        model = UrlModel(weights[:-1].tolist(), float(weights[-1]))
+        loss, gradient = _loss_and_gradient(examples.coalesce(1), model)
+        pull = count * l2 * weights
+        return (loss + pull @ weights / 2) / count, (pull + gradient) / count
+
     with temporary_stages(labelled.sparkSession):
         examples, count = stage_counted(sample)
-        for _ in range(steps if count else 0):
-            model = UrlModel(weights[:-1], weights[-1])
-            for feature, summed in _gradient(examples.coalesce(1), model).items():
-                slope = summed / count + l2 * weights[feature]
-                squares[feature] += slope**2
-                weights[feature] -= rate * slope / sqrt(squares[feature])
+        if not count:
+            return UrlModel([0.0] * features, 0.0)
+        weights = minimise(evaluate, features + 1, steps).tolist()
     return UrlModel(weights[:-1], weights[-1])
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url") -> DataFrame:
     """Add `host`, `path`, and the longest fitting `rule` with its `verdict`, or nulls.
 
-    A URL that is null or lacks `://` has an empty host and path. Every row stays, repeated or not.
+    A URL that is null or lacks `://` has an empty host and path. Every row stays, repeated or not,
+    and an added column replaces one of its name. An empty table gives no rows.
     """
     ruled = wrap(pages, *_parts(url_column)).withColumn("ruling", _longest_rule(rules))
     return unwrap(ruled.select("*", "ruling.*"), "host", "path", "rule", "verdict")

@@ -1,11 +1,14 @@
 """URL rules on worked examples, and the model on URLs that it has not seen."""
 
 import re
+import struct
+from collections import Counter
+from math import exp, sqrt
 from random import Random
 
 import pytest
 
-from chartloom.llm.queries import URL_RULES
+from chartloom.llm.queries import URL_RULES, read_table
 from chartloom.llm.urls import Rule, apply_rules, judge_urls, train_url_model
 from tests.llm.support import prose, with_clashes
 from tests.support import frame, rows_of
@@ -71,3 +74,72 @@ def test_without_examples_every_url_is_allowed(spark):
     judged = judge_urls(frame(spark, [(url,) for url in EXAMPLES], "url string"), model)
     assert {(row["block_score"], row["verdict"]) for row in rows_of(judged)} == {(0.5, "allow")}
     assert judge_urls(nothing, model).collect() == []
+
+
+def murmur(data, state):
+    """MurmurHash3 in 32 bits as Spark has it: each trailing byte is mixed in like a whole word."""
+
+    def rotated(value, by):
+        value %= 2**32
+        return value << by | value >> 32 - by
+
+    for word in struct.unpack("<{}i{}b".format(*divmod(len(data), 4)), data):
+        state = rotated(state ^ rotated(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    state = (state ^ len(data)) % 2**32
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def ruled_by_hand(url):
+    """(host, path, rule, verdict) under `URL_RULES`."""
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = host.encode().lower().decode(), slash + path
+    fitting = {
+        rule.host + rule.path: rule.verdict
+        for rule in URL_RULES
+        if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    }
+    longest = max(fitting, key=len, default=None)
+    return host, path, longest, fitting.get(longest)
+
+
+def inputs_by_hand(url, size):
+    """The value of each feature of a URL; number `size` is the intercept."""
+    counts = Counter()
+    for part, text in zip((b"host", b"path"), ruled_by_hand(url)):
+        marked = f"^{text}$".encode()
+        for n in (3, 4, 5):
+            grams = [marked[at : at + n] for at in range(len(marked) - n + 1)] or [marked]
+            counts.update(murmur(gram, murmur(part, 42)) % size for gram in grams)
+    return {feature: n / sqrt(counts.total()) for feature, n in counts.items()} | {size: 1}
+
+
+def test_the_weights_minimise_the_loss_and_give_the_scores(spark):
+    size, l2 = 512, 5e-2
+    known = dict([*labelled_urls(3, 40), (None, "allow"), ("x://É.example/漢?q", "block")])
+    inputs = {url: inputs_by_hand(url, size) for url in known}
+    labelled = with_clashes(frame(spark, list(known.items()), LABELLED))
+    model = train_url_model(labelled, "label", features=size, l2=l2)
+    weights = [*model.weights, model.intercept]
+
+    def score(url):
+        return 1 / (1 + exp(-sum(weights[feature] * x for feature, x in inputs[url].items())))
+
+    errors = {url: score(url) - (label == "block") for url, label in known.items()}
+    for feature, weight in enumerate(weights):
+        slope = sum(errors[url] * inputs[url].get(feature, 0) for url in known) / len(known)
+        assert slope + l2 * weight == pytest.approx(0, abs=1e-7)
+    scores = dict(judge_urls(labelled, model).select("url", "block_score").collect())
+    assert scores == pytest.approx({url: score(url) for url in known}, abs=1e-7)
+
+
+def test_the_model_agrees_with_the_rules_on_pages_that_it_has_not_seen(spark, samples):
+    ruled = apply_rules(read_table(spark, str(samples / "sf0.1"), "pages").select("url"), URL_RULES)
+    held_out = "pmod(xxhash64(0, host, path), 4) = 0"
+    model = train_url_model(ruled.where(f"not {held_out}"))
+    rows = rows_of(judge_urls(ruled.where(held_out), model, URL_RULES))
+    assert all((r["host"], r["path"], r["rule"]) == ruled_by_hand(r["url"])[:3] for r in rows)
+    outcomes = Counter((r["verdict"], r["block_score"] > 0.5) for r in rows if r["rule"])
+    assert outcomes["allow", True] < 0.05 * outcomes["allow", False]
+    assert outcomes["block", False] < 0.05 * outcomes["block", True]
