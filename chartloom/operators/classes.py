@@ -3,9 +3,8 @@
 The spellings of a class all match each other, and have the same partners in both directions. To the
 merge rule they are therefore one spelling, and k mutually similar spellings cost k rows, not k * k.
 
-* A *family* is many titles of one artist that all hold the same long *core*, such as the numbered
-  parts of a series. The similarity takes the longest common run first, so they match whatever else
-  they hold. Their pairs are never even formed.
+* A *family* is many titles of one artist that differ in one short stretch, such as the numbered
+  parts of a series. They are known to match (see `families`), so their pairs are never even formed.
 * A family, or a class of an earlier search, is split by its members' other links.
 * If the links are still too many for one task, any classes with the same partners are merged.
 
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.components import EDGES_PER_TASK
 from chartloom.operators.duplicates import MatchGraph
+from chartloom.operators.families import with_families
 from chartloom.operators.keyed import lookup, union_all
 from chartloom.operators.search import Search
 from chartloom.operators.similarity_join import NAMES, similar_spellings
@@ -29,9 +29,6 @@ from chartloom.operators.staging import stage, stage_counted, stage_measured
 # Fewer titles with one core are cheaper to compare than to set apart.
 SMALLEST_FAMILY = 64
 
-# From this length on, the similarity passes over frequent characters, and so may miss the core.
-_PLAIN_LENGTH = 200
-
 _ENDS = ("spelling", "partner")
 _MARKS = ("low_mark", "high_mark")
 
@@ -72,7 +69,7 @@ def match_spellings(
     With `known`, found at the same threshold, only the spellings that it lacks are sought. Those
     that it has and `spellings` lacks are forgotten.
     """
-    spellings, groups, searched = _with_families(spellings, threshold), [], None
+    spellings, groups, searched = with_families(spellings, threshold, SMALLEST_FAMILY), [], None
     if "family" in spellings.columns:
         groups.append(_grouped(spellings, "family"))
     if known is None:
@@ -94,24 +91,6 @@ def match_spellings(
     return matches._replace(searched=searched)
 
 
-def _with_families(spellings: DataFrame, threshold: float) -> DataFrame:
-    """Add `family`, null for most, if there is any. A title joins the largest that it can."""
-    sizes = f"sequence(int(length(track) * {threshold}d), length(track))"
-    cores = (
-        spellings.where(f"length(track) < {_PLAIN_LENGTH}")
-        .selectExpr("*", f"explode({sizes}) as size")
-        .where(f"size / length(track) >= {threshold}d")
-        .selectExpr("spelling", "artist", "stack(2, left(track, size), right(track, size)) as core")
-    )
-    shared = cores.groupBy("artist", "core").count().where(F.col("count") >= SMALLEST_FAMILY)
-    shared, count = stage_counted(shared.withColumn("family", F.monotonically_increasing_id()))
-    if not count:
-        return spellings
-    offered = lookup(cores, shared, ["artist", "core"], "inner").groupBy("spelling")
-    chosen = offered.agg(F.expr("max_by(family, struct(count, core)) as family"))
-    return stage(spellings.join(chosen, "spelling", "left"))
-
-
 def _group(kind: str, number: str) -> str:
     return f"struct('{kind}' as kind, {number} as number)"
 
