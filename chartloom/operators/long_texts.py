@@ -6,8 +6,9 @@ q-gram, so buckets are keyed on two. The q-grams are hashed into fewer classes t
 then two that line up are in one class, and in the same order in both texts. As more line up than
 that takes, each text leaves out its commonest q-grams (Chaudhuri, Ganti and Kaushik, 2006).
 
-Texts that meet go on only if both q-grams stand at places that can line up, and the count of all
-their shared q-grams then turns away nearly every chance meeting.
+Texts that meet leave the join only if both q-grams stand at places that can line up, and if they
+hold each kind of character about as often. That takes a few bit operations, so a chance meeting is
+hardly ever shuffled. The count of all their shared q-grams then turns away the rest.
 """
 
 from __future__ import annotations
@@ -33,7 +34,10 @@ _LEVEL = 1.5
 # The classes, as a share of the q-grams that line up. The rest is what a text may leave out.
 _CLASS_SHARE = 0.75
 
-_BYTES_PER_KEY = 100
+# A text's characters fall into 32 kinds. Each of these columns counts eight of them, a byte a kind.
+_TALLIES = [f"tally_{number}" for number in range(4)]
+
+_BYTES_PER_KEY = 132
 
 
 def _shared_per_character(search: Search, q: int) -> float:
@@ -51,6 +55,18 @@ def _level(length: str) -> str:
     return f"int(ln(greatest({length}, {LONG_TEXT + 1})) / {log(_LEVEL)}d)"
 
 
+def _tally(number: int) -> str:
+    """SQL for one of the `_TALLIES` of a text's character `kinds`.
+
+    A byte fills with ones and then with zeros as its count grows (a Johnson counter). Each dropped
+    character flips one bit, so similar texts differ in no more bits than there are drops.
+    """
+    count = "size(kinds) - size(array_remove(kinds, kind))"
+    byte = f"shiftright(shiftleft(255, ({count}) % 16), 8) & 255"
+    kinds = f"sequence({8 * number}, {8 * number + 7})"
+    return f"aggregate({kinds}, 0L, (bits, kind) -> shiftleft(bits, 8) | ({byte}))"
+
+
 def _rarity(texts: DataFrame) -> str:
     """SQL for the rank of `gram`: rare slots first, and within a slot by the hash."""
     slot = f"int(pmod(gram, {_RARITY_SLOTS}))"
@@ -86,13 +102,12 @@ class GramIndex:
         met = meet_in_buckets(probes, self._keys, size, self._search, "handle", family)
         return met.where("p.guest or p.handle != i.handle")
 
-    def candidates(self, seeking: DataFrame, wanted: str) -> DataFrame:
-        """The `wanted` pairs that pass the count, as structs `p` (seeking) and `i` (indexed).
-
-        Only guests find texts that are longer than they are.
-        """
+    def hopeful_meetings(self, seeking: DataFrame) -> DataFrame:
+        """(p_handle, i_handle) of the meetings that leave the join. Only these are shuffled."""
         common = self._search.fewest_common("p.length", "i.length")
+        flipped = " + ".join(f"bit_count(p.{tally} ^ i.{tally})" for tally in _TALLIES)
         can_line_up = [
+            f"{flipped} <= {self._search.drops_between('p.length', 'i.length')}",
             f"{common} <= least(p.length, i.length)",
             "(p.guest or p.length >= i.length)",
         ]
@@ -100,8 +115,14 @@ class GramIndex:
             can_line_up.append(f"p.{gram}_last - i.{gram}_first >= {common} - i.length")
             can_line_up.append(f"p.{gram}_first - i.{gram}_last <= p.length - {common}")
         met = self.meetings(seeking).where(" and ".join(can_line_up))
-        met = met.selectExpr("p.handle as p_handle", "i.handle as i_handle").distinct()
+        return met.selectExpr("p.handle as p_handle", "i.handle as i_handle")
+
+    def candidates(self, seeking: DataFrame, wanted: str) -> DataFrame:
+        """The `wanted` pairs that pass the count, as structs `p` (seeking) and `i` (indexed).
 
+        Only guests find texts that are longer than they are.
+        """
+        met = self.hopeful_meetings(seeking).distinct()
         sides = {"p": self._with_grams(seeking).hint("merge"), "i": self._texts.hint("merge")}
         if self._texts_fit:
             sides["i"] = F.broadcast(self._texts)
@@ -109,12 +130,14 @@ class GramIndex:
             contents = texts.select("handle", "entry", "tokens")
             contents = contents.toDF(f"{side}_handle", side, f"{side}_tokens")
             met = lookup(met, contents, [f"{side}_handle"], "inner")
+        common = self._search.fewest_common("p.length", "i.length")
         lined_up = f"{common} - {self._q - 1} * (p.length + i.length - 2 * {common} + 1)"
         shared = "size(array_intersect(p_tokens, i_tokens))"
         return met.where(f"{wanted} and {shared} >= {lined_up}").select("p", "i")
 
     def _with_grams(self, texts: DataFrame) -> DataFrame:
-        """The hashed `grams` in text order, and `tokens`: the same with their repeats numbered."""
+        """The hashed `grams` in order, the same as `tokens` with repeats numbered, and tallies."""
+        tallies = (f"{_tally(number)} as {name}" for number, name in enumerate(_TALLIES))
         places = f"sequence(1, length - {self._q - 1})"
         grams = f"transform({places}, at -> xxhash64(substring(text, at, {self._q})))"
         token = "(gram, at) -> xxhash64(gram, at - array_position(sorted, gram))"
@@ -127,7 +150,8 @@ class GramIndex:
             "length",
             "guest",
             f"{grams} as grams",
-        ).selectExpr("*", f"{tokens} as tokens")
+            f"transform(split(text, ''), char -> pmod(ascii(char), {8 * len(_TALLIES)})) as kinds",
+        ).selectExpr("* except (kinds)", f"{tokens} as tokens", *tallies)
 
     def _keys_of(self, texts: DataFrame, shortest: str, longest: str) -> DataFrame:
         """A row per `bucket` of each text, for the levels of indexed texts of these lengths.
@@ -139,7 +163,7 @@ class GramIndex:
             share = _shared_per_character(self._search, self._q)
             return f"(int(ceil({length} * {share}d)) - {self._q - 1})"
 
-        text = ["handle", "family", "block", "length", "guest", "level"]
+        text = ["handle", "family", "block", "length", "guest", *_TALLIES, "level"]
         at_level = lined_up(f"pow({_LEVEL}, level)")
         commonest = f"element_at(sort_array(ranks), -greatest({lined_up('length')} - classes, 1))"
         grams = (

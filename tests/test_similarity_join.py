@@ -9,6 +9,7 @@ from string import ascii_lowercase
 import pytest
 
 from chartloom.functions.sketches import sketches_of
+from chartloom.operators.long_texts import GramIndex
 from chartloom.operators.near_texts import TextIndex
 from chartloom.operators.search import Search
 from chartloom.operators.similarity_join import similar_across, similar_spellings
@@ -218,3 +219,21 @@ def test_long_titles_that_repeat_themselves_are_found(spark):
     found = similar_spellings(frame(spark, rows, NAMES), Search(0.85, few_long_texts=0))
     expected = [(*one, *other) for one, other in permutations(rows, 2) if matches(one, other)]
     assert tuples_of(found.select("first.*", "second.*")) == sorted(expected) != []
+
+
+def test_chance_meetings_of_long_titles_end_inside_the_join(spark):
+    rows = list(enumerate(titles(Random(7), [100] * 2000)))
+    texts = frame(spark, rows, "item bigint, text string").selectExpr(
+        "*", "0 as block", "length(text) as length", "false as guest"
+    )
+    assert GramIndex(texts, Search(0.85)).hopeful_meetings(texts).count() < len(rows)
+
+
+def test_long_titles_are_found_when_every_drop_shows_in_their_counts(spark):
+    random = Random(8)
+    plain = ["".join(random.choices("abcdefghijklm", k=17 * step)) for step in range(4, 9)]
+    pairs = {(title, title + "nopqrs" * (len(title) // 17)) for title in plain}
+    tracks = [track for pair in pairs for track in pair] + titles(random, [20] * 40)
+    rows = frame(spark, [(track, "band") for track in tracks], NAMES)
+    found = similar_spellings(rows, Search(0.85, few_long_texts=0)).where("track_similarity = 0.85")
+    assert pairs <= set(tuples_of(found.select("first.track", "second.track")))
