@@ -26,7 +26,7 @@ class SocialLoad(NamedTuple):
     """The daily rows of a load with their number of `readings`, and what they changed.
 
     `account` has a row per platform and day: the readings, the rows added and replaced, and the
-    rows and views stored afterwards. Neither is computed unless it is used.
+    rows and views stored afterwards. It is not computed unless it is used.
     """
 
     daily: DataFrame
@@ -43,19 +43,19 @@ def load_readings(
 ) -> SocialLoad:
     """Merge the readings handed in from `first` to `last`, however old the days they are for.
 
-    A stored row gives way only to a later reading, and passes its id on. Only the stored days
-    that the readings touch are read.
+    A stored row gives way only to a later reading, and passes its id on. The readings are scanned
+    once, and only the stored days that they touch are read.
     """
     readings = warehouse.read(SOCIAL_READINGS).where(fetched_on(first, last, "created_at"))
-    daily, days = _staged_with_days(social.daily_metrics(readings))
+    counted = social.daily_metrics(readings, readings="count(distinct reading_id)")
+    daily, days = _staged_with_days(counted)
     before = warehouse.read(SOCIAL_METRICS, provenance=True, days=days)
     later = later_rows(daily, before, _KEY, social.READING_ORDER)
     later = warehouse.with_ids(SOCIAL_METRICS, later.withColumnRenamed("stored_id", "id"))
     warehouse.upsert(SOCIAL_METRICS, later)
 
-    counted = readings.groupBy(_KEY).agg(F.count_distinct("reading_id").alias("readings"))
     changes = (
-        counted.join(before.selectExpr(*_KEY, "true as held").distinct(), _KEY, "left")
+        daily.join(before.selectExpr(*_KEY, "true as held").distinct(), _KEY, "left")
         .groupBy(_PLATFORM_DAY)
         .agg(
             F.sum("readings").alias("readings"),
@@ -68,7 +68,7 @@ def load_readings(
     stored = after.groupBy(_PLATFORM_DAY).agg(
         F.count("*").alias("stored_rows"), F.sum("view_count").alias("stored_views")
     )
-    return SocialLoad(daily.join(counted, _KEY), changes.join(stored, _PLATFORM_DAY))
+    return SocialLoad(daily, changes.join(stored, _PLATFORM_DAY))
 
 
 def load_video_metrics(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:

@@ -28,9 +28,12 @@ BUZZ_WEIGHTS = {
 _SERIES = "over (partition by track_id, platform order by collected_date)"
 
 
-def daily_metrics(readings: DataFrame) -> DataFrame:
-    """The last reading per track, platform and day, with its gaps filled by the defaults."""
-    last = last_by_key(readings, SOCIAL_METRICS.key, READING_ORDER)
+def daily_metrics(readings: DataFrame, /, **totals: str) -> DataFrame:
+    """The last reading per track, platform and day, with its gaps filled by the defaults.
+
+    `totals` are SQL aggregates over all readings of that day.
+    """
+    last = last_by_key(readings, SOCIAL_METRICS.key, READING_ORDER, **totals)
     return last.fillna(0, SOCIAL_COUNTS).fillna({"additional_data": "{}"})
 
 

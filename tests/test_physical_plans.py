@@ -63,3 +63,8 @@ def test_a_history_reads_only_its_days(plans):
 
 def test_a_video_title_is_cleaned_once(plans):
     assert sum(plan.count("remastered") for plan in plans("clean_video_records")) == 1
+
+
+def test_a_social_load_scans_its_readings_once_and_joins_no_empty_table(plans):
+    whole = "".join(plans("social_metrics_upsert"))
+    assert whole.count("social_readings.parquet") == 1 and "Join" not in whole
