@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from chartloom import files
 from chartloom.session import is_local, scratch_path, task_count
 
-FEW_FILES = 16
+# Spark reads Parquet in parts of at least a row group, which is usually of this size.
+ROW_GROUP_BYTES = 128 << 20
+FEW_PARTS = 16
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -101,11 +104,18 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on an input of only a few files."""
-    tasks = task_count(rows.sparkSession)
+    """Use every core for costly per-row work on an input of only a few small files.
+
+    Large files are not shuffled, however few they are, since Spark splits them as it reads.
+    """
+    spark = rows.sparkSession
+    tasks = task_count(spark)
     # The public `inputFiles` would fetch a large table's paths from the JVM one by one.
-    file_count = len(rows._jdf.inputFiles())
-    return rows.repartition(tasks) if 0 < file_count < min(tasks, FEW_FILES) else rows
+    paths, enough = rows._jdf.inputFiles(), min(tasks, FEW_PARTS)
+    if not 0 < len(paths) < enough:
+        return rows
+    parts = sum(files.size(spark, unquote(path)) // ROW_GROUP_BYTES + 1 for path in paths)
+    return rows.repartition(tasks) if parts < enough else rows
 
 
 def gather_by(rows: DataFrame, column: str) -> DataFrame:

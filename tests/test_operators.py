@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom import files
-from chartloom.operators import keyed, ordering
+from chartloom.operators import keyed, ordering, staging
 from chartloom.operators.as_of import values_as_of
 from chartloom.operators.staging import stage, stage_measured, stage_result, temporary_stages
 from chartloom.operators.tiles import split_crowded
@@ -210,3 +210,12 @@ def test_concurrent_actions_do_not_share_job_properties(spark):
         return spark.sparkContext.getLocalProperty("spark.job.description")
 
     assert concurrently(spark, lambda: describe("a"), lambda: describe("b")) == ["a", "b"]
+
+
+def test_only_a_few_small_files_are_spread(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "100% of the rows")
+    spark.range(10_000).coalesce(1).write.parquet(path)
+    rows = spark.read.parquet(path)
+    assert staging.spread(rows).select(F.spark_partition_id()).distinct().count() > 1
+    monkeypatch.setattr(staging, "ROW_GROUP_BYTES", 1_000)
+    assert staging.spread(rows) is rows
