@@ -118,4 +118,5 @@ def sketch_keys(text: Column | str, threshold: float, recall: float) -> Column:
         keys = sketches_of(texts.fill_null("").to_pylist(), threshold, recall)
         return pa.array(keys, pa.list_(pa.int64()))
 
-    return keys_of(text)
+    # The flag keeps Catalyst from computing the keys for a filter and again to explode them.
+    return keys_of.asNondeterministic()(text)

@@ -1,7 +1,8 @@
 """Candidate pairs of spellings from their sketches: nearly all, from far fewer rows.
 
 A name has the same few dozen keys whether it seeks or is sought, and whatever its length (see
-`functions.sketches`). So each name is sketched once, and no probes are built.
+`functions.sketches`), so no probes are built. Most artists have few titles. Those are not sketched
+at all, unless they visit an artist with many.
 """
 
 from __future__ import annotations
@@ -23,38 +24,41 @@ from chartloom.operators.search import Search
 from chartloom.operators.staging import stage_measured
 from chartloom.session import concurrently
 
-_KEYS = "if(small_block, array(0L), keys)"
-
 
 class _Sketched:
     """Staged entries (item, block, small_block) with the profile and keys of the item's `field`.
 
-    Texts are compared within their block. In a small one they need no keys to meet.
+    Texts are compared within their block. In a small one, all have the one key of the empty text.
     """
 
     def __init__(self, entries: DataFrame, field: str, search: Search):
         self._text, self._search = f"item.{field}", search
-        texts = dealt_out(entries).withColumn("text", F.col(self._text))
-        keyed = texts.withColumn("keys", sketch_keys("text", search.threshold, search.recall))
         self.rows, measured = stage_measured(
-            keyed.selectExpr("* except (text)", "length(text) as length", PROFILE),
-            size=f"coalesce(sum(size({_KEYS}) * (60L + octet_length(string(item)))), 0)",
+            self._keyed(dealt_out(entries)),
+            size="coalesce(sum(size(keys) * (60L + octet_length(string(item)))), 0)",
         )
         self._size = measured["size"]
 
+    def _keyed(self, entries: DataFrame) -> DataFrame:
+        sketched, search = F.expr(f"if(small_block, '', {self._text})"), self._search
+        keys = sketch_keys(sketched, search.threshold, search.recall)
+        return entries.withColumns({"text": F.col(self._text), "keys": keys}).selectExpr(
+            "item", "block", "keys", "length(text) as length", PROFILE
+        )
+
     def pairs(self, guests: DataFrame | None = None) -> DataFrame:
         """The items (one < other) that share a key and may be similar, each pair once.
 
-        `guests` are more such rows, which are compared with the staged ones only.
+        `guests` are further entries, which are compared with the staged ones only.
         """
 
         def in_buckets(rows: DataFrame) -> DataFrame:
-            keyed = rows.selectExpr("* except (keys)", f"explode({_KEYS}) as key")
+            keyed = rows.selectExpr("* except (keys)", "explode(keys) as key")
             return keyed.selectExpr("* except (block, key)", "xxhash64(block, key) as bucket")
 
         seeking = self.rows.withColumn("guest", F.lit(False))
         if guests is not None:
-            seeking = seeking.unionByName(guests.withColumn("guest", F.lit(True)))
+            seeking = seeking.unionByName(self._keyed(guests).withColumn("guest", F.lit(True)))
         met = meet_in_buckets(in_buckets(seeking), in_buckets(self.rows), self._size, self._search)
         one_way = f"(p.guest or p.{self._text} > i.{self._text})"
         met = met.where(may_match(self._text, one_way, self._search))
@@ -85,4 +89,4 @@ def sketched_pairs(spellings: DataFrame, artists: DataFrame, search: Search) ->
 
     hosts, titles = concurrently(spellings.sparkSession, visits, sketch_titles)
     guests = lookup(titles.rows, hosts, ["block"], "inner")
-    return titles.pairs(guests.selectExpr("* except (block, small_block, host)", *block_of("host")))
+    return titles.pairs(guests.selectExpr("item", *block_of("host")))

@@ -237,3 +237,12 @@ def test_long_titles_are_found_when_every_drop_shows_in_their_counts(spark):
     rows = frame(spark, [(track, "band") for track in tracks], NAMES)
     found = similar_spellings(rows, Search(0.85, few_long_texts=0)).where("track_similarity = 0.85")
     assert pairs <= set(tuples_of(found.select("first.track", "second.track")))
+
+
+def test_the_title_of_a_small_artist_is_sketched_when_it_visits_a_large_one(spark):
+    tracks = titles(Random(9), [30] * 50)
+    rows = [(track, "various artists") for track in tracks]
+    rows += [(f"{tracks[0]}!", "various artist"), (tracks[1], "the band"), (tracks[1], "the bands")]
+    found = similar_spellings(frame(spark, rows, NAMES), Search(0.85, APPROXIMATE_RECALL))
+    expected = [(*one, *other) for one, other in permutations(rows, 2) if matches(one, other)]
+    assert tuples_of(found.select("first.*", "second.*")) == sorted(expected) and len(expected) == 4
