@@ -64,13 +64,17 @@ def meet_in_buckets(
     return probes.alias("p").join(hinted(index).alias("i"), F.expr("p.bucket = i.bucket"))
 
 
+def profiles_fit(search: Search) -> str:
+    """SQL for the meetings of profiled texts that hold enough of the same characters."""
+    common = search.fewest_common("p.length", "i.length")
+    return " and ".join(f"{_MOST_COMMON.format(a=a, b=b)} >= {common}" for a, b in ("ip", "pi"))
+
+
 def may_match(text: str, wanted: str, search: Search) -> str:
     """SQL for the meetings of profiled texts that are `wanted` and may be similar."""
-    common = search.fewest_common("p.length", "i.length")
     drops = search.drops_between("p.length", "i.length")
     cheapest_first = (
-        f"{_MOST_COMMON.format(a='i', b='p')} >= {common}",
-        f"{_MOST_COMMON.format(a='p', b='i')} >= {common}",
+        profiles_fit(search),
         wanted,
         f"(i.length > {LONG_TEXT} or levenshtein(p.{text}, i.{text}, {drops}) >= 0)",
     )

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from chartloom.functions.sketches import sketch_keys
 from chartloom.operators.buckets import (
     FEW_TITLES,
+    LONG_TEXT,
     PROFILE,
     dealt_out,
-    each_once,
-    may_match,
     meet_in_buckets,
+    profiles_fit,
 )
 from chartloom.operators.keyed import lookup
 from chartloom.operators.search import Search
 from chartloom.operators.staging import stage_measured
-from chartloom.session import concurrently
+from chartloom.session import concurrently, task_count
 
 
 class _Sketched:
@@ -32,7 +32,7 @@ class _Sketched:
     """
 
     def __init__(self, entries: DataFrame, field: str, search: Search):
-        self._text, self._search = f"item.{field}", search
+        self._field, self._text, self._search = field, f"item.{field}", search
         self.rows, measured = stage_measured(
             self._keyed(dealt_out(entries)),
             size="coalesce(sum(size(keys) * (60L + octet_length(string(item)))), 0)",
@@ -61,10 +61,20 @@ class _Sketched:
             seeking = seeking.unionByName(self._keyed(guests).withColumn("guest", F.lit(True)))
         met = meet_in_buckets(in_buckets(seeking), in_buckets(self.rows), self._size, self._search)
         one_way = f"(p.guest or p.{self._text} > i.{self._text})"
-        met = met.where(may_match(self._text, one_way, self._search))
-        return each_once(
-            met.selectExpr("least(p.item, i.item) as one", "greatest(p.item, i.item) as other")
-        )
+        return self._close(met.where(f"{profiles_fit(self._search)} and {one_way}"))
+
+    def _close(self, met: DataFrame) -> DataFrame:
+        """Similar texts share dozens of keys, so their edit distance is taken once per pair."""
+        pairs = met.selectExpr(
+            "least(p.item, i.item) as one",
+            "greatest(p.item, i.item) as other",
+            f"{self._search.drops_between('p.length', 'i.length')} as drops",
+        ).repartition(task_count(met.sparkSession), "one", "other")
+        # As an aggregate, the bound keeps Catalyst from moving the filter back into the join.
+        once = pairs.groupBy("one", "other").agg(F.min("drops").alias("drops"))
+        one, other = f"one.{self._field}", f"other.{self._field}"
+        is_close = f"length({one}) > {LONG_TEXT} or levenshtein({one}, {other}, drops) >= 0"
+        return once.where(is_close).drop("drops")
 
 
 def sketched_pairs(spellings: DataFrame, artists: DataFrame, search: Search) -> DataFrame:
