@@ -22,6 +22,7 @@ large_search = partial(Search, broadcast_bytes=0, crowded_block=0)
 MATCHING_QUERIES = [
     "link_videos_to_catalog",
     "video_track_metrics_load",
+    "duplicate_clusters",
 ]
 
 
