@@ -24,6 +24,7 @@ MATCHING_QUERIES = [
     "video_track_metrics_load",
     "duplicate_clusters",
     "fuzzy_duplicate_pairs",
+    "clean_chart_records",
 ]
 
 
