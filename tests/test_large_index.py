@@ -25,6 +25,7 @@ MATCHING_QUERIES = [
     "duplicate_clusters",
     "fuzzy_duplicate_pairs",
     "clean_chart_records",
+    "spelling_classes",
 ]
 
 
