@@ -26,6 +26,7 @@ MATCHING_QUERIES = [
     "fuzzy_duplicate_pairs",
     "clean_chart_records",
     "spelling_classes",
+    "unified_dataset_refresh",
 ]
 
 
