@@ -27,6 +27,7 @@ MATCHING_QUERIES = [
     "clean_chart_records",
     "spelling_classes",
     "unified_dataset_refresh",
+    "video_duplicate_merge",
 ]
 
 
