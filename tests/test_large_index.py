@@ -28,6 +28,7 @@ MATCHING_QUERIES = [
     "spelling_classes",
     "unified_dataset_refresh",
     "video_duplicate_merge",
+    "full_run_enhanced",
 ]
 
 
