@@ -29,6 +29,7 @@ MATCHING_QUERIES = [
     "unified_dataset_refresh",
     "video_duplicate_merge",
     "full_run_enhanced",
+    "match_new_chart_rows",
 ]
 
 
