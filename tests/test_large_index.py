@@ -30,6 +30,7 @@ MATCHING_QUERIES = [
     "video_duplicate_merge",
     "full_run_enhanced",
     "match_new_chart_rows",
+    "song_chart_history",
 ]
 
 
