@@ -31,6 +31,7 @@ MATCHING_QUERIES = [
     "full_run_enhanced",
     "match_new_chart_rows",
     "song_chart_history",
+    "full_run_basic",
 ]
 
 
