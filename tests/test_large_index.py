@@ -32,6 +32,7 @@ MATCHING_QUERIES = [
     "match_new_chart_rows",
     "song_chart_history",
     "full_run_basic",
+    "full_run_extended",
 ]
 
 
