@@ -33,6 +33,7 @@ MATCHING_QUERIES = [
     "song_chart_history",
     "full_run_basic",
     "full_run_extended",
+    "unified_dataset",
 ]
 
 
