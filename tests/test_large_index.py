@@ -34,6 +34,7 @@ MATCHING_QUERIES = [
     "full_run_basic",
     "full_run_extended",
     "unified_dataset",
+    "chart_distribution",
 ]
 
 
