@@ -35,6 +35,7 @@ MATCHING_QUERIES = [
     "full_run_extended",
     "unified_dataset",
     "chart_distribution",
+    "merge_lineage",
 ]
 
 
