@@ -68,7 +68,7 @@ def video_duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_new_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs in the landed charts, each with the unified record it matches if it is known."""
     warehouse = Warehouse(spark, data_dir)
-    responses = chart_responses(warehouse.read(schemas.CHART_PAYLOADS))
+    responses = chart_responses(warehouse.read(schemas.CHART_PAYLOADS), in_place=True)
     songs, dataset = concurrently(
         spark,
         lambda: matching.landed_songs(chart_batch(stage(responses))),
